@@ -28,16 +28,12 @@ def _found_inside(parts: DataFrame, wholes: DataFrame) -> DataFrame:
 
 
 def containing_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The distinct pairs of a left and a right string of which either contains the other.
+    """The pairs of a left and a right string of which either contains the other, once per occurrence.
 
-    Each side is a single column of non-empty strings, whose name the result keeps. All characters are
+    Each side is one column of distinct non-empty strings, whose name the result keeps. All characters are
     literal and case matters.
     """
     (left_name,), (right_name,) = left.columns, right.columns
     left_inside = _found_inside(left.toDF("part"), right.toDF("whole"))
     right_inside = _found_inside(right.toDF("part"), left.toDF("whole"))
-    return (
-        left_inside.selectExpr(f"part AS {left_name}", f"whole AS {right_name}")
-        .union(right_inside.selectExpr("whole", "part"))
-        .distinct()
-    )
+    return left_inside.union(right_inside.selectExpr("whole", "part")).toDF(left_name, right_name)

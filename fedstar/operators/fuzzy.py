@@ -13,7 +13,7 @@ from fedstar.functions import similarity
 from fedstar.functions.similarity import jaro_winkler, letter_sets, overlap_needed, signatures
 from fedstar.operators.components import clusters
 from fedstar.operators.grouping import first_per_key
-from fedstar.operators.joins import fits_broadcast, salted_join
+from fedstar.operators.joins import salted_join, source_bytes
 from fedstar.sources.scratch import pin
 
 # The scoring code travels with each task, so executors need not have this package installed.
@@ -23,8 +23,8 @@ cloudpickle.register_pickle_by_value(similarity)
 LOWEST_THRESHOLD = 80
 
 _PAIRS_PER_STEP = 50_000
-# Allowance for how much larger the signature rows are than the strings that they are made from.
-_SIGNATURE_GROWTH = 32
+# With no more input than this, a search for crowded signatures costs more than it can save.
+_UNSALTED_BYTES = 512 * 1024
 
 
 def closest_entries(text: Column, names: Sequence[tuple[str, str]], count: int) -> Column:
@@ -86,11 +86,14 @@ def _signed(rows: DataFrame, text: str, threshold: int, is_left: bool) -> DataFr
 
 
 def _meet(left: DataFrame, right: DataFrame, *also_on: str) -> DataFrame:
-    """Join signature rows. The rows of a crowded signature are spread over many tasks either way."""
+    """Join signature rows by shuffle, spreading crowded signatures over many tasks.
+
+    Spark would size these rows by the few strings that they come from, so it is told not to broadcast them.
+    """
     on = ["_signature", *also_on]
-    if fits_broadcast(right, _SIGNATURE_GROWTH):
-        return left.join(F.broadcast(right), on)
-    return salted_join(left, right, on, "inner")
+    if source_bytes(left) <= _UNSALTED_BYTES:
+        return left.join(right.hint("merge"), on)
+    return salted_join(left, right.hint("merge"), on, "inner")
 
 
 def _verified(candidates: DataFrame, left_text: str, right_text: str, threshold: int) -> DataFrame:

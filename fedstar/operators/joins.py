@@ -15,9 +15,9 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
-def fits_broadcast(table: DataFrame, growth: int = 1) -> bool:
-    """Whether a table that is at most `growth` times its sources fits the session's broadcast limit."""
-    return source_bytes(table) * growth <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table that filters, projects or aggregates its sources is within the session's broadcast limit."""
+    return source_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -50,4 +50,4 @@ def salted_join(
     ways = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.selectExpr("*", f"IF({is_hot}, pmod(xxhash64(*), {ways}), 0) AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0L, IF({is_hot}, {ways - 1}, 0))) AS _salt")
-    return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")

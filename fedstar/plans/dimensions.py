@@ -377,11 +377,12 @@ def dim_service_point(dim_organisation: DataFrame, locations: DataFrame) -> Data
     """The map layer: one headquarters per association, placed at its first matched location if it has one."""
     matched = locations.where("ma_key IS NOT NULL").selectExpr("ma_key", "ma_name_reference", "latitude", "longitude")
     points = first_per_key(matched, ["ma_key"], ["ma_name_reference"])
-    associations = number_rows(dim_organisation.where("org_type = 'Member Association'"), ["ma_key"], "point_key")
-    unknown = dim_organisation.where(f"ma_key = {UNKNOWN_KEY}").selectExpr("ma_key AS point_key", "*")
+    # Organisation keys have no gaps, so leaving out the secretariat's is all the renumbering that is needed.
+    secretariat = dim_organisation.where("org_type = 'Secretariat'").select("ma_key").scalar()
+    associations = dim_organisation.where("org_type != 'Secretariat'").withColumn("secretariat_key", secretariat)
     is_real = f"ma_key != {UNKNOWN_KEY}"
-    return union_all([associations.join(broadcast_if_small(points), "ma_key", "left"), unknown]).selectExpr(
-        "point_key AS service_point_key",
+    return associations.join(broadcast_if_small(points), "ma_key", "left").selectExpr(
+        "ma_key - IF(ma_key > secretariat_key, 1, 0) AS service_point_key",
         f"coalesce(affiliate_name, ma_uin) || IF({is_real}, ' (HQ)', '') AS service_point_name",
         f"IF({is_real}, 'MA HQ', NULL) AS service_point_type",
         "latitude",

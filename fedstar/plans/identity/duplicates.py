@@ -28,9 +28,9 @@ def spelling_clusters(countries: DataFrame, settings: Settings) -> DataFrame:
     return similarity_clusters(unresolved, settings.match_threshold).withColumnRenamed("cluster_id", "cluster_key")
 
 
-def acronym_candidates(acronyms: DataFrame, records: DataFrame, settings: Settings) -> DataFrame:
+def acronym_candidates(sightings: DataFrame, records: DataFrame, settings: Settings) -> DataFrame:
     """Every plan organisation whose acronym resembles an unrecognised one, not only the closest."""
-    pairs = pin(close_acronyms(acronyms, records, settings).drop("first_entity").distinct())
+    pairs = pin(close_acronyms(sightings, records, settings).drop("first_entity").distinct())
     plans = records.selectExpr("ma_acronym AS plan_acronym", "entity_code_num")
     return lookup(plans, pairs, ["plan_acronym"], "inner").selectExpr(
         "ma_acronym", "entity_code_num", "plan_acronym", "score"

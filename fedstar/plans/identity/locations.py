@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from fedstar.concurrency import together
 from fedstar.functions.cells import clean
 from fedstar.operators.containment import containing_pairs
 from fedstar.operators.grouping import first_per_key, nulls_last
 from fedstar.operators.joins import broadcast_if_small, lookup
+from fedstar.sources.scratch import pin
 
 _POINT = ("latitude", "longitude", "country_reference", "sample_location_city")
 
@@ -16,11 +18,13 @@ def match_locations(locations: DataFrame, dim_organisation: DataFrame) -> DataFr
     listed = listed.where("ma_name_reference IS NOT NULL").selectExpr("*", "lower(ma_name_reference) AS place")
     associations = dim_organisation.where("org_type = 'Member Association' AND affiliate_name IS NOT NULL")
     associations = associations.selectExpr("lower(affiliate_name) AS name", "ma_key", "ma_uin", "affiliate_name")
-    by_name = first_per_key(associations, ["name"], ["ma_key"])
-
-    pairs = containing_pairs(listed.select("place").distinct(), by_name.select("name"))
+    by_name, points = together(
+        locations.sparkSession,
+        lambda: pin(first_per_key(associations, ["name"], ["ma_key"])),
+        lambda: pin(first_per_key(listed, ["ma_name_reference"], nulls_last(*_POINT))),
+    )
+    pairs = containing_pairs(points.select("place").distinct(), by_name.select("name"))
     matches = first_per_key(lookup(pairs, by_name, ["name"], "inner"), ["place"], ["ma_key"])
-    points = first_per_key(listed, ["ma_name_reference"], nulls_last(*_POINT))
     return points.join(broadcast_if_small(matches), "place", "left").selectExpr(
         "ma_name_reference",
         "country_reference",

@@ -53,51 +53,58 @@ def country_to_organisation(plans: DataFrame) -> DataFrame:
     )
 
 
-def close_acronyms(acronyms: DataFrame, records: DataFrame, settings: Settings) -> DataFrame:
+def _field_acronyms(sightings: DataFrame, settings: Settings) -> DataFrame:
+    return sightings.where(f"ma_acronym != {literal(settings.secretariat_acronym)}")
+
+
+def close_acronyms(sightings: DataFrame, records: DataFrame, settings: Settings) -> DataFrame:
     """The plan acronyms that resemble each field acronym which equals none of them; pairs may repeat.
 
     A plan acronym that several organisations share is compared once, and comes with the smallest of
     their numbers as `first_entity`.
     """
-    used = acronyms.where(f"ma_acronym != {literal(settings.secretariat_acronym)}").selectExpr("ma_acronym")
+    used = _field_acronyms(sightings, settings).selectExpr("ma_acronym")
     planned = records.where("ma_acronym IS NOT NULL").selectExpr("ma_acronym", "entity_code_num")
-    unknown = summarise(union_all([used, planned]), ["ma_acronym"], plans="count(entity_code_num)")
-    known = summarise(planned, ["ma_acronym"], first_entity="min(entity_code_num)")
+    acronyms = summarise(union_all([used, planned]), ["ma_acronym"], first_entity="min(entity_code_num)")
     return similar_pairs(
-        unknown.where("plans = 0").drop("plans"),
-        known.toDF("plan_acronym", "first_entity"),
+        acronyms.where("first_entity IS NULL").drop("first_entity"),
+        acronyms.where("first_entity IS NOT NULL").toDF("plan_acronym", "first_entity"),
         "ma_acronym",
         "plan_acronym",
         settings.match_threshold,
     )
 
 
-def link_acronyms(
-    sightings: DataFrame, records: DataFrame, countries: DataFrame, decisions: DataFrame, settings: Settings
-) -> DataFrame:
-    """One row per field acronym: the organisation it leads to, where it was seen, and the verdict on it.
+def acronym_leads(sightings: DataFrame, records: DataFrame, decisions: DataFrame, settings: Settings) -> DataFrame:
+    """Per acronym, whether it is in use or not: its best `link` to a plan, and the steward's `ruling` on it.
 
-    An acronym links to the plan with that acronym, else with that number, else with the most similar
-    acronym. An unlinked one that was seen in several countries may stand for several organisations, so it
-    `is_rejected` until a steward names its home.
+    An acronym links to the plan with that acronym, else with that number, else with the most similar acronym.
     """
 
-    def links(rows, acronym, tier, entity, score="CAST(NULL AS INT)"):
+    def links(rows: DataFrame, acronym: str, tier: int, entity: str, score: str = "CAST(NULL AS INT)") -> DataFrame:
         link = f"struct({tier} AS tier, -{score} AS distance, {entity} AS entity)"
         return rows.selectExpr(f"{acronym} AS ma_acronym", f"{link} AS link")
 
-    used = sightings.where(f"ma_acronym != {literal(settings.secretariat_acronym)}")
-    codes = countries.selectExpr("normalized_key", "iso_alpha3")
     rulings = decisions.where(f"decision_type = '{HOME_DECISION}'")
-    evidence = union_all(
+    leads = union_all(
         [
-            lookup(used, codes, ["normalized_key"]).selectExpr("ma_acronym", "source_system", "iso_alpha3"),
             links(records.where("ma_acronym IS NOT NULL"), "ma_acronym", 1, "entity_code_num"),
             links(records, "entity_code_num", 2, "entity_code_num"),
             links(close_acronyms(sightings, records, settings), "ma_acronym", 3, "first_entity", "score"),
             rulings.selectExpr("normalized_key AS ma_acronym", "struct(resolved_value AS home) AS ruling"),
         ]
     )
+    return summarise(leads, ["ma_acronym"], link="min(link)", ruling="min(ruling)")
+
+
+def link_acronyms(sightings: DataFrame, leads: DataFrame, countries: DataFrame, settings: Settings) -> DataFrame:
+    """One row per field acronym: the organisation it leads to, where it was seen, and the verdict on it.
+
+    An unlinked acronym that was seen in several countries may stand for several organisations, so it
+    `is_rejected` until a steward names its home.
+    """
+    codes = countries.selectExpr("normalized_key", "iso_alpha3")
+    evidence = union_all([lookup(_field_acronyms(sightings, settings), codes, ["normalized_key"]), leads])
     gathered = summarise(
         evidence,
         ["ma_acronym"],
@@ -143,19 +150,17 @@ def resolve_organisations(plans: DataFrame, aliases: DataFrame, settings: Settin
 
 
 def _planned(plans: DataFrame, aliases: DataFrame) -> DataFrame:
-    linked = summarise(
-        aliases.where("match_method != 'NONE'"),
+    records = plans.selectExpr("entity_code_num AS resolved_ma_key", "struct(*) AS record", "'BP' AS source_systems")
+    fuzzy_only = "every(match_method = 'FUZZY')"
+    merged = summarise(
+        union_all([records, aliases.where("match_method != 'NONE'")]),
         ["resolved_ma_key"],
-        sources="flatten(collect_set(split(source_systems, ',')))",
-        fuzzy_score="IF(every(match_method = 'FUZZY'), max(match_confidence), NULL)",
-    )
-    keyed = plans.selectExpr("entity_code_num AS resolved_ma_key", "*")
-    return keyed.join(broadcast_if_small(linked), "resolved_ma_key", "left").selectExpr(
-        *keyed.columns,
-        "concat_ws(',', 'BP', sort_array(array_distinct(sources))) AS source_systems",
-        "IF(fuzzy_score IS NULL, 'DETERMINISTIC', 'FUZZY') AS match_method",
-        "fuzzy_score AS match_confidence",
+        record="max(record)",
+        source_systems="array_join(sort_array(array_distinct(flatten(collect_set(split(source_systems, ','))))), ',')",
+        match_method=f"IF({fuzzy_only}, 'FUZZY', 'DETERMINISTIC')",
+        match_confidence=f"IF({fuzzy_only}, max(match_confidence), NULL)",
     )
+    return merged.selectExpr("* EXCEPT (record)", "record.*")
 
 
 def _field_only(aliases: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ from fedstar.concurrency import once, together
 from fedstar.config import DEFAULT_SETTINGS, Settings
 from fedstar.operators.joins import lookup
 from fedstar.plans import staging
-from fedstar.plans.identity import organisations, regions
+from fedstar.plans.identity import organisations, regions, sightings
 from fedstar.plans.identity.countries import resolve_countries
 from fedstar.plans.identity.decisions import current_decisions
-from fedstar.plans.identity.sightings import count_sightings
 from fedstar.sources.extracts import Extracts
 from fedstar.sources.scratch import pin
 
@@ -28,12 +27,17 @@ class Identities:
     @once
     def decisions(self) -> DataFrame:
         """The steward decisions in force."""
-        return current_decisions(self.extracts.read("resolution_decisions"))
+        return pin(current_decisions(self.extracts.read("resolution_decisions")))
 
     @once
-    def sightings(self) -> DataFrame:
-        """The combinations of source, country, region and acronym that occur."""
-        return pin(count_sightings(self.extracts, self.settings))
+    def places(self) -> DataFrame:
+        """The combinations of source, country spelling and region code that occur."""
+        return pin(sightings.place_sightings(self.extracts, self.settings))
+
+    @once
+    def acronyms(self) -> DataFrame:
+        """The combinations of source, acronym and country spelling that occur."""
+        return pin(sightings.acronym_sightings(self.extracts))
 
     @once
     def records(self) -> DataFrame:
@@ -43,21 +47,22 @@ class Identities:
     @once
     def countries(self) -> DataFrame:
         """The code of each country spelling."""
-        return pin(resolve_countries(self.sightings(), self.decisions(), self.extracts.lists(), self.settings))
+        places, decisions = together(self.spark, self.places, self.decisions)
+        return pin(resolve_countries(places, decisions, self.extracts.lists(), self.settings))
 
     def regions(self) -> DataFrame:
         """The listed region behind each source's region codes."""
-        return regions.resolve_regions(self.sightings(), self.extracts.lists())
+        return regions.resolve_regions(self.places(), self.extracts.lists())
 
     @once
     def canonical_regions(self) -> DataFrame:
         """The one region of each country."""
-        return pin(regions.canonical_regions(self.sightings(), self.countries(), self.settings))
+        return pin(regions.canonical_regions(self.places(), self.countries(), self.settings))
 
     def region_assignments(self) -> DataFrame:
         """Where each source places each country, and whether that conflicts with its one region."""
         canonical = self.canonical_regions()
-        return regions.region_assignments(self.sightings(), self.countries(), canonical, self.extracts.lists())
+        return regions.region_assignments(self.places(), self.countries(), canonical, self.extracts.lists())
 
     @once
     def plans(self) -> DataFrame:
@@ -72,8 +77,12 @@ class Identities:
     @once
     def aliases(self) -> DataFrame:
         """The organisation behind each acronym of the field reports."""
-        records, countries = together(self.spark, self.records, self.countries)
-        return pin(organisations.link_acronyms(self.sightings(), records, countries, self.decisions(), self.settings))
+        leads, countries = together(self.spark, self._acronym_leads, self.countries)
+        return pin(organisations.link_acronyms(self.acronyms(), leads, countries, self.settings))
+
+    def _acronym_leads(self) -> DataFrame:
+        inputs = together(self.spark, self.acronyms, self.records, self.decisions)
+        return pin(organisations.acronym_leads(*inputs, self.settings))
 
     @once
     def organisations(self) -> DataFrame:

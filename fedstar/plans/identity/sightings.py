@@ -1,44 +1,43 @@
-"""Which countries, regions and acronyms the sources mention together, and how often."""
+"""The distinct ways in which the sources name countries, regions and organisations.
+
+All matching works on these small results, so its cost follows the number of spellings and not of rows.
+Cells are cleaned after the grouping, once per spelling, so a result may hold equal rows.
+"""
 
 from pyspark.sql import DataFrame
 
 from fedstar.config import Settings
 from fedstar.functions.cells import clean, match_key
+from fedstar.functions.literals import literal
 from fedstar.operators.grouping import summarise, union_all
 from fedstar.plans.identity.regions import listed_region, region_of_file
 from fedstar.sources.extracts import Extracts
 
+_FIELD_REPORTS = {"HUMANITARIAN": "raw_humanitarian_er", "TRAINING": "raw_humanitarian_training"}
+
 
-def count_sightings(extracts: Extracts, settings: Settings) -> DataFrame:
-    """One pass over the four tables that name places, reduced to their distinct combinations.
+def place_sightings(extracts: Extracts, settings: Settings) -> DataFrame:
+    """How many rows of each source put each country spelling in each region, from one pass over four tables.
 
-    All matching works on this result, so its cost follows the number of spellings and not of rows.
-    `source_tag` is `source_system` with the health feed told apart by sheet. Cells are cleaned after the
-    grouping, so two rows may be equal but for `row_count`.
+    `source_tag` is `source_system` with the health feed told apart by sheet. That feed has no region cell,
+    so the start of its file names stands in.
     """
     regions = extracts.lists().keys("region")
 
-    def mentions(table, system, country, region="region", acronym="NULL", tag=None):
+    def mentions(table: str, system: str, country: str, region: str = "region", tag: str | None = None) -> DataFrame:
         return extracts.read(table).selectExpr(
-            f"'{system}' AS source_system",
-            f"{tag or repr(system)} AS source_tag",
+            f"{literal(system)} AS source_system",
+            f"{tag or literal(system)} AS source_tag",
             f"{country} AS country",
             f"{region} AS region",
-            f"CAST({acronym} AS STRING) AS acronym",
         )
 
+    file_region = region_of_file("source_file", regions)
     rows = union_all(
         [
             mentions("raw_membership_details", "BP", "country_of_operation"),
-            mentions(
-                "raw_dhis_values",
-                "DHIS",
-                "country_name",
-                region=region_of_file("source_file", regions),
-                tag="'DHIS_' || source_sheet",
-            ),
-            mentions("raw_humanitarian_er", "HUMANITARIAN", "country", acronym="member_association"),
-            mentions("raw_humanitarian_training", "TRAINING", "country", acronym="member_association"),
+            mentions("raw_dhis_values", "DHIS", "country_name", file_region, tag="'DHIS_' || source_sheet"),
+            *(mentions(table, system, "country") for system, table in _FIELD_REPORTS.items()),
         ]
     )
     return summarise(rows, rows.columns, row_count="count(*)").selectExpr(
@@ -47,7 +46,17 @@ def count_sightings(extracts: Extracts, settings: Settings) -> DataFrame:
         f"{clean('country')} AS spelling",
         f"{match_key('country')} AS normalized_key",
         f"{match_key('region')} AS raw_region_code",
-        f"{listed_region(match_key('region'), regions, settings)} AS region_code",
-        f"{match_key('acronym')} AS ma_acronym",
+        f"{listed_region('raw_region_code', regions, settings)} AS region_code",
         "row_count",
     )
+
+
+def acronym_sightings(extracts: Extracts) -> DataFrame:
+    """The country spellings under which the responses and the trainings mention each acronym."""
+    rows = union_all(
+        extracts.read(table).selectExpr(f"{literal(system)} AS source_system", "member_association", "country")
+        for system, table in _FIELD_REPORTS.items()
+    )
+    return rows.distinct().selectExpr(
+        "source_system", f"{match_key('member_association')} AS ma_acronym", f"{match_key('country')} AS normalized_key"
+    )

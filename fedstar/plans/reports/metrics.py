@@ -106,7 +106,12 @@ def _one_fact(totals: Collection[Total]) -> str:
 
 
 def _separates_rollups(by: Sequence[str], where: Mapping[str, Condition]) -> bool:
-    fixed = [name for name, condition in where.items() if name == "is_total_rollup" or isinstance(condition, str)]
+    """Whether a request decides about supplied totals itself, or cannot have them in one group with details."""
+
+    def is_one_value(condition: Condition) -> bool:
+        return isinstance(condition, str) or (isinstance(condition, Collection) and len(condition) == 1)
+
+    fixed = [name for name, condition in where.items() if name == "is_total_rollup" or is_one_value(condition)]
     return not ROLLUP_SEPARATORS.isdisjoint([*by, *fixed])
 
 

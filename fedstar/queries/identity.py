@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fedstar.functions.cells import match_key
-from fedstar.operators.grouping import union_all
+from fedstar.concurrency import together
 from fedstar.plans import staging
-from fedstar.plans.identity import duplicates
+from fedstar.plans.identity import decisions, duplicates
 from fedstar.plans.identity.countries import country_candidates
 from fedstar.queries.loads import first_load, identities, written_table
 from fedstar.sources.extracts import Extracts
@@ -13,13 +12,13 @@ from fedstar.sources.extracts import Extracts
 
 def current_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steward decision in force for each country spelling or acronym."""
-    return identities(spark, data_dir).decisions()
+    return decisions.current_decisions(Extracts(spark, data_dir).read("resolution_decisions"))
 
 
 def fuzzy_country_candidates(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """The closest listed countries to each spelling that no decision, override or name settles."""
     found = identities(spark, data_dir)
-    return country_candidates(found.sightings(), found.decisions(), found.extracts.lists(), count)
+    return country_candidates(*together(spark, found.places, found.decisions), found.extracts.lists(), count)
 
 
 def resolve_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +75,4 @@ def unresolved_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFram
 def approx_acronym_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """All close matches between unrecognised acronyms and plan acronyms, found without comparing all pairs."""
     found = identities(spark, data_dir)
-    acronyms = union_all(
-        sheet.raw(found.extracts).selectExpr(f"{match_key('member_association')} AS ma_acronym")
-        for sheet in (staging.RESPONSES, staging.TRAINING)
-    )
-    return duplicates.acronym_candidates(acronyms, found.records(), found.settings)
+    return duplicates.acronym_candidates(*together(spark, found.acronyms, found.records), found.settings)
