@@ -110,7 +110,7 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     options = command("measure", _measure, "Compute metrics of one fact by any of its attributes.", reading)
     options.add_argument("metrics", nargs="+")
     options.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
-    options.add_argument("--where", nargs="+", default=[], metavar="ATTRIBUTE=VALUE", help="repeat one to allow several")
+    options.add_argument("--where", nargs="+", default=[], metavar="ATTRIBUTE=VALUE", help="values to allow")
     options.add_argument("--role", help="count only the organisations that this role may see")
 
     options = command("stream", _stream, "Bring a streaming job's tables up to date.")

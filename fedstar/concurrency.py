@@ -1,9 +1,8 @@
 """Submitting independent Spark jobs side by side, and sharing their results."""
 
 import functools
-import threading
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,15 +18,17 @@ def together(spark: SparkSession, *tasks: Callable[[], object]) -> list:
 
 
 def once(method: Callable) -> Callable:
-    """Remember a method's result per instance and arguments; concurrent callers wait for the first."""
+    """Run a method once per instance and arguments. Later and concurrent callers share its result or its error."""
 
     @functools.wraps(method)
-    def remembered(self, *args):
-        call = (method.__name__, *args)
-        results = self.__dict__.setdefault("_results", {})
-        with self.__dict__.setdefault("_locks", {}).setdefault(call, threading.Lock()):
-            if call not in results:
-                results[call] = method(self, *args)
-            return results[call]
-
-    return remembered
+    def shared(self, *args):
+        mine = Future()
+        outcome = self.__dict__.setdefault("_outcomes", {}).setdefault((method.__name__, *args), mine)
+        if outcome is mine:
+            try:
+                mine.set_result(method(self, *args))
+            except BaseException as error:
+                mine.set_exception(error)
+        return outcome.result()
+
+    return shared

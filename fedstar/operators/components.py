@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from fedstar.operators.grouping import summarise
-from fedstar.operators.joins import broadcast_if_small, lookup
+from fedstar.operators.joins import balanced_join, broadcast_if_small, lookup
 from fedstar.sources.scratch import pin
 
 # A task holds at most this many Arrow batches of links at a time.
@@ -43,7 +43,7 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _move_to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    moved = lookup(rows, roots.toDF(column, "_root"), [column])
+    moved = balanced_join(rows, roots.toDF(column, "_root"), [column])
     return moved.selectExpr(*(f"coalesce(_root, {c}) AS {c}" if c == column else c for c in rows.columns))
 
 

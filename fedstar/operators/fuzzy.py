@@ -13,7 +13,7 @@ from fedstar.functions import similarity
 from fedstar.functions.similarity import jaro_winkler, letter_sets, overlap_needed, signatures
 from fedstar.operators.components import clusters
 from fedstar.operators.grouping import first_per_key
-from fedstar.operators.joins import salted_join, source_bytes
+from fedstar.operators.joins import salted_join, shuffle_partitions, source_bytes
 from fedstar.sources.scratch import pin
 
 # The scoring code travels with each task, so executors need not have this package installed.
@@ -23,8 +23,10 @@ cloudpickle.register_pickle_by_value(similarity)
 LOWEST_THRESHOLD = 80
 
 _PAIRS_PER_STEP = 50_000
-# With no more input than this, a search for crowded signatures costs more than it can save.
-_UNSALTED_BYTES = 512 * 1024
+# Up to this much input, spreading the work costs more than it can save.
+_SMALL_INPUT_BYTES = 256 * 1024
+# The texts of a cluster larger than this are never paired with each other.
+_LARGE_CLUSTER = 32
 
 
 def closest_entries(text: Column, names: Sequence[tuple[str, str]], count: int) -> Column:
@@ -75,6 +77,8 @@ def _signed(rows: DataFrame, text: str, threshold: int, is_left: bool) -> DataFr
             parts.append(pa.StructArray.from_arrays(fields, ["size", "letters", "signatures"]))
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(sizes, kind="stable")))
 
+    if source_bytes(rows) > _SMALL_INPUT_BYTES:
+        rows = rows.repartition(shuffle_partitions(rows), text)
     side = "left" if is_left else "right"
     signed = rows.where(f"{text} != ''").withColumn("_signed", sign(F.lower(text)))
     return signed.selectExpr(
@@ -86,14 +90,11 @@ def _signed(rows: DataFrame, text: str, threshold: int, is_left: bool) -> DataFr
 
 
 def _meet(left: DataFrame, right: DataFrame, *also_on: str) -> DataFrame:
-    """Join signature rows by shuffle, spreading crowded signatures over many tasks.
-
-    Spark would size these rows by the few strings that they come from, so it is told not to broadcast them.
-    """
+    """Join signature rows, spreading crowded signatures over many tasks. They are too many to broadcast."""
     on = ["_signature", *also_on]
-    if source_bytes(left) <= _UNSALTED_BYTES:
-        return left.join(right.hint("merge"), on)
-    return salted_join(left, right.hint("merge"), on, "inner")
+    if source_bytes(left) > _SMALL_INPUT_BYTES:
+        return salted_join(left, right, on, "inner")
+    return left.join(right.hint("merge"), on)
 
 
 def _verified(candidates: DataFrame, left_text: str, right_text: str, threshold: int) -> DataFrame:
@@ -139,10 +140,17 @@ def similarity_clusters(texts: DataFrame, threshold: int) -> DataFrame:
     leaders = first_per_key(_signed(texts.toDF("b"), "b", threshold, False), ["_signature"], ["b"])
     to_leader = _meet(_signed(texts.toDF("a"), "a", threshold, True), leaders).where("a != b")
     sure = _verified(to_leader.drop("_signature").distinct(), "a", "b", threshold).select("a", "b")
-    rough = pin(clusters(texts, sure).drop("cluster_size"))
-
-    left = _signed(rough.toDF("a", "a_cluster"), "a", threshold, True)
-    right = _signed(rough.toDF("b", "b_cluster"), "b", threshold, False)
-    strangers = _meet(left, right.select("_signature", "b_cluster").distinct()).where("a_cluster < b_cluster")
-    bridges = _verified(_meet(strangers, right, "b_cluster"), "a", "b", threshold)
-    return clusters(texts, rough.union(bridges.select("a_cluster", "b_cluster").distinct()))
+    rough = pin(clusters(texts, sure))
+    large = f"cluster_size > {_LARGE_CLUSTER}"
+
+    def side(members: DataFrame, text: str) -> DataFrame:
+        return _signed(members.drop("cluster_size").toDF(text, f"{text}_cluster"), text, threshold, text == "a")
+
+    left = side(rough, "a")
+    candidates = _meet(left, side(rough.where(f"NOT {large}"), "b"))
+    if not rough.where(large).isEmpty():
+        right = side(rough.where(large), "b")
+        outsiders = _meet(left, right.select("_signature", "b_cluster").distinct()).where("a_cluster < b_cluster")
+        candidates = candidates.unionByName(_meet(outsiders, right, "b_cluster"))
+    bridges = _verified(candidates.where("a_cluster < b_cluster"), "a", "b", threshold)
+    return clusters(texts, rough.drop("cluster_size").union(bridges.select("a_cluster", "b_cluster").distinct()))

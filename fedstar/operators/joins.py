@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fedstar.sources.scratch import pin
+
 # A key is hot above this share of the rows, so there are at most 1,000 of them.
 HOT_KEY_SHARE = 0.001
 
@@ -15,8 +17,13 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the rows' session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table that filters, projects or aggregates its sources is within the session's broadcast limit."""
+    """Whether a table that is no larger than its sources is within the session's broadcast limit."""
     return source_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
@@ -27,6 +34,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_of: DataFrame | None = None
+) -> DataFrame:
+    """A `balanced_join` to a table that may be far smaller than its sources.
+
+    If the sources are too large to broadcast, the table is pinned first to learn its own size. That is
+    cheap next to a needless shuffle of the rows.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return balanced_join(rows, pin(table), on, how, keys_of)
+
+
+def balanced_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_of: DataFrame | None = None
 ) -> DataFrame:
     """Join rows that may have hot keys to a table: by broadcast if it is small, else by `salted_join`."""
     if fits_broadcast(table):
@@ -37,17 +57,19 @@ def lookup(
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_of: DataFrame | None = None
 ) -> DataFrame:
-    """A shuffle join that deals the rows of each hot key, null included, over all partitions.
+    """A shuffle join in which the rows of a hot key, null included, stay as spread out as they came.
 
-    One pass with a frequent-items sketch finds the hot keys, and only their rows of `table` are repeated.
-    `keys_of` may name cheaper rows with the same keys for that pass. The salt is a hash of the row, so a
-    retried task deals its rows the same way. `how` may be inner, left, left_semi or left_anti.
+    One pass with a frequent-items sketch finds the hot keys; `keys_of` may name cheaper rows with the same
+    keys for it. Hot rows are salted by the partition that they come from, which reads no column and does
+    not change when a task is retried, and only their partners in `table` are repeated. `how` may be inner,
+    left, left_semi or left_anti.
     """
     key = f"xxhash64({', '.join(on)})"
     keys = (rows if keys_of is None else keys_of).selectExpr(f"{key} AS key")
     hot = keys.freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = f"{key} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
-    ways = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.selectExpr("*", f"IF({is_hot}, pmod(xxhash64(*), {ways}), 0) AS _salt")
-    repeated = table.selectExpr("*", f"explode(sequence(0L, IF({is_hot}, {ways - 1}, 0))) AS _salt")
-    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+    ways = 4 * shuffle_partitions(rows)
+    salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {ways}, 0) AS _salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {ways - 1}, 0))) AS _salt")
+    # The hint also keeps Spark from broadcasting exploded rows, which it sizes by what they came from.
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -38,6 +38,10 @@ class Dimension:
         row = [values.get(name) for name in members.columns]
         return members.union(literal_rows(members.sparkSession, [row], **dict(members.dtypes)))
 
+    def known(self, members: DataFrame) -> DataFrame:
+        """The members without the Unknown one, whose name a real member may happen to share."""
+        return members.where(f"{self.key} != {UNKNOWN_KEY}")
+
     def attach(
         self,
         rows: DataFrame,
@@ -54,7 +58,7 @@ class Dimension:
         on, columns = on or self.natural_key, columns or {self.key: self.key}
         match = f"struct({', '.join(on)}) AS _match" if len(on) > 1 else f"{on[0]} AS _match"
         fields = ", ".join(f"{column} AS {name}" for name, column in columns.items())
-        known = members.where(f"{self.key} != {UNKNOWN_KEY} AND {on[0]} IS NOT NULL")
+        known = self.known(members).where(f"{on[0]} IS NOT NULL")
         joined = lookup(
             rows.selectExpr("*", match),
             known.selectExpr(match, f"struct({fields}) AS _member"),

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from fedstar.functions.literals import literal
 from fedstar.functions.measures import money_sum
 from fedstar.operators.grouping import summarise, union_all
-from fedstar.plans import facts, responses, staging
+from fedstar.operators.joins import lookup
+from fedstar.plans import facts, responses
 from fedstar.plans.identity.resolution import Identities
-from fedstar.sources.extracts import Extracts
 
 FINDING_COLUMNS = ("exception_source", "exception_type", "subject", "detail", "severity", "status", "review_note")
 
@@ -100,15 +100,15 @@ def identity_exceptions(identities: Identities, locations: DataFrame) -> DataFra
     )
 
 
-def budget_exceptions(extracts: Extracts) -> DataFrame:
-    """A warning for each budget grain with a negative amount or, failing that, a blank one."""
-    sheets = (
-        (staging.BUDGET_FOCUS_AREA, "focus_area", "int_budget_focus_area_dedup"),
-        (staging.BUDGET_EXPENSE, "expense_category", "int_budget_expense_dedup"),
+def budget_exceptions(focus_grains: DataFrame, expense_grains: DataFrame) -> DataFrame:
+    """A warning for each row of the two budget facts with a negative amount or, failing that, a blank one."""
+    splits = (
+        (focus_grains, "focus_area_name", "int_budget_focus_area_dedup"),
+        (expense_grains, "expense_category_name", "int_budget_expense_dedup"),
     )
     return union_all(
         findings(
-            facts.budget_grains(sheet.staged(extracts), split).where("has_negative_amount OR has_null_amount"),
+            grains.where("has_negative_amount OR has_null_amount"),
             source=source,
             code="IF(has_negative_amount, 'FN-02', 'FN-03')",
             subject=f"concat(entity_code_num, '/', reporting_year, '/', {split})",
@@ -117,7 +117,7 @@ def budget_exceptions(extracts: Extracts) -> DataFrame:
             status="CONFIRMED",
             note="IF(has_negative_amount, 'A negative amount lowers this total.', 'A blank amount counts as 0.')",
         )
-        for sheet, split, source in sheets
+        for grains, split, source in splits
     )
 
 
@@ -149,7 +149,7 @@ def response_exceptions(classified: DataFrame) -> DataFrame:
 def health_exceptions(identities: Identities) -> DataFrame:
     """Countries that report services but have no organisation, and protection totals that do not add up."""
     reporting = facts.health_services(identities.extracts).select("normalized_key").distinct()
-    uncovered = identities.with_credited_organisation(reporting).where("resolved_ma_key IS NULL")
+    uncovered = lookup(reporting, identities.spelling_organisations(), ["normalized_key"], "left_anti")
     by_spelling = summarise(
         facts.protection_years(identities.extracts),
         ["normalized_key", "reporting_year"],
@@ -157,13 +157,13 @@ def health_exceptions(identities: Identities) -> DataFrame:
         added_up=money_sum("IF(NOT is_total_rollup, cyp_value, 0)"),
     )
     by_country = summarise(
-        identities.with_country_code(by_spelling),
+        lookup(by_spelling, identities.spelling_codes(), ["normalized_key"]),
         ["iso_alpha3", "reporting_year"],
         supplied=money_sum("supplied"),
         added_up=money_sum("added_up"),
     )
     return findings(
-        uncovered.select("iso_alpha3").distinct(),
+        lookup(uncovered, identities.spelling_codes(), ["normalized_key"]).select("iso_alpha3").distinct(),
         source="int_dhis_service_conformed",
         code="'DH-01'",
         subject="iso_alpha3",

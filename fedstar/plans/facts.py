@@ -58,7 +58,8 @@ _BUDGET_GRAIN_MEASURES = BUDGET_SUMS | {
 
 def budget_grains(lines: DataFrame, split: str) -> DataFrame:
     """Sum the lines that share an organisation, year, project and `split` value, noting doubtful amounts."""
-    return summarise(lines, ["entity_code_num", "reporting_year", "project_name", split], **_BUDGET_GRAIN_MEASURES)
+    # The maximum of a string makes this a sort-based aggregate, which is quickest with the most varied key first.
+    return summarise(lines, ["project_name", "entity_code_num", "reporting_year", split], **_BUDGET_GRAIN_MEASURES)
 
 
 def _listed_values(sheet: staging.Sheet, extracts: Extracts, listed: DataFrame, value: str) -> DataFrame:
@@ -142,11 +143,11 @@ def split_by_gender(responses: DataFrame) -> DataFrame:
 
 
 def trainings(extracts: Extracts) -> DataFrame:
-    """Every training line. None is rejected; an unresolved reference just gets the Unknown key."""
+    """Every training line. None is rejected; whatever cannot be resolved gets the Unknown key."""
     return staging.TRAINING.staged(extracts).selectExpr(
         "*",
         "upper(country) AS normalized_key",
-        "upper(member_association) AS ma_acronym",
+        "upper(member_association) AS field_acronym",
         "training_topic AS training_topic_name",
         "funding AS funding_name",
     )
@@ -156,13 +157,13 @@ def trainings(extracts: Extracts) -> DataFrame:
 class Link:
     """How a fact's rows find their member of one dimension.
 
-    `columns` determine the member. They are the dimension's columns of the same name, unless `resolve`
-    first turns them into its natural key.
+    `columns` determine the member. They are the dimension's columns of the same name, unless `via` gives a
+    table that leads from them to its natural key.
     """
 
     table: str
     columns: tuple[str, ...]
-    resolve: Callable[[Identities, DataFrame], DataFrame] | None = None
+    via: Callable[[Identities], DataFrame] | None = None
 
 
 def _to(dimension: dimensions.Dimension) -> Link:
@@ -170,11 +171,8 @@ def _to(dimension: dimensions.Dimension) -> Link:
 
 
 _PLAN_ORGANISATION = Link("dim_organisation", ("entity_code_num",))
-_SPELT_COUNTRY = Link("dim_country", ("normalized_key",), Identities.with_country_code)
-_HEALTH_LINKS = (
-    Link("dim_organisation", ("normalized_key",), Identities.with_credited_organisation),
-    _SPELT_COUNTRY,
-)
+_SPELT_COUNTRY = Link("dim_country", ("normalized_key",), Identities.spelling_codes)
+_HEALTH_LINKS = (Link("dim_organisation", ("normalized_key",), Identities.spelling_organisations), _SPELT_COUNTRY)
 _RESPONSE_LINKS = (
     Link("dim_organisation", ("resolved_ma_key",)),
     _to(dimensions.COUNTRY),
@@ -275,7 +273,7 @@ FACTS = {
             *("conducted_by", "training_count", "people_trained"),
         ),
         (
-            Link("dim_organisation", ("ma_acronym",), Identities.with_named_organisation),
+            Link("dim_organisation", ("field_acronym",), Identities.acronym_organisations),
             _SPELT_COUNTRY,
             _to(dimensions.TRAINING_TOPIC),
             _to(dimensions.FUNDING),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from fedstar.concurrency import once, together
 from fedstar.config import DEFAULT_SETTINGS, Settings
+from fedstar.functions.literals import literal_rows
 from fedstar.operators.joins import lookup
 from fedstar.plans import staging
 from fedstar.plans.identity import organisations, regions, sightings
@@ -89,21 +90,17 @@ class Identities:
         """Every organisation, accepted or rejected."""
         return organisations.resolve_organisations(*together(self.spark, self.plans, self.aliases), self.settings)
 
-    def with_country_code(self, rows: DataFrame) -> DataFrame:
-        """Add `iso_alpha3` to rows that have a country's `normalized_key`."""
-        if "iso_alpha3" in rows.columns:
-            return rows
-        return lookup(rows, self.countries().selectExpr("normalized_key", "iso_alpha3"), ["normalized_key"])
+    def spelling_codes(self) -> DataFrame:
+        """From each spelling that has a country code, as `normalized_key`, to that `iso_alpha3`."""
+        return self.countries().where("iso_alpha3 IS NOT NULL").selectExpr("normalized_key", "iso_alpha3")
 
-    def with_credited_organisation(self, rows: DataFrame) -> DataFrame:
-        """Add the `resolved_ma_key` that is credited with the country's health reports."""
+    def spelling_organisations(self) -> DataFrame:
+        """From a spelling to the `resolved_ma_key` that is credited with its country's health reports."""
         credited = self.credited_organisations().selectExpr("home_country_iso3 AS iso_alpha3", "resolved_ma_key")
-        return lookup(self.with_country_code(rows), credited, ["iso_alpha3"])
-
-    def with_named_organisation(self, rows: DataFrame) -> DataFrame:
-        """Add `resolved_ma_key` and `is_rejected` to rows that have an `ma_acronym`."""
-        aliases = self.aliases().selectExpr("ma_acronym", "resolved_ma_key", "is_rejected")
-        # The secretariat alone has no alias row: its acronym is its key.
-        return lookup(rows, aliases, ["ma_acronym"]).selectExpr(
-            *rows.columns, "coalesce(resolved_ma_key, ma_acronym) AS resolved_ma_key", "is_rejected"
-        )
+        return lookup(self.spelling_codes(), credited, ["iso_alpha3"], "inner").drop("iso_alpha3")
+
+    def acronym_organisations(self) -> DataFrame:
+        """From each `field_acronym`, the secretariat's included, to its `resolved_ma_key` and `is_rejected`."""
+        aliases = self.aliases().selectExpr("ma_acronym AS field_acronym", "resolved_ma_key", "is_rejected")
+        secretariat = self.settings.secretariat_acronym
+        return aliases.union(literal_rows(self.spark, [(secretariat, secretariat, False)], **dict(aliases.dtypes)))

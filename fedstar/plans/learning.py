@@ -100,7 +100,7 @@ def suggest_focus_area(lines: DataFrame, last_training_year: int) -> DataFrame:
         seen,
         ["term"],
         suggested_focus_area="min(struct(-examples, main_focus_area)).main_focus_area",
-        weight="pow(max(examples) / (sum(examples) + 5), 4)",
+        weight="CAST(pow(max(examples) / (sum(examples) + 5), 4) AS DECIMAL(18, 17))",
     )
     ballots = lookup(terms.where("NOT is_example"), pin(votes), ["term"])
     tally = summarise(ballots, ["project_name", "main_focus_area", "suggested_focus_area"], support="sum(weight)")

@@ -1,6 +1,6 @@
 """One run of the warehouse: every table as that run computes it from the extracts and the stored state."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from enum import StrEnum
 from functools import partial
 
@@ -11,6 +11,7 @@ from fedstar.config import Run
 from fedstar.functions.dates import year_end_key
 from fedstar.functions.literals import literal
 from fedstar.operators.grouping import summarise, union_all
+from fedstar.operators.joins import broadcast_if_small, lookup
 from fedstar.plans import access, dimensions, exceptions, responses, staging, stewardship
 from fedstar.plans.facts import FACTS, Fact, Link
 from fedstar.plans.identity.locations import match_locations
@@ -50,15 +51,18 @@ class Load:
         self.run = run
         self.store = store
         self.extra_rules = extra_rules
+        self._being_written: set[str] = set()
 
-    def write(self, names: Iterable[str]) -> list[StoredTable]:
+    def write(self, names: Sequence[str]) -> list[StoredTable]:
         """Write this run's changes to the named tables, side by side, ready to be committed."""
+        self._being_written.update(names)
         return together(self.spark, *(partial(self._write, name) for name in names))
 
     def save(self, *names: str) -> TableStore:
         """Write and commit the named tables."""
         return self.store.commit(*self.write(names))
 
+    @once
     def _write(self, name: str) -> StoredTable:
         rows = self.changes(name)
         match load_mode(name):
@@ -126,13 +130,27 @@ class Load:
         """Everything that the data-quality rules find in this run's input."""
         rules = (
             lambda: exceptions.identity_exceptions(self.identities, self.locations()),
-            lambda: exceptions.budget_exceptions(self.extracts),
+            self.budget_findings,
             lambda: exceptions.response_exceptions(self.screened_responses()),
             lambda: exceptions.health_exceptions(self.identities),
             *(partial(rule, self) for rule in self.extra_rules),
         )
         return union_all(together(self.spark, *(lambda rule=rule: pin(rule()) for rule in rules)))
 
+    def budget_findings(self) -> DataFrame:
+        """What the budget rules find."""
+        return exceptions.budget_exceptions(
+            self._budget_grains("fact_budget_focus_area", dimensions.FOCUS_AREA),
+            self._budget_grains("fact_budget_expense", dimensions.EXPENSE_CATEGORY),
+        )
+
+    def _budget_grains(self, fact: str, split: dimensions.Dimension) -> DataFrame:
+        """A budget fact with its split's name; read back if this run writes it, so that it is summed only once."""
+        if fact not in self._being_written:
+            return self.fact_rows(fact)
+        names = split.known(self.table(split.table)).selectExpr(split.key, *split.natural_key)
+        return lookup(self.store.scan(self._write(fact)), names, [split.key])
+
     @once
     def _conformed(self, rows: Callable[[Identities], DataFrame]) -> DataFrame:
         return rows(self.identities)
@@ -159,10 +177,9 @@ class Load:
             if link.table not in attributes:
                 continue
             dimension, members = dimensions.dimension_of(link.table, self.settings), self.table(link.table)
-            if link.resolve:
-                rows = dimension.attach(link.resolve(self.identities, rows), members, attributes[link.table])
-            else:
-                rows = dimension.attach(rows, members, attributes[link.table], link.columns, keys_of)
+            if link.via:
+                members = link.via(self.identities).join(broadcast_if_small(members), list(dimension.natural_key))
+            rows = dimension.attach(rows, members, attributes[link.table], link.columns, keys_of)
         return rows
 
 

@@ -56,7 +56,8 @@ def measure(
     for attribute, condition in where.items():
         rows = rows.where(_meets(F.col(attribute), condition))
     if role is not None:
-        rows = visible_to_roles(rows, star.table("role_grants").where(f"role_name = {literal(role)}"), "home_region_code")
+        grants = star.table("role_grants").where(f"role_name = {literal(role)}")
+        rows = visible_to_roles(rows, grants, "home_region_code")
     keys = [*by, "level", *levels.values()] if levels else groups
     if YEAR in by or not any(total.across_years for total in totals):
         return _merge(rows, by, levels, totals).selectExpr(*keys, *results)

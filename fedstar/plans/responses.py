@@ -64,18 +64,19 @@ def classify_responses(staged: DataFrame, identities: Identities) -> DataFrame:
         "source_row_number AS response_key",
         "*",
         "upper(country) AS normalized_key",
-        "upper(member_association) AS ma_acronym",
+        "upper(member_association) AS field_acronym",
         f"{region} AS observed_region_code",
     )
     countries = identities.countries().selectExpr("normalized_key", "iso_alpha3", "country_name_display")
-    rows = lookup(identities.with_named_organisation(rows), countries, ["normalized_key"], keys_of=rows)
-    rows = lookup(rows, canonical.drop("canonical_source"), ["iso_alpha3"])
+    placed = lookup(countries, canonical.drop("canonical_source"), ["iso_alpha3"])
+    named = lookup(rows, identities.acronym_organisations(), ["field_acronym"])
+    identified = lookup(named, placed, ["normalized_key"], keys_of=rows).drop("normalized_key", "field_acronym")
 
     def of_first_broken_rule(value) -> str:
         cases = [f"IF({RULES[code].broken}, {value(code)}, NULL)" for code in settings.blocking_rules]
         return f"coalesce({', '.join([*cases, 'CAST(NULL AS STRING)'])})"
 
-    return rows.selectExpr(
+    return identified.selectExpr(
         "*",
         f"{of_first_broken_rule(literal)} AS reject_rule",
         f"{of_first_broken_rule(lambda code: literal(RULES[code].note))} AS review_note",

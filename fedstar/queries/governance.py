@@ -36,7 +36,7 @@ def identity_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget grains with negative or blank amounts."""
-    return exceptions.budget_exceptions(Extracts(spark, data_dir))
+    return first_load(spark, data_dir).budget_findings()
 
 
 def response_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:

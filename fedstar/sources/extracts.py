@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from fedstar.concurrency import once
 from fedstar.functions.literals import literal
 from fedstar.sources.schemas import RAW_CELLS, SCHEMAS
+from fedstar.sources.scratch import hadoop_path
 from fedstar.sources.store import TableStore
 
 # The lists are kept by hand, and the longest is keyed by a three-letter code, of which there are 17,576.
 MAX_CURATED_ENTRIES = 50_000
 
+# These start out empty: before the first run nobody has decided or logged anything.
+_SIDE_TABLES = ("resolution_decisions", "run_steps")
 _ARRIVAL_COLUMN = dict.fromkeys(RAW_CELLS, "load_ts") | {"resolution_decisions": "decided_at"}
 
 
@@ -58,7 +61,7 @@ class Extracts:
         """One input table under its declared schema."""
         rows = self._ingested.get(table)
         if rows is None:
-            rows = self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+            rows = self._read_files(table)
         if self.before and table in _ARRIVAL_COLUMN:
             return rows.where(f"{_ARRIVAL_COLUMN[table]} < {literal(self.before)}")
         return rows
@@ -67,3 +70,11 @@ class Extracts:
     def lists(self) -> CuratedLists:
         """The curated lists."""
         return CuratedLists(self.read("ref_lists"))
+
+    def _read_files(self, table: str) -> DataFrame:
+        path = f"{self.folder}/{table}.parquet"
+        if table in _SIDE_TABLES:
+            files, located = hadoop_path(self.spark, path)
+            if not files.exists(located):
+                return self.spark.createDataFrame([], SCHEMAS[table])
+        return self.spark.read.schema(SCHEMAS[table]).parquet(path)

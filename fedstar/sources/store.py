@@ -59,7 +59,7 @@ class TableStore:
         """The rows of a table."""
         if name not in self.tables:
             raise KeyError(f"No table {name!r} has been committed under {self.root}.")
-        return self._scan(self.tables[name])
+        return self.scan(self.tables[name])
 
     def get(self, name: str) -> DataFrame | None:
         """The rows of a table, or None before its first commit."""
@@ -88,14 +88,14 @@ class TableStore:
         if name not in self.tables:
             return added
         key = f"struct({', '.join(keys)}) AS _key"
-        arriving = self._scan(added).selectExpr(key).distinct()
+        arriving = self.scan(added).selectExpr(key).distinct()
         stored = self.read(name)
         located = stored.selectExpr(key, "_metadata.file_path", "_metadata.row_index")
         hit = lookup(located, arriving, ["_key"], "left_semi").select("file_path").distinct()
         stale = {_folder_and_file(row.file_path) for row in hit.collect()}
         if not stale:
             return StoredTable(name, added.schema, self.tables[name].paths + added.paths)
-        affected = self._scan(StoredTable(name, added.schema, sorted(stale))).selectExpr("*", key)
+        affected = self.scan(StoredTable(name, added.schema, sorted(stale))).selectExpr("*", key)
         survivors = self.replace(name, lookup(affected, arriving, ["_key"], "left_anti").drop("_key"))
         untouched = sorted(set(map(_folder_and_file, stored.inputFiles())) - stale)
         return StoredTable(name, added.schema, untouched + survivors.paths + added.paths)
@@ -116,7 +116,8 @@ class TableStore:
             raise RuntimeError(f"Another job committed version {version} of {self.root} first.")
         return TableStore(self.spark, self.root, version, batch_id, tables)
 
-    def _scan(self, table: StoredTable) -> DataFrame:
+    def scan(self, table: StoredTable) -> DataFrame:
+        """The rows of a table that has been written, whether or not it is committed yet."""
         schema = StructType.fromJson(table.schema)
         paths = [f"{self.root}/{table.name}/{path}" for path in table.paths]
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)

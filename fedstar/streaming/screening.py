@@ -15,7 +15,7 @@ from fedstar.streaming.feeds import store_batches
 ACCEPTED = "accepted_responses"
 QUARANTINED = "quarantined_responses"
 
-_WORKING_COLUMNS = ("delivered", "normalized_key", "is_rejected", "reject_rule", "review_note", "reject_cause")
+_WORKING_COLUMNS = ("delivered", "is_rejected", "reject_rule", "review_note", "reject_cause")
 
 
 def response_screening(raw_responses: DataFrame, identities: Identities, folder: str) -> DataStreamWriter:

@@ -20,7 +20,8 @@ LATE_AFTER_YEARS = 2
 def _keep_current(rows: DataFrame, folder: str, table: str, keys: Sequence[str], **aggregates: str) -> DataStreamWriter:
     """Aggregate a stream, and upsert the groups that each batch changes into a stored table."""
     totals = summarise(rows, keys, **aggregates)
-    return store_batches(totals, folder, lambda store, changed: [store.upsert(table, changed, keys)]).outputMode("update")
+    writer = store_batches(totals, folder, lambda store, changed: [store.upsert(table, changed, keys)])
+    return writer.outputMode("update")
 
 
 def budget_totals(raw_lines: DataFrame, folder: str) -> DataStreamWriter:

@@ -37,7 +37,8 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
     funded = "WHERE budget_split = 'FOCUS_AREA' AND budget_amount > 0 AND reporting_year || heading IS NOT NULL"
     rates = defaultdict(list)
-    for year, area, actual, budget in select("reporting_year, heading, actual_amount, budget_amount", "budget_grains", folder, funded):
+    grains = select("reporting_year, heading, actual_amount, budget_amount", "budget_grains", folder, funded)
+    for year, area, actual, budget in grains:
         rates[year, area].append(float(actual) / float(budget))
     estimates = finance.approx_utilisation_quantiles(spark, folder).collect()
     assert {row[:2]: row.grain_count for row in estimates} == {key: len(values) for key, values in rates.items()}
@@ -51,9 +52,8 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
 def test_predicted_reach_beats_the_median_on_later_responses(spark, tables):
     folder = str(tables / "sf0.01")
     training = "reporting_year <= 2024 AND actual_people_reached > 0"
-    [(median, others)] = select(
-        f"median(actual_people_reached) FILTER ({training}), count(*) - count(*) FILTER ({training})", "stage_responses", folder
-    )
+    baseline = f"median(actual_people_reached) FILTER ({training}), count(*) - count(*) FILTER ({training})"
+    [(median, others)] = select(baseline, "stage_responses", folder)
     rows = learning.predict_response_reach(spark, folder).collect()
     known = np.log([row[2:] for row in rows if (row.actual_people_reached or 0) > 0])
     assert len(rows) == others
@@ -61,11 +61,14 @@ def test_predicted_reach_beats_the_median_on_later_responses(spark, tables):
 
 
 def test_predictions_ignore_what_the_predicted_responses_report(spark, tmp_path):
-    past = [{"year": "2023", "proposed_people_reach": str(n), "actual_people_reached": str(2 * n)} for n in range(10, 400)]
-    odd = [{}, {"proposed_people_reach": "9" * 18, "grant_usd": "-5", "start_date": "2024-02-02", "end_date": "2020-01-01"}]
+    def response(year, proposed, reached=None, **cells):
+        return {"year": year, "proposed_people_reach": proposed, "actual_people_reached": reached, **cells}
+
+    past = [response("2023", str(n), str(2 * n)) for n in range(10, 400)]
+    odd = [{}, response(None, "9" * 18, grant_usd="-5", start_date="2024-02-02", end_date="2020-01-01")]
 
     def predictions(reported: str) -> dict:
-        recent = {"year": "2025", "proposed_people_reach": "100", "actual_people_reached": reported, "fp_services": reported}
+        recent = response("2025", "100", reported, fp_services=reported)
         folder = write_inputs(tmp_path / reported, raw_humanitarian_er=[recent, *odd, *past])
         return by_key(learning.predict_response_reach(spark, folder), "response_key", "predicted_reach")
 
@@ -87,8 +90,8 @@ def test_suggestions_follow_known_words_and_fall_back_on_the_commonest_area(spar
         return {"project_name": project, "focus_area": area, "year": year, "budget_amount": budget}
 
     examples = [line(f"{n} clinic", "Care") for n in range(9)] + [line(f"{n} radio", "Voice") for n in range(10, 16)]
-    new = [line("New RADIO", "B", "2025"), line("New RADIO", "A", "2025"), line("New RADIO", None, "2025", "9"), line("%", None)]
-    folder = write_inputs(tmp_path, raw_budget_focus_area=[*examples, *new, line(" ", "Care")])
+    new = [line("New RADIO", "B", "2025"), line("New RADIO", "A", "2025"), line("New RADIO", None, "2025", "9")]
+    folder = write_inputs(tmp_path, raw_budget_focus_area=[*examples, *new, line("%", None), line(" ", "Care")])
     assert bag(learning.suggest_focus_area(spark, folder)) == bag([("New RADIO", "A", "Voice"), ("%", None, "Care")])
     assert {row.suggested_focus_area for row in learning.suggest_focus_area(spark, folder, 2000).collect()} == {None}
 

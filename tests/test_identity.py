@@ -50,7 +50,8 @@ def test_region_codes_map_onto_the_closed_list(small_load):
 
 
 def test_the_most_trusted_source_decides_a_countrys_region(small_load):
-    regions = by_key(small_load.identities.canonical_regions(), "iso_alpha3", "canonical_region_code", "canonical_source")
+    columns = ("canonical_region_code", "canonical_source")
+    regions = by_key(small_load.identities.canonical_regions(), "iso_alpha3", *columns)
     assert regions["XVE"] == ("NTH", "BP")
     assert regions["XBK"] == ("NTH", "DHIS")
     assert regions["XTI"] == ("ISL", "HUMANITARIAN")
@@ -103,13 +104,15 @@ def test_permanent_numbers_grow_past_four_digits(spark):
 
 
 def test_the_smallest_entity_number_as_text_gets_a_countrys_reports(small_load):
-    credited = by_key(small_load.identities.credited_organisations(), "home_country_iso3", "resolved_ma_key", "is_ambiguous")
+    columns = ("resolved_ma_key", "is_ambiguous")
+    credited = by_key(small_load.identities.credited_organisations(), "home_country_iso3", *columns)
     assert credited == {"XVE": ("100", True), "XBR": ("007", True), "XSE": ("55", False)}
 
 
 def test_each_source_is_traced_by_its_best_linked_name(small_load):
     links = small_load.table("bridge_source_map").where("ma_key = 8")
-    assert by_key(links, "source_system", "source_natural_key") == {"BP": "99", "HUMANITARIAN": "FPAV", "TRAINING": "FPAVX"}
+    names = by_key(links, "source_system", "source_natural_key")
+    assert names == {"BP": "99", "HUMANITARIAN": "FPAV", "TRAINING": "FPAVX"}
 
 
 def test_locations_match_by_literal_containment_either_way(small_load):
@@ -130,5 +133,6 @@ def test_two_matching_locations_give_one_service_point(small_load):
 
 
 def test_a_shared_address_links_entities_but_a_filler_does_not(small_load):
-    clusters = by_key(organisation_clusters(staging.MEMBERSHIP.staged(small_load.extracts)), "entity_code_num", "cluster_id")
+    membership = staging.MEMBERSHIP.staged(small_load.extracts)
+    clusters = by_key(organisation_clusters(membership), "entity_code_num", "cluster_id")
     assert clusters == {"99": "100", "100": "100", "007": "007", "12": "12", "55": "55", "1": "1"}

@@ -25,7 +25,7 @@ def random_words(count: int, alphabet: str, sizes: range, seed: int) -> list[str
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have one key and another third have none."""
-    return spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    return spark.range(6000, numPartitions=32).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -79,9 +79,9 @@ def test_containing_pairs_equal_a_comparison_of_all_pairs(spark):
     assert "NestedLoop" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
-@pytest.mark.parametrize("unsalted_bytes", [2**40, 0], ids=["plain", "salted"])
-def test_similar_pairs_equal_a_comparison_of_all_pairs(spark, monkeypatch, unsalted_bytes):
-    monkeypatch.setattr("fedstar.operators.fuzzy._UNSALTED_BYTES", unsalted_bytes)
+@pytest.mark.parametrize("small_input_bytes", [2**40, 0], ids=["plain", "salted"])
+def test_similar_pairs_equal_a_comparison_of_all_pairs(spark, monkeypatch, small_input_bytes):
+    monkeypatch.setattr("fedstar.operators.fuzzy._SMALL_INPUT_BYTES", small_input_bytes)
     left = [*random_words(200, "ABCDÉ", range(1, 11), seed=4), "X" + "long text " * 20]
     right = [*random_words(200, "abcdé", range(1, 11), seed=5), "long text " * 21]
     found = similar_pairs(frame(spark, a=[*left, None, ""]), frame(spark, b=right), "a", "b", 90)
@@ -118,7 +118,8 @@ def test_clusters_follow_long_chains_across_tasks(spark, configured):
     assert by_key(found, "member", "cluster_id", "cluster_size") == plain_clusters(members, links)
 
 
-def test_similarity_clusters_equal_those_of_all_matching_pairs(spark):
+def test_similarity_clusters_equal_those_of_all_matching_pairs(spark, monkeypatch):
+    monkeypatch.setattr("fedstar.operators.fuzzy._LARGE_CLUSTER", 2)
     family = [f"{start} CAMP, UPPER VALE" for start in random_words(60, "ABDEGIKO", range(4, 6), seed=6)]
     texts = [*random_words(250, "ABCDEFG", range(2, 9), seed=7), *family]
     links = [(a, b) for a, b in product(texts, texts) if a < b and plain_jaro_winkler(a, b) >= 90]

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from fedstar import Extracts, TableStore
 from fedstar.sources import extracts, scratch
@@ -26,7 +27,8 @@ def write_csv(path: Path, table: str, rows: list[dict], line_end: str = "\n") ->
 
 
 def expense_lines(source_file: str, *projects: str) -> list[dict]:
-    lineage = {"source_file": source_file, "source_sheet": "S", "load_batch_id": "b", "load_ts": "2026-01-05 02:30:00.000001"}
+    loaded_at = "2026-01-05 02:30:00.000001"
+    lineage = {"source_file": source_file, "source_sheet": "S", "load_batch_id": "b", "load_ts": loaded_at}
     return [{**lineage, "source_row_number": n, "project_name": name} for n, name in enumerate(projects)]
 
 
@@ -85,7 +87,8 @@ def test_csv_cells_arrive_exactly_as_written(store, tmp_path):
 
 def test_a_delivery_replaces_its_files_only_and_can_be_repeated(spark, store, tmp_path):
     table = "raw_budget_expense"
-    first = write_csv(tmp_path / "1.csv", table, expense_lines("a", "old", "older") + expense_lines("A", "kept", "kept"))
+    both_files = expense_lines("a", "old", "older") + expense_lines("A", "kept", "kept")
+    first = write_csv(tmp_path / "1.csv", table, both_files)
     second = write_csv(tmp_path / "2.csv", table, expense_lines("a", "new"), line_end="\r\n")
     for delivery in (first, second, second):
         store = ingest_csv(store, table, delivery)
@@ -95,10 +98,11 @@ def test_a_delivery_replaces_its_files_only_and_can_be_repeated(spark, store, tm
 
 def test_curated_lists_are_typed_and_replaced_whole(store, tmp_path):
     old = [{"list_name": "region", "entry_key": "OLD"}]
-    new = [{"list_name": "method", "entry_key": key, "is_total_rollup": flag} for key, flag in enumerate([True, False, ""])]
+    flags = {"All": True, "Pill": False, "Other": None}
+    new = [{"list_name": "method", "entry_key": key, "is_total_rollup": flag} for key, flag in flags.items()]
     for version in (old, new):
         store = ingest_csv(store, "ref_lists", write_csv(tmp_path / "lists.csv", "ref_lists", version))
-    assert by_key(store.read("ref_lists"), "entry_key", "is_total_rollup") == {"0": True, "1": False, "2": None}
+    assert by_key(store.read("ref_lists"), "entry_key", "is_total_rollup") == flags
 
 
 def test_a_file_with_another_tables_header_fails(spark, tmp_path):
@@ -114,6 +118,12 @@ def test_a_cut_off_hides_later_rows_and_undated_decisions(spark, small_dir):
     assert earlier.read("raw_humanitarian_er").count() == 15
 
 
+def test_only_side_tables_may_be_missing(spark, tmp_path):
+    assert Extracts(spark, str(tmp_path)).read("resolution_decisions").collect() == []
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        Extracts(spark, str(tmp_path)).read("raw_total_income")
+
+
 def test_oversized_curated_lists_are_refused(spark, small_dir, monkeypatch):
     monkeypatch.setattr(extracts, "MAX_CURATED_ENTRIES", 5)
     with pytest.raises(ValueError, match="at most 5"):

@@ -66,7 +66,8 @@ def test_each_response_is_routed_exactly_once(trickle, small_dir, small_load):
 
 
 def test_the_registry_never_renumbers_and_keeps_the_newest_record(trickle):
-    first, last = map(registry.registered_organisations, trickle("raw_membership_details", registry.organisation_registry))
+    stores = trickle("raw_membership_details", registry.organisation_registry)
+    first, last = map(registry.registered_organisations, stores)
     numbers = by_key(last, "entity_code_num", "ma_uin")
     assert by_key(first, "entity_code_num", "ma_uin").items() < numbers.items()
     assert sorted(numbers.values()) == [f"MA-000{n}" for n in range(1, 7)]

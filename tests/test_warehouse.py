@@ -116,10 +116,8 @@ def test_settled_findings_leave_the_queue_and_stay_in_the_history(runs):
     identity = "exception_source = 'int_ma_uin_resolved'"
     history = runs.second.table("load_exceptions")
     assert by_key(history.where(identity), "subject", "load_batch_id")["TWICE"] == "run-1"
-    assert by_key(runs.second.view("conflict_queue").where(identity), "subject", "days_open", "quarantined_row_count") == {
-        "WANDER": (365, 1),
-        "LOCAL": (0, 2),
-    }
+    queue = runs.second.view("conflict_queue").where(identity)
+    assert by_key(queue, "subject", "days_open", "quarantined_row_count") == {"WANDER": (365, 1), "LOCAL": (0, 2)}
     assert stewardship.review_queue(history, Run("spotless", REPORT_TIME)).isEmpty()
 
 
