@@ -46,11 +46,8 @@ def to_year(cell: str) -> str:
 
 def to_date(cell: str) -> str:
     """A date written as 2024-03-05, 2024-03-05 00:00:00 or 03/05/2024."""
-    return (
-        f"try_cast(CASE WHEN {cell} RLIKE r'{_YEAR_FIRST}' THEN substr(trim({cell}), 1, 10) "
-        f"WHEN {cell} RLIKE r'{_MONTH_FIRST}' THEN regexp_replace({cell}, r'{_MONTH_FIRST}', '$3-$1-$2') "
-        "END AS DATE)"
-    )
+    year_first = f"regexp_replace({cell}, r'{_MONTH_FIRST}', '$3-$1-$2')"
+    return f"try_cast(IF({cell} RLIKE r'{_YEAR_FIRST}|{_MONTH_FIRST}', {year_first}, NULL) AS DATE)"
 
 
 def entity_number(code: str) -> str:

@@ -71,17 +71,18 @@ def response_duration(star: Star) -> DataFrame:
         "dim_country": named("region_name", "country_name_display"),
         "dim_disaster": named("disaster_sub_category"),
     }
-    dated = star.fact_rows("fact_response", attributes).where(
-        f"least(date_key, start_date_key, end_date_key) != {UNKNOWN_KEY}"
-    )
-    return dated.selectExpr(
+    # Behind a generator the filter stays here; pushed down, it would parse every date several more times.
+    keys = "stack(1, date_key, start_date_key, end_date_key) AS (reported, began, ended)"
+    responses = star.fact_rows("fact_response", attributes).selectExpr("*", keys)
+    return responses.where(f"least(reported, began, ended) != {UNKNOWN_KEY}").selectExpr(
         "response_key",
-        f"{key_year('date_key')} AS {YEAR}",
+        f"{key_year('reported')} AS {YEAR}",
         *attributes["dim_country"],
         *attributes["dim_disaster"],
-        f"{key_date('start_date_key')} AS start_date",
-        f"{key_date('end_date_key')} AS end_date",
-    ).selectExpr("*", "datediff(end_date, start_date) AS response_duration_days")
+        f"{key_date('began')} AS start_date",
+        f"{key_date('ended')} AS end_date",
+        "datediff(end_date, start_date) AS response_duration_days",
+    )
 
 
 def response_calendar(dim_date: DataFrame, fact_response: DataFrame) -> DataFrame:

@@ -19,6 +19,14 @@ _TYPING = {
 }
 _STAGED_NAMES = {"year": "reporting_year", "training_number": "training_count", "people_trend": "people_trained"}
 
+# More cells than this make one generated method too long for the JVM to optimise, and far slower.
+_CELLS_PER_METHOD = 20
+
+
+def _compiled_apart(sql: str) -> str:
+    """The same value, but in a generated method of its own, which is where Spark puts a repeated expression."""
+    return f"greatest({sql}, {sql})"
+
 
 def stage(table: str, raw: DataFrame, *columns: str, keep_raw_as: str | None = None) -> DataFrame:
     """Clean and type rows of a raw table, batch or streaming. No row is lost and lineage is unchanged.
@@ -27,8 +35,10 @@ def stage(table: str, raw: DataFrame, *columns: str, keep_raw_as: str | None = N
     `keep_raw_as` names an extra struct column that holds the row as it was delivered.
     """
     staged = {name: name for name in schemas.LINEAGE_COLUMNS}
+    is_wide = len(schemas.RAW_CELLS[table]) > _CELLS_PER_METHOD
     for cell, kind in schemas.RAW_CELLS[table].items():
-        staged[_STAGED_NAMES.get(cell, cell)] = _TYPING[kind](cell)
+        typed = _TYPING[kind](cell)
+        staged[_STAGED_NAMES.get(cell, cell)] = _compiled_apart(typed) if is_wide and kind != schemas.TEXT else typed
         if cell == "entity_code":
             staged |= {"ma_acronym": cells.entity_acronym(cell), "entity_code_num": cells.entity_number(cell)}
     if keep_raw_as:

@@ -1,7 +1,10 @@
 """Building small inputs, and comparing results with plain, slow statements of them."""
 
+import io
 import math
+import re
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -67,6 +70,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def longest_generated_method(rows: DataFrame) -> int:
+    """The size in bytes of the longest method that Spark generates for a plan without shuffles."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue())))
+
+
 def plain_jaro_winkler(a: str, b: str) -> int:
     """The similarity score, straight from its definition."""
     reach = max(0, max(len(a), len(b)) // 2 - 1)

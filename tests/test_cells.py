@@ -8,7 +8,8 @@ import pytest
 from fedstar.config import DEFAULT_SETTINGS
 from fedstar.functions import cells, dates
 from fedstar.functions.literals import literal, literal_rows
-from tests.support import by_key, frame
+from fedstar.plans import staging
+from tests.support import by_key, frame, longest_generated_method
 
 # The corrupted cells below are made up for the test.
 CASES = {
@@ -54,6 +55,11 @@ def test_every_short_cell_gives_the_amount_that_exact_arithmetic_gives(spark):
     assert by_key(frame(spark, cell=texts), "cell", cells.to_amount("cell")) == {text: exact(text) for text in texts}
 
 
+@pytest.mark.parametrize("sheet", staging.SHEETS, ids=lambda sheet: sheet.model_name)
+def test_staging_compiles_to_methods_short_enough_for_the_jit(small_load, sheet):
+    assert longest_generated_method(sheet.staged(small_load.extracts)) < 8000
+
+
 def test_date_keys_cover_the_calendar_and_convert_back(spark):
     days = frame(spark, day=[date(2019, 12, 31), date(2020, 1, 1), date(2030, 12, 31), None])
     key = dates.day_key("day", DEFAULT_SETTINGS)
