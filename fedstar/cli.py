@@ -4,11 +4,11 @@ import argparse
 import logging
 import uuid
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fedstar.config import Run
+from fedstar.config import Run, utc_now
 from fedstar.plans.identity.resolution import Identities
 from fedstar.plans.reports.metrics import measure
 from fedstar.plans.warehouse import VIEWS, Warehouse, build
@@ -35,7 +35,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    run = Run(args.run_id or uuid.uuid4().hex, args.at or datetime.now(UTC).replace(tzinfo=None))
+    run = Run(args.run_id or uuid.uuid4().hex, args.at or utc_now())
     counts = build(spark, args.input, args.warehouse, run, before=args.before).row_counts()
     counts.orderBy("table_name").show(100, truncate=False)
 

@@ -1,7 +1,7 @@
 """Business rules that a deployment may change, and the identity of a run."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 UNKNOWN_KEY = -1
 UNKNOWN_CODE = "UNKNOWN"
@@ -44,3 +44,8 @@ class Run:
 
     run_id: str
     at: datetime
+
+
+def utc_now() -> datetime:
+    """The time in UTC, without a zone, as every stored time is."""
+    return datetime.now(UTC).replace(tzinfo=None)

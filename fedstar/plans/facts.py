@@ -186,15 +186,17 @@ class Fact:
 
     Attributes:
         rows: The conformed rows, with a `reporting_year` and the columns of every link.
-        columns: The columns of the stored table, before the load time.
-        links: The dimensions of those rows.
+        keys: The stored table's identifying columns and dimension keys.
+        values: Its other columns, apart from the load time.
+        links: The dimensions of the conformed rows.
         collapse: Sums rows up to the table's grain. Reports skip it, as they sum further anyway.
         split: Turns each row into several, after `links` are looked up once for all of them.
         split_links: The dimensions that only the split rows have.
     """
 
     rows: Callable[[Identities], DataFrame]
-    columns: tuple[str, ...]
+    keys: tuple[str, ...]
+    values: tuple[str, ...]
     links: tuple[Link, ...]
     collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows
     split: Callable[[DataFrame, CuratedLists], DataFrame] | None = None
@@ -208,11 +210,11 @@ class Fact:
 
 def _budget_fact(sheet: staging.Sheet, cell: str, split: dimensions.Dimension) -> Fact:
     (name,) = split.natural_key
-    keys = ("entity_code_num", "reporting_year", "date_key", "ma_key", "project_key", split.key)
     return Fact(
-        lambda identities: sheet.staged(identities.extracts).withColumnRenamed(cell, name),
-        (*keys, *_BUDGET_GRAIN_MEASURES),
-        (_PLAN_ORGANISATION, _to(dimensions.PROJECT), _to(split)),
+        rows=lambda identities: sheet.staged(identities.extracts).withColumnRenamed(cell, name),
+        keys=("entity_code_num", "reporting_year", "date_key", "ma_key", "project_key", split.key),
+        values=tuple(_BUDGET_GRAIN_MEASURES),
+        links=(_PLAN_ORGANISATION, _to(dimensions.PROJECT), _to(split)),
         collapse=lambda lines: budget_grains(lines, name),
     )
 
@@ -225,54 +227,56 @@ FACTS = {
     "fact_budget_focus_area": _budget_fact(staging.BUDGET_FOCUS_AREA, "focus_area", dimensions.FOCUS_AREA),
     "fact_budget_expense": _budget_fact(staging.BUDGET_EXPENSE, "expense_category", dimensions.EXPENSE_CATEGORY),
     "fact_income": Fact(
-        lambda identities: staging.INCOME.staged(identities.extracts),
-        (*_SOURCE_LINE, "date_key", "ma_key", "reporting_year", *INCOME_AMOUNTS),
-        (_PLAN_ORGANISATION,),
+        rows=lambda identities: staging.INCOME.staged(identities.extracts),
+        keys=(*_SOURCE_LINE, "date_key", "ma_key"),
+        values=("reporting_year", *INCOME_AMOUNTS),
+        links=(_PLAN_ORGANISATION,),
     ),
     "fact_health_service": Fact(
-        lambda identities: health_services(identities.extracts),
-        ("source_file", "source_row_number", *_HEALTH_KEYS, "service_type_key", "service_count"),
-        (*_HEALTH_LINKS, _to(dimensions.SERVICE_TYPE)),
+        rows=lambda identities: health_services(identities.extracts),
+        keys=("source_file", "source_row_number", *_HEALTH_KEYS, "service_type_key"),
+        values=("service_count",),
+        links=(*_HEALTH_LINKS, _to(dimensions.SERVICE_TYPE)),
     ),
     "fact_cyp": Fact(
-        lambda identities: protection_years(identities.extracts),
-        ("source_file", "source_row_number", *_HEALTH_KEYS, "method_key", "cyp_value"),
-        (*_HEALTH_LINKS, _to(dimensions.METHOD)),
+        rows=lambda identities: protection_years(identities.extracts),
+        keys=("source_file", "source_row_number", *_HEALTH_KEYS, "method_key"),
+        values=("cyp_value",),
+        links=(*_HEALTH_LINKS, _to(dimensions.METHOD)),
     ),
     "fact_client_profile": Fact(
-        lambda identities: client_profiles(identities.extracts),
-        ("reporting_year", "country_name", *_HEALTH_KEYS, *CLIENT_METRICS, "source_file"),
-        _HEALTH_LINKS,
+        rows=lambda identities: client_profiles(identities.extracts),
+        keys=("reporting_year", "country_name", *_HEALTH_KEYS),
+        values=(*CLIENT_METRICS, "source_file"),
+        links=_HEALTH_LINKS,
     ),
     "fact_response": Fact(
-        accepted_responses,
-        (
-            *("response_key", "date_key", "start_date_key", "end_date_key", *_RESPONSE_KEYS, "funding_key"),
-            *(*RESPONSE_MEASURES, "source_file"),
-        ),
-        (*_RESPONSE_LINKS, _to(dimensions.FUNDING)),
+        rows=accepted_responses,
+        keys=("response_key", "date_key", "start_date_key", "end_date_key", *_RESPONSE_KEYS, "funding_key"),
+        values=(*RESPONSE_MEASURES, "source_file"),
+        links=(*_RESPONSE_LINKS, _to(dimensions.FUNDING)),
     ),
     "fact_response_service": Fact(
-        accepted_responses,
-        ("response_key", "service_type_key", "date_key", *_RESPONSE_KEYS, "funding_key", "service_count"),
-        (*_RESPONSE_LINKS, _to(dimensions.FUNDING)),
+        rows=accepted_responses,
+        keys=("response_key", "service_type_key", "date_key", *_RESPONSE_KEYS, "funding_key"),
+        values=("service_count",),
+        links=(*_RESPONSE_LINKS, _to(dimensions.FUNDING)),
         split=split_by_service,
         split_links=(_to(dimensions.SERVICE_TYPE),),
     ),
     "fact_response_gender": Fact(
-        accepted_responses,
-        ("response_key", "gender_key", "service_mode_key", "date_key", *_RESPONSE_KEYS, "service_count"),
-        _RESPONSE_LINKS,
+        rows=accepted_responses,
+        keys=("response_key", "gender_key", "service_mode_key", "date_key", *_RESPONSE_KEYS),
+        values=("service_count",),
+        links=_RESPONSE_LINKS,
         split=lambda responses, _: split_by_gender(responses),
         split_links=(_to(dimensions.GENDER), _to(dimensions.SERVICE_MODE)),
     ),
     "fact_training": Fact(
-        lambda identities: trainings(identities.extracts),
-        (
-            *(*_SOURCE_LINE, "date_key", "ma_key", "country_key", "training_topic_key", "funding_key"),
-            *("conducted_by", "training_count", "people_trained"),
-        ),
-        (
+        rows=lambda identities: trainings(identities.extracts),
+        keys=(*_SOURCE_LINE, "date_key", "ma_key", "country_key", "training_topic_key", "funding_key"),
+        values=("conducted_by", "training_count", "people_trained"),
+        links=(
             Link("dim_organisation", ("field_acronym",), Identities.acronym_organisations),
             _SPELT_COUNTRY,
             _to(dimensions.TRAINING_TOPIC),

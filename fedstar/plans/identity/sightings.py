@@ -45,7 +45,7 @@ def place_sightings(extracts: Extracts, settings: Settings) -> DataFrame:
         "source_tag",
         f"{clean('country')} AS spelling",
         f"{match_key('country')} AS normalized_key",
-        f"{match_key('region')} AS raw_region_code",
+        f"IF(source_system = 'DHIS', region, {match_key('region')}) AS raw_region_code",
         f"{listed_region('raw_region_code', regions, settings)} AS region_code",
         "row_count",
     )

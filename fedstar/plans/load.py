@@ -158,7 +158,7 @@ class Load:
     def _fact(self, name: str) -> DataFrame:
         keys = {link.table: dimensions.dimension_of(link.table).key for link in FACTS[name].all_links}
         keyed = self.fact_rows(name, {table: {key: key} for table, key in keys.items()})
-        return keyed.selectExpr(*FACTS[name].columns, "load_ts")
+        return keyed.selectExpr(*FACTS[name].keys, *FACTS[name].values, "load_ts")
 
     def _split(self, fact: Fact, rows: DataFrame) -> DataFrame:
         return fact.split(rows, self.extracts.lists()) if fact.split else rows

@@ -1,6 +1,6 @@
 """Can the figures be trusted? Row-count reconciliation, load freshness and the periods covered."""
 
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -15,78 +15,79 @@ from fedstar.plans.facts import FACTS
 from fedstar.plans.star import Star
 
 
-@dataclass(frozen=True)
-class Area:
-    """An extract and the fact loaded from it, with the labels under which the reports show them."""
-
-    sheet: staging.Sheet
-    raw_layer: str
-    fact: str | None = None
-    fact_layer: str | None = None
-    subject: str | None = None
-
-
-_CLIENTS = Area(
-    staging.CLIENT_TOTALS, "DHIS Clients Totals", "fact_client_profile", "Client Profile", "DHIS - Clients Totals"
-)
-_RESPONSES = Area(
-    staging.RESPONSES, "Humanitarian ER", "fact_response", "Humanitarian Response", "Humanitarian - Response"
-)
-_FINANCE = (
-    Area(
-        staging.BUDGET_FOCUS_AREA,
-        "Budget Focus Area",
-        "fact_budget_focus_area",
-        "Budget Focus Area",
-        "Budget - Focus Area",
-    ),
-    Area(staging.BUDGET_EXPENSE, "Budget Expense", "fact_budget_expense", "Budget Expense", "Budget - Expense"),
-    Area(staging.INCOME, "Total Income", "fact_income", "MA Income", "MA Income"),
-)
-LOADED_AREAS = (
-    *_FINANCE,
-    Area(staging.HEALTH_SERVICES, "DHIS SRH Service", "fact_health_service", "DHIS Service", "DHIS - SRH Service"),
-    Area(staging.CYP, "DHIS CYP", "fact_cyp", "DHIS CYP", "DHIS - CYP"),
-    _CLIENTS,
-    _RESPONSES,
-    Area(
-        staging.TRAINING, "Humanitarian Training", "fact_training", "Humanitarian Training", "Humanitarian - Training"
-    ),
-)
-AREAS = (Area(staging.MEMBERSHIP, "Membership Details"), *LOADED_AREAS)
-
-
-def _profile(star: Star, labels: dict[Area, str]) -> DataFrame:
-    """The extract profile of these areas, each under its `label`."""
-    cases = " ".join(f"WHEN {literal(area.sheet.model_name)} THEN {literal(label)}" for area, label in labels.items())
-    models = ", ".join(literal(area.sheet.model_name) for area in labels)
-    return star.table("extract_profile").where(f"model_name IN ({models})").selectExpr(
-        f"CASE model_name {cases} END AS label", "*"
-    )
-
-
-def _facts(star: Star, areas: tuple[Area, ...]) -> dict[Area, DataFrame]:
-    rows = together(star.spark, *(partial(star.fact_rows, area.fact) for area in areas))
-    return dict(zip(areas, rows, strict=True))
-
-
-def _ledger(star: Star, areas: tuple[Area, ...]) -> list[DataFrame]:
+# The facts that are loaded straight from an extract: that extract, and the subject area that they form.
+SUBJECT_AREAS = {
+    "fact_budget_focus_area": (staging.BUDGET_FOCUS_AREA, "Budget - Focus Area"),
+    "fact_budget_expense": (staging.BUDGET_EXPENSE, "Budget - Expense"),
+    "fact_income": (staging.INCOME, "MA Income"),
+    "fact_health_service": (staging.HEALTH_SERVICES, "DHIS - SRH Service"),
+    "fact_cyp": (staging.CYP, "DHIS - CYP"),
+    "fact_client_profile": (staging.CLIENT_TOTALS, "DHIS - Clients Totals"),
+    "fact_response": (staging.RESPONSES, "Humanitarian - Response"),
+    "fact_training": (staging.TRAINING, "Humanitarian - Training"),
+}
+
+# The labels of the freshness report.
+RAW_LAYERS = {
+    staging.MEMBERSHIP: "RAW - Membership Details",
+    staging.BUDGET_FOCUS_AREA: "RAW - Budget Focus Area",
+    staging.BUDGET_EXPENSE: "RAW - Budget Expense",
+    staging.INCOME: "RAW - Total Income",
+    staging.HEALTH_SERVICES: "RAW - DHIS SRH Service",
+    staging.CYP: "RAW - DHIS CYP",
+    staging.CLIENT_TOTALS: "RAW - DHIS Clients Totals",
+    staging.RESPONSES: "RAW - Humanitarian ER",
+    staging.TRAINING: "RAW - Humanitarian Training",
+}
+FACT_LAYERS = {
+    "fact_budget_focus_area": "EDW - Budget Focus Area",
+    "fact_budget_expense": "EDW - Budget Expense",
+    "fact_income": "EDW - MA Income",
+    "fact_health_service": "EDW - DHIS Service",
+    "fact_cyp": "EDW - DHIS CYP",
+    "fact_client_profile": "EDW - Client Profile",
+    "fact_response": "EDW - Humanitarian Response",
+    "fact_training": "EDW - Humanitarian Training",
+}
+
+
+def _subject(fact: str) -> str:
+    return SUBJECT_AREAS[fact][1]
+
+
+def _sums_lines(fact: str) -> bool:
+    return "src_line_count" in FACTS[fact].values
+
+
+def _profile(star: Star, labels: Mapping[staging.Sheet, str]) -> DataFrame:
+    """The profile of these extracts, each under its `label`."""
+    cases = " ".join(f"WHEN {literal(sheet.model_name)} THEN {literal(label)}" for sheet, label in labels.items())
+    models = ", ".join(literal(sheet.model_name) for sheet in labels)
+    profile = star.table("extract_profile").where(f"model_name IN ({models})")
+    return profile.selectExpr(f"CASE model_name {cases} END AS label", "*")
+
+
+def _fact_rows(star: Star, facts: Collection[str]) -> dict[str, DataFrame]:
+    return dict(zip(facts, together(star.spark, *(partial(star.fact_rows, fact) for fact in facts)), strict=True))
+
+
+def _ledger(star: Star, facts: Collection[str]) -> list[DataFrame]:
     """Entries per subject area and file for what was delivered, loaded and rejected, to be added up."""
-    delivered = _profile(star, {area: area.subject for area in areas})
+    delivered = _profile(star, dict(SUBJECT_AREAS[fact] for fact in facts))
     loaded = [
         rows.selectExpr(
-            f"{literal(area.subject)} AS subject_area",
+            f"{literal(_subject(fact))} AS subject_area",
             "source_file",
             "1L AS loaded",
-            *(["src_line_count"] if "src_line_count" in FACTS[area.fact].columns else []),
+            *(["src_line_count"] if _sums_lines(fact) else []),
         )
-        for area, rows in _facts(star, areas).items()
+        for fact, rows in _fact_rows(star, facts).items()
     ]
     rejected = star.table("rejected_responses")
     return [
         delivered.selectExpr("label AS subject_area", "source_file", "row_count"),
         *loaded,
-        rejected.selectExpr(f"{literal(_RESPONSES.subject)} AS subject_area", "source_file", "1 AS rejected"),
+        rejected.selectExpr(f"{literal(_subject('fact_response'))} AS subject_area", "source_file", "1 AS rejected"),
     ]
 
 
@@ -100,12 +101,13 @@ def _balance(ledger: list[DataFrame], keys: list[str]) -> DataFrame:
         rejected_rows="count(rejected)",
         row_gap="sum(row_count) - coalesce(sum(loaded), 0)",
     )
+    pivoted = literal(_subject("fact_client_profile"))
     return totals.selectExpr(
         "*",
         f"""CASE WHEN row_gap = 0 THEN 'BALANCED'
                  WHEN source_lines_represented = raw_rows THEN 'EXPLAINED: G1 aggregation'
                  WHEN row_gap = rejected_rows THEN 'EXPLAINED: REJECT quarantine'
-                 WHEN subject_area = {literal(_CLIENTS.subject)} AND try_mod(raw_rows, loaded_rows) = 0
+                 WHEN subject_area = {pivoted} AND try_mod(raw_rows, loaded_rows) = 0
                      THEN concat('EXPLAINED: pivot (', raw_rows DIV loaded_rows, ' metrics per row)')
                  ELSE 'REVIEW REQUIRED' END AS variance_explained""",
     )
@@ -113,34 +115,32 @@ def _balance(ledger: list[DataFrame], keys: list[str]) -> DataFrame:
 
 def reconcile_summary(star: Star) -> DataFrame:
     """Raw against loaded rows per subject area, and whether summed lines or the quarantine explain the gap."""
-    areas = tuple(area for area in LOADED_AREAS if area != _CLIENTS)
+    facts = [fact for fact in SUBJECT_AREAS if fact != "fact_client_profile"]
     opening_zeros = literal_rows(
         star.spark,
-        [(area.subject, 0, 0, 0 if "src_line_count" in FACTS[area.fact].columns else None) for area in areas],
+        [(_subject(fact), 0, 0, 0 if _sums_lines(fact) else None) for fact in facts],
         subject_area="STRING",
         row_count="BIGINT",
         loaded="BIGINT",
         src_line_count="BIGINT",
     )
-    return _balance([*_ledger(star, areas), opening_zeros], ["subject_area"])
+    return _balance([*_ledger(star, facts), opening_zeros], ["subject_area"])
 
 
 def reconcile_by_file(star: Star) -> DataFrame:
     """The reconciliation per source file. A fact row that sums several files counts under the greatest name."""
-    return _balance(_ledger(star, LOADED_AREAS), ["subject_area", "source_file"])
+    return _balance(_ledger(star, SUBJECT_AREAS), ["subject_area", "source_file"])
 
 
 def data_freshness(star: Star, now: datetime | None = None) -> DataFrame:
     """When each extract and fact was last loaded, its size, and its age in hours at `now` or when queried."""
-    raw_layers = {area: f"RAW - {area.raw_layer}" for area in AREAS}
-    fact_layers = {area: f"EDW - {area.fact_layer}" for area in LOADED_AREAS}
-    every_layer = [(layer, 0) for layer in [*raw_layers.values(), *fact_layers.values()]]
+    every_layer = [(layer, 0) for layer in [*RAW_LAYERS.values(), *FACT_LAYERS.values()]]
     loads = union_all(
         [
-            _profile(star, raw_layers).selectExpr("label AS layer", "row_count", "load_ts"),
+            _profile(star, RAW_LAYERS).selectExpr("label AS layer", "row_count", "load_ts"),
             *(
-                rows.selectExpr(f"{literal(fact_layers[area])} AS layer", "1L AS row_count", "load_ts")
-                for area, rows in _facts(star, LOADED_AREAS).items()
+                rows.selectExpr(f"{literal(FACT_LAYERS[fact])} AS layer", "1L AS row_count", "load_ts")
+                for fact, rows in _fact_rows(star, FACT_LAYERS).items()
             ),
             literal_rows(star.spark, every_layer, layer="STRING", row_count="BIGINT"),
         ]
@@ -151,12 +151,14 @@ def data_freshness(star: Star, now: datetime | None = None) -> DataFrame:
 
 def data_as_of(star: Star) -> DataFrame:
     """The newest period that each subject area covers. Finance shows its years as typed, even mistyped ones."""
+    subjects = {fact: _subject(fact) for fact in SUBJECT_AREAS} | {"fact_client_profile": "DHIS - Client Profile"}
+    finance = ("fact_budget_focus_area", "fact_budget_expense", "fact_income")
     periods = union_all(
         rows.selectExpr(
-            f"{literal('DHIS - Client Profile' if area == _CLIENTS else area.subject)} AS subject_area",
-            f"max({'reporting_year' if area in _FINANCE else key_year('date_key')}) AS latest_year",
-            *([f"{key_date('max(end_date_key)')} AS latest_actual_date"] if area == _RESPONSES else []),
+            f"{literal(subjects[fact])} AS subject_area",
+            f"max({'reporting_year' if fact in finance else key_year('date_key')}) AS latest_year",
+            *([f"{key_date('max(end_date_key)')} AS latest_actual_date"] if fact == "fact_response" else []),
         )
-        for area, rows in _facts(star, LOADED_AREAS).items()
+        for fact, rows in _fact_rows(star, subjects).items()
     )
     return periods.selectExpr("*", "max(latest_year) OVER () AS overall_latest_year_any_source")

@@ -36,20 +36,13 @@ def difference(first: str, second: str) -> str:
     return f"{first} - {second}"
 
 
-def _amounts(fact: str, **columns: str) -> dict[str, Total]:
-    return {name: Total(fact, money_sum(column)) for name, column in columns.items()}
-
-
-def _counts(fact: str, **columns: str) -> dict[str, Total]:
-    return {name: Total(fact, f"sum({column})") for name, column in columns.items()}
-
-
 def latest_year(fact: str) -> Total:
     """The last year in which a group has rows of the fact."""
     return Total(fact, f"max({key_year('date_key')})", merge="max({})")
 
 
 METRICS: dict[str, Total | Derived] = {
+    # Budgets, split by focus area or by expense category.
     "total_budget": Total("fact_budget_focus_area", BUDGET_SUMS["budget_amount"]),
     "total_actual": Total("fact_budget_focus_area", BUDGET_SUMS["actual_amount"]),
     "budget_variance": Derived(difference, "total_actual", "total_budget"),
@@ -58,51 +51,48 @@ METRICS: dict[str, Total | Derived] = {
     "total_actual_by_category": Total("fact_budget_expense", BUDGET_SUMS["actual_amount"]),
     "category_variance": Derived(difference, "total_actual_by_category", "total_budget_by_category"),
     "category_utilisation_rate": Derived(ratio, "total_actual_by_category", "total_budget_by_category"),
-    **_amounts(
-        "fact_income",
-        total_federation_income="federation_income",
-        total_international_income="international_income",
-        total_local_income="local_income",
-        total_income=" + ".join(f"coalesce({amount}, 0)" for amount in INCOME_AMOUNTS),
-    ),
+    # Income.
+    "total_federation_income": Total("fact_income", money_sum("federation_income")),
+    "total_international_income": Total("fact_income", money_sum("international_income")),
+    "total_local_income": Total("fact_income", money_sum("local_income")),
+    "total_income": Total("fact_income", money_sum(" + ".join(f"coalesce({name}, 0)" for name in INCOME_AMOUNTS))),
     "self_sufficiency_ratio": Derived(ratio, "total_local_income", "total_income"),
     "federation_dependency_ratio": Derived(ratio, "total_federation_income", "total_income"),
-    **_amounts("fact_health_service", services_delivered="service_count"),
-    **_amounts("fact_cyp", cyp_achieved="cyp_value"),
-    **_amounts(
-        "fact_client_profile",
-        total_clients_reached="total_clients",
-        female_clients="female_clients",
-        adolescent_clients="clients_10_19",
-        youth_clients="clients_10_24",
-        poor_vulnerable_clients="poor_vulnerable_clients",
-        youth_srh_services="srh_sr_0_24",
-        total_srh_services="srh_sr_total",
-    ),
+    # Routine health reports.
+    "services_delivered": Total("fact_health_service", money_sum("service_count")),
+    "cyp_achieved": Total("fact_cyp", money_sum("cyp_value")),
+    "total_clients_reached": Total("fact_client_profile", money_sum("total_clients")),
+    "female_clients": Total("fact_client_profile", money_sum("female_clients")),
+    "adolescent_clients": Total("fact_client_profile", money_sum("clients_10_19")),
+    "youth_clients": Total("fact_client_profile", money_sum("clients_10_24")),
+    "poor_vulnerable_clients": Total("fact_client_profile", money_sum("poor_vulnerable_clients")),
+    "youth_srh_services": Total("fact_client_profile", money_sum("srh_sr_0_24")),
+    "total_srh_services": Total("fact_client_profile", money_sum("srh_sr_total")),
     "youth_service_share": Derived(ratio, "youth_srh_services", "total_srh_services"),
     "female_client_share": Derived(ratio, "female_clients", "total_clients_reached"),
     "poor_vulnerable_share": Derived(ratio, "poor_vulnerable_clients", "total_clients_reached"),
     "service_delivery_points": Total(
         "fact_client_profile", money_sum("sdp_count"), across_years="max_by({}, calendar_year)"
     ),
-    **_amounts("fact_response", total_grant_usd="grant_usd", humanitarian_cyps="cyps"),
-    **_counts(
-        "fact_response",
-        people_reached="actual_people_reached",
-        people_targeted="proposed_people_reach",
-        people_affected="est_people_affected_alert",
-        pregnancies_averted="unintended_pregnancies_averted",
-        maternal_deaths_averted="maternal_deaths_averted",
-        deliveries_conducted="deliveries_conducted",
-        clean_delivery_kits="clean_delivery_kits",
-        dignity_kits="dignity_hygiene_kits",
-    ),
-    "response_count": Total("fact_response", "count(*)"),
+    # Emergency responses.
+    "total_grant_usd": Total("fact_response", money_sum("grant_usd")),
+    "people_reached": Total("fact_response", "sum(actual_people_reached)"),
+    "people_targeted": Total("fact_response", "sum(proposed_people_reach)"),
+    "people_affected": Total("fact_response", "sum(est_people_affected_alert)"),
     "reach_achievement_rate": Derived(ratio, "people_reached", "people_targeted"),
     "cost_per_person_reached": Derived(ratio, "total_grant_usd", "people_reached"),
-    **_counts("fact_response_service", humanitarian_services_delivered="service_count"),
-    **_counts("fact_response_gender", services_by_gender="service_count"),
-    **_counts("fact_training", trainings_delivered="training_count", total_people_trained="people_trained"),
+    "humanitarian_cyps": Total("fact_response", money_sum("cyps")),
+    "pregnancies_averted": Total("fact_response", "sum(unintended_pregnancies_averted)"),
+    "maternal_deaths_averted": Total("fact_response", "sum(maternal_deaths_averted)"),
+    "deliveries_conducted": Total("fact_response", "sum(deliveries_conducted)"),
+    "clean_delivery_kits": Total("fact_response", "sum(clean_delivery_kits)"),
+    "dignity_kits": Total("fact_response", "sum(dignity_hygiene_kits)"),
+    "response_count": Total("fact_response", "count(*)"),
+    "humanitarian_services_delivered": Total("fact_response_service", "sum(service_count)"),
+    "services_by_gender": Total("fact_response_gender", "sum(service_count)"),
+    # Trainings.
+    "trainings_delivered": Total("fact_training", "sum(training_count)"),
+    "total_people_trained": Total("fact_training", "sum(people_trained)"),
 }
 
 

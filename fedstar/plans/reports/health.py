@@ -99,8 +99,8 @@ def youth_engagement(star: Star) -> DataFrame:
 
 
 def youth_service_share_by_country(star: Star) -> DataFrame:
-    """How the youth share of each country's services moved over the years."""
+    """The share of services that went to people under 25, per country and year, highest first."""
     shares = measure(
         star, ["youth_srh_services", "total_srh_services", "youth_service_share"], ["country_name_display", YEAR]
     )
-    return shares.orderBy("country_name_display", YEAR)
+    return shares.orderBy(F.desc_nulls_last("youth_service_share"), "country_name_display", YEAR)

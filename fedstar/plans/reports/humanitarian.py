@@ -1,5 +1,7 @@
 """Reports on emergency responses and trainings. Geography is where the work was done."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
 from fedstar.concurrency import together
@@ -9,7 +11,7 @@ from fedstar.functions.measures import ratio
 from fedstar.operators.grouping import summarise, union_all
 from fedstar.plans.reports.catalogue import Derived, Total
 from fedstar.plans.reports.groups import COUNTRY_LEVELS, COUNTRY_YEAR, PROVIDER_YEAR, SERVICE_TYPE
-from fedstar.plans.reports.metrics import YEAR, measure, named
+from fedstar.plans.reports.metrics import YEAR, measure, metrics_of, named
 from fedstar.plans.star import Star
 
 _DISPLACEMENT = {"displacement_context": True}
@@ -36,13 +38,7 @@ def humanitarian_kpis(star: Star) -> DataFrame:
 
 def response_metrics(star: Star) -> DataFrame:
     """The response metrics per year: globally, by region and by country."""
-    metrics = (
-        *("total_grant_usd", "people_reached", "people_targeted", "people_affected"),
-        *("reach_achievement_rate", "cost_per_person_reached"),
-        *("humanitarian_cyps", "pregnancies_averted", "maternal_deaths_averted"),
-        *("deliveries_conducted", "clean_delivery_kits", "dignity_kits", "response_count"),
-    )
-    return measure(star, metrics, [YEAR], levels=COUNTRY_LEVELS)
+    return measure(star, metrics_of("fact_response"), [YEAR], levels=COUNTRY_LEVELS)
 
 
 def cost_per_person_by_funding(star: Star) -> DataFrame:
@@ -102,7 +98,7 @@ def humanitarian_service_delivery(star: Star) -> DataFrame:
     )
 
 
-def _side_by_side(star: Star, by: list[str], *reports) -> DataFrame:
+def _side_by_side(star: Star, by: Sequence[str], *reports: Callable[[], DataFrame]) -> DataFrame:
     """Reports of different facts at one grain, joined so that a group present in either is kept."""
     stacked = union_all(together(star.spark, *reports))
     return summarise(stacked, by, **{name: f"sum({name})" for name in stacked.columns if name not in by})
@@ -137,13 +133,13 @@ def gender_equity(star: Star) -> DataFrame:
     return summarise(services, by, **sums, female_share=ratio(sums["female_services"], "sum(services)"))
 
 
-def safeguarding_services(star: Star, by: tuple[str, ...] = COUNTRY_YEAR) -> DataFrame:
+def safeguarding_services(star: Star, by: Sequence[str] = COUNTRY_YEAR) -> DataFrame:
     """Humanitarian services for survivors of gender-based violence."""
     metrics = {"sgbv_services": "humanitarian_services_delivered"}
     return measure(star, metrics, by, {"is_sgbv": True}, keep_rollups=True)
 
 
-def safeguarding_training(star: Star, by: tuple[str, ...] = COUNTRY_YEAR) -> DataFrame:
+def safeguarding_training(star: Star, by: Sequence[str] = COUNTRY_YEAR) -> DataFrame:
     """Trainings on safeguarding topics, and the people who attended them."""
     metrics = {"safeguarding_trainings": "trainings_delivered", "people_trained_safeguarding": "total_people_trained"}
     return measure(star, metrics, by, {"is_safeguarding": True})

@@ -65,6 +65,7 @@ class Sheet:
         return stage(self.table, self.raw(extracts), *columns)
 
 
+# The nine extracts, under the names by which the checks report them.
 MEMBERSHIP = Sheet("stg_membership", "raw_membership_details", ("entity_code", "reporting_year"))
 BUDGET_FOCUS_AREA = Sheet("stg_budget_focus_area", "raw_budget_focus_area", ("entity_code", "reporting_year"))
 BUDGET_EXPENSE = Sheet("stg_budget_expense", "raw_budget_expense", ("entity_code",))

@@ -47,5 +47,5 @@ def youth_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def youth_service_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The youth share of each country's services over the years."""
+    """Countries and years by the share of services that went to people under 25."""
     return health.youth_service_share_by_country(first_load(spark, data_dir))

@@ -10,36 +10,36 @@ CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+_REPLACED_BY = dict.fromkeys(RAW_CELLS, "source_file") | {"resolution_decisions": "decision_id", "run_steps": "run_id"}
+
 
 def read_csv(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
-    """Read CSV files under a table's declared schema. Empty cells become null; all else stays as written.
+    """Read CSV files under a table's declared schema. Empty business cells become null; the rest is kept.
 
     A wrong header or a malformed line fails the read rather than shifting cells. Files whose cells may
     hold line breaks are read by one task each; pass `multiline=False` to let Spark split large ones.
     """
     reader = spark.read.schema(SCHEMAS[table]).options(**CSV_DIALECT)
     rows = reader.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
-    return rows.selectExpr(
-        *(
-            f"nullif({name}, '') AS {name}" if kind == "string" and name not in LINEAGE_COLUMNS else name
-            for name, kind in rows.dtypes
-        )
-    )
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    cells = {name: f"coalesce({name}, '')" if name in LINEAGE_COLUMNS else f"nullif({name}, '')" for name in texts}
+    return rows.selectExpr(*(f"{cells.get(name, name)} AS {name}" for name in rows.columns))
 
 
 def deliver(store: TableStore, table: str, rows: DataFrame) -> TableStore:
     """Commit a delivery. Doing so twice gives the same table as doing it once.
 
-    In a raw table, each source file that has a row in the delivery is replaced whole and other files are
-    left alone. Any other input, such as the curated lists, is replaced altogether.
+    Each source file, decision or logged run that has a row in the delivery is replaced whole, and the others
+    are left alone. The hand-kept lists are replaced altogether.
     """
-    if table in RAW_CELLS:
-        return store.commit(store.upsert(table, rows, ["source_file"]))
+    if table in _REPLACED_BY:
+        return store.commit(store.upsert(table, rows, [_REPLACED_BY[table]]))
     return store.commit(store.replace(table, rows))
 
 

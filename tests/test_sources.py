@@ -77,7 +77,7 @@ def test_a_partitioned_table_keeps_its_column_order_even_when_empty(spark, store
 def test_csv_cells_arrive_exactly_as_written(store, tmp_path):
     # Made-up cells that try to confuse a CSV reader.
     cells = [" pad ", 'a "quote", a comma', '"', "two\nlines", "cr\r\nlf\r", "tab\t", "back\\", '\\"', "NaN", "é𝄞", "#"]
-    lines = expense_lines("f", *cells, "", "null", "x" * 50_000)
+    lines = expense_lines("f", *cells, "", "null", 'nul\0"', "x" * 50_000)
     stored = ingest_csv(store, "raw_budget_expense", write_csv(tmp_path / "in.csv", "raw_budget_expense", lines))
     loaded_at = datetime(2026, 1, 5, 2, 30, 0, 1)
     assert by_key(stored.read("raw_budget_expense"), "source_row_number", "project_name", "load_ts") == {
@@ -105,6 +105,14 @@ def test_curated_lists_are_typed_and_replaced_whole(store, tmp_path):
     assert by_key(store.read("ref_lists"), "entry_key", "is_total_rollup") == flags
 
 
+def test_new_decisions_join_the_stored_ones_and_can_withdraw_them(store, tmp_path):
+    table = "resolution_decisions"
+    for flags in ({"d1": True, "d2": True}, {"d2": False, "d3": True}):
+        decisions = [{"decision_id": name, "is_active": flag} for name, flag in flags.items()]
+        store = ingest_csv(store, table, write_csv(tmp_path / "decisions.csv", table, decisions))
+    assert by_key(store.read(table), "decision_id", "is_active") == {"d1": True, "d2": False, "d3": True}
+
+
 def test_a_file_with_another_tables_header_fails(spark, tmp_path):
     path = write_csv(tmp_path / "in.csv", "raw_budget_expense", expense_lines("f", "p"))
     with pytest.raises(Exception, match="(?i)header"):
