@@ -100,20 +100,20 @@ class Load:
     def fact_rows(self, name: str, attributes: Attributes | None = None) -> DataFrame:
         """See `Star.fact_rows`. Only the dimensions that `attributes` names are built."""
         fact, attributes = FACTS[name], attributes or {}
-        lines = self._beside_dimensions(partial(self._conformed, fact.rows), attributes)
+        lines = self._beside_dimensions(partial(self._conformed, fact.rows), fact, attributes)
         rows = self._attach(fact.collapse(lines), fact.links, attributes, keys_of=lines)
         return self._stamped(self._attach(self._split(fact, rows), fact.split_links, attributes))
 
     def totals(self, name: str, by: Sequence[str], attributes: Attributes, sums: Mapping[str, str]) -> DataFrame:
         """See `Star.totals`. The extracts are summed by their own spellings while the dimensions are built."""
         fact = FACTS[name]
-        spellings = [column for link in fact.all_links if link.table in attributes for column in link.columns]
+        spellings = [column for link in _wanted(fact.all_links, attributes) for column in link.columns]
 
-        def summed():
+        def summed() -> DataFrame:
             rows = self._stamped(self._split(fact, self._conformed(fact.rows)))
             return pin(summarise(rows, list(dict.fromkeys([*by, *spellings])), **sums))
 
-        rows = self._beside_dimensions(summed, attributes)
+        rows = self._beside_dimensions(summed, fact, attributes)
         return self._attach(rows, fact.all_links, attributes, keys_of=rows)
 
     @once
@@ -167,22 +167,32 @@ class Load:
         date_key = year_end_key("reporting_year", self.settings)
         return rows.drop("load_ts").selectExpr("*", f"{date_key} AS date_key", f"{literal(self.run.at)} AS load_ts")
 
-    def _beside_dimensions(self, task: Callable[[], DataFrame], attributes: Attributes) -> DataFrame:
-        return together(self.spark, task, *(partial(self.table, table) for table in attributes))[0]
+    def _beside_dimensions(self, task: Callable[[], DataFrame], fact: Fact, attributes: Attributes) -> DataFrame:
+        """Run a task while the wanted dimensions of a fact are being built."""
+        links = _wanted(fact.all_links, attributes)
+        return together(self.spark, task, *(partial(self._members, link) for link in links))[0]
+
+    @once
+    def _members(self, link: Link) -> DataFrame:
+        """A dimension's members, with the columns by which a link finds them."""
+        if link.via is None:
+            return self.table(link.table)
+        via, members = together(self.spark, partial(link.via, self.identities), partial(self.table, link.table))
+        return via.join(broadcast_if_small(members), list(dimensions.dimension_of(link.table).natural_key))
 
     def _attach(
         self, rows: DataFrame, links: Sequence[Link], attributes: Attributes, keys_of: DataFrame | None = None
     ) -> DataFrame:
-        for link in links:
-            if link.table not in attributes:
-                continue
-            dimension, members = dimensions.dimension_of(link.table, self.settings), self.table(link.table)
-            if link.via:
-                members = link.via(self.identities).join(broadcast_if_small(members), list(dimension.natural_key))
-            rows = dimension.attach(rows, members, attributes[link.table], link.columns, keys_of)
+        for link in _wanted(links, attributes):
+            dimension = dimensions.dimension_of(link.table, self.settings)
+            rows = dimension.attach(rows, self._members(link), attributes[link.table], link.columns, keys_of)
         return rows
 
 
+def _wanted(links: Sequence[Link], attributes: Attributes) -> list[Link]:
+    return [link for link in links if link.table in attributes]
+
+
 def _new_countries(load: Load) -> DataFrame:
     canonical, geography = together(load.spark, load.identities.canonical_regions, partial(load.table, "dim_geography"))
     stored = load.stored("dim_country")
