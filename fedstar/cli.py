@@ -8,10 +8,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fedstar.config import Run, utc_now
+from fedstar.config import DEFAULT_SETTINGS, Run, Settings, utc_now
 from fedstar.plans.identity.resolution import Identities
+from fedstar.plans.reports.index import REPORTS
 from fedstar.plans.reports.metrics import measure
-from fedstar.plans.warehouse import VIEWS, Warehouse, build
+from fedstar.plans.warehouse import Warehouse, build
 from fedstar.session import get_session
 from fedstar.sources.csv_files import ingest_csv
 from fedstar.sources.extracts import Extracts
@@ -36,7 +37,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     run = Run(args.run_id or uuid.uuid4().hex, args.at or utc_now())
-    counts = build(spark, args.input, args.warehouse, run, before=args.before).row_counts()
+    counts = build(spark, args.input, args.warehouse, run, args.settings, args.before).row_counts()
     counts.orderBy("table_name").show(100, truncate=False)
 
 
@@ -67,9 +68,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case "load_activity":
             writer = totals.load_activity(feed, args.output)
         case "response_screening":
-            writer = screening.response_screening(feed, Identities(Extracts(spark, args.input)), args.output)
+            identities = Identities(Extracts(spark, args.input), args.settings)
+            writer = screening.response_screening(feed, identities, args.output)
         case _:
-            writer = registry.organisation_registry(feed, args.output)
+            writer = registry.organisation_registry(feed, args.output, args.settings)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -91,21 +93,24 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     reading.add_argument("--save", help="write all rows to this new Parquet folder instead of printing")
     reading.add_argument("--rows", type=int, default=50, help="number of rows to print")
 
+    loading = argparse.ArgumentParser(add_help=False)
+    loading.add_argument("--input", required=True, help="folder of the input tables")
+    loading.add_argument("--settings", type=Settings.from_toml, default=DEFAULT_SETTINGS, help="TOML file of rules")
+
     options = command("ingest", _ingest, "Load CSV files into an input table.")
     options.add_argument("table", choices=SCHEMAS)
     options.add_argument("csv", help="a CSV file, or a folder of them")
     options.add_argument("--input", required=True, help="folder of the input tables")
     options.add_argument("--single-line", action="store_true", help="no cell has a line break, so files may be split")
 
-    options = command("build", _build, "Build the warehouse, or refresh it if it exists.")
-    options.add_argument("--input", required=True, help="folder of the input tables")
+    options = command("build", _build, "Build the warehouse, or refresh it if it exists.", loading)
     options.add_argument("--warehouse", required=True, help="folder of the warehouse")
     options.add_argument("--run-id", help="name of the run (default: a random one)")
     options.add_argument("--at", type=datetime.fromisoformat, help="time of the run (default: now, in UTC)")
     options.add_argument("--before", type=datetime.fromisoformat, help="ignore what arrived from this time on")
 
     options = command("report", _report, "Show a report or a stored table.", reading)
-    options.add_argument("name", help=f"a table, or one of: {', '.join(VIEWS)}")
+    options.add_argument("name", help=f"a table, or one of: {', '.join(REPORTS)}")
 
     options = command("measure", _measure, "Compute metrics of one fact by any of its attributes.", reading)
     options.add_argument("metrics", nargs="+")
@@ -113,9 +118,8 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     options.add_argument("--where", nargs="+", default=[], metavar="ATTRIBUTE=VALUE", help="values to allow")
     options.add_argument("--role", help="count only the organisations that this role may see")
 
-    options = command("stream", _stream, "Bring a streaming job's tables up to date.")
+    options = command("stream", _stream, "Bring a streaming job's tables up to date.", loading)
     options.add_argument("job", choices=_FEEDS)
-    options.add_argument("--input", required=True, help="folder of the input tables")
     options.add_argument("--output", required=True, help="folder of the job's tables and progress")
     options.add_argument("--files-per-batch", type=int)
     options.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '10 minutes' or so")

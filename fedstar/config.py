@@ -1,5 +1,6 @@
 """Business rules that a deployment may change, and the identity of a run."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -34,6 +35,13 @@ class Settings:
     last_year: int = 2030
     blocking_rules: tuple[str, ...] = ("RG-02", "MA-02")
 
+    @classmethod
+    def from_toml(cls, path: str) -> "Settings":
+        """The defaults, with the fields that a TOML file sets."""
+        with open(path, "rb") as file:
+            given = tomllib.load(file)
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in given.items()})
+
 
 DEFAULT_SETTINGS = Settings()
 

@@ -57,8 +57,10 @@ def test_the_most_trusted_source_decides_a_countrys_region(small_load):
     assert regions["XTI"] == ("ISL", "HUMANITARIAN")
 
 
-def test_precedence_and_threshold_are_settings(spark, small_dir):
-    identities = Identities(Extracts(spark, small_dir), Settings(match_threshold=99, source_precedence=("TRAINING",)))
+def test_precedence_and_threshold_are_settings(spark, small_dir, tmp_path):
+    rules = tmp_path / "rules.toml"
+    rules.write_text('match_threshold = 99\nsource_precedence = ["TRAINING"]')
+    identities = Identities(Extracts(spark, small_dir), Settings.from_toml(str(rules)))
     assert by_key(identities.canonical_regions(), "iso_alpha3", "canonical_region_code")["XTI"] == "STH"
     assert by_key(identities.countries(), "normalized_key", "match_method")["VELMORRA"] == "NONE"
 

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from fedstar import queries
-from fedstar.queries import loads, sql
+from fedstar.queries import governance, loads, sql, streams
 from tests.support import bag, run_sql
 
 STATED = {path.stem for path in Path(sql.__file__).parent.glob("*/*.sql")}
@@ -22,19 +22,26 @@ QUERIES = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def shared_identities():
+    """Let the queries share each folder's identities, which would otherwise be resolved a hundred times."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(loads, "Extracts", cache(loads.Extracts))
+        patch.setattr(loads, "Identities", cache(loads.Identities))
+        yield
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, tables, small_dir):
-    """The selected comparisons, started a few at a time. They share each folder's identities to save time."""
+    """The selected comparisons, started a few at a time."""
     folders = {"generated": str(tables / "sf0.01"), "small": small_dir}
 
     def both_results(name, data):
         rows = QUERIES[name](spark, folders[data])
         return (rows.columns, rows.collect()), run_sql(sql.statement(name), folders[data])
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        patch.setattr(loads, "Extracts", cache(loads.Extracts))
-        patch.setattr(loads, "Identities", cache(loads.Identities))
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
         yield {(case["name"], case["data"]): pool.submit(both_results, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 
@@ -46,3 +53,17 @@ def test_query_returns_what_its_statement_does(results, name, data):
     assert columns == expected_columns
     assert rows
     assert bag(rows) == bag(expected_rows)
+
+
+def test_the_quarantine_holds_each_reject_of_either_run_once(spark, tables):
+    folder = str(tables / "sf0.01")
+    stored = governance.quarantine_rejects(spark, folder)
+    _, expected = run_sql(sql.statement("quarantined_responses"), folder)
+    assert bag(stored.select("source_row_number", "exception_key", "quarantined_at")) == bag(expected)
+
+
+def test_the_streamed_registry_holds_each_entitys_newest_record(spark, tables):
+    folder = str(tables / "sf0.01")
+    records = streams.stream_organisation_registry(spark, folder).drop("ma_uin")
+    _, expected = run_sql(f"SELECT {', '.join(records.columns)} FROM ({sql.statement('newest_records')})", folder)
+    assert bag(records) == bag(expected)

@@ -14,8 +14,8 @@ from fedstar.plans.dimensions import dimension_of
 from fedstar.plans.facts import FACTS
 from fedstar.plans.load import MODEL_TABLES, LoadMode, load_mode
 from fedstar.plans.reports import health
+from fedstar.plans.reports.index import REPORTS, VIEWS
 from fedstar.plans.reports.metrics import attributes_of, metrics_of
-from fedstar.plans.warehouse import VIEWS
 from fedstar.queries.loads import EARLIER_RUN, LATEST_RUN, REPORT_TIME
 from tests.support import bag, by_key, plan_of
 
@@ -151,11 +151,15 @@ def test_every_metric_and_attribute_agrees_between_stored_and_unstored(spark, bu
     assert all(stored) and stored == unstored
 
 
-def test_published_views_answer_sql_as_the_reports_do(spark, built_at_once, small_load):
+def test_every_report_agrees_between_stored_and_unstored(spark, built_at_once, small_load):
     built_at_once.publish_views()
-    names = [name for name in VIEWS if name not in ("run_status", "data_freshness")]
-    published = together(spark, *(lambda name=name: bag(spark.sql(f"SELECT * FROM {name}")) for name in names))
-    assert published == together(spark, *(lambda name=name: bag(VIEWS[name](small_load)) for name in names))
+
+    def stored(name):
+        return bag(spark.sql(f"SELECT * FROM {name}") if name in VIEWS else built_at_once.view(name))
+
+    names = [name for name in REPORTS if name not in ("run_status", "data_freshness")]
+    unstored = together(spark, *(lambda name=name: bag(REPORTS[name](small_load)) for name in names))
+    assert together(spark, *(partial(stored, name) for name in names)) == unstored
     assert spark.sql("SELECT count(hours_since_sync) FROM data_freshness").first()[0] == 17
 
 
