@@ -1,7 +1,7 @@
-"""Python values as Spark SQL literals."""
+"""Python values and mappings as Spark SQL."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,17 @@ def text_array(values: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(literal, values))}) AS ARRAY<STRING>)"
 
 
+def first_that_holds(cases: Mapping[str, str]) -> str:
+    """The text that goes with the first true condition; null if there is none."""
+    branches = " ".join(f"WHEN {condition} THEN {text}" for condition, text in cases.items())
+    return f"CASE {branches} END" if cases else "CAST(NULL AS STRING)"
+
+
+def recode(column: str, labels: Mapping[str, str]) -> str:
+    """The label of a column's value; null for a value without one."""
+    return first_that_holds({f"{column} = {literal(value)}": literal(label) for value, label in labels.items()})
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], /, **types: str) -> DataFrame:
     """A small constant table whose columns have the given names and SQL types."""
     values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)

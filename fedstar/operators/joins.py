@@ -32,17 +32,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def sized(table: DataFrame) -> DataFrame:
+    """The table, pinned to learn its own size if its sources are too large to broadcast.
+
+    A lookup is often far smaller than its sources, and pinning it is cheap next to a needless shuffle of a fact.
+    """
+    return table if fits_broadcast(table) else pin(table)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_of: DataFrame | None = None
 ) -> DataFrame:
-    """A `balanced_join` to a table that may be far smaller than its sources.
-
-    If the sources are too large to broadcast, the table is pinned first to learn its own size. That is
-    cheap next to a needless shuffle of the rows.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    return balanced_join(rows, pin(table), on, how, keys_of)
+    """A `balanced_join` to a table that has not been `sized` or pinned yet."""
+    return balanced_join(rows, sized(table), on, how, keys_of)
 
 
 def balanced_join(

@@ -1,19 +1,17 @@
 """The data-quality rules. Each yields findings in one common shape, and none of them stops a run.
 
-| Code   | Finding                                                  |
-|--------|----------------------------------------------------------|
-| CO-05  | A country spelling matches no country                    |
-| RG-02  | A source places a country in the wrong region            |
-| RG-03  | A region code matches no region                          |
-| MA-02  | An acronym without a plan is used in several countries   |
-| GIS-01 | A map point matches no organisation                      |
-| FN-02  | A budget line has a negative amount                      |
-| FN-03  | A budget line has a blank amount, which loads as 0       |
-| HU-03  | A response reached more people than were affected        |
-| HU-04  | A response ends before it starts                         |
-| HU-05  | A response's country or organisation is unknown          |
-| DH-01  | Health services are reported where no organisation works |
-| DH-02  | A supplied protection total is not the sum of its methods |
+    CO-05   A country spelling matches no country.
+    RG-02   A source places a country in the wrong region.
+    RG-03   A region code matches no region.
+    MA-02   An acronym without a plan is used in several countries.
+    GIS-01  A map point matches no organisation.
+    FN-02   A budget line has a negative amount.
+    FN-03   A budget line has a blank amount, which loads as 0.
+    HU-03   A response reached more people than were affected.
+    HU-04   A response ends before it starts.
+    HU-05   A response's country or organisation is unknown.
+    DH-01   Health services are reported where no organisation works.
+    DH-02   A supplied protection total is not the sum of its methods.
 
 The source, code, subject and detail of a finding make up its identity in the history, so their wording
 has to stay as it is.
@@ -25,8 +23,9 @@ from fedstar.functions.literals import literal
 from fedstar.functions.measures import money_sum
 from fedstar.operators.grouping import summarise, union_all
 from fedstar.operators.joins import lookup
-from fedstar.plans import facts, responses
+from fedstar.plans import facts
 from fedstar.plans.identity.resolution import Identities
+from fedstar.plans.responses import RESPONSE_SUBJECT, RULES
 
 FINDING_COLUMNS = ("exception_source", "exception_type", "subject", "detail", "severity", "status", "review_note")
 
@@ -122,23 +121,14 @@ def budget_exceptions(focus_grains: DataFrame, expense_grains: DataFrame) -> Dat
 
 
 def response_exceptions(classified: DataFrame) -> DataFrame:
-    """One finding per response and broken rule, from a single pass over the responses.
-
-    The identity rules are reported for a response only when they are what rejected it.
-    """
-    checks = ", ".join(
-        f"{literal(code)}, {rule.broken if rule.detail else f'reject_rule = {literal(code)}'},"
-        f" {rule.detail or literal(rule.note)}, {literal(rule.note)}"
-        for code, rule in responses.RULES.items()
-    )
-    checked = classified.selectExpr(
-        "response_key", f"stack({len(responses.RULES)}, {checks}) AS (code, is_broken, detail, note)"
-    )
+    """One finding per response and broken rule, from a single pass over the responses."""
+    checks = ", ".join(f"{literal(rule.code)}, {rule.reported}, {rule.detail}, {literal(rule.note)}" for rule in RULES)
+    checked = classified.selectExpr("response_key", f"stack({len(RULES)}, {checks}) AS (code, is_broken, detail, note)")
     return findings(
         checked.where("is_broken"),
         source="int_humanitarian_response",
         code="code",
-        subject="'response_key=' || response_key",
+        subject=RESPONSE_SUBJECT,
         detail="detail",
         severity="REJECT",
         status="CONFIRMED",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from fedstar.config import Settings
 from fedstar.operators.components import clusters
 from fedstar.operators.fuzzy import similarity_clusters
-from fedstar.operators.joins import lookup
+from fedstar.operators.joins import balanced_join
 from fedstar.plans.identity.organisations import close_acronyms
 from fedstar.sources.scratch import pin
 
@@ -32,6 +32,6 @@ def acronym_candidates(sightings: DataFrame, records: DataFrame, settings: Setti
     """Every plan organisation whose acronym resembles an unrecognised one, not only the closest."""
     pairs = pin(close_acronyms(sightings, records, settings).drop("first_entity").distinct())
     plans = records.selectExpr("ma_acronym AS plan_acronym", "entity_code_num")
-    return lookup(plans, pairs, ["plan_acronym"], "inner").selectExpr(
+    return balanced_join(plans, pairs, ["plan_acronym"], "inner").selectExpr(
         "ma_acronym", "entity_code_num", "plan_acronym", "score"
     )

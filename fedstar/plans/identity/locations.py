@@ -6,7 +6,7 @@ from fedstar.concurrency import together
 from fedstar.functions.cells import clean
 from fedstar.operators.containment import containing_pairs
 from fedstar.operators.grouping import first_per_key, nulls_last
-from fedstar.operators.joins import broadcast_if_small, lookup
+from fedstar.operators.joins import balanced_join, broadcast_if_small
 from fedstar.sources.scratch import pin
 
 _POINT = ("latitude", "longitude", "country_reference", "sample_location_city")
@@ -24,7 +24,7 @@ def match_locations(locations: DataFrame, dim_organisation: DataFrame) -> DataFr
         lambda: pin(first_per_key(listed, ["ma_name_reference"], nulls_last(*_POINT))),
     )
     pairs = containing_pairs(points.select("place").distinct(), by_name.select("name"))
-    matches = first_per_key(lookup(pairs, by_name, ["name"], "inner"), ["place"], ["ma_key"])
+    matches = first_per_key(balanced_join(pairs, by_name, ["name"], "inner"), ["place"], ["ma_key"])
     return points.join(broadcast_if_small(matches), "place", "left").selectExpr(
         "ma_name_reference",
         "country_reference",

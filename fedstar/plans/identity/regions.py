@@ -6,30 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fedstar.config import Settings
-from fedstar.functions.literals import literal, text_array
+from fedstar.functions.literals import first_that_holds, literal, text_array
 from fedstar.operators.grouping import first_per_key, summarise
-from fedstar.operators.joins import lookup
+from fedstar.operators.joins import balanced_join, lookup
 from fedstar.sources.extracts import CuratedLists
 
 ASSIGNMENT_GRAIN = ("iso_alpha3", "observed_source", "observed_region_code", "country_name_display")
 
 
 def region_of_file(file_name: str, codes: Sequence[str]) -> str:
-    """SQL for the longest region code that starts the upper-cased file name; null if none does."""
-    tests = [
-        f"IF(startswith(upper({file_name}), {literal(code)}), {literal(code)}, NULL)"
-        for code in sorted(codes, key=len, reverse=True)
-    ]
-    return f"coalesce({', '.join([*tests, 'CAST(NULL AS STRING)'])})"
+    """SQL for the longest region code that starts the file name; null if none does."""
+    longest_first = map(literal, sorted(codes, key=len, reverse=True))
+    return first_that_holds({f"startswith({file_name}, {code})": code for code in longest_first})
 
 
 def listed_region(code: str, codes: Sequence[str], settings: Settings) -> str:
     """SQL for the listed region that a code means, as it is or without its trailing suffix letters."""
-    listed, stripped = text_array(codes), f"trim(TRAILING {literal(settings.region_suffix)} FROM {code})"
-    return (
-        f"CASE WHEN array_contains({listed}, {code}) THEN {code} "
-        f"WHEN array_contains({listed}, {stripped}) THEN {stripped} END"
-    )
+    stripped = f"trim(TRAILING {literal(settings.region_suffix)} FROM {code})"
+    return first_that_holds({f"array_contains({text_array(codes)}, {form})": form for form in (code, stripped)})
 
 
 def _with_region_name(rows: DataFrame, lists: CuratedLists) -> DataFrame:
@@ -83,7 +77,7 @@ def region_assignments(
 ) -> DataFrame:
     """Every region in which a source places a country, marked where it is not the canonical one."""
     observed = _observations(sightings, countries).selectExpr(*ASSIGNMENT_GRAIN).distinct()
-    judged = _with_region_name(lookup(observed, canonical, ["iso_alpha3"]), lists)
+    judged = _with_region_name(balanced_join(observed, canonical, ["iso_alpha3"]), lists)
     conflict = "observed_region_code != canonical_region_code"
     note = """concat(observed_source, ' places this country in ', observed_region_code, ', but ',
                      canonical_source, ' decides for ', canonical_region_code, '.')"""

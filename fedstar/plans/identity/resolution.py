@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from fedstar.concurrency import once, together
 from fedstar.config import DEFAULT_SETTINGS, Settings
 from fedstar.functions.literals import literal_rows
-from fedstar.operators.joins import lookup
+from fedstar.operators.joins import balanced_join, lookup, sized
 from fedstar.plans import staging
 from fedstar.plans.identity import organisations, regions, sightings
 from fedstar.plans.identity.countries import resolve_countries
@@ -99,8 +99,16 @@ class Identities:
         credited = self.credited_organisations().selectExpr("home_country_iso3 AS iso_alpha3", "resolved_ma_key")
         return lookup(self.spelling_codes(), credited, ["iso_alpha3"], "inner").drop("iso_alpha3")
 
+    @once
+    def spelling_places(self) -> DataFrame:
+        """From every spelling to its code, its display name and its country's `canonical_region_code`."""
+        canonical = self.canonical_regions().drop("canonical_source")
+        countries = self.countries().selectExpr("normalized_key", "iso_alpha3", "country_name_display")
+        return sized(balanced_join(countries, canonical, ["iso_alpha3"]))
+
+    @once
     def acronym_organisations(self) -> DataFrame:
         """From each `field_acronym`, the secretariat's included, to its `resolved_ma_key` and `is_rejected`."""
         aliases = self.aliases().selectExpr("ma_acronym AS field_acronym", "resolved_ma_key", "is_rejected")
-        secretariat = self.settings.secretariat_acronym
-        return aliases.union(literal_rows(self.spark, [(secretariat, secretariat, False)], **dict(aliases.dtypes)))
+        acronym = self.settings.secretariat_acronym
+        return sized(aliases.union(literal_rows(self.spark, [(acronym, acronym, False)], **dict(aliases.dtypes))))

@@ -24,20 +24,21 @@ def place_sightings(extracts: Extracts, settings: Settings) -> DataFrame:
     """
     regions = extracts.lists().keys("region")
 
-    def mentions(table: str, system: str, country: str, region: str = "region", tag: str | None = None) -> DataFrame:
-        return extracts.read(table).selectExpr(
-            f"{literal(system)} AS source_system",
-            f"{tag or literal(system)} AS source_tag",
-            f"{country} AS country",
-            f"{region} AS region",
-        )
-
-    file_region = region_of_file("source_file", regions)
+    def mentions(system: str, table: str, country: str) -> DataFrame:
+        source = [f"{literal(system)} AS source_system", f"{literal(system)} AS source_tag"]
+        return extracts.read(table).selectExpr(*source, f"{country} AS country", "region")
+
+    health = extracts.read("raw_dhis_values").selectExpr("*", "upper(source_file) AS file_name")
     rows = union_all(
         [
-            mentions("raw_membership_details", "BP", "country_of_operation"),
-            mentions("raw_dhis_values", "DHIS", "country_name", file_region, tag="'DHIS_' || source_sheet"),
-            *(mentions(table, system, "country") for system, table in _FIELD_REPORTS.items()),
+            mentions("BP", "raw_membership_details", "country_of_operation"),
+            *(mentions(system, table, "country") for system, table in _FIELD_REPORTS.items()),
+            health.selectExpr(
+                "'DHIS' AS source_system",
+                "'DHIS_' || source_sheet AS source_tag",
+                "country_name AS country",
+                f"{region_of_file('file_name', regions)} AS region",
+            ),
         ]
     )
     return summarise(rows, rows.columns, row_count="count(*)").selectExpr(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from fedstar.concurrency import together
 from fedstar.functions.measures import ratio
 from fedstar.operators.grouping import first_per_key, summarise
-from fedstar.operators.joins import lookup
+from fedstar.operators.joins import balanced_join
 from fedstar.plans.facts import INCOME_AMOUNTS
 from fedstar.sources.scratch import pin
 
@@ -102,7 +102,7 @@ def suggest_focus_area(lines: DataFrame, last_training_year: int) -> DataFrame:
         suggested_focus_area="min(struct(-examples, main_focus_area)).main_focus_area",
         weight="CAST(pow(max(examples) / (sum(examples) + 5), 4) AS DECIMAL(18, 17))",
     )
-    ballots = lookup(terms.where("NOT is_example"), pin(votes), ["term"])
+    ballots = balanced_join(terms.where("NOT is_example"), pin(votes), ["term"])
     tally = summarise(ballots, ["project_name", "main_focus_area", "suggested_focus_area"], support="sum(weight)")
     winners = first_per_key(tally, ["project_name"], ["support IS NULL", "-support", "suggested_focus_area"])
     return winners.drop("support")

@@ -1,10 +1,11 @@
 """One run of the warehouse: every table as that run computes it from the extracts and the stored state."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fedstar.concurrency import once, together
 from fedstar.config import Run
@@ -17,7 +18,7 @@ from fedstar.plans.facts import FACTS, Fact, Link
 from fedstar.plans.identity.locations import match_locations
 from fedstar.plans.identity.organisations import source_keys
 from fedstar.plans.identity.resolution import Identities
-from fedstar.plans.star import Attributes
+from fedstar.plans.star import Attributes, Totals
 from fedstar.sources.scratch import pin
 from fedstar.sources.store import StoredTable, TableStore
 
@@ -104,14 +105,17 @@ class Load:
         rows = self._attach(fact.collapse(lines), fact.links, attributes, keys_of=lines)
         return self._stamped(self._attach(self._split(fact, rows), fact.split_links, attributes))
 
-    def totals(self, name: str, by: Sequence[str], attributes: Attributes, sums: Mapping[str, str]) -> DataFrame:
+    def totals(self, request: Totals) -> DataFrame:
         """See `Star.totals`. The extracts are summed by their own spellings while the dimensions are built."""
-        fact = FACTS[name]
+        fact, attributes = FACTS[request.fact], request.attributes
         spellings = [column for link in _wanted(fact.all_links, attributes) for column in link.columns]
 
         def summed() -> DataFrame:
-            rows = self._stamped(self._split(fact, self._conformed(fact.rows)))
-            return pin(summarise(rows, list(dict.fromkeys([*by, *spellings])), **sums))
+            lines = self._conformed(fact.rows)
+            if request.years:
+                lines = lines.where(request.years(F.col("reporting_year")))
+            keys = list(dict.fromkeys([*request.by, *spellings]))
+            return pin(summarise(self._stamped(self._split(fact, lines)), keys, **request.sums))
 
         rows = self._beside_dimensions(summed, fact, attributes)
         return self._attach(rows, fact.all_links, attributes, keys_of=rows)

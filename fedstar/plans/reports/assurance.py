@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from fedstar.concurrency import together
 from fedstar.functions.dates import hours_between, key_date, key_year, moment
-from fedstar.functions.literals import literal, literal_rows
+from fedstar.functions.literals import literal, literal_rows, recode
 from fedstar.operators.grouping import summarise, union_all
 from fedstar.plans import staging
 from fedstar.plans.facts import FACTS
@@ -61,10 +61,9 @@ def _sums_lines(fact: str) -> bool:
 
 def _profile(star: Star, labels: Mapping[staging.Sheet, str]) -> DataFrame:
     """The profile of these extracts, each under its `label`."""
-    cases = " ".join(f"WHEN {literal(sheet.model_name)} THEN {literal(label)}" for sheet, label in labels.items())
-    models = ", ".join(literal(sheet.model_name) for sheet in labels)
-    profile = star.table("extract_profile").where(f"model_name IN ({models})")
-    return profile.selectExpr(f"CASE model_name {cases} END AS label", "*")
+    by_model = {sheet.model_name: label for sheet, label in labels.items()}
+    profile = star.table("extract_profile").where(f"model_name IN ({', '.join(map(literal, by_model))})")
+    return profile.selectExpr(f"{recode('model_name', by_model)} AS label", "*")
 
 
 def _fact_rows(star: Star, facts: Collection[str]) -> dict[str, DataFrame]:

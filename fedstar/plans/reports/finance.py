@@ -12,7 +12,7 @@ from fedstar.operators.joins import broadcast_if_small
 from fedstar.plans.access import visible_to_roles
 from fedstar.plans.reports.catalogue import METRICS
 from fedstar.plans.reports.metrics import YEAR, measure, metrics_of, named
-from fedstar.plans.star import Star
+from fedstar.plans.star import Star, Totals
 
 _ORGANISATION_YEAR = (YEAR, "region_name", "ma_uin", "affiliate_name")
 _HOME_LEVELS = {"REGION": "region_name", "COUNTRY": "home_country_name", "ORGANISATION": "ma_uin"}
@@ -101,7 +101,7 @@ def lowest_budget_utilisation(star: Star, year: int, count: int) -> DataFrame:
 def role_scoped_budget(star: Star) -> DataFrame:
     """The organisations that each role may see, with their budget over all dates, undated lines included."""
     sums = {name: METRICS[name].aggregate for name in ("total_budget", "total_actual")}
-    partial_totals = star.totals("fact_budget_focus_area", [], {"dim_organisation": {"ma_key": "ma_key"}}, sums)
+    partial_totals = star.totals(Totals("fact_budget_focus_area", sums, [], {"dim_organisation": named("ma_key")}))
     totals = summarise(partial_totals, ["ma_key"], **{name: f"sum({name})" for name in sums})
     organisations = star.table("dim_organisation").join(broadcast_if_small(totals), "ma_key", "left")
     return visible_to_roles(organisations, star.table("role_grants"), "region_code").selectExpr(

@@ -1,6 +1,7 @@
 """Any metrics of one fact, by any of its attributes."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from fedstar.operators.grouping import summarise
 from fedstar.plans.access import visible_to_roles
 from fedstar.plans.facts import FACTS
 from fedstar.plans.reports.catalogue import ATTRIBUTES, METRICS, OWN_ATTRIBUTES, ROLLUP_SEPARATORS, Derived, Total
-from fedstar.plans.star import Star
+from fedstar.plans.star import Star, Totals
 
 YEAR = "calendar_year"
 
@@ -52,9 +53,7 @@ def measure(
     if "is_total_rollup" in attributes_of(fact) and not (keep_rollups or _separates_rollups(by, where)):
         where["is_total_rollup"] = False
 
-    rows = _partial_totals(star, fact, [*groups, *where, *(["home_region_code"] if role is not None else [])], totals)
-    for attribute, condition in where.items():
-        rows = rows.where(_meets(F.col(attribute), condition))
+    rows = _partial_totals(star, fact, totals, groups if role is None else [*groups, "home_region_code"], where)
     if role is not None:
         grants = star.table("role_grants").where(f"role_name = {literal(role)}")
         rows = visible_to_roles(rows, grants, "home_region_code")
@@ -65,9 +64,9 @@ def measure(
     return summarise(_merge(rows, [*by, YEAR], levels, totals), keys, **across_years).selectExpr(*keys, *results)
 
 
-def named(*metrics: str) -> dict[str, str]:
-    """Catalogue metrics under their own names, for mixing with renamed ones."""
-    return {name: name for name in metrics}
+def named(*names: str) -> dict[str, str]:
+    """Metrics or columns under their own names, for mixing with renamed ones."""
+    return {name: name for name in names}
 
 
 def attributes_of(fact: str) -> dict[str, str | None]:
@@ -116,21 +115,30 @@ def _separates_rollups(by: Sequence[str], where: Mapping[str, Condition]) -> boo
     return not ROLLUP_SEPARATORS.isdisjoint([*by, *fixed])
 
 
-def _partial_totals(star: Star, fact: str, wanted: Sequence[str], totals: Mapping[Total, str]) -> DataFrame:
-    offered = attributes_of(fact)
+def _partial_totals(
+    star: Star, fact: str, totals: Mapping[Total, str], groups: Sequence[str], where: Mapping[str, Condition]
+) -> DataFrame:
+    """The totals per year and combination of members that meets the conditions, with the grouping attributes."""
+    offered, wanted = attributes_of(fact), dict.fromkeys([*groups, *where])
     if unknown := [name for name in wanted if name not in offered]:
         raise ValueError(f"{fact} has no attribute {unknown[0]!r}. Choose from: {', '.join(sorted(offered))}.")
     own, attributes = ["date_key"], {}
-    for name in dict.fromkeys(wanted):
+    for name in wanted:
         if table := offered[name]:
             attributes.setdefault(table, {})[name] = ATTRIBUTES[table][name]
         elif name != YEAR:
             own.append(name)
-    rows = star.totals(fact, own, attributes, {name: total.aggregate for total, name in totals.items()})
-    return rows.where(f"date_key != {UNKNOWN_KEY}").selectExpr("*", f"{key_year('date_key')} AS {YEAR}")
+    sums = {name: total.aggregate for total, name in totals.items()}
+    years = partial(_meets, where[YEAR]) if YEAR in where else None
+    rows = star.totals(Totals(fact, sums, own, attributes, years))
+    rows = rows.where(f"date_key != {UNKNOWN_KEY}").selectExpr("*", f"{key_year('date_key')} AS {YEAR}")
+    for name, condition in where.items():
+        if name != YEAR:
+            rows = rows.where(_meets(condition, F.col(name)))
+    return rows
 
 
-def _meets(column: Column, condition: Condition) -> Column:
+def _meets(condition: Condition, column: Column) -> Column:
     if callable(condition):
         return condition(column)
     if isinstance(condition, Collection) and not isinstance(condition, str):

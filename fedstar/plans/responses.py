@@ -5,51 +5,81 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fedstar.concurrency import together
-from fedstar.functions.literals import literal
-from fedstar.operators.joins import lookup
+from fedstar.functions.literals import first_that_holds, literal
+from fedstar.operators.joins import balanced_join
 from fedstar.plans.identity.regions import listed_region
 from fedstar.plans.identity.resolution import Identities
 
+RESPONSE_SUBJECT = "'response_key=' || response_key"
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A check on a classified response. All fields but `note` are SQL over its columns.
-
-    `cause` is what a steward has to look into; quarantined rows are filed under it. `detail` describes the
-    finding, and defaults to the note.
+    """A check on a classified response. The fields after `note` are SQL over its columns.
+
+    Attributes:
+        code: The rule's code in findings and in `Settings.blocking_rules`.
+        note: What the steward reads.
+        broken: Whether the response breaks the rule.
+        reported: Whether that is a finding of its own.
+        detail: The finding's detail.
+        cause: What has to be looked into; a quarantined row is filed under it.
     """
 
-    broken: str
+    code: str
     note: str
-    cause: str = "'response_key=' || response_key"
-    detail: str | None = None
+    broken: str
+    reported: str
+    detail: str
+    cause: str
+
+
+def _identity_rule(code: str, problem: str, broken: str, cause: str) -> Rule:
+    """The identity itself is already a finding, so a response is reported only if this rule rejected it."""
+    note = f"{code}: {problem}"
+    return Rule(code, note, broken, f"reject_rule = {literal(code)}", literal(note), cause)
+
 
+def _value_rule(code: str, problem: str, broken: str, detail: str) -> Rule:
+    return Rule(code, f"{code}: {problem}", broken, broken, detail, RESPONSE_SUBJECT)
 
-RULES = {
-    "RG-02": Rule(
-        "observed_region_code != canonical_region_code",
-        "RG-02: region conflict for this country/source",
+
+RULES = (
+    _identity_rule(
+        "RG-02",
+        "region conflict for this country/source",
+        broken="observed_region_code != canonical_region_code",
         cause="country_name_display",
     ),
-    "MA-02": Rule("is_rejected", "MA-02: member association flagged multi-country", cause="resolved_ma_key"),
-    "HU-03": Rule(
-        "actual_people_reached > est_people_affected_alert",
-        "HU-03: more people reached than were affected",
+    _identity_rule("MA-02", "member association flagged multi-country", broken="is_rejected", cause="resolved_ma_key"),
+    _value_rule(
+        "HU-03",
+        "more people reached than were affected",
+        broken="actual_people_reached > est_people_affected_alert",
         detail="""concat('actual_people_reached=', actual_people_reached,
                          ' > est_people_affected_alert=', est_people_affected_alert)""",
     ),
-    "HU-04": Rule(
-        "end_date < start_date",
-        "HU-04: the response ends before it starts",
+    _value_rule(
+        "HU-04",
+        "the response ends before it starts",
+        broken="end_date < start_date",
         detail="concat('start=', start_date, ' end=', end_date)",
     ),
-    "HU-05": Rule(
-        "iso_alpha3 IS NULL OR resolved_ma_key IS NULL",
-        "HU-05: the country or the organisation is unknown",
+    _value_rule(
+        "HU-05",
+        "the country or the organisation is unknown",
+        broken="iso_alpha3 IS NULL OR resolved_ma_key IS NULL",
         detail="""concat('country_iso3=', coalesce(iso_alpha3, 'NULL'),
                          ' resolved_ma_key=', coalesce(resolved_ma_key, 'NULL'))""",
     ),
-}
+)
+
+
+def _rules_of(codes: tuple[str, ...]) -> list[Rule]:
+    known = {rule.code: rule for rule in RULES}
+    if unknown := set(codes) - set(known):
+        raise ValueError(f"Only {', '.join(known)} can block a response, not {', '.join(sorted(unknown))}.")
+    return [known[code] for code in codes]
 
 
 def classify_responses(staged: DataFrame, identities: Identities) -> DataFrame:
@@ -57,9 +87,9 @@ def classify_responses(staged: DataFrame, identities: Identities) -> DataFrame:
 
     A region conflict rejects only the row that names the wrong region, not the country's other responses.
     """
-    settings = identities.settings
-    canonical, _ = together(identities.spark, identities.canonical_regions, identities.aliases)
-    region = listed_region("upper(region)", identities.extracts.lists().keys("region"), settings)
+    blocking = _rules_of(identities.settings.blocking_rules)
+    organisations, places = together(identities.spark, identities.acronym_organisations, identities.spelling_places)
+    region = listed_region("upper(region)", identities.extracts.lists().keys("region"), identities.settings)
     rows = staged.selectExpr(
         "source_row_number AS response_key",
         "*",
@@ -67,20 +97,12 @@ def classify_responses(staged: DataFrame, identities: Identities) -> DataFrame:
         "upper(member_association) AS field_acronym",
         f"{region} AS observed_region_code",
     )
-    countries = identities.countries().selectExpr("normalized_key", "iso_alpha3", "country_name_display")
-    placed = lookup(countries, canonical.drop("canonical_source"), ["iso_alpha3"])
-    named = lookup(rows, identities.acronym_organisations(), ["field_acronym"])
-    identified = lookup(named, placed, ["normalized_key"], keys_of=rows).drop("normalized_key", "field_acronym")
-
-    def of_first_broken_rule(value) -> str:
-        cases = [f"IF({RULES[code].broken}, {value(code)}, NULL)" for code in settings.blocking_rules]
-        return f"coalesce({', '.join([*cases, 'CAST(NULL AS STRING)'])})"
-
-    return identified.selectExpr(
-        "*",
-        f"{of_first_broken_rule(literal)} AS reject_rule",
-        f"{of_first_broken_rule(lambda code: literal(RULES[code].note))} AS review_note",
-        f"{of_first_broken_rule(lambda code: RULES[code].cause)} AS reject_cause",
+    named = balanced_join(rows, organisations, ["field_acronym"])
+    return balanced_join(named, places, ["normalized_key"], keys_of=rows).selectExpr(
+        "* EXCEPT (normalized_key, field_acronym)",
+        f"{first_that_holds({rule.broken: literal(rule.code) for rule in blocking})} AS reject_rule",
+        f"{first_that_holds({rule.broken: literal(rule.note) for rule in blocking})} AS review_note",
+        f"{first_that_holds({rule.broken: rule.cause for rule in blocking})} AS reject_cause",
     )
 
 

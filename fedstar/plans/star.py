@@ -1,14 +1,34 @@
 """What reports need from a star schema, whether it is stored or computed straight from the extracts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Dimension table -> {name in the result: column of that table}.
 Attributes = Mapping[str, Mapping[str, str]]
 
 
+@dataclass(frozen=True)
+class Totals:
+    """A request for partial sums of one fact.
+
+    Attributes:
+        fact: The fact's name.
+        sums: The aggregates over its rows, as SQL by name.
+        by: Columns of the fact itself to group by.
+        attributes: The dimensions to group by, and what to tell about their members.
+        years: A condition on the year, applied before anything is summed.
+    """
+
+    fact: str
+    sums: Mapping[str, str]
+    by: Sequence[str]
+    attributes: Attributes
+    years: Callable[[Column], Column] | None = None
+
+
 class Star(Protocol):
     """Implemented by `Warehouse`, which reads stored tables, and by `Load`, which computes them."""
 
@@ -20,8 +40,8 @@ class Star(Protocol):
     def fact_rows(self, name: str, attributes: Attributes | None = None) -> DataFrame:
         """A fact's rows with their date keys, measures, load time and the wanted attributes of their members."""
 
-    def totals(self, name: str, by: Sequence[str], attributes: Attributes, sums: Mapping[str, str]) -> DataFrame:
-        """A fact's `sums` by some of its own columns and by members, with those members' attributes.
+    def totals(self, request: Totals) -> DataFrame:
+        """A fact's sums, grouped and described as requested.
 
         The fact is summed before any dimension is joined, so the joins see few rows and no hot key.
         Members with equal attributes are not merged yet.

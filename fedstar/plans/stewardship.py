@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fedstar.config import Run
 from fedstar.functions.cells import match_key
-from fedstar.functions.literals import literal
+from fedstar.functions.literals import literal, recode
 from fedstar.operators.grouping import first_per_key, summarise
 from fedstar.operators.joins import broadcast_if_small, lookup
 from fedstar.plans import staging
@@ -91,10 +91,9 @@ def conflict_queue(
     history: DataFrame, quarantine: DataFrame, decisions: DataFrame, run: Run | None = None
 ) -> DataFrame:
     """The open findings with the decision each needs, its quarantined rows and the decision in force."""
-    needs = " ".join(f"WHEN {literal(code)} THEN {literal(kind)}" for code, kind in DECISION_FOR.items())
     findings = _open_findings(history, run)
     keyed = findings.selectExpr(
-        "*", f"CASE exception_type {needs} END AS decision_type", f"{match_key('subject')} AS normalized_key"
+        "*", f"{recode('exception_type', DECISION_FOR)} AS decision_type", f"{match_key('subject')} AS normalized_key"
     )
     held = summarise(quarantine.selectExpr("exception_key AS subject"), ["subject"], held_rows="count(*)")
     decided = lookup(lookup(keyed, held, ["subject"]), decisions, ["decision_type", "normalized_key"], keys_of=keyed)

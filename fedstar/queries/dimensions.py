@@ -1,17 +1,20 @@
 """Dimensions and bridges, written and read back, in a first run or across two."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fedstar.concurrency import together
 from fedstar.functions.literals import literal
 from fedstar.operators.grouping import union_all
 from fedstar.plans import dimensions
+from fedstar.plans.identity.resolution import Identities
 from fedstar.plans.reports import federation, humanitarian
-from fedstar.queries.loads import EARLIER_RUN, after_two_runs, first_load, written_table
+from fedstar.queries.loads import EARLIER_RUN, after_two_runs, first_load, two_runs, written_table
 
 
 def _member_list(
-    spark: SparkSession, data_dir: str, listed: list[dimensions.Dimension], renamed: dict[str, str]
+    spark: SparkSession, data_dir: str, listed: Sequence[dimensions.Dimension], renamed: dict[str, str]
 ) -> DataFrame:
     """Write each dimension and stack their members, with keys and names under common column names."""
     store = first_load(spark, data_dir).save(*(dimension.table for dimension in listed))
@@ -48,7 +51,7 @@ def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_country_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country dimension after two runs, with the run that inserted each row."""
-    _, store = after_two_runs(spark, data_dir, "dim_country")
+    _, store = two_runs(spark, data_dir, lambda load: load.save("dim_country"), needs=[Identities.canonical_regions])
     first_run = f"IF(first_loaded_at = {literal(EARLIER_RUN.at)}, 1, 2) AS first_run"
     return store.read("dim_country").selectExpr("* EXCEPT (first_loaded_at)", first_run)
 
@@ -61,7 +64,7 @@ def dim_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_organisation_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisation dimension after two runs: newcomers follow on, and nobody is renumbered."""
-    _, store = after_two_runs(spark, data_dir, "dim_country", "dim_organisation")
+    store = after_two_runs(spark, data_dir, "dim_country", "dim_organisation")
     return store.read("dim_organisation").selectExpr(
         "ma_key",
         "resolved_ma_key",
@@ -82,7 +85,7 @@ def dim_organisation_incremental(spark: SparkSession, data_dir: str) -> DataFram
 
 def source_map_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge from organisations to sources after two runs, dated by first appearance."""
-    _, store = after_two_runs(spark, data_dir, "dim_country", "dim_organisation", "bridge_source_map")
+    store = after_two_runs(spark, data_dir, "dim_country", "dim_organisation", "bridge_source_map")
     return store.read("bridge_source_map")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fedstar.plans import exceptions, runs, stewardship
 from fedstar.plans.reports import assurance
-from fedstar.queries.loads import REPORT_TIME, after_two_runs, first_load, identities
+from fedstar.queries.loads import REPORT_TIME, after_two_runs, first_load, identities, two_runs
 from fedstar.sources.extracts import Extracts
 
 _HISTORY_TABLES = ("dim_country", "dim_organisation", "load_exceptions")
@@ -56,7 +56,7 @@ def all_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exception_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of findings after two runs, with when each was first and last seen."""
-    _, store = after_two_runs(spark, data_dir, *_HISTORY_TABLES)
+    store = after_two_runs(spark, data_dir, *_HISTORY_TABLES)
     return store.read("load_exceptions")
 
 
@@ -67,20 +67,20 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflict_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open findings with the decision each needs, its quarantined rows and any decision in force."""
-    _, store = after_two_runs(spark, data_dir, *_HISTORY_TABLES, "quarantine_rows", "current_decisions")
+    store = after_two_runs(spark, data_dir, *_HISTORY_TABLES, "quarantine_rows", "current_decisions")
     return stewardship.conflict_queue(*map(store.read, ["load_exceptions", "quarantine_rows", "current_decisions"]))
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after two runs: one snapshot of every response that either rejected."""
-    _, store = after_two_runs(spark, data_dir, "quarantine_rows")
+    store = after_two_runs(spark, data_dir, "quarantine_rows")
     return store.read("quarantine_rows")
 
 
 def steward_release_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rejected responses the second run released, and under which permanent number they loaded."""
     tables = ("dim_country", "dim_organisation", "quarantine_rows", "rejected_responses", "fact_response")
-    before, after = after_two_runs(spark, data_dir, *tables)
+    before, after = two_runs(spark, data_dir, lambda load: load.save(*tables))
     return stewardship.release_outcomes(
         before.read("rejected_responses"), *map(after.read, ["rejected_responses", "fact_response", "dim_organisation"])
     )

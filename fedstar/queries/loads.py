@@ -1,7 +1,8 @@
 """The runs that the ready-made queries perform."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +40,10 @@ def written_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def two_runs(
-    spark: SparkSession, data_dir: str, commit: Callable[[Load], TableStore], *needs: Callable[[Identities], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    commit: Callable[[Load], TableStore],
+    needs: Sequence[Callable[[Identities], DataFrame]] = (Identities.canonical_regions, Identities.aliases),
 ) -> tuple[TableStore, TableStore]:
     """A store after the earlier run, which sees only what had arrived by its time, and after the latest.
 
@@ -48,11 +52,10 @@ def two_runs(
     """
     earlier = Load(identities(spark, data_dir, EARLIER_RUN.at), EARLIER_RUN, empty_store(spark))
     latest = identities(spark, data_dir)
-    first, *_ = together(spark, lambda: commit(earlier), *(lambda need=need: need(latest) for need in needs))
+    first, *_ = together(spark, partial(commit, earlier), *(partial(need, latest) for need in needs))
     return first, commit(Load(latest, LATEST_RUN, TableStore.open(spark, first.root)))
 
 
-def after_two_runs(spark: SparkSession, data_dir: str, *names: str) -> tuple[TableStore, TableStore]:
-    """`two_runs` that each write just the named tables."""
-    needs = [Identities.canonical_regions, *([] if names == ("dim_country",) else [Identities.aliases])]
-    return two_runs(spark, data_dir, lambda load: load.save(*names), *needs)
+def after_two_runs(spark: SparkSession, data_dir: str, *names: str) -> TableStore:
+    """The store after `two_runs` that each write just the named tables."""
+    return two_runs(spark, data_dir, lambda load: load.save(*names))[1]

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fedstar.functions.literals import literal_rows
-from fedstar.plans.identity.resolution import Identities
 from fedstar.plans.load import MODEL_TABLES, load_mode
 from fedstar.plans.warehouse import Warehouse, build, build_from
 from fedstar.queries.loads import LATEST_RUN, two_runs
@@ -17,8 +16,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse as of the earlier run, then refresh it in place with everything that arrived since."""
-    needs = (Identities.canonical_regions, Identities.aliases, Identities.credited_organisations)
-    first, second = map(Warehouse, two_runs(spark, data_dir, lambda load: build_from(load).store, *needs))
+    first, second = map(Warehouse, two_runs(spark, data_dir, lambda load: build_from(load).store))
     modes = [(name, load_mode(name)) for name in MODEL_TABLES]
     return (
         literal_rows(spark, modes, table_name="STRING", load_mode="STRING")

@@ -24,7 +24,7 @@ def response_screening(raw_responses: DataFrame, identities: Identities, folder:
     The identities are resolved before the stream starts and stay as they are while it runs.
     """
     spark = identities.spark
-    together(spark, identities.canonical_regions, identities.aliases)
+    together(spark, identities.acronym_organisations, identities.spelling_places)
 
     def route(store: TableStore, batch: DataFrame) -> list[StoredTable]:
         screened = screen_responses(batch, identities)
