@@ -1,6 +1,6 @@
 """Matching strings by Jaro-Winkler similarity, ignoring case. Every result here is exact."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,19 @@ _SMALL_INPUT_BYTES = 256 * 1024
 _LARGE_CLUSTER = 32
 
 
+def spread_for_scoring(rows: DataFrame, text: str) -> DataFrame:
+    """Deal distinct texts over all partitions. They are few bytes but much work, which Spark cannot know."""
+    if source_bytes(rows) <= _SMALL_INPUT_BYTES:
+        return rows
+    # By the text itself, this shuffle would be dropped as redundant after a grouping by that text.
+    return rows.repartition(shuffle_partitions(rows), F.xxhash64(text))
+
+
+def _apply_once(udf: Callable[..., Column], *texts: str | Column) -> Column:
+    """A UDF of the lower-cased texts, marked nondeterministic only so that Spark does not copy it into filters."""
+    return udf.asNondeterministic()(*map(F.lower, texts))
+
+
 def closest_entries(text: Column, names: Sequence[tuple[str, str]], count: int) -> Column:
     """The `count` entries of a bounded list that are closest to the text, as an array of (entry, score).
 
@@ -57,7 +70,7 @@ def closest_entries(text: Column, names: Sequence[tuple[str, str]], count: int)
         ends = np.cumsum(texts.is_valid().to_numpy(zero_copy_only=False)) * count
         return pa.ListArray.from_arrays(np.append(0, ends), pa.StructArray.from_arrays(found, ["entry", "score"]))
 
-    return closest(F.lower(text))
+    return _apply_once(closest, text)
 
 
 def _signed(rows: DataFrame, text: str, threshold: int, is_left: bool) -> DataFrame:
@@ -77,10 +90,8 @@ def _signed(rows: DataFrame, text: str, threshold: int, is_left: bool) -> DataFr
             parts.append(pa.StructArray.from_arrays(fields, ["size", "letters", "signatures"]))
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(sizes, kind="stable")))
 
-    if source_bytes(rows) > _SMALL_INPUT_BYTES:
-        rows = rows.repartition(shuffle_partitions(rows), text)
     side = "left" if is_left else "right"
-    signed = rows.where(f"{text} != ''").withColumn("_signed", sign(F.lower(text)))
+    signed = spread_for_scoring(rows.where(f"{text} != ''"), text).withColumn("_signed", _apply_once(sign, text))
     return signed.selectExpr(
         *rows.columns,
         f"_signed.size AS _{side}_size",
@@ -112,9 +123,7 @@ def _verified(candidates: DataFrame, left_text: str, right_text: str, threshold:
     )
     needed = f"{overlap_needed(threshold)}D * _left_size * _right_size"
     hopeful = candidates.where(f"{shared} * (_left_size + _right_size) >= {needed}")
-    # Marked nondeterministic only so that Spark does not score again for the filter.
-    scored = hopeful.withColumn("score", score.asNondeterministic()(F.lower(left_text), F.lower(right_text)))
-    return scored.where(f"score >= {threshold}")
+    return hopeful.withColumn("score", _apply_once(score, left_text, right_text)).where(f"score >= {threshold}")
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, left_text: str, right_text: str, threshold: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fedstar.config import Settings
 from fedstar.functions.cells import match_key
-from fedstar.operators.fuzzy import closest_entries
+from fedstar.operators.fuzzy import closest_entries, spread_for_scoring
 from fedstar.operators.grouping import summarise, union_all
 from fedstar.plans.identity.decisions import COUNTRY_DECISION
 from fedstar.sources.extracts import CuratedLists
@@ -34,13 +34,14 @@ def _settle(sightings: DataFrame, decisions: DataFrame, lists: CuratedLists) ->
             answers(names, 3, "EXACT", match_key("name"), "entry_key"),
         ]
     )
-    return summarise(
+    spellings = summarise(
         rows,
         ["normalized_key"],
         raw_country_string="min(spelling)",
         source_systems="array_join(sort_array(collect_set(source_tag)), ',')",
         answer="min(answer)",
-    ).where("raw_country_string IS NOT NULL")
+    )
+    return spread_for_scoring(spellings.where("raw_country_string IS NOT NULL"), "normalized_key")
 
 
 def _closest_countries(lists: CuratedLists, count: int) -> Column:
@@ -91,7 +92,7 @@ def country_candidates(sightings: DataFrame, decisions: DataFrame, lists: Curate
     """The closest countries to each spelling that only a fuzzy match could settle, however low they score."""
     return (
         _settle(sightings, decisions, lists)
-        .select("normalized_key", F.posexplode_outer(_closest_countries(lists, count)))
-        .where("pos IS NOT NULL")
+        .withColumn("closest", _closest_countries(lists, count))
+        .selectExpr("normalized_key", "posexplode(closest)")
         .selectExpr("normalized_key", "pos + 1 AS candidate_rank", "col.entry AS iso_alpha3", "col.score")
     )

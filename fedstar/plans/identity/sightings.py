@@ -25,8 +25,7 @@ def place_sightings(extracts: Extracts, settings: Settings) -> DataFrame:
     regions = extracts.lists().keys("region")
 
     def mentions(system: str, table: str, country: str) -> DataFrame:
-        source = [f"{literal(system)} AS source_system", f"{literal(system)} AS source_tag"]
-        return extracts.read(table).selectExpr(*source, f"{country} AS country", "region")
+        return extracts.read(table).selectExpr(f"{literal(system)} AS source_tag", f"{country} AS country", "region")
 
     health = extracts.read("raw_dhis_values").selectExpr("*", "upper(source_file) AS file_name")
     rows = union_all(
@@ -34,7 +33,6 @@ def place_sightings(extracts: Extracts, settings: Settings) -> DataFrame:
             mentions("BP", "raw_membership_details", "country_of_operation"),
             *(mentions(system, table, "country") for system, table in _FIELD_REPORTS.items()),
             health.selectExpr(
-                "'DHIS' AS source_system",
                 "'DHIS_' || source_sheet AS source_tag",
                 "country_name AS country",
                 f"{region_of_file('file_name', regions)} AS region",
@@ -42,7 +40,7 @@ def place_sightings(extracts: Extracts, settings: Settings) -> DataFrame:
         ]
     )
     return summarise(rows, rows.columns, row_count="count(*)").selectExpr(
-        "source_system",
+        "substring_index(source_tag, '_', 1) AS source_system",
         "source_tag",
         f"{clean('country')} AS spelling",
         f"{match_key('country')} AS normalized_key",

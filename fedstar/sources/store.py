@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fedstar.operators.joins import lookup
+from fedstar.operators.joins import balanced_join, sized
 from fedstar.sources.scratch import hadoop_path, write_parquet
 
 
@@ -88,15 +88,15 @@ class TableStore:
         if name not in self.tables:
             return added
         key = f"struct({', '.join(keys)}) AS _key"
-        arriving = self.scan(added).selectExpr(key).distinct()
+        arriving = sized(self.scan(added).selectExpr(key).distinct())
         stored = self.read(name)
-        located = stored.selectExpr(key, "_metadata.file_path", "_metadata.row_index")
-        hit = lookup(located, arriving, ["_key"], "left_semi").select("file_path").distinct()
+        located = stored.selectExpr(key, "_metadata.file_path")
+        hit = balanced_join(located, arriving, ["_key"], "left_semi").select("file_path").distinct()
         stale = {_folder_and_file(row.file_path) for row in hit.collect()}
         if not stale:
             return StoredTable(name, added.schema, self.tables[name].paths + added.paths)
         affected = self.scan(StoredTable(name, added.schema, sorted(stale))).selectExpr("*", key)
-        survivors = self.replace(name, lookup(affected, arriving, ["_key"], "left_anti").drop("_key"))
+        survivors = self.replace(name, balanced_join(affected, arriving, ["_key"], "left_anti").drop("_key"))
         untouched = sorted(set(map(_folder_and_file, stored.inputFiles())) - stale)
         return StoredTable(name, added.schema, untouched + survivors.paths + added.paths)
 

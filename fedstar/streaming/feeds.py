@@ -1,10 +1,11 @@
 """Reading a raw table as a stream, and storing each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from fedstar.operators.grouping import summarise
 from fedstar.sources.schemas import SCHEMAS
 from fedstar.sources.store import StoredTable, TableStore
 
@@ -38,6 +39,17 @@ def store_batches(
     return stream.writeStream.option("checkpointLocation", f"{folder}/_progress").foreachBatch(commit)
 
 
+def merge_with_stored(
+    batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], aggregates: Mapping[str, str]
+) -> DataFrame:
+    """The groups that a batch touches, aggregated over its rows and their stored row. Null keys match."""
+    if stored is not None:
+        key = f"struct({', '.join(keys)}) AS _key"
+        touched = stored.selectExpr("*", key).join(batch.selectExpr(key).distinct(), "_key", "left_semi")
+        batch = batch.unionByName(touched.drop("_key"))
+    return summarise(batch, keys, **aggregates)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop. Use `writer.start()` to keep running instead."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from fedstar.config import DEFAULT_SETTINGS, Settings
-from fedstar.operators.grouping import summarise, union_all
 from fedstar.operators.numbering import number_rows
 from fedstar.plans import staging
 from fedstar.plans.dimensions import permanent_number
 from fedstar.plans.identity.organisations import RECORD_ORDER
 from fedstar.sources.store import StoredTable, TableStore
-from fedstar.streaming.feeds import store_batches
+from fedstar.streaming.feeds import merge_with_stored, store_batches
 
 REGISTRY = "organisation_registry"
 
@@ -39,12 +38,8 @@ def _updated_entries(records: DataFrame, stored: DataFrame | None, settings: Set
         f"struct({', '.join(RECORD_ORDER)}, ma_acronym, affiliate_name) AS record",
         "1L AS records_seen",
     )
-    if stored is not None:
-        arrived = entries.select("entity_code_num").distinct()
-        entries = union_all([entries, stored.join(arrived, "entity_code_num", "left_semi")])
-    merged = summarise(
-        entries, ["entity_code_num"], ma_uin="max(ma_uin)", record="max(record)", records_seen="sum(records_seen)"
-    )
+    merges = {"ma_uin": "max(ma_uin)", "record": "max(record)", "records_seen": "sum(records_seen)"}
+    merged = merge_with_stored(entries, stored, ["entity_code_num"], merges)
     # Newcomers have no number yet and so sort first, which gives them the next free ones.
     numbered = number_rows(merged, ["ma_uin", "entity_code_num"], "turn", 0 if stored is None else stored.count())
     return numbered.selectExpr(

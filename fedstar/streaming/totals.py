@@ -1,14 +1,13 @@
-"""Running aggregates. They have no watermark, because a file for any past period may still arrive."""
-
-from collections.abc import Sequence
+"""Running aggregates. No row is ever too late for them, because a file for any past period may still arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fedstar.operators.grouping import summarise
 from fedstar.plans import staging
 from fedstar.plans.facts import BUDGET_SUMS
-from fedstar.streaming.feeds import store_batches
+from fedstar.sources.store import StoredTable, TableStore
+from fedstar.streaming.feeds import merge_with_stored, store_batches
 
 BUDGET_TOTALS = "budget_totals"
 LOAD_ACTIVITY = "load_activity"
@@ -17,35 +16,40 @@ LOAD_ACTIVITY = "load_activity"
 LATE_AFTER_YEARS = 2
 
 
-def _keep_current(rows: DataFrame, folder: str, table: str, keys: Sequence[str], **aggregates: str) -> DataStreamWriter:
-    """Aggregate a stream, and upsert the groups that each batch changes into a stored table."""
-    totals = summarise(rows, keys, **aggregates)
-    writer = store_batches(totals, folder, lambda store, changed: [store.upsert(table, changed, keys)])
-    return writer.outputMode("update")
-
-
 def budget_totals(raw_lines: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep budget totals per organisation, year and expense category as expense lines arrive."""
-    return _keep_current(
-        staging.stage("raw_budget_expense", raw_lines),
-        folder,
-        BUDGET_TOTALS,
-        ["entity_code_num", "reporting_year", "expense_category"],
-        **BUDGET_SUMS,
-        src_line_count="count(*)",
-        last_load_ts="max(load_ts)",
+    """Keep budget totals per organisation, year and expense category as expense lines arrive.
+
+    These groups grow with the data and never expire, so the stored table is their only state.
+    """
+    keys = ["entity_code_num", "reporting_year", "expense_category"]
+    sums = BUDGET_SUMS | {"src_line_count": "sum(src_line_count)", "last_load_ts": "max(last_load_ts)"}
+    lines = staging.stage("raw_budget_expense", raw_lines).selectExpr(
+        *keys, *BUDGET_SUMS, "1L AS src_line_count", "load_ts AS last_load_ts"
     )
 
+    def add_up(store: TableStore, batch: DataFrame) -> list[StoredTable]:
+        return [store.upsert(BUDGET_TOTALS, merge_with_stored(batch, store.get(BUDGET_TOTALS), keys, sums), keys)]
+
+    return store_batches(lines, folder, add_up)
+
 
 def load_activity(raw_values: DataFrame, folder: str) -> DataStreamWriter:
-    """Count the health feed's rows, unusable values and late reports per sheet and day of loading."""
-    staged = staging.stage("raw_dhis_values", raw_values)
-    return _keep_current(
-        staged.selectExpr("*", "CAST(CAST(load_ts AS DATE) AS TIMESTAMP_NTZ) AS window_start"),
-        folder,
-        LOAD_ACTIVITY,
-        ["window_start", "source_sheet"],
-        row_count="count(*)",
-        unusable_values="count_if(metric_value IS NULL)",
-        late_rows=f"count_if(year(load_ts) - reporting_year >= {LATE_AFTER_YEARS})",
+    """Count the health feed's rows, unusable values and late reports per sheet and day of loading.
+
+    The windows have no watermark. Their state is only one row per day and sheet.
+    """
+    windows = (
+        staging.stage("raw_dhis_values", raw_values)
+        .groupBy(F.window("load_ts", "1 day"), "source_sheet")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("metric_value")).alias("unusable_values"),
+            F.count_if(F.year("load_ts") - F.col("reporting_year") >= LATE_AFTER_YEARS).alias("late_rows"),
+        )
+        .selectExpr("window.start AS window_start", "* EXCEPT (window)")
     )
+
+    def update(store: TableStore, changed: DataFrame) -> list[StoredTable]:
+        return [store.upsert(LOAD_ACTIVITY, changed, ["window_start", "source_sheet"])]
+
+    return store_batches(windows, folder, update).outputMode("update")

@@ -122,7 +122,8 @@ BUDGET_EXPENSE = _rows(
     ("FPAV (99)", "2024", "clinics", "Wages", "1.01", "5"),
     ("BRHA 007", "2024", "Vans", "Commodities", "0", "4"),
     ("BRHA (12)", "2024", "Vans", "Commodities", "8", "-1"),
-    (None, "junk", " ", None, "100", "3"),
+    (None, "junk", " ", None, "60", "3"),
+    ("", None, None, "", "40", "0"),
 )
 
 INCOME = _rows(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fedstar.operators import components
 from fedstar.operators.containment import containing_pairs
-from fedstar.operators.fuzzy import closest_entries, similar_pairs, similarity_clusters
+from fedstar.operators.fuzzy import closest_entries, similar_pairs, similarity_clusters, spread_for_scoring
 from fedstar.operators.grouping import first_per_key, last_per_key, nulls_last
 from fedstar.operators.joins import fits_broadcast, lookup, salted_join
 from fedstar.operators.numbering import number_rows
@@ -86,10 +86,16 @@ def test_similar_pairs_equal_a_comparison_of_all_pairs(spark, monkeypatch, small
     right = [*random_words(200, "abcdé", range(1, 11), seed=5), "long text " * 21]
     found = similar_pairs(frame(spark, a=[*left, None, ""]), frame(spark, b=right), "a", "b", 90)
     scored = [(a, b, plain_jaro_winkler(a.lower(), b)) for a, b in product(left, right)]
+    assert plan_of(found).count("ArrowEvalPython") == 3
     assert set(bag(found)) == {pair for pair in scored if pair[2] >= 90}
     assert "NestedLoop" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
+def test_many_texts_are_scored_by_all_tasks_even_after_a_grouping(spark):
+    texts = spark.range(100_000).selectExpr("string(id % 1000) AS text").distinct()
+    assert spread_for_scoring(texts, "text").select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_a_threshold_too_low_for_signatures_is_refused(spark):
     with pytest.raises(ValueError, match="between 80 and 100"):
         similar_pairs(frame(spark, a=["x"]), frame(spark, b=["x"]), "a", "b", 60)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fedstar import Extracts, TableStore
+from fedstar.plans.budget_checks import spending_by_delivery
 from fedstar.sources import extracts, scratch
 from fedstar.sources.csv_files import ingest_csv, read_csv
 from fedstar.sources.schemas import SCHEMAS
@@ -96,6 +97,14 @@ def test_a_delivery_replaces_its_files_only_and_can_be_repeated(spark, store, tm
     assert bag(loaded) == bag([("a", "new", None), ("A", "kept", None), ("A", "kept", None)])
 
 
+def test_control_totals_count_every_line_of_each_file(small_load):
+    totals = spending_by_delivery(small_load.extracts.read("raw_budget_focus_area"))
+    assert by_key(totals, "source_file", "row_count", "actual_amount") == {
+        "raw_budget_focus_area.xlsx": (9, 76),
+        "zz_addendum.xlsx": (2, 30),
+    }
+
+
 def test_curated_lists_are_typed_and_replaced_whole(store, tmp_path):
     old = [{"list_name": "region", "entry_key": "OLD"}]
     flags = {"All": True, "Pill": False, "Other": None}
@@ -143,6 +152,15 @@ def test_pinned_rows_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_discarding_scratch_spares_everything_else_in_the_shared_folder(spark, monkeypatch):
+    of_another_process = scratch.pin(spark.range(3))
+    monkeypatch.setattr(scratch, "_OWN_FOLDER", "this-process")
+    scratch.pin(spark.range(3))
+    scratch.discard_scratch(spark)
+    assert not Path(spark.conf.get("spark.checkpoint.dir"), "this-process").exists()
+    assert of_another_process.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
