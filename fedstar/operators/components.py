@@ -6,7 +6,7 @@ nodes on average, so even one long chain takes a logarithmic number of passes. E
 the links that it holds itself. Links are never grouped by node, so a node may have any number of them.
 """
 
-from itertools import islice
+import math
 
 import numpy as np
 import pandas as pd
@@ -16,17 +16,28 @@ from fedstar.operators.grouping import summarise
 from fedstar.operators.joins import balanced_join, broadcast_if_small, lookup
 from fedstar.sources.scratch import pin
 
-# A task holds at most this many Arrow batches of links at a time.
-_BATCHES_PER_BLOCK = 50
+# A task holds this many links at a time, plus at most one Arrow batch.
+_LINKS_PER_BLOCK = 1_000_000
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     """For every linked node, the `root` that it merges into in this pass."""
+    node_type = links.dtypes[0][1]
+
+    def blocks(batches):
+        block = []
+        for batch in batches:
+            block.append(batch.to_numpy())
+            if sum(map(len, block)) >= _LINKS_PER_BLOCK:
+                yield np.concatenate(block)
+                block = []
+        if block:
+            yield np.concatenate(block)
 
     def follow_links(batches):
-        while block := list(islice(batches, _BATCHES_PER_BLOCK)):
-            ends, nodes = pd.factorize(pd.concat(block).to_numpy().ravel())
-            priority = pd.util.hash_array(nodes, hash_key=f"{seed:016}", categorize=False).view(np.int64)
+        for block in blocks(batches):
+            ends, nodes = pd.factorize(block.ravel())
+            priority = pd.util.hash_array(pd.util.hash_array(nodes, categorize=False) + seed).view(np.int64)
             order = np.argsort(priority)
             pairs = np.argsort(order)[ends].reshape(-1, 2)
             root = np.arange(len(nodes))
@@ -38,7 +49,7 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
             chosen = order[root]
             yield pd.DataFrame({"node": nodes[order], "root": nodes[chosen], "priority": priority[chosen]})
 
-    offers = links.mapInPandas(follow_links, "node string, root string, priority long")
+    offers = links.mapInPandas(follow_links, f"node {node_type}, root {node_type}, priority long")
     return summarise(offers, ["node"], root="min_by(root, priority)")
 
 
@@ -47,25 +58,35 @@ def _move_to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return moved.selectExpr(*(f"coalesce(_root, {c}) AS {c}" if c == column else c for c in rows.columns))
 
 
-def clusters(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Label each member with `cluster_id`, the smallest member connected to it, and `cluster_size`.
+def connected_roots(links: DataFrame) -> DataFrame:
+    """Each linked `node` with a `root` that it shares with exactly the nodes it is connected to.
 
-    `members` is one column of distinct strings and `links` two columns of non-null strings. Links may
-    run through nodes that are not members; those connect but are neither counted nor returned.
+    `links` is two columns of non-null strings or integers.
     """
-    (member,) = members.columns
     links = pin(links.toDF("source", "target").where("source != target"))
     passes = []
-    while not links.isEmpty():
-        roots = pin(_merge_targets(links, seed=len(passes)))
+    while blocks := math.ceil(links.count() / _LINKS_PER_BLOCK):
+        roots = pin(_merge_targets(links.coalesce(blocks), seed=len(passes)))
         passes.append(roots)
+        if blocks == 1:
+            break
         merged = _move_to_root(_move_to_root(links, "source", roots), "target", roots)
         links = pin(merged.where("source != target").distinct())
 
     final = passes.pop() if passes else links.toDF("node", "root")
     while passes:
         final = pin(_move_to_root(passes.pop(), "root", final))
-    rooted = members.join(broadcast_if_small(final.toDF(member, "root")), member, "left")
+    return final
+
+
+def clusters(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Label each member with `cluster_id`, the smallest member connected to it, and `cluster_size`.
+
+    `members` is one column of distinct strings and `links` two columns of non-null strings. Links may
+    run through nodes that are not members; those connect but are neither counted nor returned.
+    """
+    (member,) = members.columns
+    rooted = members.join(broadcast_if_small(connected_roots(links).toDF(member, "root")), member, "left")
     rooted = rooted.selectExpr(member, f"coalesce(root, {member}) AS root")
     labels = summarise(rooted, ["root"], cluster_id=f"min({member})", cluster_size="count(*)")
     return lookup(rooted, labels, ["root"], "inner").drop("root")

@@ -1,14 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import functools
+import math
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fedstar.sources.scratch import pin
 
-# A key is hot above this share of the rows, so there are at most 1,000 of them.
-HOT_KEY_SHARE = 0.001
+# Turns a join's key columns into SQL for the number of parts into which the rows of each key are split.
+FanOut = Callable[[Sequence[str]], str]
+
+# Any further key holds under a thousandth of the rows, and is left to adaptive execution.
+_MOST_HOT_KEYS = 1000
+_SMALLEST_PART = 100
+_UNSPLIT = "1"
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -40,38 +47,65 @@ def sized(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else pin(table)
 
 
+def fan_outs(rows: DataFrame, keys: Iterable[Sequence[str]]) -> list[FanOut]:
+    """For each of several keys, over how many tasks a join should spread the rows of each of its values.
+
+    One pass with frequent-items sketches counts the hot values of all the keys, null included, and it runs only
+    once a join needs it. A value is split in proportion to its count, into parts of half a task's fair share.
+    """
+    sketches = [f"approx_top_k({_key_hash(key)}, {_MOST_HOT_KEYS})" for key in keys]
+
+    @functools.cache
+    def counted() -> Row:
+        return rows.selectExpr(*sketches, "count(*)").first()
+
+    def ways(n: int, on: Sequence[str]) -> str:
+        part = max(counted()[-1] / (2 * shuffle_partitions(rows)), _SMALLEST_PART)
+        hot = {f"{value}L": math.ceil(count / part) for value, count in counted()[n] if count > part}
+        listed = ", ".join(f"{value}, {parts}" for value, parts in hot.items())
+        return f"IF({_key_hash(on)} IN ({', '.join(hot)}), map({listed})[{_key_hash(on)}], 1)" if hot else _UNSPLIT
+
+    return [functools.partial(ways, n) for n in range(len(sketches))]
+
+
+def _key_hash(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
+def row_hash(rows: DataFrame) -> str:
+    """SQL for a number that scatters the rows however they are clustered, and is the same when a task is retried."""
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return f"xxhash64({', '.join(hashable)}, spark_partition_id())"
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_of: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", fan_out: FanOut | None = None
 ) -> DataFrame:
     """A `balanced_join` to a table that has not been `sized` or pinned yet."""
-    return balanced_join(rows, sized(table), on, how, keys_of)
+    return balanced_join(rows, sized(table), on, how, fan_out)
 
 
 def balanced_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_of: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", fan_out: FanOut | None = None
 ) -> DataFrame:
     """Join rows that may have hot keys to a table: by broadcast if it is small, else by `salted_join`."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how, keys_of)
+    return salted_join(rows, table, on, how, fan_out)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_of: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", fan_out: FanOut | None = None
 ) -> DataFrame:
-    """A shuffle join in which the rows of a hot key, null included, stay as spread out as they came.
+    """A shuffle join that spreads the rows of a hot key over several tasks and repeats only their partners.
 
-    One pass with a frequent-items sketch finds the hot keys; `keys_of` may name cheaper rows with the same
-    keys for it. Hot rows are salted by the partition that they come from, which reads no column and does
-    not change when a task is retried, and only their partners in `table` are repeated. `how` may be inner,
-    left, left_semi or left_anti.
+    Give a `fan_out` to find the hot keys in cheaper rows, or to share that pass between joins. `how` may be
+    inner, left, left_semi or left_anti.
     """
-    key = f"xxhash64({', '.join(on)})"
-    keys = (rows if keys_of is None else keys_of).selectExpr(f"{key} AS key")
-    hot = keys.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = f"{key} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
-    ways = 4 * shuffle_partitions(rows)
-    salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {ways}, 0) AS _salt")
-    repeated = table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {ways - 1}, 0))) AS _salt")
+    ways = (fan_out or fan_outs(rows, [on])[0])(on)
     # The hint also keeps Spark from broadcasting exploded rows, which it sizes by what they came from.
+    if ways == _UNSPLIT:
+        return rows.join(table.hint("merge"), list(on), how)
+    salted = rows.selectExpr("*", f"IF({ways} = 1, 0, int(pmod({row_hash(rows)}, {ways}))) AS _salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")

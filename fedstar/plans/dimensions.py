@@ -11,7 +11,7 @@ from fedstar.config import DEFAULT_SETTINGS, UNKNOWN_CODE, UNKNOWN_KEY, UNKNOWN_
 from fedstar.functions.dates import day_key
 from fedstar.functions.literals import literal, literal_rows, text_array
 from fedstar.operators.grouping import first_per_key, summarise, union_all
-from fedstar.operators.joins import broadcast_if_small, lookup
+from fedstar.operators.joins import FanOut, broadcast_if_small, lookup
 from fedstar.operators.numbering import number_rows
 from fedstar.plans import staging
 from fedstar.plans.identity.regions import ASSIGNMENT_GRAIN
@@ -48,7 +48,7 @@ class Dimension:
         members: DataFrame,
         columns: Mapping[str, str] | None = None,
         on: Sequence[str] | None = None,
-        keys_of: DataFrame | None = None,
+        fan_out: FanOut | None = None,
     ) -> DataFrame:
         """Add columns of each row's member, or of the Unknown member if it has none. No row is lost or doubled.
 
@@ -63,7 +63,7 @@ class Dimension:
             rows.selectExpr("*", match),
             known.selectExpr(match, f"struct({fields}) AS _member"),
             ["_match"],
-            keys_of=None if keys_of is None else keys_of.selectExpr(match),
+            fan_out=fan_out,
         )
         unknown = {self.key: UNKNOWN_KEY, **self.unknown}
         return joined.selectExpr(

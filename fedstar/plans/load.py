@@ -12,7 +12,7 @@ from fedstar.config import Run
 from fedstar.functions.dates import year_end_key
 from fedstar.functions.literals import literal
 from fedstar.operators.grouping import summarise, union_all
-from fedstar.operators.joins import broadcast_if_small, lookup
+from fedstar.operators.joins import broadcast_if_small, fan_outs, lookup
 from fedstar.plans import access, dimensions, exceptions, responses, staging, stewardship
 from fedstar.plans.facts import FACTS, Fact, Link
 from fedstar.plans.identity.locations import match_locations
@@ -102,7 +102,7 @@ class Load:
         """See `Star.fact_rows`. Only the dimensions that `attributes` names are built."""
         fact, attributes = FACTS[name], attributes or {}
         lines = self._beside_dimensions(partial(self._conformed, fact.rows), fact, attributes)
-        rows = self._attach(fact.collapse(lines), fact.links, attributes, keys_of=lines)
+        rows = self._attach(fact.collapse(lines), fact.links, attributes, lines)
         return self._stamped(self._attach(self._split(fact, rows), fact.split_links, attributes))
 
     def totals(self, request: Totals) -> DataFrame:
@@ -118,7 +118,7 @@ class Load:
             return pin(summarise(self._stamped(self._split(fact, lines)), keys, **request.sums))
 
         rows = self._beside_dimensions(summed, fact, attributes)
-        return self._attach(rows, fact.all_links, attributes, keys_of=rows)
+        return self._attach(rows, fact.all_links, attributes)
 
     @once
     def screened_responses(self) -> DataFrame:
@@ -187,9 +187,11 @@ class Load:
     def _attach(
         self, rows: DataFrame, links: Sequence[Link], attributes: Attributes, keys_of: DataFrame | None = None
     ) -> DataFrame:
-        for link in _wanted(links, attributes):
+        links = _wanted(links, attributes)
+        spreads = fan_outs(rows if keys_of is None else keys_of, (link.columns for link in links))
+        for link, fan_out in zip(links, spreads, strict=True):
             dimension = dimensions.dimension_of(link.table, self.settings)
-            rows = dimension.attach(rows, self._members(link), attributes[link.table], link.columns, keys_of)
+            rows = dimension.attach(rows, self._members(link), attributes[link.table], link.columns, fan_out)
         return rows
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fedstar.concurrency import together
 from fedstar.functions.literals import first_that_holds, literal
-from fedstar.operators.joins import balanced_join
+from fedstar.operators.joins import balanced_join, fan_outs
 from fedstar.plans.identity.regions import listed_region
 from fedstar.plans.identity.resolution import Identities
 
@@ -97,8 +97,9 @@ def classify_responses(staged: DataFrame, identities: Identities) -> DataFrame:
         "upper(member_association) AS field_acronym",
         f"{region} AS observed_region_code",
     )
-    named = balanced_join(rows, organisations, ["field_acronym"])
-    return balanced_join(named, places, ["normalized_key"], keys_of=rows).selectExpr(
+    by_acronym, by_country = fan_outs(rows, [["field_acronym"], ["normalized_key"]])
+    named = balanced_join(rows, organisations, ["field_acronym"], fan_out=by_acronym)
+    return balanced_join(named, places, ["normalized_key"], fan_out=by_country).selectExpr(
         "* EXCEPT (normalized_key, field_acronym)",
         f"{first_that_holds({rule.broken: literal(rule.code) for rule in blocking})} AS reject_rule",
         f"{first_that_holds({rule.broken: literal(rule.note) for rule in blocking})} AS review_note",

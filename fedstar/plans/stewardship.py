@@ -7,7 +7,7 @@ from fedstar.config import Run
 from fedstar.functions.cells import match_key
 from fedstar.functions.literals import literal, recode
 from fedstar.operators.grouping import first_per_key, summarise
-from fedstar.operators.joins import broadcast_if_small, lookup
+from fedstar.operators.joins import broadcast_if_small, fan_outs, lookup
 from fedstar.plans import staging
 from fedstar.plans.exceptions import FINDING_COLUMNS
 from fedstar.plans.identity.decisions import COUNTRY_DECISION, HOME_DECISION
@@ -96,7 +96,9 @@ def conflict_queue(
         "*", f"{recode('exception_type', DECISION_FOR)} AS decision_type", f"{match_key('subject')} AS normalized_key"
     )
     held = summarise(quarantine.selectExpr("exception_key AS subject"), ["subject"], held_rows="count(*)")
-    decided = lookup(lookup(keyed, held, ["subject"]), decisions, ["decision_type", "normalized_key"], keys_of=keyed)
+    decision = ["decision_type", "normalized_key"]
+    by_subject, by_decision = fan_outs(keyed, [["subject"], decision])
+    decided = lookup(lookup(keyed, held, ["subject"], fan_out=by_subject), decisions, decision, fan_out=by_decision)
     return _in_queue_order(
         decided.selectExpr(
             *findings.columns,

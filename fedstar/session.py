@@ -1,4 +1,10 @@
-"""A Spark session with the settings that suit these jobs. Any other session works as well."""
+"""A Spark session with the settings that suit these jobs, and the folder that its executors share.
+
+Any classic session works as well. Spark Connect does not, because table sizes are read from the JVM.
+"""
+
+import functools
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +24,18 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("fedstar").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in `spark.checkpoint.dir`. Only a session that runs in a single process may leave it unset."""
+    context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return _single_process_folder()
+
+
+@functools.cache
+def _single_process_folder() -> str:
+    return tempfile.mkdtemp(prefix="fedstar-")

@@ -1,30 +1,27 @@
 """Intermediate results, kept in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-_OWN_FOLDER = f"fedstar-{uuid.uuid4().hex}"
-_LOCK = threading.Lock()
+from fedstar.session import shared_folder
 
+Pin = Callable[[DataFrame], DataFrame]
 
-def _own_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    with _LOCK:
-        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not shared:
-            if not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="fedstar-"))
-            shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_OWN_FOLDER}"
+# For each shared folder, the subfolder that this process has made in it.
+_OWN_FOLDERS: dict[str, str] = {}
+_LOCK = threading.Lock()
 
 
 def new_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_own_folder(spark)}/{uuid.uuid4().hex}"
+    with _LOCK:
+        shared = shared_folder(spark)
+        own = _OWN_FOLDERS.setdefault(shared, f"{shared}/fedstar-{uuid.uuid4().hex}")
+    return f"{own}/{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -33,10 +30,23 @@ def pin(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint it also lets readers
     skip columns, and gives later joins the result's true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark)
+    return _pin_at(new_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[Pin]:
+    """A `pin` for rows that are needed only inside the block. It makes a folder of its own and removes it after."""
+    folder = new_folder(spark)
+    try:
+        yield lambda rows: _pin_at(f"{folder}/{uuid.uuid4().hex}", rows)
+    finally:
+        files, made = hadoop_path(spark, folder)
+        files.delete(made, True)
+
+
+def _pin_at(path: str, rows: DataFrame) -> DataFrame:
     write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -52,6 +62,8 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the one subfolder that this process made for its own use. Pinned rows are gone afterwards."""
-    files, folder = hadoop_path(spark, _own_folder(spark))
-    files.delete(folder, True)
+    """Remove the subfolder that this process made for its own use, if it made one. Pinned rows are gone afterwards."""
+    with _LOCK:
+        while _OWN_FOLDERS:
+            files, made = hadoop_path(spark, _OWN_FOLDERS.popitem()[1])
+            files.delete(made, True)

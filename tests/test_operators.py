@@ -8,7 +8,7 @@ from fedstar.operators import components
 from fedstar.operators.containment import containing_pairs
 from fedstar.operators.fuzzy import closest_entries, similar_pairs, similarity_clusters, spread_for_scoring
 from fedstar.operators.grouping import first_per_key, last_per_key, nulls_last
-from fedstar.operators.joins import fits_broadcast, lookup, salted_join
+from fedstar.operators.joins import fan_outs, fits_broadcast, lookup, salted_join
 from fedstar.operators.numbering import number_rows
 from fedstar.sources.scratch import pin
 from tests.support import bag, by_key, frame, plain_clusters, plain_jaro_winkler, plan_of
@@ -42,6 +42,23 @@ def test_lookup_spreads_hot_keys_when_it_may_not_broadcast(spark, skewed, config
     assert max(task["count"] for task in per_task) < 6000 / 4
 
 
+def test_rows_that_come_clustered_on_their_key_are_spread_too(spark, skewed, configured):
+    configured(AS_IF_LARGE)
+    joined = lookup(skewed.repartition(8, "key"), spark.range(6000).toDF("key"), ["key"])
+    assert max(task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()) < 6000 / 3
+
+
+def test_keys_are_split_in_proportion_to_their_rows(skewed):
+    by_key_value, by_id = fan_outs(skewed, [["key"], ["id"]])
+    parts = by_key(skewed.selectExpr("key", f"{by_key_value(['key'])} AS parts").distinct(), "key", "parts")
+    assert {key: count for key, count in parts.items() if count > 1} == {7: 6, None: 6}
+    assert by_id(["id"]) == "1"
+
+
+def test_unique_keys_are_never_copied(spark):
+    assert "Generate" not in plan_of(salted_join(spark.range(300_000), spark.range(10), ["id"]))
+
+
 def test_only_tables_of_known_small_size_are_broadcast(spark):
     assert fits_broadcast(pin(spark.range(10)).where("id > 3"))
     assert not fits_broadcast(spark.range(10**9).where("id < 3"))
@@ -113,7 +130,8 @@ def test_closest_entries_rank_by_best_name_then_by_entry(spark):
     }
 
 
-def test_clusters_follow_long_chains_across_tasks(spark, configured):
+def test_clusters_follow_long_chains_across_tasks(spark, configured, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_PER_BLOCK", 100)
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     members = [str(n) for n in range(1500)]
     chain = [(str(n), str(n + 1)) for n in range(100, 700)]

@@ -154,13 +154,31 @@ def test_pinned_rows_go_to_the_shared_folder(spark):
 
 def test_discarding_scratch_spares_everything_else_in_the_shared_folder(spark, monkeypatch):
     of_another_process = scratch.pin(spark.range(3))
-    monkeypatch.setattr(scratch, "_OWN_FOLDER", "this-process")
+    monkeypatch.setattr(scratch, "_OWN_FOLDERS", {})
     scratch.pin(spark.range(3))
+    own = Path(scratch.new_folder(spark)).parent
+    assert own.exists()
     scratch.discard_scratch(spark)
-    assert not Path(spark.conf.get("spark.checkpoint.dir"), "this-process").exists()
+    assert not own.exists()
     assert of_another_process.count() == 3
 
 
+def test_nothing_is_discarded_where_nothing_was_made(monkeypatch):
+    monkeypatch.setattr(scratch, "_OWN_FOLDERS", {})
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    scratch.discard_scratch(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_temporary_pins_last_as_long_as_their_block(spark):
+    with scratch.temporary_pins(spark) as hold:
+        held = hold(spark.range(3))
+        files = [Path(path.removeprefix("file://")) for path in held.inputFiles()]
+        kept = scratch.pin(held)
+        assert all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
