@@ -137,29 +137,29 @@ def permanent_number(number: str, settings: Settings) -> str:
     return f"{literal(settings.uin_prefix)} || format_string('%04d', {number})"
 
 
-def _from_list(dimension: Dimension, members: DataFrame) -> DataFrame:
-    """Number the members of a curated list, which is small enough for a plain window."""
-    number = f"CAST(row_number() OVER (ORDER BY {dimension.natural_key[0]}) AS BIGINT) AS {dimension.key}"
-    return dimension.with_unknown(members.selectExpr(number, "*"))
+def _numbered(dimension: Dimension, members: DataFrame, *order) -> DataFrame:
+    """Number a dimension's members, of which there may be any number, and add the Unknown one."""
+    name = dimension.natural_key[0]
+    return dimension.with_unknown(number_rows(members.where(f"{name} IS NOT NULL"), [*order, name], dimension.key))
 
 
 def dim_geography(extracts: Extracts) -> DataFrame:
     """The regions."""
     regions = extracts.lists().table("region")
-    return _from_list(GEOGRAPHY, regions.selectExpr("entry_key AS region_code", "region_name"))
+    return _numbered(GEOGRAPHY, regions.selectExpr("entry_key AS region_code", "region_name"))
 
 
 def dim_service_type(extracts: Extracts) -> DataFrame:
     """The service types that routine and humanitarian reporting share."""
     attributes = ("service_group", "source_domain", "is_srh", "is_sgbv", "is_total_rollup")
     services = extracts.lists().table("service_type")
-    return _from_list(SERVICE_TYPE, services.selectExpr("entry_key AS service_type_name", *attributes))
+    return _numbered(SERVICE_TYPE, services.selectExpr("entry_key AS service_type_name", *attributes))
 
 
 def dim_contraceptive_method(extracts: Extracts) -> DataFrame:
     """The contraceptive methods."""
     methods = extracts.lists().table("method")
-    return _from_list(METHOD, methods.selectExpr("entry_key AS method_name", "method_category", "is_total_rollup"))
+    return _numbered(METHOD, methods.selectExpr("entry_key AS method_name", "method_category", "is_total_rollup"))
 
 
 def dim_training_topic(extracts: Extracts) -> DataFrame:
@@ -171,7 +171,7 @@ def dim_training_topic(extracts: Extracts) -> DataFrame:
         is_safeguarding="max(is_safeguarding)",
         is_youth_related="max(is_youth_related)",
     )
-    return _from_list(TRAINING_TOPIC, members)
+    return _numbered(TRAINING_TOPIC, members)
 
 
 def _fixed(spark: SparkSession, dimension: Dimension, *names: str) -> DataFrame:
@@ -189,12 +189,6 @@ def dim_service_mode(spark: SparkSession) -> DataFrame:
     return _fixed(spark, SERVICE_MODE, "Clinical Service", "Awareness Session")
 
 
-def _observed(dimension: Dimension, members: DataFrame, *order) -> DataFrame:
-    """Number members found in the data, of which there may be any number."""
-    name = dimension.natural_key[0]
-    return dimension.with_unknown(number_rows(members.where(f"{name} IS NOT NULL"), [*order, name], dimension.key))
-
-
 def dim_focus_area(extracts: Extracts) -> DataFrame:
     """The focus areas on budget lines. One that is filed under several priorities gets the greatest."""
     lines = staging.BUDGET_FOCUS_AREA.staged(extracts, "focus_area", "strategic_priority").distinct()
@@ -205,13 +199,13 @@ def dim_focus_area(extracts: Extracts) -> DataFrame:
         is_advocacy="contains(lower(focus_area_name), 'advocacy')",
         is_youth_related="contains(lower(focus_area_name), 'cse') OR contains(lower(focus_area_name), 'youth')",
     )
-    return _observed(FOCUS_AREA, members)
+    return _numbered(FOCUS_AREA, members)
 
 
 def dim_expense_category(extracts: Extracts) -> DataFrame:
     """The cost types on budget lines."""
     names = staging.BUDGET_EXPENSE.staged(extracts, "expense_category").distinct().toDF("expense_category_name")
-    return _observed(EXPENSE_CATEGORY, names.selectExpr("*", "expense_category_name = 'Commodities' AS is_commodity"))
+    return _numbered(EXPENSE_CATEGORY, names.selectExpr("*", "expense_category_name = 'Commodities' AS is_commodity"))
 
 
 def dim_disaster(extracts: Extracts) -> DataFrame:
@@ -220,19 +214,19 @@ def dim_disaster(extracts: Extracts) -> DataFrame:
     members = pairs.toDF(*DISASTER.natural_key).selectExpr(
         "*", f"array_contains({text_array(DISPLACEMENT_SETTINGS)}, disaster_sub_category) AS displacement_context"
     )
-    return _observed(DISASTER, members, F.asc_nulls_last("disaster_category"))
+    return _numbered(DISASTER, members, F.asc_nulls_last("disaster_category"))
 
 
 def dim_funding(extracts: Extracts) -> DataFrame:
     """The funding streams of responses and trainings."""
     names = union_all(sheet.staged(extracts, "funding") for sheet in (staging.RESPONSES, staging.TRAINING))
-    return _observed(FUNDING, names.distinct().toDF("funding_name"))
+    return _numbered(FUNDING, names.distinct().toDF("funding_name"))
 
 
 def dim_project(extracts: Extracts) -> DataFrame:
     """The project names of both budget sheets. Organisations that share a name share its row."""
     sheets = (staging.BUDGET_FOCUS_AREA, staging.BUDGET_EXPENSE)
-    return _observed(PROJECT, union_all(sheet.staged(extracts, "project_name") for sheet in sheets).distinct())
+    return _numbered(PROJECT, union_all(sheet.staged(extracts, "project_name") for sheet in sheets).distinct())
 
 
 def dim_date(spark: SparkSession, settings: Settings) -> DataFrame:

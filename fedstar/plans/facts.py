@@ -4,12 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fedstar.functions.dates import day_key
 from fedstar.functions.literals import literal
 from fedstar.functions.measures import money_sum
 from fedstar.operators.grouping import summarise
+from fedstar.operators.joins import lookup
 from fedstar.plans import dimensions, staging
 from fedstar.plans.identity.resolution import Identities
 from fedstar.plans.responses import classify_responses
@@ -65,14 +65,15 @@ def budget_grains(lines: DataFrame, split: str) -> DataFrame:
 def _listed_values(sheet: staging.Sheet, extracts: Extracts, listed: DataFrame, value: str) -> DataFrame:
     """The health rows that have a value and whose name is in the first column of `listed`."""
     rows = sheet.staged(extracts).where("metric_value IS NOT NULL")
-    return rows.selectExpr(
+    named = rows.selectExpr(
         "source_file",
         "source_row_number",
         "reporting_year",
         "upper(country_name) AS normalized_key",
         f"data_name AS {listed.columns[0]}",
         f"metric_value AS {value}",
-    ).join(F.broadcast(listed), listed.columns[0])
+    )
+    return lookup(named, listed, listed.columns[:1], "inner")
 
 
 def health_services(extracts: Extracts) -> DataFrame:
@@ -134,7 +135,7 @@ def split_by_service(responses: DataFrame, lists: CuratedLists) -> DataFrame:
     """Responses by shared service type. A column that no service type claims yields nothing."""
     crosswalk = lists.table("service_type").selectExpr("conforms_to_humanitarian", "entry_key AS service_type_name")
     counts = _unpivot(responses, {column: (column,) for column in SERVICE_COLUMNS}, "conforms_to_humanitarian")
-    return counts.join(F.broadcast(crosswalk), "conforms_to_humanitarian")
+    return lookup(counts, crosswalk.dropna(), ["conforms_to_humanitarian"], "inner")
 
 
 def split_by_gender(responses: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """Country spellings to three-letter codes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fedstar.config import Settings
 from fedstar.functions.cells import match_key
 from fedstar.operators.fuzzy import closest_entries, spread_for_scoring
 from fedstar.operators.grouping import summarise, union_all
+from fedstar.operators.joins import lookup
 from fedstar.plans.identity.decisions import COUNTRY_DECISION
 from fedstar.sources.extracts import CuratedLists
+from fedstar.sources.scratch import pin
 
 
 def _settle(sightings: DataFrame, decisions: DataFrame, lists: CuratedLists) -> DataFrame:
@@ -44,15 +46,26 @@ def _settle(sightings: DataFrame, decisions: DataFrame, lists: CuratedLists) ->
     return spread_for_scoring(spellings.where("raw_country_string IS NOT NULL"), "normalized_key")
 
 
-def _closest_countries(lists: CuratedLists, count: int) -> Column:
-    """The closest countries to a spelling that has no answer, by their official and common names."""
-    names = [
-        (entry.entry_key, name.strip(" "))
-        for entry in lists.entries("country")
-        for name in (entry.country_name_iso_official, entry.country_name_common)
-        if name and name.strip(" ")
-    ]
-    return closest_entries(F.expr("IF(answer IS NULL, normalized_key, NULL)"), names, count)
+def _with_closest(spellings: DataFrame, lists: CuratedLists, count: int) -> DataFrame:
+    """Add the `closest` countries to each spelling that has no answer, by their official and common names.
+
+    The list is scored one block at a time, keeping the best so far.
+    """
+    unanswered = F.expr("IF(answer IS NULL, normalized_key, NULL)")
+    ranked = "sort_array(transform(closest || in_block, found -> struct(-found.score, found))).found"
+    for block in lists.blocks("country"):
+        names = [
+            (entry.entry_key, name.strip(" "))
+            for entry in block
+            for name in (entry.country_name_iso_official, entry.country_name_common)
+            if name and name.strip(" ")
+        ]
+        if "closest" in spellings.columns:
+            scored = pin(spellings).withColumn("in_block", closest_entries(unanswered, names, count))
+            spellings = scored.withColumn("closest", F.expr(f"slice({ranked}, 1, {count})")).drop("in_block")
+        else:
+            spellings = spellings.withColumn("closest", closest_entries(unanswered, names, count))
+    return spellings
 
 
 def resolve_countries(
@@ -65,8 +78,8 @@ def resolve_countries(
     """
     close_enough = f"closest.score >= {settings.match_threshold}"
     matched = (
-        _settle(sightings, decisions, lists)
-        .withColumn("closest", F.get(_closest_countries(lists, 1), 0))
+        _with_closest(_settle(sightings, decisions, lists), lists, 1)
+        .withColumn("closest", F.get("closest", 0))
         .selectExpr(
             "*",
             f"IF({close_enough}, closest.entry, answer.code) AS iso_alpha3",
@@ -76,7 +89,7 @@ def resolve_countries(
     listed = lists.table("country").selectExpr(
         "entry_key AS iso_alpha3", "coalesce(country_name_common, country_name_iso_official) AS listed_name"
     )
-    return matched.join(F.broadcast(listed), "iso_alpha3", "left").selectExpr(
+    return lookup(matched, listed, ["iso_alpha3"]).selectExpr(
         "normalized_key",
         "raw_country_string",
         "source_systems",
@@ -91,8 +104,7 @@ def resolve_countries(
 def country_candidates(sightings: DataFrame, decisions: DataFrame, lists: CuratedLists, count: int) -> DataFrame:
     """The closest countries to each spelling that only a fuzzy match could settle, however low they score."""
     return (
-        _settle(sightings, decisions, lists)
-        .withColumn("closest", _closest_countries(lists, count))
+        _with_closest(_settle(sightings, decisions, lists), lists, count)
         .selectExpr("normalized_key", "posexplode(closest)")
         .selectExpr("normalized_key", "pos + 1 AS candidate_rank", "col.entry AS iso_alpha3", "col.score")
     )

@@ -1,12 +1,9 @@
 """Regions: a closed list that no source can add to, and one region for each country."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fedstar.config import Settings
-from fedstar.functions.literals import first_that_holds, literal, text_array
+from fedstar.functions.literals import text_array
 from fedstar.operators.grouping import first_per_key, summarise
 from fedstar.operators.joins import balanced_join, lookup
 from fedstar.sources.extracts import CuratedLists
@@ -14,23 +11,11 @@ from fedstar.sources.extracts import CuratedLists
 ASSIGNMENT_GRAIN = ("iso_alpha3", "observed_source", "observed_region_code", "country_name_display")
 
 
-def region_of_file(file_name: str, codes: Sequence[str]) -> str:
-    """SQL for the longest region code that starts the file name; null if none does."""
-    longest_first = map(literal, sorted(codes, key=len, reverse=True))
-    return first_that_holds({f"startswith({file_name}, {code})": code for code in longest_first})
-
-
-def listed_region(code: str, codes: Sequence[str], settings: Settings) -> str:
-    """SQL for the listed region that a code means, as it is or without its trailing suffix letters."""
-    stripped = f"trim(TRAILING {literal(settings.region_suffix)} FROM {code})"
-    return first_that_holds({f"array_contains({text_array(codes)}, {form})": form for form in (code, stripped)})
-
-
 def _with_region_name(rows: DataFrame, lists: CuratedLists) -> DataFrame:
     names = lists.table("region").selectExpr(
         "entry_key AS canonical_region_code", "region_name AS canonical_region_name"
     )
-    return rows.join(F.broadcast(names), "canonical_region_code", "left")
+    return lookup(rows, names, ["canonical_region_code"])
 
 
 def resolve_regions(sightings: DataFrame, lists: CuratedLists) -> DataFrame:

@@ -55,6 +55,11 @@ class Identities:
         """The listed region behind each source's region codes."""
         return regions.resolve_regions(self.places(), self.extracts.lists())
 
+    @once
+    def listed_regions(self) -> DataFrame:
+        """The region codes of the list, twice: once to join on and once to tell a match."""
+        return sized(self.extracts.lists().table("region").selectExpr("entry_key AS reading", "entry_key"))
+
     @once
     def canonical_regions(self) -> DataFrame:
         """The one region of each country."""

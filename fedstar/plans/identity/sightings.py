@@ -10,7 +10,7 @@ from fedstar.config import Settings
 from fedstar.functions.cells import clean, match_key
 from fedstar.functions.literals import literal
 from fedstar.operators.grouping import summarise, union_all
-from fedstar.plans.identity.regions import listed_region, region_of_file
+from fedstar.operators.joins import lookup
 from fedstar.sources.extracts import Extracts
 
 _FIELD_REPORTS = {"HUMANITARIAN": "raw_humanitarian_er", "TRAINING": "raw_humanitarian_training"}
@@ -22,34 +22,42 @@ def place_sightings(extracts: Extracts, settings: Settings) -> DataFrame:
     `source_tag` is `source_system` with the health feed told apart by sheet. That feed has no region cell,
     so the start of its file names stands in.
     """
-    regions = extracts.lists().keys("region")
 
-    def mentions(system: str, table: str, country: str) -> DataFrame:
-        return extracts.read(table).selectExpr(f"{literal(system)} AS source_tag", f"{country} AS country", "region")
+    def mentions(tag: str, table: str, country: str, region: str = "region") -> DataFrame:
+        return extracts.read(table).selectExpr(f"{tag} AS source_tag", f"{country} AS country", f"{region} AS region")
 
-    health = extracts.read("raw_dhis_values").selectExpr("*", "upper(source_file) AS file_name")
     rows = union_all(
         [
-            mentions("BP", "raw_membership_details", "country_of_operation"),
-            *(mentions(system, table, "country") for system, table in _FIELD_REPORTS.items()),
-            health.selectExpr(
-                "'DHIS_' || source_sheet AS source_tag",
-                "country_name AS country",
-                f"{region_of_file('file_name', regions)} AS region",
-            ),
+            mentions("'BP'", "raw_membership_details", "country_of_operation"),
+            *(mentions(literal(system), table, "country") for system, table in _FIELD_REPORTS.items()),
+            mentions("'DHIS_' || source_sheet", "raw_dhis_values", "country_name", "source_file"),
         ]
     )
-    return summarise(rows, rows.columns, row_count="count(*)").selectExpr(
+    return _with_listed_region(summarise(rows, rows.columns, row_count="count(*)"), extracts, settings).selectExpr(
         "substring_index(source_tag, '_', 1) AS source_system",
         "source_tag",
         f"{clean('country')} AS spelling",
         f"{match_key('country')} AS normalized_key",
-        f"IF(source_system = 'DHIS', region, {match_key('region')}) AS raw_region_code",
-        f"{listed_region('raw_region_code', regions, settings)} AS region_code",
+        f"IF(source_system = 'DHIS', region_code, {match_key('region')}) AS raw_region_code",
+        "region_code",
         "row_count",
     )
 
 
+def _with_listed_region(counted: DataFrame, extracts: Extracts, settings: Settings) -> DataFrame:
+    """Add the listed `region_code` that each cell means, which is the first of its readings that is on the list.
+
+    A code is read as it is, then without its trailing suffix letters. A file name is read by ever shorter starts.
+    """
+    code = match_key("region")
+    readings = f"""IF(startswith(source_tag, 'DHIS_'),
+                      transform(sequence(length(upper(region)), 0), n -> left(upper(region), n)),
+                      array({code}, trim(TRAILING {literal(settings.region_suffix)} FROM {code})))"""
+    listed = extracts.lists().table("region").selectExpr("entry_key AS reading", "entry_key")
+    read = lookup(counted.selectExpr("*", f"posexplode({readings}) AS (rank, reading)"), listed, ["reading"])
+    return summarise(read, counted.columns, region_code="min_by(entry_key, IF(entry_key IS NULL, NULL, rank))")
+
+
 def acronym_sightings(extracts: Extracts) -> DataFrame:
     """The country spellings under which the responses and the trainings mention each acronym."""
     rows = union_all(

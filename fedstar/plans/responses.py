@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from fedstar.concurrency import together
 from fedstar.functions.literals import first_that_holds, literal
 from fedstar.operators.joins import balanced_join, fan_outs
-from fedstar.plans.identity.regions import listed_region
 from fedstar.plans.identity.resolution import Identities
 
 RESPONSE_SUBJECT = "'response_key=' || response_key"
@@ -89,18 +88,20 @@ def classify_responses(staged: DataFrame, identities: Identities) -> DataFrame:
     """
     blocking = _rules_of(identities.settings.blocking_rules)
     organisations, places = together(identities.spark, identities.acronym_organisations, identities.spelling_places)
-    region = listed_region("upper(region)", identities.extracts.lists().keys("region"), identities.settings)
-    rows = staged.selectExpr(
-        "source_row_number AS response_key",
+    keys = {
+        "field_acronym": "upper(member_association)",
+        "normalized_key": "upper(country)",
+        "region_as_typed": "upper(region)",
+        "region_stripped": f"trim(TRAILING {literal(identities.settings.region_suffix)} FROM upper(region))",
+    }
+    regions = identities.listed_regions()
+    tables = organisations, places, regions.toDF("region_as_typed", "exact"), regions.toDF("region_stripped", "near")
+    rows = staged.selectExpr("source_row_number AS response_key", "*", *(f"{sql} AS {key}" for key, sql in keys.items()))
+    for key, table, fan_out in zip(keys, tables, fan_outs(rows, ([key] for key in keys)), strict=True):
+        rows = balanced_join(rows, table, [key], fan_out=fan_out)
+    placed = rows.selectExpr(f"* EXCEPT ({', '.join(keys)}, exact, near)", "coalesce(exact, near) AS observed_region_code")
+    return placed.selectExpr(
         "*",
-        "upper(country) AS normalized_key",
-        "upper(member_association) AS field_acronym",
-        f"{region} AS observed_region_code",
-    )
-    by_acronym, by_country = fan_outs(rows, [["field_acronym"], ["normalized_key"]])
-    named = balanced_join(rows, organisations, ["field_acronym"], fan_out=by_acronym)
-    return balanced_join(named, places, ["normalized_key"], fan_out=by_country).selectExpr(
-        "* EXCEPT (normalized_key, field_acronym)",
         f"{first_that_holds({rule.broken: literal(rule.code) for rule in blocking})} AS reject_rule",
         f"{first_that_holds({rule.broken: literal(rule.note) for rule in blocking})} AS review_note",
         f"{first_that_holds({rule.broken: rule.cause for rule in blocking})} AS reject_cause",

@@ -1,5 +1,6 @@
 """The input folder: raw extracts, curated lists and side tables."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,8 +11,7 @@ from fedstar.sources.schemas import RAW_CELLS, SCHEMAS
 from fedstar.sources.scratch import hadoop_path
 from fedstar.sources.store import TableStore
 
-# The lists are kept by hand, and the longest is keyed by a three-letter code, of which there are 17,576.
-MAX_CURATED_ENTRIES = 50_000
+_BLOCK_ENTRIES = 5000
 
 # These start out empty: before the first run nobody has decided or logged anything.
 _SIDE_TABLES = ("resolution_decisions", "run_steps")
@@ -19,29 +19,22 @@ _ARRIVAL_COLUMN = dict.fromkeys(RAW_CELLS, "load_ts") | {"resolution_decisions":
 
 
 class CuratedLists:
-    """The closed lists: country, override, region, service_type, method and topic.
-
-    Their size is checked on the way in, which is what allows them to be broadcast, numbered in one task
-    or written into expressions.
-    """
+    """The closed lists: country, override, region, service_type, method and topic. Each may have any size."""
 
     def __init__(self, lists: DataFrame):
         self._lists = lists
-        self._entries = lists.take(MAX_CURATED_ENTRIES + 1)
-        if len(self._entries) > MAX_CURATED_ENTRIES:
-            raise ValueError(f"The curated lists may hold at most {MAX_CURATED_ENTRIES} entries.")
 
     def table(self, name: str) -> DataFrame:
-        """One list, in a single partition."""
-        return self._lists.where(f"list_name = {literal(name)}").coalesce(1)
-
-    def entries(self, name: str) -> list[Row]:
-        """One list, as rows in memory."""
-        return [entry for entry in self._entries if entry.list_name == name]
-
-    def keys(self, name: str) -> list[str]:
-        """The entry keys of one list, in order."""
-        return sorted(entry.entry_key for entry in self.entries(name))
+        """One list."""
+        return self._lists.where(f"list_name = {literal(name)}")
+
+    def blocks(self, name: str) -> Iterator[list[Row]]:
+        """One list in key order, in blocks small enough to travel with a task. The last block may be empty."""
+        rest = self.table(name)
+        while len(block := rest.orderBy("entry_key").take(_BLOCK_ENTRIES)) == _BLOCK_ENTRIES:
+            yield block
+            rest = self.table(name).where(f"entry_key > {literal(block[-1].entry_key)}")
+        yield block
 
 
 class Extracts:

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from fedstar import Extracts, TableStore
 from fedstar.plans.budget_checks import spending_by_delivery
-from fedstar.sources import extracts, scratch
+from fedstar.sources import scratch
 from fedstar.sources.csv_files import ingest_csv, read_csv
 from fedstar.sources.schemas import SCHEMAS
 from tests.support import LATE, bag, by_key, frame
@@ -141,12 +141,6 @@ def test_only_side_tables_may_be_missing(spark, tmp_path):
         Extracts(spark, str(tmp_path)).read("raw_total_income")
 
 
-def test_oversized_curated_lists_are_refused(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(extracts, "MAX_CURATED_ENTRIES", 5)
-    with pytest.raises(ValueError, match="at most 5"):
-        Extracts(spark, small_dir).lists()
-
-
 def test_pinned_rows_go_to_the_shared_folder(spark):
     files = scratch.pin(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
