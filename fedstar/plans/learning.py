@@ -112,6 +112,7 @@ def income_peer_groups(income: DataFrame, groups: int) -> DataFrame:
     """Organisations clustered by their mix of federation, international and local income.
 
     K-means can settle in a poor optimum, so it is started several times and the tightest result is kept.
+    There are never more groups than distinct mixes.
     """
     sums = {amount: f"sum(coalesce({amount}, 0))" for amount in INCOME_AMOUNTS}
     totals = summarise(income.where("entity_code_num IS NOT NULL"), ["entity_code_num"], **sums)
@@ -119,7 +120,8 @@ def income_peer_groups(income: DataFrame, groups: int) -> DataFrame:
     shares = {amount.replace("_income", "_share"): ratio(amount, total) for amount in INCOME_AMOUNTS}
     solvent = totals.where(f"least({', '.join(INCOME_AMOUNTS)}) >= 0 AND {total} > 0")
     mixes = pin(solvent.selectExpr("entity_code_num", *(f"{sql} AS {name}" for name, sql in shares.items())))
-    if mixes.isEmpty():
+    groups = mixes.select(*shares).distinct().limit(groups).count()
+    if groups < 2:
         return mixes.selectExpr("*", "1 AS peer_group")
     points = VectorAssembler(inputCols=list(shares), outputCol="features").transform(mixes)
     attempts = (partial(KMeans(k=groups, seed=seed, tol=1e-3).fit, points) for seed in _CLUSTERING_SEEDS)
