@@ -4,18 +4,17 @@ import functools
 import math
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fedstar.sources.scratch import pin
 
-# Turns a join's key columns into SQL for the number of parts into which the rows of each key are split.
-FanOut = Callable[[Sequence[str]], str]
+# Turns a join's key columns into the number of parts that the rows of each key are split into; None if none is.
+FanOut = Callable[[Sequence[str]], Column | None]
 
 # Any further key holds under a thousandth of the rows, and is left to adaptive execution.
 _MOST_HOT_KEYS = 1000
 _SMALLEST_PART = 100
-_UNSPLIT = "1"
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -59,23 +58,36 @@ def fan_outs(rows: DataFrame, keys: Iterable[Sequence[str]]) -> list[FanOut]:
     def counted() -> Row:
         return rows.selectExpr(*sketches, "count(*)").first()
 
-    def ways(n: int, on: Sequence[str]) -> str:
+    def ways(n: int, on: Sequence[str]) -> Column | None:
         part = max(counted()[-1] / (2 * shuffle_partitions(rows)), _SMALLEST_PART)
         hot = {f"{value}L": math.ceil(count / part) for value, count in counted()[n] if count > part}
         listed = ", ".join(f"{value}, {parts}" for value, parts in hot.items())
-        return f"IF({_key_hash(on)} IN ({', '.join(hot)}), map({listed})[{_key_hash(on)}], 1)" if hot else _UNSPLIT
+        key = _key_hash(on)
+        return F.expr(f"IF({key} IN ({', '.join(hot)}), map({listed})[{key}], 1)") if hot else None
 
     return [functools.partial(ways, n) for n in range(len(sketches))]
 
 
+def planned_fan_out(rows: DataFrame, key: Sequence[str]) -> FanOut:
+    """Like `fan_outs`, but counted by a subquery whenever the join runs, so that it can stand in a view.
+
+    The counts are exact, as both sides of the join must see the same ones. Fewer than two values per task are hot.
+    """
+    part = F.greatest(rows.selectExpr("count(*)").scalar() / (2 * shuffle_partitions(rows)), F.lit(_SMALLEST_PART))
+    counts = rows.groupBy(F.expr(_key_hash(key)).alias("value")).count()
+    hot = counts.select("value", F.ceil(F.col("count") / part).cast("int").alias("parts")).where("parts > 1")
+    parts = hot.selectExpr("map_from_entries(collect_list(struct(value, parts)))").scalar()
+    return lambda on: F.coalesce(F.try_element_at(parts, F.expr(_key_hash(on))), F.lit(1))
+
+
 def _key_hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"
 
 
-def row_hash(rows: DataFrame) -> str:
-    """SQL for a number that scatters the rows however they are clustered, and is the same when a task is retried."""
+def _row_hash(rows: DataFrame) -> Column:
+    """A number that scatters the rows however they are clustered, and is the same when a task is retried."""
     hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return f"xxhash64({', '.join(hashable)}, spark_partition_id())"
+    return F.xxhash64(*hashable, F.spark_partition_id())
 
 
 def lookup(
@@ -104,8 +116,8 @@ def salted_join(
     """
     ways = (fan_out or fan_outs(rows, [on])[0])(on)
     # The hint also keeps Spark from broadcasting exploded rows, which it sizes by what they came from.
-    if ways == _UNSPLIT:
+    if ways is None:
         return rows.join(table.hint("merge"), list(on), how)
-    salted = rows.selectExpr("*", f"IF({ways} = 1, 0, int(pmod({row_hash(rows)}, {ways}))) AS _salt")
-    repeated = table.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
+    salted = rows.withColumn("_salt", F.when(ways == 1, 0).otherwise(F.pmod(_row_hash(rows), ways).cast("int")))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")

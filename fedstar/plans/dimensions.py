@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fedstar.config import DEFAULT_SETTINGS, UNKNOWN_CODE, UNKNOWN_KEY, UNKNOWN_NAME, Run, Settings
@@ -56,12 +56,11 @@ class Dimension:
         matched by `on`, the natural key by default; in all but its first column a null matches a null.
         """
         on, columns = on or self.natural_key, columns or {self.key: self.key}
-        match = f"struct({', '.join(on)}) AS _match" if len(on) > 1 else f"{on[0]} AS _match"
         fields = ", ".join(f"{column} AS {name}" for name, column in columns.items())
         known = self.known(members).where(f"{on[0]} IS NOT NULL")
         joined = lookup(
-            rows.selectExpr("*", match),
-            known.selectExpr(match, f"struct({fields}) AS _member"),
+            rows.selectExpr("*", _match(on)),
+            known.selectExpr(_match(on), f"struct({fields}) AS _member"),
             ["_match"],
             fan_out=fan_out,
         )
@@ -74,6 +73,23 @@ class Dimension:
             ),
         )
 
+    def restrict(
+        self, rows: DataFrame, members: DataFrame, condition: Column, on: Sequence[str], fan_out: FanOut
+    ) -> DataFrame:
+        """The rows whose member, found as in `attach`, meets a condition on the dimension's columns."""
+        meets = F.coalesce(condition, F.lit(False))
+        known = self.known(members).where(f"{on[0]} IS NOT NULL")
+        if self.with_unknown(members.limit(0)).where(meets).isEmpty():
+            deciding, how = known.where(meets), "left_semi"
+        else:
+            deciding, how = known.where(~meets), "left_anti"
+        matched = rows.selectExpr("*", _match(on))
+        return lookup(matched, deciding.selectExpr(_match(on)), ["_match"], how, fan_out).drop("_match")
+
+
+def _match(on: Sequence[str]) -> str:
+    return f"struct({', '.join(on)}) AS _match" if len(on) > 1 else f"{on[0]} AS _match"
+
 
 def _named(table: str, key: str, *natural_key: str) -> Dimension:
     return Dimension(table, key, natural_key, dict.fromkeys(natural_key, UNKNOWN_NAME))

@@ -1,11 +1,10 @@
 """One run of the warehouse: every table as that run computes it from the extracts and the stored state."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from fedstar.concurrency import once, together
 from fedstar.config import Run
@@ -111,11 +110,11 @@ class Load:
         spellings = [column for link in _wanted(fact.all_links, attributes) for column in link.columns]
 
         def summed() -> DataFrame:
-            lines = self._conformed(fact.rows)
-            if request.years:
-                lines = lines.where(request.years(F.col("reporting_year")))
-            keys = list(dict.fromkeys([*request.by, *spellings]))
-            return pin(summarise(self._stamped(self._split(fact, lines)), keys, **request.sums))
+            lines = self._beside_dimensions(partial(self._conformed, fact.rows), fact, request.members)
+            lines = self._stamped(self._restrict(lines, fact.links, request.members))
+            lines = lines if request.where is None else lines.where(request.where)
+            lines = self._restrict(self._split(fact, lines), fact.split_links, request.members)
+            return pin(summarise(lines, list(dict.fromkeys([*request.by, *spellings])), **request.sums))
 
         rows = self._beside_dimensions(summed, fact, attributes)
         return self._attach(rows, fact.all_links, attributes)
@@ -171,9 +170,9 @@ class Load:
         date_key = year_end_key("reporting_year", self.settings)
         return rows.drop("load_ts").selectExpr("*", f"{date_key} AS date_key", f"{literal(self.run.at)} AS load_ts")
 
-    def _beside_dimensions(self, task: Callable[[], DataFrame], fact: Fact, attributes: Attributes) -> DataFrame:
+    def _beside_dimensions(self, task: Callable[[], DataFrame], fact: Fact, tables: Collection[str]) -> DataFrame:
         """Run a task while the wanted dimensions of a fact are being built."""
-        links = _wanted(fact.all_links, attributes)
+        links = _wanted(fact.all_links, tables)
         return together(self.spark, task, *(partial(self._members, link) for link in links))[0]
 
     @once
@@ -194,9 +193,16 @@ class Load:
             rows = dimension.attach(rows, self._members(link), attributes[link.table], link.columns, fan_out)
         return rows
 
+    def _restrict(self, rows: DataFrame, links: Sequence[Link], conditions: Mapping[str, Column]) -> DataFrame:
+        links = _wanted(links, conditions)
+        for link, fan_out in zip(links, fan_outs(rows, (link.columns for link in links)), strict=True):
+            dimension = dimensions.dimension_of(link.table, self.settings)
+            rows = dimension.restrict(rows, self._members(link), conditions[link.table], link.columns, fan_out)
+        return rows
+
 
-def _wanted(links: Sequence[Link], attributes: Attributes) -> list[Link]:
-    return [link for link in links if link.table in attributes]
+def _wanted(links: Sequence[Link], tables: Collection[str]) -> list[Link]:
+    return [link for link in links if link.table in tables]
 
 
 def _new_countries(load: Load) -> DataFrame:

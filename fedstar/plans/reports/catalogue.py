@@ -137,7 +137,7 @@ ATTRIBUTES = {
     "dim_training_topic": _columns("training_topic_name", "is_safeguarding", "is_youth_related"),
 }
 
-# Attributes that a fact carries itself. Every fact also has `calendar_year`.
+# Attributes that a fact carries itself. Every fact also has `calendar_year` and `full_date`.
 OWN_ATTRIBUTES = {"fact_training": ("conducted_by",)}
 
 # A request that names one of these keeps supplied totals apart from details on its own.

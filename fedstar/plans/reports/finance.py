@@ -83,7 +83,7 @@ def youth_budget_utilisation(star: Star, country: str, years: Sequence[int]) ->
         ["total_budget", "total_actual", "budget_utilisation_rate"],
         [YEAR, "affiliate_name", "focus_area_name"],
         {"home_country_name": country, YEAR: years, "is_youth_related": True},
-    )
+    ).orderBy(YEAR, "focus_area_name", "affiliate_name")
 
 
 def lowest_budget_utilisation(star: Star, year: int, count: int) -> DataFrame:

@@ -27,8 +27,9 @@ def cyp_achievement(star: Star) -> DataFrame:
 
 
 def cyp_by_method_category(star: Star) -> DataFrame:
-    """Couple-years of protection per year and method category, without supplied totals."""
-    return measure(star, ["cyp_achieved"], [YEAR, "method_category"])
+    """Couple-years of protection per year and method category, most first, without supplied totals."""
+    protection = measure(star, ["cyp_achieved"], [YEAR, "method_category"])
+    return protection.orderBy(YEAR, F.desc("cyp_achieved"), "method_category")
 
 
 def method_availability_change(star: Star) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fedstar.concurrency import together
 from fedstar.config import UNKNOWN_KEY
@@ -42,9 +43,9 @@ def response_metrics(star: Star) -> DataFrame:
 
 
 def cost_per_person_by_funding(star: Star) -> DataFrame:
-    """What it cost to reach one person, per year and funding stream."""
+    """What it cost to reach one person, per year and funding stream, cheapest first."""
     metrics = {"grant_usd": "total_grant_usd", **named("people_reached"), "cost_per_person": "cost_per_person_reached"}
-    return measure(star, metrics, [YEAR, "funding_name"])
+    return measure(star, metrics, [YEAR, "funding_name"]).orderBy(YEAR, F.asc_nulls_last("cost_per_person"))
 
 
 def displacement_reach(star: Star) -> DataFrame:
@@ -57,8 +58,9 @@ def displacement_reach(star: Star) -> DataFrame:
 
 
 def displacement_reach_by_region(star: Star) -> DataFrame:
-    """People reached in conflict and displacement settings, per year and region."""
-    return measure(star, ["people_reached"], [YEAR, "region_name", "disaster_sub_category"], _DISPLACEMENT)
+    """People reached in conflict and displacement settings, per year and region, most first."""
+    by = [YEAR, "region_name", "disaster_sub_category"]
+    return measure(star, ["people_reached"], by, _DISPLACEMENT).orderBy(F.desc("people_reached"), *by)
 
 
 def response_duration(star: Star) -> DataFrame:
@@ -120,8 +122,9 @@ def routine_vs_humanitarian_services(star: Star) -> DataFrame:
 
 
 def services_by_gender(star: Star) -> DataFrame:
-    """Humanitarian services per year, gender and service mode across the federation."""
-    return measure(star, {"services": "services_by_gender"}, [YEAR, "gender", "service_mode"])
+    """Humanitarian services per year, gender and service mode across the federation, most first."""
+    by = [YEAR, "gender", "service_mode"]
+    return measure(star, {"services": "services_by_gender"}, by).orderBy(YEAR, F.desc("services"), *by[1:])
 
 
 def gender_equity(star: Star) -> DataFrame:
@@ -148,7 +151,8 @@ def safeguarding_training(star: Star, by: Sequence[str] = COUNTRY_YEAR) -> DataF
 def safeguarding_effort(star: Star) -> DataFrame:
     """Safeguarding services and training side by side, per year and region."""
     by = (YEAR, "region_name")
-    return _side_by_side(star, by, lambda: safeguarding_services(star, by), lambda: safeguarding_training(star, by))
+    both = _side_by_side(star, by, lambda: safeguarding_services(star, by), lambda: safeguarding_training(star, by))
+    return both.orderBy(YEAR, F.desc("sgbv_services"), "region_name")
 
 
 def training_metrics(star: Star) -> DataFrame:

@@ -1,13 +1,13 @@
 """Any metrics of one fact, by any of its attributes."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import partial
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fedstar.config import UNKNOWN_KEY
-from fedstar.functions.dates import key_year
+from fedstar.functions.dates import key_date, key_year
 from fedstar.functions.literals import literal, text_array
 from fedstar.operators.grouping import summarise
 from fedstar.plans.access import visible_to_roles
@@ -16,9 +16,11 @@ from fedstar.plans.reports.catalogue import ATTRIBUTES, METRICS, OWN_ATTRIBUTES,
 from fedstar.plans.star import Star, Totals
 
 YEAR = "calendar_year"
+# Annual figures are dated 31 December.
+_CALENDAR = {YEAR: key_year("date_key"), "full_date": key_date("date_key")}
 
 Metric = str | Total | Derived
-Condition = str | int | bool | None | Collection | Callable[[Column], Column]
+Condition = str | int | bool | date | None | Collection | Callable[[Column], Column]
 
 
 def measure(
@@ -72,7 +74,7 @@ def named(*names: str) -> dict[str, str]:
 def attributes_of(fact: str) -> dict[str, str | None]:
     """The attributes of a fact, each with the dimension table that supplies it, or None for the fact's own."""
     linked = {link.table for link in FACTS[fact].all_links}
-    offered = dict.fromkeys([YEAR, *OWN_ATTRIBUTES.get(fact, ())])
+    offered = dict.fromkeys([*_CALENDAR, *OWN_ATTRIBUTES.get(fact, ())])
     for table in filter(linked.__contains__, ATTRIBUTES):
         offered = dict.fromkeys(ATTRIBUTES[table], table) | offered
     return offered
@@ -123,19 +125,20 @@ def _partial_totals(
     if unknown := [name for name in wanted if name not in offered]:
         raise ValueError(f"{fact} has no attribute {unknown[0]!r}. Choose from: {', '.join(sorted(offered))}.")
     own, attributes = ["date_key"], {}
-    for name in wanted:
+    for name in dict.fromkeys(groups):
         if table := offered[name]:
             attributes.setdefault(table, {})[name] = ATTRIBUTES[table][name]
-        elif name != YEAR:
+        elif name not in _CALENDAR:
             own.append(name)
-    sums = {name: total.aggregate for total, name in totals.items()}
-    years = partial(_meets, where[YEAR]) if YEAR in where else None
-    rows = star.totals(Totals(fact, sums, own, attributes, years))
-    rows = rows.where(f"date_key != {UNKNOWN_KEY}").selectExpr("*", f"{key_year('date_key')} AS {YEAR}")
+    of_rows, of_members = F.col("date_key") != UNKNOWN_KEY, {}
     for name, condition in where.items():
-        if name != YEAR:
-            rows = rows.where(_meets(condition, F.col(name)))
-    return rows
+        if table := offered[name]:
+            of_members[table] = _meets(condition, F.col(ATTRIBUTES[table][name])) & of_members.get(table, True)
+        else:
+            of_rows &= _meets(condition, F.expr(_CALENDAR.get(name, name)))
+    sums = {name: total.aggregate for total, name in totals.items()}
+    rows = star.totals(Totals(fact, sums, own, attributes, of_rows, of_members))
+    return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _CALENDAR.items()))
 
 
 def _meets(condition: Condition, column: Column) -> Column:

@@ -1,7 +1,7 @@
 """What reports need from a star schema, whether it is stored or computed straight from the extracts."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,14 +19,16 @@ class Totals:
         sums: The aggregates over its rows, as SQL by name.
         by: Columns of the fact itself to group by.
         attributes: The dimensions to group by, and what to tell about their members.
-        years: A condition on the year, applied before anything is summed.
+        where: A condition on `date_key` and other columns of the fact itself.
+        members: Per dimension table, a condition on its columns that a row's member must meet.
     """
 
     fact: str
     sums: Mapping[str, str]
     by: Sequence[str]
     attributes: Attributes
-    years: Callable[[Column], Column] | None = None
+    where: Column | None = None
+    members: Mapping[str, Column] = field(default_factory=dict)
 
 
 class Star(Protocol):
@@ -43,6 +45,6 @@ class Star(Protocol):
     def totals(self, request: Totals) -> DataFrame:
         """A fact's sums, grouped and described as requested.
 
-        The fact is summed before any dimension is joined, so the joins see few rows and no hot key.
-        Members with equal attributes are not merged yet.
+        Rows are filtered first, then summed, and only then described, so the sum sees no unwanted row and the
+        joins for attributes see few. Members with equal attributes are not merged yet.
         """

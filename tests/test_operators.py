@@ -50,9 +50,9 @@ def test_rows_that_come_clustered_on_their_key_are_spread_too(spark, skewed, con
 
 def test_keys_are_split_in_proportion_to_their_rows(skewed):
     by_key_value, by_id = fan_outs(skewed, [["key"], ["id"]])
-    parts = by_key(skewed.selectExpr("key", f"{by_key_value(['key'])} AS parts").distinct(), "key", "parts")
+    parts = by_key(skewed.select("key", by_key_value(["key"]).alias("parts")).distinct(), "key", "parts")
     assert {key: count for key, count in parts.items() if count > 1} == {7: 6, None: 6}
-    assert by_id(["id"]) == "1"
+    assert by_id(["id"]) is None
 
 
 def test_unique_keys_are_never_copied(spark):
