@@ -5,6 +5,7 @@ Fellegi-Sunter Model of Record Linkage", and is floored to a whole number from 0
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ MAX_PREFIX = 4
 BONUS_FLOOR = 0.7
 
 _WORD_BITS = 62
-_SIGNED_PREFIX = 3
+_MOST_SUBSETS = 150
 _MAX_LETTER_GROUPS = 8
 
 
@@ -80,7 +81,7 @@ def _score(left, right, left_at, right_at, bit_set) -> np.ndarray:
 def overlap_needed(threshold: int, prefix: int = MAX_PREFIX) -> float:
     """The least m/a + m/b with which strings of lengths a and b, sharing m characters, reach the score."""
     bonus = PREFIX_WEIGHT * prefix
-    return 3 * (threshold / 100 - bonus) / (1 - bonus) - 1 - 1e-6
+    return 3 * max((threshold / 100 - bonus) / (1 - bonus), BONUS_FLOOR) - 1 - 1e-6
 
 
 def letter_sets(texts: list[str]) -> np.ndarray:
@@ -90,51 +91,78 @@ def letter_sets(texts: list[str]) -> np.ndarray:
     return np.bitwise_or.reduce(1 << (letters + 32 * repeated) % 64, axis=1)
 
 
-def signatures(texts: list[str], threshold: int, is_left: bool) -> np.ndarray:
-    """For strings of one length, a row of hashes each. A left and a right string that match share one.
+def signatures(texts: list[str], threshold: int, is_left: bool) -> list[np.ndarray]:
+    """For strings of one length, some hashes each. A left and a right string that match share one.
 
-    Either they start with the same three characters, or the bonus is small and they must consist of nearly
-    the same letters. Then the alphabet is cut into so many groups that, by the pigeonhole principle, there
-    is one in which neither string has more than one unmatched letter. The hashes stand for the letters
-    of each group, whole and with any one left out.
+    Given the prefix that earns them their bonus, two matching strings leave only so many letters unmatched. A hash
+    stands for that prefix and the other letters, in any order, with some left out. Where there are too many ways to
+    leave them out, the alphabet is first cut into groups: by the pigeonhole principle, some group then lacks only
+    two or three letters in both strings together.
     """
     letters = _code_points(texts).reshape(len(texts), -1).astype(np.uint64)
-    hashes = _mix(letters)
-    leading = _mix(hashes + np.arange(letters.shape[1], dtype=np.uint64))
-    found = [leading[:, :_SIGNED_PREFIX].sum(axis=1, keepdims=True)]
-    for label, prefix, groups, has_spare in _letter_splits(letters.shape[1], threshold, is_left):
-        sums = leading[:, :prefix].sum(axis=1, keepdims=True) + _mix(np.array([label], np.uint64))
-        if groups <= _MAX_LETTER_GROUPS:
-            group = (letters % groups).astype(np.intp)
-            sums = sums + np.stack([(hashes * (group == n)).sum(axis=1) + n for n in range(groups)], axis=1)
-            if has_spare:
-                found.append(np.take_along_axis(sums, group, axis=1) - hashes)
-        found.append(sums)
-    return np.hstack(found).view(np.int64)
-
-
-def _letter_splits(length: int, threshold: int, is_left: bool) -> Iterator[tuple[int, int, int, bool]]:
-    """Per partner length and shared prefix: a label, the prefix, the groups, and if a letter may be spare."""
-    low, high = _length_band(length)
-    shortest = overlap_needed(threshold, _SIGNED_PREFIX - 1) - 1
-    partners = {_length_band(n) for n in range(math.ceil(low * shortest), int(high / shortest) + 1)}
-    for other_low, other_high in sorted(partners):
-        lengths = low << 31 | other_low if is_left else other_low << 31 | low
-        covered = None
-        for prefix in range(_SIGNED_PREFIX):
-            matches = math.ceil(overlap_needed(threshold, prefix) * low * other_low / (low + other_low))
-            spare, other_spare = high - matches, other_high - matches
-            split = (spare // 2 + other_spare // 2 + 1, spare > 0, other_spare > 0)
-            if min(spare, other_spare) >= 0 and split != covered:
-                covered = split
-                yield lengths << 2 | prefix, prefix, split[0], spare > 0
-
-
-def _length_band(length: int) -> tuple[int, int]:
-    """Lengths below 32 stand alone; longer ones share bands, so a long string has few partner lengths."""
-    shift = max(length.bit_length() - 5, 0)
-    low = length >> shift << shift
-    return low, low + (1 << shift) - 1
+    leading = _mix(_mix(letters[:, :MAX_PREFIX]) + np.arange(min(MAX_PREFIX, letters.shape[1]), dtype=np.uint64))
+    owners, hashes = [], []
+    for (prefix, groups), ways in _ways_to_meet(letters.shape[1], threshold, is_left).items():
+        opening = leading[:, :prefix].sum(axis=1) + _mix(np.array([groups], np.uint64))
+        if groups > _MAX_LETTER_GROUPS:
+            # So many groups would each hold too few letters to tell strings apart.
+            remains = [(np.arange(len(texts)), 0)]
+        else:
+            remains = list(_shortened(letters[:, prefix:], groups, max(ways)[0]))
+        for count, (owner, sums) in enumerate(remains):
+            labels = np.array([label for left_out, label in ways if left_out == count], np.uint64)
+            owners.append(np.tile(owner, len(labels)))
+            hashes.append((sums + _mix(opening + labels[:, None])[:, owner]).ravel())
+    owner = np.concatenate(owners)
+    ordered = np.concatenate(hashes).view(np.int64)[np.argsort(owner, kind="stable")]
+    return np.split(ordered, np.cumsum(np.bincount(owner))[:-1])
+
+
+def _ways_to_meet(length: int, threshold: int, is_left: bool) -> dict[tuple[int, int], set[tuple[int, int]]]:
+    """Per prefix and number of groups: how many letters to leave out, each with a label that the partner gives too."""
+    ways = defaultdict(set)
+    shortest = overlap_needed(threshold) - 1
+    for other in range(math.ceil(length * shortest), int(length / shortest) + 1):
+        longer, covered = max(length, other), min(length, other) + 1
+        for prefix in range(min(MAX_PREFIX, length, other) + 1):
+            matches = max(math.ceil(overlap_needed(threshold, prefix) * length * other / (length + other)), prefix)
+            if matches >= covered:
+                continue
+            covered, spare, other_spare = matches, length - matches, other - matches
+            if _has_few_subsets(longer - prefix, longer - matches):
+                groups, omissions = 1, [(spare, other_spare)]
+            else:
+                most = 2 if spare + other_spare < 12 else 3
+                groups = min((spare + other_spare) // (most + 1) + 1, _MAX_LETTER_GROUPS + 1)
+                most = most if groups <= _MAX_LETTER_GROUPS else 0
+                omissions = [(i, j) for i in range(min(spare, most) + 1) for j in range(min(other_spare, most - i) + 1)]
+            for own, theirs in omissions:
+                left, right, left_is_longer = (own, theirs, length > other) if is_left else (theirs, own, other > length)
+                ways[prefix, groups].add((own, (left << 16 | right) << 1 | left_is_longer))
+    return ways
+
+
+def _has_few_subsets(letters: int, most_left_out: int) -> bool:
+    return all(math.comb(letters, left_out) <= _MOST_SUBSETS for left_out in range(most_left_out + 1))
+
+
+def _shortened(letters: np.ndarray, groups: int, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """With none, one and up to `most` letters left out of a group: the strings, and hashes of what remains of it."""
+    grouped = np.sort(letters % groups << 32 | letters)
+    cell_of = (np.arange(len(letters))[:, None] * groups + (grouped >> 32).astype(np.intp)).ravel()
+    cells, hashes = np.arange(len(letters) * groups), _mix(grouped.ravel() + 1)
+    bounds = np.searchsorted(cell_of, np.arange(len(cells) + 1))
+    starts, sums = bounds[:-1], (cells % groups).astype(np.uint64)
+    np.add.at(sums, cell_of, hashes)
+    yield cells // groups, sums
+    for _ in range(most):
+        choices = bounds[cells + 1] - starts
+        parent = np.repeat(np.arange(len(cells)), choices)
+        at = np.arange(len(parent)) + (starts - choices.cumsum() + choices)[parent]
+        is_first_of_its_kind = (at == starts[parent]) | (hashes[at] != hashes[at - 1])
+        parent, at = parent[is_first_of_its_kind], at[is_first_of_its_kind]
+        cells, starts, sums = cells[parent], at + 1, sums[parent] - hashes[at]
+        yield cells // groups, sums
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Matching strings by Jaro-Winkler similarity, ignoring case. Every result here is exact."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from fedstar.functions import similarity
 from fedstar.functions.similarity import jaro_winkler, letter_sets, overlap_needed, signatures
 from fedstar.operators.components import clusters
 from fedstar.operators.grouping import first_per_key
-from fedstar.operators.joins import salted_join, shuffle_partitions, source_bytes
+from fedstar.operators.joins import shuffle_partitions, source_bytes, tiled_join
 from fedstar.sources.scratch import pin
 
 # The scoring code travels with each task, so executors need not have this package installed.
@@ -23,6 +23,7 @@ cloudpickle.register_pickle_by_value(similarity)
 LOWEST_THRESHOLD = 80
 
 _PAIRS_PER_STEP = 50_000
+_TEXTS_PER_STEP = 500
 # Up to this much input, spreading the work costs more than it can save.
 _SMALL_INPUT_BYTES = 256 * 1024
 # The texts of a cluster larger than this are never paired with each other.
@@ -78,33 +79,35 @@ def _signed(rows: DataFrame, text: str, threshold: int, is_left: bool) -> DataFr
     if not LOWEST_THRESHOLD <= threshold <= 100:
         raise ValueError(f"The threshold must lie between {LOWEST_THRESHOLD} and 100, not {threshold}.")
 
-    @F.arrow_udf("struct<size: bigint, letters: bigint, signatures: array<bigint>>")
-    def sign(texts: pa.Array) -> pa.Array:
+    def sign_some(texts: pa.Array) -> pa.Array:
         sizes = pc.utf8_length(texts).to_numpy().astype(np.int64)
         parts = []
         for size in np.unique(sizes):
             alike = texts.filter(sizes == size).to_pylist()
-            hashes = signatures(alike, threshold, is_left)
-            listed = pa.ListArray.from_arrays(np.arange(len(alike) + 1) * hashes.shape[1], hashes.ravel())
-            fields = [sizes[sizes == size], letter_sets(alike), listed]
+            fields = [sizes[sizes == size], letter_sets(alike), pa.array(signatures(alike, threshold, is_left))]
             parts.append(pa.StructArray.from_arrays(fields, ["size", "letters", "signatures"]))
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(sizes, kind="stable")))
 
+    @F.arrow_udf("struct<size: bigint, letters: bigint, signatures: array<bigint>>")
+    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (sign_some(texts[at : at + _TEXTS_PER_STEP]) for at in range(0, len(texts), _TEXTS_PER_STEP))
+
     side = "left" if is_left else "right"
     signed = spread_for_scoring(rows.where(f"{text} != ''"), text).withColumn("_signed", _apply_once(sign, text))
     return signed.selectExpr(
         *rows.columns,
         f"_signed.size AS _{side}_size",
         f"_signed.letters AS _{side}_letters",
-        "explode(array_distinct(_signed.signatures)) AS _signature",
+        "explode(_signed.signatures) AS _signature",
     )
 
 
 def _meet(left: DataFrame, right: DataFrame, *also_on: str) -> DataFrame:
     """Join signature rows, spreading crowded signatures over many tasks. They are too many to broadcast."""
     on = ["_signature", *also_on]
-    if source_bytes(left) > _SMALL_INPUT_BYTES:
-        return salted_join(left, right, on, "inner")
+    if max(source_bytes(left), source_bytes(right)) > _SMALL_INPUT_BYTES:
+        return tiled_join(left, right, on)
     return left.join(right.hint("merge"), on)
 
 

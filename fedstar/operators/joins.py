@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fedstar.operators.grouping import summarise
 from fedstar.sources.scratch import pin
 
 # Turns a join's key columns into the number of parts that the rows of each key are split into; None if none is.
@@ -121,3 +122,29 @@ def salted_join(
     salted = rows.withColumn("_salt", F.when(ways == 1, 0).otherwise(F.pmod(_row_hash(rows), ways).cast("int")))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = 500) -> DataFrame:
+    """An inner join in which either side, or both, may have any number of rows with one key.
+
+    Each side of such a key is cut into parts of about `tile_rows`, and every left part meets every right part
+    in a tile of its own.
+    """
+    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
+    parts = {
+        "_left_parts": f"int(ceil(count_if(is_left) / {tile_rows}))",
+        "_right_parts": f"int(ceil(count_if(NOT is_left) / {tile_rows}))",
+    }
+    crowded = pin(summarise(sides, on, **parts).where("greatest(_left_parts, _right_parts) > 1"))
+    if crowded.isEmpty():
+        return left.join(right.hint("merge"), list(on))
+    tile = [*on, "_left_part", "_right_part"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = balanced_join(rows, crowded, on).fillna(1, list(parts)).where(f"_{other}_parts > 0")
+        placed = counted.withColumn(f"_{own}_part", F.pmod(_row_hash(rows), F.col(f"_{own}_parts")).cast("int"))
+        copied = placed.selectExpr("*", f"explode(sequence(0, _{other}_parts - 1)) AS _{other}_part")
+        # Tiles are few bytes but much work, so they must not be merged into a few tasks by their size.
+        return copied.drop(*parts).repartition(shuffle_partitions(rows), *tile)
+
+    return tiled(left, "left", "right").join(tiled(right, "right", "left").hint("merge"), tile).drop(*tile[-2:])

@@ -8,7 +8,7 @@ from fedstar.operators import components
 from fedstar.operators.containment import containing_pairs
 from fedstar.operators.fuzzy import closest_entries, similar_pairs, similarity_clusters, spread_for_scoring
 from fedstar.operators.grouping import first_per_key, last_per_key, nulls_last
-from fedstar.operators.joins import fan_outs, fits_broadcast, lookup, salted_join
+from fedstar.operators.joins import fan_outs, fits_broadcast, lookup, salted_join, tiled_join
 from fedstar.operators.numbering import number_rows
 from fedstar.sources.scratch import pin
 from tests.support import bag, by_key, frame, plain_clusters, plain_jaro_winkler, plan_of
@@ -59,6 +59,16 @@ def test_unique_keys_are_never_copied(spark):
     assert "Generate" not in plan_of(salted_join(spark.range(300_000), spark.range(10), ["id"]))
 
 
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(600, 3), (3, 600), (120, 120)])
+def test_a_key_crowded_on_either_side_is_joined_by_many_tasks(spark, left_rows, right_rows):
+    left = spark.range(left_rows + 50).selectExpr(f"greatest(id - {left_rows}, 0) AS key", "id AS a")
+    right = spark.range(-40, right_rows + 5).selectExpr(f"IF(id < 0, -1, greatest(id - {right_rows}, 0)) AS key", "id AS b")
+    joined = tiled_join(left, right, ["key"], tile_rows=20)
+    assert bag(joined) == bag(left.join(right, "key"))
+    per_task = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_only_tables_of_known_small_size_are_broadcast(spark):
     assert fits_broadcast(pin(spark.range(10)).where("id > 3"))
     assert not fits_broadcast(spark.range(10**9).where("id < 3"))

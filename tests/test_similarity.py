@@ -1,7 +1,8 @@
 import random
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -52,7 +53,11 @@ def test_batches_score_as_the_definition_does(left, right):
 
 
 def assert_no_match_is_filtered_out(texts: list[str], threshold: int) -> None:
-    as_left, as_right = ([set(signatures([text], threshold, side)[0]) for text in texts] for side in (True, False))
+    texts = sorted(texts, key=len)
+    as_left, as_right = (
+        [set(own.tolist()) for _, alike in groupby(texts, len) for own in signatures(list(alike), threshold, side)]
+        for side in (True, False)
+    )
     letters = [int(letter_sets([text])[0]) % 2**64 for text in texts]
     matches = np.argwhere(all_scores(texts, texts) >= threshold)
     assert len(matches) >= len(texts)
@@ -77,10 +82,17 @@ def test_misspellings_that_match_share_a_signature(threshold, size):
     assert_no_match_is_filtered_out([misspell(text, alphabet, chance) for text in originals * 30], threshold)
 
 
-def test_unrelated_acronyms_rarely_share_a_signature():
+@pytest.mark.parametrize(
+    ("opening", "size", "most_meeting"),
+    [("", 8, 0.001), ("fpa", 5, 0.01), ("fpan", 8, 0.05), ("", 30, 0.06), ("", 48, 0.1), ("", 60, 0.2)],
+)
+def test_unrelated_texts_rarely_share_a_signature(opening, size, most_meeting):
     chance = random.Random(1)
-    texts = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(4000)]
-    left, right = signatures(texts[:2000], 90, True), signatures(texts[2000:], 90, False)
-    hashes, counts = np.unique(right, return_counts=True)
-    meetings = counts[np.searchsorted(hashes, left[np.isin(left, hashes)])].sum()
-    assert meetings < 2000 * 2000 / 1000
+    texts = [opening + "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=size)) for _ in range(300)]
+    left, right = (
+        pd.DataFrame({"signature": signatures(side, 90, is_left)}).explode("signature").astype("int64").reset_index()
+        for side, is_left in ((texts[:150], True), (texts[150:], False))
+    )
+    meeting = set(left.merge(right, on="signature")[["index_x", "index_y"]].itertuples(index=False))
+    assert set(map(tuple, np.argwhere(all_scores(texts[:150], texts[150:]) >= 90))) <= meeting
+    assert len(meeting) < most_meeting * 150 * 150
