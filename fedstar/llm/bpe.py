@@ -35,7 +35,7 @@ def encode_documents(
     """
     shared = docs.sparkSession.sparkContext.broadcast(_shared_chunks(docs, vocabulary, chunk_bytes, shared_bytes))
     encoded = per_text(
-        lambda texts: _encode(texts, vocabulary, chunk_bytes, shared.value),
+        lambda texts: encode_chunked(texts, vocabulary, chunk_bytes, shared.value),
         "struct<ids: binary, reused_bytes: bigint>",
         "text",
     )
@@ -98,9 +98,10 @@ def _chunk_lists(texts: pa.LargeBinaryArray, chunk_bytes: int) -> pa.ListArray:
     return pa.array(lists, pa.list_(pa.struct({"digest": pa.binary(), "size": pa.int32()})))
 
 
-def _encode(
+def encode_chunked(
     texts: pa.LargeBinaryArray, vocabulary: Vocabulary, chunk_bytes: int, shared: dict[bytes, bytes]
 ) -> pa.StructArray:
+    """The `ids` and `reused_bytes` of some texts, given the ids of shared chunks by digest."""
     data, offsets = flat(texts)
     chunks = chunk_offsets(data, offsets, chunk_bytes)
     known = pa.array(map(shared.get, _digests(data, chunks)), pa.large_binary())
