@@ -14,17 +14,18 @@ from fedstar.plans.reports.index import REPORTS
 from fedstar.plans.reports.metrics import measure
 from fedstar.plans.warehouse import Warehouse, build
 from fedstar.session import get_session
+from fedstar.sources.arrivals import read_feed
 from fedstar.sources.csv_files import ingest_csv
 from fedstar.sources.extracts import Extracts
 from fedstar.sources.schemas import SCHEMAS
 from fedstar.sources.scratch import discard_scratch
-from fedstar.sources.store import TableStore
 from fedstar.streaming import registry, screening, totals
-from fedstar.streaming.feeds import catch_up, read_feed
+from fedstar.streaming.feeds import catch_up
 
 # The raw table that each streaming job follows.
 _FEEDS = {
     "budget_totals": "raw_budget_expense",
+    "focus_area_totals": "raw_budget_focus_area",
     "load_activity": "raw_dhis_values",
     "response_screening": "raw_humanitarian_er",
     "organisation_registry": "raw_membership_details",
@@ -32,11 +33,15 @@ _FEEDS = {
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    ingest_csv(TableStore.open(spark, args.input), args.table, args.csv, multiline=not args.single_line)
+    steps = ingest_csv(spark, args.input, {args.table: args.csv}, args.run_id, multiline=not args.single_line)
+    refused = steps.where("status = 'error'").select("step_name", "error_message")
+    if count := refused.count():
+        refused.show(truncate=False)
+        raise SystemExit(f"{count} files were refused.")
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    run = Run(args.run_id or uuid.uuid4().hex, args.at or utc_now())
+    run = Run(args.run_id, args.at or utc_now())
     counts = build(spark, args.input, args.warehouse, run, args.settings, args.before).row_counts()
     counts.orderBy("table_name").show(100, truncate=False)
 
@@ -63,8 +68,8 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     feed = read_feed(spark, args.input, _FEEDS[args.job], args.files_per_batch)
     match args.job:
-        case "budget_totals":
-            writer = totals.budget_totals(feed, args.output)
+        case "budget_totals" | "focus_area_totals":
+            writer = totals.budget_totals(feed, args.output, _FEEDS[args.job])
         case "load_activity":
             writer = totals.load_activity(feed, args.output)
         case "response_screening":
@@ -97,15 +102,17 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     loading.add_argument("--input", required=True, help="folder of the input tables")
     loading.add_argument("--settings", type=Settings.from_toml, default=DEFAULT_SETTINGS, help="TOML file of rules")
 
-    options = command("ingest", _ingest, "Load CSV files into an input table.")
+    logged = argparse.ArgumentParser(add_help=False)
+    logged.add_argument("--run-id", default=uuid.uuid4().hex, help="name of the run (default: a random one)")
+
+    options = command("ingest", _ingest, "Load CSV files into an input table.", logged)
     options.add_argument("table", choices=SCHEMAS)
     options.add_argument("csv", help="a CSV file, or a folder of them")
     options.add_argument("--input", required=True, help="folder of the input tables")
     options.add_argument("--single-line", action="store_true", help="no cell has a line break, so files may be split")
 
-    options = command("build", _build, "Build the warehouse, or refresh it if it exists.", loading)
+    options = command("build", _build, "Build the warehouse, or refresh it if it exists.", loading, logged)
     options.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    options.add_argument("--run-id", help="name of the run (default: a random one)")
     options.add_argument("--at", type=datetime.fromisoformat, help="time of the run (default: now, in UTC)")
     options.add_argument("--before", type=datetime.fromisoformat, help="ignore what arrived from this time on")
 

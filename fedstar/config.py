@@ -23,6 +23,8 @@ class Settings:
         first_year: First year of the calendar. Earlier dates get the date key -1.
         last_year: Last year of the calendar. Later dates get the date key -1.
         blocking_rules: Response rules that send a row to quarantine; the first broken one is recorded.
+        one_response_register: Whether response rows are numbered through all files. Switch it off if each
+            workbook counts from 1; the response key is then a text that also names the file and sheet.
     """
 
     match_threshold: int = 90
@@ -34,6 +36,7 @@ class Settings:
     first_year: int = 2020
     last_year: int = 2030
     blocking_rules: tuple[str, ...] = ("RG-02", "MA-02")
+    one_response_register: bool = True
 
     @classmethod
     def from_toml(cls, path: str) -> "Settings":

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from fedstar.config import Settings
 from fedstar.functions.dates import day_key
 from fedstar.functions.literals import literal
 from fedstar.functions.measures import money_sum
@@ -12,7 +14,6 @@ from fedstar.operators.grouping import summarise
 from fedstar.operators.joins import lookup
 from fedstar.plans import dimensions, staging
 from fedstar.plans.identity.resolution import Identities
-from fedstar.plans.responses import classify_responses
 from fedstar.sources.extracts import CuratedLists, Extracts
 from fedstar.sources.schemas import GENDER_COLUMNS, SERVICE_COLUMNS
 
@@ -56,6 +57,16 @@ _BUDGET_GRAIN_MEASURES = BUDGET_SUMS | {
 }
 
 
+class Sources(Protocol):
+    """What facts are made from."""
+
+    extracts: Extracts
+    settings: Settings
+
+    def screened_responses(self) -> DataFrame:
+        """Every response with its identities and its verdict."""
+
+
 def budget_grains(lines: DataFrame, split: str) -> DataFrame:
     """Sum the lines that share an organisation, year, project and `split` value, noting doubtful amounts."""
     # The maximum of a string makes this a sort-based aggregate, which is quickest with the most varied key first.
@@ -104,24 +115,10 @@ def client_profiles(extracts: Extracts) -> DataFrame:
     )
 
 
-def accepted_responses(identities: Identities) -> DataFrame:
+def accepted_responses(sources: Sources) -> DataFrame:
     """The responses that break no blocking rule."""
-    classified = classify_responses(staging.RESPONSES.staged(identities.extracts), identities)
-    return classified.where("reject_rule IS NULL").selectExpr(
-        "response_key",
-        "reporting_year",
-        f"{day_key('start_date', identities.settings)} AS start_date_key",
-        f"{day_key('end_date', identities.settings)} AS end_date_key",
-        "resolved_ma_key",
-        "iso_alpha3",
-        "sub_category AS disaster_sub_category",
-        "disasters_category AS disaster_category",
-        "funding AS funding_name",
-        "source_file",
-        *RESPONSE_MEASURES,
-        *SERVICE_COLUMNS,
-        *GENDER_COLUMNS,
-    )
+    days = (f"{day_key(day, sources.settings)} AS {day}_key" for day in ("start_date", "end_date"))
+    return sources.screened_responses().where("reject_rule IS NULL").selectExpr("* EXCEPT (delivered)", *days)
 
 
 def _unpivot(responses: DataFrame, labels: dict[str, tuple[str, ...]], *label_names: str) -> DataFrame:
@@ -195,7 +192,7 @@ class Fact:
         split_links: The dimensions that only the split rows have.
     """
 
-    rows: Callable[[Identities], DataFrame]
+    rows: Callable[[Sources], DataFrame]
     keys: tuple[str, ...]
     values: tuple[str, ...]
     links: tuple[Link, ...]
@@ -212,7 +209,7 @@ class Fact:
 def _budget_fact(sheet: staging.Sheet, cell: str, split: dimensions.Dimension) -> Fact:
     (name,) = split.natural_key
     return Fact(
-        rows=lambda identities: sheet.staged(identities.extracts).withColumnRenamed(cell, name),
+        rows=lambda sources: sheet.staged(sources.extracts).withColumnRenamed(cell, name),
         keys=("entity_code_num", "reporting_year", "date_key", "ma_key", "project_key", split.key),
         values=tuple(_BUDGET_GRAIN_MEASURES),
         links=(_PLAN_ORGANISATION, _to(dimensions.PROJECT), _to(split)),
@@ -228,25 +225,25 @@ FACTS = {
     "fact_budget_focus_area": _budget_fact(staging.BUDGET_FOCUS_AREA, "focus_area", dimensions.FOCUS_AREA),
     "fact_budget_expense": _budget_fact(staging.BUDGET_EXPENSE, "expense_category", dimensions.EXPENSE_CATEGORY),
     "fact_income": Fact(
-        rows=lambda identities: staging.INCOME.staged(identities.extracts),
+        rows=lambda sources: staging.INCOME.staged(sources.extracts),
         keys=(*_SOURCE_LINE, "date_key", "ma_key"),
         values=("reporting_year", *INCOME_AMOUNTS),
         links=(_PLAN_ORGANISATION,),
     ),
     "fact_health_service": Fact(
-        rows=lambda identities: health_services(identities.extracts),
+        rows=lambda sources: health_services(sources.extracts),
         keys=("source_file", "source_row_number", *_HEALTH_KEYS, "service_type_key"),
         values=("service_count",),
         links=(*_HEALTH_LINKS, _to(dimensions.SERVICE_TYPE)),
     ),
     "fact_cyp": Fact(
-        rows=lambda identities: protection_years(identities.extracts),
+        rows=lambda sources: protection_years(sources.extracts),
         keys=("source_file", "source_row_number", *_HEALTH_KEYS, "method_key"),
         values=("cyp_value",),
         links=(*_HEALTH_LINKS, _to(dimensions.METHOD)),
     ),
     "fact_client_profile": Fact(
-        rows=lambda identities: client_profiles(identities.extracts),
+        rows=lambda sources: client_profiles(sources.extracts),
         keys=("reporting_year", "country_name", *_HEALTH_KEYS),
         values=(*CLIENT_METRICS, "source_file"),
         links=_HEALTH_LINKS,
@@ -274,7 +271,7 @@ FACTS = {
         split_links=(_to(dimensions.GENDER), _to(dimensions.SERVICE_MODE)),
     ),
     "fact_training": Fact(
-        rows=lambda identities: trainings(identities.extracts),
+        rows=lambda sources: trainings(sources.extracts),
         keys=(*_SOURCE_LINE, "date_key", "ma_key", "country_key", "training_topic_key", "funding_key"),
         values=("conducted_by", "training_count", "people_trained"),
         links=(

@@ -1,23 +1,26 @@
 """One run of the warehouse: every table as that run computes it from the extracts and the stored state."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import datetime
 from enum import StrEnum
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
 from fedstar.concurrency import once, together
-from fedstar.config import Run
+from fedstar.config import Run, utc_now
 from fedstar.functions.dates import year_end_key
 from fedstar.functions.literals import literal
 from fedstar.operators.grouping import summarise, union_all
 from fedstar.operators.joins import broadcast_if_small, fan_outs, lookup
 from fedstar.plans import access, dimensions, exceptions, responses, staging, stewardship
-from fedstar.plans.facts import FACTS, Fact, Link
+from fedstar.plans.facts import FACTS, Fact, Link, Sources
 from fedstar.plans.identity.locations import match_locations
 from fedstar.plans.identity.organisations import source_keys
 from fedstar.plans.identity.resolution import Identities
 from fedstar.plans.star import Attributes, Totals
+from fedstar.sources.csv_files import INGESTION_STEPS
 from fedstar.sources.scratch import pin
 from fedstar.sources.store import StoredTable, TableStore
 
@@ -30,6 +33,21 @@ class LoadMode(StrEnum):
     MERGE = "MERGE"
 
 
+class Skipped(Exception):
+    """A fact was not written because one of its dimensions was not."""
+
+
+class Step(NamedTuple):
+    """What became of one table: a `success` with the table that was written, or an `error`, or it was `skipped`."""
+
+    name: str
+    status: str
+    started: datetime
+    completed: datetime
+    table: StoredTable | None
+    error: Exception | None
+
+
 class Load:
     """A run over some extracts. Tables are computed when first asked for, and only as far as needed.
 
@@ -53,18 +71,34 @@ class Load:
         self.extra_rules = extra_rules
         self._being_written: set[str] = set()
 
-    def write(self, names: Sequence[str]) -> list[StoredTable]:
-        """Write this run's changes to the named tables, side by side, ready to be committed."""
+    def attempt(self, names: Sequence[str]) -> list[Step]:
+        """Try to write this run's changes to the named tables, side by side. Nothing is committed yet."""
         self._being_written.update(names)
-        return together(self.spark, *(partial(self._write, name) for name in names))
+        return together(self.spark, *(partial(self._step, name) for name in names))
 
     def save(self, *names: str) -> TableStore:
         """Write and commit the named tables."""
-        return self.store.commit(*self.write(names))
+        self._being_written.update(names)
+        return self.store.commit(*together(self.spark, *(partial(self._write, name) for name in names)))
+
+    def _step(self, name: str) -> Step:
+        started = utc_now()
+        try:
+            table = self._write(name)
+        except Exception as error:
+            return Step(name, "skipped" if isinstance(error, Skipped) else "error", started, utc_now(), None, error)
+        return Step(name, "success", started, utc_now(), table, None)
+
+    def _await_dimensions(self, name: str) -> None:
+        for link in _wanted(FACTS[name].all_links if name in FACTS else (), self._being_written):
+            try:
+                self._write(link.table)
+            except Exception as error:
+                raise Skipped(f"{link.table} could not be written.") from error
 
     @once
     def _write(self, name: str) -> StoredTable:
-        rows = self.changes(name)
+        _, rows = together(self.spark, partial(self._await_dimensions, name), partial(self.changes, name))
         match load_mode(name):
             case LoadMode.INSERT_ONLY:
                 return self.store.append(name, rows)
@@ -121,8 +155,16 @@ class Load:
 
     @once
     def screened_responses(self) -> DataFrame:
-        """Every response with its identities, its verdict and the row as delivered."""
-        return stewardship.screen_responses(staging.RESPONSES.raw(self.extracts), self.identities)
+        """Every response with its identities and its verdict, and if it is rejected, the row as delivered.
+
+        A run that writes several of the response facts types, classifies and keys the responses only once.
+        """
+        screened = partial(stewardship.screen_responses, staging.RESPONSES.raw(self.extracts), self.identities)
+        parent = FACTS["fact_response"]
+        if sum(fact.rows is parent.rows for name, fact in FACTS.items() if name in self._being_written) < 2:
+            return screened()
+        rows = self._beside_dimensions(screened, parent, _keys_of(parent))
+        return pin(self._attach(rows, parent.links, _keys_of(parent)))
 
     @once
     def locations(self) -> DataFrame:
@@ -155,12 +197,11 @@ class Load:
         return lookup(self.store.scan(self._write(fact)), names, [split.key])
 
     @once
-    def _conformed(self, rows: Callable[[Identities], DataFrame]) -> DataFrame:
-        return rows(self.identities)
+    def _conformed(self, rows: Callable[[Sources], DataFrame]) -> DataFrame:
+        return rows(self)
 
     def _fact(self, name: str) -> DataFrame:
-        keys = {link.table: dimensions.dimension_of(link.table).key for link in FACTS[name].all_links}
-        keyed = self.fact_rows(name, {table: {key: key} for table, key in keys.items()})
+        keyed = self.fact_rows(name, _keys_of(FACTS[name]))
         return keyed.selectExpr(*FACTS[name].keys, *FACTS[name].values, "load_ts")
 
     def _split(self, fact: Fact, rows: DataFrame) -> DataFrame:
@@ -186,7 +227,9 @@ class Load:
     def _attach(
         self, rows: DataFrame, links: Sequence[Link], attributes: Attributes, keys_of: DataFrame | None = None
     ) -> DataFrame:
-        links = _wanted(links, attributes)
+        """Add the wanted attributes of each link's member, unless just its key is wanted and the rows bring that."""
+        brought = [{name: name} for name in rows.columns if name.endswith("_key")]
+        links = [link for link in _wanted(links, attributes) if attributes[link.table] not in brought]
         spreads = fan_outs(rows if keys_of is None else keys_of, (link.columns for link in links))
         for link, fan_out in zip(links, spreads, strict=True):
             dimension = dimensions.dimension_of(link.table, self.settings)
@@ -205,6 +248,11 @@ def _wanted(links: Sequence[Link], tables: Collection[str]) -> list[Link]:
     return [link for link in links if link.table in tables]
 
 
+def _keys_of(fact: Fact) -> Attributes:
+    keys = {link.table: dimensions.dimension_of(link.table).key for link in fact.all_links}
+    return {table: {key: key} for table, key in keys.items()}
+
+
 def _new_countries(load: Load) -> DataFrame:
     canonical, geography = together(load.spark, load.identities.canonical_regions, partial(load.table, "dim_geography"))
     stored = load.stored("dim_country")
@@ -279,6 +327,7 @@ _SUPPORT_RECIPES = {
     "extract_profile": lambda load: staging.extract_profile(load.extracts),
     "rejected_responses": lambda load: responses.rejected_responses(load.screened_responses()),
     "role_grants": lambda load: access.role_grants(load.extracts.read("ref_user_access")),
+    INGESTION_STEPS: lambda load: load.extracts.ingestion_steps(),
 }
 
 _RECIPES = _MODEL_RECIPES | _SUPPORT_RECIPES

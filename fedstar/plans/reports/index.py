@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fedstar.plans import staging, stewardship
+from fedstar.plans import runs, staging, stewardship
 from fedstar.plans.reports import assurance, federation, finance, health, humanitarian
-from fedstar.plans.runs import RUN_LOG, with_recency
 from fedstar.plans.star import Star
+from fedstar.sources.csv_files import INGESTION_STEPS
 
 # The KPI and governance views that every build publishes for use in SQL.
 VIEWS: dict[str, Callable[[Star], DataFrame]] = {
@@ -36,7 +36,11 @@ VIEWS: dict[str, Callable[[Star], DataFrame]] = {
     "conflict_queue": lambda star: stewardship.conflict_queue(
         star.table("load_exceptions"), star.table("quarantine_rows"), star.table("current_decisions")
     ),
-    "run_status": lambda star: with_recency(star.table(RUN_LOG), "hours_since_last_run"),
+    "run_status": lambda star: runs.with_recency(star.table(runs.RUN_LOG), "hours_since_last_run"),
+    "build_run_status": lambda star: runs.with_recency(
+        runs.build_attempts(star.table(runs.BUILD_STEPS)), "hours_since_last_run", key="run_id, attempt"
+    ),
+    "ingestion_run_status": lambda star: runs.ingestion_outcomes(star.table(INGESTION_STEPS)),
 }
 
 REPORTS = VIEWS | {

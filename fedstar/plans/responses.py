@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fedstar.concurrency import together
+from fedstar.config import Settings
 from fedstar.functions.literals import first_that_holds, literal
 from fedstar.operators.joins import balanced_join, fan_outs
 from fedstar.plans.identity.resolution import Identities
@@ -81,6 +82,13 @@ def _rules_of(codes: tuple[str, ...]) -> list[Rule]:
     return [known[code] for code in codes]
 
 
+def response_key(settings: Settings) -> str:
+    """SQL for what identifies a response in every run: its row number, or else its file, sheet and row number."""
+    if settings.one_response_register:
+        return "source_row_number"
+    return "to_json(array(source_file, source_sheet, string(source_row_number)))"
+
+
 def classify_responses(staged: DataFrame, identities: Identities) -> DataFrame:
     """Every staged response with its identities and its `reject_rule`, which is null if it is accepted.
 
@@ -96,7 +104,14 @@ def classify_responses(staged: DataFrame, identities: Identities) -> DataFrame:
     }
     regions = identities.listed_regions()
     tables = organisations, places, regions.toDF("region_as_typed", "exact"), regions.toDF("region_stripped", "near")
-    rows = staged.selectExpr("source_row_number AS response_key", "*", *(f"{sql} AS {key}" for key, sql in keys.items()))
+    rows = staged.selectExpr(
+        f"{response_key(identities.settings)} AS response_key",
+        "*",
+        "sub_category AS disaster_sub_category",
+        "disasters_category AS disaster_category",
+        "funding AS funding_name",
+        *(f"{sql} AS {key}" for key, sql in keys.items()),
+    )
     for key, table, fan_out in zip(keys, tables, fan_outs(rows, ([key] for key in keys)), strict=True):
         rows = balanced_join(rows, table, [key], fan_out=fan_out)
     placed = rows.selectExpr(f"* EXCEPT ({', '.join(keys)}, exact, near)", "coalesce(exact, near) AS observed_region_code")

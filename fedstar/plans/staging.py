@@ -34,7 +34,7 @@ def stage(table: str, raw: DataFrame, *columns: str, keep_raw_as: str | None = N
     An entity code is also split into acronym and number. If `columns` are named only they are returned.
     `keep_raw_as` names an extra struct column that holds the row as it was delivered.
     """
-    staged = {name: name for name in schemas.LINEAGE_COLUMNS}
+    staged = {name: name for name in raw.columns if name not in schemas.RAW_CELLS[table]}
     is_wide = len(schemas.RAW_CELLS[table]) > _CELLS_PER_METHOD
     for cell, kind in schemas.RAW_CELLS[table].items():
         typed = _TYPING[kind](cell)

@@ -1,9 +1,11 @@
 """What is remembered between runs for data stewards: the history of findings, the quarantine and the queues."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fedstar.config import Run
+from fedstar.config import Run, Settings
 from fedstar.functions.cells import match_key
 from fedstar.functions.literals import literal, recode
 from fedstar.operators.grouping import first_per_key, summarise
@@ -12,11 +14,15 @@ from fedstar.plans import staging
 from fedstar.plans.exceptions import FINDING_COLUMNS
 from fedstar.plans.identity.decisions import COUNTRY_DECISION, HOME_DECISION
 from fedstar.plans.identity.resolution import Identities
-from fedstar.plans.responses import classify_responses
+from fedstar.plans.responses import classify_responses, response_key
 
 # The decision that settles each kind of finding; other findings are fixed in the source.
 DECISION_FOR = {"MA-02": HOME_DECISION, "CO-05": COUNTRY_DECISION}
 
+_SOURCE_TABLE = literal(staging.RESPONSES.table.upper())
+_SOURCE_ROW = ("source_file", "source_sheet", "source_row_number")
+_QUARANTINE_ID = f"md5(to_json(struct({_SOURCE_TABLE} AS source_table, {', '.join(_SOURCE_ROW)}))) AS quarantine_id"
+
 
 def history_updates(found: DataFrame, history: DataFrame | None, run: Run) -> DataFrame:
     """This run's findings as history rows: one per fingerprint, keeping when it was first detected.
@@ -41,26 +47,46 @@ def history_updates(found: DataFrame, history: DataFrame | None, run: Run) -> Da
 
 
 def screen_responses(raw: DataFrame, identities: Identities) -> DataFrame:
-    """Classified responses that still carry the row as it was delivered, in the struct `delivered`."""
-    return classify_responses(staging.stage("raw_humanitarian_er", raw, keep_raw_as="delivered"), identities)
+    """Classified responses. The rejected ones still carry the row as it was delivered, in the struct `delivered`."""
+    classified = classify_responses(staging.stage("raw_humanitarian_er", raw, keep_raw_as="delivered"), identities)
+    return classified.withColumn("delivered", F.expr("IF(reject_rule IS NULL, NULL, delivered)"))
 
 
 def new_quarantine_rows(screened: DataFrame, stored: DataFrame | None, run: Run) -> DataFrame:
     """A snapshot of each rejected response that is not in quarantine yet. Released rows are never removed."""
-    source_table = literal(staging.RESPONSES.table.upper())
     as_json = "to_json(delivered, map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
-    rejected = screened.where("reject_rule IS NOT NULL")
-    if stored is not None:
-        rejected = rejected.join(broadcast_if_small(stored.select("source_row_number")), "source_row_number", "anti")
-    return rejected.selectExpr(
-        f"md5(concat({source_table}, '|', source_row_number)) AS quarantine_id",
+    snapshots = screened.where("reject_rule IS NOT NULL").selectExpr(
+        _QUARANTINE_ID,
         "reject_cause AS exception_key",
-        f"{source_table} AS source_table",
+        f"{_SOURCE_TABLE} AS source_table",
         "source_row_number",
         "load_batch_id",
         f"{as_json} AS row_data",
         f"{literal(run.at)} AS quarantined_at",
     )
+    if stored is None:
+        return snapshots
+    return snapshots.join(broadcast_if_small(stored.select("quarantine_id")), "quarantine_id", "left_anti")
+
+
+def trace_responses(raw: DataFrame, table: Callable[[str], DataFrame], settings: Settings) -> DataFrame:
+    """Each delivered response with what the stored tables hold of it: its measures if loaded, and any quarantine."""
+
+    def services(fact: str, total: str) -> DataFrame:
+        return summarise(table(fact), ["response_key"], **{total: "sum(CAST(service_count AS DECIMAL(38, 0)))"})
+
+    traced = raw.selectExpr(*_SOURCE_ROW, f"{response_key(settings)} AS response_key", _QUARANTINE_ID)
+    for part in (
+        table("fact_response").selectExpr("response_key", "true AS is_loaded", "grant_usd"),
+        table("rejected_responses").select("response_key", "reject_rule"),
+        services("fact_response_service", "service_total"),
+        services("fact_response_gender", "gender_total"),
+        table("quarantine_rows").select("quarantine_id", "quarantined_at"),
+    ):
+        traced = traced.join(broadcast_if_small(part), part.columns[0], "left")
+    return traced.fillna(False, "is_loaded").select(
+        *_SOURCE_ROW, "is_loaded", "reject_rule", "grant_usd", "service_total", "gender_total", "quarantined_at"
+    )
 
 
 def _open_findings(history: DataFrame, run: Run | None) -> DataFrame:

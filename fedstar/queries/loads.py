@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fedstar.concurrency import together
-from fedstar.config import Run
+from fedstar.config import DEFAULT_SETTINGS, Run, Settings
 from fedstar.plans.identity.resolution import Identities
 from fedstar.plans.load import Load
 from fedstar.sources.extracts import Extracts
@@ -24,9 +24,11 @@ def empty_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, new_folder(spark))
 
 
-def identities(spark: SparkSession, data_dir: str, before: datetime | None = None) -> Identities:
+def identities(
+    spark: SparkSession, data_dir: str, before: datetime | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> Identities:
     """The identities in the folder's extracts."""
-    return Identities(Extracts(spark, data_dir, before))
+    return Identities(Extracts(spark, data_dir, before), settings)
 
 
 def first_load(spark: SparkSession, data_dir: str) -> Load:
@@ -44,14 +46,15 @@ def two_runs(
     data_dir: str,
     commit: Callable[[Load], TableStore],
     needs: Sequence[Callable[[Identities], DataFrame]] = (Identities.canonical_regions, Identities.aliases),
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> tuple[TableStore, TableStore]:
     """A store after the earlier run, which sees only what had arrived by its time, and after the latest.
 
     Identities do not depend on stored state, so those that the latest run `needs` are resolved while the
     earlier one is still writing.
     """
-    earlier = Load(identities(spark, data_dir, EARLIER_RUN.at), EARLIER_RUN, empty_store(spark))
-    latest = identities(spark, data_dir)
+    earlier = Load(identities(spark, data_dir, EARLIER_RUN.at, settings), EARLIER_RUN, empty_store(spark))
+    latest = identities(spark, data_dir, settings=settings)
     first, *_ = together(spark, partial(commit, earlier), *(partial(need, latest) for need in needs))
     return first, commit(Load(latest, LATEST_RUN, TableStore.open(spark, first.root)))
 

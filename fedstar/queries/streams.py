@@ -3,24 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fedstar.queries.loads import identities
+from fedstar.sources.arrivals import read_feed
 from fedstar.sources.scratch import new_folder
 from fedstar.sources.store import TableStore
 from fedstar.streaming import registry, screening, totals
-from fedstar.streaming.feeds import catch_up, read_feed
+from fedstar.streaming.feeds import catch_up
 
 
 def stream_budget_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running budget totals per organisation, year and expense category."""
     folder = new_folder(spark)
     catch_up(totals.budget_totals(read_feed(spark, data_dir, "raw_budget_expense"), folder))
-    return TableStore.open(spark, folder).read(totals.BUDGET_TOTALS)
+    return totals.stored_budget_totals(TableStore.open(spark, folder))
 
 
 def stream_load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health feed's rows, unusable values and late reports per day of loading."""
     folder = new_folder(spark)
     catch_up(totals.load_activity(read_feed(spark, data_dir, "raw_dhis_values"), folder))
-    return TableStore.open(spark, folder).read(totals.LOAD_ACTIVITY)
+    return totals.stored_load_activity(TableStore.open(spark, folder))
 
 
 def stream_response_screening(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,19 @@
-"""Loading deliveries into stored input tables."""
+"""Ingesting CSV deliveries into the input tables, with a log of what became of every file."""
+
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from fedstar.sources.schemas import LINEAGE_COLUMNS, RAW_CELLS, SCHEMAS
+from fedstar.concurrency import together
+from fedstar.config import utc_now
+from fedstar.functions.literals import literal, literal_rows, text_array
+from fedstar.operators.grouping import summarise, union_all
+from fedstar.operators.joins import broadcast_if_small, lookup
+from fedstar.sources.arrivals import REPLACED_BY, current_rows, deliver
+from fedstar.sources.schemas import LINEAGE_COLUMNS, SCHEMAS
+from fedstar.sources.scratch import pin, temporary_pins
 from fedstar.sources.store import TableStore
 
 # RFC 4180 with a header line. Cells keep their padding, and times their microseconds.
@@ -16,33 +27,81 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-_REPLACED_BY = dict.fromkeys(RAW_CELLS, "source_file") | {"resolution_decisions": "decision_id", "run_steps": "run_id"}
+# The input folder's log: the columns of `run_steps`, and the `row_count` of each step.
+INGESTION_STEPS = "ingestion_steps"
+# The step that closes the delivery of a table and counts the rows it then holds.
+TABLE_COUNT_STEP = "count_stored_rows"
 
 
-def read_csv(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
-    """Read CSV files under a table's declared schema. Empty business cells become null; the rest is kept.
+def ingest_csv(spark: SparkSession, folder: str, paths: Mapping[str, str], run_id: str, multiline: bool = True) -> DataFrame:
+    """Deliver the CSV files under each table's path to an input folder. Returns the steps that were logged.
 
-    A wrong header or a malformed line fails the read rather than shifting cells. Files whose cells may
-    hold line breaks are read by one task each; pass `multiline=False` to let Spark split large ones.
+    A file with a wrong header or a malformed line is refused whole, and the others still load. A hand-kept list is
+    replaced only if all its files are sound. Files whose cells may hold line breaks are read by one task each;
+    pass `multiline=False` to let Spark split large ones.
     """
-    reader = spark.read.schema(SCHEMAS[table]).options(**CSV_DIALECT)
-    rows = reader.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    cells = {name: f"coalesce({name}, '')" if name in LINEAGE_COLUMNS else f"nullif({name}, '')" for name in texts}
-    return rows.selectExpr(*(f"{cells.get(name, name)} AS {name}" for name in rows.columns))
 
+    def logged(table: str, path: str) -> tuple[DataFrame, Exception | None]:
+        started, failure = utc_now(), None
+        try:
+            outcomes = _ingest_table(spark, folder, table, path, multiline)
+        except Exception as error:
+            outcomes, failure = _outcome(spark, path, "error", str(error), None), error
+        stamps = {"run_id": run_id, "run_kind": "INGEST", "started_at": started, "completed_at": utc_now(), "target_name": table}
+        stamped = outcomes.selectExpr("*", *(f"{literal(value)} AS {name}" for name, value in stamps.items()))
+        return stamped.select(*SCHEMAS["run_steps"].names, "row_count"), failure
 
-def deliver(store: TableStore, table: str, rows: DataFrame) -> TableStore:
-    """Commit a delivery. Doing so twice gives the same table as doing it once.
+    results = together(spark, *(partial(logged, *delivery) for delivery in paths.items()))
+    steps, log = union_all(steps for steps, _ in results), TableStore.open(spark, folder)
+    log.commit(log.append(INGESTION_STEPS, steps))
+    for _, failure in results:
+        if failure:
+            raise failure
+    return steps
+
+
+def _ingest_table(spark: SparkSession, folder: str, table: str, path: str, multiline: bool) -> DataFrame:
+    with temporary_pins(spark) as hold:
+        rows = hold(_read_rows(spark, path, table, multiline))
+        counts = summarise(rows, ["_file"], row_count="count(*)", malformed="count(_malformed)")
+        files = _header_faults(spark, path, table).join(broadcast_if_small(counts), "_file", "left")
+        fault = "coalesce(fault, IF(malformed > 0, malformed || ' lines are malformed.', NULL))"
+        files = pin(files.selectExpr("_file", f"{fault} AS fault", "coalesce(row_count, 0) AS row_count"))
+        sound, faulty = files.selectExpr("count_if(fault IS NULL)", "count(fault)").first()
+        is_loaded = sound > 0 and (table in REPLACED_BY or not faulty)
+        if is_loaded:
+            refused = files.where("fault IS NOT NULL")
+            deliver(folder, table, lookup(rows, refused, ["_file"], "left_anti") if faulty else rows)
+    status = f"IF(fault IS NULL, '{'success' if is_loaded else 'skipped'}', 'error')"
+    stored = current_rows(spark, folder, table, missing_ok=True).count()
+    closing = _outcome(spark, TABLE_COUNT_STEP, "pass", None, stored)
+    return closing.union(files.selectExpr("_file", status, "fault", "row_count"))
 
-    Each source file, decision or logged run that has a row in the delivery is replaced whole, and the others
-    are left alone. The hand-kept lists are replaced altogether.
-    """
-    if table in _REPLACED_BY:
-        return store.commit(store.upsert(table, rows, [_REPLACED_BY[table]]))
-    return store.commit(store.replace(table, rows))
 
+def _outcome(spark: SparkSession, *values: str | int | None) -> DataFrame:
+    return literal_rows(spark, [values], step_name="STRING", status="STRING", error_message="STRING", row_count="BIGINT")
 
-def ingest_csv(store: TableStore, table: str, path: str, multiline: bool = True) -> TableStore:
-    """Deliver the CSV files under `path` to a stored input table."""
-    return deliver(store, table, read_csv(store.spark, path, table, multiline))
+
+def _header_faults(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Each `_file` with the `fault` of its header, which is null if it names the declared columns in order."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    numbered = lines.selectExpr("_metadata.file_path AS _file", "value", "monotonically_increasing_id() AS place")
+    declared = text_array(SCHEMAS[table].names)
+    names = """split(lower(replace(min_by(value, place), '"')), ',')"""
+    return summarise(numbered, ["_file"], names=names).selectExpr(
+        "_file",
+        f"""CASE WHEN size(array_except({declared}, names)) > 0
+                     THEN 'The header lacks ' || array_join(array_except({declared}, names), ', ') || '.'
+                 WHEN names != {declared} THEN 'The header has further columns or another order.' END AS fault""",
+    )
+
+
+def _read_rows(spark: SparkSession, path: str, table: str, multiline: bool) -> DataFrame:
+    """Rows under the declared schema, with their `_file`. Empty business cells become null; the rest is kept."""
+    reader = spark.read.schema(StructType([*SCHEMAS[table], StructField("_malformed", StringType())]))
+    rows = reader.options(**CSV_DIALECT).csv(
+        path, multiLine=multiline, columnNameOfCorruptRecord="_malformed", recursiveFileLookup=True
+    )
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    cells = {name: f"coalesce({name}, '')" if name in LINEAGE_COLUMNS else f"nullif({name}, '')" for name in texts}
+    return rows.selectExpr(*(f"{cells.get(name, name)} AS {name}" for name in rows.columns), "_metadata.file_path AS _file")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from fedstar.concurrency import once
 from fedstar.functions.literals import literal
+from fedstar.sources.arrivals import current_rows
+from fedstar.sources.csv_files import INGESTION_STEPS
 from fedstar.sources.schemas import RAW_CELLS, SCHEMAS
-from fedstar.sources.scratch import hadoop_path
 from fedstar.sources.store import TableStore
 
 _BLOCK_ENTRIES = 5000
@@ -38,23 +39,17 @@ class CuratedLists:
 
 
 class Extracts:
-    """The inputs under one folder, optionally as they stood before some moment.
-
-    A table is read from the folder's store if it was ingested there, else from `<table>.parquet`.
-    """
+    """The inputs under one folder, optionally as they stood before some moment. See `arrivals`."""
 
     def __init__(self, spark: SparkSession, folder: str, before: datetime | None = None):
         self.spark = spark
         self.folder = folder
         self.before = before
-        self._ingested = TableStore.open(spark, folder)
 
     @once
     def read(self, table: str) -> DataFrame:
         """One input table under its declared schema."""
-        rows = self._ingested.get(table)
-        if rows is None:
-            rows = self._read_files(table)
+        rows = current_rows(self.spark, self.folder, table, missing_ok=table in _SIDE_TABLES)
         if self.before and table in _ARRIVAL_COLUMN:
             return rows.where(f"{_ARRIVAL_COLUMN[table]} < {literal(self.before)}")
         return rows
@@ -64,10 +59,9 @@ class Extracts:
         """The curated lists."""
         return CuratedLists(self.read("ref_lists"))
 
-    def _read_files(self, table: str) -> DataFrame:
-        path = f"{self.folder}/{table}.parquet"
-        if table in _SIDE_TABLES:
-            files, located = hadoop_path(self.spark, path)
-            if not files.exists(located):
-                return self.spark.createDataFrame([], SCHEMAS[table])
-        return self.spark.read.schema(SCHEMAS[table]).parquet(path)
+    def ingestion_steps(self) -> DataFrame:
+        """The log of the ingestions into this folder; empty if there has been none."""
+        logged = TableStore.open(self.spark, self.folder).get(INGESTION_STEPS)
+        if logged is None:
+            return self.spark.createDataFrame([], SCHEMAS["run_steps"]).limit(0).selectExpr("*", "0L AS row_count")
+        return logged

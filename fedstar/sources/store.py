@@ -7,23 +7,32 @@ or removed. One job at a time may write to a store.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fedstar.operators.joins import balanced_join, sized
+from fedstar.operators.joins import broadcast_if_small
 from fedstar.sources.scratch import hadoop_path, write_parquet
 
+Fold = Callable[[DataFrame], DataFrame]
+
+_UNMERGED_FOLDERS = 4
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema, and the folders or files under its own folder that hold its rows."""
+    """A table's schema, and the folders that hold its rows, oldest first. With `keys`, later rows replace earlier."""
 
     name: str
     schema: dict
     paths: list[str]
+    keys: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -71,34 +80,29 @@ class TableStore:
         write_parquet(rows, f"{self.root}/{name}/{folder}", partition_by)
         return StoredTable(name, rows.schema.toNullable().jsonValue(), [folder])
 
-    def append(self, name: str, rows: DataFrame) -> StoredTable:
-        """The table with these rows added. Stored rows are not rewritten."""
-        self._check_columns(name, rows)
-        added = self.replace(name, rows)
-        earlier = self.tables[name].paths if name in self.tables else []
-        return StoredTable(name, added.schema, earlier + added.paths)
+    def append(self, name: str, rows: DataFrame, fold: Fold = _unchanged) -> StoredTable:
+        """The table with these rows added. `fold` may condense the rows of its newest folders when they are merged."""
+        return self._add(name, rows, [], fold)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> StoredTable:
-        """The table with these rows in place of all stored rows that have one of their keys.
+        """The table with these rows in place of the stored ones that have the same key. Null keys match each other."""
+        return self._add(name, rows, list(keys), _unchanged)
+
+    def _add(self, name: str, rows: DataFrame, keys: list[str], fold: Fold) -> StoredTable:
+        """Write just the new rows, then merge the newest folders unless the one before is over twice their size.
 
-        Null keys match each other. Only the Parquet files that hold such a key are rewritten.
+        A table thus has a logarithmic number of folders, and a row is rewritten a logarithmic number of times.
         """
         self._check_columns(name, rows)
         added = self.replace(name, rows)
-        if name not in self.tables:
-            return added
-        key = f"struct({', '.join(keys)}) AS _key"
-        arriving = sized(self.scan(added).selectExpr(key).distinct())
-        stored = self.read(name)
-        located = stored.selectExpr(key, "_metadata.file_path")
-        hit = balanced_join(located, arriving, ["_key"], "left_semi").select("file_path").distinct()
-        stale = {_folder_and_file(row.file_path) for row in hit.collect()}
-        if not stale:
-            return StoredTable(name, added.schema, self.tables[name].paths + added.paths)
-        affected = self.scan(StoredTable(name, added.schema, sorted(stale))).selectExpr("*", key)
-        survivors = self.replace(name, balanced_join(affected, arriving, ["_key"], "left_anti").drop("_key"))
-        untouched = sorted(set(map(_folder_and_file, stored.inputFiles())) - stale)
-        return StoredTable(name, added.schema, untouched + survivors.paths + added.paths)
+        kept, merged = list(self.tables[name].paths) if name in self.tables else [], added.paths
+        if len(kept) >= _UNMERGED_FOLDERS:
+            size = self._bytes(name, merged[0])
+            while kept and (older := self._bytes(name, kept[-1])) <= 2 * size:
+                merged, size = [kept.pop(), *merged], size + older
+        if len(merged) > 1:
+            merged = self.replace(name, fold(self.scan(StoredTable(name, added.schema, merged, keys)))).paths
+        return StoredTable(name, added.schema, kept + merged, keys)
 
     def commit(self, *changed: StoredTable, batch_id: int | None = None) -> "TableStore":
         """Publish the changed tables in one step and return the new version."""
@@ -119,15 +123,25 @@ class TableStore:
     def scan(self, table: StoredTable) -> DataFrame:
         """The rows of a table that has been written, whether or not it is committed yet."""
         schema = StructType.fromJson(table.schema)
-        paths = [f"{self.root}/{table.name}/{path}" for path in table.paths]
-        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
+
+        def read(*folders: str) -> DataFrame:
+            paths = (f"{self.root}/{table.name}/{folder}" for folder in folders)
+            return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
+
+        if not table.keys:
+            return read(*table.paths)
+        key, rows = f"struct({', '.join(table.keys)}) AS _key", read(table.paths[-1])
+        for n, folder in enumerate(table.paths[:-1], 1):
+            replaced = broadcast_if_small(read(*table.paths[n:]).selectExpr(key))
+            rows = rows.union(read(folder).selectExpr(key, "*").join(replaced, "_key", "left_anti").drop("_key"))
+        return rows
+
+    def _bytes(self, name: str, folder: str) -> int:
+        files, path = hadoop_path(self.spark, f"{self.root}/{name}/{folder}")
+        return files.getContentSummary(path).getLength()
 
     def _check_columns(self, name: str, rows: DataFrame) -> None:
         if name in self.tables:
             stored = StructType.fromJson(self.tables[name].schema).simpleString()
             if stored != rows.schema.simpleString():
                 raise ValueError(f"{name} holds {stored}, not {rows.schema.simpleString()}.")
-
-
-def _folder_and_file(uri: str) -> str:
-    return "/".join(uri.split("/")[-2:])

@@ -1,22 +1,18 @@
-"""Reading a raw table as a stream, and storing each micro-batch exactly once."""
+"""Storing each micro-batch of an input table exactly once.
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+The jobs take the stream of `sources.arrivals.read_feed`. A batch only adds what it brings, marked with its source
+file and delivery. Readers leave out what a later delivery has replaced, and the store folds small parts together
+now and then, so neither the order of arrival nor the batch boundaries matter.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from fedstar.operators.grouping import summarise
-from fedstar.sources.schemas import SCHEMAS
 from fedstar.sources.store import StoredTable, TableStore
 
-
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """`<folder>/<table>.parquet` as a stream: one file, or a folder into which files keep arriving."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The braces make the path a pattern, and only a pattern may name a single file.
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+ORIGIN = ("source_file", "delivery")
 
 
 def store_batches(
@@ -27,11 +23,12 @@ def store_batches(
     The batch's id is part of the commit. If the job stops before Spark has noted the batch as done, the
     replay finds that id and changes nothing.
     """
+    last_committed: list[TableStore] = []
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore.open(batch.sparkSession, folder)
+        store = last_committed.pop() if last_committed else TableStore.open(batch.sparkSession, folder)
         if batch_id > store.batch_id:
-            store.commit(*changes(store, batch), batch_id=batch_id)
+            last_committed.append(store.commit(*changes(store, batch), batch_id=batch_id))
         else:
             # A stateful query saves its state only when the batch is read.
             batch.write.format("noop").mode("append").save()
@@ -39,17 +36,6 @@ def store_batches(
     return stream.writeStream.option("checkpointLocation", f"{folder}/_progress").foreachBatch(commit)
 
 
-def merge_with_stored(
-    batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], aggregates: Mapping[str, str]
-) -> DataFrame:
-    """The groups that a batch touches, aggregated over its rows and their stored row. Null keys match."""
-    if stored is not None:
-        key = f"struct({', '.join(keys)}) AS _key"
-        touched = stored.selectExpr("*", key).join(batch.selectExpr(key).distinct(), "_key", "left_semi")
-        batch = batch.unionByName(touched.drop("_key"))
-    return summarise(batch, keys, **aggregates)
-
-
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop. Use `writer.start()` to keep running instead."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -4,56 +4,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from fedstar.config import DEFAULT_SETTINGS, Settings
+from fedstar.operators.grouping import summarise
+from fedstar.operators.joins import broadcast_if_small
 from fedstar.operators.numbering import number_rows
 from fedstar.plans import staging
 from fedstar.plans.dimensions import permanent_number
 from fedstar.plans.identity.organisations import RECORD_ORDER
+from fedstar.sources.arrivals import latest_only
+from fedstar.sources.scratch import temporary_pins
 from fedstar.sources.store import StoredTable, TableStore
-from fedstar.streaming.feeds import merge_with_stored, store_batches
+from fedstar.streaming.feeds import ORIGIN, store_batches
 
-REGISTRY = "organisation_registry"
+NUMBERS = "organisation_numbers"
+RECORDS = "organisation_records"
 
+_MERGES = {"record": "max(record)", "records_seen": "sum(records_seen)"}
 
-def organisation_registry(
-    raw_membership: DataFrame, folder: str, settings: Settings = DEFAULT_SETTINGS
-) -> DataStreamWriter:
+
+def organisation_registry(feed: DataFrame, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataStreamWriter:
     """Give each entity number a permanent number on first arrival, and keep its newest record current.
 
     The stored record keeps the columns by which records are ranked, so a late record for an older year
     never replaces a newer one.
     """
 
+    def newest(records: DataFrame) -> DataFrame:
+        return summarise(records, ["entity_code_num", *ORIGIN], **_MERGES)
+
     def register(store: TableStore, batch: DataFrame) -> list[StoredTable]:
-        return [store.upsert(REGISTRY, _updated_entries(batch, store.get(REGISTRY), settings), ["entity_code_num"])]
+        with temporary_pins(store.spark) as hold:
+            arrived = hold(newest(batch))
+            return [
+                store.append(NUMBERS, _new_numbers(arrived, store.get(NUMBERS), settings)),
+                store.append(RECORDS, arrived, fold=lambda records: newest(latest_only(records))),
+            ]
 
-    records = staging.stage("raw_membership_details", raw_membership)
-    return store_batches(records.where("entity_code_num IS NOT NULL"), folder, register)
+    record = f"struct({', '.join(RECORD_ORDER)}, ma_acronym, affiliate_name) AS record"
+    staged = staging.stage("raw_membership_details", feed)
+    return store_batches(staged.selectExpr("entity_code_num", *ORIGIN, record, "1L AS records_seen"), folder, register)
 
 
-def _updated_entries(records: DataFrame, stored: DataFrame | None, settings: Settings) -> DataFrame:
-    """The registry entries of the entities in a batch."""
-    entries = records.selectExpr(
-        "entity_code_num",
-        "CAST(NULL AS STRING) AS ma_uin",
-        f"struct({', '.join(RECORD_ORDER)}, ma_acronym, affiliate_name) AS record",
-        "1L AS records_seen",
-    )
-    merges = {"ma_uin": "max(ma_uin)", "record": "max(record)", "records_seen": "sum(records_seen)"}
-    merged = merge_with_stored(entries, stored, ["entity_code_num"], merges)
-    # Newcomers have no number yet and so sort first, which gives them the next free ones.
-    numbered = number_rows(merged, ["ma_uin", "entity_code_num"], "turn", 0 if stored is None else stored.count())
-    return numbered.selectExpr(
-        "entity_code_num", f"coalesce(ma_uin, {permanent_number('turn', settings)}) AS ma_uin", "record", "records_seen"
-    )
+def _new_numbers(arrived: DataFrame, numbers: DataFrame | None, settings: Settings) -> DataFrame:
+    """The next free permanent numbers for the entities that have none. Of the stored ones only the keys are read."""
+    entities = arrived.select("entity_code_num").dropna().distinct()
+    if numbers is not None:
+        known = numbers.join(broadcast_if_small(entities), "entity_code_num", "left_semi")
+        entities = entities.join(known, "entity_code_num", "left_anti")
+    numbered = number_rows(entities, ["entity_code_num"], "turn", 0 if numbers is None else numbers.count())
+    return numbered.selectExpr("entity_code_num", f"{permanent_number('turn', settings)} AS ma_uin")
 
 
 def registered_organisations(store: TableStore) -> DataFrame:
-    """The registry, with each organisation's current acronym, name and year."""
-    return store.read(REGISTRY).selectExpr(
+    """The registry, with each organisation's current acronym, name and year. A number outlives withdrawn records."""
+    records = summarise(latest_only(store.read(RECORDS)), ["entity_code_num"], **_MERGES)
+    registered = store.read(NUMBERS).join(records, "entity_code_num", "left")
+    return registered.selectExpr(
         "entity_code_num",
         "ma_uin",
         "record.ma_acronym",
         "record.affiliate_name",
         "record.reporting_year",
-        "records_seen",
+        "coalesce(records_seen, 0) AS records_seen",
     )

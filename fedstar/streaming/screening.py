@@ -9,8 +9,9 @@ from fedstar.functions.measures import money_sum
 from fedstar.operators.grouping import summarise
 from fedstar.plans.identity.resolution import Identities
 from fedstar.plans.stewardship import screen_responses
+from fedstar.sources.arrivals import latest_only
 from fedstar.sources.store import StoredTable, TableStore
-from fedstar.streaming.feeds import store_batches
+from fedstar.streaming.feeds import ORIGIN, store_batches
 
 ACCEPTED = "accepted_responses"
 QUARANTINED = "quarantined_responses"
@@ -36,11 +37,11 @@ def response_screening(raw_responses: DataFrame, identities: Identities, folder:
 
 
 def screening_outcomes(store: TableStore) -> DataFrame:
-    """Responses and their grants per load batch and outcome, read from both tables."""
-    accepted = store.read(ACCEPTED).selectExpr("load_batch_id", "'ACCEPTED' AS outcome", "grant_usd")
-    rejected = store.read(QUARANTINED).selectExpr("load_batch_id", "reject_rule", to_amount("grant_usd"))
+    """Responses and their grants per load batch and outcome, read from both tables. A corrected file counts once."""
+    accepted = store.read(ACCEPTED).selectExpr(*ORIGIN, "load_batch_id", "'ACCEPTED' AS outcome", "grant_usd")
+    rejected = store.read(QUARANTINED).selectExpr(*ORIGIN, "load_batch_id", "reject_rule", to_amount("grant_usd"))
     return summarise(
-        accepted.union(rejected),
+        latest_only(accepted.union(rejected)),
         ["load_batch_id", "outcome"],
         response_count="count(*)",
         grant_usd=money_sum("grant_usd"),

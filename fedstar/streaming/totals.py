@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fedstar.operators.grouping import summarise
 from fedstar.plans import staging
 from fedstar.plans.facts import BUDGET_SUMS
+from fedstar.sources.arrivals import latest_only
 from fedstar.sources.store import StoredTable, TableStore
-from fedstar.streaming.feeds import merge_with_stored, store_batches
+from fedstar.streaming.feeds import ORIGIN, store_batches
 
 BUDGET_TOTALS = "budget_totals"
 LOAD_ACTIVITY = "load_activity"
@@ -15,32 +17,43 @@ LOAD_ACTIVITY = "load_activity"
 # A report is late when it is loaded at least this many calendar years after the year it covers.
 LATE_AFTER_YEARS = 2
 
+_BUDGET_SPLITS = {"raw_budget_expense": "expense_category", "raw_budget_focus_area": "focus_area"}
+_BUDGET_MERGES = BUDGET_SUMS | {"src_line_count": "sum(src_line_count)", "last_load_ts": "max(last_load_ts)"}
+_ACTIVITY_KEYS = ("window_start", "source_sheet")
 
-def budget_totals(raw_lines: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep budget totals per organisation, year and expense category as expense lines arrive.
 
-    These groups grow with the data and never expire, so the stored table is their only state.
+def budget_totals(feed: DataFrame, folder: str, table: str = "raw_budget_expense") -> DataStreamWriter:
+    """Keep totals per organisation, year and expense category (or focus area) as the lines of a budget table arrive.
+
+    These groups grow with the data and never expire, so the stored table is their only state. It keeps each
+    file's share apart, which is what lets a correction withdraw it.
     """
-    keys = ["entity_code_num", "reporting_year", "expense_category"]
-    sums = BUDGET_SUMS | {"src_line_count": "sum(src_line_count)", "last_load_ts": "max(last_load_ts)"}
-    lines = staging.stage("raw_budget_expense", raw_lines).selectExpr(
-        *keys, *BUDGET_SUMS, "1L AS src_line_count", "load_ts AS last_load_ts"
-    )
+    keys = ["entity_code_num", "reporting_year", _BUDGET_SPLITS[table], *ORIGIN]
+    lines = staging.stage(table, feed).selectExpr(*keys, *BUDGET_SUMS, "1L AS src_line_count", "load_ts AS last_load_ts")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return summarise(rows, keys, **_BUDGET_MERGES)
 
     def add_up(store: TableStore, batch: DataFrame) -> list[StoredTable]:
-        return [store.upsert(BUDGET_TOTALS, merge_with_stored(batch, store.get(BUDGET_TOTALS), keys, sums), keys)]
+        return [store.append(BUDGET_TOTALS, summed(batch), fold=lambda shares: summed(latest_only(shares)))]
 
     return store_batches(lines, folder, add_up)
 
 
-def load_activity(raw_values: DataFrame, folder: str) -> DataStreamWriter:
+def stored_budget_totals(store: TableStore) -> DataFrame:
+    """The totals that `budget_totals` has reached. A group whose lines were all withdrawn has no row."""
+    shares = latest_only(store.read(BUDGET_TOTALS)).drop(*ORIGIN)
+    return summarise(shares, [name for name in shares.columns if name not in _BUDGET_MERGES], **_BUDGET_MERGES)
+
+
+def load_activity(feed: DataFrame, folder: str) -> DataStreamWriter:
     """Count the health feed's rows, unusable values and late reports per sheet and day of loading.
 
-    The windows have no watermark. Their state is only one row per day and sheet.
+    The windows have no watermark. Their state is only one row per day, sheet and delivered file.
     """
     windows = (
-        staging.stage("raw_dhis_values", raw_values)
-        .groupBy(F.window("load_ts", "1 day"), "source_sheet")
+        staging.stage("raw_dhis_values", feed)
+        .groupBy(F.window("load_ts", "1 day"), "source_sheet", *ORIGIN)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("metric_value")).alias("unusable_values"),
@@ -50,6 +63,12 @@ def load_activity(raw_values: DataFrame, folder: str) -> DataStreamWriter:
     )
 
     def update(store: TableStore, changed: DataFrame) -> list[StoredTable]:
-        return [store.upsert(LOAD_ACTIVITY, changed, ["window_start", "source_sheet"])]
+        return [store.upsert(LOAD_ACTIVITY, changed, [*_ACTIVITY_KEYS, *ORIGIN])]
 
     return store_batches(windows, folder, update).outputMode("update")
+
+
+def stored_load_activity(store: TableStore) -> DataFrame:
+    """The counts that `load_activity` has reached."""
+    counts = {name: f"sum({name})" for name in ("row_count", "unusable_values", "late_rows")}
+    return summarise(latest_only(store.read(LOAD_ACTIVITY)), _ACTIVITY_KEYS, **counts)

@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results with plain, slow statements of them."""
 
+import csv
 import io
 import math
 import re
@@ -37,6 +38,15 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_csv(path: Path, table: str, rows: list[dict], line_end: str = "\n") -> str:
+    """Write rows of an input table as a delivery would hold them."""
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, SCHEMAS[table].names, lineterminator=line_end)
+        writer.writeheader()
+        writer.writerows(rows)
+    return str(path)
+
+
 def frame(spark, **columns: list) -> DataFrame:
     """A DataFrame from lists of values."""
     return spark.createDataFrame(pa.table(columns))

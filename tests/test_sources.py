@@ -1,4 +1,3 @@
-import csv
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,12 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from fedstar import Extracts, TableStore
+from fedstar import Extracts, TableStore, cli
 from fedstar.plans.budget_checks import spending_by_delivery
+from fedstar.plans.runs import ingestion_outcomes
 from fedstar.sources import scratch
-from fedstar.sources.csv_files import ingest_csv, read_csv
-from fedstar.sources.schemas import SCHEMAS
-from tests.support import LATE, bag, by_key, frame
+from fedstar.sources.csv_files import ingest_csv
+from tests.support import LATE, bag, by_key, frame, write_csv
 
 
 @pytest.fixture
@@ -19,12 +18,16 @@ def store(spark, tmp_path):
     return TableStore.open(spark, str(tmp_path / "a store"))
 
 
-def write_csv(path: Path, table: str, rows: list[dict], line_end: str = "\n") -> str:
-    with path.open("w", newline="", encoding="utf-8") as file:
-        writer = csv.DictWriter(file, SCHEMAS[table].names, lineterminator=line_end)
-        writer.writeheader()
-        writer.writerows(rows)
-    return str(path)
+@pytest.fixture
+def ingest(spark, tmp_path):
+    """Ingest rows as one CSV file, and return the table as it then stands."""
+
+    def load(table: str, rows: list[dict], line_end: str = "\n"):
+        folder = str(tmp_path / "an input")
+        ingest_csv(spark, folder, {table: write_csv(tmp_path / "in.csv", table, rows, line_end)}, "a run")
+        return Extracts(spark, folder).read(table)
+
+    return load
 
 
 def expense_lines(source_file: str, *projects: str) -> list[dict]:
@@ -57,15 +60,30 @@ def test_rows_of_another_shape_are_refused(spark, store):
         store.append("t", frame(spark, n=["one"]))
 
 
-def test_upsert_rewrites_only_files_that_hold_an_arriving_key(spark, store):
+def test_upsert_replaces_rows_without_rewriting_any_file(spark, store):
     store = store.commit(store.replace("t", frame(spark, key=["a", None, "b"], n=[1, 2, 3]).coalesce(1)))
-    touched = set(store.read("t").inputFiles())
     store = store.commit(store.append("t", frame(spark, key=["c"], n=[4])))
-    untouched = set(store.read("t").inputFiles()) - touched
+    untouched = set(store.read("t").inputFiles())
 
     store = store.commit(store.upsert("t", frame(spark, key=["a", None, "d"], n=[5, 6, 7]), ["key"]))
     assert by_key(store.read("t"), "key", "n") == {"a": 5, None: 6, "b": 3, "c": 4, "d": 7}
-    assert untouched < set(store.read("t").inputFiles()) and touched.isdisjoint(store.read("t").inputFiles())
+    assert untouched < set(store.read("t").inputFiles())
+
+
+def test_small_batches_cost_what_they_bring_and_leave_few_folders(spark, store):
+    def written_bytes() -> int:
+        return sum(path.stat().st_size for path in Path(store.root, "t").rglob("*.parquet"))
+
+    store = store.commit(store.replace("t", spark.range(400_000).selectExpr("id", "xxhash64(id) AS n")))
+    table_bytes = written_bytes()
+    for batch in range(20):
+        rows = spark.range(batch % 7, 400_000, 4000, 1).selectExpr("id", f"{batch}L AS n")
+        store = store.commit(store.upsert("t", rows, ["id"]))
+        assert len(store.tables["t"].paths) <= 6
+    assert written_bytes() - table_bytes < table_bytes / 20
+    changed = store.read("t").where("n != xxhash64(id)").groupBy("n").count()
+    assert by_key(changed, "n", "count") == dict.fromkeys(range(13, 20), 100)
+    assert store.read("t").count() == 400_000
 
 
 def test_a_partitioned_table_keeps_its_column_order_even_when_empty(spark, store):
@@ -75,25 +93,22 @@ def test_a_partitioned_table_keeps_its_column_order_even_when_empty(spark, store
     assert store.read("none").dtypes == rows.dtypes and store.read("none").isEmpty()
 
 
-def test_csv_cells_arrive_exactly_as_written(store, tmp_path):
+def test_csv_cells_arrive_exactly_as_written(ingest):
     # Made-up cells that try to confuse a CSV reader.
     cells = [" pad ", 'a "quote", a comma', '"', "two\nlines", "cr\r\nlf\r", "tab\t", "back\\", '\\"', "NaN", "é𝄞", "#"]
     lines = expense_lines("f", *cells, "", "null", 'nul\0"', "x" * 50_000)
-    stored = ingest_csv(store, "raw_budget_expense", write_csv(tmp_path / "in.csv", "raw_budget_expense", lines))
     loaded_at = datetime(2026, 1, 5, 2, 30, 0, 1)
-    assert by_key(stored.read("raw_budget_expense"), "source_row_number", "project_name", "load_ts") == {
+    assert by_key(ingest("raw_budget_expense", lines), "source_row_number", "project_name", "load_ts") == {
         line["source_row_number"]: (line["project_name"] or None, loaded_at) for line in lines
     }
 
 
-def test_a_delivery_replaces_its_files_only_and_can_be_repeated(spark, store, tmp_path):
+def test_a_delivery_replaces_its_files_only_and_can_be_repeated(ingest):
     table = "raw_budget_expense"
     both_files = expense_lines("a", "old", "older") + expense_lines("A", "kept", "kept")
-    first = write_csv(tmp_path / "1.csv", table, both_files)
-    second = write_csv(tmp_path / "2.csv", table, expense_lines("a", "new"), line_end="\r\n")
-    for delivery in (first, second, second):
-        store = ingest_csv(store, table, delivery)
-    loaded = Extracts(spark, store.root).read(table).select("source_file", "project_name", "actual_amount")
+    ingest(table, both_files)
+    for _ in range(2):
+        loaded = ingest(table, expense_lines("a", "new"), "\r\n").select("source_file", "project_name", "actual_amount")
     assert bag(loaded) == bag([("a", "new", None), ("A", "kept", None), ("A", "kept", None)])
 
 
@@ -105,27 +120,58 @@ def test_control_totals_count_every_line_of_each_file(small_load):
     }
 
 
-def test_curated_lists_are_typed_and_replaced_whole(store, tmp_path):
+def test_curated_lists_are_typed_and_replaced_whole(ingest):
     old = [{"list_name": "region", "entry_key": "OLD"}]
     flags = {"All": True, "Pill": False, "Other": None}
     new = [{"list_name": "method", "entry_key": key, "is_total_rollup": flag} for key, flag in flags.items()]
-    for version in (old, new):
-        store = ingest_csv(store, "ref_lists", write_csv(tmp_path / "lists.csv", "ref_lists", version))
-    assert by_key(store.read("ref_lists"), "entry_key", "is_total_rollup") == flags
+    ingest("ref_lists", old)
+    assert by_key(ingest("ref_lists", new), "entry_key", "is_total_rollup") == flags
 
 
-def test_new_decisions_join_the_stored_ones_and_can_withdraw_them(store, tmp_path):
+def test_new_decisions_join_the_stored_ones_and_can_withdraw_them(ingest):
     table = "resolution_decisions"
     for flags in ({"d1": True, "d2": True}, {"d2": False, "d3": True}):
         decisions = [{"decision_id": name, "is_active": flag} for name, flag in flags.items()]
-        store = ingest_csv(store, table, write_csv(tmp_path / "decisions.csv", table, decisions))
-    assert by_key(store.read(table), "decision_id", "is_active") == {"d1": True, "d2": False, "d3": True}
+        stored = ingest(table, decisions)
+    assert by_key(stored, "decision_id", "is_active") == {"d1": True, "d2": False, "d3": True}
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_faulty_files_are_refused_whole_and_every_outcome_is_logged(spark, tmp_path, multiline):
+    table, files, folder = "raw_budget_expense", tmp_path / "files", str(tmp_path / "input")
+    files.mkdir()
+    ingest_csv(spark, folder, {table: str(files)}, "empty", multiline)
+    write_csv(files / "sound.csv", table, expense_lines("sound", "p", "p"))
+    write_csv(files / "no rows.csv", table, [])
+    write_csv(files / "of another table.csv", "raw_total_income", [{"source_file": "sound"}])
+    write_csv(files / "bad time.csv", table, [*expense_lines("bad", "p"), {"source_file": "bad", "load_ts": "noon"}])
+    steps = ingest_csv(spark, folder, {table: str(files)}, "mixed", multiline)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        ingest_csv(spark, folder, {table: str(tmp_path / "nowhere")}, "lost", multiline)
+
+    assert bag(Extracts(spark, folder).read(table).select("source_file")) == bag([("sound",)] * 2)
+    assert {row.error_message for row in steps.where("status = 'error'").collect()} == {
+        "The header lacks project_name, expense_category, budget_amount, actual_amount.",
+        "1 lines are malformed.",
+    }
+    outcomes = ingestion_outcomes(Extracts(spark, folder).ingestion_steps())
+    counts = ("files_processed", "files_failed", "rows_loaded", "rows_stored")
+    assert by_key(outcomes, "load_batch_id", *counts, "status", "is_most_recent_run") == {
+        "empty": (0, 0, 0, 0, "SUCCESS", False),
+        "mixed": (2, 2, 2, 2, "FAILED", False),
+        "lost": (0, 1, 0, None, "FAILED", True),
+    }
 
 
-def test_a_file_with_another_tables_header_fails(spark, tmp_path):
-    path = write_csv(tmp_path / "in.csv", "raw_budget_expense", expense_lines("f", "p"))
-    with pytest.raises(Exception, match="(?i)header"):
-        read_csv(spark, path, "raw_total_income").collect()
+def test_a_list_with_one_faulty_file_is_not_replaced_at_all(spark, ingest, tmp_path):
+    ingest("ref_lists", [{"list_name": "region", "entry_key": "OLD"}])
+    (files := tmp_path / "lists").mkdir()
+    write_csv(files / "regions.csv", "ref_lists", [{"list_name": "region", "entry_key": "NEW"}])
+    write_csv(files / "methods.csv", "ref_lists", [{"list_name": "method", "entry_key": "Pill", "is_srh": "perhaps"}])
+    args = cli.parse(["ingest", "ref_lists", str(files), "--input", str(tmp_path / "an input")])
+    with pytest.raises(SystemExit, match="1 files were refused"):
+        args.action(spark, args)
+    assert [row.entry_key for row in Extracts(spark, args.input).read("ref_lists").collect()] == ["OLD"]
 
 
 def test_a_cut_off_hides_later_rows_and_undated_decisions(spark, small_dir):

@@ -1,15 +1,20 @@
 """The streaming jobs must give the batch result whatever the order, the batches and the restarts."""
 
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fedstar import TableStore, cli
+from fedstar.operators.grouping import summarise
+from fedstar.queries.loads import first_load
 from fedstar.queries.sql import statement
+from fedstar.sources.arrivals import deliver, read_feed
 from fedstar.streaming import registry, screening, totals
-from fedstar.streaming.feeds import catch_up, read_feed
+from fedstar.streaming.feeds import catch_up
 from tests.small_federation import TABLES
-from tests.support import arrow_table, bag, by_key, run_sql
+from tests.support import LATE, arrow_table, bag, by_key, run_sql, write_csv, write_inputs
 
 
 @pytest.fixture
@@ -24,7 +29,7 @@ def trickle(spark, tmp_path, monkeypatch):
         feed, output = tmp_path / f"{table}.parquet", str(tmp_path / "output")
         feed.mkdir()
 
-        def deliver(part: int) -> TableStore:
+        def arrive(part: int) -> TableStore:
             pq.write_table(rows.take(list(range(part, len(rows), 3))[::-1]), feed / f"{part}.parquet")
             catch_up(job(read_feed(spark, str(tmp_path), table, files_per_batch=1), output))
             return TableStore.open(spark, output)
@@ -33,11 +38,11 @@ def trickle(spark, tmp_path, monkeypatch):
             commit(store, *changed, **options)
             raise OSError("stopped before the batch was noted as done")
 
-        first = deliver(1)
+        first = arrive(1)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(TableStore, "commit", commit_and_stop)
-            deliver(2)
-        return first, deliver(0)
+            arrive(2)
+        return first, arrive(0)
 
     return run
 
@@ -48,12 +53,12 @@ def expected(name: str, folder: str):
 
 def test_budget_totals(trickle, small_dir):
     _, store = trickle("raw_budget_expense", totals.budget_totals)
-    assert bag(store.read(totals.BUDGET_TOTALS)) == expected("stream_budget_totals", small_dir)
+    assert bag(totals.stored_budget_totals(store)) == expected("stream_budget_totals", small_dir)
 
 
 def test_load_activity(trickle, small_dir):
     _, store = trickle("raw_dhis_values", totals.load_activity)
-    assert bag(store.read(totals.LOAD_ACTIVITY)) == expected("stream_load_activity", small_dir)
+    assert bag(totals.stored_load_activity(store)) == expected("stream_load_activity", small_dir)
 
 
 def test_each_response_is_routed_exactly_once(trickle, small_dir, small_load):
@@ -85,4 +90,52 @@ def test_the_command_line_catches_up_with_a_single_file(spark, small_dir, tmp_pa
     args = cli.parse(["stream", "organisation_registry", "--input", small_dir, "--output", str(tmp_path)])
     for _ in range(2):
         args.action(spark, args)
-    assert TableStore.open(spark, str(tmp_path)).read(registry.REGISTRY).selectExpr("sum(records_seen)").first()[0] == 9
+    registered = registry.registered_organisations(TableStore.open(spark, str(tmp_path)))
+    assert registered.selectExpr("sum(records_seen)").first()[0] == 9
+
+
+def test_ingest_build_and_stream_see_the_same_rows(spark, tmp_path):
+    table, folder, output = "raw_budget_expense", write_inputs(tmp_path / "in", **TABLES), str(tmp_path / "live")
+
+    def command(*arguments: str) -> None:
+        args = cli.parse([*arguments, "--input", folder])
+        args.action(spark, args)
+
+    def late_file(**budgets: int) -> str:
+        line = {"source_file": "late", "source_sheet": "S", "load_batch_id": "b", "load_ts": LATE, "year": 2024}
+        lines = [
+            line | {"source_row_number": n, "entity_code": "FPAV (99)", "expense_category": name, "budget_amount": amount}
+            for n, (name, amount) in enumerate(budgets.items())
+        ]
+        return write_csv(tmp_path / "late.csv", table, lines)
+
+    for budgets in ({"Wages": 1000, "Fuel": 7}, {"Wages": 100}, {"Wages": 100}):
+        command("ingest", table, late_file(**budgets))
+        command("stream", "budget_totals", "--output", output, "--files-per-batch", "1")
+    ruling = {"decision_id": "new", "decision_type": "COUNTRY", "raw_key": "Zzzz", "resolved_value": "XBR", "is_active": True}
+    command("ingest", "resolution_decisions", write_csv(tmp_path / "ruling.csv", "resolution_decisions", [ruling]))
+
+    load = first_load(spark, folder)
+    sums = {"budget": "sum(budget_amount)", "lines": "sum(src_line_count)"}
+    streamed = summarise(totals.stored_budget_totals(TableStore.open(spark, output)), ["expense_category"], **sums)
+    expected = [("Commodities", 58, 3), ("commodities", 31, 1), ("Wages", Decimal("101.01"), 2), (None, 100, 2)]
+    built = summarise(load.fact_rows("fact_budget_expense"), ["expense_category_name"], **sums)
+    assert bag(streamed) == bag(built) == bag(expected)
+    countries = by_key(load.identities.countries(), "normalized_key", "iso_alpha3")
+    assert (countries["ZZZZ"], countries["DISPUTED"]) == ("XBR", "XBK")
+
+
+def test_corrections_survive_the_folding_of_small_batches(spark, tmp_path):
+    table, folder, output = "raw_membership_details", str(tmp_path), str(tmp_path / "live")
+    for name, code in [("a", 1), ("b", 2), ("a", 3), ("c", 2), ("b", None), ("d", 4), ("a", 3)]:
+        rows = arrow_table(table, [{"source_file": name, "entity_code": code and f"X ({code})"}])
+        deliver(folder, table, spark.createDataFrame(rows).coalesce(1))
+    catch_up(registry.organisation_registry(read_feed(spark, folder, table, files_per_batch=1), output))
+    store = TableStore.open(spark, output)
+    assert all(len(stored.paths) < 7 for stored in store.tables.values())
+    assert by_key(registry.registered_organisations(store), "entity_code_num", "ma_uin", "records_seen") == {
+        "1": ("MA-0001", 0),
+        "2": ("MA-0002", 1),
+        "3": ("MA-0003", 1),
+        "4": ("MA-0004", 1),
+    }

@@ -1,6 +1,7 @@
 """The stored warehouse across a first run, a run that stops, its restart and a repeat."""
 
 import json
+from collections import Counter
 from functools import partial
 from types import SimpleNamespace
 
@@ -13,10 +14,11 @@ from fedstar.plans import exceptions, stewardship
 from fedstar.plans.dimensions import dimension_of
 from fedstar.plans.facts import FACTS
 from fedstar.plans.load import MODEL_TABLES, LoadMode, load_mode
-from fedstar.plans.reports import health
+from fedstar.plans.reports import finance, health
 from fedstar.plans.reports.index import REPORTS, VIEWS
 from fedstar.plans.reports.metrics import attributes_of, metrics_of
 from fedstar.queries.loads import EARLIER_RUN, LATEST_RUN, REPORT_TIME
+from fedstar.sources import scratch, store
 from tests.support import bag, by_key, plan_of
 
 
@@ -70,6 +72,31 @@ def test_repeating_a_run_changes_nothing(runs):
     }
 
 
+def test_every_attempt_stays_in_the_step_log(runs):
+    attempts = runs.repeated.view("build_run_status")
+    assert by_key(attempts, "struct(run_id, attempt)", "total_steps", "succeeded", "failed_step", "error_message") == {
+        ("run-1", 1): (30, 30, None, None),
+        ("run-2", 1): (30, 29, "load_exceptions", "the disk is full"),
+        ("run-2", 2): (30, 30, None, None),
+        ("run-2", 3): (30, 30, None, None),
+    }
+    assert [row.attempt for row in attempts.where("is_most_recent_run").collect()] == [3]
+
+
+def test_a_build_screens_the_responses_once(spark, small_dir, tmp_path, monkeypatch):
+    """Their other five readers take a few columns each: two sightings, two dimensions and the profile."""
+    readers = []
+
+    def write_parquet(rows, *where, write=scratch.write_parquet):
+        readers.extend(path for path in rows.inputFiles() if path.endswith("raw_humanitarian_er.parquet"))
+        write(rows, *where)
+
+    monkeypatch.setattr(scratch, "write_parquet", write_parquet)
+    monkeypatch.setattr(store, "write_parquet", write_parquet)
+    build(spark, small_dir, str(tmp_path), LATEST_RUN)
+    assert len(readers) == 6
+
+
 def test_stored_identities_never_change(runs):
     kept = [name for name in MODEL_TABLES if load_mode(name) is LoadMode.INSERT_ONLY]
     before, after = contents(runs.first, kept), contents(runs.second, kept)
@@ -157,7 +184,7 @@ def test_every_report_agrees_between_stored_and_unstored(spark, built_at_once, s
     def stored(name):
         return bag(spark.sql(f"SELECT * FROM {name}") if name in VIEWS else built_at_once.view(name))
 
-    names = [name for name in REPORTS if name not in ("run_status", "data_freshness")]
+    names = [name for name in REPORTS if not name.endswith(("run_status", "data_freshness"))]
     unstored = together(spark, *(lambda name=name: bag(REPORTS[name](small_load)) for name in names))
     assert together(spark, *(partial(stored, name) for name in names)) == unstored
     assert spark.sql("SELECT count(hours_since_sync) FROM data_freshness").first()[0] == 17
@@ -176,6 +203,25 @@ def test_a_year_filter_prunes_the_facts_partitions(built_at_once, configured):
     assert "source_file" not in scan.split("ReadSchema")[1]
 
 
+def test_unwanted_members_are_dropped_before_anything_is_summed(built_at_once, small_load, monkeypatch):
+    plans = [plan_of(finance.commodity_execution(built_at_once))]
+    monkeypatch.setattr("fedstar.plans.load.pin", lambda rows: plans.append(plan_of(rows)) or scratch.pin(rows))
+    finance.commodity_execution(small_load)
+    assert len(plans) == 2
+    assert all("LeftSemi" in plan.rpartition("partial_sum")[2] for plan in plans)
+
+
+def test_a_stored_view_spreads_a_hot_country_over_tasks(spark, built_at_once, tmp_path, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    one = built_at_once.table("fact_response").where("response_key = 2").drop("response_key")
+    tables = {name: built_at_once.table(name) for name in ("dim_country", "dim_disaster")}
+    tables["fact_response"] = one.selectExpr("*", "explode(sequence(1, 8000)) AS response_key")
+    empty = store.TableStore(spark, str(tmp_path))
+    durations = Warehouse(empty.commit(*(empty.replace(*table) for table in tables.items()))).view("response_duration")
+    tasks = Counter(row.task for row in durations.selectExpr("*", "spark_partition_id() AS task").collect())
+    assert tasks.total() == 8000 and max(tasks.values()) < 8000 / 3
+
+
 def test_the_command_line_measures_and_reports(spark, built_at_once, tmp_path, capsys):
     warehouse, saved = ["--warehouse", built_at_once.store.root], str(tmp_path / "result")
     where = ["--where", "calendar_year=2024", "calendar_year=2025", "is_youth_related=true"]
