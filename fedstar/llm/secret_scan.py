@@ -40,10 +40,10 @@ RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(?:-----END [A-Z ]{1,40}-----)?"),
-    SecretRule("github", r"\bgh[oprsu]_[A-Za-z0-9]{36,}"),
-    SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
-    SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
+    SecretRule("github", r"(?<!\w)gh[oprsu]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("stripe", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}"),
+    SecretRule("google", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
     SecretRule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*"),
     SecretRule("url_login", r"://[^\s:/@]+:[^\s/@]+@"),
 )
