@@ -19,9 +19,9 @@ def record(**fields: Column) -> Column:
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each value combined with all those before it. The reach doubles in each step, so long arrays stay cheap."""
 
-    def step(partial: Column, power: Column) -> Column:
+    def step(done: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(partial, lambda last, n: F.when(n < reach, last).otherwise(combine(partial[n - reach], last)))
+        return F.transform(done, lambda last, n: F.when(n < reach, last).otherwise(combine(done[n - reach], last)))
 
     return let(values, lambda all_: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(all_) + 1).cast("int")), all_, step))
 

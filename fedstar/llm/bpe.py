@@ -64,8 +64,9 @@ def _digests(data: np.ndarray, chunks: np.ndarray) -> list[bytes]:
 
 def _shared_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int, budget: int) -> dict[bytes, bytes]:
     """The ids of the chunks that most documents share, by digest. Only digests are shuffled to count them."""
-    listed = per_text(partial(_chunk_lists, chunk_bytes=chunk_bytes), "array<struct<digest: binary, size: int>>", "text")
-    counted = summarise(docs.select(listed.alias("chunks")).selectExpr("inline(chunks)"), ["digest", "size"], docs="count(*)")
+    lists = per_text(partial(_chunk_lists, chunk_bytes=chunk_bytes), "array<struct<digest: binary, size: int>>", "text")
+    listed = docs.select(lists.alias("chunks")).selectExpr("inline(chunks)")
+    counted = summarise(listed, ["digest", "size"], docs="count(*)")
     ranked = counted.where(f"docs > 1 AND size <= {budget}").orderBy(F.desc("docs"), F.desc("size"), "digest")
     best = ranked.limit(budget // chunk_bytes).toArrow()
     chosen = set(best["digest"].filter(np.cumsum(best["size"].to_numpy(), dtype=np.int64) <= budget).to_pylist())

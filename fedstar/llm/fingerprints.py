@@ -53,7 +53,8 @@ def subtract_fingerprints(old: Column, new: Column) -> Column:
     def table(written: Column, sign: int) -> Column:
         def cell(parts: Column) -> Column:
             digest, checksum = (F.conv(parts[n], 16, -10).cast("long") for n in (2, 3))
-            return record(cell=parts[0].cast("long"), count=sign * parts[1].cast("int"), digest=digest, checksum=checksum)
+            count = sign * parts[1].cast("int")
+            return record(cell=parts[0].cast("long"), count=count, digest=digest, checksum=checksum)
 
         spelt = F.filter(F.split(written, ","), lambda _, n: n > 0)
         return F.transform(F.transform(spelt, lambda one: F.split(one, ":")), cell)
@@ -70,13 +71,14 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
     A null or blank text has no paragraphs, and two such are alike. Neither the order of paragraphs nor their
     repetition counts. Repeated rows and null ids each get their row. Texts are read whole.
     """
-    texts = [F.col(name) for name in ("text", *versions)]
-    digested = docs.select("doc_id", F.array(*(record(text=t, digests=paragraph_digests(t)) for t in texts)).alias("all"))
+    texts = (record(text=F.col(name), digests=paragraph_digests(F.col(name))) for name in ("text", *versions))
+    digested = docs.select("doc_id", F.array(*texts).alias("all"))
     printed = F.transform("all", lambda one: one.withField("fingerprint", fingerprint(one["digests"])))
 
     def compared(old: Column, new: Column) -> Column:
         def described(found: Column) -> Column:
-            shared, union = F.size(old["digests"]) - F.size(found["removed"]), F.size(old["digests"]) + F.size(found["added"])
+            shared = F.size(old["digests"]) - F.size(found["removed"])
+            union = F.size(old["digests"]) + F.size(found["added"])
             return record(
                 text=new["text"],
                 fingerprint=new["fingerprint"],
@@ -120,7 +122,7 @@ def _entries(digests: Column, count: int, cells: Column) -> Column:
         cell = n * third + F.pmod(F.xxhash64(digest, F.lit(n)), third)
         return record(cell=cell, count=F.lit(count), digest=digest, checksum=_checksum(digest))
 
-    return F.flatten(F.transform(digests, lambda digest: F.array(*(entry(digest, n) for n in range(_CELLS_PER_DIGEST)))))
+    return F.flatten(F.transform(digests, lambda one: F.array(*(entry(one, n) for n in range(_CELLS_PER_DIGEST)))))
 
 
 def _summed(entries: Column) -> Column:
@@ -164,10 +166,13 @@ def _peel(table: Column, cells: Column) -> Column:
 
         return let(record(removed=alone(state["left"], 1), added=alone(state["left"], -1)), without)
 
+    def outcome(last: Column) -> Column:
+        return record(removed=last["removed"], added=last["added"], cells=cells, is_complete=F.size(last["left"]) == 0)
+
     none = F.array().cast("array<bigint>")
     return F.aggregate(
         F.array_repeat(F.lit(0), _PEELING_PASSES),
         record(left=table, removed=none, added=none, is_stuck=F.lit(False)),
         lambda state, _: F.when(state["is_stuck"] | (F.size(state["left"]) == 0), state).otherwise(one_pass(state)),
-        lambda last: record(removed=last["removed"], added=last["added"], cells=cells, is_complete=F.size(last["left"]) == 0),
+        outcome,
     )

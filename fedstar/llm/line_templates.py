@@ -73,7 +73,8 @@ def _tokens(line: Column) -> Column:
             return word.rlike("[0-9@/]")
 
         is_data = 2 * F.size(F.filter(words, is_variable)) > F.size(words)
-        return F.when(is_data, words).otherwise(F.transform(words, lambda w: F.when(is_variable(w), FIELD).otherwise(w)))
+        with_fields = F.transform(words, lambda word: F.when(is_variable(word), FIELD).otherwise(word))
+        return F.when(is_data, words).otherwise(with_fields)
 
     words = F.regexp_extract_all(line, F.lit(r"\S+"), 0)
     return F.when(line.rlike("[0-9@/]"), let(words, masked)).otherwise(words)
@@ -109,7 +110,8 @@ def _templates(docs: DataFrame, suspects: DataFrame, rules: TemplateRules, hold:
     shapes = summarise(suspects, ["shape"], texts="count(DISTINCT row_key.version)", at="min(struct(row_key, line))")
     wanted = hold(summarise(shapes, ["at.row_key"], examples="collect_list(struct(shape, texts, at.line))"))
     fetched = texts_of(docs, wanted).join(wanted, "row_key").selectExpr("examples", r"split(text, '\n') AS lines")
-    examples = fetched.selectExpr("inline(transform(examples, e -> struct(e.shape, e.texts, lines[e.line] AS content)))")
+    example = "one -> struct(one.shape, one.texts, lines[one.line] AS content)"
+    examples = fetched.selectExpr(f"inline(transform(examples, {example}))")
     leaves = examples.withColumn("tokens", _tokens(F.col("content"))).selectExpr(
         "shape", "texts", "tokens", f"xxhash64(size(tokens), slice(tokens, 1, {rules.depth})) AS leaf"
     )

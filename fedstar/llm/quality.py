@@ -74,7 +74,8 @@ def _judged(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
         known = hold(known_labels(labels, "quality"))
 
         def labelled(rows: DataFrame) -> DataFrame:
-            return balanced_join(rows.where("NOT base_failed").select("row_key.doc_id", "*"), known, ["doc_id"], "inner")
+            passing = rows.where("NOT base_failed").select("row_key.doc_id", "*")
+            return balanced_join(passing, known, ["doc_id"], "inner")
 
         good = labelled(measured).where("label").orderBy(F.xxhash64("row_key")).limit(sample_rows)
         sample = _points(good.select(rates).toArrow()[0].combine_chunks())

@@ -36,10 +36,18 @@ class SecretRule:
 
 # Three generic shapes, then the published formats of common credentials.
 RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=6,
+        group=2,
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(?:-----END [A-Z ]{1,40}-----)?"),
+    SecretRule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(?:-----END [A-Z ]{1,40}-----)?",
+    ),
     SecretRule("github", r"(?<!\w)gh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}"),

@@ -114,7 +114,8 @@ def _sample(docs: DataFrame, known: DataFrame, sample_rows: int) -> DataFrame:
         return struct_array(family=family.view(np.int64), words=listed)
 
     by_class = (known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")) for label in (True, False))
-    chosen = docs.select("doc_id", "text").join(F.broadcast(union_all(ids.limit(sample_rows) for ids in by_class)), "doc_id")
+    drawn = union_all(ids.limit(sample_rows) for ids in by_class)
+    chosen = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     about = per_text(describe, "struct<family: bigint, words: array<string>>", "text")
     described = chosen.select("doc_id", "label", about.alias("about"))
     described = described.selectExpr("doc_id", "label", "about.family", "array_distinct(about.words) AS words")

@@ -92,7 +92,7 @@ def _either(options: list[set[str] | Query]) -> set[str] | Query:
 
 def _characters(members: list[tuple]) -> set[str] | Query:
     """The letters of a small ASCII class. A wide one, such as the hex digits, would narrow no search."""
-    spans = [(value, value) if kind is syntax.LITERAL else value if kind is syntax.RANGE else None for kind, value in members]
+    spans = [{syntax.LITERAL: (value, value), syntax.RANGE: value}.get(kind) for kind, value in members]
     if not all(span and span[1] < 0x80 for span in spans):
         return ANYTHING
     letters = {chr(code).lower() for low, high in spans for code in range(low, high + 1)}

@@ -1,10 +1,14 @@
 import os
 
 import pytest
+from hypothesis import settings
 from tokenizers import Tokenizer
 
 from fedstar.llm.queries import default_vocabulary
 
+settings.register_profile("patient", deadline=None, database=None)
+settings.load_profile("patient")
+
 
 @pytest.fixture(scope="session")
 def vocabulary():

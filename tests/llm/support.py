@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\v\f ",
     "one",
-    "é 𝄞 ß 漢字。\n\n　x y  z \0",
+    "é 𝄞\u00a0ß 漢字。\n\n\u3000x\u2028y  z \0",
     "it's <|endoftext|>  we'll\n\n see 12,345 ",
     "a" * 5000,
 ]
@@ -51,14 +51,15 @@ def documents(spark, texts: list[str | None], ids: list[int | None] | None = Non
         "doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()),
         "text": pa.array(texts, pa.string()),
         "n_chars": pa.array([None if text is None else len(text) for text in texts], pa.int64()),
-        **{name: pa.array([None if n % 2 else name for n in range(len(texts))], pa.string()) for name in CLASHING_COLUMNS},
+        **{name: pa.array(([name, None] * len(texts))[: len(texts)], pa.string()) for name in CLASHING_COLUMNS},
     }
     return pin(spark.createDataFrame(pa.table(columns)).repartition(3))
 
 
 def labels(spark, column: str, rows: list[tuple]) -> DataFrame:
     """Pairs of a document id and its label."""
-    return spark.createDataFrame(pa.table([pa.array([row[n] for row in rows], pa.int64()) for n in (0, 1)], ["doc_id", column]))
+    columns = [pa.array([row[n] for row in rows], pa.int64()) for n in (0, 1)]
+    return spark.createDataFrame(pa.table(columns, ["doc_id", column]))
 
 
 def binary(texts: list[str]) -> pa.LargeBinaryArray:

@@ -12,16 +12,17 @@ from fedstar.llm.vocabulary import Vocabulary
 from tests.llm.support import ODD_TEXTS, binary, documents, prose
 from tests.support import bag
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", " ", " ", "　", "᠎", "'s", "'", "ll"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\u180e", "'s", "'", "ll"]
 FRAGMENTS += ["the", "ing", "É", "ß", "ж", "漢", "𝄞", "12", "²", "!!", "<|endoftext|>", "<|", "\0", "x" * 60]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=150).map("".join), min_size=1, max_size=4)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=150).map("".join)
+TEXTS = st.lists(TEXT, min_size=1, max_size=4)
 
 
 def as_bytes(tokenizer, text: str | None) -> bytes:
     return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(TEXTS)
 def test_encoding_word_by_word_equals_the_library(vocabulary, tokenizer, texts):
     encoded = vocabulary.encode(binary(texts))
@@ -34,7 +35,7 @@ def test_every_plain_character_is_classed_as_the_library_does(vocabulary, tokeni
     assert vocabulary.encode(binary(texts)).to_pylist() == [as_bytes(tokenizer, text) for text in texts]
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(TEXTS)
 def test_repaired_joins_equal_the_library(vocabulary, tokenizer, texts):
     texts = [text * 4 for text in texts]
@@ -42,7 +43,6 @@ def test_repaired_joins_equal_the_library(vocabulary, tokenizer, texts):
     assert encoded.field("ids").to_pylist() == [as_bytes(tokenizer, text) for text in texts]
 
 
-@settings(deadline=None)
 @given(st.lists(st.integers(0, 300) | st.integers(50_250, 50_300), max_size=12))
 def test_any_ids_decode_as_in_the_library(vocabulary, tokenizer, ids):
     encoded = pa.array([np.array(ids, "<u4").tobytes()], pa.large_binary())

@@ -4,7 +4,15 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from fedstar.llm.chat import CONTROL_STRINGS, WindowRules, escaped, format_conversations, loss_text, read_turns, unescaped
+from fedstar.llm.chat import (
+    CONTROL_STRINGS,
+    WindowRules,
+    escaped,
+    format_conversations,
+    loss_text,
+    read_turns,
+    unescaped,
+)
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support import frame
 

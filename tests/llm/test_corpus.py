@@ -13,7 +13,7 @@ from tests.llm.support import binary, documents, labels, words_of
 from tests.support import bag, by_key, frame
 
 
-@given(st.lists(st.text(" \t\naé𝄞 \0", max_size=12), min_size=2, max_size=6))
+@given(st.lists(st.text(" \t\naé𝄞\u00a0\0", max_size=12), min_size=2, max_size=6))
 def test_words_never_run_from_one_text_into_the_next(given_texts):
     words = texts.split_words(binary(given_texts)[1:])
     spelt = [word.decode() for word in words.distinct.take(words.codes).to_pylist()]

@@ -25,8 +25,8 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     old, new = map(list, zip(*pairs, strict=True))
     compared = compare_versions(frame(spark, doc_id=list(range(len(pairs))), text=old, new=new), "new")
     before, after = paragraph_digests(F.col("text")), paragraph_digests(F.col("new.text"))
-    rows = compared.select("*", F.array_except(before, after).alias("gone"), F.array_except(after, before).alias("come"))
-    rows = rows.collect()
+    plain = {"gone": F.array_except(before, after), "come": F.array_except(after, before)}
+    rows = compared.withColumns(plain).collect()
     assert len(rows) == len(pairs)
     for row in rows:
         a, b = paragraphs(row.text), paragraphs(row.new.text)

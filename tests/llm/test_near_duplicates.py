@@ -17,7 +17,7 @@ def plain_groups(texts: list[str | None]) -> dict[int, tuple[int, int, bool]]:
         words = words_of((text or "").encode().lower().decode())
         sets.append({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, min(len(words), 1)))})
     ids = list(range(len(texts)))
-    links = [(a, b) for a, b in combinations(ids, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    links = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a and 100 * len(a & b) >= 75 * len(a | b)]
     return {n: (len(sets[n]), first, n == first) for n, (first, _) in plain_clusters(ids, links).items()}
 
 
@@ -69,7 +69,8 @@ def test_crowds_lose_no_link_between_blocks(spark, as_if_large):
     family = [edited(base, n % 7, n) for n in range(160)]
     cousins = [edited(text, 2, 1000 + n) for n, text in enumerate(family[::3])]
     pages = [f"{passage} {prose(12 + n % 25, 2000 + n)}" for n in range(90)]
-    texts = [*family, *cousins, *pages, *(edited(text, 1, 3000 + n) for n, text in enumerate(pages[::4])), *[base] * 200]
+    mirrors = [edited(text, 1, 3000 + n) for n, text in enumerate(pages[::4])]
+    texts = [*family, *cousins, *pages, *mirrors, *[base] * 200]
     assert groups(documents(spark, texts), block_shingles=3000) == plain_groups(texts)
 
 

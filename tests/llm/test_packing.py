@@ -32,9 +32,9 @@ def filled_without_gaps(placed: list[tuple[int, int, int]]) -> list[int]:
     return sorted(filled.values())
 
 
-@given(st.integers(1, 40).flatmap(lambda n: st.tuples(st.just(n), st.dictionaries(st.integers(1, n), st.integers(1, 25)))))
-def test_packing_by_counts_equals_packing_piece_by_piece(case):
-    window, counts = case
+@given(st.integers(1, 40), st.data())
+def test_packing_by_counts_equals_packing_piece_by_piece(window, data):
+    counts = data.draw(st.dictionaries(st.integers(1, window), st.integers(1, 25)))
     placed, ranks = [], defaultdict(list)
     for run in best_fit_runs(counts, window):
         for n in range(run.pieces):

@@ -2,13 +2,11 @@ import hashlib
 import zlib
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from fedstar.llm import queries
-from tests.llm.support import ODD_TEXTS, documents, edited, prose
+from tests.llm.support import ODD_TEXTS, documents, edited, labels, prose
 from tests.support import by_key
 
 FOOTER = "Copyright {} by the example press"
@@ -16,8 +14,7 @@ FOOTER = "Copyright {} by the example press"
 
 def write_corpus(spark, folder, texts: list[str | None], good: list[int], bad: list[int]) -> str:
     documents(spark, texts).write.parquet(str(folder / "documents.parquet"))
-    known = {"doc_id": good + bad, "quality": [1] * len(good) + [0] * len(bad), "toxic": [0] * len(good + bad)}
-    pq.write_table(pa.table({name: pa.array(values, pa.int64()) for name, values in known.items()}), folder / "labels.parquet")
+    labels(spark, "quality", [(n, int(n in good)) for n in good + bad]).write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 
@@ -59,8 +56,8 @@ def test_the_secret_report_lists_and_digests_spans(spark, two_documents):
 def test_token_queries_digest_little_endian_ids(spark, two_documents, tokenizer):
     text = spark.read.parquet(f"{two_documents}/documents.parquet").where("doc_id = 0").first().text
     ids = np.array(tokenizer.encode(text).ids, "<u4").tobytes()
-    digests = by_key(queries.token_round_trip(spark, two_documents), "doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
-    assert digests == {
+    digests = queries.token_round_trip(spark, two_documents)
+    assert by_key(digests, "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == {
         0: (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()),
         1: (0, hashlib.sha256().hexdigest(), hashlib.sha256().hexdigest()),
     }

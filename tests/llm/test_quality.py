@@ -31,7 +31,8 @@ def test_points_away_from_the_sample_have_the_shortest_paths():
 def test_statistics_equal_their_definitions_and_decide_alone_without_labels(spark):
     half_repeated = [f"{prose(25, 1)} {prose(25, 1)} {prose(rest, 2)}" for rest in (49, 50)]
     lines = "a b\n \na b\na b\r\n \n#*$%&|<> a b\na b"
-    texts = [*ODD_TEXTS, *half_repeated, lines, "a a a a", "a a a", "a a a", prose(49, 3), prose(50, 3), prose(400_000, 4, 2)]
+    texts = [*ODD_TEXTS, *half_repeated, lines, "a a a a", "a a a", "a a a"]
+    texts += [prose(49, 3), prose(50, 3), prose(400_000, 4, 2)]
     judged = judge_quality(documents(spark, texts), labels(spark, "quality", []))
     expected = {n: (*found, not found[-1]) for n, found in enumerate(map(plain_statistics, texts))}
     assert by_key(judged, "doc_id", *BASE, "kept") == expected

@@ -47,12 +47,15 @@ def test_queries_hold_the_mandatory_trigrams():
     assert trigram_query("AKIA[A-Z]+") == Query("AND", frozenset({"aki", "kia"}))
     assert trigram_query(r"abc.*(?:xyz){2,}\b").trigrams() == {"abc", "xyz", "yzx", "zxy"}
     either = trigram_query("api_?key|token")
-    assert all(satisfies(text, either) for text in ("APIKEY", "api_key", "token")) and not satisfies("api key tok", either)
+    assert all(satisfies(text, either) for text in ("APIKEY", "api_key", "token"))
+    assert not satisfies("api key tok", either)
     assert {trigram_query(pattern) for pattern in ("[0-9a-f]{24,}", "abc|x", "(abc)?", "(abc)*", "é{5}")} == {ANYTHING}
 
 
-@pytest.mark.parametrize("pattern", [*(rule.pattern for rule in RULES), r"a(bc|d+e)[fg]{2,3}h?ij", r"(?i)x[^y]zzz\d(a|bb|)c"])
-@settings(deadline=None, max_examples=20)
+@pytest.mark.parametrize(
+    "pattern", [*(rule.pattern for rule in RULES), r"a(bc|d+e)[fg]{2,3}h?ij", r"(?i)x[^y]zzz\d(a|bb|)c"]
+)
+@settings(max_examples=20)
 @given(data=st.data())
 def test_every_match_satisfies_the_query(pattern, data):
     assert satisfies(data.draw(st.from_regex(re.compile(pattern, re.ASCII))), trigram_query(pattern))
@@ -60,7 +63,8 @@ def test_every_match_satisfies_the_query(pattern, data):
 
 def test_spans_equal_a_scan_with_every_rule(spark, as_if_large):
     chance = random.Random(1)
-    near_misses = ["token", "token: ", "SECRET=", "pass", "wd = ", "abcde", "AKIA" + "X" * 15, "a" * 23, "toKen=abcdefg"]
+    near_misses = ["token", "token: ", "SECRET=", "pass", "wd = ", "abcde"]
+    near_misses += ["AKIA" + "X" * 15, "a" * 23, "toKen=abcdefg"]
     parts = [*ONE_OF_EACH_KIND, *near_misses, " ", " ", "\n", "𝄞é", "'"]
     texts = [*ONE_OF_EACH_KIND, *ODD_TEXTS, *("".join(chance.choices(parts, k=n % 12)) for n in range(600))]
     texts += [f"{prose(200_000, 1)} passwd=made-up", "é token=abcdef " * 20_000, "token: token: abcdefg"]
@@ -83,7 +87,8 @@ def test_a_stored_index_serves_new_rules_and_decides_what_is_verified(spark):
 
 
 def test_redaction_covers_overlapping_spans_once(spark):
-    rows = [(1, f"é token = '{'ab' * 20}' 𝄞 {'AKIA' + 'X' * 16}"), (None, "passwd=made-up!"), (2, None), (3, ""), (3, "")]
+    rows = [(1, f"é token = '{'ab' * 20}' 𝄞 {'AKIA' + 'X' * 16}"), (None, "passwd=made-up!")]
+    rows += [(2, None), (3, ""), (3, "")]
     ids, texts = map(list, zip(*rows, strict=True))
     docs = documents(spark, texts, ids)
     redacted = redact_secrets(docs, mark="#")
