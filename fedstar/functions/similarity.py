@@ -136,8 +136,10 @@ def _ways_to_meet(length: int, threshold: int, is_left: bool) -> dict[tuple[int,
                 groups = min((spare + other_spare) // (most + 1) + 1, _MAX_LETTER_GROUPS + 1)
                 most = most if groups <= _MAX_LETTER_GROUPS else 0
                 omissions = [(i, j) for i in range(min(spare, most) + 1) for j in range(min(other_spare, most - i) + 1)]
+            # Naming the longer side keeps two strings from meeting in a way meant for longer partners.
+            left_is_longer = length > other if is_left else other > length
             for own, theirs in omissions:
-                left, right, left_is_longer = (own, theirs, length > other) if is_left else (theirs, own, other > length)
+                left, right = (own, theirs) if is_left else (theirs, own)
                 ways[prefix, groups].add((own, (left << 16 | right) << 1 | left_is_longer))
     return ways
 

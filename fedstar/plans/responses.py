@@ -114,7 +114,7 @@ def classify_responses(staged: DataFrame, identities: Identities) -> DataFrame:
     )
     for key, table, fan_out in zip(keys, tables, fan_outs(rows, ([key] for key in keys)), strict=True):
         rows = balanced_join(rows, table, [key], fan_out=fan_out)
-    placed = rows.selectExpr(f"* EXCEPT ({', '.join(keys)}, exact, near)", "coalesce(exact, near) AS observed_region_code")
+    placed = rows.selectExpr("*", "coalesce(exact, near) AS observed_region_code").drop(*keys, "exact", "near")
     return placed.selectExpr(
         "*",
         f"{first_that_holds({rule.broken: literal(rule.code) for rule in blocking})} AS reject_rule",

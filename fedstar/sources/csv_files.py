@@ -33,7 +33,9 @@ INGESTION_STEPS = "ingestion_steps"
 TABLE_COUNT_STEP = "count_stored_rows"
 
 
-def ingest_csv(spark: SparkSession, folder: str, paths: Mapping[str, str], run_id: str, multiline: bool = True) -> DataFrame:
+def ingest_csv(
+    spark: SparkSession, folder: str, paths: Mapping[str, str], run_id: str, multiline: bool = True
+) -> DataFrame:
     """Deliver the CSV files under each table's path to an input folder. Returns the steps that were logged.
 
     A file with a wrong header or a malformed line is refused whole, and the others still load. A hand-kept list is
@@ -47,7 +49,7 @@ def ingest_csv(spark: SparkSession, folder: str, paths: Mapping[str, str], run_i
             outcomes = _ingest_table(spark, folder, table, path, multiline)
         except Exception as error:
             outcomes, failure = _outcome(spark, path, "error", str(error), None), error
-        stamps = {"run_id": run_id, "run_kind": "INGEST", "started_at": started, "completed_at": utc_now(), "target_name": table}
+        stamps = dict(run_id=run_id, run_kind="INGEST", started_at=started, completed_at=utc_now(), target_name=table)
         stamped = outcomes.selectExpr("*", *(f"{literal(value)} AS {name}" for name, value in stamps.items()))
         return stamped.select(*SCHEMAS["run_steps"].names, "row_count"), failure
 
@@ -79,7 +81,8 @@ def _ingest_table(spark: SparkSession, folder: str, table: str, path: str, multi
 
 
 def _outcome(spark: SparkSession, *values: str | int | None) -> DataFrame:
-    return literal_rows(spark, [values], step_name="STRING", status="STRING", error_message="STRING", row_count="BIGINT")
+    types = {"step_name": "STRING", "status": "STRING", "error_message": "STRING", "row_count": "BIGINT"}
+    return literal_rows(spark, [values], **types)
 
 
 def _header_faults(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -104,4 +107,5 @@ def _read_rows(spark: SparkSession, path: str, table: str, multiline: bool) -> D
     )
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     cells = {name: f"coalesce({name}, '')" if name in LINEAGE_COLUMNS else f"nullif({name}, '')" for name in texts}
-    return rows.selectExpr(*(f"{cells.get(name, name)} AS {name}" for name in rows.columns), "_metadata.file_path AS _file")
+    columns = (f"{cells.get(name, name)} AS {name}" for name in rows.columns)
+    return rows.selectExpr(*columns, "_metadata.file_path AS _file")

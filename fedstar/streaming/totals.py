@@ -29,7 +29,8 @@ def budget_totals(feed: DataFrame, folder: str, table: str = "raw_budget_expense
     file's share apart, which is what lets a correction withdraw it.
     """
     keys = ["entity_code_num", "reporting_year", _BUDGET_SPLITS[table], *ORIGIN]
-    lines = staging.stage(table, feed).selectExpr(*keys, *BUDGET_SUMS, "1L AS src_line_count", "load_ts AS last_load_ts")
+    staged = staging.stage(table, feed)
+    lines = staged.selectExpr(*keys, *BUDGET_SUMS, "1L AS src_line_count", "load_ts AS last_load_ts")
 
     def summed(rows: DataFrame) -> DataFrame:
         return summarise(rows, keys, **_BUDGET_MERGES)

@@ -10,12 +10,13 @@ from decimal import Decimal
 from tests.support import EARLY, LATE
 
 
-def _rows(columns: str, *rows: tuple, **shared) -> list[dict]:
+def rows_of(columns: str, *rows: tuple, **shared) -> list[dict]:
+    """Rows from space-separated column names and tuples of values, which may leave out the last ones."""
     return [shared | dict(zip(columns.split(), row, strict=False)) for row in rows]
 
 
 LISTS = [
-    *_rows(
+    *rows_of(
         "entry_key region_name",
         ("NTH", "North"),
         ("NTHW", "North West"),
@@ -23,7 +24,7 @@ LISTS = [
         ("ISL", None),
         list_name="region",
     ),
-    *_rows(
+    *rows_of(
         "entry_key country_name_iso_official country_name_common",
         ("XVE", "Commonwealth of Velmora", "Velmora"),
         ("XBR", "Brannik", None),
@@ -33,7 +34,7 @@ LISTS = [
         ("XNO", " ", None),
         list_name="country",
     ),
-    *_rows(
+    *rows_of(
         "entry_key iso_alpha3 country_name_display",
         ("CoV", "XVE", "Velmora"),
         ("cov ", "XBR", "Never used"),
@@ -42,7 +43,7 @@ LISTS = [
         ("At sea", None, "International waters"),
         list_name="override",
     ),
-    *_rows(
+    *rows_of(
         "entry_key service_group source_domain is_srh is_sgbv is_total_rollup conforms_to_humanitarian",
         ("All visits", "SRH", "DHIS", True, False, True, None),
         ("Birth spacing", "SRH", "DHIS", True, False, False, "fp_services"),
@@ -51,14 +52,14 @@ LISTS = [
         ("Unsorted", None, "DHIS", None, None, None, "male_clinical_services"),
         list_name="service_type",
     ),
-    *_rows(
+    *rows_of(
         "entry_key method_category is_total_rollup",
         ("All methods", "Total", True),
         ("Pill", "Short-acting", False),
         ("Implant", None, False),
         list_name="method",
     ),
-    *_rows(
+    *rows_of(
         "entry_key training_topic_name_std is_safeguarding is_youth_related",
         ("Safe care", "Safe care", False, None),
         ("safe care", "Safe care", True, None),
@@ -69,7 +70,7 @@ LISTS = [
 ]
 
 MEMBERSHIP = [
-    *_rows(
+    *rows_of(
         "entity_code year region country_of_operation affiliate_name contact_email grant_y1_usd",
         ("FPAV (99)", "2023", "NTH", "Velmora", "Old Velmora League", "desk@fpav.example", "1.5E3"),
         (" fpav (99) ", "2024.0", "NTHO", "VELMORA ", "Velmora Family League", "n/a", "1,200"),
@@ -81,7 +82,7 @@ MEMBERSHIP = [
         ("NONUMBER", "2024", "NTH", "Velmora", "Nobody"),
         (" ", None, None, None, None),
     ),
-    *_rows(
+    *rows_of(
         "entity_code year region country_of_operation affiliate_name",
         ("NEWCO (1)", "2025", "STH", "Brannik", "Newcomers"),
         ("Y2Y (100)", "2025", "NTH", "Velmora", "Young Voices"),
@@ -94,7 +95,7 @@ _BUDGET = "entity_code year project_name {} budget_amount actual_amount"
 _LONG_NAME = 'Long "tale",\twith\nbreaks ' * 200 + "𝄞"
 
 BUDGET_FOCUS_AREA = [
-    *_rows(
+    *rows_of(
         _BUDGET.format("focus_area strategic_priority"),
         ("FPAV (99)", "2024", "Clinics", "Youth corners", "Next generation", "100", "50"),
         ("fpav(99)", " 2024 ", "Clinics ", "Youth corners", "Care", "-20", "10"),
@@ -106,7 +107,7 @@ BUDGET_FOCUS_AREA = [
         ("GHOST (404)", "2024", "Ｚed", "Youth corners", None, "", " "),
         (None, "20245", None, None, None, "1e2", "3"),
     ),
-    *_rows(
+    *rows_of(
         _BUDGET.format("focus_area"),
         ("Y2Y (100)", "2024", _LONG_NAME, "School CSE", "2", "21"),
         ("NEWCO (1)", "2025", "Clinics", "Youth corners", "9", "9"),
@@ -115,7 +116,7 @@ BUDGET_FOCUS_AREA = [
     ),
 ]
 
-BUDGET_EXPENSE = _rows(
+BUDGET_EXPENSE = rows_of(
     _BUDGET.format("expense_category"),
     ("FPAV (99)", "2024", "Clinics", "Commodities", "50", "30"),
     ("FPAV (99)", "2024", "Clinics", "commodities", "31", "30"),
@@ -126,7 +127,7 @@ BUDGET_EXPENSE = _rows(
     ("", None, None, "", "40", "0"),
 )
 
-INCOME = _rows(
+INCOME = rows_of(
     "entity_code year federation_income international_income local_income",
     ("FPAV (99)", "2024", "10", "20", "70"),
     ("FPAV (99)", "2024", "10", "20", "70"),
@@ -139,7 +140,7 @@ INCOME = _rows(
 
 _VALUE = "year data_name country_name metric_value"
 HEALTH = [
-    *_rows(
+    *rows_of(
         _VALUE,
         ("2025", "All visits", "Velmora", "30"),
         ("2025", "Birth spacing", "Velmora", "10"),
@@ -155,9 +156,9 @@ HEALTH = [
         source_sheet="SRH",
         source_file="nth_health.xlsx",
     ),
-    *_rows(_VALUE, ("2025", "Birth spacing", "Brannikia", "7"), source_sheet="SRH", source_file="NTHW_health.xlsx"),
-    *_rows(_VALUE, ("2025", "Birth spacing", "At sea", "3"), source_sheet="Notes", source_file="loose.xlsx"),
-    *_rows(
+    *rows_of(_VALUE, ("2025", "Birth spacing", "Brannikia", "7"), source_sheet="SRH", source_file="NTHW_health.xlsx"),
+    *rows_of(_VALUE, ("2025", "Birth spacing", "At sea", "3"), source_sheet="Notes", source_file="loose.xlsx"),
+    *rows_of(
         _VALUE,
         ("2023", "All methods", "Velmora", "100"),
         ("2023", "Pill", "Velmora", "99"),
@@ -170,7 +171,7 @@ HEALTH = [
         source_sheet="CYP",
         source_file="nth_health.xlsx",
     ),
-    *_rows(
+    *rows_of(
         _VALUE,
         ("2024", "SDP - Number of SDPs per type", "Velmora", "10"),
         ("2024", "Estimated total clients", "Velmora", "5"),
@@ -188,7 +189,7 @@ HEALTH = [
 _RESPONSE = "source_row_number member_association country region"
 _CONFLICT = {"year": "2024", "funding": "Rapid", "disasters_category": "Human-caused", "sub_category": "Conflict"}
 RESPONSES = [
-    *_rows(
+    *rows_of(
         _RESPONSE + " start_date end_date grant_usd actual_people_reached est_people_affected_alert",
         (1, "FPAV", "Velmora", "NTH", "2024-03-05", "03/04/2024", "100", "12.5", "10"),
         (2, " fpavx ", "Velmora", "XYZ", "2024-03-05 00:00:00", "2024-03-05", "50", "0", "0"),
@@ -202,7 +203,7 @@ RESPONSES = [
         female_clinical_services="3",
         nonbinary_awareness_session="0",
     ),
-    *_rows(
+    *rows_of(
         _RESPONSE,
         (4, "TWICE", "Velmora", "NTH"),
         (5, "twice", "Brannik", "STH"),
@@ -220,10 +221,10 @@ RESPONSES = [
         sub_category="Conflict",
         grant_usd=" 10 ",
     ),
-    *_rows(_RESPONSE, (16, "LOCAL", "Velmora", "NTH"), year="2025", load_ts=LATE, load_batch_id="second"),
+    *rows_of(_RESPONSE, (16, "LOCAL", "Velmora", "NTH"), year="2025", load_ts=LATE, load_batch_id="second"),
 ]
 
-TRAINING = _rows(
+TRAINING = rows_of(
     "year training_topic country training_number people_trend region member_association funding conducted_by",
     ("2024", "Safe care", "Velmora", "2", "30", "NTH", "FEDSEC", "Core", "Own staff"),
     ("2024", "Safe care", "Velmora", None, "x", "STH", "FPAVY", "Rapid", " Own staff"),
@@ -232,7 +233,7 @@ TRAINING = _rows(
     ("1999", "Peers", "Zzzzyx", "1", "5", None, "FPAVX", "Core", None),
 )
 
-LOCATIONS = _rows(
+LOCATIONS = rows_of(
     "ma_name_reference country_reference sample_location_city latitude longitude",
     ("velmora family", "Velmora", "Port", Decimal("2.0000"), Decimal("2.0000")),
     ("velmora family ", "Velmora", "Hill", Decimal("1.0000"), None),
@@ -244,7 +245,7 @@ LOCATIONS = _rows(
     (" ", "Velmora", None, None, None),
 )
 
-USERS = _rows(
+USERS = rows_of(
     "user_email region_code country_iso3 ma_uin function_role access_level role_name",
     ("ana@test.example", None, "", None, "Director", "view", "Board"),
     ("ana@test.example", None, "", None, "Director", "view", "Board"),
@@ -254,7 +255,7 @@ USERS = _rows(
     (None, None, None, "MA-9999", None, None, ""),
 )
 
-DECISIONS = _rows(
+DECISIONS = rows_of(
     "decision_id decision_type raw_key resolved_value decided_at is_active decided_by",
     ("d1", "COUNTRY", "disputed", "XVE", datetime(2024, 1, 1), True, "first steward"),
     ("d2", "COUNTRY", " DISPUTED ", "XBK", datetime(2024, 2, 1), True, "second steward"),
@@ -273,7 +274,7 @@ def _at(minute: int, second: int = 0, microsecond: int = 0) -> datetime:
     return datetime(2026, 7, 1, 8, minute, second, microsecond)
 
 
-RUN_STEPS = _rows(
+RUN_STEPS = rows_of(
     "run_id run_kind step_name status started_at completed_at target_name error_message",
     ("b1", "BUILD", "load", "success", _at(0, 0, 900_000), _at(0, 1, 100_000), "dev"),
     ("b1", "BUILD", "load", "success", _at(0, 0, 900_000), _at(0, 1, 100_000), "dev"),

@@ -109,6 +109,18 @@ def test_peer_groups_leave_out_negative_and_empty_incomes(spark, small_dir):
     assert by_key(groups, "entity_code_num", "local_share") == {"99": 0.7, "100": 0.0, "777": 1 / 3}
 
 
+@pytest.mark.parametrize("local_incomes", [[1], [1, 9], [1, 5, 90], [1] * 6, [1, 1, 9, 9, 9]])
+def test_few_or_equal_mixes_still_get_a_peer_group_each(spark, tmp_path, local_incomes):
+    lines = [
+        {"entity_code": f"A ({n})", "federation_income": "1", "local_income": str(local)}
+        for n, local in enumerate(local_incomes)
+    ]
+    rows = learning.income_peer_groups(spark, write_inputs(tmp_path, raw_total_income=lines)).collect()
+    assert len(rows) == len(lines)
+    assert {row.peer_group for row in rows} == set(range(1, len(set(local_incomes)) + 1))
+    assert len({(row.local_share, row.peer_group) for row in rows}) == len(set(local_incomes))
+
+
 def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
     folder = write_inputs(tmp_path, raw_humanitarian_er=[{"proposed_people_reach": "50"}, {}])
     predictions = by_key(learning.predict_response_reach(spark, folder), "response_key", "predicted_reach")

@@ -30,9 +30,9 @@ def test_the_last_of_many_overrides_applies(spark, folder):
 
 
 def test_every_entry_gets_its_key(spark, folder):
-    members = dimensions.reference_dimensions(spark, folder).where("dimension_name = 'dim_geography' AND member_key > 0")
+    members = dimensions.reference_dimensions(spark, folder).where("dimension_name = 'dim_geography'")
     codes = ["ISL", "NTH", "NTHW", *(f"R{n:05}" for n in range(60_000)), "STH"]
-    assert by_key(members, "member_key", "member_name") == dict(enumerate(codes, 1))
+    assert by_key(members.where("member_key > 0"), "member_key", "member_name") == dict(enumerate(codes, 1))
 
 
 def test_the_warehouse_is_built_when_the_lists_are_too_large_to_broadcast(spark, folder, tmp_path, configured):

@@ -22,6 +22,8 @@ def test_every_metric_belongs_to_one_fact():
         ({"service_type_name": ["All visits", "Birth spacing"]}, 34),
         ({"service_type_name": "All visits"}, 30),
         ({"is_total_rollup": None}, 1000),
+        ({"region_code": "UNKNOWN"}, 2),
+        ({"region_code": ["NTH", "NTHW"], "service_group": "SRH"}, 37),
         ({"calendar_year": lambda year: year < 2025}, None),
     ],
 )

@@ -62,7 +62,8 @@ def test_unique_keys_are_never_copied(spark):
 @pytest.mark.parametrize(("left_rows", "right_rows"), [(600, 3), (3, 600), (120, 120)])
 def test_a_key_crowded_on_either_side_is_joined_by_many_tasks(spark, left_rows, right_rows):
     left = spark.range(left_rows + 50).selectExpr(f"greatest(id - {left_rows}, 0) AS key", "id AS a")
-    right = spark.range(-40, right_rows + 5).selectExpr(f"IF(id < 0, -1, greatest(id - {right_rows}, 0)) AS key", "id AS b")
+    right_key = f"IF(id < 0, -1, greatest(id - {right_rows}, 0)) AS key"
+    right = spark.range(-40, right_rows + 5).selectExpr(right_key, "id AS b")
     joined = tiled_join(left, right, ["key"], tile_rows=20)
     assert bag(joined) == bag(left.join(right, "key"))
     per_task = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]

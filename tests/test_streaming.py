@@ -102,9 +102,9 @@ def test_ingest_build_and_stream_see_the_same_rows(spark, tmp_path):
         args.action(spark, args)
 
     def late_file(**budgets: int) -> str:
-        line = {"source_file": "late", "source_sheet": "S", "load_batch_id": "b", "load_ts": LATE, "year": 2024}
+        line = {"source_file": "late", "source_sheet": "S", "load_batch_id": "b", "load_ts": LATE, "entity_code": "99"}
         lines = [
-            line | {"source_row_number": n, "entity_code": "FPAV (99)", "expense_category": name, "budget_amount": amount}
+            line | {"source_row_number": n, "expense_category": name, "budget_amount": amount}
             for n, (name, amount) in enumerate(budgets.items())
         ]
         return write_csv(tmp_path / "late.csv", table, lines)
@@ -112,7 +112,7 @@ def test_ingest_build_and_stream_see_the_same_rows(spark, tmp_path):
     for budgets in ({"Wages": 1000, "Fuel": 7}, {"Wages": 100}, {"Wages": 100}):
         command("ingest", table, late_file(**budgets))
         command("stream", "budget_totals", "--output", output, "--files-per-batch", "1")
-    ruling = {"decision_id": "new", "decision_type": "COUNTRY", "raw_key": "Zzzz", "resolved_value": "XBR", "is_active": True}
+    ruling = dict(decision_id="new", decision_type="COUNTRY", raw_key="Zzzz", resolved_value="XBR", is_active=True)
     command("ingest", "resolution_decisions", write_csv(tmp_path / "ruling.csv", "resolution_decisions", [ruling]))
 
     load = first_load(spark, folder)
