@@ -30,7 +30,9 @@ from fedstar.sources.scratch import Pin, pin, temporary_pins
 _MOST_SAVED = 6
 # A document is as toxic as its worst section of at most this many windows, so length does not dilute a passage.
 _SECTION_WINDOWS = 1000
-_STEM_LENGTHS = range(4, 10)
+_STEM_LENGTHS = range(3, 10)
+# About this many stems at most may seem telling by chance. Calibration discounts the noise that they add.
+_CHANCE_STEMS = 20
 _LONGEST_TRAINED_WORD = 64
 _REMEMBERED_WORDS = 400_000
 _NOT_IN_WORDS = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
@@ -51,7 +53,10 @@ class Dictionaries:
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        settings = zstandard.ZstdCompressionParameters.from_level(3, source_size=64, dict_size=1 << 17, min_match=4)
+        # The faster strategies index only some places of a dictionary, and so miss words that it holds.
+        settings = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_BTLAZY2, window_log=18, hash_log=16, chain_log=18, search_log=6, min_match=4
+        )
         raw = (zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT) for content in self.contents)
         return [zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings) for dictionary in raw]
 
@@ -79,7 +84,7 @@ class Dictionaries:
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, dictionary_bytes: int = 1 << 17
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, dictionary_bytes: int = 1 << 14
 ) -> DataFrame:
     """Per row: `doc_id` and `score`, the probability that it would be labelled toxic, from its text alone.
 
@@ -129,7 +134,8 @@ def _train(sample: DataFrame, size: int, hold: Pin) -> Dictionaries:
     if not toxic_uses or toxic_uses == uses:
         return Dictionaries([], [], size)
 
-    # A stem is telling if the log-likelihood ratio of its counts is too high to arise among so many by chance.
+    # A stem is telling if toxic documents use it eight times as often, with a log-likelihood ratio beyond chance.
+    # A word needs such a stem, and must itself be twice as frequent in them.
     stems = ", ".join(f"left(word || ' ', {length})" for length in (*_STEM_LENGTHS, _LONGEST_TRAINED_WORD + 1))
     stemmed = words.selectExpr("*", f"explode(array_distinct(array({stems}))) AS stem")
     counted = summarise(stemmed, ["stem"], a="sum(toxic)", b="sum(ordinary)").where("a > b")
@@ -137,7 +143,8 @@ def _train(sample: DataFrame, size: int, hold: Pin) -> Dictionaries:
     ratio = f"a * ln(a / (a + b) / {share}D) + b * ln(greatest(b, 1) / (a + b) / {1 - share}D)"
     telling = counted.where(f"a * {1 - share}D > 8 * b * {share}D").selectExpr("stem", f"{ratio} AS ratio")
     members = stemmed.where(f"toxic * {1 - share}D > 2 * ordinary * {share}D").join(telling, "stem")
-    rated = summarise(members, ["word", "toxic"], ratio="max(ratio)").where(f"ratio > {math.log(tests)}D")
+    rated = summarise(members, ["word", "toxic"], ratio="max(ratio)")
+    rated = hold(rated.where(F.col("ratio") > math.log(tests / _CHANCE_STEMS)))
     toxic = _leading_words(rated, size, F.desc("toxic"), F.desc("ratio"))
 
     ordinary = words.where("ordinary > 0").join(rated, "word", "left_anti")
