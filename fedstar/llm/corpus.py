@@ -1,5 +1,7 @@
 """Reading a corpus, and bringing small findings back to its documents without shuffling all the texts."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ ROW_KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
 
 # A key filter has at most this many 64-bit words, so it can be broadcast however many keys it holds.
 _FILTER_WORDS = 1 << 20
+_QUANTILE_ACCURACY = 10_000
 _SMALLEST_TASK_BYTES = 1 << 20
 _LARGEST_TASK_BYTES = 128 << 20
 
@@ -74,6 +77,21 @@ def with_text(annotated: DataFrame, text: Column) -> DataFrame:
     return changed.select(*(new.get(name, F.col("doc")[name]).alias(name) for name in names))
 
 
+def top_rows(rows: DataFrame, count: int, key: str, score: str = "0") -> DataFrame:
+    """The `count` rows of highest whole-number `score`. A hash of `key` breaks ties, so without a score it is a sample.
+
+    In a plain top-k every task would hand on `count` rows. Quantile sketches first raise a bar that few rows pass.
+    """
+    rank = f"{score} + pmod(xxhash64({key}), {2**53}) / {2**53}"
+    total, before = rows.count(), math.inf
+    while 4 * count < total < before:
+        share = 2 * count / total + 2 / _QUANTILE_ACCURACY
+        bar = rows.selectExpr(f"approx_percentile({rank}, {1 - share}D, {_QUANTILE_ACCURACY})").first()[0]
+        rows = rows.where(F.expr(rank) >= bar)
+        total, before = rows.count(), total
+    return rows.orderBy(F.expr(rank).desc(), key).limit(count)
+
+
 def known_labels(labels: DataFrame, column: str) -> DataFrame:
     """`doc_id` and its boolean `label`. Null ids and labels are ignored, and so are ids whose labels disagree."""
     given = labels.selectExpr("bigint(doc_id) AS doc_id", f"boolean({column}) AS label").dropna()

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fedstar.llm.corpus import ROW_KEY, annotate, known_labels
+from fedstar.llm.corpus import ROW_KEY, annotate, known_labels, top_rows
 from fedstar.llm.isolation_forest import IsolationForest
 from fedstar.llm.texts import WHITESPACE, flat, gram_hashes, mix, owners, per_text, split_words, struct_array
 from fedstar.operators.grouping import summarise
@@ -77,7 +77,7 @@ def _judged(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
             passing = rows.where("NOT base_failed").select("row_key.doc_id", "*")
             return balanced_join(passing, known, ["doc_id"], "inner")
 
-        good = labelled(measured).where("label").orderBy(F.xxhash64("row_key")).limit(sample_rows)
+        good = top_rows(hold(labelled(measured).where("label")), sample_rows, "row_key")
         sample = _points(good.select(rates).toArrow()[0].combine_chunks())
         scored = pin(measured.withColumn("anomaly", _anomaly(rates, sample)))
         threshold = _threshold(labelled(scored))

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fedstar.llm.corpus import known_labels
+from fedstar.llm.corpus import known_labels, top_rows
 from fedstar.llm.texts import Words, gram_hashes, offsets_of, owners, per_text, split_words, struct_array
 from fedstar.operators.grouping import first_per_key, summarise, union_all
 from fedstar.operators.joins import balanced_join
@@ -118,8 +118,7 @@ def _sample(docs: DataFrame, known: DataFrame, sample_rows: int) -> DataFrame:
         listed = pa.ListArray.from_arrays(words.offsets, words.distinct.cast(pa.string()).take(words.codes))
         return struct_array(family=family.view(np.int64), words=listed)
 
-    by_class = (known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")) for label in (True, False))
-    drawn = union_all(ids.limit(sample_rows) for ids in by_class)
+    drawn = union_all(top_rows(known.where(of_class), sample_rows, "doc_id") for of_class in ("label", "NOT label"))
     chosen = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     about = per_text(describe, "struct<family: bigint, words: array<string>>", "text")
     described = chosen.select("doc_id", "label", about.alias("about"))

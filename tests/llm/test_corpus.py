@@ -44,6 +44,14 @@ def test_a_saturated_filter_and_a_hot_id_change_no_note(spark, as_if_large, monk
     assert corpus.texts_of(docs, notes).count() == notes.count()
 
 
+def test_top_rows_equal_a_full_sort_even_if_most_rows_tie(spark):
+    rows = spark.range(50_000).selectExpr("greatest(id, 30000) AS key", "id DIV 49990 AS score")
+    in_full = corpus.top_rows(rows, 50_000, "key", "score").collect()
+    assert [row.score for row in in_full[:11]] == [1] * 10 + [0]
+    assert corpus.top_rows(rows, 30, "key", "score").collect() == in_full[:30]
+    assert corpus.top_rows(rows.where("key = 30000"), 30, "key").count() == 30
+
+
 def test_unusable_labels_are_ignored(spark):
     rows = [(1, 1), (1, 1), (2, 0), (2, None), (3, 0), (3, 1), (None, 1), (4, None)]
     assert by_key(corpus.known_labels(labels(spark, "toxic", rows), "toxic"), "doc_id", "label") == {1: True, 2: False}

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from fedstar.llm import queries
 from tests.llm.support import ODD_TEXTS, documents, edited, labels, prose
-from tests.support import by_key
+from tests.support import bag, by_key
 
 FOOTER = "Copyright {} by the example press"
 
@@ -34,6 +34,27 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_p
     assert {n: tokenizer.decode(own[:-1]) for n, own in ids.items()} == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [None, 1, 1, 2]),
+        ("line_dedup", [None, 1, 1, 2]),
+        ("near_dedup", [None, 1, 2, 3, 4]),
+        ("secret_scan", [None, 1, 1, 2, 3, 4]),
+        ("packing", [None, 1, 1, 2, 3, 4]),
+    ],
+)
+def test_each_stage_on_its_own_copes_with_odd_rows(spark, tmp_path, name, kept):
+    texts = {None: prose(60, 1), 1: prose(60, 2), 2: prose(50_000, 3), 3: None, 4: ""}
+    docs = documents(spark, [*texts.values(), texts[1]], [*texts, 1])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(spark, tmp_path, [], [], []))
+    if name == "packing":
+        assert bag(result.where("start = 0").select("doc_id")) == bag(zip(kept))
+    else:
+        assert result.dtypes == docs.dtypes
+        assert bag(result.select("doc_id", "text")) == bag((n, texts[n]) for n in kept)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
 
