@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
-All but the last return documents with the columns they were given.
+All but the last return documents with the columns they were given, whatever those are called. Every stage reads
+texts of any length whole, takes a null id like any other, and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,28 +15,40 @@ from fedstar.sources.scratch import pin
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, calibrated on the folder's `labels`."""
+    """Drop the documents that the quality rules reject, calibrated on the folder's `labels`.
+
+    Null and empty texts are too short and go. Repeated rows share their verdict.
+    """
     return quality.drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines from all but their first document, and the documents that had nothing else."""
+    """Drop recurring lines from all but their first document, and the documents that are left without a word.
+
+    Null and blank texts go too. Repeated rows all stay, and count as one text.
+    """
     cleaned = line_templates.drop_recurring_lines(docs, line_templates.TemplateRules(keep_first=True))
     return cleaned.where(F.col("text").rlike(r"\S"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, that of the smallest id.
+
+    Of repeated rows one stays. Null and blank texts resemble nothing and all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark."""
+    """Replace credentials by a mark. Every row stays, repeated or not, and a null text stays null."""
     return secret_scan.redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its ids and its place in a sequence of 1,024 tokens."""
+    """Each piece of each document with its ids and its place in a sequence of 1,024 tokens.
+
+    A null or empty text is the end id alone. Repeated rows are each packed.
+    """
     return packing.pack_pieces(packing.cut_pieces(docs, default_vocabulary()))
 
 
