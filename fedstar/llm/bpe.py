@@ -15,9 +15,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fedstar.llm.corpus import top_rows
 from fedstar.llm.texts import cut, flat, mix, offsets_of, owners, per_text, ranges, struct_array
 from fedstar.llm.vocabulary import ID, Vocabulary, word_gaps
 from fedstar.operators.grouping import summarise
+from fedstar.sources.scratch import temporary_pins
 
 _GEAR = mix(np.arange(256)).astype(np.uint32)
 _HASH_WINDOW = 32
@@ -25,20 +27,23 @@ _NO_TOKEN = np.iinfo(ID).max
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = 256, shared_bytes: int = 24 << 20
+    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = 256, shared_bytes: int = 24 << 20, decode: bool = False
 ) -> DataFrame:
     """Per row: `doc_id`, `ids` (see `vocabulary`), and `reused_bytes`, the text that shared chunks covered.
 
     Chunks have about `chunk_bytes`. All of them are counted, and the ids of the most widely shared ones, up to
     `shared_bytes` of text, are broadcast. Any others are encoded where they are read, once per slice of texts.
+    `decode` adds the text `decoded` from the ids, in the same Python worker rather than a second one per task.
+
     A null or empty text has no ids; repeated rows and null ids each get their row; no text is truncated.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_shared_chunks(docs, vocabulary, chunk_bytes, shared_bytes))
-    encoded = per_text(
-        lambda texts: encode_chunked(texts, vocabulary, chunk_bytes, shared.value),
-        "struct<ids: binary, reused_bytes: bigint>",
-        "text",
-    )
+
+    def encode(texts: pa.LargeBinaryArray) -> pa.StructArray:
+        ids, reused_bytes = encode_chunked(texts, vocabulary, chunk_bytes, shared.value).flatten()
+        return struct_array(ids=ids, reused_bytes=reused_bytes, **{"decoded": vocabulary.decode(ids)} if decode else {})
+
+    encoded = per_text(encode, f"struct<ids: binary, reused_bytes: bigint{', decoded: string' * decode}>", "text")
     return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 
@@ -66,9 +71,9 @@ def _shared_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int, bu
     """The ids of the chunks that most documents share, by digest. Only digests are shuffled to count them."""
     lists = per_text(partial(_chunk_lists, chunk_bytes=chunk_bytes), "array<struct<digest: binary, size: int>>", "text")
     listed = docs.select(lists.alias("chunks")).selectExpr("inline(chunks)")
-    counted = summarise(listed, ["digest", "size"], docs="count(*)")
-    ranked = counted.where(f"docs > 1 AND size <= {budget}").orderBy(F.desc("docs"), F.desc("size"), "digest")
-    best = ranked.limit(budget // chunk_bytes).toArrow()
+    repeated = summarise(listed, ["digest", "size"], docs="count(*)").where(f"docs > 1 AND size <= {budget}")
+    with temporary_pins(docs.sparkSession) as hold:
+        best = top_rows(hold(repeated), budget // chunk_bytes, "digest", "docs").toArrow()
     chosen = set(best["digest"].filter(np.cumsum(best["size"].to_numpy(), dtype=np.int64) <= budget).to_pylist())
     if not chosen:
         return {}

@@ -53,12 +53,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = default_vocabulary()
-    return bpe.encode_documents(read_table(spark, folder, "documents"), vocabulary).select(
+    return bpe.encode_documents(read_table(spark, folder, "documents"), default_vocabulary(), decode=True).select(
         "doc_id",
         F.expr(f"length(ids) DIV {ID.itemsize} AS n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "reused_bytes",
     )
 

@@ -100,33 +100,33 @@ class Vocabulary:
         return cut(ids, word_offsets[np.searchsorted(gaps, offsets)])
 
     def _encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        """Plain words go through tiktoken in one call, which applies the same merges several times faster.
+        """Plain words go through tiktoken, which applies the same merges in a fraction of the time and memory.
 
         The two libraries may class rare characters differently, so a word is plain only if all its characters lie
-        below U+0800. Words that may hold an added token, or cannot be strung together, are not plain either.
+        below U+0800 and it cannot hold an added token. Those that keep their gaps when strung together share one call.
         """
         data, offsets = flat(words)
-        is_odd_byte = np.arange(256) >= 0xE0
+        is_odd_byte = np.arange(256) >= (0xE0 if self._ids_are_ranks else 0)
         is_odd_byte[[token[0] for token in self._added.values()]] = True
-        is_plain = (
-            self._ids_are_ranks
-            & WHITESPACE[data[offsets[:-1]]]
-            & ~_ends_in_space(data, offsets[1:])
-            & (np.diff(offsets) <= _LONGEST_PLAIN_WORD)
-            & ~np.logical_or.reduceat(is_odd_byte[data], offsets[:-1])
-        )
-        strung, string_offsets = flat(words.filter(is_plain))
-        ids = self._ranked.encode_to_numpy(strung.tobytes().decode(), disallowed_special=()).astype(ID)
-        plain = cut(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), string_offsets))
-        odd_words = words.filter(~is_plain).view(pa.large_string()).to_pylist()
-        encodings = self._tokenizer.encode_batch_fast(odd_words, add_special_tokens=False)
-        odd = pa.array([np.array(encoding.ids, ID).tobytes() for encoding in encodings], pa.large_binary())
-        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
-        return pa.concat_arrays([plain, odd]).take(places)
-
-    def decode(self, encoded: pa.LargeBinaryArray) -> pa.StringArray:
+        is_plain = ~np.logical_or.reduceat(is_odd_byte[data], offsets[:-1]) & (np.diff(offsets) <= _LONGEST_PLAIN_WORD)
+        is_strung = is_plain & WHITESPACE[data[offsets[:-1]]] & ~_ends_in_space(data, offsets[1:])
+
+        string, string_offsets = flat(words.filter(is_strung))
+        ids = self._ranked.encode_to_numpy(string.tobytes().decode(), disallowed_special=()).astype(ID)
+        strung = cut(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), string_offsets))
+        others = words.filter(~is_strung).view(pa.large_string()).to_pylist()
+        single = pa.array(map(self._encode_word, others, is_plain[~is_strung]), pa.large_binary())
+        places = np.where(is_strung, np.cumsum(is_strung), len(strung) + np.cumsum(~is_strung)) - 1
+        return pa.concat_arrays([strung, single]).take(places)
+
+    def _encode_word(self, word: str, is_plain: bool) -> bytes:
+        if is_plain:
+            return np.array(self._ranked.encode_ordinary(word), ID).tobytes()
+        return np.array(self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids, ID).tobytes()
+
+    def decode(self, encoded: pa.Array) -> pa.StringArray:
         """The text of each run of ids. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD."""
-        ids, offsets = flat(encoded)
+        ids, offsets = flat(encoded.cast(pa.large_binary()))
         data, token_offsets = flat(self._spellings.take(np.minimum(ids.view(ID), len(self._spellings) - 1)))
         texts = cut(data, token_offsets[offsets // ID.itemsize])
         try:

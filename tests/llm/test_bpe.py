@@ -63,10 +63,11 @@ def test_documents_round_trip_and_reuse_shared_chunks(spark, vocabulary, tokeniz
     passage = prose(3000, 1)
     texts = [f"{prose(n, n)} {passage} {prose(9, -n)}" for n in range(1, 9)] + [prose(400_000, 99), *ODD_TEXTS, "one"]
     ids = [*range(len(texts) - 2), None, None]
-    encoded = bpe.encode_documents(documents(spark, texts, ids), vocabulary, shared_bytes=shared_bytes)
+    encoded = bpe.encode_documents(documents(spark, texts, ids), vocabulary, shared_bytes=shared_bytes, decode=True)
     rows = encoded.withColumn("text", bpe.decoded("ids", vocabulary)).collect()
     expected = [(n, as_bytes(tokenizer, text), text or "") for n, text in zip(ids, texts, strict=True)]
     assert bag([(row.doc_id, row.ids, row.text) for row in rows]) == bag(expected)
+    assert all(row.decoded == row.text for row in rows)
     reused = {row.doc_id: row.reused_bytes for row in rows}
     assert min(shared_bytes, len(passage)) / 2 < reused[3] <= shared_bytes and reused[8] == 0
 
