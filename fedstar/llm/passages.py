@@ -135,9 +135,9 @@ def _winnow(texts: pa.LargeBinaryArray, rules: PassageRules) -> pa.ListArray:
     if len(starts):
         starts = starts + np.lib.stride_tricks.sliding_window_view(grams, rules.window).argmin(axis=1)[starts]
     at = starts - words.offsets[doc[starts]]
-    # In a run of one repeated word every k-mer is the smallest, and one per window is enough.
+    # In a stutter one k-mer is the smallest again and again. Two per window still leave no gap wider than a window.
     is_new = np.ones(len(starts), bool)
-    is_new[1:] = (np.diff(grams[starts]) != 0) | (np.diff(at // rules.window) != 0) | (np.diff(doc[starts]) != 0)
+    is_new[1:] = (np.diff(grams[starts]) != 0) | (np.diff(2 * at // rules.window) != 0) | (np.diff(doc[starts]) != 0)
     seeds = struct_array(seed=grams[starts[is_new]].view(np.int64), at=at[is_new].astype(np.int32))
     return pa.ListArray.from_arrays(np.searchsorted(starts[is_new], words.offsets), seeds)
 

@@ -60,7 +60,7 @@ def test_every_exact_repeat_is_found_and_every_passage_is_real(spark, as_if_larg
         *[" ".join(fragment_first)] * 2,
         *lines,
         *["\n".join(lines)] * 2,
-        *["ha " * 80] * 2,
+        *(f"{prose(period, 300 + period)} " * (count // period) for period in range(1, 15) for count in (150, 400)),
         f"{prose(70, 5)} {prose(70, 6)}",
         f"{prose(70, 6)} between {prose(70, 5)}",
         f"{prose(80, 7)} again {prose(80, 7)}",
