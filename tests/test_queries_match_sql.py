@@ -20,6 +20,9 @@ QUERIES = {
     for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
     if function.__module__ == found.name and name in STATED
 }
+# The column types that consumers of these queries rely on.
+PROMISED = Path(__file__).with_name("result_types.txt").read_text().splitlines()
+RESULT_TYPES = {name: types for name, *types in map(str.split, PROMISED)}
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -38,7 +41,7 @@ def results(request, spark, tables, small_dir):
 
     def both_results(name, data):
         rows = QUERIES[name](spark, folders[data])
-        return (rows.columns, rows.collect()), run_sql(sql.statement(name), folders[data])
+        return (dict(rows.dtypes), rows.collect()), run_sql(sql.statement(name), folders[data])
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
@@ -50,7 +53,8 @@ def results(request, spark, tables, small_dir):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_returns_what_its_statement_does(results, name, data):
     (columns, rows), (expected_columns, expected_rows) = results[name, data].result()
-    assert columns == expected_columns
+    assert list(columns) == expected_columns
+    assert name not in RESULT_TYPES or list(columns.values()) == RESULT_TYPES[name]
     assert rows
     assert bag(rows) == bag(expected_rows)
 
