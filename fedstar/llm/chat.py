@@ -4,8 +4,8 @@ A turn is written `<|turn|>role<|text|>text<|end|>` and a line break. Prefix sum
 longest span of whole turns that fits. Each later window opens with the system turn and a little history, and its
 loss mask covers only the assistant texts that are new in it, so every answer is learnt exactly once.
 
-Windows never span a section of consecutive turn numbers. Each section gets copies of the turns it needs as
-context, so a conversation of any length is formatted by many tasks.
+A very long conversation is first cut into sections of a fixed number of turns, which no window spans. Each section
+gets copies of the turns it needs as context, so the conversation is formatted by many tasks.
 """
 
 import re
@@ -25,8 +25,10 @@ from pyspark.sql.types import StructType
 from fedstar.llm.arrays import let, record
 from fedstar.llm.texts import slices
 from fedstar.llm.vocabulary import ID, Vocabulary
-from fedstar.operators.grouping import first_per_key, union_all
-from fedstar.operators.joins import lookup
+from fedstar.operators.grouping import first_per_key, summarise, union_all
+from fedstar.operators.joins import balanced_join, lookup
+from fedstar.operators.numbering import number_rows
+from fedstar.sources.scratch import pin
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>\n"
 
@@ -46,7 +48,7 @@ class WindowRules:
             makes a longer window of its own.
         history_turns: The most earlier turns that a window repeats.
         history_tokens: And the most tokens that they may take.
-        section_turns: The turn numbers that one task formats.
+        section_turns: The most turns of a conversation that one task formats.
     """
 
     budget: int = 1024
@@ -92,11 +94,9 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, rules: Window
         f"coalesce(bigint(turn), {_LAST_TURN}) AS turn",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
-    ).selectExpr("*", f"(turn - pmod(turn, {rules.section_turns})) DIV {rules.section_turns} AS section")
-    placed = rows.withColumn("is_context", F.lit(False)).unionByName(_context(rows, rules))
-    ordered = placed.repartition("conversation", "section").sortWithinPartitions(
-        "conversation", "section", "turn", "role", "text"
     )
+    placed = _in_sections(rows, rules).repartition("conversation", "section")
+    ordered = placed.sortWithinPartitions("conversation", "section", F.desc("is_context"), "turn", "role", "text")
     written = ordered.withColumns(
         {"head": F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT)), "body": escaped(F.col("text"))}
     )
@@ -116,7 +116,7 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, rules: Window
         windows = (
             (*place, part, *window)
             for place, section in groupby(counted(batches), lambda turn: (turn.conv_id, turn.section))
-            for part, window in enumerate(_windows(section, rules))
+            for part, window in enumerate(_windows(list(section), rules))
         )
         for some in batched(windows, _WINDOWS_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
@@ -125,36 +125,44 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, rules: Window
     return needed.mapInArrow(format_sections, schema)
 
 
-def _context(rows: DataFrame, rules: WindowRules) -> DataFrame:
-    """Copies of the turns that a section repeats: the last ones of the section before, and the first system turn."""
-    is_recent = f"pmod(turn, {rules.section_turns}) >= {rules.section_turns - rules.history_turns}"
-    history = rows.where(f"{is_recent} AND role != 'system'").withColumn("section", F.col("section") + 1)
-    systems = first_per_key(rows.where("role = 'system'"), ["conversation"], ["turn", "text"])
-    sections = rows.select("conversation", "section").distinct()
-    retained = lookup(sections, systems.withColumnRenamed("section", "own_section"), ["conversation"], "inner")
-    retained = retained.where("section > own_section").drop("own_section")
-    return union_all([history, retained]).withColumn("is_context", F.lit(True))
-
-
-def _windows(section: Iterator[Turn], rules: WindowRules) -> Iterator[tuple]:
-    """The windows of one section. Repeated turn numbers can make it long, so it is read a slab at a time."""
-    system, history = [], []
-    for slab in batched(section, 4 * rules.section_turns):
-        system += [turn for turn in slab if turn.is_context and turn.role == "system"]
-        history += [turn for turn in slab if turn.is_context and turn.role != "system"]
-        turns = history + [turn for turn in slab if not turn.is_context]
-        before = list(accumulate((turn.tokens for turn in turns), initial=0))
-        start = len(history)
-        while start < len(turns):
-            room = rules.budget - sum(turn.tokens for turn in system)
-            earliest = max(before[start] - rules.history_tokens, before[start + 1] - room)
-            first = bisect_left(before, earliest, max(start - rules.history_turns, 0), start)
-            end = max(bisect_right(before, before[first] + room) - 1, start + 1)
-            repeated = system + [turn for turn in turns[first:start] if turn not in system]
-            yield _window(repeated, turns[start:end])
-            system = system or [turn for turn in turns[start:end] if turn.role == "system"][:1]
-            start = end
-        history = turns[max(len(turns) - rules.history_turns, 0) :]
+def _in_sections(rows: DataFrame, rules: WindowRules) -> DataFrame:
+    """Each turn in its `section`, and again with `is_context` in the sections that repeat it."""
+    sizes = summarise(rows, ["conversation"], turns="count(*)")
+    long = pin(sizes.where(f"turns > {rules.section_turns}").select("conversation"))
+    whole = {"section": F.lit(0).cast("long"), "is_context": F.lit(False)}
+    if long.isEmpty():
+        return rows.withColumns(whole)
+    short = balanced_join(rows, long, ["conversation"], "left_anti").withColumns(whole)
+    numbered = number_rows(balanced_join(rows, long, ["conversation"], "left_semi"), rows.columns, "place")
+    firsts = summarise(numbered, ["conversation"], first="min(place)", last="max(place)")
+    own = lookup(numbered, firsts, ["conversation"]).selectExpr(
+        *rows.columns,
+        f"(place - first) DIV {rules.section_turns} AS section",
+        f"(last - first) DIV {rules.section_turns} AS last_section",
+        f"(place - first) % {rules.section_turns} >= {rules.section_turns - rules.history_turns} AS is_recent",
+    )
+    followed = own.where("section < last_section")
+    history = followed.where("is_recent AND role != 'system'").withColumn("section", F.col("section") + 1)
+    systems = first_per_key(followed.where("role = 'system'"), ["conversation"], ["turn", "text"])
+    retained = systems.withColumn("section", F.expr("explode(sequence(section + 1, last_section))"))
+    context = history.unionByName(retained).withColumn("is_context", F.lit(True))
+    return union_all([short, own.withColumn("is_context", F.lit(False)), context]).select(*short.columns)
+
+
+def _windows(section: list[Turn], rules: WindowRules) -> Iterator[tuple]:
+    """The windows of one section, whose context comes first."""
+    system = [turn for turn in section if turn.is_context and turn.role == "system"]
+    turns = [turn for turn in section if turn not in system]
+    before = list(accumulate((turn.tokens for turn in turns), initial=0))
+    start = sum(turn.is_context for turn in turns)
+    while start < len(turns):
+        room = rules.budget - sum(turn.tokens for turn in system)
+        earliest = max(before[start] - rules.history_tokens, before[start + 1] - room)
+        first = bisect_left(before, earliest, max(start - rules.history_turns, 0), start)
+        end = max(bisect_right(before, before[first] + room) - 1, start + 1)
+        yield _window(system + [turn for turn in turns[first:start] if turn not in system], turns[start:end])
+        system = system or [turn for turn in turns[start:end] if turn.role == "system"][:1]
+        start = end
 
 
 def _window(repeated: list[Turn], new: list[Turn]) -> tuple[str, int, int, list[tuple[int, int]]]:

@@ -42,7 +42,7 @@ def test_a_short_conversation_is_one_window(spark, vocabulary):
 def test_a_long_conversation_is_learnt_once_within_the_budget(spark, vocabulary, tokenizer, as_if_large):
     system = ("system", "Be brief.")
     turns = [system, *(("user" if n % 2 else "assistant", f"{n} {prose(n * 7 % 15, n)}") for n in range(1, 400))]
-    rows = [(1, n, *turn) for n, turn in enumerate(turns)]
+    rows = [(1, 1000 * n, *turn) for n, turn in enumerate(turns)]
     found = windows(spark, vocabulary, rows, budget=200, history_tokens=70, section_turns=32)
 
     def tokens(some: list[tuple]) -> int:
