@@ -115,12 +115,15 @@ def salted_join(
     Give a `fan_out` to find the hot keys in cheaper rows, or to share that pass between joins. `how` may be
     inner, left, left_semi or left_anti.
     """
-    ways = (fan_out or fan_outs(rows, [on])[0])(on)
+    fan_out = fan_out or fan_outs(rows, [on])[0]
+    ways = fan_out(on)
     # The hint also keeps Spark from broadcasting exploded rows, which it sizes by what they came from.
     if ways is None:
         return rows.join(table.hint("merge"), list(on), how)
     salted = rows.withColumn("_salt", F.when(ways == 1, 0).otherwise(F.pmod(_row_hash(rows), ways).cast("int")))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    # Equal keys of different types, such as an int and a bigint, would not hash alike.
+    copies = fan_out([f"try_cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in on])
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 

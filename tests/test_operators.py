@@ -34,6 +34,11 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     assert bag(salted_join(skewed, table, ["key"], how)) == bag(skewed.join(table, "key", how))
 
 
+def test_hot_keys_find_partners_of_a_narrower_type(spark, skewed):
+    table = spark.range(10).selectExpr("int(id) AS key")
+    assert bag(salted_join(skewed, table, ["key"], "inner")) == bag(skewed.join(table, "key"))
+
+
 def test_lookup_spreads_hot_keys_when_it_may_not_broadcast(spark, skewed, configured):
     configured(AS_IF_LARGE)
     joined = lookup(skewed, spark.range(6000).toDF("key"), ["key"])
