@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from fedstar.llm.corpus import top_rows
 from fedstar.llm.texts import cut, flat, mix, offsets_of, owners, per_text, ranges, struct_array
