@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from fedstar import Run, Warehouse, build, cli, measure
+from fedstar import Extracts, Run, Settings, Warehouse, build, cli, measure
 from fedstar.concurrency import together
 from fedstar.operators.grouping import union_all
 from fedstar.plans import exceptions, stewardship
@@ -17,9 +17,10 @@ from fedstar.plans.load import MODEL_TABLES, LoadMode, load_mode
 from fedstar.plans.reports import finance, health
 from fedstar.plans.reports.index import REPORTS, VIEWS
 from fedstar.plans.reports.metrics import attributes_of, metrics_of
-from fedstar.queries.loads import EARLIER_RUN, LATEST_RUN, REPORT_TIME
+from fedstar.queries.loads import EARLIER_RUN, LATEST_RUN, REPORT_TIME, two_runs
 from fedstar.sources import scratch, store
-from tests.support import bag, by_key, plan_of
+from tests.small_federation import LISTS, MEMBERSHIP, rows_of
+from tests.support import EARLY, LATE, bag, by_key, plan_of, write_inputs
 
 
 def nameless_organisations(load):
@@ -122,6 +123,30 @@ def test_a_decision_releases_responses_but_their_snapshots_stay(runs):
     assert quarantine[5] == (EARLIER_RUN.at, "TWICE") and quarantine[15] == (LATEST_RUN.at, "LOCAL")
 
 
+def test_workbooks_that_each_count_from_one_keep_their_responses_apart(spark, tmp_path):
+    responses = rows_of(
+        "source_file source_row_number load_ts region grant_usd male_clinical_services",
+        ("a.xlsx", 1, EARLY, "STH"),
+        ("a.xlsx", 2, EARLY, "NTH", "10", "1"),
+        ("b.xlsx", 1, LATE, "STH"),
+        ("b.xlsx", 2, LATE, "NTH", "20", "2"),
+        country="Velmora",
+    )
+    folder = write_inputs(tmp_path, ref_lists=LISTS, raw_membership_details=MEMBERSHIP, raw_humanitarian_er=responses)
+    settings = Settings(one_response_register=False)
+    tables = ["quarantine_rows", "rejected_responses", *(name for name in FACTS if "response" in name)]
+    _, stored = two_runs(spark, folder, lambda load: load.save(*tables), settings=settings)
+    traced = stewardship.trace_responses(Extracts(spark, folder).read("raw_humanitarian_er"), stored.read, settings)
+    assert bag(traced.drop("source_sheet", "service_total")) == bag(
+        [
+            ("a.xlsx", 1, False, "RG-02", None, None, EARLIER_RUN.at),
+            ("a.xlsx", 2, True, None, 10, 1, None),
+            ("b.xlsx", 1, False, "RG-02", None, None, LATEST_RUN.at),
+            ("b.xlsx", 2, True, None, 20, 2, None),
+        ]
+    )
+
+
 def test_a_snapshot_holds_the_row_as_delivered(runs):
     snapshots = by_key(runs.second.table("quarantine_rows"), "quarantine_id", "source_row_number", "row_data")
     assert json.loads(dict(snapshots.values())[5]) == {
@@ -211,6 +236,15 @@ def test_unwanted_members_are_dropped_before_anything_is_summed(built_at_once, s
     assert all("LeftSemi" in plan.rpartition("partial_sum")[2] for plan in plans)
 
 
+def test_one_pass_finds_the_hot_keys_of_all_a_facts_links(small_load, configured, monkeypatch):
+    attributes = {link.table: {link.table: dimension_of(link.table).key} for link in FACTS["fact_budget_expense"].links}
+    frame_type, passes = type(small_load.tables(*attributes)[0]), []
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(frame_type, "first", lambda rows: passes.append(plan_of(rows)) or rows.head())
+    assert plan_of(small_load.fact_rows("fact_budget_expense", attributes)).count("SortMergeJoin") >= 3
+    assert ["approx_top_k" in plan for plan in passes] == [True]
+
+
 def test_a_stored_view_spreads_a_hot_country_over_tasks(spark, built_at_once, tmp_path, configured):
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     one = built_at_once.table("fact_response").where("response_key = 2").drop("response_key")
