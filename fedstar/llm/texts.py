@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WHITESPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -13,6 +13,7 @@ WHITESPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # Work arrays are a few dozen times a slice, which holds about this many bytes or else a single text.
 _SLICE_BYTES = 2 << 20
 _SLICE_ROWS = 2048
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(texts: pa.Array) -> Iterator[pa.LargeBinaryArray]:
@@ -29,11 +30,19 @@ def slices(texts: pa.Array) -> Iterator[pa.LargeBinaryArray]:
 
 
 def per_text(compute: Callable[[pa.LargeBinaryArray], pa.Array], returns: str, text: Column | str) -> Column:
-    """A column that `compute` works out from `slices` of a text or binary column."""
+    """A column that `compute` works out from `slices` of a text or binary column.
+
+    Spark's usual Arrow batches of texts are many slices long, and the JVM and the worker each hold several copies.
+    So unless the session has chosen a batch size, it is set to a little less than a slice.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _SLICE_BYTES * 3 // 4)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch))
+        pa.default_memory_pool().release_unused()
 
     # Marked nondeterministic only so that Spark does not copy the call into filters.
     return F.arrow_udf(apply, returns).asNondeterministic()(text)
