@@ -56,7 +56,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     """A row for each passage that a document with a smaller id has as well.
 
     It gives `doc_id`, `start_word` and `end_word` (from 0, end exclusive), the same three for the `source_`,
-    and the `edits` between the two. Passages from different sources may overlap. A passage with edits is found if
+    and the `edits` between the two. Passages may overlap, but none lies inside another. One with edits is found if
     two of its seeds survive them.
 
     Null and short texts have no passages, and repeats within one document do not count. Rows without an id are
@@ -90,7 +90,10 @@ def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
         unexplained = found.where("size(seeds) > 0").select("row_key", "seeds")
         if not unexplained.isEmpty():
             found = found.union(_search(docs, unexplained, rules, rules.min_words, hold))
-        return pin(found.selectExpr("row_key", "source", "inline(passages)").distinct())
+        earlier = "PARTITION BY row_key ORDER BY start, end DESC, edits, source, source_start, source_end"
+        reached = f"max(end) OVER ({earlier} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached"
+        passages = found.selectExpr("row_key", "source", "inline(passages)").selectExpr("*", reached)
+        return pin(passages.where("end > coalesce(reached, 0)").drop("reached"))
 
 
 def _search(docs: DataFrame, seeded: DataFrame, rules: PassageRules, seed_words: int, keep: Pin) -> DataFrame:
@@ -174,7 +177,7 @@ def _promising_chains(matches: np.ndarray, rules: PassageRules, seed_words: int)
             is_dense[stretch] = True
 
     by_source = defaultdict(list)
-    for source_id, version, at, source_at in matches.tolist():
+    for source_id, version, at, source_at in _thinned(matches, rules.min_words - rules.window).tolist():
         by_source[source_id, version].append((at, source_at))
     found = [
         (chain[0].start, chain[-1].start + chain[-1].length, source, chain)
@@ -188,6 +191,19 @@ def _promising_chains(matches: np.ndarray, rules: PassageRules, seed_words: int)
             yield source, touches_dense, chain
 
 
+def _thinned(matches: np.ndarray, spacing: int) -> np.ndarray:
+    """Where a text matches one place of a source over and over, keep the two ends and one match per `spacing` words.
+
+    Each match of such a stutter would be a chain of its own, though one alignment covers many of them.
+    """
+    ordered = matches[np.lexsort(matches.T[[2, 3, 1, 0]])]
+    steps = np.diff(ordered, axis=0)
+    continues = ~steps[:, [0, 1, 3]].any(axis=1) & (steps[:, 2] < spacing)
+    is_inner = np.zeros(len(ordered), bool)
+    is_inner[1:-1] = continues[:-1] & continues[1:] & (np.diff(ordered[:-1, 2] // spacing) == 0)
+    return ordered[~is_inner]
+
+
 def _aligned(chained: DataFrame, rules: PassageRules) -> DataFrame:
     schema = StructType.fromDDL(
         f"row_key {ROW_KEY_TYPE}, source {ROW_KEY_TYPE},"
