@@ -5,11 +5,9 @@ and a pattern is run only on the documents that satisfy its query. A rule withou
 """
 
 import operator
-import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,18 +54,30 @@ RULES = (
     SecretRule("url_login", r"://[^\s:/@]+:[^\s/@]+@"),
 )
 
+# Texts are indexed in overlapping blocks, so that no row per position ever carries a whole text.
+_BLOCK_BYTES = 1024
 _SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
 
 
 def trigram_postings(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
     """The inverted index: a `trigram` and a `row_key` for each document that holds it.
 
-    It covers the given trigrams, or all ASCII ones. Store the latter to scan one corpus with changing rules.
+    It covers the given trigrams, or all. Store the latter to scan one corpus with changing rules.
     """
-    wanted = r"[\x00-\x7F]{3}" if trigrams is None else _alternatives(sorted(trigrams))
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?i)(?=({wanted}))"), 1))
-    listed = docs.selectExpr(ROW_KEY, "text").select("row_key", F.explode(found).alias("trigram"))
-    return listed.select(F.lower("trigram").alias("trigram"), "row_key")
+
+    def blocks(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(_BLOCK_BYTES))
+        return F.transform(starts, lambda start: F.substring(data, start, _BLOCK_BYTES + 2))
+
+    keyed = docs.selectExpr(ROW_KEY, "text")
+    blocked = keyed.select("row_key", F.explode(let(F.lower("text").cast("binary"), blocks)).alias("block"))
+    placed = blocked.selectExpr("*", "explode(sequence(1, greatest(length(block) - 2, 1))) AS at")
+    found = placed.selectExpr("string(substring(block, at, 3)) AS trigram", "row_key")
+    if trigrams is None:
+        return found.where("is_valid_utf8(trigram)").distinct()
+    # A list of integers compiles to a jump table. A trigram that passes by chance is in no query and does no harm.
+    hashes = [F.hash(F.lit(trigram)) for trigram in trigrams]
+    return found.where(F.hash("trigram").isin(hashes)).distinct()
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, postings: DataFrame | None = None) -> DataFrame:
@@ -101,14 +111,6 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, mark: s
     return with_text(_verified(docs, rules), F.when(F.size("spans") > 0, redacted).otherwise(F.col("doc.text")))
 
 
-def _alternatives(strings: Sequence[str]) -> str:
-    """A pattern for sorted strings of one length that branches letter by letter, so most places fail at once."""
-    if not strings or not strings[0]:
-        return "" if strings else "(?!)"
-    branches = groupby(strings, operator.itemgetter(0))
-    return f"(?:{'|'.join(re.escape(first) + _alternatives([s[1:] for s in same]) for first, same in branches)})"
-
-
 def _satisfies(trigrams: Column, term: Query | str) -> Column:
     if isinstance(term, str):
         return F.array_contains(trigrams, term)
