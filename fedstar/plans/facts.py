@@ -116,9 +116,21 @@ def client_profiles(extracts: Extracts) -> DataFrame:
 
 
 def accepted_responses(sources: Sources) -> DataFrame:
-    """The responses that break no blocking rule."""
-    days = (f"{day_key(day, sources.settings)} AS {day}_key" for day in ("start_date", "end_date"))
-    return sources.screened_responses().where("reject_rule IS NULL").selectExpr("* EXCEPT (delivered)", *days)
+    """The responses that break no blocking rule, with whatever keys they have been given."""
+    screened = sources.screened_responses()
+    return screened.where("reject_rule IS NULL").selectExpr(
+        *(name for name in screened.columns if name.endswith("_key")),
+        *(f"{day_key(day, sources.settings)} AS {day}_key" for day in ("start_date", "end_date")),
+        "reporting_year",
+        "iso_alpha3",
+        "disaster_sub_category",
+        "disaster_category",
+        "funding_name",
+        "source_file",
+        *RESPONSE_MEASURES,
+        *SERVICE_COLUMNS,
+        *GENDER_COLUMNS,
+    )
 
 
 def _unpivot(responses: DataFrame, labels: dict[str, tuple[str, ...]], *label_names: str) -> DataFrame:
