@@ -76,8 +76,10 @@ def _tokens(line: Column) -> Column:
         with_fields = F.transform(words, lambda word: F.when(is_variable(word), FIELD).otherwise(word))
         return F.when(is_data, words).otherwise(with_fields)
 
+    # Most lines have no variable and no white space but blanks, and splitting at one character is far quicker.
+    is_plain = ~line.rlike(r"[/-9@\t-\r]")
     words = F.regexp_extract_all(line, F.lit(r"\S+"), 0)
-    return F.when(line.rlike("[0-9@/]"), let(words, masked)).otherwise(words)
+    return F.when(is_plain, F.array_remove(F.split(line, " "), "")).otherwise(let(words, masked))
 
 
 def _recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
