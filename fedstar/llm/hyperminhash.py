@@ -20,7 +20,7 @@ _THROW_SHIFT = np.uint64(40)
 
 def sketch(members: np.ndarray, offsets: np.ndarray, buckets: int) -> np.ndarray:
     """One row of registers for each set of 64-bit hashes, the sets lying between `offsets`."""
-    smallest = np.full((len(offsets) - 1, buckets), _EMPTY)
+    smallest = np.full((len(offsets) - 1, buckets), _EMPTY, np.uint64)
     owner, throws = owners(offsets), np.arange(1, dtype=np.uint64)
     while len(members):
         hashes = mix(members[:, None] ^ mix(throws))
