@@ -5,8 +5,9 @@
    documents makes a million matches and not their square.
 3. The matches between a document and each of its sources are chained, and the chains are aligned word by word
    on excerpts of the two texts.
-4. The first holder of a seed may have only a fragment of a longer repeat. Wherever an unbroken row of shared
-   seeds led to no passage, the search is run once more with every k-mer of full passage length as a seed.
+4. The first holder of a seed may have only a fragment of what later ones share. So wherever an unbroken row of
+   shared seeds reaches beyond the passages found, its runs of full passage length are compared with those of all
+   holders of these seeds. No word of an exact repeat can escape that check.
 """
 
 from collections import defaultdict
@@ -16,15 +17,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fedstar.llm.arrays import without_positions
+from fedstar.llm.arrays import let, record, without_positions
 from fedstar.llm.chaining import Match, align, chains, diagonal_runs
 from fedstar.llm.corpus import ROW_KEY, ROW_KEY_TYPE, annotate, may_match, texts_of, with_text
-from fedstar.llm.texts import cut, gram_hashes, owners, per_text, split_words, struct_array
+from fedstar.llm.texts import cut, gram_hashes, offsets_of, owners, per_text, split_words, struct_array
 from fedstar.operators.grouping import summarise
 from fedstar.operators.joins import balanced_join
 from fedstar.sources.scratch import Pin, pin, temporary_pins
@@ -51,13 +52,27 @@ class PassageRules:
     window: int = 13
     max_gap: int = 48
 
+    def __post_init__(self):
+        if self.min_words < self.seed_words + self.window - 1:
+            raise ValueError("The shortest passage must hold a whole window of seeds.")
+
+    @property
+    def slack(self) -> int:
+        """A k-mer that is the smallest of some window is a seed there, or at most this many words earlier."""
+        return self.window // 2
+
+    @property
+    def reach(self) -> int:
+        """The last seed of an exact repeat lies at least this many words after the repeat's start."""
+        return self.min_words - (self.seed_words + self.window - 1) - self.slack
+
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """A row for each passage that a document with a smaller id has as well.
 
     It gives `doc_id`, `start_word` and `end_word` (from 0, end exclusive), the same three for the `source_`,
-    and the `edits` between the two. Passages may overlap, but none lies inside another. One with edits is found if
-    two of its seeds survive them.
+    and the `edits` between the two. Passages may overlap, but none lies inside another. They cover every word of
+    every exact repeat of `min_words`. One with edits needs two intact seeds that have the same first holder.
 
     Null and short texts have no passages, and repeats within one document do not count. Rows without an id are
     left out, as nothing could name them. Repeated rows count once. Texts are searched whole.
@@ -83,38 +98,90 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 
 
 def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    winnowed = per_text(partial(_winnow, rules=rules), "array<struct<seed: bigint, at: int>>", "text")
-    seeded = docs.where("doc_id IS NOT NULL").select(F.expr(ROW_KEY), winnowed.alias("seeds"))
     with temporary_pins(docs.sparkSession) as hold:
-        found = _search(docs, seeded, rules, rules.seed_words, hold)
-        unexplained = found.where("size(seeds) > 0").select("row_key", "seeds")
-        if not unexplained.isEmpty():
-            found = found.union(_search(docs, unexplained, rules, rules.min_words, hold))
+        leads = _leads(docs, rules, hold)
+        wanted = leads.selectExpr("explode(array_append(chains.source, row_key)) AS row_key")
+        words = hold(texts_of(docs, wanted).select("row_key", per_text(_word_hashes, "binary", "text").alias("words")))
+        aligned = _along_chains(leads.selectExpr("row_key", "inline(chains)"), words, rules, hold)
+        found = aligned.unionByName(_overlooked(leads, aligned, words, rules, hold))
         earlier = "PARTITION BY row_key ORDER BY start, end DESC, edits, source, source_start, source_end"
         reached = f"max(end) OVER ({earlier} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached"
-        passages = found.selectExpr("row_key", "source", "inline(passages)").selectExpr("*", reached)
-        return pin(passages.where("end > coalesce(reached, 0)").drop("reached"))
+        return pin(found.selectExpr("*", reached).where("end > coalesce(reached, 0)").drop("reached"))
 
 
-def _search(docs: DataFrame, seeded: DataFrame, rules: PassageRules, seed_words: int, keep: Pin) -> DataFrame:
-    """Per chain: `row_key`, `source`, the `passages` it led to, or else the longer `seeds` to try in its place."""
+def _leads(docs: DataFrame, rules: PassageRules, keep: Pin) -> DataFrame:
+    """Per text that may take part in a passage: `row_key`, the `chains` to align, and the `anchors` to check."""
+    winnowed = per_text(partial(_winnow, rules=rules), "array<struct<seed: bigint, at: int>>", "text")
     with temporary_pins(docs.sparkSession) as hold:
-        seeds = hold(seeded).selectExpr("row_key", "inline(seeds)")
-        repeated = summarise(seeds, ["seed"], uses="count(*)").where("uses > 1")
-        shared = hold(may_match(seeds, repeated, "seed"))
-        firsts = summarise(shared, ["seed"], first="min(struct(row_key, at))", last_id="max(row_key.doc_id)")
-        firsts = hold(firsts.where("first.row_key.doc_id < last_id").drop("last_id"))
-        matches = balanced_join(shared, firsts, ["seed"], "inner").where("first.row_key.doc_id < row_key.doc_id")
+        seeded = hold(docs.where("doc_id IS NOT NULL").select(F.expr(ROW_KEY), winnowed.alias("seeds")))
         match = "array(first.row_key.doc_id, first.row_key.version, at, first.at)"
-        chained = keep(_chained(summarise(matches, ["row_key"], matches=f"collect_set({match})"), rules, seed_words))
-    with temporary_pins(docs.sparkSession) as hold:
-        wanted = chained.selectExpr("explode(array(row_key, source)) AS row_key")
-        words = hold(texts_of(docs, wanted).select("row_key", per_text(_word_hashes, "binary", "text").alias("words")))
+        matched = summarise(_with_first_holder(seeded, hold), ["row_key"], matches=f"collect_set({match})")
+        return keep(_chained(matched, rules).where("size(chains) + size(anchors) > 0"))
+
+
+def _with_first_holder(seeded: DataFrame, hold: Pin) -> DataFrame:
+    """A row for each of the stored `seeds` that two documents share, with its `first` occurrence in the corpus."""
+    seeds = seeded.selectExpr("row_key", "inline(seeds)")
+    repeated = summarise(seeds, ["seed"], uses="count(*)").where("uses > 1")
+    shared = hold(may_match(seeds, repeated, "seed"))
+    firsts = summarise(shared, ["seed"], first="min(struct(row_key, at))", last_id="max(row_key.doc_id)")
+    firsts = hold(firsts.where("first.row_key.doc_id < last_id").drop("last_id"))
+    return balanced_join(shared, firsts, ["seed"], "inner")
+
+
+def _along_chains(chained: DataFrame, words: DataFrame, rules: PassageRules, keep: Pin) -> DataFrame:
+    """The passages that the chains lead to. Only excerpts of their two texts travel with them."""
+    with temporary_pins(words.sparkSession) as hold:
         own = balanced_join(chained, words, ["row_key"]).selectExpr(*chained.columns, *_excerpt("", rules))
         both = balanced_join(hold(own), words.toDF("source", "words"), ["source"])
         return keep(_aligned(both.selectExpr(*own.columns, *_excerpt("source_", rules)), rules))
 
 
+def _overlooked(leads: DataFrame, aligned: DataFrame, words: DataFrame, rules: PassageRules, hold: Pin) -> DataFrame:
+    """The exact repeats that lie in no aligned passage."""
+    size = rules.min_words
+    covers = hold(summarise(aligned, ["row_key"], covers="collect_list(struct(start, end))")).hint("merge")
+
+    def is_open(first: Column, last: Column) -> Column:
+        return ~F.exists("covers", lambda one: (one["start"] <= first) & (last + size <= one["end"])).eqNullSafe(True)
+
+    def in_text(anchor: Column) -> Column:
+        first, last = anchor["first"], F.least(anchor["last"], "last_run")
+        return record(seed=anchor["seed"], first=first, last=last, is_open=anchor["is_repeat"] & is_open(first, last))
+
+    def runs(text: Column) -> Column:
+        def run(at: Column) -> Column:
+            digest = F.xxhash64(F.substring(text, at * _WORD.itemsize + 1, size * _WORD.itemsize))
+            return record(seed=digest, at=at, is_open=is_open(at, at))
+
+        return F.transform("starts", run)
+
+    ends = words.selectExpr("row_key", f"int(length(words) DIV {_WORD.itemsize} - {size}) AS last_run")
+    anchored = leads.join(ends.hint("merge"), "row_key").join(covers, "row_key", "left")
+    anchors = hold(anchored.select("row_key", F.inline(F.transform("anchors", in_text))).where("first <= last"))
+    in_doubt = hold(anchors.where("is_open").select("seed").distinct())
+    suspects = balanced_join(may_match(anchors, in_doubt, "seed"), in_doubt, ["seed"], "left_semi")
+    ranges = hold(summarise(suspects, ["row_key"], ranges="collect_list(struct(first, last))"))
+    fetched = ranges.join(may_match(words, ranges, "row_key").hint("merge"), "row_key").join(covers, "row_key", "left")
+    starts = "array_distinct(flatten(transform(ranges, one -> sequence(one.first, one.last)))) AS starts"
+    seeded = hold(fetched.selectExpr("*", starts).select("row_key", let(F.col("words"), runs).alias("seeds")))
+    matches = _with_first_holder(seeded, hold).where("is_open AND first.row_key.doc_id < row_key.doc_id")
+    return _merged_runs(matches, size)
+
+
+def _merged_runs(matches: DataFrame, size: int) -> DataFrame:
+    """Passages that cover all matching runs of `size` words. Runs that follow each other in both texts become one."""
+    shifted = matches.selectExpr("row_key", "at", "first.row_key AS source", "first.at - at AS shift")
+    place = "row_number() OVER (PARTITION BY row_key ORDER BY source, shift, at)"
+    streaks = shifted.selectExpr("*", f"at - {place} AS streak")
+    merged = summarise(streaks, ["row_key", "source", "shift", "streak"], start="min(at)", end=f"max(at) + {size}")
+    # Each run of a stutter has its own shift. Of passages that start within `size` words, the outer two cover the rest.
+    passage = "struct(start, end, source, start + shift AS source_start, end + shift AS source_end, 0 AS edits)"
+    outer = f"array(min({passage}), max_by({passage}, end))"
+    blocks = summarise(merged.selectExpr("*", f"start DIV {size} AS block"), ["row_key", "block"], passages=outer)
+    return blocks.selectExpr("row_key", "inline(array_distinct(passages))")
+
+
 def _excerpt(side: str, rules: PassageRules) -> tuple[str, str]:
     """SQL for where the words around a chain start in one of its texts, and for those words."""
     last, margin = "element_at(chain, -1)", 2 * rules.min_words
@@ -138,57 +205,64 @@ def _winnow(texts: pa.LargeBinaryArray, rules: PassageRules) -> pa.ListArray:
     if len(starts):
         starts = starts + np.lib.stride_tricks.sliding_window_view(grams, rules.window).argmin(axis=1)[starts]
     at = starts - words.offsets[doc[starts]]
-    # In a stutter one k-mer is the smallest again and again. Two per window still leave no gap wider than a window.
+    # In a stutter one k-mer is the smallest again and again. It is kept once per half window, hence `rules.slack`.
     is_new = np.ones(len(starts), bool)
     is_new[1:] = (np.diff(grams[starts]) != 0) | (np.diff(2 * at // rules.window) != 0) | (np.diff(doc[starts]) != 0)
     seeds = struct_array(seed=grams[starts[is_new]].view(np.int64), at=at[is_new].astype(np.int32))
     return pa.ListArray.from_arrays(np.searchsorted(starts[is_new], words.offsets), seeds)
 
 
-def _chained(matched: DataFrame, rules: PassageRules, seed_words: int) -> DataFrame:
-    schema = StructType.fromDDL(
-        f"row_key {ROW_KEY_TYPE}, source {ROW_KEY_TYPE}, is_dense boolean,"
-        " chain array<struct<start: int, source_start: int, length: int>>"
-    )
-    row_type = pa.struct(to_arrow_schema(schema))
+def _chained(matched: DataFrame, rules: PassageRules) -> DataFrame:
+    chain = f"struct<source: {ROW_KEY_TYPE}, chain: array<struct<start: int, source_start: int, length: int>>>"
+    anchor = "struct<seed: bigint, first: int, last: int, is_repeat: boolean>"
+    schema = StructType.fromDDL(f"row_key {ROW_KEY_TYPE}, chains array<{chain}>, anchors array<{anchor}>")
+    arrow_schema = to_arrow_schema(schema)
 
     def chain_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                (row_key, *chain)
-                for row_key, matches in zip(batch["row_key"].to_pylist(), batch["matches"], strict=True)
-                for chain in _promising_chains(matches.values.flatten().to_numpy().reshape(-1, 4), rules, seed_words)
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+        for keys, lists in (batch.columns for batch in batches):
+            matches, offsets = lists.flatten().flatten().to_numpy().reshape(-1, 4), offsets_of(lists.value_lengths())
+            is_repeat = matches[:, 0] < keys.field("doc_id").to_numpy()[owners(offsets)]
+            repeats = np.split(matches[is_repeat], offsets_of(is_repeat)[offsets[1:-1]])
+            found = [list(_promising_chains(own, rules)) if len(own) > 1 else [] for own in repeats]
+            yield pa.record_batch([keys, found, _anchors(matches, offsets, is_repeat, rules)], schema=arrow_schema)
 
-    # One short seed alone is a shared phrase or line, not a passage.
-    return matched.where(f"size(matches) > 1 OR {seed_words} >= {rules.min_words}").mapInArrow(chain_matches, schema)
+    # One seed alone is a shared phrase or line, unless passages may be that short.
+    return matched.where(f"size(matches) > 1 OR {rules.reach} < {rules.window}").mapInArrow(chain_matches, schema)
 
 
-def _promising_chains(matches: np.ndarray, rules: PassageRules, seed_words: int) -> Iterator[tuple]:
-    """A document's chains that are worth aligning, each with its source and whether it touches a dense stretch.
+def _anchors(matches: np.ndarray, offsets: np.ndarray, is_repeat: np.ndarray, rules: PassageRules) -> pa.ListArray:
+    """Each text's seeds that may open an exact repeat, with the `first` and `last` word at which that could start.
 
-    In a dense stretch every seed is shared with some earlier document, as all seeds of an exact repeat are.
+    All holders of a repeat open it with the same seed, and an unbroken row of shared seeds follows in each of them.
     """
-    starts = np.unique(matches[:, 2])
-    is_dense, is_covered = np.zeros((2, starts[-1] + 1), bool)
-    for stretch in np.split(starts, np.flatnonzero(np.diff(starts) > rules.window) + 1):
-        if stretch[-1] - stretch[0] + seed_words + 2 * (rules.window - 1) >= rules.min_words:
-            is_dense[stretch] = True
-
+    doc = owners(offsets)
+    order = np.lexsort((matches[:, 2], doc))
+    at = matches[order, 2].astype(np.int32)
+    ends_row = np.append((np.diff(at) > rules.window + rules.slack) | (np.diff(doc) != 0), True)
+    row_end = at[ends_row][offsets_of(ends_row)[:-1]]
+    first, last = np.maximum(at - rules.window + 1, 0), np.minimum(at + rules.slack, row_end - rules.reach)
+    # A seed is known here by its first occurrence.
+    seed = gram_hashes(matches[order][:, [0, 1, 3]].ravel().view(np.uint64), 3)[::3].view(np.int64)
+    anchors = struct_array(seed=seed, first=first, last=last, is_repeat=is_repeat[order])
+    return pa.ListArray.from_arrays(offsets_of(first <= last)[offsets], anchors.filter(first <= last))
+
+
+def _promising_chains(matches: np.ndarray, rules: PassageRules) -> Iterator[tuple]:
+    """A document's chains of two seeds or more that add to the longer ones, each with its source."""
     by_source = defaultdict(list)
     for source_id, version, at, source_at in _thinned(matches, rules.min_words - rules.window).tolist():
         by_source[source_id, version].append((at, source_at))
     found = [
         (chain[0].start, chain[-1].start + chain[-1].length, source, chain)
         for source, seeds in by_source.items()
-        for chain in chains(diagonal_runs(seeds, rules.window), seed_words, rules.max_gap)
+        if len(seeds) > 1
+        for chain in chains(diagonal_runs(seeds, rules.window), rules.seed_words, rules.max_gap)
     ]
+    is_covered = np.zeros(matches[:, 2].max() + 1, bool)
     for start, end, source, chain in sorted(found, key=lambda one: (one[0] - one[1], one)):
-        touches_dense = bool(is_dense[start:end].any())
-        if (touches_dense or end - start > 1) and not is_covered[start:end].all():
+        if end - start > 1 and not is_covered[start:end].all():
             is_covered[start:end] = True
-            yield source, touches_dense, chain
+            yield source, chain
 
 
 def _thinned(matches: np.ndarray, spacing: int) -> np.ndarray:
@@ -207,29 +281,21 @@ def _thinned(matches: np.ndarray, spacing: int) -> np.ndarray:
 def _aligned(chained: DataFrame, rules: PassageRules) -> DataFrame:
     schema = StructType.fromDDL(
         f"row_key {ROW_KEY_TYPE}, source {ROW_KEY_TYPE},"
-        " passages array<struct<start: int, end: int, source_start: int, source_end: int, edits: int>>,"
-        " seeds array<struct<seed: bigint, at: int>>"
+        " start int, end int, source_start int, source_end int, edits int"
     )
     row_type = pa.struct(to_arrow_schema(schema))
 
-    def outcome(row: dict) -> tuple:
+    def passages(row: dict) -> Iterator[tuple]:
         words, source = np.frombuffer(row["excerpt"], _WORD), np.frombuffer(row["source_excerpt"], _WORD)
-        here, there = row["offset"], row["source_offset"]
+        keys, here, there = (row["row_key"], row["source"]), row["offset"], row["source_offset"]
         chain = [Match(m["start"] - here, m["source_start"] - there, m["length"]) for m in row["chain"]]
-        passages = [
-            (start + here, end + here, source_start + there, source_end + there, edits)
-            for start, end, source_start, source_end, edits in align(words, source, chain, rules.max_edit_share)
-            if end - start >= rules.min_words
-        ]
-        seeds = []
-        if row["is_dense"] and not passages:
-            first, end = max(chain[0].start + rules.seed_words - rules.min_words, 0), chain[-1].start + chain[-1].length
-            grams = gram_hashes(words, rules.min_words).view(np.int64)[first:end]
-            seeds = [(gram, here + at) for at, gram in enumerate(grams.tolist(), first)]
-        return row["row_key"], row["source"], passages, seeds
+        for start, end, source_start, source_end, edits in align(words, source, chain, rules.max_edit_share):
+            if end - start >= rules.min_words:
+                yield *keys, start + here, end + here, source_start + there, source_end + there, edits
 
     def align_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_struct_array(pa.array(map(outcome, batch.to_pylist()), row_type))
+            found = [passage for row in batch.to_pylist() for passage in passages(row)]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
 
     return chained.mapInArrow(align_chains, schema)

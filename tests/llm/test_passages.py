@@ -1,9 +1,12 @@
+import random
+
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from fedstar.llm import chaining
 from fedstar.llm.chaining import Match
-from fedstar.llm.passages import drop_repeated_passages, repeated_passages
+from fedstar.llm.passages import PassageRules, drop_repeated_passages, repeated_passages
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import bag
 
@@ -17,14 +20,29 @@ def plain_edit_distance(a: list, b: list) -> int:
     return row[-1]
 
 
-def exact_repeats(texts: list[str | None]) -> set[tuple[int, int]]:
-    """Document and start of every run of 50 words that an earlier document has too."""
+def repeated_words(texts: list[str | None], size: int) -> set[tuple[int, int]]:
+    """Document and position of every word in a run of `size` words that an earlier document has too."""
     first, found = {}, set()
     for n, words in enumerate(map(words_of, texts)):
-        found |= {(n, at) for at in range(len(words) - 49) if first.setdefault(hash(tuple(words[at : at + 50])), n) < n}
+        for at in range(len(words) - size + 1):
+            if first.setdefault(hash(tuple(words[at : at + size])), n) < n:
+                found.update((n, word) for word in range(at, at + size))
     return found
 
 
+def assert_complete_and_real(found: list, texts: list[str | None], size: int = 50) -> set[int]:
+    """Hold passages against brute force, and give the documents that have an exact repeat."""
+    repeated = repeated_words(texts, size)
+    assert not repeated - {(row.doc_id, at) for row in found for at in range(row.start_word, row.end_word)}
+    for row in found:
+        passage = words_of(texts[row.doc_id])[row.start_word : row.end_word]
+        source = words_of(texts[row.source_doc_id])[row.source_start_word : row.source_end_word]
+        assert row.source_doc_id < row.doc_id and len(passage) >= size
+        assert passage == source or plain_edit_distance(passage, source) <= row.edits
+        assert 0 <= row.edits <= 0.2 * len(passage)
+    return {n for n, _ in repeated}
+
+
 def around(passage: str, seed: int) -> str:
     return f"{prose(30 + seed % 50, 10_000 + seed)} start{seed} {passage} end{seed} {prose(40, 20_000 + seed)}"
 
@@ -68,16 +86,31 @@ def test_every_exact_repeat_is_found_and_every_passage_is_real(spark, as_if_larg
         long[-600:],
     ]
     texts = [*(around(passage, n) for n, passage in enumerate(passages)), prose(50, 8), prose(50, 8), *ODD_TEXTS * 2]
-    found, repeats = repeated_passages(documents(spark, texts)).collect(), exact_repeats(texts)
-    assert {row.doc_id for row in found} == {n for n, _ in repeats}
-    covered = {(row.doc_id, at) for row in found for at in range(row.start_word, row.end_word)}
-    assert covered >= {(n, at + k) for n, at in repeats for k in range(50)}
+    found = repeated_passages(documents(spark, texts)).collect()
+    assert {row.doc_id for row in found} == assert_complete_and_real(found, texts)
     assert len(found) < 2 * len(texts)
-    for row in found:
-        passage = words_of(texts[row.doc_id])[row.start_word : row.end_word]
-        source = words_of(texts[row.source_doc_id])[row.source_start_word : row.source_end_word]
-        assert row.source_doc_id < row.doc_id and len(passage) >= 50
-        assert plain_edit_distance(passage, source) <= row.edits <= 0.2 * len(passage)
+
+
+@pytest.mark.parametrize("rules", [PassageRules(), PassageRules(min_words=9, seed_words=4, window=6)])
+def test_no_word_escapes_where_first_holders_have_only_fragments(spark, rules):
+    chance, size = random.Random(1), rules.min_words
+    texts = [prose(4 * size, n) for n in range(20)]
+
+    def piece() -> list[str]:
+        if chance.random() < 0.2:
+            return chance.choices(["the", "of"], [30, 1], k=chance.randint(size // 2, 3 * size))
+        words = chance.choice(texts).split()
+        return words[chance.randrange(len(words)) :][: chance.randint(size // 2, size + 10)]
+
+    for _ in range(600):
+        texts.append(" ".join(word for _ in range(chance.randint(1, 4)) for word in piece()))
+    chance.shuffle(texts)
+    assert len(assert_complete_and_real(repeated_passages(documents(spark, texts), rules).collect(), texts, size)) > 100
+
+
+def test_passages_too_short_to_hold_a_seed_are_refused():
+    with pytest.raises(ValueError, match="whole window"):
+        PassageRules(min_words=19)
 
 
 def test_edited_passages_are_found_nearly_whole(spark):
