@@ -20,8 +20,10 @@ def place_sightings(extracts: Extracts, settings: Settings) -> DataFrame:
     """How many rows of each source put each country spelling in each region, from one pass over four tables.
 
     `source_tag` is `source_system` with the health feed told apart by sheet. That feed has no region cell,
-    so the start of its file names stands in.
+    so the start of its file names stands in. No more of a name than the longest region code can match, so files
+    that start alike are counted together and the result does not grow with them.
     """
+    longest_code = extracts.lists().table("region").selectExpr("max(length(entry_key))").first()[0] or 0
 
     def mentions(tag: str, table: str, country: str, region: str = "region") -> DataFrame:
         return extracts.read(table).selectExpr(f"{tag} AS source_tag", f"{country} AS country", f"{region} AS region")
@@ -30,7 +32,7 @@ def place_sightings(extracts: Extracts, settings: Settings) -> DataFrame:
         [
             mentions("'BP'", "raw_membership_details", "country_of_operation"),
             *(mentions(literal(system), table, "country") for system, table in _FIELD_REPORTS.items()),
-            mentions("'DHIS_' || source_sheet", "raw_dhis_values", "country_name", "source_file"),
+            mentions("'DHIS_' || source_sheet", "raw_dhis_values", "country_name", f"left(source_file, {longest_code})"),
         ]
     )
     return _with_listed_region(summarise(rows, rows.columns, row_count="count(*)"), extracts, settings).selectExpr(
