@@ -12,6 +12,7 @@ from fedstar.config import DEFAULT_SETTINGS, Run, Settings, utc_now
 from fedstar.plans.identity.resolution import Identities
 from fedstar.plans.reports.index import REPORTS
 from fedstar.plans.reports.metrics import measure
+from fedstar.plans.reports.requests import answer_requests
 from fedstar.plans.warehouse import Warehouse, build
 from fedstar.session import get_session
 from fedstar.sources.arrivals import read_feed
@@ -58,6 +59,10 @@ def _measure(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(measure(Warehouse.open(spark, args.warehouse), args.metrics, args.by, where, role=args.role), args)
 
 
+def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(answer_requests(Warehouse.open(spark, args.warehouse), spark.read.parquet(args.requests)), args)
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         rows.write.parquet(args.save)
@@ -125,6 +130,9 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     options.add_argument("--where", nargs="+", default=[], metavar="ATTRIBUTE=VALUE", help="values to allow")
     options.add_argument("--role", help="count only the organisations that this role may see")
 
+    options = command("answer", _answer, "Answer a table of saved requests for metrics.", reading)
+    options.add_argument("requests", help="Parquet file or folder of the requests")
+
     options = command("stream", _stream, "Bring a streaming job's tables up to date.", loading)
     options.add_argument("job", choices=_FEEDS)
     options.add_argument("--output", required=True, help="folder of the job's tables and progress")

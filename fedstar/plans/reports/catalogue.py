@@ -110,6 +110,8 @@ ATTRIBUTES = {
         "region_code",
         "region_name",
         country_match_status="match_status",
+        country_region_code="region_code",
+        country_region_name="region_name",
     ),
     "dim_organisation": _columns(
         "ma_uin",

@@ -23,6 +23,10 @@ Metric = str | Total | Derived
 Condition = str | int | bool | date | None | Collection | Callable[[Column], Column]
 
 
+class BadRequest(ValueError):
+    """A request names a metric or attribute that does not exist, or some that do not go together."""
+
+
 def measure(
     star: Star,
     metrics: Sequence[str] | Mapping[str, Metric],
@@ -96,14 +100,14 @@ def _formula(metric: Metric, totals: dict[Total, str]) -> str:
     if isinstance(metric, Derived):
         return metric.formula(_formula(metric.first, totals), _formula(metric.second, totals))
     if metric not in METRICS:
-        raise ValueError(f"Unknown metric {metric!r}. Choose from: {', '.join(METRICS)}.")
+        raise BadRequest(f"Unknown metric {metric!r}. Choose from: {', '.join(METRICS)}.")
     return _formula(METRICS[metric], totals)
 
 
 def _one_fact(totals: Collection[Total]) -> str:
     facts = sorted({total.fact for total in totals})
     if len(facts) != 1:
-        raise ValueError(f"A request needs metrics of exactly one fact, not of {facts}.")
+        raise BadRequest(f"A request needs metrics of exactly one fact, not of {facts}.")
     return facts[0]
 
 
@@ -123,7 +127,7 @@ def _partial_totals(
     """The totals per year and combination of members that meets the conditions, with the grouping attributes."""
     offered, wanted = attributes_of(fact), dict.fromkeys([*groups, *where])
     if unknown := [name for name in wanted if name not in offered]:
-        raise ValueError(f"{fact} has no attribute {unknown[0]!r}. Choose from: {', '.join(sorted(offered))}.")
+        raise BadRequest(f"{fact} has no attribute {unknown[0]!r}. Choose from: {', '.join(sorted(offered))}.")
     own, attributes = ["date_key"], {}
     for name in dict.fromkeys(groups):
         if table := offered[name]:

@@ -4,8 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fedstar.plans.facts import FACTS
 from fedstar.plans.reports import federation
+from fedstar.plans.reports.catalogue import ATTRIBUTES
 from fedstar.plans.reports.metrics import Condition, measure
+from fedstar.plans.reports.requests import answer_requests
+from fedstar.plans.warehouse import Warehouse
 from fedstar.queries.loads import first_load
 
 
@@ -29,3 +33,9 @@ def ad_hoc_metrics(
 ) -> DataFrame:
     """Any metrics of one fact by any of its attributes, never counting a supplied total twice. See `measure`."""
     return measure(first_load(spark, data_dir), metrics, by, where, role=role)
+
+
+def saved_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to the folder's `metric_requests`, from facts that are loaded once for all of them."""
+    warehouse = Warehouse(first_load(spark, data_dir).save(*FACTS, *ATTRIBUTES, "role_grants"))
+    return answer_requests(warehouse, spark.read.parquet(f"{data_dir}/metric_requests.parquet"))
