@@ -50,8 +50,10 @@ def may_match(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """`row_key` and `text`, once for each key among the stored rows `wanted`."""
     keys = wanted.select("row_key")
-    likely = may_match(docs.selectExpr(ROW_KEY, "text"), keys, "row_key").dropDuplicates(["row_key"])
-    return likely.join(keys.distinct().hint("merge"), "row_key", "left_semi")
+    # One shuffle of the texts serves both steps, provided that the keys have one type and the join is an inner one.
+    keyed = docs.selectExpr(ROW_KEY, "text").withColumn("row_key", F.col("row_key").cast(ROW_KEY_TYPE))
+    likely = may_match(keyed, keys, "row_key").dropDuplicates(["row_key"])
+    return likely.join(keys.distinct().hint("merge"), "row_key")
 
 
 def annotate(docs: DataFrame, notes: DataFrame) -> DataFrame:

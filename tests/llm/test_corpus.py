@@ -55,3 +55,12 @@ def test_top_rows_equal_a_full_sort_even_if_most_rows_tie(spark):
 def test_unusable_labels_are_ignored(spark):
     rows = [(1, 1), (1, 1), (2, 0), (2, None), (3, 0), (3, 1), (None, 1), (4, None)]
     assert by_key(corpus.known_labels(labels(spark, "toxic", rows), "toxic"), "doc_id", "label") == {1: True, 2: False}
+
+
+def test_fetched_texts_are_shuffled_once(spark):
+    docs = documents(spark, ["a", "a", "b", None], [1, 1, 2, None])
+    fetched = corpus.texts_of(docs, pin(docs.where("text IS DISTINCT FROM 'b'").selectExpr(corpus.ROW_KEY)))
+    exchanges = fetched._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(")[1:]
+    # Apart from the key filter, there is one for the texts and one for the wanted keys.
+    assert sum(not keys.startswith("_word") for keys in exchanges) == 2
+    assert bag(fetched.select("row_key.doc_id", "text")) == bag([(1, "a"), (None, None)])
