@@ -24,6 +24,7 @@ def place_sightings(extracts: Extracts, settings: Settings) -> DataFrame:
     that start alike are counted together and the result does not grow with them.
     """
     longest_code = extracts.lists().table("region").selectExpr("max(length(entry_key))").first()[0] or 0
+    file_start = f"left(source_file, {longest_code})"
 
     def mentions(tag: str, table: str, country: str, region: str = "region") -> DataFrame:
         return extracts.read(table).selectExpr(f"{tag} AS source_tag", f"{country} AS country", f"{region} AS region")
@@ -32,7 +33,7 @@ def place_sightings(extracts: Extracts, settings: Settings) -> DataFrame:
         [
             mentions("'BP'", "raw_membership_details", "country_of_operation"),
             *(mentions(literal(system), table, "country") for system, table in _FIELD_REPORTS.items()),
-            mentions("'DHIS_' || source_sheet", "raw_dhis_values", "country_name", f"left(source_file, {longest_code})"),
+            mentions("'DHIS_' || source_sheet", "raw_dhis_values", "country_name", file_start),
         ]
     )
     return _with_listed_region(summarise(rows, rows.columns, row_count="count(*)"), extracts, settings).selectExpr(
