@@ -33,20 +33,18 @@ class TemplateRules:
             so a page is not mistaken for boilerplate because it is mirrored.
         depth: The leading tokens that the tree branches on. They are never generalised.
         field_percent: At most this share of a line's tokens are generalised, beside the masked ones.
-        max_fields: And at most this many.
         keep_first: Whether the document with the smallest id keeps its lines, so that no text vanishes altogether.
     """
 
     min_texts: int = 5
     depth: int = 2
     field_percent: int = 30
-    max_fields: int = 3
     keep_first: bool = False
 
     @property
     def fields(self) -> str:
         """SQL for the number of fields that a line of `tokens` may have."""
-        return f"int(least({self.max_fields}, size(tokens) * {self.field_percent} DIV 100))"
+        return f"int(bigint(size(tokens)) * {self.field_percent} DIV 100)"
 
 
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -94,12 +92,20 @@ def _recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
 def _suspects(docs: DataFrame, rules: TemplateRules, hold: Pin) -> DataFrame:
     """`row_key`, `line` and `shape` (a hash of its tokens) for every line that can belong to a recurring template."""
     split = docs.selectExpr(ROW_KEY, "text").selectExpr("row_key", r"posexplode(split(text, '\n')) AS (line, content)")
-    width = f"int(greatest(size(tokens) - {rules.depth} + {rules.fields}, 0) DIV ({rules.fields} + 1))"
-    leaf = f"size(tokens), slice(tokens, 1, {rules.depth})"
-    slices = f"n -> xxhash64({leaf}, n, slice(tokens, {rules.depth + 1} + n * {width}, {width}))"
     tokenized = split.where(F.col("content").rlike(r"\S")).withColumn("tokens", _tokens(F.col("content")))
-    lines = tokenized.selectExpr(
-        "row_key", "line", "xxhash64(tokens) AS shape", f"transform(sequence(0, {rules.fields}), {slices}) AS slices"
+    measured = tokenized.selectExpr(
+        "*",
+        f"xxhash64(size(tokens), slice(tokens, 1, {rules.depth})) AS leaf",
+        f"bigint(greatest(size(tokens) - {rules.depth}, 0)) AS rest",
+        f"{rules.fields} + 1 AS parts",
+    )
+    # Slices differ by one token at most. At one width the last ones would be empty, and frequent in any large leaf.
+    start, end = "int(n * rest DIV parts)", "int((n + 1) * rest DIV parts)"
+    # Spark's `slice` would copy the whole line for each of them.
+    picked = f"transform(array_repeat({rules.depth} + {start}, {end} - {start}), (at, k) -> tokens[at + k])"
+    slices = f"n -> xxhash64(leaf, n, {picked})"
+    lines = measured.selectExpr(
+        "row_key", "line", "xxhash64(tokens) AS shape", f"transform(sequence(0, parts - 1), {slices}) AS slices"
     )
     sliced = hold(lines).selectExpr("row_key", "line", "shape", "explode(slices) AS slice")
     frequent = hold(summarise(sliced, ["slice"], lines="count(*)").where(f"lines >= {rules.min_texts}"))

@@ -27,6 +27,23 @@ def test_variable_fields_are_generalised(spark):
     assert bag(recurring_lines(documents(spark, texts))) == bag(expected)
 
 
+def test_a_long_line_has_as_many_fields_as_its_share_allows(spark):
+    templates = [
+        "Posted by <*> <*> and edited by <*> <*> for the news desk of our site",
+        "Photo of <*> taken near the <*> river by <*> and sent to <*> for the <*> archive",
+        "Thanks to <*> from the <*> club and <*> from the <*> school for <*> lessons in <*> this week",
+    ]
+    too_variable = "Signed by <*> <*> and <*> <*> on our behalf"
+
+    def filled(template: str, name: str) -> str:
+        return " ".join(name + "x" * at if token == "<*>" else token for at, token in enumerate(template.split()))
+
+    names = sorted(set(NAMES))
+    texts = ["\n".join(filled(template, name) for template in [*templates, too_variable]) for name in names]
+    expected = [(n, line, template, len(names)) for n in range(len(names)) for line, template in enumerate(templates)]
+    assert bag(recurring_lines(documents(spark, texts))) == bag(expected)
+
+
 def test_exactly_repeated_lines_go_as_a_plain_count_says(spark, as_if_large):
     stock = [prose(size, 1000 + size) for size in (1, 2, 3, 4, 7, 12, 40, 3000)]
     texts = [
