@@ -4,12 +4,15 @@ Chaining follows Abouelhoda and Ohlebusch (2005), and alignment the furthest-rea
 """
 
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from fedstar.llm.texts import gram_hashes, offsets_of
+
 # What each word skipped between two matches, in either text, takes from a chain's score in words.
 _GAP_COST = 0.05
 # An end is extended until this many edits in a row have not paid for themselves.
@@ -49,6 +52,41 @@ def diagonal_runs(seeds: Sequence[tuple[int, int]], reach: int) -> list[Match]:
     return sorted(runs)
 
 
+def hopeful_seeds(
+    at: np.ndarray, is_open: np.ndarray, is_foreign: np.ndarray, size: int, min_words: int, max_edit_share: float
+) -> np.ndarray:
+    """Of the places where a text shares a seed with a source, those that could lie in a passage with an open one.
+
+    Every seed in between was broken by an edit, and one edit breaks at most `size` seeds. Each foreign word, which
+    the source has nowhere, takes an edit as well.
+    """
+    fewest_edits = np.maximum(np.ceil((np.diff(at) - 1) / size), np.diff(offsets_of(is_foreign)[at]))
+    credit = max_edit_share * at - offsets_of(fewest_edits)
+    best_later = np.maximum.accumulate(credit[::-1])[::-1]
+    ends = np.searchsorted(-best_later, max_edit_share * size - credit + 1e-6, "right")
+    opened = offsets_of(is_open)
+    may_start = (at[ends - 1] + size - at >= min_words) & (opened[ends] > opened[:-1])
+    return at[np.maximum.accumulate(ends * may_start) > np.arange(len(at))]
+
+
+def equal_runs(words: np.ndarray, source: np.ndarray, seeds: np.ndarray, size: int) -> list[Match]:
+    """The `diagonal_runs` of all matches in the source, for the `seeds` of `size` words at these places of a text.
+
+    Only seeds that follow different words are paired, as the others continue a run. So a stutter is not squared.
+    """
+    own, other = gram_hashes(words, size), gram_hashes(source, size)
+    places, runs = defaultdict(lambda: defaultdict(list)), []
+    for to in np.flatnonzero(np.isin(other, own[seeds])).tolist():
+        places[other[to]][source[to - 1] if to else None].append(to)
+    for at in seeds.tolist():
+        for before, starts in places[own[at]].items():
+            if not at or before != words[at - 1]:
+                for to in starts:
+                    room = min(len(own) - at, len(other) - to)
+                    runs.append(Match(at, to, int((own[at : at + room] != other[to : to + room]).argmax()) or room))
+    return sorted(runs)
+
+
 def chains(matches: Sequence[Match], seed_words: int, max_gap: int) -> Iterator[list[Match]]:
     """Split matches, sorted by start, into chains that ascend in both texts, the best-scoring first.
 
@@ -109,8 +147,20 @@ def _wavefronts(a: list[int], b: list[int]) -> Iterator[dict[int, int]]:
 
 
 def edit_distance(a: list[int], b: list[int]) -> int:
-    """The fewest insertions, deletions and replacements that turn one list into the other."""
-    return next(edits for edits, front in enumerate(_wavefronts(a, b)) if front.get(len(b) - len(a)) == len(a))
+    """The fewest insertions, deletions and replacements that turn one list into the other.
+
+    The steps up and down a column of the full table are held as bits (Myers, 1999), so unlike lists are cheap too.
+    """
+    places, full = {}, (1 << len(a)) - 1
+    for at, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << at
+    ups, downs = full, 0
+    for word in b:
+        equal = places.get(word, 0)
+        level = (((equal & ups) + ups) ^ ups) | equal | downs
+        gains, losses = (downs | ~(level | ups)) << 1 | 1, (ups & level) << 1
+        ups, downs = (losses | ~(level | gains)) & full, gains & level & full
+    return len(b) + ups.bit_count() - downs.bit_count()
 
 
 def _extend(a: list[int], b: list[int], edit_cost: float) -> tuple[int, int, int]:
@@ -145,3 +195,31 @@ def align(words: np.ndarray, source: np.ndarray, chain: Sequence[Match], max_edi
         elif end - first > 1:
             worst = max(range(first, end - 1), key=gaps.__getitem__) + 1
             parts += [(first, worst), (worst, end)]
+
+
+def longest_alignments(
+    words: np.ndarray, source: np.ndarray, chain: Sequence[Match], size: int, max_edit_share: float
+) -> Iterator[Alignment]:
+    """Each stretch of a chain of `equal_runs` that has few enough edits and lies in no longer one that has."""
+    gaps = [
+        edit_distance(words[at + n : after.start].tolist(), source[to + n : after.source_start].tolist())
+        for (at, to, n), after in pairwise(chain)
+    ]
+    starts, source_starts, lengths = np.array(chain).T
+    edits, ends, reached = offsets_of(gaps), starts + lengths + size - 1, 0
+    for first, (at, to, _) in enumerate(chain):
+        last = first + np.flatnonzero(edits[first:] - edits[first] <= max_edit_share * (ends[first:] - at))[-1]
+        if ends[last] > reached:
+            reached, shift = int(ends[last]), int(source_starts[last] - starts[last])
+            yield Alignment(at, reached, to, reached + shift, int(edits[last] - edits[first]))
+
+
+def fewest_covering(found: Iterable[Alignment]) -> list[Alignment]:
+    """The fewest alignments that cover the same words as all. A stutter aligns at each of its shifts."""
+    kept = []
+    for one in sorted(found, key=lambda one: (one.start, -one.end, one.edits)):
+        if not kept or one.end > kept[-1].end:
+            if len(kept) > 1 and one.start <= kept[-2].end:
+                kept.pop()
+            kept.append(one)
+    return kept

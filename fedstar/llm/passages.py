@@ -8,12 +8,17 @@
 4. The first holder of a seed may have only a fragment of what later ones share. So wherever an unbroken row of
    shared seeds reaches beyond the passages found, its runs of full passage length are compared with those of all
    holders of these seeds. No word of an exact repeat can escape that check.
+5. Edits can break every winnowed seed, and the source of an edited passage need not be a first holder. So what is
+   still uncovered is searched with all k-mers that are too short for the allowed edits to break, and aligned with
+   every earlier text that has two of them a passage's length apart (see `seed_pairs`).
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +28,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fedstar.llm.arrays import let, record, without_positions
-from fedstar.llm.chaining import Match, align, chains, diagonal_runs
+from fedstar.llm.chaining import (
+    Alignment,
+    Match,
+    align,
+    chains,
+    diagonal_runs,
+    equal_runs,
+    fewest_covering,
+    hopeful_seeds,
+    longest_alignments,
+)
 from fedstar.llm.corpus import ROW_KEY, ROW_KEY_TYPE, annotate, may_match, texts_of, with_text
+from fedstar.llm.seed_pairs import held_pairs, open_pairs, shared_seeds
 from fedstar.llm.texts import cut, gram_hashes, offsets_of, owners, per_text, split_words, struct_array
 from fedstar.operators.grouping import summarise
-from fedstar.operators.joins import balanced_join
+from fedstar.operators.joins import balanced_join, shuffle_partitions
 from fedstar.sources.scratch import Pin, pin, temporary_pins
 
 # Words are aligned as 32-bit hashes.
 _WORD = np.dtype("<u4")
+_BATCH_PASSAGES = 4096
 
 
 @dataclass(frozen=True)
@@ -41,7 +58,7 @@ class PassageRules:
     Attributes:
         min_words: The shortest passage. Words are runs between ASCII white space and must match exactly.
         max_edit_share: The most edits per word of a passage.
-        seed_words: The length of a seed.
+        seed_words: The length of a winnowed seed.
         window: One of every so many consecutive k-mers is a seed, so 20 equal words share one by default.
         max_gap: The most words between two matches of one chain.
     """
@@ -56,6 +73,12 @@ class PassageRules:
         if self.min_words < self.seed_words + self.window - 1:
             raise ValueError("The shortest passage must hold a whole window of seeds.")
 
+    @property
+    def intact_words(self) -> int:
+        """However its edits fall, a passage keeps this many words in a row."""
+        edits = self.min_words * self.max_edit_share
+        return max(math.ceil((self.min_words - edits) / (edits + 1)), 1)
+
     @property
     def slack(self) -> int:
         """A k-mer that is the smallest of some window is a seed there, or at most this many words earlier."""
@@ -72,7 +95,8 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 
     It gives `doc_id`, `start_word` and `end_word` (from 0, end exclusive), the same three for the `source_`,
     and the `edits` between the two. Passages may overlap, but none lies inside another. They cover every word of
-    every exact repeat of `min_words`. One with edits needs two intact seeds that have the same first holder.
+    every exact repeat of `min_words`. One with edits is measured from its first to its last `intact_words` equal
+    words in a row, and is found whichever earlier document has it.
 
     Null and short texts have no passages, and repeats within one document do not count. Rows without an id are
     left out, as nothing could name them. Repeated rows count once. Texts are searched whole.
@@ -101,9 +125,10 @@ def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     with temporary_pins(docs.sparkSession) as hold:
         leads = _leads(docs, rules, hold)
         wanted = leads.selectExpr("explode(array_append(chains.source, row_key)) AS row_key")
-        words = hold(texts_of(docs, wanted).select("row_key", per_text(_word_hashes, "binary", "text").alias("words")))
+        words = hold(_words_of(docs, wanted))
         aligned = _along_chains(leads.selectExpr("row_key", "inline(chains)"), words, rules, hold)
-        found = aligned.unionByName(_overlooked(leads, aligned, words, rules, hold))
+        found = aligned.unionByName(hold(_overlooked(leads, aligned, words, rules, hold)))
+        found = found.unionByName(_edited(docs, found, rules, hold))
         earlier = "PARTITION BY row_key ORDER BY start, end DESC, edits, source, source_start, source_end"
         reached = f"max(end) OVER ({earlier} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached"
         return pin(found.selectExpr("*", reached).where("end > coalesce(reached, 0)").drop("reached"))
@@ -140,7 +165,7 @@ def _along_chains(chained: DataFrame, words: DataFrame, rules: PassageRules, kee
 def _overlooked(leads: DataFrame, aligned: DataFrame, words: DataFrame, rules: PassageRules, hold: Pin) -> DataFrame:
     """The exact repeats that lie in no aligned passage."""
     size = rules.min_words
-    covers = hold(summarise(aligned, ["row_key"], covers="collect_list(struct(start, end))")).hint("merge")
+    covers = _covers(aligned, hold)
 
     def is_open(first: Column, last: Column) -> Column:
         return ~F.exists("covers", lambda one: (one["start"] <= first) & (last + size <= one["end"])).eqNullSafe(True)
@@ -169,6 +194,70 @@ def _overlooked(leads: DataFrame, aligned: DataFrame, words: DataFrame, rules: P
     return _merged_runs(matches, size)
 
 
+def _covers(found: DataFrame, hold: Pin) -> DataFrame:
+    return hold(summarise(found, ["row_key"], covers="collect_list(struct(start, end))")).hint("merge")
+
+
+def _edited(docs: DataFrame, found: DataFrame, rules: PassageRules, hold: Pin) -> DataFrame:
+    """The passages that have `intact_words` equal words outside those `found`."""
+    size = rules.intact_words
+    least, most = rules.min_words - size, rules.min_words + rules.max_gap
+    shared, covers = shared_seeds(docs, size, hold), _covers(found, hold)
+    asked = hold(open_pairs(shared.join(covers, "row_key", "left"), size, least, most))
+    # Words that only the source has move the two seeds further apart there.
+    held = hold(may_match(held_pairs(shared, size, 2 * most), asked, "pair").toDF("source", "pair").distinct())
+    # The first holder of a pair settles most of them, so that a family of edited copies is not squared.
+    firsts = hold(summarise(held, ["pair"], source="min(source)"))
+    early = _compared(docs, balanced_join(asked, firsts, ["pair"], "inner"), covers, rules, hold)
+    return early
+
+
+def _compared(docs: DataFrame, candidates: DataFrame, covers: DataFrame, rules: PassageRules, keep: Pin) -> DataFrame:
+    """What each earlier `source` of a `row_key` adds to its `covers` and to the sources before."""
+
+    def passages(rows: Iterator[dict]) -> Iterator[tuple]:
+        for row in rows:
+            if row["source"] is None:
+                words = np.frombuffer(row["words"], _WORD)
+                is_covered = np.zeros(len(words), bool)
+                for cover in row["covers"] or []:
+                    is_covered[cover["start"] : cover["end"]] = True
+            else:
+                found = _additions(words, np.frombuffer(row["source_words"], _WORD), is_covered, rules)
+                yield from ((row["row_key"], row["source"], *one) for one in fewest_covering(found))
+
+    with temporary_pins(docs.sparkSession) as hold:
+        couples = hold(candidates.where("source.doc_id < row_key.doc_id").select("row_key", "source").distinct())
+        words = hold(_words_of(docs, couples.selectExpr("explode(array(row_key, source)) AS row_key")))
+        sources = balanced_join(couples, words.toDF("source", "source_words"), ["source"])
+        # A text's own words travel once, in a row that sorts before those of its sources.
+        own = may_match(words, couples, "row_key").join(covers, "row_key", "left")
+        dealt = own.unionByName(sources, allowMissingColumns=True).repartition(shuffle_partitions(docs), "row_key")
+        return keep(_found_by(passages, dealt.sortWithinPartitions("row_key", "source")))
+
+
+def _additions(
+    words: np.ndarray, source: np.ndarray, is_covered: np.ndarray, rules: PassageRules
+) -> Iterator[Alignment]:
+    """The passages of a source that reach beyond the covered words of a text. They are marked as covered too."""
+    size = rules.intact_words
+    at = np.flatnonzero(np.isin(gram_hashes(words, size), gram_hashes(source, size)))
+    is_open = ~is_covered[at[:, None] + np.arange(size)].all(axis=1)
+    if not is_open.any():
+        return
+    seeds = hopeful_seeds(at, is_open, ~np.isin(words, source), size, rules.min_words, rules.max_edit_share)
+    if not len(seeds):
+        return
+    # Seeds weigh double, so that a lone one still pays for the longest gap.
+    for chain in chains(equal_runs(words, source, seeds, size), 2 * size, rules.max_gap):
+        span = is_covered[chain[0].start : chain[-1].start + chain[-1].length + size - 1]
+        if len(span) >= rules.min_words and not span.all():
+            for one in longest_alignments(words, source, chain, size, rules.max_edit_share):
+                if one.end - one.start >= rules.min_words and not is_covered[one.start : one.end].all():
+                    is_covered[one.start : one.end] = True
+                    yield one
+
+
 def _merged_runs(matches: DataFrame, size: int) -> DataFrame:
     """Passages that cover all matching runs of `size` words. Runs that follow each other in both texts become one."""
     shifted = matches.selectExpr("row_key", "at", "first.row_key AS source", "first.at - at AS shift")
@@ -191,6 +280,10 @@ def _excerpt(side: str, rules: PassageRules) -> tuple[str, str]:
     return f"{start} AS {side}offset", f"{words} AS {side}excerpt"
 
 
+def _words_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    return texts_of(docs, wanted).select("row_key", per_text(_word_hashes, "binary", "text").alias("words"))
+
+
 def _word_hashes(texts: pa.LargeBinaryArray) -> pa.BinaryArray:
     words = split_words(texts)
     return cut(words.hashes().astype(_WORD), words.offsets).cast(pa.binary())
@@ -279,12 +372,6 @@ def _thinned(matches: np.ndarray, spacing: int) -> np.ndarray:
 
 
 def _aligned(chained: DataFrame, rules: PassageRules) -> DataFrame:
-    schema = StructType.fromDDL(
-        f"row_key {ROW_KEY_TYPE}, source {ROW_KEY_TYPE},"
-        " start int, end int, source_start int, source_end int, edits int"
-    )
-    row_type = pa.struct(to_arrow_schema(schema))
-
     def passages(row: dict) -> Iterator[tuple]:
         words, source = np.frombuffer(row["excerpt"], _WORD), np.frombuffer(row["source_excerpt"], _WORD)
         keys, here, there = (row["row_key"], row["source"]), row["offset"], row["source_offset"]
@@ -293,9 +380,18 @@ def _aligned(chained: DataFrame, rules: PassageRules) -> DataFrame:
             if end - start >= rules.min_words:
                 yield *keys, start + here, end + here, source_start + there, source_end + there, edits
 
-    def align_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [passage for row in batch.to_pylist() for passage in passages(row)]
+    return _found_by(lambda rows: (passage for row in rows for passage in passages(row)), chained)
+
+
+def _found_by(passages: Callable[[Iterator[dict]], Iterator[tuple]], rows: DataFrame) -> DataFrame:
+    schema = StructType.fromDDL(
+        f"row_key {ROW_KEY_TYPE}, source {ROW_KEY_TYPE},"
+        " start int, end int, source_start int, source_end int, edits int"
+    )
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in batched(passages(row for batch in batches for row in batch.to_pylist()), _BATCH_PASSAGES):
             yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
 
-    return chained.mapInArrow(align_chains, schema)
+    return rows.mapInArrow(search, schema)

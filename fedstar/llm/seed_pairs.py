@@ -1,0 +1,90 @@
+"""Which texts may share an edited passage, told by pairs of short seeds that lie a passage's length apart.
+
+Every k-mer is a seed here. One alone is mostly a phrase or a stock line, whose holders must not all meet each other.
+But each intact seed of a passage lies between two that span `min_words`, and the source has both in that order.
+Seeds with the same holders are of one kind, so a shared line counts once and not once per word.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fedstar.llm.corpus import ROW_KEY, ROW_KEY_TYPE, may_match
+from fedstar.llm.texts import gram_hashes, offsets_of, per_text, ranges, split_words
+from fedstar.operators.grouping import summarise
+from fedstar.operators.joins import balanced_join
+from fedstar.sources.scratch import Pin, temporary_pins
+
+_BLOCK_RUNS = 2048
+
+
+def shared_seeds(docs: DataFrame, size: int, keep: Pin) -> DataFrame:
+    """Per `row_key`, the `seeds` of `size` words that another document has too, each as `position << 32 | kind`."""
+    grams = per_text(partial(_grams, size=size), "array<bigint>", "text")
+    seeded = docs.where("doc_id IS NOT NULL").select(F.expr(ROW_KEY), grams.alias("seeds"))
+    seeds = seeded.selectExpr("row_key.*", "posexplode(seeds) AS (at, seed)")
+    with temporary_pins(docs.sparkSession) as hold:
+        held = summarise(seeds, ["seed"], first="min(doc_id)", last="max(doc_id)", holders="sum(hash(doc_id))")
+        kinds = hold(held.where("first < last").selectExpr("seed", f"xxhash64(first, holders) & {2**31 - 1} AS kind"))
+        shared = balanced_join(hold(may_match(seeds, kinds, "seed")), kinds, ["seed"], "inner")
+        listed = summarise(shared, ["doc_id", "version"], seeds="collect_set(shiftleft(bigint(at), 32) | kind)")
+        return keep(listed.selectExpr("struct(doc_id, version) AS row_key", "sort_array(seeds) AS seeds"))
+
+
+def open_pairs(covered: DataFrame, size: int, least: int, most: int) -> DataFrame:
+    """Each `pair` of seeds that could lead beyond a text's `covers`, and the words from its `start` to its `end`.
+
+    Two uncovered seeds are `least` to `most` words apart. An uncovered and a covered one may be closer.
+    """
+    return _pairs(covered, size, least, most)
+
+
+def held_pairs(shared: DataFrame, size: int, most: int) -> DataFrame:
+    """`row_key` and each `pair` of its seeds that are at most so many words apart."""
+    uncovered = shared.selectExpr("*", "CAST(NULL AS array<struct<start: int, end: int>>) AS covers")
+    return _pairs(uncovered, size, 1, most).select("row_key", "pair")
+
+
+def _grams(texts: pa.LargeBinaryArray, size: int) -> pa.ListArray:
+    words = split_words(texts)
+    counts = np.maximum(np.diff(words.offsets) - size + 1, 0)
+    grams = gram_hashes(words.hashes(), size)[ranges(words.offsets[:-1], counts)]
+    return pa.ListArray.from_arrays(offsets_of(counts), grams.view(np.int64))
+
+
+def _pairs(covered: DataFrame, size: int, least: int, most: int) -> DataFrame:
+    schema = StructType.fromDDL(f"row_key {ROW_KEY_TYPE}, pair bigint, start bigint, end bigint")
+    arrow_schema = to_arrow_schema(schema)
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, lists, covers in (batch.columns for batch in batches if len(batch)):
+            # The texts of a batch lie far apart on one axis, so that no pair reaches from one into the next.
+            seeds, doc = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy().astype(np.int64)
+            at, kind = doc << 32 | seeds >> 32, seeds & 0xFFFFFFFF
+            is_open = _reached(covers, at) < at + size
+            is_new = np.append(True, (np.diff(at) != 1) | (np.diff(kind) != 0) | np.diff(is_open))
+            first, last = at[is_new], at[np.append(is_new[1:], True)]
+            doc, kind, is_open = doc[is_new], kind[is_new], is_open[is_new]
+            for block in np.array_split(np.arange(len(first)), len(first) // _BLOCK_RUNS + 1):
+                counts = np.searchsorted(first, last[block] + most, "right") - block
+                a, b = np.repeat(block, counts), ranges(block, counts)
+                is_pair = np.where(is_open[a] & is_open[b], last[b] - first[a] >= least, is_open[a] | is_open[b])
+                a, b = a[is_pair], b[is_pair]
+                span = first[a] & 0xFFFFFFFF, (last[b] & 0xFFFFFFFF) + size
+                yield pa.record_batch([keys.take(doc[a]), kind[a] << 32 | kind[b], *span], schema=arrow_schema)
+
+    return covered.select("row_key", "seeds", "covers").mapInArrow(pair_up, schema)
+
+
+def _reached(covers: pa.ListArray, at: np.ndarray) -> np.ndarray:
+    """For each place, the furthest end among the covers that start there or earlier."""
+    doc, spans = covers.value_parent_indices().to_numpy().astype(np.int64), covers.flatten()
+    starts, ends = (doc << 32 | spans.field(name).to_numpy() for name in ("start", "end"))
+    order = np.argsort(starts)
+    return np.append(0, np.maximum.accumulate(ends[order]))[np.searchsorted(starts[order], at, "right")]

@@ -43,6 +43,25 @@ def assert_complete_and_real(found: list, texts: list[str | None], size: int = 5
     return {n for n, _ in repeated}
 
 
+def edited_words(text: str, source: str) -> set[int]:
+    """By full tables, the words of all passages with up to a fifth of edits that open and close with 4 equal words."""
+    a, b, found = words_of(text), words_of(source), set()
+    seeds = {(i, j) for i in range(len(a) - 3) for j in range(len(b) - 3) if a[i : i + 4] == b[j : j + 4]}
+    for start, source_start in (seed for seed in seeds if (seed[0] - 1, seed[1] - 1) not in seeds):
+        row = list(range(len(b) - source_start + 1))
+        for count, x in enumerate(a[start:], 1):
+            above, row = row, [count]
+            for j, y in enumerate(b[source_start:]):
+                row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
+                if count >= 50 and row[-1] <= 0.2 * count and (start + count - 4, source_start + j - 3) in seeds:
+                    found.update(range(start, start + count))
+    return found
+
+
+def replaced(passage: str, positions: range) -> str:
+    return " ".join(f"other{at}" if at in positions else word for at, word in enumerate(passage.split()))
+
+
 def around(passage: str, seed: int) -> str:
     return f"{prose(30 + seed % 50, 10_000 + seed)} start{seed} {passage} end{seed} {prose(40, 20_000 + seed)}"
 
@@ -122,6 +141,20 @@ def test_edited_passages_are_found_nearly_whole(spark):
     assert 0.95 * 200 * 60 < len(covered) < 1.02 * 200 * 60
 
 
+def test_short_and_heavily_edited_passages_are_found_as_by_brute_force(spark):
+    cases = [(size, percent) for size in (50, 55, 60, 80, 100) for percent in (5, 10, 15, 20)] * 6
+    texts = []
+    for n, (size, percent) in enumerate(cases):
+        passage, step = prose(size, n), -(-100 // percent)
+        copy = replaced(passage, range(4, size, step)) if n < 20 else edited(passage, size * percent // 100, n)
+        texts += [around(passage, 2 * n), around(copy, 2 * n + 1)]
+    expected = {(n, at) for n in range(1, len(texts), 2) for at in edited_words(texts[n], texts[n - 1])}
+    found = repeated_passages(documents(spark, texts)).collect()
+    assert_complete_and_real(found, texts)
+    assert len({n for n, _ in expected}) > 80
+    assert not expected - {(row.doc_id, at) for row in found for at in range(row.start_word, row.end_word)}
+
+
 def test_only_the_first_occurrence_stays(spark):
     passage = prose(70, 1)
     rows = [(2, f" so\n{passage} \n there"), (1, f"a {passage}"), (1, f"a {passage}"), (None, passage), (3, None)]
