@@ -43,7 +43,7 @@ from fedstar.llm.corpus import ROW_KEY, ROW_KEY_TYPE, annotate, may_match, texts
 from fedstar.llm.seed_pairs import held_pairs, open_pairs, shared_seeds
 from fedstar.llm.texts import cut, gram_hashes, offsets_of, owners, per_text, split_words, struct_array
 from fedstar.operators.grouping import summarise
-from fedstar.operators.joins import balanced_join, shuffle_partitions
+from fedstar.operators.joins import balanced_join, shuffle_partitions, tiled_join
 from fedstar.sources.scratch import Pin, pin, temporary_pins
 
 # Words are aligned as 32-bit hashes.
@@ -209,7 +209,12 @@ def _edited(docs: DataFrame, found: DataFrame, rules: PassageRules, hold: Pin) -
     # The first holder of a pair settles most of them, so that a family of edited copies is not squared.
     firsts = hold(summarise(held, ["pair"], source="min(source)"))
     early = _compared(docs, balanced_join(asked, firsts, ["pair"], "inner"), covers, rules, hold)
-    return early
+    is_settled = "exists(covers, one -> one.start <= start AND end <= one.end) <=> true"
+    covers = _covers(found.unionByName(early), hold)
+    left = asked.join(covers, "row_key", "left").where(f"NOT ({is_settled})")
+    left = hold(left.select("row_key", "pair").distinct())
+    later = hold(may_match(held, left, "pair").join(firsts.hint("merge"), ["pair", "source"], "left_anti"))
+    return early.unionByName(_compared(docs, tiled_join(left, later, ["pair"]), covers, rules, hold))
 
 
 def _compared(docs: DataFrame, candidates: DataFrame, covers: DataFrame, rules: PassageRules, keep: Pin) -> DataFrame:

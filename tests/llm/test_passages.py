@@ -155,6 +155,14 @@ def test_short_and_heavily_edited_passages_are_found_as_by_brute_force(spark):
     assert not expected - {(row.doc_id, at) for row in found for at in range(row.start_word, row.end_word)}
 
 
+def test_an_edited_passage_is_found_behind_earlier_holders_of_its_parts(spark, as_if_large):
+    a, b = prose(30, 1), prose(30, 2)
+    apart = [f"{a} {prose(40, 10 + n)} {b}" for n in range(3)]
+    passages = [a, b, *apart, f"{a} {b}", replaced(f"{a} {b}", range(30, 31))]
+    texts = [around(passage, n) for n, passage in enumerate(passages)]
+    assert bag(repeated_passages(documents(spark, texts))) == bag([(6, 37, 97, 5, 36, 96, 1)])
+
+
 def test_only_the_first_occurrence_stays(spark):
     passage = prose(70, 1)
     rows = [(2, f" so\n{passage} \n there"), (1, f"a {passage}"), (1, f"a {passage}"), (None, passage), (3, None)]
