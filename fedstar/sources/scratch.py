@@ -61,6 +61,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as the URI by which Spark reports the files under it."""
+    files, located = hadoop_path(spark, path)
+    return files.makeQualified(located).toUri().toString()
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the subfolder that this process made for its own use, if it made one. Pinned rows are gone afterwards."""
     with _LOCK:
