@@ -46,9 +46,13 @@ def word_gaps(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary:
-    """A tokenizer file, read where the job is submitted and sent along with its tasks."""
+    """A tokenizer file, read where the job is submitted and sent along with its tasks.
 
-    def __init__(self, path: str):
+    Unless it `finds_special_tokens`, their strings in a text are encoded like any other.
+    """
+
+    def __init__(self, path: str, finds_special_tokens: bool = True):
+        self._finds_special_tokens = finds_special_tokens
         self._definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
         model, splitter = settings["model"], settings["pre_tokenizer"] or {}
@@ -68,8 +72,8 @@ class Vocabulary:
         spellings = {id_: token.translate(as_byte).encode("latin-1") for token, id_ in model["vocab"].items()}
         self._added = {token["id"]: token["content"].encode() for token in added}
         spellings |= self._added
-        self._spellings = pa.array([spellings.get(id_, b"") for id_ in range(max(spellings) + 2)], pa.large_binary())
-        self.token_bytes = np.diff(flat(self._spellings)[1])
+        self.spellings = pa.array([spellings.get(id_, b"") for id_ in range(max(spellings) + 2)], pa.large_binary())
+        self.token_bytes = np.diff(flat(self.spellings)[1])
         merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
         self._ids_are_ranks = merged == sorted(merged)
 
@@ -81,11 +85,12 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        tokenizer.encode_special_tokens = not self._finds_special_tokens
         return tokenizer
 
     @cached_property
     def _ranked(self) -> tiktoken.Encoding:
-        spellings = enumerate(self._spellings.to_pylist())
+        spellings = enumerate(self.spellings.to_pylist())
         ranks = {spelling: id_ for id_, spelling in spellings if spelling and id_ not in self._added}
         return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
@@ -127,7 +132,7 @@ class Vocabulary:
     def decode(self, encoded: pa.Array) -> pa.StringArray:
         """The text of each run of ids. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD."""
         ids, offsets = flat(encoded.cast(pa.large_binary()))
-        data, token_offsets = flat(self._spellings.take(np.minimum(ids.view(ID), len(self._spellings) - 1)))
+        data, token_offsets = flat(self.spellings.take(np.minimum(ids.view(ID), len(self.spellings) - 1)))
         texts = cut(data, token_offsets[offsets // ID.itemsize])
         try:
             return texts.cast(pa.string())
