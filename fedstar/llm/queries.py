@@ -1,11 +1,23 @@
-"""Ready-made queries over a folder that holds `documents`, `labels` and `conversations` as Parquet."""
+"""Ready-made queries over a folder that holds `documents`, `labels`, `conversations` and `embeddings` as Parquet."""
 
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fedstar.llm import bpe, line_templates, near_duplicates, packing, passages, quality, secret_scan, toxicity
+from fedstar.llm import (
+    bpe,
+    clustering,
+    line_templates,
+    near_duplicates,
+    packing,
+    passages,
+    quality,
+    secret_scan,
+    suffix_dedup,
+    token_alignment,
+    toxicity,
+)
 from fedstar.llm.corpus import read_table
 from fedstar.llm.vocabulary import ID, Vocabulary
 
@@ -17,7 +29,11 @@ GENERIC_SECRETS = ("assign", "access", "hex")
 
 def default_vocabulary(folder: str | None = None) -> Vocabulary:
     """The byte-level vocabulary of 50,257 ids in a folder, by default the one named in `TOKENIZER_DIR`."""
-    return Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return Vocabulary(_tokenizer_file("byte_bpe_50k.json", folder))
+
+
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +98,36 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kind(*GENERIC_SECRETS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster among eight, its distance, the inertias, and a digest of its centroid."""
+    assignments, clusters = clustering.cluster_vectors(read_table(spark, folder, "embeddings"))
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clusters.selectExpr(clustering.exact_sum("inertia")).scalar().alias("inertia"),
+        F.expr("sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256"),
+    )
+    joined = assignments.join(F.broadcast(described), "cluster")
+    return joined.select("vec_id", "cluster", "distance", *described.columns[1:], "compared")
+
+
+def bytes_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses to strings of 400 bytes that occur twice, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens align with its SentencePiece ones, and how usual those links are."""
+    a = token_alignment.ByteTokenizer(_tokenizer_file("byte_bpe_50k.json", tokenizers))
+    b = token_alignment.PieceTokenizer(_tokenizer_file("piece_bpe_32k.model", tokenizers))
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"), a, b)
+    digested = aligned.selectExpr("* EXCEPT (groups)", "IF(n_groups > 0, sha2(groups, 256), '') AS groups_sha256")
+    return token_alignment.with_agreement(digested).selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")

@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 from hypothesis import settings
@@ -11,14 +12,22 @@ settings.load_profile("patient")
 
 
 @pytest.fixture(scope="session")
-def vocabulary():
-    return default_vocabulary()
+def tokenizer_dir() -> Path:
+    """The folder that holds the tokenizer files."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("Set TOKENIZER_DIR to the folder of the tokenizer files.")
+    return Path(os.environ["TOKENIZER_DIR"])
 
 
 @pytest.fixture(scope="session")
-def tokenizer() -> Tokenizer:
+def vocabulary(tokenizer_dir):
+    return default_vocabulary(str(tokenizer_dir))
+
+
+@pytest.fixture(scope="session")
+def tokenizer(tokenizer_dir) -> Tokenizer:
     """The library whose ids the operators must reproduce."""
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
 
 
 @pytest.fixture
