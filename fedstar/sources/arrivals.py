@@ -6,73 +6,212 @@ rows of its latest delivery count, so a correction costs what it brings and leav
 """
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fedstar.operators.grouping import summarise
+from fedstar.concurrency import once
+from fedstar.functions.literals import literal
+from fedstar.operators.grouping import summarise, union_all
 from fedstar.operators.joins import lookup
 from fedstar.sources.schemas import RAW_CELLS, SCHEMAS
-from fedstar.sources.scratch import hadoop_path, write_parquet
+from fedstar.sources.scratch import hadoop_path, no_rows, pin, write_parquet
 
 # What a delivery replaces as a whole. The hand-kept lists are not named, as they are replaced altogether.
 REPLACED_BY = dict.fromkeys(RAW_CELLS, "source_file") | {"resolution_decisions": "decision_id", "run_steps": "run_id"}
 
+_REGISTER = "source_file string, delivery bigint, path string, row_count bigint"
+
+
+class InputTable:
+    """One input table as all deliveries so far have left it."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self.spark, self.folder, self.name = spark, folder, name
+        self._schema = StructType([*SCHEMAS[name], StructField("delivery", LongType())])
+        self._plain = f"{name}.parquet"
+        files, pattern = hadoop_path(spark, f"{folder}/{name}.delivery-*")
+        found = files.globStatus(pattern)
+        self.deliveries = int(found[len(found) - 1].getPath().getName().rpartition("-")[2]) if found else 0
+
+    def exists(self) -> bool:
+        """Whether the table has been given or delivered at all."""
+        return self.deliveries > 0 or self._has_plain()
+
+    def rows(self) -> DataFrame:
+        """The rows that count, each with its `delivery`, which is 0 for the plain table."""
+        delivered = [f"{self._delivery(n)}/rows" for n in range(1, self.deliveries + 1)]
+        if not delivered or self.name not in REPLACED_BY:
+            return self._read(delivered[-1:] or [self._plain])
+        everything = self._read([self._plain] * self._has_plain() + delivered)
+        return latest_only(everything, REPLACED_BY[self.name], among=self._read(delivered))
+
+    def count(self) -> int:
+        """The number of rows that count."""
+        return self.rows().count() if self.exists() else 0
+
+    def feed(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of all rows that ever arrive, each with its `delivery`."""
+        reader = self.spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(f"{self.folder}/{self.name}.{{parquet,delivery-*/rows}}").fillna(0, "delivery")
+
+    def deliver(self, rows: DataFrame) -> None:
+        """Add the next delivery."""
+        with self._next_delivery() as draft:
+            write_parquet(self._numbered(rows), f"{draft}/rows")
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        typed = rows.select(*SCHEMAS[self.name].names).to(SCHEMAS[self.name])
+        return typed.selectExpr("*", f"{self.deliveries + 1}L AS delivery")
+
+    @contextmanager
+    def _next_delivery(self) -> Iterator[str]:
+        files, draft = hadoop_path(self.spark, f"{self.folder}/_drafts/{uuid.uuid4().hex}")
+        _, final = hadoop_path(self.spark, f"{self.folder}/{self._delivery(self.deliveries + 1)}")
+        yield draft.toString()
+        if files.exists(final) or not files.rename(draft, final):
+            raise RuntimeError(f"Another job made delivery {self.deliveries + 1} of {self.name} first.")
+
+    def _delivery(self, number: int) -> str:
+        return f"{self.name}.delivery-{number:09}"
+
+    def _has_plain(self) -> bool:
+        files, plain = hadoop_path(self.spark, f"{self.folder}/{self._plain}")
+        return files.exists(plain)
+
+    def _read(self, paths: Iterable[str], *more: str) -> DataFrame:
+        located = [f"{self.folder}/{path}" for path in sorted(paths)]
+        reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*located) if located else no_rows(self.spark, self._schema)
+        return rows.selectExpr(*SCHEMAS[self.name].names, "coalesce(delivery, 0) AS delivery", *more)
+
+
+class RawTable(InputTable):
+    """A raw table, whose deliveries are partitioned by source file.
+
+    Each delivery also holds the register, a table that says where the current copy of every source file lies. A read
+    opens just those partitions, so it meets one copy of each file and needs no join. The files of the plain table stay
+    in use until a delivery replaces some of their rows; only then are their other rows carried into partitions.
+    """
+
+    def rows(self, source_files: DataFrame | None = None) -> DataFrame:
+        """The rows that count, each with its `delivery`; if a column of `source_files` is given, just theirs."""
+        if source_files is not None:
+            holders = _paths(lookup(self.register(), source_files, ["source_file"], "left_semi"))
+            rows = self._read(holders)
+            is_mixed = any(path.startswith(self._plain) for path in holders)
+            return lookup(rows, source_files, ["source_file"], "left_semi").select(*rows.columns) if is_mixed else rows
+        if not self.deliveries:
+            return self._read([self._plain])
+        rows = self._read(path for path, is_current in self._registered().items() if is_current)
+        if landed := self._landed():
+            delivered = self._stored_register().where("delivery > 0")
+            return rows.unionByName(lookup(self._read(landed), delivered, ["source_file"], "left_anti"))
+        return rows
+
+    def count(self) -> int:
+        """The number of rows that count, from the register."""
+        return self.register().selectExpr("coalesce(sum(row_count), 0)").first()[0]
+
+    def register(self) -> DataFrame:
+        """Each `source_file` with its latest `delivery`, and its `row_count` under each `path` that holds it."""
+        entries = self._entries().where("source_file IS NOT NULL")
+        return latest_only(entries) if self.deliveries and self._landed() else entries
+
+    def superseded(self) -> DataFrame:
+        """The `path`, within the input folder, of each partition or plain file that no read opens any more."""
+        registers = [f"{self.folder}/{self._delivery(n)}/register" for n in range(1, self.deliveries + 1)]
+        ever = self.spark.read.schema(_REGISTER).parquet(*registers) if registers else self._stored_register()
+        return ever.select("path").subtract(self._stored_register().where("source_file IS NOT NULL").select("path"))
+
+    def deliver(self, rows: DataFrame) -> None:
+        """Add the next delivery, which replaces every source file that it has a row of."""
+        with self._next_delivery() as draft:
+            delivered, entries = self._laid_out(self._numbered(rows), draft, "rows"), self._entries()
+            register = [delivered, lookup(entries, delivered, ["source_file"], "left_anti")]
+            if self._has_plain():
+                replacing = union_all(register).where("delivery > 0").select("source_file")
+                in_plain = entries.where(f"startswith(path, {literal(self._plain)})")
+                stale = lookup(in_plain, replacing, ["source_file"], "left_semi").select("path").distinct()
+                if paths := _paths(stale):
+                    others = lookup(self._read(paths), replacing, ["source_file"], "left_anti")
+                    # A stale file stays listed, without a source file, so that it is not taken for a newly landed one.
+                    kept = lookup(register.pop(), stale, ["path"], "left_anti")
+                    register += [kept, stale, self._laid_out(others, draft, "carried")]
+            write_parquet(union_all(register).hint("rebalance"), f"{draft}/register")
+
+    def _laid_out(self, rows: DataFrame, draft: str, part: str) -> DataFrame:
+        """Write rows by source file, splitting a large one over tasks, and return their entries for the register."""
+        placed = rows.selectExpr("*", "md5(source_file) AS source").hint("rebalance", "source")
+        write_parquet(placed, f"{draft}/{part}", "source")
+        written = self.spark.read.schema(placed.schema).parquet(f"{draft}/{part}")
+        path = f"{literal(f'{self._delivery(self.deliveries + 1)}/{part}/source=')} || source AS path"
+        return _counted(written.selectExpr("source_file", "delivery", path))
+
+    @once
+    def _stored_register(self) -> DataFrame:
+        if not self.deliveries:
+            return no_rows(self.spark, _REGISTER)
+        return self.spark.read.schema(_REGISTER).parquet(f"{self.folder}/{self._delivery(self.deliveries)}/register")
+
+    @once
+    def _registered(self) -> dict[str, bool]:
+        """Whether each path in the register is current. Spark plans a scan from such a list of paths anyway."""
+        listed = self._stored_register().selectExpr("path", "source_file IS NOT NULL")
+        return dict(listed.collect()) if self.deliveries else {}
+
+    @once
+    def _landed(self) -> set[str]:
+        """The files of the plain table that no delivery has entered in the register yet."""
+        found = self._read([self._plain]).inputFiles() if self._has_plain() else []
+        paths = (self._plain + unquote(uri.rpartition(f"/{self._plain}")[2]) for uri in found)
+        return set(paths) - set(self._registered())
+
+    @once
+    def _entries(self) -> DataFrame:
+        if not self._landed():
+            return self._stored_register()
+        inner = f"substring_index(uri, {literal(f'/{self._plain}')}, -1)"
+        path = f"{literal(self._plain)} || url_decode(replace({inner}, '+', '%2B')) AS path"
+        found = _counted(self._read(self._landed(), "_metadata.file_path AS path")).withColumnRenamed("path", "uri")
+        return self._stored_register().union(pin(found.selectExpr("source_file", "delivery", path, "row_count")))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return summarise(rows, ["source_file", "delivery", "path"], row_count="count(*)")
+
+
+def _paths(entries: DataFrame) -> list[str]:
+    return [entry.path for entry in entries.select("path").distinct().collect()]
+
+
+def input_table(spark: SparkSession, folder: str, name: str) -> InputTable:
+    """An input table of any kind."""
+    return (RawTable if name in RAW_CELLS else InputTable)(spark, folder, name)
+
 
 def deliver(folder: str, table: str, rows: DataFrame) -> None:
     """Add a delivery to an input table. Doing so twice gives the same table as doing it once."""
-    spark = rows.sparkSession
-    number = max(_delivery_numbers(spark, folder, table), default=0) + 1
-    typed = rows.select(*SCHEMAS[table].names).to(SCHEMAS[table]).selectExpr("*", f"{number}L AS delivery")
-    files, draft = hadoop_path(spark, f"{folder}/_drafts/{uuid.uuid4().hex}")
-    _, final = hadoop_path(spark, _path(folder, table, number))
-    write_parquet(typed, draft.toString())
-    if files.exists(final) or not files.rename(draft, final):
-        raise RuntimeError(f"Another job made delivery {number} of {table} first.")
+    input_table(rows.sparkSession, folder, table).deliver(rows)
 
 
 def current_rows(spark: SparkSession, folder: str, table: str, missing_ok: bool = False) -> DataFrame:
     """An input table as all deliveries so far have left it, under its declared schema."""
-
-    def read(numbers: list[int]) -> DataFrame:
-        paths = (_path(folder, table, number) for number in numbers)
-        return spark.read.schema(_with_delivery(table)).parquet(*paths).fillna(0, "delivery")
-
-    numbers = _delivery_numbers(spark, folder, table)
-    if missing_ok and not numbers:
-        return spark.createDataFrame([], SCHEMAS[table])
-    if len(numbers) > 1 and table in REPLACED_BY:
-        return latest_only(read(numbers), REPLACED_BY[table], among=read(numbers[1:])).drop("delivery")
-    return spark.read.schema(SCHEMAS[table]).parquet(_path(folder, table, max(numbers, default=0)))
+    found = input_table(spark, folder, table)
+    return no_rows(spark, SCHEMAS[table]) if missing_ok and not found.exists() else found.rows().drop("delivery")
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of all rows that ever arrive, each with its `delivery`; 0 for the plain table."""
-    reader = spark.readStream.schema(_with_delivery(table))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(_pattern(folder, table)).fillna(0, "delivery")
+    return input_table(spark, folder, table).feed(files_per_batch)
 
 
 def latest_only(rows: DataFrame, key: str = "source_file", among: DataFrame | None = None) -> DataFrame:
     """The rows that no later `delivery` of the same key has replaced, looking at these rows or `among` others."""
     latest = summarise(rows if among is None else among, [key], _latest="max(delivery)")
     return lookup(rows, latest, [key]).where("delivery >= coalesce(_latest, 0)").select(*rows.columns)
-
-
-def _with_delivery(table: str) -> StructType:
-    return StructType([*SCHEMAS[table], StructField("delivery", LongType())])
-
-
-def _path(folder: str, table: str, number: int) -> str:
-    return f"{folder}/{table}.delivery-{number:06}" if number else f"{folder}/{table}.parquet"
-
-
-def _pattern(folder: str, table: str) -> str:
-    return f"{folder}/{table}.{{parquet,delivery-*}}"
-
-
-def _delivery_numbers(spark: SparkSession, folder: str, table: str) -> list[int]:
-    files, pattern = hadoop_path(spark, _pattern(folder, table))
-    names = (found.getPath().getName() for found in files.globStatus(pattern) or ())
-    return sorted(int(name.partition("-")[2] or 0) for name in names)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from fedstar.concurrency import once
 from fedstar.functions.literals import literal
-from fedstar.sources.arrivals import current_rows
+from fedstar.sources.arrivals import InputTable, input_table
 from fedstar.sources.csv_files import INGESTION_STEPS
 from fedstar.sources.schemas import RAW_CELLS, SCHEMAS
+from fedstar.sources.scratch import no_rows
 from fedstar.sources.store import TableStore
 
 _BLOCK_ENTRIES = 5000
@@ -46,10 +47,22 @@ class Extracts:
         self.folder = folder
         self.before = before
 
+    @once
+    def table(self, name: str) -> InputTable:
+        """One input table, as of the first time that it is asked for. Later deliveries do not affect it."""
+        return input_table(self.spark, self.folder, name)
+
     @once
     def read(self, table: str) -> DataFrame:
         """One input table under its declared schema."""
-        rows = current_rows(self.spark, self.folder, table, missing_ok=table in _SIDE_TABLES)
+        if table in _SIDE_TABLES and not self.table(table).exists():
+            return no_rows(self.spark, SCHEMAS[table])
+        return self.arrived(table).drop("delivery")
+
+    @once
+    def arrived(self, table: str) -> DataFrame:
+        """One input table, with the number of each row's `delivery`."""
+        rows = self.table(table).rows()
         if self.before and table in _ARRIVAL_COLUMN:
             return rows.where(f"{_ARRIVAL_COLUMN[table]} < {literal(self.before)}")
         return rows
@@ -63,5 +76,5 @@ class Extracts:
         """The log of the ingestions into this folder; empty if there has been none."""
         logged = TableStore.open(self.spark, self.folder).get(INGESTION_STEPS)
         if logged is None:
-            return self.spark.createDataFrame([], SCHEMAS["run_steps"]).limit(0).selectExpr("*", "0L AS row_count")
+            return no_rows(self.spark, SCHEMAS["run_steps"]).selectExpr("*", "0L AS row_count")
         return logged

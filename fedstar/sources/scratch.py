@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fedstar.session import shared_folder
 
@@ -55,6 +57,12 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     writer.parquet(path, partitionBy=partition_by)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that Spark knows to be empty."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds a path, and the path as that file system takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
