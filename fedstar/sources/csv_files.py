@@ -1,32 +1,23 @@
 """Ingesting CSV deliveries into the input tables, with a log of what became of every file."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 from fedstar.concurrency import together
-from fedstar.config import utc_now
-from fedstar.functions.literals import literal, literal_rows, text_array
+from fedstar.config import Run, utc_now
+from fedstar.functions.literals import literal, literal_rows
 from fedstar.operators.grouping import summarise, union_all
-from fedstar.operators.joins import broadcast_if_small, lookup
-from fedstar.sources.arrivals import REPLACED_BY, current_rows, deliver
-from fedstar.sources.schemas import LINEAGE_COLUMNS, SCHEMAS
+from fedstar.operators.joins import broadcast_if_small
+from fedstar.sources.arrivals import REPLACED_BY, deliver, input_table
+from fedstar.sources.exports import count_blocks, inspect_files, read_records, with_lineage
+from fedstar.sources.schemas import SCHEMAS
 from fedstar.sources.scratch import pin, temporary_pins
 from fedstar.sources.store import TableStore
 
-# RFC 4180 with a header line. Cells keep their padding, and times their microseconds.
-CSV_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-}
-
 # The input folder's log: the columns of `run_steps`, and the `row_count` of each step.
 INGESTION_STEPS = "ingestion_steps"
 # The step that closes the delivery of a table and counts the rows it then holds.
@@ -34,19 +25,29 @@ TABLE_COUNT_STEP = "count_stored_rows"
 
 
 def ingest_csv(
-    spark: SparkSession, folder: str, paths: Mapping[str, str], run_id: str, multiline: bool = True
+    spark: SparkSession,
+    folder: str,
+    paths: Mapping[str, str],
+    run_id: str,
+    multiline: bool | None = None,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Deliver the CSV files under each table's path to an input folder. Returns the steps that were logged.
 
-    A file with a wrong header or a malformed line is refused whole, and the others still load. A hand-kept list is
-    replaced only if all its files are sound. Files whose cells may hold line breaks are read by one task each;
-    pass `multiline=False` to let Spark split large ones.
+    Columns are matched by name, and further ones are ignored. A file of a raw table either brings all five lineage
+    columns or is a plain export, whose rows are numbered and stamped with `run_id` and `loaded_at` (by default, now).
+    See `exports` for how its path names its source file and sheet.
+
+    A file with a wrong header or a malformed line is refused whole, and the others still load. But what is replaced
+    as one is loaded as one: a refused file holds back the rest of its workbook, or of the hand-kept lists.
+    `multiline` says whether cells may hold line breaks; by default that is found out for each file.
     """
+    run = Run(run_id, loaded_at or utc_now())
 
     def logged(table: str, path: str) -> tuple[DataFrame, Exception | None]:
         started, failure = utc_now(), None
         try:
-            outcomes = _ingest_table(spark, folder, table, path, multiline)
+            outcomes = _ingest_table(spark, folder, table, path, run, multiline)
         except Exception as error:
             outcomes, failure = _outcome(spark, path, "error", str(error), None), error
         stamps = dict(run_id=run_id, run_kind="INGEST", started_at=started, completed_at=utc_now(), target_name=table)
@@ -62,50 +63,32 @@ def ingest_csv(
     return steps
 
 
-def _ingest_table(spark: SparkSession, folder: str, table: str, path: str, multiline: bool) -> DataFrame:
+def _ingest_table(
+    spark: SparkSession, folder: str, table: str, path: str, run: Run, multiline: bool | None
+) -> DataFrame:
     with temporary_pins(spark) as hold:
-        rows = hold(_read_rows(spark, path, table, multiline))
-        counts = summarise(rows, ["_file"], row_count="count(*)", malformed="count(_malformed)")
-        files = _header_faults(spark, path, table).join(broadcast_if_small(counts), "_file", "left")
-        fault = "coalesce(fault, IF(malformed > 0, malformed || ' lines are malformed.', NULL))"
-        files = pin(files.selectExpr("_file", f"{fault} AS fault", "coalesce(row_count, 0) AS row_count"))
-        sound, faulty = files.selectExpr("count_if(fault IS NULL)", "count(fault)").first()
-        is_loaded = sound > 0 and (table in REPLACED_BY or not faulty)
-        if is_loaded:
-            refused = files.where("fault IS NOT NULL")
-            deliver(folder, table, lookup(rows, refused, ["_file"], "left_anti") if faulty else rows)
-    status = f"IF(fault IS NULL, '{'success' if is_loaded else 'skipped'}', 'error')"
-    stored = current_rows(spark, folder, table, missing_ok=True).count()
-    closing = _outcome(spark, TABLE_COUNT_STEP, "pass", None, stored)
-    return closing.union(files.selectExpr("_file", status, "fault", "row_count"))
+        files = inspect_files(spark, path, table)
+        files = hold(files if multiline is None else files.withColumn("is_multiline", F.lit(multiline)))
+        records = hold(read_records(files.where("fault IS NULL"), path, table))
+        blocks = hold(count_blocks(records))
+        files = pin(_judged(files, blocks, table))
+        sound = files.where("status = 'success'").drop("row_count")
+        if not sound.isEmpty():
+            deliver(folder, table, with_lineage(records, blocks.join(broadcast_if_small(sound), "_file"), run))
+    closing = _outcome(spark, TABLE_COUNT_STEP, "pass", None, input_table(spark, folder, table).count())
+    return closing.union(files.select("_file", "status", "fault", "row_count"))
+
+
+def _judged(files: DataFrame, blocks: DataFrame, table: str) -> DataFrame:
+    """The files with their `row_count`, any `fault` of their records too, and the `status` that follows."""
+    counts = summarise(blocks, ["_file"], row_count="sum(row_count)", malformed="sum(malformed)")
+    fault = "coalesce(fault, IF(malformed > 0, malformed || ' lines are malformed.', NULL))"
+    counted = files.join(broadcast_if_small(counts), "_file", "left").withColumn("fault", F.expr(fault))
+    unit = "coalesce(source_file, _file)" if table in REPLACED_BY else "is_export"
+    status = f"IF(fault IS NULL, IF(count(fault) OVER (PARTITION BY {unit}) = 0, 'success', 'skipped'), 'error')"
+    return counted.fillna(0, "row_count").selectExpr("*", f"{status} AS status")
 
 
 def _outcome(spark: SparkSession, *values: str | int | None) -> DataFrame:
     types = {"step_name": "STRING", "status": "STRING", "error_message": "STRING", "row_count": "BIGINT"}
     return literal_rows(spark, [values], **types)
-
-
-def _header_faults(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Each `_file` with the `fault` of its header, which is null if it names the declared columns in order."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    numbered = lines.selectExpr("_metadata.file_path AS _file", "value", "monotonically_increasing_id() AS place")
-    declared = text_array(SCHEMAS[table].names)
-    names = """split(lower(replace(min_by(value, place), '"')), ',')"""
-    return summarise(numbered, ["_file"], names=names).selectExpr(
-        "_file",
-        f"""CASE WHEN size(array_except({declared}, names)) > 0
-                     THEN 'The header lacks ' || array_join(array_except({declared}, names), ', ') || '.'
-                 WHEN names != {declared} THEN 'The header has further columns or another order.' END AS fault""",
-    )
-
-
-def _read_rows(spark: SparkSession, path: str, table: str, multiline: bool) -> DataFrame:
-    """Rows under the declared schema, with their `_file`. Empty business cells become null; the rest is kept."""
-    reader = spark.read.schema(StructType([*SCHEMAS[table], StructField("_malformed", StringType())]))
-    rows = reader.options(**CSV_DIALECT).csv(
-        path, multiLine=multiline, columnNameOfCorruptRecord="_malformed", recursiveFileLookup=True
-    )
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    cells = {name: f"coalesce({name}, '')" if name in LINEAGE_COLUMNS else f"nullif({name}, '')" for name in texts}
-    columns = (f"{cells.get(name, name)} AS {name}" for name in rows.columns)
-    return rows.selectExpr(*columns, "_metadata.file_path AS _file")
