@@ -39,3 +39,9 @@ def nulls_last(*columns: str) -> list[str]:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack rows by column name, keeping repeats. A column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def digest(columns: Iterable[str]) -> str:
+    """SQL for an aggregate that tells bags of rows apart by these columns, whatever the order of the rows."""
+    hashed = ", ".join(f"{column}, {column} IS NULL" for column in columns)
+    return f"coalesce(sum(CAST(xxhash64({hashed}) AS DECIMAL(28, 0))), 0)"

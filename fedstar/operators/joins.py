@@ -2,7 +2,7 @@
 
 import functools
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -61,14 +61,35 @@ def fan_outs(rows: DataFrame, keys: Iterable[Sequence[str]]) -> list[FanOut]:
 
     def ways(n: int, on: Sequence[str]) -> Column | None:
         part = max(counted()[-1] / (2 * shuffle_partitions(rows)), _SMALLEST_PART)
-        hot = {f"{value}L": math.ceil(count / part) for value, count in counted()[n] if count > part}
-        listed = ", ".join(f"{value}, {parts}" for value, parts in hot.items())
-        key = _key_hash(on)
-        return F.expr(f"IF({key} IN ({', '.join(hot)}), map({listed})[{key}], 1)") if hot else None
+        return _listed_ways({value: math.ceil(count / part) for value, count in counted()[n] if count > part}, on)
 
     return [functools.partial(ways, n) for n in range(len(sketches))]
 
 
+def _listed_ways(hot: Mapping[int, int], on: Sequence[str]) -> Column | None:
+    key, listed = _key_hash(on), ", ".join(f"{value}L, {parts}" for value, parts in hot.items())
+    return F.expr(f"IF({key} IN ({', '.join(f'{value}L' for value in hot)}), map({listed})[{key}], 1)") if hot else None
+
+
+def frequent_values(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
+    """Per group, each `value` of a column with over a thousandth of its rows, with `value_rows` and `group_rows`."""
+    sketched = summarise(rows, groups, top=f"approx_top_k({column}, {_MOST_HOT_KEYS})", group_rows="count(*)")
+    counted = sketched.selectExpr(*groups, "inline(top) AS (value, value_rows)", "group_rows")
+    return counted.where(f"value_rows > greatest(group_rows / {_MOST_HOT_KEYS}, {_SMALLEST_PART})")
+
+
+def stored_fan_out(frequent: DataFrame) -> FanOut:
+    """Like `fan_outs`, from the stored `frequent_values` of one key. A value is split as its worst group needs."""
+    part = f"greatest(group_rows / {2 * shuffle_partitions(frequent)}, {_SMALLEST_PART})"
+
+    @functools.cache
+    def hot() -> dict[int, int]:
+        parts = summarise(frequent, ["value"], parts=f"max(ceil(value_rows / {part}))").where("parts > 1")
+        return dict(parts.selectExpr(_key_hash(["value"]), "parts").collect())
+
+    return lambda on: _listed_ways(hot(), on)
+
+
 def planned_fan_out(rows: DataFrame, key: Sequence[str]) -> FanOut:
     """Like `fan_outs`, but counted by a subquery whenever the join runs, so that it can stand in a view.
 

@@ -5,6 +5,8 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 
+from fedstar.operators.grouping import summarise
+from fedstar.operators.joins import balanced_join
 from fedstar.sources.scratch import pin
 
 # `monotonically_increasing_id` keeps a row's position within its partition in the low 33 bits.
@@ -24,3 +26,14 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, after
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=after + 1)
     start = f"array({', '.join(f'{n}L' for n in starts)})[_range]" if sizes else after + 1
     return ranged.selectExpr(f"{start} + _position AS {name}", *rows.columns)
+
+
+def summarise_with_greatest(rows: DataFrame, keys: Sequence[str], text: str, /, **aggregates: str) -> DataFrame:
+    """Like `summarise`, with also the greatest value of a `text` column that has far fewer values than rows.
+
+    For the maximum of a string Spark would sort all rows. So the distinct texts are numbered in order, and the maximum
+    of those numbers is taken in a hash aggregate.
+    """
+    codes = number_rows(rows.select(text).dropna().distinct(), [text], "_code")
+    summed = summarise(balanced_join(rows, codes, [text]), keys, **aggregates, _code="max(_code)")
+    return balanced_join(summed, codes, ["_code"]).drop("_code")

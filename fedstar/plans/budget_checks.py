@@ -6,7 +6,7 @@ from fedstar.functions.measures import money_sum, ratio
 from fedstar.operators.grouping import summarise, union_all
 from fedstar.plans import staging
 from fedstar.plans.dimensions import dimension_of
-from fedstar.plans.facts import BUDGET_SUMS, budget_grains
+from fedstar.plans.facts import BUDGET_SUMS, FACTS
 from fedstar.sources.extracts import Extracts
 
 # How far the two sheets may disagree about a project's budget or spending.
@@ -102,7 +102,8 @@ def approx_project_counts(extracts: Extracts) -> DataFrame:
 
 def approx_utilisation_quantiles(extracts: Extracts) -> DataFrame:
     """The estimated spread of projects' budget utilisation within each year and focus area."""
-    grains = budget_grains(staging.BUDGET_FOCUS_AREA.staged(extracts), "focus_area")
+    fact = FACTS["fact_budget_focus_area"]
+    grains = summarise(fact.sheet.staged(extracts), fact.grain, **BUDGET_SUMS)
     funded = grains.where("reporting_year IS NOT NULL AND focus_area IS NOT NULL AND budget_amount > 0")
     utilisation = ratio("actual_amount", "budget_amount")
     spread = summarise(

@@ -124,6 +124,7 @@ COUNTRY = Dimension(
 )
 
 CLOSED_DIMENSIONS = (GEOGRAPHY, SERVICE_TYPE, METHOD, TRAINING_TOPIC, GENDER, SERVICE_MODE)
+OBSERVED_DIMENSIONS = (FOCUS_AREA, EXPENSE_CATEGORY, DISASTER, FUNDING, PROJECT)
 
 
 def organisation_dimension(settings: Settings) -> Dimension:
@@ -143,9 +144,8 @@ def organisation_dimension(settings: Settings) -> Dimension:
 
 def dimension_of(table: str, settings: Settings = DEFAULT_SETTINGS) -> Dimension:
     """The dimension that a table holds."""
-    observed = (FOCUS_AREA, EXPENSE_CATEGORY, DISASTER, FUNDING, PROJECT)
-    registered = (COUNTRY, organisation_dimension(settings))
-    return {dimension.table: dimension for dimension in (*CLOSED_DIMENSIONS, *observed, *registered)}[table]
+    every = (*CLOSED_DIMENSIONS, *OBSERVED_DIMENSIONS, COUNTRY, organisation_dimension(settings))
+    return {dimension.table: dimension for dimension in every}[table]
 
 
 def permanent_number(number: str, settings: Settings) -> str:
@@ -205,9 +205,9 @@ def dim_service_mode(spark: SparkSession) -> DataFrame:
     return _fixed(spark, SERVICE_MODE, "Clinical Service", "Awareness Session")
 
 
-def dim_focus_area(extracts: Extracts) -> DataFrame:
+def dim_focus_area(staged: staging.Staged) -> DataFrame:
     """The focus areas on budget lines. One that is filed under several priorities gets the greatest."""
-    lines = staging.BUDGET_FOCUS_AREA.staged(extracts, "focus_area", "strategic_priority").distinct()
+    lines = staged(staging.BUDGET_FOCUS_AREA).select("focus_area", "strategic_priority").distinct()
     members = summarise(
         lines.withColumnRenamed("focus_area", "focus_area_name"),
         ["focus_area_name"],
@@ -218,31 +218,31 @@ def dim_focus_area(extracts: Extracts) -> DataFrame:
     return _numbered(FOCUS_AREA, members)
 
 
-def dim_expense_category(extracts: Extracts) -> DataFrame:
+def dim_expense_category(staged: staging.Staged) -> DataFrame:
     """The cost types on budget lines."""
-    names = staging.BUDGET_EXPENSE.staged(extracts, "expense_category").distinct().toDF("expense_category_name")
+    names = staged(staging.BUDGET_EXPENSE).select("expense_category").distinct().toDF("expense_category_name")
     return _numbered(EXPENSE_CATEGORY, names.selectExpr("*", "expense_category_name = 'Commodities' AS is_commodity"))
 
 
-def dim_disaster(extracts: Extracts) -> DataFrame:
+def dim_disaster(staged: staging.Staged) -> DataFrame:
     """Each pair of disaster category and sub-category on any response, rejected ones included."""
-    pairs = staging.RESPONSES.staged(extracts, "sub_category", "disasters_category").distinct()
+    pairs = staged(staging.RESPONSES).select("sub_category", "disasters_category").distinct()
     members = pairs.toDF(*DISASTER.natural_key).selectExpr(
         "*", f"array_contains({text_array(DISPLACEMENT_SETTINGS)}, disaster_sub_category) AS displacement_context"
     )
     return _numbered(DISASTER, members, F.asc_nulls_last("disaster_category"))
 
 
-def dim_funding(extracts: Extracts) -> DataFrame:
+def dim_funding(staged: staging.Staged) -> DataFrame:
     """The funding streams of responses and trainings."""
-    names = union_all(sheet.staged(extracts, "funding") for sheet in (staging.RESPONSES, staging.TRAINING))
+    names = union_all(staged(sheet).select("funding") for sheet in (staging.RESPONSES, staging.TRAINING))
     return _numbered(FUNDING, names.distinct().toDF("funding_name"))
 
 
-def dim_project(extracts: Extracts) -> DataFrame:
+def dim_project(staged: staging.Staged) -> DataFrame:
     """The project names of both budget sheets. Organisations that share a name share its row."""
     sheets = (staging.BUDGET_FOCUS_AREA, staging.BUDGET_EXPENSE)
-    return _numbered(PROJECT, union_all(sheet.staged(extracts, "project_name") for sheet in sheets).distinct())
+    return _numbered(PROJECT, union_all(staged(sheet).select("project_name") for sheet in sheets).distinct())
 
 
 def dim_date(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -275,6 +275,23 @@ def _not_yet_stored(offered: DataFrame, stored: DataFrame | None, key: str, *ide
     return offered.join(broadcast_if_small(known), known.columns, "left_anti")
 
 
+def new_members(dimension: Dimension, offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The members of a freshly numbered dimension that the stored one lacks, in their order after its last key."""
+    identity = f"struct({', '.join(dimension.natural_key)}) AS _identity"
+    unstored = _not_yet_stored(dimension.known(offered).selectExpr(identity, "*"), stored, dimension.key, identity)
+    ordered = unstored.withColumnRenamed(dimension.key, "_order")
+    return number_rows(ordered, ["_order"], dimension.key, *_highest(stored, dimension.key)).select(*stored.columns)
+
+
+def restated_members(dimension: Dimension, offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """A freshly numbered dimension under the stored keys, with the stored members that it no longer has."""
+    (name,) = dimension.natural_key
+    keys = dimension.known(stored).select(name, dimension.key)
+    current = dimension.known(offered).drop(dimension.key).join(broadcast_if_small(keys), name)
+    others = stored.join(broadcast_if_small(current), dimension.key, "left_anti")
+    return union_all([others, current, new_members(dimension, offered, stored)]).select(*stored.columns)
+
+
 def new_countries(
     countries: DataFrame, canonical_regions: DataFrame, geography: DataFrame, stored: DataFrame | None, run: Run
 ) -> DataFrame:

@@ -136,12 +136,12 @@ def response_exceptions(classified: DataFrame) -> DataFrame:
     )
 
 
-def health_exceptions(identities: Identities) -> DataFrame:
+def health_exceptions(sources: facts.Sources, identities: Identities) -> DataFrame:
     """Countries that report services but have no organisation, and protection totals that do not add up."""
-    reporting = facts.health_services(identities.extracts).select("normalized_key").distinct()
+    reporting = facts.health_services(sources).select("normalized_key").distinct()
     uncovered = lookup(reporting, identities.spelling_organisations(), ["normalized_key"], "left_anti")
     by_spelling = summarise(
-        facts.protection_years(identities.extracts),
+        facts.protection_years(sources),
         ["normalized_key", "reporting_year"],
         supplied=money_sum("IF(is_total_rollup, cyp_value, 0)"),
         added_up=money_sum("IF(NOT is_total_rollup, cyp_value, 0)"),

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from fedstar.config import Settings
 from fedstar.functions.dates import day_key
-from fedstar.functions.literals import literal
+from fedstar.functions.literals import literal, literal_rows
 from fedstar.functions.measures import money_sum
-from fedstar.operators.grouping import summarise
+from fedstar.operators.grouping import digest, summarise, union_all
 from fedstar.operators.joins import lookup
+from fedstar.operators.numbering import summarise_with_greatest
 from fedstar.plans import dimensions, staging
 from fedstar.plans.identity.resolution import Identities
 from fedstar.sources.extracts import CuratedLists, Extracts
@@ -49,9 +50,9 @@ RESPONSE_MEASURES = (
 # Sums of budget lines in which a blank amount counts as 0.
 BUDGET_SUMS = {amount: money_sum(f"coalesce({amount}, 0)") for amount in ("budget_amount", "actual_amount")}
 
-_BUDGET_GRAIN_MEASURES = BUDGET_SUMS | {
-    "src_line_count": "count(*)",
-    "source_file": "max(source_file)",
+_BUDGET_GRAIN = ("project_name", "entity_code_num", "reporting_year")
+_CLIENT_GRAIN = ("reporting_year", "country_name")
+_DOUBTFUL_AMOUNTS = {
     "has_negative_amount": "bool_or(least(budget_amount, actual_amount, 0) < 0)",
     "has_null_amount": "bool_or(budget_amount IS NULL OR actual_amount IS NULL)",
 }
@@ -63,20 +64,22 @@ class Sources(Protocol):
     extracts: Extracts
     settings: Settings
 
+    def staged(self, sheet: staging.Sheet) -> DataFrame:
+        """The staged rows of an extract."""
+
     def screened_responses(self) -> DataFrame:
         """Every response with its identities and its verdict."""
 
 
 def budget_grains(lines: DataFrame, split: str) -> DataFrame:
     """Sum the lines that share an organisation, year, project and `split` value, noting doubtful amounts."""
-    # The maximum of a string makes this a sort-based aggregate, which is quickest with the most varied key first.
-    return summarise(lines, ["project_name", "entity_code_num", "reporting_year", split], **_BUDGET_GRAIN_MEASURES)
+    measures = BUDGET_SUMS | {"src_line_count": "count(*)"} | _DOUBTFUL_AMOUNTS
+    return summarise_with_greatest(lines, [*_BUDGET_GRAIN, split], "source_file", **measures)
 
 
-def _listed_values(sheet: staging.Sheet, extracts: Extracts, listed: DataFrame, value: str) -> DataFrame:
-    """The health rows that have a value and whose name is in the first column of `listed`."""
-    rows = sheet.staged(extracts).where("metric_value IS NOT NULL")
-    named = rows.selectExpr(
+def _listed_values(lines: DataFrame, listed: DataFrame, value: str) -> DataFrame:
+    """Health lines, each of which `is_loaded` if it has a value and its name `is_listed` in the first column."""
+    named = lines.selectExpr(
         "source_file",
         "source_row_number",
         "reporting_year",
@@ -84,41 +87,55 @@ def _listed_values(sheet: staging.Sheet, extracts: Extracts, listed: DataFrame,
         f"data_name AS {listed.columns[0]}",
         f"metric_value AS {value}",
     )
-    return lookup(named, listed, listed.columns[:1], "inner")
+    known = lookup(named, listed.selectExpr("*", "true AS is_listed"), listed.columns[:1])
+    return known.selectExpr("*", f"is_listed AND {value} IS NOT NULL AS is_loaded")
+
+
+def routine_service_types(lists: CuratedLists) -> DataFrame:
+    """The service types that the health feed may report."""
+    return lists.table("service_type").where("source_domain = 'DHIS'").selectExpr("entry_key AS service_type_name")
+
+
+def _service_lines(sources: Sources) -> DataFrame:
+    names = routine_service_types(sources.extracts.lists())
+    return _listed_values(sources.staged(staging.HEALTH_SERVICES), names, "service_count")
+
+
+def _protection_lines(sources: Sources) -> DataFrame:
+    methods = sources.extracts.lists().table("method").selectExpr("entry_key AS method_name", "is_total_rollup")
+    return _listed_values(sources.staged(staging.CYP), methods, "cyp_value")
+
 
+def _response_lines(sources: Sources) -> DataFrame:
+    return sources.screened_responses().selectExpr("*", "reject_rule IS NULL AS is_loaded")
 
-def health_services(extracts: Extracts) -> DataFrame:
+
+def health_services(sources: Sources) -> DataFrame:
     """Routine service counts under a known service type. Supplied totals stay, under their own type."""
-    listed = extracts.lists().table("service_type").where("source_domain = 'DHIS'")
-    names = listed.selectExpr("entry_key AS service_type_name")
-    return _listed_values(staging.HEALTH_SERVICES, extracts, names, "service_count")
+    return _service_lines(sources).where("is_loaded")
 
 
-def protection_years(extracts: Extracts) -> DataFrame:
+def protection_years(sources: Sources) -> DataFrame:
     """Couple-years of protection under a known method. Supplied totals stay, flagged."""
-    methods = extracts.lists().table("method").selectExpr("entry_key AS method_name", "is_total_rollup")
-    return _listed_values(staging.CYP, extracts, methods, "cyp_value")
+    return _protection_lines(sources).where("is_loaded")
 
 
-def client_profiles(extracts: Extracts) -> DataFrame:
+def client_profiles(sources: Sources) -> DataFrame:
     """The long client sheet as one row per year and country spelling. Of repeated reports the greatest counts."""
     pivoted = {
         column: f"max(IF(data_name = {literal(label)}, metric_value, NULL))"
         for column, label in CLIENT_METRICS.items()
     }
-    return summarise(
-        staging.CLIENT_TOTALS.staged(extracts),
-        ["reporting_year", "country_name"],
-        normalized_key="upper(country_name)",
-        source_file="max(source_file)",
-        **pivoted,
-    )
+    # Lines are first pivoted per file, so that only those few rows are sorted for the greatest file name.
+    reports = summarise(sources.staged(staging.CLIENT_TOTALS), [*_CLIENT_GRAIN, "source_file"], **pivoted)
+    greatest = {column: f"max({column})" for column in ("source_file", *pivoted)}
+    return summarise(reports, _CLIENT_GRAIN, normalized_key="upper(country_name)", **greatest)
 
 
 def accepted_responses(sources: Sources) -> DataFrame:
     """The responses that break no blocking rule, with whatever keys they have been given."""
-    screened = sources.screened_responses()
-    return screened.where("reject_rule IS NULL").selectExpr(
+    screened = _response_lines(sources)
+    return screened.where("is_loaded").selectExpr(
         *(name for name in screened.columns if name.endswith("_key")),
         *(f"{day_key(day, sources.settings)} AS {day}_key" for day in ("start_date", "end_date")),
         "reporting_year",
@@ -152,9 +169,9 @@ def split_by_gender(responses: DataFrame) -> DataFrame:
     return _unpivot(responses, GENDER_COLUMNS, "gender", "service_mode")
 
 
-def trainings(extracts: Extracts) -> DataFrame:
+def trainings(sources: Sources) -> DataFrame:
     """Every training line. None is rejected; whatever cannot be resolved gets the Unknown key."""
-    return staging.TRAINING.staged(extracts).selectExpr(
+    return sources.staged(staging.TRAINING).selectExpr(
         "*",
         "upper(country) AS normalized_key",
         "upper(member_association) AS field_acronym",
@@ -195,19 +212,25 @@ class Fact:
     """The recipe of one fact table.
 
     Attributes:
+        sheet: The extract that it is made from.
         rows: The conformed rows, with a `reporting_year` and the columns of every link.
         keys: The stored table's identifying columns and dimension keys.
         values: Its other columns, apart from the load time.
         links: The dimensions of the conformed rows.
+        judged: Every line of the extract and whether it `is_loaded`, unless all are.
+        grain: The staged columns in which lines agree that make one row, unless each makes its own.
         collapse: Sums rows up to the table's grain. Reports skip it, as they sum further anyway.
         split: Turns each row into several, after `links` are looked up once for all of them.
         split_links: The dimensions that only the split rows have.
     """
 
+    sheet: staging.Sheet
     rows: Callable[[Sources], DataFrame]
     keys: tuple[str, ...]
     values: tuple[str, ...]
     links: tuple[Link, ...]
+    judged: Callable[[Sources], DataFrame] | None = None
+    grain: tuple[str, ...] = ()
     collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows
     split: Callable[[DataFrame, CuratedLists], DataFrame] | None = None
     split_links: tuple[Link, ...] = ()
@@ -221,10 +244,12 @@ class Fact:
 def _budget_fact(sheet: staging.Sheet, cell: str, split: dimensions.Dimension) -> Fact:
     (name,) = split.natural_key
     return Fact(
-        rows=lambda sources: sheet.staged(sources.extracts).withColumnRenamed(cell, name),
+        sheet,
+        rows=lambda sources: sources.staged(sheet).withColumnRenamed(cell, name),
         keys=("entity_code_num", "reporting_year", "date_key", "ma_key", "project_key", split.key),
-        values=tuple(_BUDGET_GRAIN_MEASURES),
+        values=(*BUDGET_SUMS, "src_line_count", "source_file", *_DOUBTFUL_AMOUNTS),
         links=(_PLAN_ORGANISATION, _to(dimensions.PROJECT), _to(split)),
+        grain=(*_BUDGET_GRAIN, cell),
         collapse=lambda lines: budget_grains(lines, name),
     )
 
@@ -237,36 +262,46 @@ FACTS = {
     "fact_budget_focus_area": _budget_fact(staging.BUDGET_FOCUS_AREA, "focus_area", dimensions.FOCUS_AREA),
     "fact_budget_expense": _budget_fact(staging.BUDGET_EXPENSE, "expense_category", dimensions.EXPENSE_CATEGORY),
     "fact_income": Fact(
-        rows=lambda sources: staging.INCOME.staged(sources.extracts),
+        staging.INCOME,
+        rows=lambda sources: sources.staged(staging.INCOME),
         keys=(*_SOURCE_LINE, "date_key", "ma_key"),
         values=("reporting_year", *INCOME_AMOUNTS),
         links=(_PLAN_ORGANISATION,),
     ),
     "fact_health_service": Fact(
-        rows=lambda sources: health_services(sources.extracts),
+        staging.HEALTH_SERVICES,
+        judged=_service_lines,
+        rows=health_services,
         keys=("source_file", "source_row_number", *_HEALTH_KEYS, "service_type_key"),
         values=("service_count",),
         links=(*_HEALTH_LINKS, _to(dimensions.SERVICE_TYPE)),
     ),
     "fact_cyp": Fact(
-        rows=lambda sources: protection_years(sources.extracts),
+        staging.CYP,
+        judged=_protection_lines,
+        rows=protection_years,
         keys=("source_file", "source_row_number", *_HEALTH_KEYS, "method_key"),
         values=("cyp_value",),
         links=(*_HEALTH_LINKS, _to(dimensions.METHOD)),
     ),
     "fact_client_profile": Fact(
-        rows=lambda sources: client_profiles(sources.extracts),
-        keys=("reporting_year", "country_name", *_HEALTH_KEYS),
+        staging.CLIENT_TOTALS,
+        grain=_CLIENT_GRAIN,
+        rows=client_profiles,
+        keys=(*_CLIENT_GRAIN, *_HEALTH_KEYS),
         values=(*CLIENT_METRICS, "source_file"),
         links=_HEALTH_LINKS,
     ),
     "fact_response": Fact(
+        staging.RESPONSES,
+        judged=_response_lines,
         rows=accepted_responses,
         keys=("response_key", "date_key", "start_date_key", "end_date_key", *_RESPONSE_KEYS, "funding_key"),
         values=(*RESPONSE_MEASURES, "source_file"),
         links=(*_RESPONSE_LINKS, _to(dimensions.FUNDING)),
     ),
     "fact_response_service": Fact(
+        staging.RESPONSES,
         rows=accepted_responses,
         keys=("response_key", "service_type_key", "date_key", *_RESPONSE_KEYS, "funding_key"),
         values=("service_count",),
@@ -275,6 +310,7 @@ FACTS = {
         split_links=(_to(dimensions.SERVICE_TYPE),),
     ),
     "fact_response_gender": Fact(
+        staging.RESPONSES,
         rows=accepted_responses,
         keys=("response_key", "gender_key", "service_mode_key", "date_key", *_RESPONSE_KEYS),
         values=("service_count",),
@@ -283,7 +319,8 @@ FACTS = {
         split_links=(_to(dimensions.GENDER), _to(dimensions.SERVICE_MODE)),
     ),
     "fact_training": Fact(
-        rows=lambda sources: trainings(sources.extracts),
+        staging.TRAINING,
+        rows=trainings,
         keys=(*_SOURCE_LINE, "date_key", "ma_key", "country_key", "training_topic_key", "funding_key"),
         values=("conducted_by", "training_count", "people_trained"),
         links=(
@@ -294,3 +331,26 @@ FACTS = {
         ),
     ),
 }
+
+# Per raw table, the `lookup_digests` of everything besides its own lines that decides the rows of its facts.
+LOOKUPS_OF = {
+    **dict.fromkeys(("raw_budget_focus_area", "raw_budget_expense", "raw_total_income"), ("settings", "entities")),
+    "raw_dhis_values": ("settings", "lists", "spellings", "credits"),
+    "raw_humanitarian_er": ("settings", "lists", "spellings", "regions", "acronyms"),
+    "raw_humanitarian_training": ("settings", "lists", "spellings", "acronyms"),
+}
+
+
+def lookup_digests(identities: Identities, dim_organisation: DataFrame) -> DataFrame:
+    """A `digest` of each `lookup` that lines pass through. While these stay, the same lines give the same fact rows."""
+    lookups = {
+        "settings": literal_rows(identities.spark, [(repr(identities.settings),)], fields="STRING"),
+        "lists": identities.extracts.read("ref_lists"),
+        "entities": dim_organisation.select("entity_code_num", "ma_key").dropna(),
+        "spellings": identities.spelling_codes(),
+        "credits": identities.credited_organisations().select("home_country_iso3", "resolved_ma_key"),
+        "regions": identities.canonical_regions(),
+        "acronyms": identities.acronym_organisations(),
+    }
+    rows = (table.selectExpr(f"'{name}' AS lookup", "to_json(struct(*)) AS entry") for name, table in lookups.items())
+    return summarise(union_all(rows), ["lookup"], digest=digest(["entry"]))

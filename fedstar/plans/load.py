@@ -13,14 +13,16 @@ from fedstar.config import Run, utc_now
 from fedstar.functions.dates import year_end_key
 from fedstar.functions.literals import literal
 from fedstar.operators.grouping import summarise, union_all
-from fedstar.operators.joins import broadcast_if_small, fan_outs, lookup
+from fedstar.operators.joins import broadcast_if_small, fan_outs, frequent_values, lookup
+from fedstar.operators.numbering import summarise_with_greatest
 from fedstar.plans import access, dimensions, exceptions, responses, staging, stewardship
-from fedstar.plans.facts import FACTS, Fact, Link, Sources
+from fedstar.plans.facts import FACTS, Fact, Link, Sources, lookup_digests
 from fedstar.plans.identity.locations import match_locations
 from fedstar.plans.identity.organisations import source_keys
 from fedstar.plans.identity.resolution import Identities
 from fedstar.plans.star import Attributes, Totals
 from fedstar.sources.csv_files import INGESTION_STEPS
+from fedstar.sources.schemas import RAW_CELLS
 from fedstar.sources.scratch import pin
 from fedstar.sources.store import StoredTable, TableStore
 
@@ -98,20 +100,54 @@ class Load:
 
     @once
     def _write(self, name: str) -> StoredTable:
-        _, rows = together(self.spark, partial(self._await_dimensions, name), partial(self.changes, name))
-        match load_mode(name):
+        if name in FACTS:
+            return self._write_fact(name)
+        match self._mode(name):
             case LoadMode.INSERT_ONLY:
-                return self.store.append(name, rows)
+                return self.store.append(name, self.changes(name))
             case LoadMode.MERGE:
-                return self.store.upsert(name, rows, _MERGE_KEYS[name])
+                return self.store.upsert(name, self.changes(name), _MERGE_KEYS[name])
             case LoadMode.REBUILD:
-                return self.store.replace(name, rows, "date_key" if name in FACTS else None)
+                return self.store.replace(name, self.changes(name))
+
+    def _write_fact(self, name: str) -> StoredTable:
+        _, rows = together(self.spark, partial(self._await_dimensions, name), partial(self.changes, name))
+        return self.store.replace(name, rows, "date_key")
+
+    def _mode(self, name: str) -> LoadMode:
+        return load_mode(name)
+
+    def written(self, name: str) -> DataFrame:
+        """A table that this run writes, read back."""
+        return self.store.scan(self._write(name))
 
     @once
     def changes(self, name: str) -> DataFrame:
         """The rows that this run writes to a table: all of them, or those to insert or merge."""
+        return self._compute(name)
+
+    def _compute(self, name: str) -> DataFrame:
         return self._fact(name) if name in FACTS else _RECIPES[name](self)
 
+    def staged(self, sheet: staging.Sheet) -> DataFrame:
+        """The staged rows of an extract."""
+        return self._lines(sheet.table).where(sheet.condition)
+
+    @once
+    def _lines(self, table: str) -> DataFrame:
+        """A staged raw table. A whole build reads and types it once, for its facts, dimensions, rules and profile."""
+        lines = staging.stage(table, self._raw(table))
+        return pin(lines) if "extract_profile" in self._being_written and table in _STAGED_ONCE else lines
+
+    def _raw(self, table: str) -> DataFrame:
+        return self.extracts.arrived(table)
+
+    def _profile(self) -> DataFrame:
+        readers = {table: partial(self._lines, table) for table in RAW_CELLS}
+        if self._shares_responses():
+            readers[staging.RESPONSES.table] = self.screened_responses
+        return staging.extract_profile(dict(zip(readers, together(self.spark, *readers.values()), strict=True)))
+
     @once
     def stored(self, name: str) -> DataFrame | None:
         """A table as earlier runs left it; None if there is none."""
@@ -120,7 +156,7 @@ class Load:
     @once
     def table(self, name: str) -> DataFrame:
         """A table as it stands after this run."""
-        changes, mode = self.changes(name), load_mode(name)
+        changes, mode = self.changes(name), self._mode(name)
         stored = None if mode is LoadMode.REBUILD else self.stored(name)
         if stored is None:
             return changes
@@ -134,8 +170,8 @@ class Load:
     def fact_rows(self, name: str, attributes: Attributes | None = None) -> DataFrame:
         """See `Star.fact_rows`. Only the dimensions that `attributes` names are built."""
         fact, attributes = FACTS[name], attributes or {}
-        lines = self._beside_dimensions(partial(self._conformed, fact.rows), fact, attributes)
-        rows = self._attach(fact.collapse(lines), fact.links, attributes, lines)
+        grains = self._beside_dimensions(lambda: fact.collapse(self._conformed(fact.rows)), fact, attributes)
+        rows = self._attach(grains, fact.links, attributes, self._conformed(fact.rows))
         return self._stamped(self._attach(self._split(fact, rows), fact.split_links, attributes))
 
     def totals(self, request: Totals) -> DataFrame:
@@ -153,16 +189,33 @@ class Load:
         rows = self._beside_dimensions(summed, fact, attributes)
         return self._attach(rows, fact.all_links, attributes)
 
+    def ledger(self, name: str) -> DataFrame:
+        """See `Star.ledger`. One scan counts the lines per file and grain, and both sides are read off those counts."""
+        fact = FACTS[name]
+        if fact.judged:
+            counts = {"raw_rows": "count(*)", "loaded_rows": "nullif(count_if(is_loaded), 0)"}
+            rejected = {"rejected_rows": "count(reject_rule)"} if fact.sheet is staging.RESPONSES else {}
+            return summarise(fact.judged(self), ["source_file"], **counts, **rejected)
+        shares = summarise(self.staged(fact.sheet), ["source_file", *fact.grain], raw_rows="count(*)")
+        if not fact.grain:
+            return shares.selectExpr("*", "raw_rows AS loaded_rows")
+        shares, lines = pin(shares), {"src_line_count": "sum(raw_rows)"} if "src_line_count" in fact.values else {}
+        grains = summarise_with_greatest(shares, fact.grain, "source_file", loaded_rows="1L", **lines)
+        return union_all([shares, grains]).drop(*fact.grain)
+
+    def _shares_responses(self) -> bool:
+        return sum(fact.sheet is staging.RESPONSES for name, fact in FACTS.items() if name in self._being_written) > 1
+
     @once
     def screened_responses(self) -> DataFrame:
         """Every response with its identities and its verdict, and if it is rejected, the row as delivered.
 
         A run that writes several of the response facts types, classifies and keys the responses only once.
         """
-        screened = partial(stewardship.screen_responses, staging.RESPONSES.raw(self.extracts), self.identities)
-        parent = FACTS["fact_response"]
-        if sum(fact.rows is parent.rows for name, fact in FACTS.items() if name in self._being_written) < 2:
+        screened = partial(stewardship.screen_responses, self._raw(staging.RESPONSES.table), self.identities)
+        if not self._shares_responses():
             return screened()
+        parent = FACTS["fact_response"]
         rows = self._beside_dimensions(screened, parent, _keys_of(parent))
         return pin(self._attach(rows, parent.links, _keys_of(parent)))
 
@@ -177,7 +230,7 @@ class Load:
             lambda: exceptions.identity_exceptions(self.identities, self.locations()),
             self.budget_findings,
             lambda: exceptions.response_exceptions(self.screened_responses()),
-            lambda: exceptions.health_exceptions(self.identities),
+            lambda: exceptions.health_exceptions(self, self.identities),
             *(partial(rule, self) for rule in self.extra_rules),
         )
         return union_all(together(self.spark, *(lambda rule=rule: pin(rule()) for rule in rules)))
@@ -194,7 +247,7 @@ class Load:
         if fact not in self._being_written:
             return self.fact_rows(fact)
         names = split.known(self.table(split.table)).selectExpr(split.key, *split.natural_key)
-        return lookup(self.store.scan(self._write(fact)), names, [split.key])
+        return lookup(self.written(fact), names, [split.key])
 
     @once
     def _conformed(self, rows: Callable[[Sources], DataFrame]) -> DataFrame:
@@ -292,6 +345,20 @@ def _user_access(load: Load) -> DataFrame:
     return access.user_access(load.extracts.read("ref_user_access"), *scopes)
 
 
+def frequent_members(facts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per `fact`, date key and `dimension`, the `frequent_values` of its key, by which reports spread their joins."""
+
+    def members(name: str) -> DataFrame:
+        keys = [f"{literal(link.table)}, {dimensions.dimension_of(link.table).key}" for link in FACTS[name].all_links]
+        stacked = f"stack({len(keys)}, {', '.join(keys)}) AS (dimension, member)"
+        return facts[name].selectExpr(f"{literal(name)} AS fact", "date_key", stacked)
+
+    return frequent_values(union_all(map(members, facts)), ["fact", "date_key", "dimension"], "member")
+
+
+# The responses are shared as screened ones instead, and nothing is loaded from the membership records.
+_STAGED_ONCE = set(RAW_CELLS) - {staging.RESPONSES.table, staging.MEMBERSHIP.table}
+
 # Rows that facts and stewards refer to; once stored they never change.
 _INSERT_ONLY = {
     "dim_country": _new_countries,
@@ -310,11 +377,11 @@ _MODEL_RECIPES = _INSERT_ONLY | {
     "dim_training_topic": lambda load: dimensions.dim_training_topic(load.extracts),
     "dim_gender": lambda load: dimensions.dim_gender(load.spark),
     "dim_service_mode": lambda load: dimensions.dim_service_mode(load.spark),
-    "dim_focus_area": lambda load: dimensions.dim_focus_area(load.extracts),
-    "dim_expense_category": lambda load: dimensions.dim_expense_category(load.extracts),
-    "dim_disaster": lambda load: dimensions.dim_disaster(load.extracts),
-    "dim_funding": lambda load: dimensions.dim_funding(load.extracts),
-    "dim_project": lambda load: dimensions.dim_project(load.extracts),
+    "dim_focus_area": lambda load: dimensions.dim_focus_area(load.staged),
+    "dim_expense_category": lambda load: dimensions.dim_expense_category(load.staged),
+    "dim_disaster": lambda load: dimensions.dim_disaster(load.staged),
+    "dim_funding": lambda load: dimensions.dim_funding(load.staged),
+    "dim_project": lambda load: dimensions.dim_project(load.staged),
     "dim_service_point": lambda load: dimensions.dim_service_point(load.table("dim_organisation"), load.locations()),
     "bridge_country_region": _bridge_country_region,
     "user_access": _user_access,
@@ -324,7 +391,9 @@ _SUPPORT_RECIPES = {
     "country_lookup": lambda load: load.identities.countries(),
     "organisation_lookup": lambda load: load.identities.organisations(),
     "current_decisions": lambda load: load.identities.decisions(),
-    "extract_profile": lambda load: staging.extract_profile(load.extracts),
+    "extract_profile": Load._profile,
+    "lookup_digests": lambda load: lookup_digests(load.identities, load.table("dim_organisation")),
+    "frequent_members": lambda load: frequent_members({name: load.written(name) for name in FACTS}),
     "rejected_responses": lambda load: responses.rejected_responses(load.screened_responses()),
     "role_grants": lambda load: access.role_grants(load.extracts.read("ref_user_access")),
     INGESTION_STEPS: lambda load: load.extracts.ingestion_steps(),

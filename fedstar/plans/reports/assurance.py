@@ -9,24 +9,35 @@ from pyspark.sql import DataFrame
 from fedstar.concurrency import together
 from fedstar.functions.dates import hours_between, key_date, key_year, moment
 from fedstar.functions.literals import literal, literal_rows, recode
+from fedstar.functions.measures import money_sum
 from fedstar.operators.grouping import summarise, union_all
 from fedstar.plans import staging
 from fedstar.plans.facts import FACTS
 from fedstar.plans.star import Star
 
-
-# The facts that are loaded straight from an extract: that extract, and the subject area that they form.
+# The facts that are loaded straight from an extract, and the subject area that each forms.
 SUBJECT_AREAS = {
-    "fact_budget_focus_area": (staging.BUDGET_FOCUS_AREA, "Budget - Focus Area"),
-    "fact_budget_expense": (staging.BUDGET_EXPENSE, "Budget - Expense"),
-    "fact_income": (staging.INCOME, "MA Income"),
-    "fact_health_service": (staging.HEALTH_SERVICES, "DHIS - SRH Service"),
-    "fact_cyp": (staging.CYP, "DHIS - CYP"),
-    "fact_client_profile": (staging.CLIENT_TOTALS, "DHIS - Clients Totals"),
-    "fact_response": (staging.RESPONSES, "Humanitarian - Response"),
-    "fact_training": (staging.TRAINING, "Humanitarian - Training"),
+    "fact_budget_focus_area": "Budget - Focus Area",
+    "fact_budget_expense": "Budget - Expense",
+    "fact_income": "MA Income",
+    "fact_health_service": "DHIS - SRH Service",
+    "fact_cyp": "DHIS - CYP",
+    "fact_client_profile": "DHIS - Clients Totals",
+    "fact_response": "Humanitarian - Response",
+    "fact_training": "Humanitarian - Training",
 }
 
+# Every fact has exactly one of these measures, which stands for it in the control totals.
+_LEADING_MEASURES = (
+    "actual_amount",
+    "local_income",
+    "service_count",
+    "cyp_value",
+    "total_clients",
+    "grant_usd",
+    "people_trained",
+)
+
 # The labels of the freshness report.
 RAW_LAYERS = {
     staging.MEMBERSHIP: "RAW - Membership Details",
@@ -51,10 +62,6 @@ FACT_LAYERS = {
 }
 
 
-def _subject(fact: str) -> str:
-    return SUBJECT_AREAS[fact][1]
-
-
 def _sums_lines(fact: str) -> bool:
     return "src_line_count" in FACTS[fact].values
 
@@ -72,21 +79,10 @@ def _fact_rows(star: Star, facts: Collection[str]) -> dict[str, DataFrame]:
 
 def _ledger(star: Star, facts: Collection[str]) -> list[DataFrame]:
     """Entries per subject area and file for what was delivered, loaded and rejected, to be added up."""
-    delivered = _profile(star, dict(SUBJECT_AREAS[fact] for fact in facts))
-    loaded = [
-        rows.selectExpr(
-            f"{literal(_subject(fact))} AS subject_area",
-            "source_file",
-            "1L AS loaded",
-            *(["src_line_count"] if _sums_lines(fact) else []),
-        )
-        for fact, rows in _fact_rows(star, facts).items()
-    ]
-    rejected = star.table("rejected_responses")
+    ledgers = together(star.spark, *(partial(star.ledger, fact) for fact in facts))
     return [
-        delivered.selectExpr("label AS subject_area", "source_file", "row_count"),
-        *loaded,
-        rejected.selectExpr(f"{literal(_subject('fact_response'))} AS subject_area", "source_file", "1 AS rejected"),
+        entries.selectExpr(f"{literal(SUBJECT_AREAS[fact])} AS subject_area", "*")
+        for fact, entries in zip(facts, ledgers, strict=True)
     ]
 
 
@@ -94,13 +90,13 @@ def _balance(ledger: list[DataFrame], keys: list[str]) -> DataFrame:
     totals = summarise(
         union_all(ledger),
         keys,
-        raw_rows="sum(row_count)",
-        loaded_rows="sum(loaded)",
+        raw_rows="sum(raw_rows)",
+        loaded_rows="sum(loaded_rows)",
         source_lines_represented="sum(src_line_count)",
-        rejected_rows="count(rejected)",
-        row_gap="sum(row_count) - coalesce(sum(loaded), 0)",
+        rejected_rows="coalesce(sum(rejected_rows), 0)",
+        row_gap="sum(raw_rows) - coalesce(sum(loaded_rows), 0)",
     )
-    pivoted = literal(_subject("fact_client_profile"))
+    pivoted = literal(SUBJECT_AREAS["fact_client_profile"])
     return totals.selectExpr(
         "*",
         f"""CASE WHEN row_gap = 0 THEN 'BALANCED'
@@ -117,10 +113,10 @@ def reconcile_summary(star: Star) -> DataFrame:
     facts = [fact for fact in SUBJECT_AREAS if fact != "fact_client_profile"]
     opening_zeros = literal_rows(
         star.spark,
-        [(_subject(fact), 0, 0, 0 if _sums_lines(fact) else None) for fact in facts],
+        [(SUBJECT_AREAS[fact], 0, 0, 0 if _sums_lines(fact) else None) for fact in facts],
         subject_area="STRING",
-        row_count="BIGINT",
-        loaded="BIGINT",
+        raw_rows="BIGINT",
+        loaded_rows="BIGINT",
         src_line_count="BIGINT",
     )
     return _balance([*_ledger(star, facts), opening_zeros], ["subject_area"])
@@ -131,6 +127,31 @@ def reconcile_by_file(star: Star) -> DataFrame:
     return _balance(_ledger(star, SUBJECT_AREAS), ["subject_area", "source_file"])
 
 
+def fact_control_totals(star: Star) -> DataFrame:
+    """Per fact and date key: its rows, the time of the run that wrote them, and sums by which to spot a change."""
+
+    def controls(name: str) -> DataFrame:
+        rows = star.table(name)
+        (leading,) = set(_LEADING_MEASURES).intersection(rows.columns)
+        project = "project_key" if "project_key" in rows.columns else "NULL"
+        return rows.selectExpr(
+            f"{literal(name)} AS table_name",
+            "date_key",
+            "load_ts",
+            f"CAST({project} AS DECIMAL(38, 0)) AS project_key",
+            f"CAST(coalesce({leading}, 0) AS DECIMAL(38, 2)) AS measure",
+        )
+
+    return summarise(
+        union_all(map(controls, FACTS)),
+        ["table_name", "date_key"],
+        row_count="count(*)",
+        load_ts="max(load_ts)",
+        project_key_total="sum(project_key)",
+        measure_total=money_sum("measure"),
+    )
+
+
 def data_freshness(star: Star, now: datetime | None = None) -> DataFrame:
     """When each extract and fact was last loaded, its size, and its age in hours at `now` or when queried."""
     every_layer = [(layer, 0) for layer in [*RAW_LAYERS.values(), *FACT_LAYERS.values()]]
@@ -150,7 +171,7 @@ def data_freshness(star: Star, now: datetime | None = None) -> DataFrame:
 
 def data_as_of(star: Star) -> DataFrame:
     """The newest period that each subject area covers. Finance shows its years as typed, even mistyped ones."""
-    subjects = {fact: _subject(fact) for fact in SUBJECT_AREAS} | {"fact_client_profile": "DHIS - Client Profile"}
+    subjects = SUBJECT_AREAS | {"fact_client_profile": "DHIS - Client Profile"}
     finance = ("fact_budget_focus_area", "fact_budget_expense", "fact_income")
     periods = union_all(
         rows.selectExpr(

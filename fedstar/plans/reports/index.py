@@ -60,6 +60,26 @@ REPORTS = VIEWS | {
     "services_by_gender": humanitarian.services_by_gender,
     "safeguarding_effort": humanitarian.safeguarding_effort,
     "training_metrics": humanitarian.training_metrics,
+    "fact_control_totals": assurance.fact_control_totals,
     "count_organisations": federation.count_organisations,
     "federation_scorecard": federation.federation_scorecard,
 }
+
+# The KPI views, each with the figure that it leads with.
+KPI_FIGURES = {
+    "budget_variance": "budget_amount",
+    "budget_variance_by_category": "budget_amount",
+    "commodity_execution": "commodity_budget",
+    "organisation_income": "federation_income",
+    "service_delivery": "services_delivered",
+    "cyp_achievement": "cyp_achieved",
+    "client_reach": "total_clients",
+    "youth_engagement": "youth_services",
+    "humanitarian_kpis": "grant_usd",
+    "humanitarian_service_delivery": "services_delivered",
+    "displacement_reach": "people_reached_displacement",
+    "response_duration": "response_duration_days",
+    "gender_equity": "female_services",
+    "safeguarding_services": "sgbv_services",
+    "safeguarding_training": "safeguarding_trainings",
+}

@@ -1,11 +1,12 @@
 """Staging: every raw row with its cells cleaned and typed, and the checks on required values."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from fedstar.functions import cells
-from fedstar.functions.literals import literal, literal_rows
+from fedstar.functions.literals import first_that_holds, literal, literal_rows
 from fedstar.operators.grouping import summarise, union_all
 from fedstar.sources import schemas
 from fedstar.sources.extracts import Extracts
@@ -55,16 +56,23 @@ class Sheet:
     required: tuple[str, ...]
     source_sheet: str | None = None
 
+    @property
+    def condition(self) -> str:
+        """SQL for whether a row of the raw table belongs to this extract."""
+        return f"source_sheet = {literal(self.source_sheet)}" if self.source_sheet else "true"
+
     def raw(self, extracts: Extracts) -> DataFrame:
         """The extract's rows as delivered."""
-        rows = extracts.read(self.table)
-        return rows.where(f"source_sheet = {literal(self.source_sheet)}") if self.source_sheet else rows
+        return extracts.read(self.table).where(self.condition)
 
     def staged(self, extracts: Extracts, *columns: str) -> DataFrame:
         """The extract's rows, staged; only the named columns if any are named."""
         return stage(self.table, self.raw(extracts), *columns)
 
 
+# Gives the staged rows of an extract.
+Staged = Callable[[Sheet], DataFrame]
+
 # The nine extracts, under the names by which the checks report them.
 MEMBERSHIP = Sheet("stg_membership", "raw_membership_details", ("entity_code", "reporting_year"))
 BUDGET_FOCUS_AREA = Sheet("stg_budget_focus_area", "raw_budget_focus_area", ("entity_code", "reporting_year"))
@@ -91,23 +99,30 @@ SHEETS = (
 )
 
 
-def extract_profile(extracts: Extracts) -> DataFrame:
-    """Per extract and source file: its rows, its latest load time, and the nulls in each required column.
+def extract_profile(staged: Mapping[str, DataFrame]) -> DataFrame:
+    """Per extract, source file and year: its rows, its latest load time, and the nulls in each required column.
 
-    This one pass over the raw tables feeds the not-null report, the reconciliations and the freshness report.
+    `staged` holds the staged rows of some raw tables, with their `delivery`. Rows of an unknown sheet count under a
+    null `model_name`. The profile feeds the checks and the freshness report, and tells a correction what it replaces.
     """
     checked = sorted({column for sheet in SHEETS for column in sheet.required})
-    rows = union_all(
-        sheet.staged(extracts, "source_file", "load_ts", *sheet.required).selectExpr(
-            f"{literal(sheet.model_name)} AS model_name",
+
+    def flagged(table: str) -> DataFrame:
+        sheets = [sheet for sheet in SHEETS if sheet.table == table]
+        required = sorted({column for sheet in sheets for column in sheet.required})
+        return staged[table].selectExpr(
+            f"{literal(table)} AS source_table",
+            f"{first_that_holds({sheet.condition: literal(sheet.model_name) for sheet in sheets})} AS model_name",
             "source_file",
+            "delivery",
+            "reporting_year",
             "load_ts",
-            *(f"{column} IS NULL AS {column}" for column in sheet.required),
+            *(f"{column} IS NULL AS lacks_{column}" for column in required),
         )
-        for sheet in SHEETS
-    )
-    nulls = {f"null_{column}": f"count_if({column})" for column in checked}
-    return summarise(rows, ["model_name", "source_file"], row_count="count(*)", load_ts="max(load_ts)", **nulls)
+
+    keys = ["source_table", "model_name", "source_file", "delivery", "reporting_year"]
+    nulls = {f"null_{column}": f"count_if(lacks_{column})" for column in checked}
+    return summarise(union_all(map(flagged, staged)), keys, row_count="count(*)", load_ts="max(load_ts)", **nulls)
 
 
 def not_null_report(profile: DataFrame) -> DataFrame:

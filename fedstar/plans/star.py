@@ -48,3 +48,9 @@ class Star(Protocol):
         Rows are filtered first, then summed, and only then described, so the sum sees no unwanted row and the
         joins for attributes see few. Members with equal attributes are not merged yet.
         """
+
+    def ledger(self, name: str) -> DataFrame:
+        """Entries that add up, per `source_file`, to what became of a fact's extract.
+
+        They count its `raw_rows`, the fact's `loaded_rows`, and where these apply `src_line_count` and `rejected_rows`.
+        """

@@ -15,6 +15,7 @@ from fedstar.plans.exceptions import FINDING_COLUMNS
 from fedstar.plans.identity.decisions import COUNTRY_DECISION, HOME_DECISION
 from fedstar.plans.identity.resolution import Identities
 from fedstar.plans.responses import classify_responses, response_key
+from fedstar.sources.schemas import SCHEMAS
 
 # The decision that settles each kind of finding; other findings are fixed in the source.
 DECISION_FOR = {"MA-02": HOME_DECISION, "CO-05": COUNTRY_DECISION}
@@ -54,7 +55,8 @@ def screen_responses(raw: DataFrame, identities: Identities) -> DataFrame:
 
 def new_quarantine_rows(screened: DataFrame, stored: DataFrame | None, run: Run) -> DataFrame:
     """A snapshot of each rejected response that is not in quarantine yet. Released rows are never removed."""
-    as_json = "to_json(delivered, map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
+    cells = ", ".join(f"delivered.{name}" for name in SCHEMAS[staging.RESPONSES.table].names)
+    as_json = f"to_json(struct({cells}), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
     snapshots = screened.where("reject_rule IS NOT NULL").selectExpr(
         _QUARANTINE_ID,
         "reject_cause AS exception_key",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fedstar.plans import staging
+from fedstar.queries.loads import first_load
 from fedstar.sources.extracts import Extracts
 
 
@@ -43,4 +44,4 @@ def stage_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each of the fourteen required-value checks."""
-    return staging.not_null_report(staging.extract_profile(Extracts(spark, data_dir)))
+    return staging.not_null_report(first_load(spark, data_dir).table("extract_profile"))
