@@ -1,11 +1,13 @@
 """A federation's spreadsheet extracts as a governed star schema and its KPIs, on PySpark."""
 
 from fedstar.config import Run, Settings
+from fedstar.plans.corrections import apply_corrections
 from fedstar.plans.identity.resolution import Identities
 from fedstar.plans.load import Load
 from fedstar.plans.reports.metrics import measure
-from fedstar.plans.warehouse import Warehouse, build
+from fedstar.plans.warehouse import Warehouse, build, connect
 from fedstar.session import get_session
+from fedstar.sources.csv_files import ingest_csv
 from fedstar.sources.extracts import Extracts
 from fedstar.sources.store import TableStore
 
@@ -17,7 +19,10 @@ __all__ = [
     "Settings",
     "TableStore",
     "Warehouse",
+    "apply_corrections",
     "build",
+    "connect",
     "get_session",
+    "ingest_csv",
     "measure",
 ]

@@ -7,14 +7,14 @@ or removed. One job at a time may write to a store.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fedstar.operators.joins import broadcast_if_small
-from fedstar.sources.scratch import hadoop_path, write_parquet
+from fedstar.sources.scratch import hadoop_path, no_rows, write_parquet
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -75,10 +75,21 @@ class TableStore:
         return self.read(name) if name in self.tables else None
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> StoredTable:
-        """The table with just these rows. A partitioned table can only ever be replaced."""
-        folder = uuid.uuid4().hex
+        """The table with just these rows. A partitioned table can only be replaced, whole or by partition."""
+        # Named like a partition, so that Spark reads partitions of several writes as one table.
+        folder = f"write=w{uuid.uuid4().hex}"
         write_parquet(rows, f"{self.root}/{name}/{folder}", partition_by)
-        return StoredTable(name, rows.schema.toNullable().jsonValue(), [folder])
+        paths = [folder]
+        if partition_by:
+            files, pattern = hadoop_path(self.spark, f"{self.root}/{name}/{folder}/{partition_by}=*")
+            paths = [f"{folder}/{found.getPath().getName()}" for found in files.globStatus(pattern)]
+        return StoredTable(name, rows.schema.toNullable().jsonValue(), paths)
+
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[int]) -> StoredTable:
+        """The table with the rows that have these values in place of those partitions. One left without rows goes."""
+        written = self.replace(name, rows.where(rows[column].isin(list(values))), column)
+        kept = [path for path in self.tables[name].paths if int(path.rpartition("=")[2]) not in values]
+        return StoredTable(name, written.schema, kept + written.paths)
 
     def append(self, name: str, rows: DataFrame, fold: Fold = _unchanged) -> StoredTable:
         """The table with these rows added. `fold` may condense the rows of its newest folders when they are merged."""
@@ -125,11 +136,12 @@ class TableStore:
         schema = StructType.fromJson(table.schema)
 
         def read(*folders: str) -> DataFrame:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
             paths = (f"{self.root}/{table.name}/{folder}" for folder in folders)
-            return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
+            return reader.parquet(*paths).selectExpr(*schema.names)
 
         if not table.keys:
-            return read(*table.paths)
+            return read(*table.paths) if table.paths else no_rows(self.spark, schema)
         key, rows = f"struct({', '.join(table.keys)}) AS _key", read(table.paths[-1])
         for n, folder in enumerate(table.paths[:-1], 1):
             replaced = broadcast_if_small(read(*table.paths[n:]).selectExpr(key))
