@@ -9,16 +9,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fedstar.config import DEFAULT_SETTINGS, Run, Settings, utc_now
+from fedstar.functions.literals import literal
+from fedstar.plans.corrections import apply_corrections
 from fedstar.plans.identity.resolution import Identities
 from fedstar.plans.reports.index import REPORTS
 from fedstar.plans.reports.metrics import measure
 from fedstar.plans.reports.requests import answer_requests
-from fedstar.plans.warehouse import Warehouse, build
+from fedstar.plans.tracing import TRACED_TABLES, trace_rows
+from fedstar.plans.warehouse import Warehouse, build, connect
 from fedstar.session import get_session
-from fedstar.sources.arrivals import read_feed
+from fedstar.sources.arrivals import RawTable, read_feed
 from fedstar.sources.csv_files import ingest_csv
 from fedstar.sources.extracts import Extracts
-from fedstar.sources.schemas import SCHEMAS
+from fedstar.sources.schemas import RAW_CELLS, SCHEMAS
 from fedstar.sources.scratch import discard_scratch
 from fedstar.streaming import registry, screening, totals
 from fedstar.streaming.feeds import catch_up
@@ -34,7 +37,7 @@ _FEEDS = {
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    steps = ingest_csv(spark, args.input, {args.table: args.csv}, args.run_id, multiline=not args.single_line)
+    steps = ingest_csv(spark, args.input, {args.table: args.csv}, args.run_id, loaded_at=args.at)
     refused = steps.where("status = 'error'").select("step_name", "error_message")
     if count := refused.count():
         refused.show(truncate=False)
@@ -47,6 +50,25 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     counts.orderBy("table_name").show(100, truncate=False)
 
 
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    run = Run(args.run_id, args.at or utc_now())
+    totals = apply_corrections(spark, args.input, args.warehouse, run, args.settings).view("fact_control_totals")
+    totals.where(f"load_ts = {literal(run.at)}").orderBy("table_name", "date_key").show(200, truncate=False)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for row in RawTable(spark, args.input, args.table).superseded().toLocalIterator():
+        print(f"{args.input}/{row.path}")
+
+
+def _trace(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(trace_rows(Identities(Extracts(spark, args.input), args.settings), args.tables), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(connect(spark, args.warehouse).sql(args.query), args)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(Warehouse.open(spark, args.warehouse).view(args.name), args)
 
@@ -98,10 +120,12 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
         options.set_defaults(action=action)
         return options
 
-    reading = argparse.ArgumentParser(add_help=False)
+    showing = argparse.ArgumentParser(add_help=False)
+    showing.add_argument("--save", help="write all rows to this new Parquet folder instead of printing")
+    showing.add_argument("--rows", type=int, default=50, help="number of rows to print")
+
+    reading = argparse.ArgumentParser(add_help=False, parents=[showing])
     reading.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    reading.add_argument("--save", help="write all rows to this new Parquet folder instead of printing")
-    reading.add_argument("--rows", type=int, default=50, help="number of rows to print")
 
     loading = argparse.ArgumentParser(add_help=False)
     loading.add_argument("--input", required=True, help="folder of the input tables")
@@ -109,18 +133,30 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
 
     logged = argparse.ArgumentParser(add_help=False)
     logged.add_argument("--run-id", default=uuid.uuid4().hex, help="name of the run (default: a random one)")
+    logged.add_argument("--at", type=datetime.fromisoformat, help="time of the run (default: now, in UTC)")
 
-    options = command("ingest", _ingest, "Load CSV files into an input table.", logged)
+    options = command("ingest", _ingest, "Load CSV files, with or without lineage, into an input table.", logged)
     options.add_argument("table", choices=SCHEMAS)
     options.add_argument("csv", help="a CSV file, or a folder of them")
     options.add_argument("--input", required=True, help="folder of the input tables")
-    options.add_argument("--single-line", action="store_true", help="no cell has a line break, so files may be split")
+
+    options = command("superseded", _superseded, "List the replaced copies of a raw table's files, for clearing.")
+    options.add_argument("table", choices=RAW_CELLS)
+    options.add_argument("--input", required=True, help="folder of the input tables")
 
     options = command("build", _build, "Build the warehouse, or refresh it if it exists.", loading, logged)
     options.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    options.add_argument("--at", type=datetime.fromisoformat, help="time of the run (default: now, in UTC)")
     options.add_argument("--before", type=datetime.fromisoformat, help="ignore what arrived from this time on")
 
+    options = command("correct", _correct, "Apply new deliveries to just the years they touch.", loading, logged)
+    options.add_argument("--warehouse", required=True, help="folder of the warehouse")
+
+    options = command("trace", _trace, "Say what becomes of every raw line.", loading, showing)
+    options.add_argument("--tables", nargs="+", choices=TRACED_TABLES, default=TRACED_TABLES)
+
+    options = command("sql", _sql, "Run a query over the warehouse's tables and views.", reading)
+    options.add_argument("query")
+
     options = command("report", _report, "Show a report or a stored table.", reading)
     options.add_argument("name", help=f"a table, or one of: {', '.join(REPORTS)}")
 

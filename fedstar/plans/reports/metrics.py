@@ -75,6 +75,14 @@ def named(*names: str) -> dict[str, str]:
     return {name: name for name in names}
 
 
+def fact_of(metrics: Sequence[str]) -> str:
+    """The one fact that some named metrics belong to."""
+    totals: dict[Total, str] = {}
+    for metric in metrics:
+        _formula(metric, totals)
+    return _one_fact(totals)
+
+
 def attributes_of(fact: str) -> dict[str, str | None]:
     """The attributes of a fact, each with the dimension table that supplies it, or None for the fact's own."""
     linked = {link.table for link in FACTS[fact].all_links}

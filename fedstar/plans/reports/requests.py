@@ -1,5 +1,6 @@
 """Analysts' saved requests for metrics, answered as one long table."""
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import batched
 
@@ -9,12 +10,21 @@ from pyspark.sql import functions as F
 from fedstar.concurrency import together
 from fedstar.functions.literals import literal, literal_rows, text_array
 from fedstar.operators.grouping import union_all
-from fedstar.plans.reports.metrics import YEAR, BadRequest, measure
+from fedstar.plans.reports.catalogue import ROLLUP_SEPARATORS, Total
+from fedstar.plans.reports.metrics import YEAR, BadRequest, attributes_of, fact_of, measure, named
 from fedstar.plans.star import Star
-from fedstar.sources.scratch import pin
-
-# What analysts call the attributes that have another name in the catalogue.
-ANALYST_NAMES = {
+from fedstar.sources.scratch import no_rows, pin
+
+_AS_IN_CATALOGUE = """
+    full_date ma_uin ma_acronym org_type has_business_plan home_country_name home_region_code home_region_name
+    project_name focus_area_name is_advocacy is_youth_related expense_category_name is_commodity
+    disaster_sub_category disaster_category displacement_context funding_name
+    service_type_name service_group is_srh is_sgbv method_name method_category
+    training_topic_name is_safeguarding gender service_mode conducted_by
+"""
+
+# The attributes that a request may name, and what the catalogue calls each.
+ANALYST_NAMES = named(*_AS_IN_CATALOGUE.split()) | {
     "reporting_year": YEAR,
     "affiliate_name": "display_name",
     "country_name": "country_name_display",
@@ -43,14 +53,11 @@ class _AnyText(frozenset):
 def answer_requests(star: Star, requests: DataFrame) -> DataFrame:
     """A row per request, group and metric, or one row with the `refusal` of a request that cannot be answered.
 
-    A request has a `request_id`, arrays of `metrics` and attributes to `group_by`, `filters` that each pair an
-    `attribute` with a `value` as text, and the asker's `role_name`, null for no restriction. Values for one attribute
-    are alternatives, and a null value asks for a null attribute. Null lists are empty and repeated names count once.
-    A grouped request that matches nothing has no rows. See `measure` for supplied totals and roles.
+    A request has a `request_id`, and the `metrics`, `group_by`, `filters` and `role_name` that `answer` takes.
 
     Each request becomes a plan of its own, so that its filters reach the scan. They are run a few dozen at a time.
     """
-    answers = [star.spark.createDataFrame([], _ANSWERS).limit(0)]
+    answers = [no_rows(star.spark, _ANSWERS)]
     for some in batched(requests.toLocalIterator(), _REQUESTS_PER_JOB):
         answers.append(pin(union_all(together(star.spark, *(partial(_answer, star, request) for request in some)))))
     return union_all(answers)
@@ -58,21 +65,43 @@ def answer_requests(star: Star, requests: DataFrame) -> DataFrame:
 
 def _answer(star: Star, request: Row) -> DataFrame:
     try:
-        rows = _measured(star, request)
+        rows = answer(star, request.metrics, request.group_by, request.filters, request.role_name)
     except BadRequest as reason:
         rows = literal_rows(star.spark, [(str(reason),)], refusal="STRING")
     return rows.selectExpr(f"bigint({literal(request.request_id)}) AS request_id", "*")
 
 
-def _measured(star: Star, request: Row) -> DataFrame:
-    metrics, asked = (list(dict.fromkeys(names or ())) for names in (request.metrics, request.group_by))
-    by, allowed = [ANALYST_NAMES.get(name, name) for name in asked], {}
-    for attribute, value in filter(None, request.filters or ()):
-        allowed.setdefault(ANALYST_NAMES.get(attribute, attribute), []).append(value)
+def answer(
+    star: Star,
+    metrics: Sequence[str] | None,
+    group_by: Sequence[str] | None = None,
+    filters: Sequence[tuple[str, str | None]] | None = None,
+    role_name: str | None = None,
+) -> DataFrame:
+    """One request's `metric_value` per `metric_name` and group that has rows. Raises `BadRequest` if it has no answer.
+
+    Attributes go by their `ANALYST_NAMES` and are compared, and listed in `group_values`, as text. Each filter pairs an
+    attribute with a value. Values for one attribute are alternatives, and a null value asks for a null attribute.
+    Supplied totals count only if the groups keep them apart from their details, whatever the filters say. A null role
+    is unrestricted, null lists are empty, and repeated names count once.
+    """
+    metrics, asked = (list(dict.fromkeys(names or ())) for names in (metrics, group_by))
+    fact, by, allowed = fact_of(metrics), list(map(_catalogue_name, asked)), {}
+    for attribute, value in filter(None, filters or ()):
+        allowed.setdefault(_catalogue_name(attribute), set()).add(value)
+    if "is_total_rollup" in attributes_of(fact) and ROLLUP_SEPARATORS.isdisjoint(by):
+        allowed["is_total_rollup"] = allowed.get("is_total_rollup", {"false"}) & {"false"}
     where = {attribute: _AnyText(values) for attribute, values in allowed.items()}
-    wide = measure(star, metrics, list(dict.fromkeys(by)), where, role=request.role_name).selectExpr(
+    counted = measure(star, named(*metrics) | {"counted_rows": Total(fact, "count(*)")}, by, where, role=role_name)
+    wide = counted.where("counted_rows > 0").selectExpr(
         f"{text_array(asked)} AS group_by",
         f"CAST(array({', '.join(f'string({name})' for name in by)}) AS ARRAY<STRING>) AS group_values",
         *(f"double({name}) AS {name}" for name in metrics),
     )
     return wide.unpivot(["group_by", "group_values"], metrics, "metric_name", "metric_value")
+
+
+def _catalogue_name(attribute: str | None) -> str:
+    if attribute not in ANALYST_NAMES:
+        raise BadRequest(f"Unknown attribute {attribute!r}. Choose from: {', '.join(sorted(ANALYST_NAMES))}.")
+    return ANALYST_NAMES[attribute]

@@ -23,7 +23,7 @@ def federation_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return federation.federation_scorecard(first_load(spark, data_dir))
 
 
-def ad_hoc_metrics(
+def custom_metrics(
     spark: SparkSession,
     data_dir: str,
     metrics: Sequence[str] = ("services_delivered",),
@@ -35,7 +35,12 @@ def ad_hoc_metrics(
     return measure(first_load(spark, data_dir), metrics, by, where, role=role)
 
 
+def ad_hoc_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that the folder's `metric_requests` ask for. A request that cannot be answered has none."""
+    return saved_metric_requests(spark, data_dir).where("refusal IS NULL").drop("group_by", "refusal")
+
+
 def saved_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to the folder's `metric_requests`, from facts that are loaded once for all of them."""
+    """The answer to each of the folder's `metric_requests`, or why it has none. Facts are loaded once for all."""
     warehouse = Warehouse(first_load(spark, data_dir).save(*FACTS, *ATTRIBUTES, "role_grants"))
     return answer_requests(warehouse, spark.read.parquet(f"{data_dir}/metric_requests.parquet"))

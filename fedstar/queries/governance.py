@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fedstar.plans import exceptions, runs, stewardship
+from fedstar.plans import exceptions, runs, stewardship, tracing
 from fedstar.plans.reports import assurance
 from fedstar.queries.loads import REPORT_TIME, after_two_runs, first_load, identities, two_runs
 from fedstar.sources.extracts import Extracts
@@ -46,7 +46,8 @@ def response_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries that no organisation covers, and protection totals that do not add up."""
-    return exceptions.health_exceptions(identities(spark, data_dir))
+    load = first_load(spark, data_dir)
+    return exceptions.health_exceptions(load, load.identities)
 
 
 def all_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +97,11 @@ def reconcile_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return assurance.reconcile_by_file(first_load(spark, data_dir))
 
 
+def trace_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line behind the facts: whether it reaches the reports, why not, and whether it repeats another."""
+    return tracing.trace_rows(identities(spark, data_dir))
+
+
 def data_freshness(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """When each extract and fact was last loaded, its size and its age."""
     return assurance.data_freshness(first_load(spark, data_dir), now)

@@ -2,7 +2,8 @@
 
 The statements favour being obviously right over being fast: they compare all pairs and number rows in one
 window. A file's `-- uses:` line names the other files that it selects from, and a use written as
-`earlier_<name>` is that file as the earlier of two runs saw it.
+`earlier_<name>` is that file as the earlier of two runs saw it, and `refreshed_<name>` as the later run sees it over
+the countries and organisations that both have stored.
 """
 
 import re
@@ -10,6 +11,7 @@ from functools import cache
 from pathlib import Path
 
 _EARLIER = "earlier_"
+_REFRESHED = "refreshed_"
 
 
 @cache
@@ -23,12 +25,16 @@ def _steps(name: str, steps: dict[str, str]) -> dict[str, str]:
     if name.startswith(_EARLIER):
         inner = statement(name.removeprefix(_EARLIER))
         return steps | {name: f"WITH {_texts()['inputs_of_earlier_run']}SELECT * FROM ({inner})\n"}
+    if name.startswith(_REFRESHED):
+        countries, organisations = statement("dim_country_incremental"), statement("stored_organisations")
+        inner = statement(name.removeprefix(_REFRESHED), dim_country=countries, dim_organisation=organisations)
+        return steps | {name: inner}
     for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)$", _texts()[name], re.MULTILINE))):
         steps = _steps(used, steps)
     return steps | {name: _texts()[name]}
 
 
-def statement(name: str) -> str:
-    """One self-contained statement for a query, with the files that it uses as common table expressions."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in _steps(name, {}).items())
+def statement(name: str, **given: str) -> str:
+    """One statement for a query, with the files that it uses as common table expressions unless these are `given`."""
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in _steps(name, given).items())
     return f"WITH {steps}\nSELECT * FROM {name}"

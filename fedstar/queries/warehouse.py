@@ -1,12 +1,15 @@
-"""Whole builds of the warehouse, reported as the row counts read back."""
+"""Whole builds of the warehouse, reported by what can be read back."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fedstar.functions.literals import literal_rows
-from fedstar.plans.load import MODEL_TABLES, load_mode
-from fedstar.plans.warehouse import Warehouse, build, build_from
+from fedstar.functions.literals import literal, literal_rows
+from fedstar.functions.measures import money_sum
+from fedstar.plans.load import MODEL_TABLES, Load, load_mode
+from fedstar.plans.reports.index import KPI_FIGURES
+from fedstar.plans.warehouse import Warehouse, build, build_from, connect
 from fedstar.queries.loads import LATEST_RUN, two_runs
-from fedstar.sources.scratch import new_folder
+from fedstar.sources.scratch import new_folder, write_parquet
+from fedstar.sources.store import TableStore
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +26,23 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(first.row_counts().withColumnRenamed("row_count", "rows_after_run1"), "table_name")
         .join(second.row_counts().withColumnRenamed("row_count", "rows_after_run2"), "table_name")
     )
+
+
+def reopen_published_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an analyst's own session finds in each KPI view, per year, after the first build and after a refresh."""
+    answers: list[str] = []
+
+    def build_and_ask(load: Load) -> TableStore:
+        store = build_from(load).store
+        answers.append(new_folder(spark))
+        totals = (
+            f"""SELECT {len(answers)} AS run, {literal(view)} AS view_name, calendar_year, count(*) AS row_count,
+                       {money_sum(f"coalesce(CAST({figure} AS DECIMAL(38, 2)), 0)")} AS measure_total
+                FROM {view} GROUP BY calendar_year"""
+            for view, figure in KPI_FIGURES.items()
+        )
+        write_parquet(connect(spark, store.root).sql(" UNION ALL ".join(totals)), answers[-1])
+        return store
+
+    two_runs(spark, data_dir, build_and_ask)
+    return spark.read.parquet(*answers)

@@ -52,10 +52,10 @@ def frame(spark, **columns: list) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
-def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+def run_sql(sql: str, folder: str, *more_tables: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over an input folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
+        for table in [*SCHEMAS, *more_tables]:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         result = database.sql(sql)
         return result.columns, result.fetchall()
@@ -64,7 +64,13 @@ def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 def bag(rows) -> Counter:
     """Rows as a multiset, with doubles cut to eleven significant digits."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    return Counter(tuple(float(f"{v:.11g}") if isinstance(v, float) else v for v in row) for row in rows)
+    return Counter(tuple(map(_comparable, row)) for row in rows)
+
+
+def _comparable(value):
+    if isinstance(value, list):
+        return tuple(value)
+    return float(f"{value:.11g}") if isinstance(value, float) else value
 
 
 def by_key(rows: DataFrame, key: str, *columns: str) -> dict:

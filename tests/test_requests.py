@@ -3,10 +3,10 @@ import pytest
 from fedstar import cli
 from fedstar.plans.reports.catalogue import ATTRIBUTES
 from fedstar.plans.reports.requests import ANALYST_NAMES, answer_requests
-from fedstar.queries.federation import saved_metric_requests
+from fedstar.queries.federation import ad_hoc_metrics
 from fedstar.queries.loads import first_load
 from fedstar.queries.sql import statement
-from tests.support import run_sql
+from tests.support import bag, run_sql
 
 REQUEST = (
     "request_id bigint, metrics array<string>, group_by array<string>,"
@@ -19,7 +19,11 @@ TOTAL, DETAIL = ("service_type_name", "All visits"), ("service_type_name", "Birt
 ANSWERED = {
     "null lists": (([SERVICES], None, None, None), {(SERVICES,): 39}),
     "a total beside a detail": (([SERVICES], [], [TOTAL, DETAIL], None), {(SERVICES,): 34}),
-    "a total alone, named twice": (([SERVICES] * 2, [], [TOTAL, None, TOTAL], None), {(SERVICES,): 30}),
+    "a total that no group keeps apart": (([SERVICES], [], [TOTAL, ("is_rollup_total", "true")], None), {}),
+    "a total by name, asked twice": (
+        ([SERVICES] * 2, [TOTAL[0]], [TOTAL, None, TOTAL], None),
+        {(SERVICES, "All visits"): 30},
+    ),
     "a null value": (([SERVICES], ["is_rollup_total"], [("is_rollup_total", None)], None), {(SERVICES, None): 1000}),
     "junk among the years": (
         ([BUDGET], ["full_date", "full_date"], [("reporting_year", "2024"), ("reporting_year", "FY'24")], None),
@@ -27,13 +31,14 @@ ANSWERED = {
     ),
     "junk for a flag": (([BUDGET], ["reporting_year"], [("is_advocacy", "maybe")], None), {}),
     "a regional role": (([BUDGET], [], [], "North desk"), {(BUDGET,): 122}),
-    "a role without a grant": (([BUDGET], [], [], "Visitor"), {(BUDGET,): None}),
+    "a role without a grant": (([BUDGET], [], [], "Visitor"), {}),
 }
 REFUSED = {
     "no metric": ((None, [], [], None), "exactly one fact"),
     "two facts": (([BUDGET, SERVICES], [], [], None), "exactly one fact"),
     "a null metric": (([BUDGET, None], [], [], None), "Unknown metric None"),
     "the region of a fact without a country": (([BUDGET], ["region_name"], [], None), "has no attribute"),
+    "a name that only the catalogue has": (([BUDGET], ["calendar_year"], [], None), "Unknown attribute"),
     "an unrelated filter": (([SERVICES], [], [("gender", "Female")], None), "has no attribute 'gender'"),
 }
 
@@ -72,11 +77,22 @@ def test_every_name_of_the_analysts_is_in_the_catalogue():
     assert set(ANALYST_NAMES.values()) <= {"calendar_year"}.union(*ATTRIBUTES.values())
 
 
-def test_the_generated_requests_add_up_to_the_scorecard(spark, tables):
+@pytest.fixture(scope="module")
+def generated_answers(spark, tables):
+    return ad_hoc_metrics(spark, str(tables / "sf0.001"))
+
+
+def test_the_generated_requests_get_the_answers_that_plain_sql_gives(tables, generated_answers):
+    columns, expected = run_sql(statement("requested_figures"), str(tables / "sf0.001"), "metric_requests")
+    assert generated_answers.columns == columns and expected
+    assert bag(generated_answers) == bag(expected)
+
+
+def test_the_generated_requests_add_up_to_the_scorecard(spark, tables, generated_answers):
     folder = str(tables / "sf0.001")
     requests = spark.read.parquet(f"{folder}/metric_requests.parquet")
     unrestricted = requests.where("role_name IS NULL AND coalesce(size(filters), 0) = 0").select("request_id")
-    answered = saved_metric_requests(spark, folder).join(unrestricted, "request_id")
+    answered = generated_answers.join(unrestricted, "request_id")
     totals = dict(answered.groupBy("metric_name").sum("metric_value").collect())
     _, scorecard = run_sql(f"SELECT metric, sum(value) FROM ({statement('federation_scorecard')}) GROUP BY 1", folder)
     for name in ("total_income", SERVICES, "total_clients_reached", "people_targeted"):

@@ -1,23 +1,25 @@
 """The stored warehouse across a first run, a run that stops, its restart and a repeat."""
 
 import json
+import re
 from collections import Counter
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from fedstar import Extracts, Run, Settings, Warehouse, build, cli, measure
+from fedstar import Extracts, Run, Settings, Warehouse, build, cli, connect, measure
 from fedstar.concurrency import together
 from fedstar.operators.grouping import union_all
 from fedstar.plans import exceptions, stewardship
 from fedstar.plans.dimensions import dimension_of
 from fedstar.plans.facts import FACTS
-from fedstar.plans.load import MODEL_TABLES, LoadMode, load_mode
+from fedstar.plans.load import MODEL_TABLES, LoadMode, frequent_members, load_mode
 from fedstar.plans.reports import finance, health
 from fedstar.plans.reports.index import REPORTS, VIEWS
 from fedstar.plans.reports.metrics import attributes_of, metrics_of
-from fedstar.queries.loads import EARLIER_RUN, LATEST_RUN, REPORT_TIME, two_runs
+from fedstar.queries.loads import EARLIER_RUN, LATEST_RUN, REPORT_TIME, first_load, two_runs
 from fedstar.sources import scratch, store
 from tests.small_federation import LISTS, MEMBERSHIP, rows_of
 from tests.support import EARLY, LATE, bag, by_key, plan_of, write_inputs
@@ -84,18 +86,39 @@ def test_every_attempt_stays_in_the_step_log(runs):
     assert [row.attempt for row in attempts.where("is_most_recent_run").collect()] == [3]
 
 
-def test_a_build_screens_the_responses_once(spark, small_dir, tmp_path, monkeypatch):
-    """Their other five readers take a few columns each: two sightings, two dimensions and the profile."""
+def test_a_build_reads_each_extract_once_for_its_facts_and_counts(spark, small_dir, tmp_path, monkeypatch):
+    """Further readers take a few columns each: sightings of places and acronyms, and the responses' two dimensions."""
     readers = []
 
     def write_parquet(rows, *where, write=scratch.write_parquet):
-        readers.extend(path for path in rows.inputFiles() if path.endswith("raw_humanitarian_er.parquet"))
+        readers.extend(Path(path).stem for path in rows.inputFiles() if Path(path).stem.startswith("raw_"))
         write(rows, *where)
 
     monkeypatch.setattr(scratch, "write_parquet", write_parquet)
     monkeypatch.setattr(store, "write_parquet", write_parquet)
     build(spark, small_dir, str(tmp_path), LATEST_RUN)
-    assert len(readers) == 6
+    assert Counter(readers) == {
+        "raw_budget_focus_area": 1,
+        "raw_budget_expense": 1,
+        "raw_total_income": 1,
+        "raw_dhis_values": 2,
+        "raw_humanitarian_training": 3,
+        "raw_membership_details": 3,
+        "raw_humanitarian_er": 5,
+    }
+
+
+def test_a_later_session_sees_the_last_complete_run_and_writes_nothing(spark, runs, tmp_path, capsys):
+    folder = runs.repeated.store.root
+    before = set(Path(folder).rglob("*"))
+    session = connect(spark, folder)
+    assert session is not spark and {*VIEWS, *MODEL_TABLES} <= {view.name for view in session.catalog.listTables()}
+    assert bag(session.table("budget_variance")) == bag(runs.second.view("budget_variance"))
+    args = cli.parse(["sql", "SELECT max(ma_uin) FROM dim_organisation WHERE ma_key > 0", "--warehouse", folder])
+    args.action(spark, args)
+    assert "MA-0011" in capsys.readouterr().out and set(Path(folder).rglob("*")) == before
+    with pytest.raises(FileNotFoundError, match="No complete run"):
+        connect(spark, str(tmp_path))
 
 
 def test_stored_identities_never_change(runs):
@@ -242,18 +265,49 @@ def test_one_pass_finds_the_hot_keys_of_all_a_facts_links(small_load, configured
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(frame_type, "first", lambda rows: passes.append(plan_of(rows)) or rows.head())
     assert plan_of(small_load.fact_rows("fact_budget_expense", attributes)).count("SortMergeJoin") >= 3
-    assert ["approx_top_k" in plan for plan in passes] == [True]
+    # The other two passes are over the file names and their codes.
+    assert sorted(plan.count("partial_approx_top_k") for plan in passes) == [1, 1, 3]
+
+
+def test_budget_lines_are_summed_without_being_sorted(small_load):
+    plans = "".join(plan_of(small_load.table(name)) for name in ("fact_budget_focus_area", "fact_budget_expense"))
+    assert "HashAggregate" in plans and "Sort" not in plans
+
+
+def test_reconciling_scans_each_extract_once(spark, small_dir, monkeypatch, configured):
+    configured({"spark.sql.maxMetadataStringLength": "2000"})
+    load, plans = first_load(spark, small_dir), []
+    load.screened_responses()
+
+    def write_parquet(rows, *where, write=scratch.write_parquet):
+        plans.append(plan_of(rows))
+        write(rows, *where)
+
+    monkeypatch.setattr(scratch, "write_parquet", write_parquet)
+    plans.append(plan_of(REPORTS["reconcile_by_file"](load)))
+    extracts = {fact.sheet for fact in FACTS.values()}
+    assert Counter(re.findall(r"(raw_\w+)\.parquet", "".join(plans))) == Counter(sheet.table for sheet in extracts)
+
+
+def test_a_report_by_project_counts_no_keys_even_without_broadcasts(built_at_once, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(measure(built_at_once, ["total_budget"], ["project_name", "ma_uin"], {"is_youth_related": True}))
+    assert "SortMergeJoin" in plan and "Subquery" not in plan
 
 
-def test_a_stored_view_spreads_a_hot_country_over_tasks(spark, built_at_once, tmp_path, configured):
+@pytest.mark.parametrize("is_counted", [False, True])
+def test_a_stored_view_spreads_a_hot_country_over_tasks(spark, built_at_once, tmp_path, configured, is_counted):
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     one = built_at_once.table("fact_response").where("response_key = 2").drop("response_key")
     tables = {name: built_at_once.table(name) for name in ("dim_country", "dim_disaster")}
     tables["fact_response"] = one.selectExpr("*", "explode(sequence(1, 8000)) AS response_key")
+    if is_counted:
+        tables["frequent_members"] = frequent_members({"fact_response": tables["fact_response"]})
     empty = store.TableStore(spark, str(tmp_path))
     durations = Warehouse(empty.commit(*(empty.replace(*table) for table in tables.items()))).view("response_duration")
     tasks = Counter(row.task for row in durations.selectExpr("*", "spark_partition_id() AS task").collect())
     assert tasks.total() == 8000 and max(tasks.values()) < 8000 / 3
+    assert ("Subquery" not in plan_of(durations)) == is_counted
 
 
 def test_the_command_line_measures_and_reports(spark, built_at_once, tmp_path, capsys):
