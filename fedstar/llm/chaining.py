@@ -6,7 +6,7 @@ Chaining follows Abouelhoda and Ohlebusch (2005), and alignment the furthest-rea
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import count, islice, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,9 @@ from fedstar.llm.texts import gram_hashes, offsets_of
 _GAP_COST = 0.05
 # An end is extended until this many edits in a row have not paid for themselves.
 _PATIENCE = 5
+# An alignment is completed with up to this many times the edits of the shortest passage, as it may come out longer.
+_SPARE_EDITS = 1.3
+_NOWHERE = -(1 << 29)
 
 
 class Match(NamedTuple):
@@ -37,53 +40,31 @@ class Alignment(NamedTuple):
     edits: int
 
 
-def diagonal_runs(seeds: Sequence[tuple[int, int]], reach: int) -> list[Match]:
-    """Merge seed matches (start, source start) that follow each other within `reach` words at the same shift.
+def may_hold_passage(words: np.ndarray, source: np.ndarray, min_words: int, max_edit_share: float) -> bool:
+    """Whether some run of at least `min_words` has few enough words that the source has nowhere. Each takes an edit."""
+    is_known = np.fromiter(map(set(source.tolist()).__contains__, words.tolist()), bool, len(words))
+    credit = max_edit_share * np.arange(len(words) + 1) - offsets_of(~is_known)
+    return bool((credit[min_words:] + 1e-6 >= np.minimum.accumulate(credit[:-min_words])).any())
 
-    A run ends one word into its last seed, so that runs on either side of an edit never overlap.
-    """
-    runs = []
-    for start, source_start in sorted(seeds, key=lambda seed: (seed[1] - seed[0], seed[0])):
-        last = runs[-1] if runs else None
-        if last and source_start - start == last.source_start - last.start and start < last.start + last.length + reach:
-            runs[-1] = Match(last.start, last.source_start, start - last.start + 1)
-        else:
-            runs.append(Match(start, source_start, 1))
-    return sorted(runs)
-
-
-def hopeful_seeds(
-    at: np.ndarray, is_open: np.ndarray, is_foreign: np.ndarray, size: int, min_words: int, max_edit_share: float
-) -> np.ndarray:
-    """Of the places where a text shares a seed with a source, those that could lie in a passage with an open one.
 
-    Every seed in between was broken by an edit, and one edit breaks at most `size` seeds. Each foreign word, which
-    the source has nowhere, takes an edit as well.
-    """
-    fewest_edits = np.maximum(np.ceil((np.diff(at) - 1) / size), np.diff(offsets_of(is_foreign)[at]))
-    credit = max_edit_share * at - offsets_of(fewest_edits)
-    best_later = np.maximum.accumulate(credit[::-1])[::-1]
-    ends = np.searchsorted(-best_later, max_edit_share * size - credit + 1e-6, "right")
-    opened = offsets_of(is_open)
-    may_start = (at[ends - 1] + size - at >= min_words) & (opened[ends] > opened[:-1])
-    return at[np.maximum.accumulate(ends * may_start) > np.arange(len(at))]
-
-
-def equal_runs(words: np.ndarray, source: np.ndarray, seeds: np.ndarray, size: int) -> list[Match]:
-    """The `diagonal_runs` of all matches in the source, for the `seeds` of `size` words at these places of a text.
+def equal_runs(words: np.ndarray, source: np.ndarray, size: int) -> list[Match]:
+    """The longest runs of seeds of `size` words that are equal in a text and a source.
 
+    A run ends one word into its last seed, so that runs on either side of an edit never overlap.
     Only seeds that follow different words are paired, as the others continue a run. So a stutter is not squared.
     """
     own, other = gram_hashes(words, size), gram_hashes(source, size)
     places, runs = defaultdict(lambda: defaultdict(list)), []
-    for to in np.flatnonzero(np.isin(other, own[seeds])).tolist():
-        places[other[to]][source[to - 1] if to else None].append(to)
-    for at in seeds.tolist():
-        for before, starts in places[own[at]].items():
-            if not at or before != words[at - 1]:
-                for to in starts:
-                    room = min(len(own) - at, len(other) - to)
-                    runs.append(Match(at, to, int((own[at : at + room] != other[to : to + room]).argmax()) or room))
+    own_seeds, source_seeds = own.tolist(), other.tolist()
+    shared = set(own_seeds).intersection(source_seeds)
+    for to, (seed, before) in enumerate(zip(source_seeds, [-1, *source.tolist()], strict=False)):
+        if seed in shared:
+            places[seed][before].append(to)
+    for at, (seed, own_before) in enumerate(zip(own_seeds, [-2, *words.tolist()], strict=False)):
+        for before, starts in places[seed].items() if seed in shared else ():
+            for to in starts if before != own_before else ():
+                room = min(len(own) - at, len(other) - to)
+                runs.append(Match(at, to, int((own[at : at + room] != other[to : to + room]).argmax()) or room))
     return sorted(runs)
 
 
@@ -93,6 +74,9 @@ def chains(matches: Sequence[Match], seed_words: int, max_gap: int) -> Iterator[
     A sweep over the text releases each match once it has ended. A Fenwick tree over the ends in the source then
     gives the best one to continue from in logarithmic time, as a linear gap cost splits into a part for each match.
     """
+    if len(matches) == 1:
+        yield list(matches)
+        return
     source_ends = sorted({match.source_start + match.length for match in matches})
     tree = [(0.0, -1)] * (len(source_ends) + 1)
     waiting = sorted(range(len(matches)), key=lambda n: -matches[n].start - matches[n].length)
@@ -128,24 +112,6 @@ def _gap(before: Match, after: Match) -> int:
     return max(after.start - before.start, after.source_start - before.source_start) - before.length
 
 
-def _wavefronts(a: list[int], b: list[int]) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2 and more edits: how far into `a` an alignment gets at each shift between the two."""
-    front = {0: 0}
-    while True:
-        for shift, at in front.items():
-            end = min(len(a), len(b) - shift)
-            while at < end and a[at] == b[at + shift]:
-                at += 1
-            front[shift] = at
-        yield front
-        grown = dict(front)
-        for shift, at in front.items():
-            for new_shift, new_at in ((shift, at + 1), (shift - 1, at + 1), (shift + 1, at)):
-                if grown.get(new_shift, -1) < new_at <= min(len(a), len(b) - new_shift):
-                    grown[new_shift] = new_at
-        front = grown
-
-
 def edit_distance(a: list[int], b: list[int]) -> int:
     """The fewest insertions, deletions and replacements that turn one list into the other.
 
@@ -163,55 +129,108 @@ def edit_distance(a: list[int], b: list[int]) -> int:
     return len(b) + ups.bit_count() - downs.bit_count()
 
 
-def _extend(a: list[int], b: list[int], edit_cost: float) -> tuple[int, int, int]:
-    """The lengths of the best-matching beginnings of two lists, and the edits between them."""
-    best_score, best = -1.0, (0, 0, 0)
-    for edits, front in enumerate(_wavefronts(a, b)):
-        for shift, at in front.items():
-            if (score := min(at, at + shift) - edit_cost * edits) > best_score:
-                best_score, best = score, (at, at + shift, edits)
-        if edits >= best[2] + _PATIENCE:
-            return best
+def _extensions(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int]]:
+    """For 0, 1, 2 and more edits: how far two lists align and end in equal words, and the edits that takes."""
+    best, front, size, other_size = (0, 0, 0), [0], len(a), len(b)
+    for edits in count():
+        # The front holds how far into `a` an alignment gets at each shift between the two.
+        for n, at in enumerate(front):
+            shift = n - edits
+            end = size if size + shift < other_size else other_size - shift
+            if at > end:
+                front[n] = end if end >= 0 <= end + shift else _NOWHERE
+            elif 0 <= at < end and a[at] == b[at + shift]:
+                while at < end and a[at] == b[at + shift]:
+                    at += 1
+                front[n] = at
+                if at > best[0]:
+                    best = at, at + shift, edits
+        yield best
+        wide = [_NOWHERE, _NOWHERE, *front, _NOWHERE, _NOWHERE]
+        front = [max(lower, same + 1, upper + 1) for lower, same, upper in zip(wide, wide[1:], wide[2:], strict=False)]
+
+
+def _outwards(words: np.ndarray, source: np.ndarray, core: Alignment, reach: int) -> list[Iterator[tuple]]:
+    """The `_extensions` before and after an alignment."""
+    before = words[: core.start][::-1], source[: core.source_start][::-1]
+    after = words[core.end :], source[core.source_end :]
+    return [_extensions(a[:reach].tolist(), b[: 2 * reach].tolist()) for a, b in (before, after)]
+
+
+def _grown(core: Alignment, left: tuple[int, int, int], right: tuple[int, int, int]) -> Alignment:
+    own, other = (core.start - left[0], core.end + right[0]), (core.source_start - left[1], core.source_end + right[1])
+    return Alignment(*own, *other, core.edits + left[2] + right[2])
+
+
+def extended(words: np.ndarray, source: np.ndarray, core: Alignment, reach: int, max_edit_share: float) -> Alignment:
+    """An alignment with each end moved outwards as far as the equal words there pay for the edits among them."""
+
+    def paying(extensions: Iterator[tuple]) -> tuple[int, int, int]:
+        best = next(extensions)
+        for edits, one in enumerate(extensions, 1):
+            if max_edit_share * (one[0] - best[0]) >= one[2] - best[2]:
+                best = one
+            if edits >= best[2] + _PATIENCE:
+                return best
+
+    return _grown(core, *map(paying, _outwards(words, source, core, reach)))
+
+
+def completed(
+    words: np.ndarray, source: np.ndarray, core: Alignment, min_words: int, max_edit_share: float
+) -> Alignment | None:
+    """A short alignment grown to `min_words` with the fewest edits, whether or not they pay; None if too many.
+
+    The firm part of an alignment reaches as far as its equal words outnumber its edits. A copy with edits there may
+    have frayed ends as well, with up to twice as many. So no chance word makes a passage of a shorter exact quotation.
+    """
+    own = words[max(core.end - min_words, 0) : core.start + min_words]
+    nearby = source[max(core.source_start - min_words, 0) : core.source_end + min_words]
+    if not may_hold_passage(own, nearby, min_words, _SPARE_EDITS * max_edit_share):
+        return None
+    most = int(_SPARE_EDITS * min_words * max_edit_share) + 1
+    sides = [sorted(set(islice(side, most))) for side in _outwards(words, source, core, 2 * min_words)]
+    firm_edits = sum(max(side, key=lambda one: min(one[:2]) - 2 * one[2])[2] for side in sides)
+    options = []
+    for ends in product(*sides) if firm_edits else ():
+        one = _grown(core, *ends)
+        lacking = max(min_words - (one.end - one.start), 0)
+        if one.edits + lacking <= min(max_edit_share * (one.end - one.start + lacking), 3 * firm_edits):
+            options.append((lacking, one.edits, one))
+    if not options:
+        return None
+    lacking, _, one = min(options)
+    after = min(max(lacking - one.start, lacking // 2), len(words) - one.end)
+    ends = (lacking - after, one.source_start), (after, len(source) - one.source_end)
+    return _grown(one, *((added, min(added, room), added) for added, room in ends))
+
+
+def gap_edits(words: np.ndarray, source: np.ndarray, chain: Sequence[Match]) -> list[int]:
+    """The edits between each two matches of a chain."""
+    return [
+        edit_distance(words[at + n : after.start].tolist(), source[to + n : after.source_start].tolist())
+        for (at, to, n), after in pairwise(chain)
+    ]
 
 
-def align(words: np.ndarray, source: np.ndarray, chain: Sequence[Match], max_edit_share: float) -> Iterator[Alignment]:
-    """Fill the gaps of a chain and extend its ends. One with too many edits is split at its worst gap."""
-    inside = [int((words[at : at + n] != source[to : to + n]).sum()) for at, to, n in chain]
-    a, b = words.tolist(), source.tolist()
-    gaps = [
-        edit_distance(a[at + n : after.start], b[to + n : after.source_start]) for (at, to, n), after in pairwise(chain)
-    ]
-    parts = [(0, len(chain))]
-    while parts:
-        first, end = parts.pop()
-        (at, to, _), last = chain[first], chain[end - 1]
-        stop, source_stop = last.start + last.length, last.source_start + last.length
-        left, source_left, left_edits = _extend(a[:at][::-1], b[:to][::-1], 1 / max_edit_share)
-        right, source_right, right_edits = _extend(a[stop:], b[source_stop:], 1 / max_edit_share)
-        edits = left_edits + sum(inside[first:end]) + sum(gaps[first : end - 1]) + right_edits
-        found = Alignment(at - left, stop + right, to - source_left, source_stop + source_right, edits)
-        if edits <= max_edit_share * (found.end - found.start):
-            yield found
-        elif end - first > 1:
-            worst = max(range(first, end - 1), key=gaps.__getitem__) + 1
-            parts += [(first, worst), (worst, end)]
+def most_gap_edits(chain: Sequence[Match], size: int) -> list[int]:
+    """A bound on `gap_edits` that needs no texts: every word outside the seeds is taken for an edit."""
+    steps = ((after.start - at - n, after.source_start - to - n) for (at, to, n), after in pairwise(chain))
+    return [max(step) - min(*step, size - 1) for step in steps]
 
 
 def longest_alignments(
-    words: np.ndarray, source: np.ndarray, chain: Sequence[Match], size: int, max_edit_share: float
+    chain: Sequence[Match], gaps: list[int], size: int, max_edit_share: float
 ) -> Iterator[Alignment]:
-    """Each stretch of a chain of `equal_runs` that has few enough edits and lies in no longer one that has."""
-    gaps = [
-        edit_distance(words[at + n : after.start].tolist(), source[to + n : after.source_start].tolist())
-        for (at, to, n), after in pairwise(chain)
-    ]
-    starts, source_starts, lengths = np.array(chain).T
-    edits, ends, reached = offsets_of(gaps), starts + lengths + size - 1, 0
+    """Each stretch of a chain of `equal_runs` that has few enough edits in its `gaps` and lies in no longer one."""
+    edits, ends, reached = offsets_of(gaps), np.array([at + n + size - 1 for at, _, n in chain]), 0
     for first, (at, to, _) in enumerate(chain):
         last = first + np.flatnonzero(edits[first:] - edits[first] <= max_edit_share * (ends[first:] - at))[-1]
         if ends[last] > reached:
-            reached, shift = int(ends[last]), int(source_starts[last] - starts[last])
+            reached, shift = int(ends[last]), chain[last].source_start - chain[last].start
             yield Alignment(at, reached, to, reached + shift, int(edits[last] - edits[first]))
+        if last == len(gaps):
+            return
 
 
 def fewest_covering(found: Iterable[Alignment]) -> list[Alignment]:

@@ -1,6 +1,8 @@
 """Reading a corpus, and bringing small findings back to its documents without shuffling all the texts."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,26 @@ _FILTER_WORDS = 1 << 20
 _QUANTILE_ACCURACY = 10_000
 _SMALLEST_TASK_BYTES = 1 << 20
 _LARGEST_TASK_BYTES = 128 << 20
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(3 << 19),
+}
+
+
+@contextmanager
+def frugal_jobs(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Arrow batches are small and Spark frees each job's shuffle files as soon as it ends.
+
+    Settings that the session has chosen are left alone, and the others are unset again afterwards.
+    """
+    borrowed = [name for name in _FRUGAL_SETTINGS if spark.conf.get(name, None) is None]
+    for name in borrowed:
+        spark.conf.set(name, _FRUGAL_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in borrowed:
+            spark.conf.unset(name)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,54 +1,45 @@
 """Passages that repeat across documents, exactly or with edits, by seeding, chaining and aligning.
 
-1. Seeds are the winnowed word k-mers of each text (Schleimer, Wilkerson and Aiken, 2003).
-2. Each occurrence of a seed is matched with its first occurrence in the corpus only, so a passage in a million
-   documents makes a million matches and not their square.
-3. The matches between a document and each of its sources are chained, and the chains are aligned word by word
-   on excerpts of the two texts.
-4. The first holder of a seed may have only a fragment of what later ones share. So wherever an unbroken row of
-   shared seeds reaches beyond the passages found, its runs of full passage length are compared with those of all
-   holders of these seeds. No word of an exact repeat can escape that check.
-5. Edits can break every winnowed seed, and the source of an edited passage need not be a first holder. So what is
-   still uncovered is searched with all k-mers that are too short for the allowed edits to break, and aligned with
-   every earlier text that has two of them a passage's length apart (see `seed_pairs`).
+1. Every run of words that is too short for the allowed edits to break is a seed. `seed_links` joins a rare seed with
+   all its earlier occurrences, and a common one with its first.
+2. The first holder of a common seed may have only a fragment of what later ones share. So common seeds are combined
+   into longer ones, which are joined in the same way: unbroken rows of a whole passage's length, which no exact repeat
+   can escape, and pairs that lie most of that length apart (Sahlin, 2021), which survive edits between them.
+3. A text meets a source only if enough seeds could be theirs. Their links are then chained. The fewest chains that
+   are sure to hold its passages are kept, and any other only if it comes near a shared word that those leave out.
+4. The chains are aligned word by word and extended at both ends, on excerpts of the two texts.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fedstar.llm.arrays import let, record, without_positions
-from fedstar.llm.chaining import (
-    Alignment,
-    Match,
-    align,
-    chains,
-    diagonal_runs,
-    equal_runs,
-    fewest_covering,
-    hopeful_seeds,
-    longest_alignments,
-)
-from fedstar.llm.corpus import ROW_KEY, ROW_KEY_TYPE, annotate, may_match, texts_of, with_text
-from fedstar.llm.seed_pairs import held_pairs, open_pairs, shared_seeds
-from fedstar.llm.texts import cut, gram_hashes, offsets_of, owners, per_text, split_words, struct_array
+from fedstar.llm import chaining
+from fedstar.llm.arrays import without_positions
+from fedstar.llm.chaining import Alignment, Match, fewest_covering, longest_alignments
+from fedstar.llm.corpus import ROW_KEY, annotate, frugal_jobs, may_match, with_text
+from fedstar.llm.seed_links import linked_runs, united_runs
+from fedstar.llm.texts import cut, flat, gram_hashes, mix, offsets_of, over_runs, per_text, ranges, slices
 from fedstar.operators.grouping import summarise
-from fedstar.operators.joins import balanced_join, shuffle_partitions, tiled_join
+from fedstar.operators.joins import balanced_join, shuffle_partitions
 from fedstar.sources.scratch import Pin, pin, temporary_pins
 
 # Words are aligned as 32-bit hashes.
 _WORD = np.dtype("<u4")
-_BATCH_PASSAGES = 4096
+_BYTES_PER_WORD = 6
+_ROWS_PER_BATCH = 4096
+# Two pairs of seeds mostly count as the same if their distances differ by well under this many words.
+_DISTANCE_STEP = 8
 
 
 @dataclass(frozen=True)
@@ -58,54 +49,52 @@ class PassageRules:
     Attributes:
         min_words: The shortest passage. Words are runs between ASCII white space and must match exactly.
         max_edit_share: The most edits per word of a passage.
-        seed_words: The length of a winnowed seed.
-        window: One of every so many consecutive k-mers is a seed, so 20 equal words share one by default.
         max_gap: The most words between two matches of one chain.
     """
 
     min_words: int = 50
     max_edit_share: float = 0.2
-    seed_words: int = 8
-    window: int = 13
     max_gap: int = 48
 
     def __post_init__(self):
-        if self.min_words < self.seed_words + self.window - 1:
-            raise ValueError("The shortest passage must hold a whole window of seeds.")
+        if not 1 < self.seed_words <= self.min_words < 2**15:
+            raise ValueError("The shortest passage must keep two words in a row, and have fewer than 32,768.")
 
     @property
-    def intact_words(self) -> int:
+    def seed_words(self) -> int:
         """However its edits fall, a passage keeps this many words in a row."""
         edits = self.min_words * self.max_edit_share
-        return max(math.ceil((self.min_words - edits) / (edits + 1)), 1)
+        return math.ceil((self.min_words - edits) / (edits + 1))
 
     @property
-    def slack(self) -> int:
-        """A k-mer that is the smallest of some window is a seed there, or at most this many words earlier."""
-        return self.window // 2
+    def whole_seeds(self) -> int:
+        """The seeds of the shortest passage."""
+        return self.min_words - self.seed_words + 1
 
     @property
-    def reach(self) -> int:
-        """The last seed of an exact repeat lies at least this many words after the repeat's start."""
-        return self.min_words - (self.seed_words + self.window - 1) - self.slack
+    def fewest_seeds(self) -> int:
+        """And how many of them it keeps at least."""
+        return math.ceil(self.whole_seeds - self.seed_words * self.min_words * self.max_edit_share - 1e-6)
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """A row for each passage that a document with a smaller id has as well.
 
-    It gives `doc_id`, `start_word` and `end_word` (from 0, end exclusive), the same three for the `source_`,
-    and the `edits` between the two. Passages may overlap, but none lies inside another. They cover every word of
-    every exact repeat of `min_words`. One with edits is measured from its first to its last `intact_words` equal
-    words in a row, and is found whichever earlier document has it.
+    It gives `doc_id`, `start_word` and `end_word` (from 0, end exclusive), the same three for the `source_`, and the
+    `edits` between the two. Passages may overlap, but none lies inside another; of sources that tie, the smallest id
+    is named. They cover every word of every exact repeat of `min_words`. An edited passage is sought in every earlier
+    document with which it shares two rare seeds or a rare pair, and in the first holder of each common pair. It
+    may begin or end in unequal words, but only if it has edits further in.
 
-    Null and short texts have no passages, and repeats within one document do not count. Rows without an id are
-    left out, as nothing could name them. Repeated rows count once. Texts are searched whole.
+    Null and short texts have no passages, nor has an empty table, and repeats within one document do not count. Rows
+    without an id are left out, as nothing could name them. Repeated rows count once. Texts are searched whole, and
+    other columns are ignored.
     """
     return _passages(docs, rules).selectExpr(
-        "row_key.doc_id",
+        "doc_id",
         "start AS start_word",
         "end AS end_word",
-        "source.doc_id AS source_doc_id",
+        "source_id AS source_doc_id",
         "source_start AS source_start_word",
         "source_end AS source_end_word",
         "edits",
@@ -113,8 +102,12 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 
 
 def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """Every row with all its columns, and its text without its `repeated_passages`. The first occurrence stays."""
-    cuts = pin(summarise(_passages(docs, rules), ["row_key"], cuts="collect_list(struct(start, end))"))
+    """Every row with all its columns, and its text without its `repeated_passages`. The first occurrence stays.
+
+    A column `n_chars` is set to the new length.
+    """
+    keyed = _passages(docs, rules).selectExpr("struct(doc_id, version) AS row_key", "start", "end")
+    cuts = pin(summarise(keyed, ["row_key"], cuts="collect_list(struct(start, end))"))
     dropped = F.expr("flatten(transform(cuts, cut -> sequence(cut.start, cut.end - 1)))")
     words = without_positions(F.regexp_extract_all("doc.text", F.lit(r"\S+\s*"), 0), dropped)
     remaining = F.concat(F.regexp_extract("doc.text", r"^\s*", 0), F.array_join(words, ""))
@@ -122,281 +115,272 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 
 
 def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    with temporary_pins(docs.sparkSession) as hold:
-        leads = _leads(docs, rules, hold)
-        wanted = leads.selectExpr("explode(array_append(chains.source, row_key)) AS row_key")
-        words = hold(_words_of(docs, wanted))
-        aligned = _along_chains(leads.selectExpr("row_key", "inline(chains)"), words, rules, hold)
-        found = aligned.unionByName(hold(_overlooked(leads, aligned, words, rules, hold)))
-        found = found.unionByName(_edited(docs, found, rules, hold))
-        earlier = "PARTITION BY row_key ORDER BY start, end DESC, edits, source, source_start, source_end"
+    texts = docs.where("doc_id IS NOT NULL").selectExpr(ROW_KEY, "text").select("row_key.*", "text")
+    with frugal_jobs(docs.sparkSession), temporary_pins(docs.sparkSession) as hold:
+        found = _aligned(_with_excerpts(_comparisons(texts, rules, hold), texts, hold), rules)
+        earlier = "PARTITION BY doc_id, version ORDER BY start, end DESC, edits, source_id, source_start, source_end"
         reached = f"max(end) OVER ({earlier} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached"
         return pin(found.selectExpr("*", reached).where("end > coalesce(reached, 0)").drop("reached"))
 
 
-def _leads(docs: DataFrame, rules: PassageRules, keep: Pin) -> DataFrame:
-    """Per text that may take part in a passage: `row_key`, the `chains` to align, and the `anchors` to check."""
-    winnowed = per_text(partial(_winnow, rules=rules), "array<struct<seed: bigint, at: int>>", "text")
-    with temporary_pins(docs.sparkSession) as hold:
-        seeded = hold(docs.where("doc_id IS NOT NULL").select(F.expr(ROW_KEY), winnowed.alias("seeds")))
-        match = "array(first.row_key.doc_id, first.row_key.version, at, first.at)"
-        matched = summarise(_with_first_holder(seeded, hold), ["row_key"], matches=f"collect_set({match})")
-        return keep(_chained(matched, rules).where("size(chains) + size(anchors) > 0"))
-
-
-def _with_first_holder(seeded: DataFrame, hold: Pin) -> DataFrame:
-    """A row for each of the stored `seeds` that two documents share, with its `first` occurrence in the corpus."""
-    seeds = seeded.selectExpr("row_key", "inline(seeds)")
-    repeated = summarise(seeds, ["seed"], uses="count(*)").where("uses > 1")
-    shared = hold(may_match(seeds, repeated, "seed"))
-    firsts = summarise(shared, ["seed"], first="min(struct(row_key, at))", last_id="max(row_key.doc_id)")
-    firsts = hold(firsts.where("first.row_key.doc_id < last_id").drop("last_id"))
-    return balanced_join(shared, firsts, ["seed"], "inner")
-
-
-def _along_chains(chained: DataFrame, words: DataFrame, rules: PassageRules, keep: Pin) -> DataFrame:
-    """The passages that the chains lead to. Only excerpts of their two texts travel with them."""
-    with temporary_pins(words.sparkSession) as hold:
-        own = balanced_join(chained, words, ["row_key"]).selectExpr(*chained.columns, *_excerpt("", rules))
-        both = balanced_join(hold(own), words.toDF("source", "words"), ["source"])
-        return keep(_aligned(both.selectExpr(*own.columns, *_excerpt("source_", rules)), rules))
-
-
-def _overlooked(leads: DataFrame, aligned: DataFrame, words: DataFrame, rules: PassageRules, hold: Pin) -> DataFrame:
-    """The exact repeats that lie in no aligned passage."""
-    size = rules.min_words
-    covers = _covers(aligned, hold)
-
-    def is_open(first: Column, last: Column) -> Column:
-        return ~F.exists("covers", lambda one: (one["start"] <= first) & (last + size <= one["end"])).eqNullSafe(True)
-
-    def in_text(anchor: Column) -> Column:
-        first, last = anchor["first"], F.least(anchor["last"], "last_run")
-        return record(seed=anchor["seed"], first=first, last=last, is_open=anchor["is_repeat"] & is_open(first, last))
-
-    def runs(text: Column) -> Column:
-        def run(at: Column) -> Column:
-            digest = F.xxhash64(F.substring(text, at * _WORD.itemsize + 1, size * _WORD.itemsize))
-            return record(seed=digest, at=at, is_open=is_open(at, at))
-
-        return F.transform("starts", run)
-
-    ends = words.selectExpr("row_key", f"int(length(words) DIV {_WORD.itemsize} - {size}) AS last_run")
-    anchored = leads.join(ends.hint("merge"), "row_key").join(covers, "row_key", "left")
-    anchors = hold(anchored.select("row_key", F.inline(F.transform("anchors", in_text))).where("first <= last"))
-    in_doubt = hold(anchors.where("is_open").select("seed").distinct())
-    suspects = balanced_join(may_match(anchors, in_doubt, "seed"), in_doubt, ["seed"], "left_semi")
-    ranges = hold(summarise(suspects, ["row_key"], ranges="collect_list(struct(first, last))"))
-    fetched = ranges.join(may_match(words, ranges, "row_key").hint("merge"), "row_key").join(covers, "row_key", "left")
-    starts = "array_distinct(flatten(transform(ranges, one -> sequence(one.first, one.last)))) AS starts"
-    seeded = hold(fetched.selectExpr("*", starts).select("row_key", let(F.col("words"), runs).alias("seeds")))
-    matches = _with_first_holder(seeded, hold).where("is_open AND first.row_key.doc_id < row_key.doc_id")
-    return _merged_runs(matches, size)
-
-
-def _covers(found: DataFrame, hold: Pin) -> DataFrame:
-    return hold(summarise(found, ["row_key"], covers="collect_list(struct(start, end))")).hint("merge")
-
-
-def _edited(docs: DataFrame, found: DataFrame, rules: PassageRules, hold: Pin) -> DataFrame:
-    """The passages that have `intact_words` equal words outside those `found`."""
-    size = rules.intact_words
-    least, most = rules.min_words - size, rules.min_words + rules.max_gap
-    shared, covers = shared_seeds(docs, size, hold), _covers(found, hold)
-    asked = hold(open_pairs(shared.join(covers, "row_key", "left"), size, least, most))
-    # Words that only the source has move the two seeds further apart there.
-    held = hold(may_match(held_pairs(shared, size, 2 * most), asked, "pair").toDF("source", "pair").distinct())
-    # The first holder of a pair settles most of them, so that a family of edited copies is not squared.
-    firsts = hold(summarise(held, ["pair"], source="min(source)"))
-    early = _compared(docs, balanced_join(asked, firsts, ["pair"], "inner"), covers, rules, hold)
-    is_settled = "exists(covers, one -> one.start <= start AND end <= one.end) <=> true"
-    covers = _covers(found.unionByName(early), hold)
-    left = asked.join(covers, "row_key", "left").where(f"NOT ({is_settled})")
-    left = hold(left.select("row_key", "pair").distinct())
-    later = hold(may_match(held, left, "pair").join(firsts.hint("merge"), ["pair", "source"], "left_anti"))
-    return early.unionByName(_compared(docs, tiled_join(left, later, ["pair"]), covers, rules, hold))
-
-
-def _compared(docs: DataFrame, candidates: DataFrame, covers: DataFrame, rules: PassageRules, keep: Pin) -> DataFrame:
-    """What each earlier `source` of a `row_key` adds to its `covers` and to the sources before."""
-
-    def passages(rows: Iterator[dict]) -> Iterator[tuple]:
-        for row in rows:
-            if row["source"] is None:
-                words = np.frombuffer(row["words"], _WORD)
-                is_covered = np.zeros(len(words), bool)
-                for cover in row["covers"] or []:
-                    is_covered[cover["start"] : cover["end"]] = True
-            else:
-                found = _additions(words, np.frombuffer(row["source_words"], _WORD), is_covered, rules)
-                yield from ((row["row_key"], row["source"], *one) for one in fewest_covering(found))
-
-    with temporary_pins(docs.sparkSession) as hold:
-        couples = hold(candidates.where("source.doc_id < row_key.doc_id").select("row_key", "source").distinct())
-        words = hold(_words_of(docs, couples.selectExpr("explode(array(row_key, source)) AS row_key")))
-        sources = balanced_join(couples, words.toDF("source", "source_words"), ["source"])
-        # A text's own words travel once, in a row that sorts before those of its sources.
-        own = may_match(words, couples, "row_key").join(covers, "row_key", "left")
-        dealt = own.unionByName(sources, allowMissingColumns=True).repartition(shuffle_partitions(docs), "row_key")
-        return keep(_found_by(passages, dealt.sortWithinPartitions("row_key", "source")))
-
-
-def _additions(
-    words: np.ndarray, source: np.ndarray, is_covered: np.ndarray, rules: PassageRules
-) -> Iterator[Alignment]:
-    """The passages of a source that reach beyond the covered words of a text. They are marked as covered too."""
-    size = rules.intact_words
-    at = np.flatnonzero(np.isin(gram_hashes(words, size), gram_hashes(source, size)))
-    is_open = ~is_covered[at[:, None] + np.arange(size)].all(axis=1)
-    if not is_open.any():
-        return
-    seeds = hopeful_seeds(at, is_open, ~np.isin(words, source), size, rules.min_words, rules.max_edit_share)
-    if not len(seeds):
-        return
-    # Seeds weigh double, so that a lone one still pays for the longest gap.
-    for chain in chains(equal_runs(words, source, seeds, size), 2 * size, rules.max_gap):
-        span = is_covered[chain[0].start : chain[-1].start + chain[-1].length + size - 1]
-        if len(span) >= rules.min_words and not span.all():
-            for one in longest_alignments(words, source, chain, size, rules.max_edit_share):
-                if one.end - one.start >= rules.min_words and not is_covered[one.start : one.end].all():
-                    is_covered[one.start : one.end] = True
-                    yield one
-
-
-def _merged_runs(matches: DataFrame, size: int) -> DataFrame:
-    """Passages that cover all matching runs of `size` words. Runs that follow each other in both texts become one."""
-    shifted = matches.selectExpr("row_key", "at", "first.row_key AS source", "first.at - at AS shift")
-    place = "row_number() OVER (PARTITION BY row_key ORDER BY source, shift, at)"
-    streaks = shifted.selectExpr("*", f"at - {place} AS streak")
-    merged = summarise(streaks, ["row_key", "source", "shift", "streak"], start="min(at)", end=f"max(at) + {size}")
-    # Each run of a stutter has its own shift. Of passages that start within `size` words, the outer two cover the rest.
-    passage = "struct(start, end, source, start + shift AS source_start, end + shift AS source_end, 0 AS edits)"
-    outer = f"array(min({passage}), max_by({passage}, end))"
-    blocks = summarise(merged.selectExpr("*", f"start DIV {size} AS block"), ["row_key", "block"], passages=outer)
-    return blocks.selectExpr("row_key", "inline(array_distinct(passages))")
-
-
-def _excerpt(side: str, rules: PassageRules) -> tuple[str, str]:
-    """SQL for where the words around a chain start in one of its texts, and for those words."""
-    last, margin = "element_at(chain, -1)", 2 * rules.min_words
-    start = f"greatest(chain[0].{side}start - {margin}, 0)"
-    count = f"{last}.{side}start + {last}.length + {margin} - {start}"
-    words = f"substring(words, {start} * {_WORD.itemsize} + 1, ({count}) * {_WORD.itemsize})"
-    return f"{start} AS {side}offset", f"{words} AS {side}excerpt"
-
-
-def _words_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    return texts_of(docs, wanted).select("row_key", per_text(_word_hashes, "binary", "text").alias("words"))
-
-
-def _word_hashes(texts: pa.LargeBinaryArray) -> pa.BinaryArray:
-    words = split_words(texts)
-    return cut(words.hashes().astype(_WORD), words.offsets).cast(pa.binary())
-
-
-def _winnow(texts: pa.LargeBinaryArray, rules: PassageRules) -> pa.ListArray:
-    """Each text's k-mers that have the smallest hash of some window."""
-    words = split_words(texts)
-    grams, doc = gram_hashes(words.hashes(), rules.seed_words), owners(words.offsets)
-    reach = rules.seed_words + rules.window - 2
-    starts = np.flatnonzero(doc[reach:] == doc[: max(len(doc) - reach, 0)])
-    if len(starts):
-        starts = starts + np.lib.stride_tricks.sliding_window_view(grams, rules.window).argmin(axis=1)[starts]
-    at = starts - words.offsets[doc[starts]]
-    # In a stutter one k-mer is the smallest again and again. It is kept once per half window, hence `rules.slack`.
-    is_new = np.ones(len(starts), bool)
-    is_new[1:] = (np.diff(grams[starts]) != 0) | (np.diff(2 * at // rules.window) != 0) | (np.diff(doc[starts]) != 0)
-    seeds = struct_array(seed=grams[starts[is_new]].view(np.int64), at=at[is_new].astype(np.int32))
-    return pa.ListArray.from_arrays(np.searchsorted(starts[is_new], words.offsets), seeds)
-
-
-def _chained(matched: DataFrame, rules: PassageRules) -> DataFrame:
-    chain = f"struct<source: {ROW_KEY_TYPE}, chain: array<struct<start: int, source_start: int, length: int>>>"
-    anchor = "struct<seed: bigint, first: int, last: int, is_repeat: boolean>"
-    schema = StructType.fromDDL(f"row_key {ROW_KEY_TYPE}, chains array<{chain}>, anchors array<{anchor}>")
-    arrow_schema = to_arrow_schema(schema)
-
-    def chain_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, lists in (batch.columns for batch in batches):
-            matches, offsets = lists.flatten().flatten().to_numpy().reshape(-1, 4), offsets_of(lists.value_lengths())
-            is_repeat = matches[:, 0] < keys.field("doc_id").to_numpy()[owners(offsets)]
-            repeats = np.split(matches[is_repeat], offsets_of(is_repeat)[offsets[1:-1]])
-            found = [list(_promising_chains(own, rules)) if len(own) > 1 else [] for own in repeats]
-            yield pa.record_batch([keys, found, _anchors(matches, offsets, is_repeat, rules)], schema=arrow_schema)
-
-    # One seed alone is a shared phrase or line, unless passages may be that short.
-    return matched.where(f"size(matches) > 1 OR {rules.reach} < {rules.window}").mapInArrow(chain_matches, schema)
-
-
-def _anchors(matches: np.ndarray, offsets: np.ndarray, is_repeat: np.ndarray, rules: PassageRules) -> pa.ListArray:
-    """Each text's seeds that may open an exact repeat, with the `first` and `last` word at which that could start.
-
-    All holders of a repeat open it with the same seed, and an unbroken row of shared seeds follows in each of them.
-    """
-    doc = owners(offsets)
-    order = np.lexsort((matches[:, 2], doc))
-    at = matches[order, 2].astype(np.int32)
-    ends_row = np.append((np.diff(at) > rules.window + rules.slack) | (np.diff(doc) != 0), True)
-    row_end = at[ends_row][offsets_of(ends_row)[:-1]]
-    first, last = np.maximum(at - rules.window + 1, 0), np.minimum(at + rules.slack, row_end - rules.reach)
-    # A seed is known here by its first occurrence.
-    seed = gram_hashes(matches[order][:, [0, 1, 3]].ravel().view(np.uint64), 3)[::3].view(np.int64)
-    anchors = struct_array(seed=seed, first=first, last=last, is_repeat=is_repeat[order])
-    return pa.ListArray.from_arrays(offsets_of(first <= last)[offsets], anchors.filter(first <= last))
-
-
-def _promising_chains(matches: np.ndarray, rules: PassageRules) -> Iterator[tuple]:
-    """A document's chains of two seeds or more that add to the longer ones, each with its source."""
-    by_source = defaultdict(list)
-    for source_id, version, at, source_at in _thinned(matches, rules.min_words - rules.window).tolist():
-        by_source[source_id, version].append((at, source_at))
+def _comparisons(texts: DataFrame, rules: PassageRules, keep: Pin) -> DataFrame:
+    """The ranges of a text and a source that are worth aligning, with a `chain` if it is sure to hold a passage."""
+    with temporary_pins(texts.sparkSession) as hold:
+        size = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
+        short = hold(linked_runs(texts, partial(_word_seeds, size=rules.seed_words), size // _BYTES_PER_WORD))
+        count = "aggregate(runs, 0L, (total, run) -> total + IF(run.is_common, run.length, 0))"
+        stocked = short.where(f"{count} >= {rules.fewest_seeds}")
+        common = stocked.selectExpr(f"sum({count})").first()[0] or 0
+        long = linked_runs(stocked, partial(_combined_seeds, rules=rules), 2 * common)
+        both = _marked(short, False).union(_marked(long, True))
+        dealt = both.repartition(shuffle_partitions(texts), "doc_id", "version")
+        linked = summarise(dealt.distinct(), ["doc_id", "version"], runs="flatten(collect_list(runs))")
+        chain = "chain array<struct<start: int, source_start: int, length: int>>"
+        return keep(_ranges_from(linked, partial(_chained, rules=rules), chain))
+
+
+def _marked(linked: DataFrame, is_combined: bool) -> DataFrame:
+    return linked.withColumn("runs", F.transform("runs", lambda run: run.withField("is_combined", F.lit(is_combined))))
+
+
+def _hashed_words(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, taken eight bytes at a time, and the offsets of the texts among them."""
+    data, offsets = flat(texts)
+    spaced = np.concatenate([np.insert(data, offsets, ord(" ")), np.full(8, ord(" "), np.uint8)])
+    is_letter = (spaced != ord(" ")) & (spaced - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    start, end = np.flatnonzero(is_letter[1:] != is_letter[:-1]).reshape(-1, 2).T + 1
+    eights = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=1)
+    hashes, words, at = np.zeros(len(start), np.uint64), np.arange(len(start)), start
+    while len(words):
+        surplus = np.maximum(at + 8 - end, 0).view(np.uint64)
+        hashes[words] = mix(hashes.take(words) + (eights[at] << np.uint64(8) * surplus) + surplus)
+        longer = np.flatnonzero(at + 8 < end)
+        words, at, end = words.take(longer), at.take(longer) + 8, end.take(longer)
+    return hashes, np.searchsorted(start, offsets + np.arange(len(offsets)))
+
+
+def _word_seeds(batch: pa.RecordBatch, size: int) -> Iterator[tuple]:
+    first = 0
+    for texts in slices(batch["text"]):
+        hashes, offsets = _hashed_words(texts)
+        counts = np.maximum(np.diff(offsets) - size + 1, 0)
+        starts = ranges(offsets[:-1], counts)
+        row, at = np.arange(first, first + len(texts)).repeat(counts), starts - offsets[:-1].repeat(counts)
+        yield row, at, gram_hashes(hashes, size).take(starts), 1
+        first += len(texts)
+
+
+def _laid_out(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The fields of a batch's runs. Their starts lie on one axis, on which the texts are far apart."""
+    start, *others = (field.to_numpy(zero_copy_only=False) for field in batch["runs"].flatten().flatten())
+    return batch["runs"].value_parent_indices().to_numpy().astype(np.int64) << 32 | start, *others
+
+
+def _combined_seeds(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple]:
+    """The rows and the pairs of common seeds. A common seed is known by the place of its first occurrence."""
+    *fields, is_common = _laid_out(batch)
+    start, length, source_id, source_start = (field[is_common] for field in fields)
+    place, whole = ranges(start, length), rules.whole_seeds
+    order = np.argsort(place, kind="stable")
+    place, seed = place[order], _hash_of(source_id.repeat(length), ranges(source_start, length))[order]
+
+    rows = np.flatnonzero(place[whole - 1 :] - place[: max(len(place) - whole + 1, 0)] == whole - 1)
+    yield place[rows] >> 32, place[rows] & 0xFFFFFFFF, over_runs(seed, whole, _hash_of)[rows], whole
+
+    # A seed's partner is the least one in the far half of a passage that starts with it.
+    near, axis = whole // 2, np.cumsum(np.minimum(np.diff(place, prepend=-whole), whole))
+    ranked = np.full(axis.max(initial=0) + whole, 2**63 - 1)
+    ranked[axis] = (seed >> np.uint64(34)).view(np.int64) << 32 | np.arange(len(axis))
+    partner = over_runs(ranked, whole - near, np.minimum)[axis + near] & 0xFFFFFFFF
+    is_dense = np.searchsorted(place, place + whole) - np.arange(len(place)) >= rules.fewest_seeds
+    first = np.flatnonzero((partner < len(place)) & is_dense)
+    distance = place[partner[first]] - place[first] + (seed[first] % np.uint64(_DISTANCE_STEP)).view(np.int64)
+    pairs = _hash_of(seed[first], seed[partner[first]], distance // _DISTANCE_STEP)
+    yield place[first] >> 32, place[first] & 0xFFFFFFFF, pairs, 1
+
+
+def _hash_of(*columns: np.ndarray) -> np.ndarray:
+    hashes = mix(columns[0])
+    for column in columns[1:]:
+        hashes = mix(hashes + column.view(np.uint64))
+    return hashes
+
+
+def _chained(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple]:
+    """The comparisons of some texts, from their runs of links."""
+    start, length, source_id, source_start, is_common, is_combined = _laid_out(batch)
+    doc_ids, row, whole = batch["doc_id"].to_numpy(), start >> 32, rules.whole_seeds
+    common, combined = _Ranges(start[is_common], length[is_common]), _hash_of(row, source_id)[is_combined]
+    first, length = united_runs(start & 0xFFFFFFFF, length, row, source_id, source_start - start)
+    order = np.lexsort((start[first], source_id[first], row[first]))
+    start, source_id, source_start, row = (field[first[order]] for field in (start, source_id, source_start, row))
+    length, is_earlier = length[order], source_id < doc_ids[row]
+    end, couple = start + length, _hash_of(row, source_id)
+
+    # A cluster holds the runs with one source that are close enough to be chained.
+    axis = np.cumsum(np.append(True, np.diff(couple) != 0)) << 32 | start & 0xFFFFFFFF
+    is_new = axis - np.append(0, np.maximum.accumulate(axis + length))[:-1] > rules.max_gap
+
+    def per_cluster(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, np.flatnonzero(is_new), dtype=int)[np.cumsum(is_new) - 1]
+
+    # A source may also hold the common seeds nearby. One rare seed beside them is mostly chance, and the first holder
+    # of a short stock line is no likelier a source than any other. But an unbroken row may be an exact repeat.
+    linked, rare = per_cluster(length), per_cluster(length - common.within(start, end))
+    nearby = linked + common.within(start - whole, start) + common.within(end, end + whole)
+    is_telling = (rare > 1) | (linked > whole // 2) | np.isin(couple, combined)
+    is_unbroken = common.around(end)[1] - common.around(start)[0] >= whole
+    is_hopeful = is_earlier & (per_cluster(is_telling & (nearby >= rules.fewest_seeds) | is_unbroken) > 0)
+    # A stutter matches one place of its source over and over. A few of those matches lead to all the others.
+    stutters = ~is_new[1:] & (np.diff(source_start) == 0) & (np.diff(length) == 0)
+    is_hopeful[1:-1] &= ~(stutters[:-1] & stutters[1:] & (np.diff(start[:-1] // (whole // 2 + 1)) == 0))
+
+    runs = np.column_stack([source_id, start & 0xFFFFFFFF, source_start, length])
+    offsets = np.searchsorted(row, np.arange(len(batch) + 1))
+    for n in np.unique(row[is_hopeful]).tolist():
+        own = slice(offsets[n], offsets[n + 1])
+        for comparison in _worth_aligning(runs[own][is_hopeful[own]], runs[own][is_earlier[own]], rules):
+            yield doc_ids[n], batch["version"][n].as_py(), *comparison
+
+
+class _Ranges:
+    """The union of some ranges on the axis of `_laid_out`."""
+
+    def __init__(self, start: np.ndarray, length: np.ndarray):
+        first, length = united_runs(start & 0xFFFFFFFF, length, start >> 32)
+        self._start, self._length = np.append(-(2**32), start[first]), np.append(0, length)
+
+    def within(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """How many of its places lie between each start and end."""
+        last = np.searchsorted(self._start, [start, end]) - 1
+        before = offsets_of(self._length)[last] + np.minimum([start, end] - self._start[last], self._length[last])
+        return before[1] - before[0]
+
+    def around(self, places: np.ndarray) -> np.ndarray:
+        """The start and end of the range that touches each place, or else that place twice."""
+        last = np.searchsorted(self._start, places, "right") - 1
+        start, end = self._start[last], self._start[last] + self._length[last]
+        return np.where(end >= places, [start, end], places)
+
+
+def _worth_aligning(hopeful: np.ndarray, shared: np.ndarray, rules: PassageRules) -> Iterator[tuple]:
+    """One text's sure chains, and the ranges to search for its other `shared` words."""
+    size, margin = rules.seed_words, rules.min_words
     found = [
-        (chain[0].start, chain[-1].start + chain[-1].length, source, chain)
-        for source, seeds in by_source.items()
-        if len(seeds) > 1
-        for chain in chains(diagonal_runs(seeds, rules.window), rules.seed_words, rules.max_gap)
+        (source_id, chain)
+        for source_id, runs in groupby(hopeful.tolist(), itemgetter(0))
+        for chain in _chains(sorted(Match(*run[1:]) for run in runs), rules)
     ]
-    is_covered = np.zeros(matches[:, 2].max() + 1, bool)
-    for start, end, source, chain in sorted(found, key=lambda one: (one[0] - one[1], one)):
-        if end - start > 1 and not is_covered[start:end].all():
-            is_covered[start:end] = True
-            yield source, chain
+    sure = {}
+    for source_id, chain in found:
+        if _extent(chain, size)[1] - chain[0].start >= margin:
+            for one in longest_alignments(chain, chaining.most_gap_edits(chain, size), size, rules.max_edit_share):
+                if one.end - one.start >= margin:
+                    sure.setdefault(one, (source_id, chain))
+
+    ends = np.bincount(shared[:, 1] + shared[:, 3] + size - 1)
+    is_open = np.cumsum(np.bincount(shared[:, 1], minlength=len(ends)) - ends) > 0
+    for one in fewest_covering(sure):
+        is_open[one.start : one.end] = False
+        source_id, chain = sure[one]
+        inside = [match for match in chain if one.start <= match.start <= one.end - size]
+        yield source_id, *_widened(one, margin), inside
+
+    searches = []
+    for source_id, extent in sorted((source_id, _extent(chain, size)) for source_id, chain in found):
+        start, end, source_start, source_end = _widened(extent, margin)
+        if is_open[start:end].any():
+            last = searches[-1] if searches else (None,)
+            if last[0] == source_id and start <= last[2] and source_start <= last[4] and last[3] <= source_end:
+                _, start, *ends = searches.pop()
+                end, source_start, source_end = max(ends[0], end), min(ends[1], source_start), max(ends[2], source_end)
+            searches.append((source_id, start, end, source_start, source_end))
+    yield from ((*search, None) for search in searches)
+
+
+def _chains(matches: list[Match], rules: PassageRules) -> Iterator[list[Match]]:
+    # Seeds weigh double, so that a lone one still pays for the longest gap.
+    return chaining.chains(matches, 2 * rules.seed_words, rules.max_gap)
 
 
-def _thinned(matches: np.ndarray, spacing: int) -> np.ndarray:
-    """Where a text matches one place of a source over and over, keep the two ends and one match per `spacing` words.
+def _extent(chain: list[Match], size: int) -> tuple[int, int, int, int]:
+    (start, source_start, _), (at, to, length) = chain[0], chain[-1]
+    return start, at + length + size - 1, source_start, to + length + size - 1
 
-    Each match of such a stutter would be a chain of its own, though one alignment covers many of them.
-    """
-    ordered = matches[np.lexsort(matches.T[[2, 3, 1, 0]])]
-    steps = np.diff(ordered, axis=0)
-    continues = ~steps[:, [0, 1, 3]].any(axis=1) & (steps[:, 2] < spacing)
-    is_inner = np.zeros(len(ordered), bool)
-    is_inner[1:-1] = continues[:-1] & continues[1:] & (np.diff(ordered[:-1, 2] // spacing) == 0)
-    return ordered[~is_inner]
+
+def _widened(extent: tuple, margin: int) -> tuple[int, int, int, int]:
+    """An extent with a margin around it, and a wider one in the source, which may have words that the text dropped."""
+    start, end, source_start, source_end, *_ = extent
+    return max(start - margin, 0), end + margin, max(source_start - margin * 5 // 4, 0), source_end + margin * 5 // 4
 
 
-def _aligned(chained: DataFrame, rules: PassageRules) -> DataFrame:
-    def passages(row: dict) -> Iterator[tuple]:
-        words, source = np.frombuffer(row["excerpt"], _WORD), np.frombuffer(row["source_excerpt"], _WORD)
-        keys, here, there = (row["row_key"], row["source"]), row["offset"], row["source_offset"]
-        chain = [Match(m["start"] - here, m["source_start"] - there, m["length"]) for m in row["chain"]]
-        for start, end, source_start, source_end, edits in align(words, source, chain, rules.max_edit_share):
-            if end - start >= rules.min_words:
-                yield *keys, start + here, end + here, source_start + there, source_end + there, edits
+def _with_excerpts(comparisons: DataFrame, texts: DataFrame, hold: Pin) -> DataFrame:
+    def excerpt(side: str) -> str:
+        start, count = f"{side}start * {_WORD.itemsize} + 1", f"({side}end - {side}start) * {_WORD.itemsize}"
+        return f"substring(words, {start}, {count}) AS {side}excerpt"
 
-    return _found_by(lambda rows: (passage for row in rows for passage in passages(row)), chained)
+    wanted = may_match(texts, comparisons.selectExpr("explode(array(doc_id, source_id)) AS doc_id"), "doc_id")
+    hashed = wanted.select("doc_id", "version", per_text(_word_hashes, "binary", "text").alias("words"))
+    words = hold(hashed.distinct())
+    own = balanced_join(comparisons, words, ["doc_id", "version"]).selectExpr(*comparisons.columns, excerpt(""))
+    both = balanced_join(hold(own), words.selectExpr("doc_id AS source_id", "words"), ["source_id"])
+    return both.selectExpr(*own.columns, excerpt("source_"))
 
 
-def _found_by(passages: Callable[[Iterator[dict]], Iterator[tuple]], rows: DataFrame) -> DataFrame:
+def _word_hashes(texts: pa.LargeBinaryArray) -> pa.BinaryArray:
+    hashes, offsets = _hashed_words(texts)
+    return cut(hashes.astype(_WORD), offsets).cast(pa.binary())
+
+
+def _aligned(comparisons: DataFrame, rules: PassageRules) -> DataFrame:
+    def passages(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for row in batch.to_pylist():
+            words, source = np.frombuffer(row["excerpt"], _WORD), np.frombuffer(row["source_excerpt"], _WORD)
+            keys, here, there = (row["doc_id"], row["version"], row["source_id"]), row["start"], row["source_start"]
+            chain = [Match(m["start"] - here, m["source_start"] - there, m["length"]) for m in row["chain"] or ()]
+            for one in fewest_covering(_alignments(words, source, chain, rules)):
+                yield *keys, *map(add, one, (here, here, there, there, 0))
+
+    return _ranges_from(comparisons, passages, "edits int")
+
+
+def _alignments(words: np.ndarray, source: np.ndarray, chain: list[Match], rules: PassageRules) -> Iterator[Alignment]:
+    """The passages along a chain. Without one, or if its hashes agreed by chance, the excerpts are seeded anew."""
+    size, least, share = rules.seed_words, rules.min_words, rules.max_edit_share
+    if chain and all(np.array_equal(words[at:][: n + size - 1], source[to:][: n + size - 1]) for at, to, n in chain):
+        chains = [chain]
+    elif chaining.may_hold_passage(words, source, least, share):
+        chains = list(_chains(chaining.equal_runs(words, source, size), rules))
+    else:
+        return
+    is_settled = np.zeros(len(words), bool)
+    for chain in chains:
+        if len(span := is_settled[slice(*_extent(chain, size)[:2])]) >= least and not span.all():
+            for one in longest_alignments(chain, chaining.gap_edits(words, source, chain), size, share):
+                if one.end - one.start >= least:
+                    one = chaining.extended(words, source, one, least, share)
+                    is_settled[one.start : one.end] = True
+                    yield one
+    # What remains is grown from its longest matches. Each stretch gets one try, however often the source repeats it.
+    matches = (match for chain in chains if sum(n for *_, n in chain) >= rules.fewest_seeds for match in chain)
+    for match in sorted(matches, key=lambda match: -match.length):
+        core = Alignment(*_extent([match], size), 0)
+        if 2 * is_settled[core.start : core.end].sum() <= core.end - core.start:
+            is_settled[core.start : core.end] = True
+            if one := chaining.completed(words, source, core, least, share):
+                is_settled[one.start : one.end] = True
+                yield one
+
+
+def _ranges_from(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[tuple]], more: str) -> DataFrame:
+    """What `find` makes of each batch: a text, a source, a range in each, and one `more` column."""
     schema = StructType.fromDDL(
-        f"row_key {ROW_KEY_TYPE}, source {ROW_KEY_TYPE},"
-        " start int, end int, source_start int, source_end int, edits int"
+        f"doc_id bigint, version bigint, source_id bigint, start int, end int, source_start int, source_end int, {more}"
     )
     row_type = pa.struct(to_arrow_schema(schema))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in batched(passages(row for batch in batches for row in batch.to_pylist()), _BATCH_PASSAGES):
+        for found in batched((one for batch in batches if len(batch) for one in find(batch)), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
 
     return rows.mapInArrow(search, schema)

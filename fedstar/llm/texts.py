@@ -29,8 +29,8 @@ def slices(texts: pa.Array) -> Iterator[pa.LargeBinaryArray]:
         start = end
 
 
-def per_text(compute: Callable[[pa.LargeBinaryArray], pa.Array], returns: str, text: Column | str) -> Column:
-    """A column that `compute` works out from `slices` of a text or binary column.
+def per_text(compute: Callable[..., pa.Array], returns: str, text: Column | str, note: Column | None = None) -> Column:
+    """A column that `compute` works out from `slices` of a text or binary column, and of a `note` if one is given.
 
     Spark's usual Arrow batches of texts are many slices long, and the JVM and the worker each hold several copies.
     So unless the session has chosen a batch size, it is set to a little less than a slice.
@@ -44,8 +44,16 @@ def per_text(compute: Callable[[pa.LargeBinaryArray], pa.Array], returns: str, t
             yield from map(compute, slices(batch))
         pa.default_memory_pool().release_unused()
 
+    def apply_noted(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch, notes in batches:
+            for texts in slices(batch):
+                yield compute(texts, notes[: len(texts)])
+                notes = notes[len(texts) :]
+        pa.default_memory_pool().release_unused()
+
+    function, columns = (apply, [text]) if note is None else (apply_noted, [text, note])
     # Marked nondeterministic only so that Spark does not copy the call into filters.
-    return F.arrow_udf(apply, returns).asNondeterministic()(text)
+    return F.arrow_udf(function, returns).asNondeterministic()(*columns)
 
 
 def flat(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,6 +85,15 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
+def over_runs(values: np.ndarray, length: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
+    """One value for every run of `length`, combined from two shorter runs that may overlap."""
+    covered = 1
+    while covered < length:
+        shift = min(covered, length - covered)
+        values, covered = combine(values[:-shift], values[shift:]), covered + shift
+    return values
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values with the finalizer of SplitMix64."""
     values = values.astype(np.uint64, copy=False) + np.uint64(0x9E3779B97F4A7C15)

@@ -1,10 +1,13 @@
 import random
+from collections import Counter
+from collections.abc import Container
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from fedstar.llm import chaining
+from fedstar.llm import passages as operator
 from fedstar.llm.chaining import Match
 from fedstar.llm.passages import PassageRules, drop_repeated_passages, repeated_passages
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, words_of
@@ -58,7 +61,7 @@ def edited_words(text: str, source: str) -> set[int]:
     return found
 
 
-def replaced(passage: str, positions: range) -> str:
+def replaced(passage: str, positions: Container[int]) -> str:
     return " ".join(f"other{at}" if at in positions else word for at, word in enumerate(passage.split()))
 
 
@@ -110,7 +113,7 @@ def test_every_exact_repeat_is_found_and_every_passage_is_real(spark, as_if_larg
     assert len(found) < 2 * len(texts)
 
 
-@pytest.mark.parametrize("rules", [PassageRules(), PassageRules(min_words=9, seed_words=4, window=6)])
+@pytest.mark.parametrize("rules", [PassageRules(), PassageRules(min_words=9)])
 def test_no_word_escapes_where_first_holders_have_only_fragments(spark, rules):
     chance, size = random.Random(1), rules.min_words
     texts = [prose(4 * size, n) for n in range(20)]
@@ -128,8 +131,8 @@ def test_no_word_escapes_where_first_holders_have_only_fragments(spark, rules):
 
 
 def test_passages_too_short_to_hold_a_seed_are_refused():
-    with pytest.raises(ValueError, match="whole window"):
-        PassageRules(min_words=19)
+    with pytest.raises(ValueError, match="two words in a row"):
+        PassageRules(min_words=4, max_edit_share=0.5)
 
 
 def test_edited_passages_are_found_nearly_whole(spark):
@@ -163,6 +166,52 @@ def test_an_edited_passage_is_found_behind_earlier_holders_of_its_parts(spark, a
     assert bag(repeated_passages(documents(spark, texts))) == bag([(6, 37, 97, 5, 36, 96, 1)])
 
 
+def test_an_edited_passage_of_nothing_but_stock_lines_is_found(spark):
+    lines = [prose(30, n) for n in range(12)]
+    joined = [f"{a} {b}" for a, b in zip(lines, lines[1:], strict=False)]
+    passages = [*lines * 12, *joined, *(replaced(passage, range(n, 60, 30 - n)) for n, passage in enumerate(joined))]
+    texts = [around(passage, n) for n, passage in enumerate(passages)]
+    found = repeated_passages(documents(spark, texts)).collect()
+    assert_complete_and_real(found, texts)
+    assert {(row.source_doc_id, row.doc_id) for row in found} == {(n, n + 11) for n in range(144, 155)}
+
+
+def test_short_copies_are_found_wherever_their_edits_fall(spark):
+    chance, texts = random.Random(1), []
+    cells = [(size, percent) for size in (50, 55, 60, 100) for percent in (4, 10, 20)]
+    for n, (size, percent) in enumerate(cells * 40):
+        copy = replaced(prose(size, n), chance.sample(range(size), size * percent // 100))
+        texts += [around(prose(size, n), 2 * n), around(copy, 2 * n + 1)]
+    found = repeated_passages(documents(spark, texts)).collect()
+    assert_complete_and_real(found, texts)
+    assert all(row.source_doc_id == row.doc_id - 1 for row in found)
+    caught = Counter(cells[doc_id // 2 % len(cells)] for doc_id in {row.doc_id for row in found})
+    assert min(caught[cell] for cell in cells) >= 39
+
+
+def test_comparisons_grow_with_the_texts_not_with_their_pairs(spark, monkeypatch):
+    counts = []
+
+    def counted(comparisons, *rest, fetch=operator._with_excerpts):
+        counts.append(comparisons.count())
+        return fetch(comparisons, *rest)
+
+    def stocked(first: str, second: str, count: int) -> list[str]:
+        return [around(" ".join([first, *(f"{n}-{at}" for at in range(40)), second]), n) for n in range(count)]
+
+    monkeypatch.setattr(operator, "_with_excerpts", counted)
+    lines = prose(14, 1), prose(14, 2)
+    for texts in (stocked("at the end of", "on the other hand", 400), stocked(*lines, 400), stocked(*lines, 1600)):
+        assert repeated_passages(documents(spark, texts)).collect() == []
+    assert counts[0] == 0 and counts[1] < 2 * 400 and counts[2] < 2 * 1600
+
+
+def test_the_smallest_id_wins_a_tie_and_texts_that_share_an_id_are_searched_apart(spark):
+    first, second = prose(60, 1), prose(60, 2)
+    docs = documents(spark, [first, second, first, first, second], [-5, -5, 3, 2**62, 2**62])
+    assert bag(repeated_passages(docs)) == bag((n, 0, 60, -5, 0, 60, 0) for n in (3, 2**62, 2**62))
+
+
 def test_only_the_first_occurrence_stays(spark):
     passage = prose(70, 1)
     rows = [(2, f" so\n{passage} \n there"), (1, f"a {passage}"), (1, f"a {passage}"), (None, passage), (3, None)]
