@@ -1,13 +1,9 @@
-"""Jaro-Winkler scores and join signatures for one Arrow batch of strings; Spark has no built-in for them.
+"""Jaro-Winkler scores and bounds on them for one Arrow batch of strings; Spark has no built-in for them.
 
 The score follows Winkler (1990), "String Comparator Metrics and Enhanced Decision Rules in the
 Fellegi-Sunter Model of Record Linkage", and is floored to a whole number from 0 to 100.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
-
 import numpy as np
 
 # Winkler's bonus: 0.1 for each of up to four equal leading characters, given only above a Jaro score of 0.7.
@@ -16,15 +12,16 @@ MAX_PREFIX = 4
 BONUS_FLOOR = 0.7
 
 _WORD_BITS = 62
-_MOST_SUBSETS = 150
-_MAX_LETTER_GROUPS = 8
+_COUNTED_REPEATS = 4
+_TRIED_FIRST = 8
+_PAIRS_PER_STEP = 200_000
 
 
 def _lengths(texts: list[str]) -> np.ndarray:
     return np.fromiter(map(len, texts), np.int64, len(texts))
 
 
-def _code_points(texts: list[str]) -> np.ndarray:
+def code_points(texts: list[str]) -> np.ndarray:
     return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
 
 
@@ -43,7 +40,7 @@ def jaro_winkler(left: list[str], right: list[str], left_at: np.ndarray, right_a
 def _score(left, right, left_at, right_at, bit_set) -> np.ndarray:
     """Walk all left strings in step, longest first, holding sets of right positions as bits."""
     left_size, right_size = _lengths(left), _lengths(right)
-    alphabet, symbols = np.unique(_code_points(left + right), return_inverse=True)
+    alphabet, symbols = np.unique(code_points(left + right), return_inverse=True)
     owner = np.repeat(np.arange(len(right)), right_size)
     position = np.arange(len(owner)) - (right_size.cumsum() - right_size)[owner]
     places = np.zeros(len(right) * len(alphabet), bit_set)
@@ -86,89 +83,54 @@ def overlap_needed(threshold: int, prefix: int = MAX_PREFIX) -> float:
 
 def letter_sets(texts: list[str]) -> np.ndarray:
     """For strings of one length, 64 bits that say which characters occur once and which twice."""
-    letters = np.sort(_code_points(texts).reshape(len(texts), -1).astype(np.int64))
+    letters = np.sort(code_points(texts).reshape(len(texts), -1).astype(np.int64))
     repeated = np.diff(letters, prepend=-1) == 0
     return np.bitwise_or.reduce(1 << (letters + 32 * repeated) % 64, axis=1)
 
 
-def signatures(texts: list[str], threshold: int, is_left: bool) -> list[np.ndarray]:
-    """For strings of one length, some hashes each. A left and a right string that match share one.
+def letter_counts(texts: list[str], classes: int) -> np.ndarray:
+    """How many characters of each text fall in each of some classes. Two texts match no more than these allow."""
+    cells = np.repeat(np.arange(len(texts)) * classes, _lengths(texts)) + code_points(texts) % classes
+    return np.bincount(cells, minlength=len(texts) * classes).reshape(-1, classes)
+
+
+def score_bounds(left: list[str], right: list[str]) -> np.ndarray:
+    """For every left and right text a score that they cannot exceed, from their letters and their common prefix."""
+    a, b = _lengths(left)[:, None], _lengths(right)
+    counts, lacking = [letter_counts(texts, 64) for texts in (left, right)], np.zeros((2, len(left), len(right)), int)
+    for times in range(_COUNTED_REPEATS):
+        own, other = (np.packbits(count > times, axis=1).view(np.uint64) for count in counts)
+        lacking += np.bitwise_count([own & ~other.T, other.T & ~own])
+    matches = np.minimum(a - lacking[0], b - lacking[1])
+    jaro = (matches / np.maximum(a, 1) + matches / np.maximum(b, 1) + (matches > 0)) / 3
+    starts = (np.array(left, f"U{n}")[:, None] == np.array(right, f"U{n}") for n in range(1, MAX_PREFIX + 1))
+    return np.floor(100 * (jaro + sum(starts) * PREFIX_WEIGHT * (1 - jaro)) + 1e-6).astype(np.int32)
+
+
+def best_entries(
+    texts: list[str], names: list[str], first_name: np.ndarray, count: int, bars: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and scores of each text's `count` closest entries, whose names start at `first_name`.
 
-    Given the prefix that earns them their bonus, two matching strings leave only so many letters unmatched. A hash
-    stands for that prefix and the other letters, in any order, with some left out. Where there are too many ways to
-    leave them out, the alphabet is first cut into groups: by the pigeonhole principle, some group then lacks only
-    two or three letters in both strings together.
+    The entries with the highest bounds are scored first. That sets a bar, and of all other names only those whose
+    bound reaches it are scored. A result below a text's given bar may be too low.
     """
-    letters = _code_points(texts).reshape(len(texts), -1).astype(np.uint64)
-    leading = _mix(_mix(letters[:, :MAX_PREFIX]) + np.arange(min(MAX_PREFIX, letters.shape[1]), dtype=np.uint64))
-    owners, hashes = [], []
-    for (prefix, groups), ways in _ways_to_meet(letters.shape[1], threshold, is_left).items():
-        opening = leading[:, :prefix].sum(axis=1) + _mix(np.array([groups], np.uint64))
-        if groups > _MAX_LETTER_GROUPS:
-            # So many groups would each hold too few letters to tell strings apart.
-            remains = [(np.arange(len(texts)), 0)]
-        else:
-            remains = list(_shortened(letters[:, prefix:], groups, max(ways)[0]))
-        for count, (owner, sums) in enumerate(remains):
-            labels = np.array([label for left_out, label in ways if left_out == count], np.uint64)
-            owners.append(np.tile(owner, len(labels)))
-            hashes.append((sums + _mix(opening + labels[:, None])[:, owner]).ravel())
-    owner = np.concatenate(owners)
-    ordered = np.concatenate(hashes).view(np.int64)[np.argsort(owner, kind="stable")]
-    return np.split(ordered, np.cumsum(np.bincount(owner))[:-1])
-
-
-def _ways_to_meet(length: int, threshold: int, is_left: bool) -> dict[tuple[int, int], set[tuple[int, int]]]:
-    """Per prefix and number of groups: how many letters to leave out, each with a label that the partner gives too."""
-    ways = defaultdict(set)
-    shortest = overlap_needed(threshold) - 1
-    for other in range(math.ceil(length * shortest), int(length / shortest) + 1):
-        longer, covered = max(length, other), min(length, other) + 1
-        for prefix in range(min(MAX_PREFIX, length, other) + 1):
-            matches = max(math.ceil(overlap_needed(threshold, prefix) * length * other / (length + other)), prefix)
-            if matches >= covered:
-                continue
-            covered, spare, other_spare = matches, length - matches, other - matches
-            if _has_few_subsets(longer - prefix, longer - matches):
-                groups, omissions = 1, [(spare, other_spare)]
-            else:
-                most = 2 if spare + other_spare < 12 else 3
-                groups = min((spare + other_spare) // (most + 1) + 1, _MAX_LETTER_GROUPS + 1)
-                most = most if groups <= _MAX_LETTER_GROUPS else 0
-                omissions = [(i, j) for i in range(min(spare, most) + 1) for j in range(min(other_spare, most - i) + 1)]
-            # Naming the longer side keeps two strings from meeting in a way meant for longer partners.
-            left_is_longer = length > other if is_left else other > length
-            for own, theirs in omissions:
-                left, right = (own, theirs) if is_left else (theirs, own)
-                ways[prefix, groups].add((own, (left << 16 | right) << 1 | left_is_longer))
-    return ways
-
-
-def _has_few_subsets(letters: int, most_left_out: int) -> bool:
-    return all(math.comb(letters, left_out) <= _MOST_SUBSETS for left_out in range(most_left_out + 1))
-
-
-def _shortened(letters: np.ndarray, groups: int, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """With none, one and up to `most` letters left out of a group: the strings, and hashes of what remains of it."""
-    grouped = np.sort(letters % groups << 32 | letters)
-    cell_of = (np.arange(len(letters))[:, None] * groups + (grouped >> 32).astype(np.intp)).ravel()
-    cells, hashes = np.arange(len(letters) * groups), _mix(grouped.ravel() + 1)
-    bounds = np.searchsorted(cell_of, np.arange(len(cells) + 1))
-    starts, sums = bounds[:-1], (cells % groups).astype(np.uint64)
-    np.add.at(sums, cell_of, hashes)
-    yield cells // groups, sums
-    for _ in range(most):
-        choices = bounds[cells + 1] - starts
-        parent = np.repeat(np.arange(len(cells)), choices)
-        at = np.arange(len(parent)) + (starts - choices.cumsum() + choices)[parent]
-        is_first_of_its_kind = (at == starts[parent]) | (hashes[at] != hashes[at - 1])
-        parent, at = parent[is_first_of_its_kind], at[is_first_of_its_kind]
-        cells, starts, sums = cells[parent], at + 1, sums[parent] - hashes[at]
-        yield cells // groups, sums
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser."""
-    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
-    values = (values ^ values >> 27) * 0x94D049BB133111EB
-    return values ^ values >> 31
+    best, step = np.zeros((2, len(texts), count), np.int32), max(_PAIRS_PER_STEP // max(len(names), 1), 1)
+    entry_of = np.searchsorted(first_name, np.arange(len(names)), "right") - 1
+
+    def leaders(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        per_entry = np.maximum.reduceat(scores, first_name, axis=1)
+        top = np.argsort(-per_entry.astype(np.int8), axis=1, kind="stable")[:, :count]
+        return top, np.take_along_axis(per_entry, top, axis=1)
+
+    for start in range(0, len(texts) if count else 0, step):
+        rows = slice(start, start + step)
+        bounds = score_bounds(texts[rows], names)
+        scores = np.full_like(bounds, -1)
+        pairs = np.nonzero((leaders(bounds, _TRIED_FIRST * count)[0][:, :, None] == entry_of).any(axis=1))
+        scores[pairs] = jaro_winkler(texts[rows], names, *pairs)
+        bar = np.maximum(leaders(scores, count)[1][:, -1], bars[rows])
+        pairs = np.nonzero((scores < 0) & (bounds >= bar[:, None]))
+        scores[pairs] = jaro_winkler(texts[rows], names, *pairs)
+        best[:, rows] = leaders(scores, count)
+    return best[0], best[1]

@@ -1,28 +1,40 @@
-"""Matching strings by Jaro-Winkler similarity, ignoring case. Every result here is exact."""
+"""Matching strings by Jaro-Winkler similarity, ignoring case. Results are exact unless a caller asks otherwise."""
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fedstar.functions import similarity
-from fedstar.functions.similarity import jaro_winkler, letter_sets, overlap_needed, signatures
+from fedstar import functions
+from fedstar.functions.signatures import LETTER_CLASSES, MOST_REPEATS, signatures
+from fedstar.functions.similarity import (
+    MAX_PREFIX,
+    PREFIX_WEIGHT,
+    best_entries,
+    jaro_winkler,
+    letter_sets,
+    overlap_needed,
+)
 from fedstar.operators.components import clusters
-from fedstar.operators.grouping import first_per_key
-from fedstar.operators.joins import shuffle_partitions, source_bytes, tiled_join
+from fedstar.operators.grouping import first_per_key, summarise, union_all
+from fedstar.operators.joins import lookup, shuffle_partitions, source_bytes, tiled_join
 from fedstar.sources.scratch import pin
 
 # The scoring code travels with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(similarity)
+cloudpickle.register_pickle_by_value(functions)
 
 # Below this score, strings of almost any two lengths can match and signatures stop being selective.
 LOWEST_THRESHOLD = 80
 
-_PAIRS_PER_STEP = 50_000
+# A list of up to this many names travels with the tasks, and a longer one meets the texts in tiles of about this side.
+_BLOCK_ROWS = 5000
+# Shorter texts are signed by their letters, not by their traits.
+_LONG_TEXT = 11
 _TEXTS_PER_STEP = 500
 # Up to this much input, spreading the work costs more than it can save.
 _SMALL_INPUT_BYTES = 256 * 1024
@@ -43,48 +55,115 @@ def _apply_once(udf: Callable[..., Column], *texts: str | Column) -> Column:
     return udf.asNondeterministic()(*map(F.lower, texts))
 
 
+def _ranked(texts: list[str], names: Sequence[tuple[str, str]], count: int, bars: np.ndarray) -> pa.StructArray:
+    """The `entry` and `score` of the `best_entries`, the same number for each text in turn."""
+    names = sorted(names)
+    entries, first_name = np.unique(np.array([entry for entry, _ in names], object), return_index=True)
+    best, scores = best_entries(texts, [name.lower() for _, name in names], first_name, min(count, len(entries)), bars)
+    found = [pa.array(entries[best.ravel()], pa.string()), pa.array(scores.ravel())]
+    return pa.StructArray.from_arrays(found, ["entry", "score"])
+
+
 def closest_entries(text: Column, names: Sequence[tuple[str, str]], count: int) -> Column:
     """The `count` entries of a bounded list that are closest to the text, as an array of (entry, score).
 
     `names` holds pairs of an entry and one of its names. An entry scores as its best name does, and ties
     go to the smaller entry. A null text has no closest entries.
     """
-    names = sorted(names)
-    spellings = [name.lower() for _, name in names]
-    entries, first_name = np.unique(np.array([entry for entry, _ in names], object), return_index=True)
-    step = max(_PAIRS_PER_STEP // max(len(names), 1), 1)
-    count = min(count, len(entries))
+    count = min(count, len({entry for entry, _ in names}))
 
     @F.arrow_udf("array<struct<entry: string, score: int>>")
     def closest(texts: pa.Array) -> pa.Array:
-        given = texts.drop_null().to_pylist() if count else []
-        best, best_score = np.zeros((2, len(given), count), np.int32)
-        for start in range(0, len(given), step):
-            some = given[start : start + step]
-            text_at, name_at = np.divmod(np.arange(len(some) * len(spellings)), len(spellings))
-            scores = jaro_winkler(some, spellings, text_at, name_at).reshape(len(some), -1)
-            scores = np.maximum.reduceat(scores, first_name, axis=1)
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            best[start : start + step] = top
-            best_score[start : start + step] = np.take_along_axis(scores, top, axis=1)
-        found = [pa.array(entries[best.ravel()], pa.string()), pa.array(best_score.ravel())]
+        given = texts.drop_null().to_pylist()
         ends = np.cumsum(texts.is_valid().to_numpy(zero_copy_only=False)) * count
-        return pa.ListArray.from_arrays(np.append(0, ends), pa.StructArray.from_arrays(found, ["entry", "score"]))
+        return pa.ListArray.from_arrays(np.append(0, ends), _ranked(given, names, count, np.zeros(len(given))))
 
     return _apply_once(closest, text)
 
 
-def _signed(rows: DataFrame, text: str, threshold: int, is_left: bool) -> DataFrame:
-    """Each row once per `_signature` of its text, with the text's length and letter set."""
+def with_closest(rows: DataFrame, text: str, names: DataFrame, count: int) -> DataFrame:
+    """Add the `closest_entries` to the SQL `text` as `closest`, from a table of `entry` and `name` of any size."""
+    if len(listed := names.take(_BLOCK_ROWS + 1)) <= _BLOCK_ROWS:
+        return rows.withColumn("closest", closest_entries(F.expr(text), list(map(tuple, listed)), count))
+    keyed = pin(rows.selectExpr("*", f"lower({text}) AS _text"))
+    closest = _closest_in_tiles(keyed.select("_text").dropna().distinct(), names, count)
+    return lookup(keyed, closest, ["_text"]).selectExpr(*rows.columns, "coalesce(closest, array()) AS closest")
+
+
+def _closest_in_tiles(texts: DataFrame, names: DataFrame, count: int) -> DataFrame:
+    """A text first meets the names of the nearest length. That sets a bar, which rules out the lengths too far off."""
+    names = pin(names.selectExpr("entry", "name", "length(lower(name)) AS size"))
+    # A list with n lengths has over n * n / 2 characters, so this stays small.
+    parts = dict(summarise(names, ["size"], parts=f"ceil(count(*) / {_BLOCK_ROWS})").collect())
+    name_parts = f"map({', '.join(f'{size}, {n}' for size, n in parts.items())})"
+    text_parts, tile = texts.count() // _BLOCK_ROWS + 1, ["size", "name_part", "text_part"]
+
+    def in_tile(asked: pa.Table, block: pa.Table) -> pa.Table:
+        listed = list(zip(block["entry"].to_pylist(), block["name"].to_pylist(), strict=True))
+        found = _ranked(asked["_text"].to_pylist(), listed, count, asked["bar"].to_numpy())
+        askers = asked.take(np.arange(len(asked)).repeat(len(found) // max(len(asked), 1)))
+        return pa.table([askers["_text"], askers["bar"], *found.flatten()], ["_text", "bar", "entry", "score"])
+
+    def tiled(rows: DataFrame, own: str, own_parts: str | int, other: str, other_parts: str | int) -> GroupedData:
+        placed = f"int(pmod(xxhash64({rows.columns[0]}), {own_parts})) AS {own}"
+        copied = rows.selectExpr("*", placed, f"explode(sequence(0, {other_parts} - 1)) AS {other}")
+        return copied.repartition(shuffle_partitions(rows), *tile).groupBy(*tile)
+
+    def meet(barred: DataFrame, sizes: str) -> DataFrame:
+        sides = ("text_part", text_parts), ("name_part", f"{name_parts}[size]")
+        asked = tiled(barred.selectExpr("_text", "bar", f"explode({sizes}) AS size"), *sides[0], *sides[1])
+        tiles = asked.cogroup(tiled(names, *sides[1], *sides[0]))
+        return tiles.applyInArrow(in_tile, "_text string, bar int, entry string, score int").where("score >= bar")
+
+    def leading(found: DataFrame) -> DataFrame:
+        rank = "row_number() OVER (PARTITION BY _text ORDER BY score DESC, entry) AS rank"
+        return summarise(found, ["_text", "entry"], score="max(score)").selectExpr("*", rank).where(f"rank <= {count}")
+
+    nearest = f"array_min(transform(map_keys({name_parts}), n -> struct(abs(n - length(_text)) AS gap, n AS n))).n"
+    first = pin(leading(meet(texts.selectExpr("*", "0 AS bar"), f"array({nearest})")))
+    bars = summarise(first, ["_text"], bar=f"IF(count(*) = {count}, min(score), 0)")
+    lost = f"abs(n - length(_text)) / greatest(n, length(_text), 1) / 3 * {1 - MAX_PREFIX * PREFIX_WEIGHT}D"
+    others = meet(bars, f"filter(array_remove(map_keys({name_parts}), {nearest}), n -> 100.001 - 100 * {lost} >= bar)")
+    in_order = "sort_array(collect_list(struct(rank, struct(entry, score) AS found))).found"
+    return summarise(leading(union_all([first, others])), ["_text"], closest=in_order)
+
+
+class _Signing(NamedTuple):
+    """What both sides of a join must agree on; see `signatures`."""
+
+    threshold: int
+    trait_shares: np.ndarray | None
+    is_exact: bool
+
+
+def _signing(threshold: int, *sides: DataFrame, is_exact: bool = True) -> _Signing:
+    """Count the traits of the long texts in some single columns, unless they are so few that any order will do."""
     if not LOWEST_THRESHOLD <= threshold <= 100:
         raise ValueError(f"The threshold must lie between {LOWEST_THRESHOLD} and 100, not {threshold}.")
+    if not is_exact or max(map(source_bytes, sides)) <= _SMALL_INPUT_BYTES:
+        return _Signing(threshold, None, is_exact)
+    texts = union_all(side.toDF("text") for side in sides).where(f"length(text) >= {_LONG_TEXT}")
+    classes = f"sort_array(transform(split(lower(text), ''), c -> ascii(c) % {LETTER_CLASSES})) AS classes"
+    # Every text is also given the trait -1, which counts them.
+    trait = f"transform(classes, (c, n) -> (n + 1 - array_position(classes, c)) * {LETTER_CLASSES} + c) || array(-1L)"
+    held = texts.selectExpr(classes).selectExpr(f"explode({trait}) AS trait")
+    counts = np.zeros(LETTER_CLASSES * MOST_REPEATS + 1)
+    for number, holders in held.where(f"trait < {len(counts) - 1}").groupBy("trait").count().collect():
+        counts[number] = holders
+    return _Signing(threshold, counts[:-1] / max(counts[-1], 1), is_exact)
+
+
+def _signed(rows: DataFrame, text: str, signing: _Signing, is_left: bool) -> DataFrame:
+    """Each row once per `_signature` of its text, with the text's length and letter set."""
+    threshold, trait_shares, is_exact = signing
 
     def sign_some(texts: pa.Array) -> pa.Array:
         sizes = pc.utf8_length(texts).to_numpy().astype(np.int64)
         parts = []
         for size in np.unique(sizes):
             alike = texts.filter(sizes == size).to_pylist()
-            fields = [sizes[sizes == size], letter_sets(alike), pa.array(signatures(alike, threshold, is_left))]
+            signed = signatures(alike, threshold, is_left, trait_shares, is_exact)
+            fields = [sizes[sizes == size], letter_sets(alike), pa.array(signed)]
             parts.append(pa.StructArray.from_arrays(fields, ["size", "letters", "signatures"]))
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(sizes, kind="stable")))
 
@@ -129,14 +208,20 @@ def _verified(candidates: DataFrame, left_text: str, right_text: str, threshold:
     return hopeful.withColumn("score", _apply_once(score, left_text, right_text)).where(f"score >= {threshold}")
 
 
-def similar_pairs(left: DataFrame, right: DataFrame, left_text: str, right_text: str, threshold: int) -> DataFrame:
+def similar_pairs(
+    left: DataFrame, right: DataFrame, left_text: str, right_text: str, threshold: int, is_exact: bool = True
+) -> DataFrame:
     """Every left and right row whose texts score at least `threshold`, with that `score`.
 
     Both sides may be large: they meet in an equi-join on signatures that no match can avoid sharing. A
     pair comes back once per shared signature, so follow with `distinct` or an aggregate. The sides should
     hold distinct texts and must not share column names.
+
+    Unless it `is_exact`, long texts meet on locality-sensitive hashes, which miss a few matches but spare nearly all
+    comparisons of unrelated texts. Scores are exact either way.
     """
-    candidates = _meet(_signed(left, left_text, threshold, True), _signed(right, right_text, threshold, False))
+    signing = _signing(threshold, left.select(left_text), right.select(right_text), is_exact=is_exact)
+    candidates = _meet(_signed(left, left_text, signing, True), _signed(right, right_text, signing, False))
     matches = _verified(candidates, left_text, right_text, threshold)
     return matches.selectExpr(*left.columns, *right.columns, "score")
 
@@ -149,14 +234,15 @@ def similarity_clusters(texts: DataFrame, threshold: int) -> DataFrame:
     ended up in different clusters are paired.
     """
     texts = pin(texts)
-    leaders = first_per_key(_signed(texts.toDF("b"), "b", threshold, False), ["_signature"], ["b"])
-    to_leader = _meet(_signed(texts.toDF("a"), "a", threshold, True), leaders).where("a != b")
+    signing = _signing(threshold, texts)
+    leaders = first_per_key(_signed(texts.toDF("b"), "b", signing, False), ["_signature"], ["b"])
+    to_leader = _meet(_signed(texts.toDF("a"), "a", signing, True), leaders).where("a != b")
     sure = _verified(to_leader.drop("_signature").distinct(), "a", "b", threshold).select("a", "b")
     rough = pin(clusters(texts, sure))
     large = f"cluster_size > {_LARGE_CLUSTER}"
 
     def side(members: DataFrame, text: str) -> DataFrame:
-        return _signed(members.drop("cluster_size").toDF(text, f"{text}_cluster"), text, threshold, text == "a")
+        return _signed(members.drop("cluster_size").toDF(text, f"{text}_cluster"), text, signing, text == "a")
 
     left = side(rough, "a")
     candidates = _meet(left, side(rough.where(f"NOT {large}"), "b"))

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fedstar.config import Settings
-from fedstar.functions.cells import match_key
-from fedstar.operators.fuzzy import closest_entries, spread_for_scoring
+from fedstar.functions.cells import clean, match_key
+from fedstar.operators.fuzzy import spread_for_scoring, with_closest
 from fedstar.operators.grouping import summarise, union_all
 from fedstar.operators.joins import lookup
 from fedstar.plans.identity.decisions import COUNTRY_DECISION
 from fedstar.sources.extracts import CuratedLists
-from fedstar.sources.scratch import pin
 
 
 def _settle(sightings: DataFrame, decisions: DataFrame, lists: CuratedLists) -> DataFrame:
@@ -47,25 +46,10 @@ def _settle(sightings: DataFrame, decisions: DataFrame, lists: CuratedLists) ->
 
 
 def _with_closest(spellings: DataFrame, lists: CuratedLists, count: int) -> DataFrame:
-    """Add the `closest` countries to each spelling that has no answer, by their official and common names.
-
-    The list is scored one block at a time, keeping the best so far.
-    """
-    unanswered = F.expr("IF(answer IS NULL, normalized_key, NULL)")
-    ranked = "sort_array(transform(closest || in_block, found -> struct(-found.score, found))).found"
-    for block in lists.blocks("country"):
-        names = [
-            (entry.entry_key, name.strip(" "))
-            for entry in block
-            for name in (entry.country_name_iso_official, entry.country_name_common)
-            if name and name.strip(" ")
-        ]
-        if "closest" in spellings.columns:
-            scored = pin(spellings).withColumn("in_block", closest_entries(unanswered, names, count))
-            spellings = scored.withColumn("closest", F.expr(f"slice({ranked}, 1, {count})")).drop("in_block")
-        else:
-            spellings = spellings.withColumn("closest", closest_entries(unanswered, names, count))
-    return spellings
+    """Add the `closest` countries to each spelling that has no answer, by their official and common names."""
+    both = f"explode(array({clean('country_name_iso_official')}, {clean('country_name_common')})) AS name"
+    names = lists.table("country").selectExpr("entry_key AS entry", both).dropna()
+    return with_closest(spellings, "IF(answer IS NULL, normalized_key, NULL)", names, count)
 
 
 def resolve_countries(

@@ -29,8 +29,8 @@ def spelling_clusters(countries: DataFrame, settings: Settings) -> DataFrame:
 
 
 def acronym_candidates(sightings: DataFrame, records: DataFrame, settings: Settings) -> DataFrame:
-    """Every plan organisation whose acronym resembles an unrecognised one, not only the closest."""
-    pairs = pin(close_acronyms(sightings, records, settings).drop("first_entity").distinct())
+    """The plan organisations whose acronym resembles an unrecognised one. Of long ones a few may be missed."""
+    pairs = pin(close_acronyms(sightings, records, settings, is_exact=False).drop("first_entity").distinct())
     plans = records.selectExpr("ma_acronym AS plan_acronym", "entity_code_num")
     return balanced_join(plans, pairs, ["plan_acronym"], "inner").selectExpr(
         "ma_acronym", "entity_code_num", "plan_acronym", "score"

@@ -57,7 +57,7 @@ def _field_acronyms(sightings: DataFrame, settings: Settings) -> DataFrame:
     return sightings.where(f"ma_acronym != {literal(settings.secretariat_acronym)}")
 
 
-def close_acronyms(sightings: DataFrame, records: DataFrame, settings: Settings) -> DataFrame:
+def close_acronyms(sightings: DataFrame, records: DataFrame, settings: Settings, is_exact: bool = True) -> DataFrame:
     """The plan acronyms that resemble each field acronym which equals none of them; pairs may repeat.
 
     A plan acronym that several organisations share is compared once, and comes with the smallest of
@@ -72,6 +72,7 @@ def close_acronyms(sightings: DataFrame, records: DataFrame, settings: Settings)
         "ma_acronym",
         "plan_acronym",
         settings.match_threshold,
+        is_exact,
     )
 
 

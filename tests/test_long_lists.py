@@ -3,9 +3,9 @@
 import pytest
 
 from fedstar import build
+from fedstar.operators import fuzzy
 from fedstar.queries import dimensions, identity
 from fedstar.queries.loads import LATEST_RUN
-from fedstar.sources import extracts
 from tests import small_federation
 from tests.support import bag, by_key, write_inputs
 
@@ -46,5 +46,5 @@ def test_the_warehouse_is_built_when_the_lists_are_too_large_to_broadcast(spark,
 
 def test_countries_scored_block_by_block_rank_as_all_at_once(spark, small_dir, monkeypatch):
     at_once = bag(identity.fuzzy_country_candidates(spark, small_dir))
-    monkeypatch.setattr(extracts, "_BLOCK_ENTRIES", 2)
+    monkeypatch.setattr(fuzzy, "_BLOCK_ROWS", 2)
     assert bag(identity.fuzzy_country_candidates(spark, small_dir)) == at_once

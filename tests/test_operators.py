@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from fedstar.operators import components
 from fedstar.operators.containment import containing_pairs
-from fedstar.operators.fuzzy import closest_entries, similar_pairs, similarity_clusters, spread_for_scoring
+from fedstar.operators.fuzzy import (
+    closest_entries,
+    similar_pairs,
+    similarity_clusters,
+    spread_for_scoring,
+    with_closest,
+)
 from fedstar.operators.grouping import first_per_key, last_per_key, nulls_last
 from fedstar.operators.joins import fan_outs, fits_broadcast, lookup, salted_join, tiled_join
 from fedstar.operators.numbering import number_rows
@@ -146,6 +152,21 @@ def test_closest_entries_rank_by_best_name_then_by_entry(spark):
     }
 
 
+def test_a_list_too_long_to_travel_ranks_as_scoring_every_name_does(spark, monkeypatch):
+    monkeypatch.setattr("fedstar.operators.fuzzy._BLOCK_ROWS", 40)
+    names = [(f"{n % 150:03}", name) for n, name in enumerate(random_words(400, "abcDé", range(4, 9), seed=6))]
+    names += [("long", "abc" * 9)]
+    texts = [*random_words(70, "ABcd", range(1, 13), seed=7), "xyz", "abc" * 20, ""]
+
+    def plain_closest(text: str) -> list[tuple]:
+        scored = sorted((plain_jaro_winkler(text.lower(), name.lower()), entry) for entry, name in names)
+        return sorted({entry: score for score, entry in scored}.items(), key=lambda one: (-one[1], one[0]))[:3]
+
+    listed = spark.createDataFrame(names, ["entry", "name"])
+    closest = with_closest(frame(spark, text=[*texts, None]), "text", listed, 3)
+    assert by_key(closest, "text", "closest") == {None: []} | {text: plain_closest(text) for text in texts}
+
+
 def test_clusters_follow_long_chains_across_tasks(spark, configured, monkeypatch):
     monkeypatch.setattr(components, "_LINKS_PER_BLOCK", 100)
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -1,14 +1,18 @@
 import random
+from collections import Counter, defaultdict
 from itertools import groupby, product
+from string import ascii_lowercase
 
 import numpy as np
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fedstar.functions.similarity import jaro_winkler, letter_sets, overlap_needed, signatures
-from tests.support import plain_jaro_winkler
+from fedstar.functions import similarity
+from fedstar.functions.signatures import LETTER_CLASSES, MOST_REPEATS, signatures
+from fedstar.functions.similarity import best_entries, jaro_winkler, letter_sets, overlap_needed, score_bounds
+from fedstar.operators import fuzzy
+from tests.support import frame, plain_jaro_winkler
 
 
 def all_scores(left: list[str], right: list[str]) -> np.ndarray:
@@ -52,12 +56,48 @@ def test_batches_score_as_the_definition_does(left, right):
     assert all_scores(left, right).tolist() == [[plain_jaro_winkler(a, b) for b in right] for a in left]
 
 
+@given(TEXTS, TEXTS)
+@settings(deadline=None, database=None)
+def test_no_score_exceeds_its_bound(left, right):
+    assert (all_scores(left, right) <= score_bounds(left, right)).all()
+
+
+@pytest.mark.parametrize(("count", "most_scored"), [(1, 0.03), (3, 0.2)])
+def test_the_best_entries_are_those_of_scoring_all_names_though_fewer_are_scored(monkeypatch, count, most_scored):
+    chance, scored = random.Random(1), []
+    names = ["".join(chance.choices(ascii_lowercase, k=chance.randint(4, 20))) for _ in range(1000)]
+    texts = [misspell(name, ascii_lowercase, chance) for name in names[:300]]
+    per_entry = all_scores(texts, names).reshape(300, 500, 2).max(axis=2)
+    monkeypatch.setattr(similarity, "jaro_winkler", lambda *pairs: scored.extend(pairs[2]) or jaro_winkler(*pairs))
+    best, scores = best_entries(texts, names, np.arange(0, 1000, 2), count, np.zeros(300))
+    assert (best == np.argsort(-per_entry, kind="stable")[:, :count]).all()
+    assert (scores == -np.sort(-per_entry)[:, :count]).all()
+    assert len(scored) < 300 * 1000 * most_scored
+
+
+def trait_shares(texts: list[str]) -> np.ndarray:
+    shares = np.zeros((MOST_REPEATS, LETTER_CLASSES))
+    for text in texts:
+        for letter_class, count in Counter(ord(letter) % LETTER_CLASSES for letter in text).items():
+            shares[:count, letter_class] += 1
+    return shares.ravel() / len(texts)
+
+
+def signed(texts: list[str], *how) -> list[set[int]]:
+    return [set(own.tolist()) for _, alike in groupby(texts, len) for own in signatures(list(alike), *how)]
+
+
+def meetings(left: list[str], right: list[str], *how) -> set[tuple[int, int]]:
+    holders = defaultdict(list)
+    for j, own in enumerate(signed(right, 90, False, *how)):
+        for signature in own:
+            holders[signature].append(j)
+    return {(i, j) for i, own in enumerate(signed(left, 90, True, *how)) for one in own for j in holders.get(one, ())}
+
+
 def assert_no_match_is_filtered_out(texts: list[str], threshold: int) -> None:
     texts = sorted(texts, key=len)
-    as_left, as_right = (
-        [set(own.tolist()) for _, alike in groupby(texts, len) for own in signatures(list(alike), threshold, side)]
-        for side in (True, False)
-    )
+    as_left, as_right = (signed(texts, threshold, side, trait_shares(texts)) for side in (True, False))
     letters = [int(letter_sets([text])[0]) % 2**64 for text in texts]
     matches = np.argwhere(all_scores(texts, texts) >= threshold)
     assert len(matches) >= len(texts)
@@ -84,15 +124,41 @@ def test_misspellings_that_match_share_a_signature(threshold, size):
 
 @pytest.mark.parametrize(
     ("opening", "size", "most_meeting"),
-    [("", 8, 0.001), ("fpa", 5, 0.01), ("fpan", 8, 0.05), ("", 30, 0.06), ("", 48, 0.1), ("", 60, 0.2)],
+    [("", 8, 0.001), ("fpa", 5, 0.01), ("fpan", 8, 0.05), ("", 30, 0.06), ("", 48, 0.05), ("", 60, 0.1)],
 )
 def test_unrelated_texts_rarely_share_a_signature(opening, size, most_meeting):
     chance = random.Random(1)
     texts = [opening + "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=size)) for _ in range(300)]
-    left, right = (
-        pd.DataFrame({"signature": signatures(side, 90, is_left)}).explode("signature").astype("int64").reset_index()
-        for side, is_left in ((texts[:150], True), (texts[150:], False))
-    )
-    meeting = set(left.merge(right, on="signature")[["index_x", "index_y"]].itertuples(index=False))
+    meeting = meetings(texts[:150], texts[150:], trait_shares(texts))
     assert set(map(tuple, np.argwhere(all_scores(texts[:150], texts[150:]) >= 90))) <= meeting
     assert len(meeting) < most_meeting * 150 * 150
+
+
+@pytest.mark.parametrize("size", [14, 24, 40])
+def test_matches_meet_whatever_the_shares_of_the_traits(size):
+    chance = random.Random(size)
+    original = "".join(chance.choices(ascii_lowercase, k=size))
+    texts = [misspell(original, ascii_lowercase, chance) for _ in range(15)]
+    for shares in (None, np.random.default_rng(size).random(LETTER_CLASSES * MOST_REPEATS) ** 100):
+        assert set(map(tuple, np.argwhere(all_scores(texts, texts) >= 90))) <= meetings(texts, texts, shares)
+
+
+def test_spark_counts_the_traits_of_the_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "_SMALL_INPUT_BYTES", 0)
+    texts = ["Velmora Family League", "e" * 50 + "é𝄞", "Aruvan Care Circle"]
+    counted = fuzzy._signing(90, frame(spark, a=[*texts[:2], "short", None]), frame(spark, b=texts[2:]))
+    assert (counted.trait_shares == trait_shares([text.lower() for text in texts])).all()
+
+
+@pytest.mark.parametrize("size", [8, 16, 30, 130])
+def test_banding_finds_nearly_all_matches_among_about_as_many_candidates(size):
+    chance, candidates = random.Random(size), []
+    for count in (250, 1000):
+        right = ["".join(chance.choices(ascii_lowercase, k=size)) for _ in range(count)]
+        pairs = sorted(((misspell(text, ascii_lowercase, chance), text) for text in right), key=lambda two: len(two[0]))
+        left, right = map(list, zip(*pairs, strict=True))
+        matching = np.flatnonzero(jaro_winkler(left, right, np.arange(count), np.arange(count)) >= 90)
+        met = meetings(left, right, None, False)
+        assert np.mean([(n, n) in met for n in matching]) > 0.95
+        candidates.append(len(met))
+    assert candidates[1] < 5 * candidates[0]
