@@ -48,11 +48,10 @@ class _Queue:
         for start, end in pairwise([0, *np.flatnonzero(bands[1:] != bands[:-1]) + 1, len(bands)] if len(bands) else ()):
             self._blocks[int(bands[start])].append(self._spool.keep(*(column[start:end] for column in columns)))
 
-    def push_suffixes(self, at: np.ndarray, symbol: np.ndarray, shared: np.ndarray, chosen: np.ndarray) -> None:
-        """Add the `chosen` of some suffixes, each with the least of `shared` since the last one of its band."""
-        bands = (symbol >> _BAND_SHIFT).astype(np.uint16)
-        order, least = _regrouped(bands, shared, chosen, self._least_since)
-        self.push(bands[order], at[order], symbol[order], least)
+    def push_induced(self, at: np.ndarray, before: np.ndarray, shared: np.ndarray, chosen: np.ndarray) -> None:
+        """Add the suffix before each chosen one, with the least of `shared` since the last one of its band."""
+        order, bands, least = _regrouped(_bands(before), shared, chosen, self._least_since)
+        self.push(bands, at.take(order) - 1, before.take(order), least)
 
     def pop(self, band: int, count: float) -> Iterator[list[np.ndarray]]:
         """Batches of about `count` tuples until the band is empty, including those that are pushed meanwhile."""
@@ -62,6 +61,10 @@ class _Queue:
             yield next(_rebatched(loaded, count))
 
 
+def _bands(symbols: np.ndarray) -> np.ndarray:
+    return (symbols >> _BAND_SHIFT).astype(np.uint16)
+
+
 def _rebatched(batches: Iterable[Sequence[np.ndarray]], count: float) -> Iterator[list[np.ndarray]]:
     """Batches of columns, joined until they have `count` rows."""
     for run in runs_of((batch for batch in batches if len(batch[0])), count, lambda batch: len(batch[0])):
@@ -69,12 +72,12 @@ def _rebatched(batches: Iterable[Sequence[np.ndarray]], count: float) -> Iterato
 
 
 def _regrouped(keys: np.ndarray, shared: np.ndarray, chosen: np.ndarray, least_since: np.ndarray) -> tuple:
-    """The chosen rows in stable order of key, and for each the least of `shared` since the last with that key.
+    """The chosen rows in stable order of key, their keys, and the least of `shared` since each key last came.
 
     `least_since` carries those minima from one batch to the next, and is -1 before a key's first row.
     """
-    order = chosen[np.argsort(keys[chosen], kind="stable")]
-    keys, is_first = keys[order], np.ones(len(order) + 1, bool)
+    order = chosen.take(np.argsort(keys.take(chosen), kind="stable"))
+    keys, is_first = keys.take(order), np.ones(len(order) + 1, bool)
     is_first[1:-1] = keys[1:] != keys[:-1]
     firsts, lasts = np.flatnonzero(is_first[:-1]), order[is_first[1:]]
     starts = np.append(0, order + 1)[:-1]
@@ -88,7 +91,7 @@ def _regrouped(keys: np.ndarray, shared: np.ndarray, chosen: np.ndarray, least_s
     least[firsts] = np.minimum(least[firsts], least_since[keys[firsts]])
     np.minimum(least_since, shared.min(), out=least_since)
     least_since[keys[firsts]] = _least_between(table, lasts + 1, len(shared))
-    return order, least
+    return order, keys, least
 
 
 def _least_between(table: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -156,8 +159,8 @@ class SuffixSorter:
             symbols = text.take(np.arange(start, start + 2 * self.batch + 1))
             steps = np.flatnonzero(symbols[1:] != symbols[:-1])
             turns = np.append(turns[-1], start + steps + 1)
-            falls = np.append(falls[-1], symbols[steps + 1] < symbols[steps])
-            yield turns[:-1][falls[:-1] & ~falls[1:]]
+            falls = np.append(falls[-1], (symbols[1:] < symbols[:-1]).take(steps))
+            yield turns.take(np.flatnonzero(falls[:-1] > falls[1:]))
         yield turns[-1:]
 
     def _reduced(self, text: _Text, found: list[Block]) -> tuple[_Text, Paged]:
@@ -169,11 +172,13 @@ class SuffixSorter:
 
         def named() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             nonlocal count
-            seen, least_since = 0, np.full(1, -1, np.int16)
-            seeds = ((at, np.ones(len(at), np.int16)) for at, _ in map(Block.load, found))
+            seen, kinds, own = 0, [0], [0]
+            banded = (at.take(np.argsort(_bands(text.take(at)), kind="stable")) for at, _ in map(Block.load, found))
+            seeds = ((at, np.ones(len(at), np.int16)) for at in banded)
             for at, is_alike, is_valley in self._both_sweeps(text, seeds, None):
-                order, alike = _regrouped(np.zeros(len(at), np.uint8), is_alike, np.flatnonzero(is_valley), least_since)
-                names = count + np.cumsum(alike < 1)
+                order, kinds = np.flatnonzero(is_valley), kinds[-1] + np.cumsum(is_alike == 0)
+                own = np.append(own[-1], kinds.take(order))
+                names = count + np.cumsum(own[1:] != own[:-1])
                 samples.extend(names[-seen % self.batch :: self.batch])
                 count, seen = names.max(initial=count), seen + len(names)
                 yield at[order], names
@@ -201,13 +206,15 @@ class SuffixSorter:
 
     def _common(self, text: _Text, at: np.ndarray, other: np.ndarray, shared: np.ndarray) -> np.ndarray:
         """The common prefixes of pairs of suffixes, comparing from the part that is known to be `shared`."""
-        rows = np.arange(len(at))
-        while len(rows := rows[shared[rows] < self.depth]):
-            ahead = shared[rows] + np.arange(min(4096 // len(rows) + 1, 64))[:, None]
-            own = text.symbols.take(at[rows] + ahead)
-            agree = np.logical_and.accumulate((own == text.symbols.take(other[rows] + ahead)) & (own > 0))
-            shared[rows] += agree.sum(axis=0)
-            rows = rows[agree[-1]]
+        rows, known = np.arange(len(at)), shared
+        while len(rows):
+            ahead = known + np.arange(min(4096 // len(rows) + 1, 64))[:, None]
+            own = text.symbols.take(at.take(rows) + ahead)
+            agree = (own == text.symbols.take(other.take(rows) + ahead)) & (own > 0)
+            agree = np.logical_and.accumulate(agree) if len(agree) > 1 else agree
+            shared[rows] = known = known + agree.sum(axis=0, dtype=np.int8)
+            going = np.flatnonzero(agree[-1] & (known < self.depth))
+            rows, known = rows.take(going), known.take(going)
         return np.minimum(shared, self.depth).astype(np.int16)
 
     def _reversed(self, batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple]:
@@ -228,10 +235,10 @@ class SuffixSorter:
             yield at, shared, turns & ~is_seed
 
     def _sweep(self, text: _Text, given: Iterable[tuple], depth: int | None) -> Iterator[tuple]:
-        """The given seeds, and every suffix that falls all the way to one of them, in ascending order."""
+        """Seeds, given in batches sorted by band, and every suffix that falls to one of them, in ascending order."""
         seeds, induced = (_Queue(self.queues, len(text.is_single)) for _ in range(2))
-        for at, shared in _rebatched(given, self.batch):
-            seeds.push_suffixes(at, text.take(at), shared, np.arange(len(at)))
+        for at, shared in given:
+            seeds.push(_bands(symbol := text.take(at)), at, symbol, shared)
         last_at = last_symbol = 0
         for band in range(len(text.is_single)):
             for at, symbol, shared, is_seed in self._band(text, band, induced, seeds, depth):
@@ -241,19 +248,21 @@ class SuffixSorter:
                     shared[seams] = self._common(text, at[seams], other, np.zeros_like(seams))
                 before, last_at, last_symbol = text.take(at - 1), at[-1], symbol[-1]
                 induces = _induces(before, symbol, is_seed)
-                induced.push_suffixes(at - 1, before, shared, np.flatnonzero(induces))
+                induced.push_induced(at, before, shared, np.flatnonzero(induces))
                 yield at, shared, is_seed, ~induces & (before > 0)
 
     def _band(self, text: _Text, band: int, induced: _Queue, seeds: _Queue, depth: int | None) -> Iterator[tuple]:
         """One band of a sweep. A single symbol streams through; several are few suffixes, and ordered together."""
         is_single, parts = text.is_single[band], []
         for queue in (induced, seeds):
-            for at, symbol, shared in queue.pop(band, self.batch if is_single else np.inf):
-                if not is_single:
+            for n, (at, symbol, shared) in enumerate(queue.pop(band, self.batch if is_single else np.inf)):
+                if not is_single and (symbol[1:] < symbol[:-1]).any():
                     unseen = np.full(1 << _BAND_SHIFT, -1, np.int16)
-                    order, shared = _regrouped(symbol.astype(np.uint16), shared, np.arange(len(at)), unseen)
-                    at, symbol = at[order], symbol[order]
-                shared = np.clip(shared + bool(depth and queue is induced), 0, depth or 1)
+                    order, _, shared = _regrouped(symbol.astype(np.uint16), shared, np.arange(len(at)), unseen)
+                    at, symbol = at.take(order), symbol.take(order)
+                if depth and queue is induced:
+                    shared += shared < depth
+                shared *= np.append(n > 0, symbol[1:] == symbol[:-1])
                 parts.append((at, symbol, shared, np.full(len(at), queue is seeds)))
                 if is_single:
                     yield parts.pop()
@@ -273,13 +282,16 @@ def _with_descendants(
         generations.append((generations[-1][0][stays] - 1, before[stays], rows[stays]))
         rows, are_seeds = rows[-1] + 1 + np.arange(len(stays)), np.False_
     at, symbol, parent = map(np.concatenate, zip(*generations, strict=True))
-    added = (0, len(at) - count)
+    added = len(at) - count
     # Within a symbol the queued suffixes come first, then the new ones, and the seeds last.
-    turn = np.pad(np.cumsum(shared < most) + (is_seed.astype(np.int64) << 31), added, constant_values=1 << 30)
-    key, rank = (symbol & (1 << _BAND_SHIFT) - 1).astype(np.int64) << 32 | turn, np.empty(len(at), np.int64)
-    for _ in range((len(generations) - 2).bit_length() + 1):
-        order = np.argsort(key, kind="stable")
-        is_new = np.diff(key[order], prepend=-1) != 0
-        rank[order] = np.cumsum(is_new)
-        key, parent = rank << 32 | rank[parent], parent[parent]
-    return at[order], symbol[order], np.where(is_new, np.pad(shared, added)[order], most), np.pad(is_seed, added)[order]
+    turn = np.append(np.cumsum(shared < most) + (is_seed.astype(np.int64) << 31), np.full(added, 1 << 30))
+    key = (symbol & (1 << _BAND_SHIFT) - 1).astype(np.int64) << 32 | turn
+    family = np.append(parent[count:][: len(generations[1][0])], np.arange(count, len(at)))
+    rank, parent = np.unique_inverse(key[family])[1], np.searchsorted(family, parent[family])
+    for _ in range((len(generations) - 2).bit_length()):
+        rank, parent = np.unique_inverse(rank << 32 | rank[parent])[1], parent[parent]
+    key[count:] += rank[family >= count]
+    order = np.argsort(key, kind="stable")
+    key, shared = key.take(order), np.append(shared, np.zeros(added, np.int16)).take(order)
+    np.putmask(shared[1:], key[1:] == key[:-1], most)
+    return at.take(order), symbol.take(order), shared, key & 1 << 31 > 0

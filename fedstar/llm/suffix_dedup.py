@@ -6,11 +6,11 @@ A window is a run of `min_bytes` bytes. Shards are formed so that equal windows
    that the corpus holds once cannot belong to a repeat, and its windows go nowhere.
 2. The windows of a seed with few uses go to the shard of its first holder. Neighbouring seeds mostly agree on that,
    so a copied passage travels as one piece. A common seed is a shard of its own.
-3. Of equal pieces, two stand for all. A shard that still has too many is sharded again with longer seeds, and in the
+3. Equal pieces become one with a count. A shard that still has too many is sharded again with longer seeds, and in the
    end with whole windows, so no line, passage or family of copies can gather in one task.
 
 Each shard's suffixes are then sorted by `induced_sort`. A window repeats if its suffix has `min_bytes` in common with
-a neighbour, so every removal rests on compared bytes; hashes only decide where they are compared.
+a neighbour or stands for several pieces, so every removal rests on compared bytes; hashes only decide where they meet.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fedstar.llm.arrays import let, record
 from fedstar.llm.corpus import ROW_KEY, annotate
 from fedstar.llm.induced_sort import SuffixSorter
-from fedstar.llm.texts import flat, offsets_of, per_text, ranges, struct_array
+from fedstar.llm.texts import flat, offsets_of, over_runs, owners, per_text, ranges, struct_array
 from fedstar.operators.grouping import summarise
 from fedstar.operators.joins import balanced_join, shuffle_partitions
 from fedstar.sources.scratch import Pin, new_folder, pin, qualified, temporary_pins
@@ -140,15 +140,6 @@ def _pieces(texts: DataFrame, rules: RepeatRules, choices: int, keep: Pin) -> Da
         return keep(named.selectExpr("*", ROW_KEY).toDF("row_key", "start", "shard", "text", "doc_id", "piece"))
 
 
-def _over_runs(values: np.ndarray, length: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
-    """One value for every run of `length`, combined from two shorter runs that may overlap."""
-    covered = 1
-    while covered < length:
-        shift = min(covered, length - covered)
-        values, covered = combine(values[:-shift], values[shift:]), covered + shift
-    return values
-
-
 def _blend(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     blended = first * np.uint64(0x9E3779B97F4A7C15)
     blended ^= second
@@ -159,9 +150,9 @@ def _anchors(data: np.ndarray, size: int, choices: int) -> Iterator[tuple[np.nda
     """The windows from which a new occurrence of a seed is the least, with its place and hash. The first wins a tie."""
     for start in range(0, len(data) - size + 1, _HASHED_AT_ONCE):
         block = data[start : start + _HASHED_AT_ONCE + size - 1].astype(np.uint64)
-        hashes = _over_runs(block, size - choices + 1, _blend)
+        hashes = over_runs(block, size - choices + 1, _blend)
         ranked = hashes * np.uint64(0xD6E8FEB86659FD93) & ~np.uint64(0xFFFF) | np.arange(len(hashes), dtype=np.uint64)
-        least = _over_runs(ranked, choices, np.minimum).astype(np.uint16)
+        least = over_runs(ranked, choices, np.minimum).astype(np.uint16)
         windows = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         yield start + windows, start + least[windows].astype(np.int64), hashes[least[windows]].view(np.int64)
 
@@ -202,10 +193,9 @@ def _sorted_out(distinct: DataFrame, rules: RepeatRules) -> DataFrame:
             nonlocal row
             size, shard = 0, None
             while row and (size < rules.sort_bytes or row["shard"] == shard):
-                for copy in range(row["copies"]):
-                    keys.append((row["doc_id"], row["version"], copy, len(row["text"]) + 1))
-                    yield row["text"]
-                size, shard, row = size + row["copies"] * len(row["text"]), row["shard"], next(rows, None)
+                keys.append((row["doc_id"], row["version"], row["copies"], len(row["text"])))
+                yield row["text"]
+                size, shard, row = size + len(row["text"]), row["shard"], next(rows, None)
 
         while row:
             sorter = SuffixSorter(rules.min_bytes, folder, rules.memory_bytes)
@@ -220,20 +210,22 @@ def _sorted_out(distinct: DataFrame, rules: RepeatRules) -> DataFrame:
 
 
 def _spans(sorter: SuffixSorter, suffixes: Iterator[tuple], keys: list[tuple]) -> Iterator[pa.RecordBatch]:
-    """The runs of sorted suffixes that share a whole window with a neighbour, as spans of their pieces."""
-    ids, versions, copy, sizes = np.array(keys).T
+    """The runs of sorted suffixes whose first window is there twice, as spans of their pieces."""
+    ids, versions, copies, sizes = np.array(keys).T
+    offsets = offsets_of(sizes + 1) + 1
 
-    def repeated() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        waiting = np.zeros(1, np.int64), np.zeros(1, bool)
-        for at, shared in chain(suffixes, [waiting]):
+    def ties() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        waiting = np.zeros(0, np.int64), np.zeros(0, bool)
+        for at, shared in chain(suffixes, [(0, 0)]):
             at, is_tied = np.append(waiting[0], at), np.append(waiting[1], shared >= sorter.depth)
-            waiting, found = (at[-1], is_tied[-1]), at[:-1][is_tied[:-1] | is_tied[1:]]
-            yield found, np.zeros(len(found), np.int8)
-
-    offsets = offsets_of(sizes) + 1
-    for at, _ in sorter.in_text_order(repeated()):
-        is_first = np.diff(at, prepend=-1) != 1
-        piece = np.searchsorted(offsets, at[is_first], "right") - 1
-        start, end = at[is_first] - offsets[piece], at[np.roll(is_first, -1)] - offsets[piece] + sorter.depth
-        spans = dict(doc_id=ids[piece], version=versions[piece], start=start.astype(np.int32), end=end.astype(np.int32))
-        yield pa.record_batch(spans).filter(copy[piece] == 0)
+            waiting = at[-1], is_tied[-1]
+            yield at[:-1], is_tied[:-1] | is_tied[1:]
+
+    for at, is_tied in sorter.in_text_order(ties()):
+        piece = owners(np.searchsorted(at, offsets))
+        has_window = at + sorter.depth <= (offsets[:-1] + sizes)[piece]
+        repeats = np.flatnonzero(has_window & (is_tied + copies[piece] > 1))
+        is_first = np.diff(at[repeats], prepend=-1) != 1
+        piece, first, last = piece[repeats[is_first]], at[repeats[is_first]], at[repeats[np.roll(is_first, -1)]]
+        start, end = np.int32(first - offsets[piece]), np.int32(last - offsets[piece] + sorter.depth)
+        yield pa.record_batch(dict(doc_id=ids[piece], version=versions[piece], start=start, end=end))
