@@ -17,7 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fedstar.llm.corpus import top_rows
 from fedstar.llm.texts import cut, flat, offsets_of, per_text, struct_array
 from fedstar.llm.vocabulary import ID, Vocabulary
 from fedstar.operators.grouping import summarise
@@ -107,15 +109,22 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return pin(ranked.selectExpr("a", "b", "documents", "documents = most AS is_best"))
 
 
-def with_agreement(aligned: DataFrame) -> DataFrame:
+def with_agreement(aligned: DataFrame, broadcast_pairs: int = 1 << 19) -> DataFrame:
     """The rows of `align_tokens` with how usual their `links` are in the whole corpus, in place of these.
 
     `n_best` counts a document's links whose pair is best in `link_counts`, and `count_sum` adds up the counts of all
-    its links. The counts are broadcast only if they measure small enough; otherwise frequent pairs are salted.
+    its links. The `broadcast_pairs` most frequent pairs are looked up where the links are read, and only the links of
+    all rarer pairs are shuffled to theirs; the result does not depend on that number.
     """
     others = "struct(* EXCEPT (links)) AS row"
     stored = pin(aligned.selectExpr("monotonically_increasing_id() AS place", others, "links"))
-    counted = balanced_join(stored.selectExpr("place", "inline(links)"), link_counts(stored), ["a", "b"], "inner")
+    pair = "shiftleft(bigint(a), 32) | b AS pair"
+    counts = link_counts(stored).selectExpr(pair, "documents", "is_best")
+    frequent = F.broadcast(pin(top_rows(counts, broadcast_pairs, "pair", "documents")))
+    links = stored.selectExpr("place", "inline(links)").selectExpr(pair, "place", "times")
+    counted = links.join(frequent, "pair")
+    if counts.count() > broadcast_pairs:
+        counted = counted.union(balanced_join(links.join(frequent, "pair", "left_anti"), counts, ["pair"], "inner"))
     totals = summarise(counted, ["place"], n_best="sum(IF(is_best, times, 0))", count_sum="sum(times * documents)")
     scored = stored.select("place", "row").join(totals.hint("merge"), "place", "left")
     return scored.fillna(0, ["n_best", "count_sum"]).select("row.*", "n_best", "count_sum")

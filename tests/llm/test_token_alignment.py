@@ -77,7 +77,7 @@ def test_alignments_and_counts_equal_a_plain_walk(spark, sides, plain_groups, re
     ids = [None, None, *(n // 2 for n in range(2, len(texts)))]
     expected, counts = plain_agreement(ids, list(map(plain_groups, texts)))
     aligned = align_tokens(documents(spark, texts, ids), *sides)
-    assert bag(with_agreement(aligned)) == bag(expected)
+    assert bag(with_agreement(aligned, 50 if is_large else len(counts))) == bag(expected)
     assert {(row.a, row.b): row.documents for row in link_counts(aligned).collect()} == counts
 
 
