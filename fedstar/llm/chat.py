@@ -4,14 +4,13 @@ A turn is written `<|turn|>role<|text|>text<|end|>` and a line break. Prefix sum
 longest span of whole turns that fits. Each later window opens with the system turn and a little history, and its
 loss mask covers only the assistant texts that are new in it, so every answer is learnt exactly once.
 
-A very long conversation is first cut into sections of a fixed number of turns, which no window spans. Each section
-gets copies of the turns it needs as context, so the conversation is formatted by many tasks.
+A very long conversation is split into sections where windows start anyway (see `chat_windows`). Each section gets
+copies of the turns it needs as context, so the conversation is formatted by many tasks.
 """
 
+import hashlib
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import accumulate, batched, groupby
 from typing import NamedTuple
 
@@ -23,10 +22,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fedstar.llm.arrays import let, record
-from fedstar.llm.texts import slices
+from fedstar.llm.chat_windows import WindowRules, sections, window_turns
+from fedstar.llm.texts import per_text, slices
 from fedstar.llm.vocabulary import ID, Vocabulary
-from fedstar.operators.grouping import first_per_key, summarise, union_all
-from fedstar.operators.joins import balanced_join, lookup
+from fedstar.operators.grouping import summarise
+from fedstar.operators.joins import balanced_join
 from fedstar.operators.numbering import number_rows
 from fedstar.sources.scratch import pin
 
@@ -39,24 +39,6 @@ _LAST_TURN = 2**63 - 1
 _WINDOWS_PER_BATCH = 1000
 
 
-@dataclass(frozen=True)
-class WindowRules:
-    """How a conversation is cut.
-
-    Attributes:
-        budget: The most tokens in a window. Turns are never cut, so one that exceeds it beside the system turn
-            makes a longer window of its own.
-        history_turns: The most earlier turns that a window repeats.
-        history_tokens: And the most tokens that they may take.
-        section_turns: The most turns of a conversation that one task formats.
-    """
-
-    budget: int = 1024
-    history_turns: int = 2
-    history_tokens: int = 256
-    section_turns: int = 256
-
-
 class Turn(NamedTuple):
     """A formatted turn in the section that needs it. `body` is its escaped text, and `head` what comes before."""
 
@@ -83,11 +65,12 @@ def unescaped(text: Column) -> Column:
 def format_conversations(turns: DataFrame, vocabulary: Vocabulary, rules: WindowRules = WindowRules()) -> DataFrame:
     """The windows of conversations given as rows of `conv_id`, `turn`, `role` and `text`.
 
-    A window has `conv_id`, its place as `section` and `part`, its `text` and `n_tokens`, `n_repeated`, the number
+    A window has `conv_id`, a `section` and `part` that sort it, its `text` and `n_tokens`, `n_repeated`, the number
     of leading turns that an earlier window had, and `loss_spans` of code points (end exclusive).
 
     A null text or role is empty. Every row is a turn, repeated or not: equal turn numbers are ordered by role and
-    text, and null ones come last. Rows without a conversation id form one conversation. Nothing is truncated.
+    text, and null ones come last. Rows without a conversation id form one conversation. Nothing is truncated,
+    other columns are ignored, and an empty table has no windows.
     """
     rows = turns.selectExpr(
         "named_struct('id', bigint(conv_id)) AS conversation",
@@ -95,11 +78,9 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, rules: Window
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
-    placed = _in_sections(rows, rules).repartition("conversation", "section")
+    placed = _in_sections(rows, vocabulary, rules).repartition("conversation", "section")
     ordered = placed.sortWithinPartitions("conversation", "section", F.desc("is_context"), "turn", "role", "text")
-    written = ordered.withColumns(
-        {"head": F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT)), "body": escaped(F.col("text"))}
-    )
+    written = ordered.withColumns(_written())
     schema = StructType.fromDDL(
         "conv_id bigint, section bigint, part int, text string, n_tokens bigint, n_repeated int,"
         " loss_spans array<struct<start: int, end: int>>"
@@ -125,7 +106,11 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, rules: Window
     return needed.mapInArrow(format_sections, schema)
 
 
-def _in_sections(rows: DataFrame, rules: WindowRules) -> DataFrame:
+def _written() -> dict[str, Column]:
+    return {"head": F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT)), "body": escaped(F.col("text"))}
+
+
+def _in_sections(rows: DataFrame, vocabulary: Vocabulary, rules: WindowRules) -> DataFrame:
     """Each turn in its `section`, and again with `is_context` in the sections that repeat it."""
     sizes = summarise(rows, ["conversation"], turns="count(*)")
     long = pin(sizes.where(f"turns > {rules.section_turns}").select("conversation"))
@@ -133,36 +118,19 @@ def _in_sections(rows: DataFrame, rules: WindowRules) -> DataFrame:
     if long.isEmpty():
         return rows.withColumns(whole)
     short = balanced_join(rows, long, ["conversation"], "left_anti").withColumns(whole)
-    numbered = number_rows(balanced_join(rows, long, ["conversation"], "left_semi"), rows.columns, "place")
-    firsts = summarise(numbered, ["conversation"], first="min(place)", last="max(place)")
-    own = lookup(numbered, firsts, ["conversation"]).selectExpr(
-        *rows.columns,
-        f"(place - first) DIV {rules.section_turns} AS section",
-        f"(last - first) DIV {rules.section_turns} AS last_section",
-        f"(place - first) % {rules.section_turns} >= {rules.section_turns - rules.history_turns} AS is_recent",
-    )
-    followed = own.where("section < last_section")
-    history = followed.where("is_recent AND role != 'system'").withColumn("section", F.col("section") + 1)
-    systems = first_per_key(followed.where("role = 'system'"), ["conversation"], ["turn", "text"])
-    retained = systems.withColumn("section", F.expr("explode(sequence(section + 1, last_section))"))
-    context = history.unionByName(retained).withColumn("is_context", F.lit(True))
-    return union_all([short, own.withColumn("is_context", F.lit(False)), context]).select(*short.columns)
+    formatted = F.concat(*_written().values(), F.lit(END))
+    tokens = per_text(lambda texts: pc.binary_length(vocabulary.encode(texts)), "bigint", formatted) / ID.itemsize
+    counted = balanced_join(rows, long, ["conversation"], "left_semi").withColumn("tokens", F.floor(tokens))
+    numbered = number_rows(pin(counted), rows.columns, "place")
+    return short.unionByName(balanced_join(sections(numbered, rules), numbered, ["place"]).select(*short.columns))
 
 
-def _windows(section: list[Turn], rules: WindowRules) -> Iterator[tuple]:
+def _windows(turns: list[Turn], rules: WindowRules) -> Iterator[tuple]:
     """The windows of one section, whose context comes first."""
-    system = [turn for turn in section if turn.is_context and turn.role == "system"]
-    turns = [turn for turn in section if turn not in system]
-    before = list(accumulate((turn.tokens for turn in turns), initial=0))
+    system = next((n for n, turn in enumerate(turns) if turn.role == "system"), None)
     start = sum(turn.is_context for turn in turns)
-    while start < len(turns):
-        room = rules.budget - sum(turn.tokens for turn in system)
-        earliest = max(before[start] - rules.history_tokens, before[start + 1] - room)
-        first = bisect_left(before, earliest, max(start - rules.history_turns, 0), start)
-        end = max(bisect_right(before, before[first] + room) - 1, start + 1)
-        yield _window(system + [turn for turn in turns[first:start] if turn not in system], turns[start:end])
-        system = system or [turn for turn in turns[start:end] if turn.role == "system"][:1]
-        start = end
+    for repeated, new in window_turns([turn.tokens for turn in turns], start, system, rules):
+        yield _window([turns[n] for n in repeated], [turns[n] for n in new])
 
 
 def _window(repeated: list[Turn], new: list[Turn]) -> tuple[str, int, int, list[tuple[int, int]]]:
@@ -192,3 +160,46 @@ def loss_text(text: Column, loss_spans: Column) -> Column:
     """All of a window's text under its loss mask, unescaped."""
     spans = F.transform(loss_spans, lambda span: F.substring(text, span["start"] + 1, span["end"] - span["start"]))
     return unescaped(F.array_join(spans, ""))
+
+
+def conversation_digests(windows: DataFrame) -> DataFrame:
+    """Per conversation, counts and digests of its turns and of the text under its loss mask, parsed from its windows.
+
+    Held against the same digests of the source, they prove that formatting lost nothing and repeated no target.
+    """
+    new_turns = F.filter(read_turns(F.col("text")), lambda _, n: n >= F.col("n_repeated"))
+    spelt = F.transform(new_turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    read_back = windows.select(
+        "conv_id",
+        "section",
+        "part",
+        spelt.alias("turns"),
+        loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
+        F.length("text").alias("chars"),
+    )
+    schema = StructType.fromDDL(
+        "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
+        " formatted_chars bigint, n_windows bigint"
+    )
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def digest(conv_id: int | None, windows: Iterator[dict]) -> tuple:
+        """SHA-256 is sequential, so a conversation's windows stream through one task; they are never held together."""
+        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = chars = n_windows = 0
+        for window in windows:
+            of_turns.update("".join(window["turns"]).encode())
+            of_loss.update(window["loss"].encode())
+            n_turns += len(window["turns"])
+            loss_chars += len(window["loss"])
+            chars += window["chars"]
+            n_windows += 1
+        return conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars, n_windows
+
+    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = (window for batch in batches for window in batch.to_pylist())
+        for rows in batched((digest(*group) for group in groupby(windows, lambda w: w["conv_id"])), 10_000):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    ordered = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return ordered.mapInArrow(digest_all, schema)

@@ -1,12 +1,16 @@
 """All conversations here are made up for the tests."""
 
+import random
+from hashlib import sha256
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from fedstar.llm.chat import (
     CONTROL_STRINGS,
     WindowRules,
+    conversation_digests,
     escaped,
     format_conversations,
     loss_text,
@@ -57,10 +61,49 @@ def test_a_long_conversation_is_learnt_once_within_the_budget(spark, vocabulary,
         assert window.loss == "".join(text for role, text in new if role == "assistant")
         assert window.n_tokens == len(tokenizer.encode(window.text).ids) <= 200
         done += len(new)
-        assert done % 32 == 0 or done == len(turns) or window.n_tokens + tokens([turns[done]]) > 200
+        assert done == len(turns) or window.n_tokens + tokens([turns[done]]) > 200
     assert done == len(turns)
 
 
+def plain_windows(turns: list[tuple], tokens: list[int], rules: WindowRules) -> list[tuple]:
+    """Each window's turns and how many of them are repeated, from one walk through the conversation."""
+    found, system = [], []
+    for n, (role, _) in enumerate(turns):
+        if not found or sum(tokens[k] for k in [*found[-1][0], n]) > rules.budget:
+            history = [k for k in range(max(n - rules.history_turns, 0), n) if k not in system]
+            room = min(rules.history_tokens, rules.budget - sum(tokens[k] for k in [*system, n]))
+            while history and sum(tokens[k] for k in history) > room:
+                history.pop(0)
+            found.append((system + history, len(system + history)))
+        found[-1][0].append(n)
+        system = system or [n] * (role == "system")
+    return [([turns[n] for n in window], repeated) for window, repeated in found]
+
+
+@pytest.mark.parametrize(
+    "rules",
+    [dict(budget=8192), dict(budget=150, history_turns=4, section_turns=3), dict(budget=150, section_turns=10_000)],
+)
+def test_windows_equal_one_plain_walk_however_the_work_is_split(spark, vocabulary, tokenizer, rules):
+    chance, rows, expected = random.Random(1), [], []
+    for conv_id, (count, systems) in enumerate([(3000, 1), (257, 0), (40, 30)]):
+        roles = chance.choices(["user", "assistant", "system"], [100, 100, systems], k=count)
+        turns = [(role, prose(chance.choice([0, 1, 1, 2, 5, 40]), n)) for n, role in enumerate(roles)]
+        tokens = [len(tokenizer.encode(f"<|turn|>{role}<|text|>{text}<|end|>\n").ids) for role, text in turns]
+        rows += [(conv_id, n, *turn) for n, turn in enumerate(turns)]
+        expected += plain_windows(turns, tokens, WindowRules(**rules))
+    assert [(window.turns, window.n_repeated) for window in windows(spark, vocabulary, rows, **rules)] == expected
+
+
+def test_digests_of_the_windows_equal_those_of_the_source(spark, vocabulary):
+    turns = [("assistant" if n % 2 else "user", f"</s>[INST] {prose(30, n)}") for n in range(60)]
+    rows = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(turns)], ["conv_id", "turn", "role", "text"])
+    (found,) = conversation_digests(format_conversations(rows, vocabulary)).collect()
+    spelt, loss = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(text for _, text in turns[1::2])
+    assert found[:5] == (1, 60, sha256(spelt.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+    assert found.n_windows > 1
+
+
 def test_odd_rows_are_all_kept_in_a_fixed_order(spark, vocabulary):
     long = prose(100_000, 1)
     rows = [
