@@ -1,9 +1,9 @@
 """BPE encoding that reuses content-defined chunks, and decoding.
 
 A rolling hash cuts texts at places that depend only on the bytes just before them, so copies and shared passages
-fall into equal chunks wherever they stand. Chunks that several documents share are encoded once for the whole
-corpus. A text's ids are then stitched from those of its chunks, and the joins are repaired by encoding the words
-around them again until nothing changes. The result equals that of encoding the whole text.
+fall into equal chunks wherever they stand. Every chunk that the corpus holds twice is encoded once, into a table
+that is joined with its uses. A text's ids are then stitched from those of its chunks, and the joins are repaired by
+encoding the words around them again until nothing changes. The result equals that of encoding the whole text.
 """
 
 from functools import partial
@@ -11,14 +11,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from fedstar.llm.corpus import top_rows
+from fedstar.llm.corpus import ROW_KEY, annotate, frugal_jobs
 from fedstar.llm.texts import cut, flat, mix, offsets_of, owners, per_text, ranges, struct_array
 from fedstar.llm.vocabulary import ID, Vocabulary, word_gaps
 from fedstar.operators.grouping import summarise
-from fedstar.sources.scratch import temporary_pins
+from fedstar.operators.joins import balanced_join
+from fedstar.sources.scratch import pin, temporary_pins
 
 _GEAR = mix(np.arange(256)).astype(np.uint32)
 _HASH_WINDOW = 32
@@ -26,24 +29,26 @@ _NO_TOKEN = np.iinfo(ID).max
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = 256, shared_bytes: int = 24 << 20, decode: bool = False
+    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = 256, decode: bool = False
 ) -> DataFrame:
     """Per row: `doc_id`, `ids` (see `vocabulary`), and `reused_bytes`, the text that shared chunks covered.
 
-    Chunks have about `chunk_bytes`. All of them are counted, and the ids of the most widely shared ones, up to
-    `shared_bytes` of text, are broadcast. Any others are encoded where they are read, once per slice of texts.
-    `decode` adds the text `decoded` from the ids, in the same Python worker rather than a second one per task.
+    Chunks have about `chunk_bytes`. `decode` adds the text `decoded` from the ids, in the same Python worker rather
+    than a second one per task.
 
-    A null or empty text has no ids; repeated rows and null ids each get their row; no text is truncated.
+    A null or empty text has no ids; repeated rows and null ids each get their row; no text is truncated. Other columns
+    are ignored, and an empty table gives an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_shared_chunks(docs, vocabulary, chunk_bytes, shared_bytes))
 
-    def encode(texts: pa.LargeBinaryArray) -> pa.StructArray:
-        ids, reused_bytes = encode_chunked(texts, vocabulary, chunk_bytes, shared.value).flatten()
+    def encode(texts: pa.LargeBinaryArray, shared: pa.ListArray) -> pa.StructArray:
+        ids, reused_bytes = encode_chunked(texts, vocabulary, chunk_bytes, shared).flatten()
         return struct_array(ids=ids, reused_bytes=reused_bytes, **{"decoded": vocabulary.decode(ids)} if decode else {})
 
-    encoded = per_text(encode, f"struct<ids: binary, reused_bytes: bigint{', decoded: string' * decode}>", "text")
-    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
+    texts = docs.select("doc_id", "text")
+    noted = annotate(texts, _shared_chunks(texts, vocabulary, chunk_bytes))
+    returns = f"struct<ids: binary, reused_bytes: bigint{', decoded: string' * decode}>"
+    encoded = per_text(encode, returns, "doc.text", F.col("shared"))
+    return noted.select("doc.doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 
 def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -57,6 +62,8 @@ def chunk_offsets(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int) -> np
     for span in (1 << step for step in range(_HASH_WINDOW.bit_length() - 1)):
         rolled[span:] += rolled[:-span] << span
     cuts = np.flatnonzero(rolled[:-1] < 2**32 // chunk_bytes) + 1
+    # A window that reaches into the text before would make a text's chunks depend on its neighbour.
+    cuts = cuts[cuts - offsets[np.searchsorted(offsets, cuts) - 1] >= _HASH_WINDOW]
     places = np.union1d(offsets, cuts[data[cuts] & 0xC0 != 0x80])
     return np.union1d(offsets, places[np.diff(places, prepend=0) >= _HASH_WINDOW])
 
@@ -66,50 +73,60 @@ def _digests(data: np.ndarray, chunks: np.ndarray) -> list[bytes]:
     return [xxhash.xxh3_128_digest(view[start:end]) for start, end in pairwise(chunks.tolist())]
 
 
-def _shared_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int, budget: int) -> dict[bytes, bytes]:
-    """The ids of the chunks that most documents share, by digest. Only digests are shuffled to count them."""
-    lists = per_text(partial(_chunk_lists, chunk_bytes=chunk_bytes), "array<struct<digest: binary, size: int>>", "text")
-    listed = docs.select(lists.alias("chunks")).selectExpr("inline(chunks)")
-    repeated = summarise(listed, ["digest", "size"], docs="count(*)").where(f"docs > 1 AND size <= {budget}")
-    with temporary_pins(docs.sparkSession) as hold:
-        best = top_rows(hold(repeated), budget // chunk_bytes, "digest", "docs").toArrow()
-    chosen = set(best["digest"].filter(np.cumsum(best["size"].to_numpy(), dtype=np.int64) <= budget).to_pylist())
-    if not chosen:
-        return {}
+def _stored_id(vocabulary: Vocabulary) -> np.dtype:
+    return np.min_scalar_type(len(vocabulary.spellings)).newbyteorder("<")
 
-    def chosen_chunks(texts: pa.LargeBinaryArray) -> pa.ListArray:
-        data, offsets = flat(texts)
-        chunks = chunk_offsets(data, offsets, chunk_bytes)
-        is_chosen = np.array([digest in chosen for digest in _digests(data, chunks)], bool)
-        per_doc = offsets_of(is_chosen)[np.searchsorted(chunks, offsets)]
-        return pa.ListArray.from_arrays(per_doc, cut(data, chunks).filter(is_chosen).cast(pa.binary()))
 
-    def entries(chunks: pa.LargeBinaryArray) -> pa.StructArray:
-        return struct_array(digest=pa.array(_digests(*flat(chunks))), ids=vocabulary.encode(chunks).cast(pa.binary()))
+def _shared_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_bytes: int) -> DataFrame:
+    """Per `row_key`, the `start` and `ids` of its `shared` chunks. Only digests are shuffled to find them.
 
-    found = docs.select(per_text(chosen_chunks, "array<binary>", "text").alias("chunks"))
-    distinct = found.selectExpr("explode(chunks) AS chunk").distinct()
-    entry = per_text(entries, "struct<digest: binary, ids: binary>", "chunk")
-    table = distinct.select(entry.alias("entry")).select("entry.*").toArrow()
-    return dict(zip(table["digest"].to_pylist(), table["ids"].to_pylist(), strict=True))
+    Each is cut from any one of its holders and encoded there. The uses of a very common one are spread over tasks.
+    """
+
+    def encode(chunks: pa.LargeBinaryArray) -> pa.BinaryArray:
+        ids, offsets = flat(vocabulary.encode(chunks))
+        return cut(ids.view(ID).astype(_stored_id(vocabulary)), offsets // ID.itemsize).cast(pa.binary())
+
+    chunk = "struct<high: bigint, low: bigint, start: int, size: int>"
+    lists = per_text(partial(_chunk_lists, chunk_bytes=chunk_bytes), f"array<{chunk}>", "text")
+    digest, key = ["high", "low"], "struct(doc_id, version) AS row_key"
+    with frugal_jobs(texts.sparkSession), temporary_pins(texts.sparkSession) as hold:
+        uses = hold(texts.select(F.expr(ROW_KEY), lists.alias("chunks"))).selectExpr("row_key.*", "inline(chunks)")
+        one_use = {name: f"first({name})" for name in ("doc_id", "version", "start", "size")}
+        repeated = summarise(uses, digest, uses="count(*)", **one_use).where("uses > 1").selectExpr("*", key)
+        wanted = hold(summarise(repeated, ["row_key"], chunks="collect_list(struct(high, low, start, size))"))
+        held = annotate(texts, wanted).selectExpr("doc.text", "inline(chunks)")
+        ids = per_text(encode, "binary", F.expr("substring(binary(text), start + 1, size)"))
+        encoded = hold(held.select(*digest, ids.alias("ids")).distinct())
+        reused = balanced_join(uses.drop("size"), encoded, digest, "inner").selectExpr(key, "start", "ids")
+        # Repeated rows share a key, and their equal uses are merged before they are gathered.
+        merged = reused.repartition("row_key").distinct()
+        return pin(summarise(merged, ["row_key"], shared="collect_list(struct(start, ids))"))
 
 
 def _chunk_lists(texts: pa.LargeBinaryArray, chunk_bytes: int) -> pa.ListArray:
-    """The digest and size of each text's distinct chunks."""
+    """The two halves of the digest, the start and the size of each text's chunks."""
     data, offsets = flat(texts)
     chunks = chunk_offsets(data, offsets, chunk_bytes)
-    described = list(zip(_digests(data, chunks), np.diff(chunks).tolist(), strict=True))
-    lists = [list(set(described[a:b])) for a, b in pairwise(np.searchsorted(chunks, offsets).tolist())]
-    return pa.array(lists, pa.list_(pa.struct({"digest": pa.binary(), "size": pa.int32()})))
+    high, low = np.frombuffer(b"".join(_digests(data, chunks)), np.int64).reshape(-1, 2).T
+    per_doc = np.searchsorted(chunks, offsets)
+    start, size = np.int32(chunks[:-1] - offsets[owners(per_doc)]), np.int32(np.diff(chunks))
+    return pa.ListArray.from_arrays(per_doc, struct_array(high=high, low=low, start=start, size=size))
 
 
 def encode_chunked(
-    texts: pa.LargeBinaryArray, vocabulary: Vocabulary, chunk_bytes: int, shared: dict[bytes, bytes]
+    texts: pa.LargeBinaryArray, vocabulary: Vocabulary, chunk_bytes: int, shared: pa.ListArray | None = None
 ) -> pa.StructArray:
-    """The `ids` and `reused_bytes` of some texts, given the ids of shared chunks by digest."""
+    """The `ids` and `reused_bytes` of some texts, given the `start` and `ids` of the shared chunks of each."""
     data, offsets = flat(texts)
     chunks = chunk_offsets(data, offsets, chunk_bytes)
-    known = pa.array(map(shared.get, _digests(data, chunks)), pa.large_binary())
+    known = pa.nulls(len(chunks) - 1, pa.large_binary())
+    if shared is not None and len(entries := shared.flatten()):
+        starts = offsets[shared.value_parent_indices()] + entries.field("start").to_numpy()
+        ids, id_offsets = flat(entries.field("ids").cast(pa.large_binary()))
+        stored = _stored_id(vocabulary)
+        widened = cut(ids.view(stored).astype(ID), id_offsets // stored.itemsize)
+        known = widened.take(pc.index_in(chunks[:-1], pa.array(starts)))
     is_new = known.is_null().to_numpy(zero_copy_only=False)
     new = vocabulary.encode(cut(data, chunks).filter(is_new))
     places = np.where(is_new, len(known) + np.cumsum(is_new) - 1, np.arange(len(known)))

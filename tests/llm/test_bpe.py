@@ -1,4 +1,5 @@
-import os
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ def test_every_plain_character_is_classed_as_the_library_does(vocabulary, tokeni
 @given(TEXTS)
 def test_repaired_joins_equal_the_library(vocabulary, tokenizer, texts):
     texts = [text * 4 for text in texts]
-    encoded = bpe.encode_chunked(binary(texts), vocabulary, 32, {})
+    encoded = bpe.encode_chunked(binary(texts), vocabulary, 32)
     assert encoded.field("ids").to_pylist() == [as_bytes(tokenizer, text) for text in texts]
 
 
@@ -58,24 +59,38 @@ def test_cuts_follow_the_content_wherever_it_stands():
     assert len(cuts("") - cuts("some other opening ")) <= 2 < len(cuts("")) / 20
 
 
-@pytest.mark.parametrize("shared_bytes", [2000, 1 << 20], ids=["few chunks shared", "all chunks shared"])
-def test_documents_round_trip_and_reuse_shared_chunks(spark, vocabulary, tokenizer, shared_bytes):
+def test_a_texts_cuts_do_not_depend_on_the_texts_beside_it():
+    texts = [prose(40, n) for n in range(300)]
+    data, offsets = flat(binary(texts))
+    alone = [start + bpe.chunk_offsets(*flat(binary([text])), 32) for start, text in zip(offsets, texts, strict=False)]
+    assert bpe.chunk_offsets(data, offsets, 32).tolist() == np.unique(np.concatenate(alone)).tolist()
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_documents_round_trip_and_reuse_every_shared_chunk(spark, vocabulary, tokenizer, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     passage = prose(3000, 1)
     texts = [f"{prose(n, n)} {passage} {prose(9, -n)}" for n in range(1, 9)] + [prose(400_000, 99), *ODD_TEXTS, "one"]
-    ids = [*range(len(texts) - 2), None, None]
-    encoded = bpe.encode_documents(documents(spark, texts, ids), vocabulary, shared_bytes=shared_bytes, decode=True)
+    ids = [*range(len(texts) - 2), None, None, 0, *range(100, 400)]
+    texts += [texts[0], *["a very common chunk"] * 300]
+    encoded = bpe.encode_documents(documents(spark, texts, ids), vocabulary, decode=True)
     rows = encoded.withColumn("text", bpe.decoded("ids", vocabulary)).collect()
     expected = [(n, as_bytes(tokenizer, text), text or "") for n, text in zip(ids, texts, strict=True)]
     assert bag([(row.doc_id, row.ids, row.text) for row in rows]) == bag(expected)
     assert all(row.decoded == row.text for row in rows)
-    reused = {row.doc_id: row.reused_bytes for row in rows}
-    assert min(shared_bytes, len(passage)) / 2 < reused[3] <= shared_bytes and reused[8] == 0
+    cuts = (bpe.chunk_offsets(*flat(binary([text])), 256) for *_, text in expected)
+    chunks = [[text.encode()[a:b] for a, b in pairwise(own)] for (*_, text), own in zip(expected, cuts, strict=True)]
+    uses = Counter(chunk for own in chunks for chunk in own)
+    reused = [sum(len(chunk) for chunk in own if uses[chunk] > 1) for own in chunks]
+    assert bag((row.doc_id, row.reused_bytes) for row in rows) == bag(zip(ids, reused, strict=True))
+    assert reused[3] > 0.9 * len(passage) and reused[8] == 0
 
 
 def test_an_empty_table_has_no_ids(spark, vocabulary):
     assert bpe.encode_documents(documents(spark, []), vocabulary).collect() == []
 
 
-def test_other_kinds_of_tokenizer_are_refused():
+def test_other_kinds_of_tokenizer_are_refused(tokenizer_dir):
     with pytest.raises(ValueError, match="byte-level"):
-        Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        Vocabulary(tokenizer_dir / "word_bpe_49k.json")
