@@ -1,10 +1,12 @@
 import random
+import re
+from collections import Counter
 
 import pytest
 
 from fedstar.llm import queries
 from fedstar.llm.toxicity import Dictionaries, score_toxicity
-from tests.llm.support import ODD_TEXTS, documents, labels, prose
+from tests.llm.support import ODD_TEXTS, binary, documents, labels, prose
 from tests.support import by_key
 
 # Made-up insults for the tests.
@@ -24,6 +26,36 @@ def test_a_window_shrinks_with_the_dictionary_that_holds_its_word():
     assert min(known, inflected) >= 4 and ordinary <= -4 and neither == 0
 
 
+def test_tallies_equal_compressing_each_window_of_running_text_on_its_own():
+    dictionaries = Dictionaries([word.encode() for word in INSULTS], [b"pleasantries"], 1024, [b"grumpy"])
+    texts = ["", "...", "Wazzock!", f"Grumpy pleasantries, {rude(37, 1)}", rude(2500, 2)]
+    expected = []
+    for words in (re.findall(r"\w+", text.lower()) for text in texts):
+        saved = [dictionaries.savings([" ".join(words[at : at + 6]).encode()])[0] for at in range(0, len(words), 5)]
+        expected.append([Counter() for _ in range(0, len(saved) or 1, 200)])
+        for n, one in enumerate(saved):
+            expected[-1][n * len(expected[-1]) // len(saved)][one] += 1
+    found = dictionaries.section_savings(binary(texts)).to_pylist()
+    assert [[{one["saved"]: one["windows"] for one in section} for section in text] for text in found] == expected
+    assert min(expected[3][0]) < 0 < max(expected[3][0])
+
+
+# Made-up insults whose parts are harmless.
+@pytest.mark.parametrize("parts", [("purple ", "turnip "), ("木", "瓜")], ids=["a phrase", "a script without spaces"])
+def test_words_that_are_harmless_alone_are_caught_together(spark, parts):
+    def text(n: int) -> str:
+        chance = random.Random(n)
+        others = [f"{word} " for word in prose(120, n).split()] if " " in parts[0] else chance.choices("山水火土日月", k=120)
+        for piece in ["".join(parts)] * 3 if n % 4 == 0 else [part + others[0] for part in parts * 3]:
+            others.insert(chance.randrange(1, 120), piece)
+        return "".join(others)
+
+    known = labels(spark, "toxic", [(n, int(n % 4 == 0)) for n in range(120)])
+    scores = by_key(score_toxicity(documents(spark, list(map(text, range(200)))), known), "doc_id", "score")
+    caught = {n for n, score in scores.items() if score >= 0.3}
+    assert caught >= set(range(0, 200, 4)) and len(caught) <= 52
+
+
 def test_unlabelled_documents_are_scored_by_their_text_alone(spark, as_if_large):
     texts = [rude(50 + 5 * n, n) if n % 5 == 0 else prose(50 + 5 * n, n) for n in range(200)]
     at_the_very_end = f"{prose(100_000, 1)} {rude(400, 2).upper()}!"
