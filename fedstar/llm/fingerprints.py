@@ -69,7 +69,8 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
     the `cells` it took to recover them, and `likeness`, the Jaccard similarity of the two sets of paragraphs.
 
     A null or blank text has no paragraphs, and two such are alike. Neither the order of paragraphs nor their
-    repetition counts. Repeated rows and null ids each get their row. Texts are read whole.
+    repetition counts. Repeated rows and null ids each get their row. Texts are read whole, and an empty table gives an
+    empty one.
     """
     texts = (record(text=F.col(name), digests=paragraph_digests(F.col(name))) for name in ("text", *versions))
     digested = docs.select("doc_id", F.array(*texts).alias("all"))

@@ -57,6 +57,7 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
 
     Lines end at `\\n`. Blank lines stay, a null text stays null, and a text of nothing but boilerplate becomes empty.
     Repeated rows are treated alike, and a null id counts as the smallest. Lines and texts of any length are read whole.
+    A column `n_chars` is set to the new length, and an empty table gives an empty one.
     """
     dropped = pin(summarise(_recurring_lines(docs, rules), ["row_key"], dropped="collect_list(line)"))
     remaining = F.array_join(without_positions(F.split("doc.text", "\n"), F.col("dropped")), "\n")

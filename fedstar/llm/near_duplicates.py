@@ -71,7 +71,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to) and `kept`.
 
     A null, empty or blank text has no shingles and is linked with nothing. Repeated rows each get their result
-    row. A null id names no group unless the group has no other. Texts of any length are compared whole.
+    row. A null id names no group unless the group has no other. Texts of any length are compared whole, and an empty
+    table gives an empty one.
     """
     groups = _grouped_rows(docs, likeness)
     return groups.selectExpr(

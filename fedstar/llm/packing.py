@@ -84,7 +84,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int = 1024, end_
     """Every row's ids, followed by `end_id`, in pieces of at most `window` tokens.
 
     A piece has `doc_id`, `start` (the document's ids before it), `length`, `ids_crc32`, `doc_tokens` and `ids`.
-    A null or empty text is the end id alone. Repeated rows and null ids are each a document.
+    A null or empty text is the end id alone. Repeated rows and null ids are each a document. An empty table has no
+    pieces.
     """
     piece_type = "array<struct<start: bigint, doc_tokens: bigint, ids: binary>>"
     pieces = per_text(partial(_pieces, vocabulary=vocabulary, window=window, end_id=end_id), piece_type, "text")

@@ -52,7 +52,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000)
     (1 is good). The forest is grown on at most `sample_rows` good documents; the threshold uses all labelled rows.
 
     A null or empty text has no words, fails the base rules and has no anomaly. Repeated rows and null ids each get
-    their row. Texts are read whole. Without both good and bad examples, only the base rules reject.
+    their row. Texts are read whole. Without both good and bad examples, only the base rules reject. An anomaly equal to
+    the threshold rejects, and an empty table gives an empty one.
     """
     judged = _judged(docs, labels, sample_rows)
     base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

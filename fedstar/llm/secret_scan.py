@@ -86,14 +86,18 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, postings:
     A span is a whole match, in code points from 0 with the end exclusive. Spans of different kinds may overlap.
     Give stored `postings` of these documents to use them instead of indexing anew.
 
-    A null or empty text has no secrets. Repeated rows and null ids each get their row. Texts are scanned whole.
+    A null or empty text has no secrets. Repeated rows and null ids each get their row. Texts are scanned whole, and an
+    empty table gives an empty one.
     """
     spans = "transform(spans, span -> struct(span.kind, span.start, span.end)) AS secrets"
     return _verified(docs, rules, postings).selectExpr("doc.doc_id", spans)
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, mark: str = "[REDACTED]") -> DataFrame:
-    """Every row with all its columns, and `mark` in place of each stretch that secrets cover. Null stays null."""
+    """Every row with all its columns, and `mark` in place of each stretch that secrets cover.
+
+    Null stays null, and a column `n_chars` is set to the new length.
+    """
 
     def rewritten(characters: Column, reached: Column) -> Column:
         def up_to(span: Column, n: Column) -> Column:

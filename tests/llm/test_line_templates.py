@@ -1,4 +1,6 @@
-from collections import Counter
+import random
+import re
+from collections import Counter, defaultdict
 
 from fedstar.llm.line_templates import TemplateRules, drop_recurring_lines, recurring_lines
 from tests.llm.support import ODD_TEXTS, documents, prose, runs_python
@@ -61,6 +63,40 @@ def test_exactly_repeated_lines_go_as_a_plain_count_says(spark, as_if_large):
     assert not runs_python(cleaned)
 
 
+def plain_recurring_lines(texts: list[str]) -> list[tuple]:
+    """The lines to drop, from counting every token of every line in its leaf."""
+
+    def masked(words: list[str]) -> tuple[str, ...]:
+        tokens = ["<*>" if re.search("[0-9@/]", word) else word for word in words]
+        return tuple(words if 2 * tokens.count("<*>") > len(words) else tokens)
+
+    def slots(tokens: tuple[str, ...]) -> list[tuple]:
+        return [(len(tokens), tokens[:2], at, token) for at, token in enumerate(tokens)]
+
+    lines = {(n, k): masked(line.split()) for n, text in enumerate(texts) for k, line in enumerate(text.split("\n"))}
+    shapes = {(texts[n], tokens) for (n, _), tokens in lines.items()}
+    support, templates, holders = Counter(slot for _, tokens in shapes for slot in slots(tokens)), {}, defaultdict(set)
+    for (n, k), tokens in lines.items():
+        bar = sorted(support[slot] for slot in slots(tokens))[len(tokens) * 30 // 100]
+        templates[n, k] = " ".join("<*>" if 2 * support[slot] < bar else slot[-1] for slot in slots(tokens))
+        holders[templates[n, k]].add(texts[n])
+    return [(*line, form, len(holders[form])) for line, form in templates.items() if len(holders[form]) >= 5]
+
+
+def test_templates_with_random_fields_equal_those_of_counting_every_token(spark):
+    chance = random.Random(1)
+    forms = [prose(size, 500 + size).split() for size in range(5, 35)]
+    fields = [chance.sample(range(2, len(form)), chance.randint(0, len(form) // 2)) for form in forms]
+
+    def filled(k: int) -> str:
+        values = (chance.choice([f"{chance.randrange(99)}", "".join(chance.choices("XYZ", k=9))]) for _ in forms[k])
+        return " ".join(next(values) if at in fields[k] else word for at, word in enumerate(forms[k]))
+
+    texts = ["\n".join([prose(12, n), *map(filled, chance.sample(range(30), 4))]) for n in range(150)]
+    expected = plain_recurring_lines(texts)
+    assert 100 < len(expected) < 600 and bag(recurring_lines(documents(spark, texts))) == bag(expected)
+
+
 def test_the_first_document_may_keep_its_lines(spark):
     rows = [(3, "menu\nc"), (1, "menu\na"), (1, "menu\na"), (2, "b\nmenu\nfoot"), (None, "foot")]
     ids, texts = map(list, zip(*rows, strict=True))

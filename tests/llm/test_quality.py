@@ -1,11 +1,13 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from fedstar.llm.isolation_forest import IsolationForest
+from fedstar.llm import quality
+from fedstar.llm.isolation_forest import IsolationForest, expected_depth
 from fedstar.llm.quality import drop_low_quality, judge_quality
 from tests.llm.support import ODD_TEXTS, documents, labels, prose, words_of
-from tests.support import bag, by_key
+from tests.support import bag, by_key, frame
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -28,6 +30,41 @@ def test_points_away_from_the_sample_have_the_shortest_paths():
     assert forest.anomaly(np.array([[9.0, 9, 0, 0], [0, 0, -9, 0], [0, 0, 0, 1]])).min() > np.quantile(usual, 0.99)
 
 
+def test_path_lengths_equal_those_of_plain_recursive_trees():
+    sample, probes = np.random.default_rng(1).normal(size=(2, 300, 4))
+    chance = np.random.default_rng(0)
+
+    def grown(points: np.ndarray, depth: int):
+        if depth == 6 or len(points) <= 1:
+            return lambda _: depth + expected_depth(len(points))
+        values = points[:, feature := chance.integers(4)]
+        margin = max(np.ptp(values), 1e-3) / 2
+        split = chance.uniform(values.min() - margin, values.max() + margin)
+        below, above = grown(points[values <= split], depth + 1), grown(points[values > split], depth + 1)
+        return lambda point: (above if point[feature] > split else below)(point)
+
+    trees = [grown(chance.choice(sample, 64, replace=False), 0) for _ in range(10)]
+    expected = [2 ** (-np.mean([tree(point) for tree in trees]) / expected_depth(64)) for point in probes]
+    assert IsolationForest(sample, trees=10, subsample=64).anomaly(probes) == pytest.approx(expected)
+
+
+def test_no_other_threshold_misjudges_fewer_labelled_rows(spark):
+    chance = np.random.default_rng(1)
+    is_good = chance.random(500) < 0.7
+    scores = (chance.integers(300, 600, 500) + 200 * ~is_good + 0.5) / 1000
+
+    def misjudged(threshold: float) -> int:
+        return ((scores < threshold) != is_good).sum()
+
+    assert misjudged(quality._threshold(frame(spark, anomaly=scores, label=is_good))) == min(map(misjudged, scores))
+
+
+def test_an_anomaly_equal_to_the_threshold_rejects(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_threshold", lambda _: 0.5)
+    judged = judge_quality(documents(spark, [prose(60, 1)]), labels(spark, "quality", []))
+    assert bag(judged.select("base_failed", "anomaly", "kept")) == bag([(False, 0.5, False)])
+
+
 def test_statistics_equal_their_definitions_and_decide_alone_without_labels(spark):
     half_repeated = [f"{prose(25, 1)} {prose(25, 1)} {prose(rest, 2)}" for rest in (49, 50)]
     lines = "a b\n \na b\na b\r\n \n#*$%&|<> a b\na b"
