@@ -27,7 +27,7 @@ from fedstar.llm.arrays import let, record
 from fedstar.llm.corpus import ROW_KEY, annotate
 from fedstar.llm.induced_sort import SuffixSorter
 from fedstar.llm.texts import flat, offsets_of, over_runs, owners, per_text, ranges, struct_array
-from fedstar.operators.grouping import summarise
+from fedstar.operators.grouping import summarise, union_all
 from fedstar.operators.joins import balanced_join, shuffle_partitions
 from fedstar.sources.scratch import Pin, new_folder, pin, qualified, temporary_pins
 
@@ -99,27 +99,45 @@ def _merged(spans: Column, continues: Callable[[Column, Column], Column]) -> Col
 
 def _repeats(texts: DataFrame, rules: RepeatRules, choices: int, hold: Pin) -> DataFrame:
     """`row_key`, `start` and `end` of spans that cover exactly the repeated windows. Each has `choices` of a seed."""
-    pieces = _pieces(texts, rules, choices, hold)
-    distinct = hold(summarise(pieces, ["shard", "doc_id", "text"], copies="int(least(count(*), 2))"))
-    crowded = hold(summarise(distinct, ["shard"], pieces="count(*)").where(f"pieces > {rules.most_pieces}"))
-    if choices == 1 or crowded.isEmpty():
-        found = _sorted_out(distinct, rules)
-    else:
+    levels, shards = [_pieces(texts, rules, choices, hold)], []
+    while True:
+        distinct = hold(summarise(levels[-1], ["shard", "doc_id", "text", "is_periodic"], copies="sum(copies)"))
+        crowded = summarise(distinct, ["shard"], pieces="count(*)").where(f"pieces > {rules.most_pieces}")
+        if choices == 1 or (crowded := hold(crowded)).isEmpty():
+            break
         again, plain = (balanced_join(distinct, crowded, ["shard"], how) for how in ("left_semi", "left_anti"))
-        again = hold(again.selectExpr("doc_id", "explode(array_repeat(text, copies)) AS text"))
-        found = _sorted_out(plain, rules).union(_repeats(again, rules, max(choices // 16, 1), hold).distinct())
-    placed = pieces.selectExpr("row_key AS owner", "start AS offset", "piece AS row_key")
-    located = balanced_join(placed, hold(found), ["row_key"], "inner")
+        shards.append(plain)
+        choices = max(choices // 16, 1)
+        cut_up = again.select(F.expr(ROW_KEY), "text", "copies", F.inline(_stretches_of_text(rules, choices)))
+        levels.append(hold(_cut_out(cut_up.withColumnRenamed("seed", "shard"), rules)))
+    found = hold(_sorted_out(union_all([*shards, distinct]), rules))
+    for pieces in levels[:0:-1]:
+        found = found.union(hold(_in_owners(pieces, found)))
+    return _in_owners(levels[0], found)
+
+
+def _in_owners(pieces: DataFrame, found: DataFrame) -> DataFrame:
+    """Spans of pieces as spans of the texts that they were cut from."""
+    placed = pieces.selectExpr("owner", "offset", "row_key")
+    located = balanced_join(placed, found, ["row_key"], "inner")
     return located.selectExpr("owner AS row_key", "offset + start AS start", "offset + end AS end")
 
 
-def _pieces(texts: DataFrame, rules: RepeatRules, choices: int, keep: Pin) -> DataFrame:
-    """The parts of each `row_key` that go to a `shard`, from their `start`. A window lies in one of them at most.
-
-    Each is a document itself, whose `doc_id` is a second hash of its `text`, and whose own key is `piece`.
-    """
+def _stretches_of_text(rules: RepeatRules, choices: int) -> Column:
     stretch = "struct<seed: bigint, start: int, end: int, is_periodic: boolean>"
-    cut_up = per_text(partial(_stretches, size=rules.min_bytes, choices=choices), f"array<{stretch}>", "text")
+    return per_text(partial(_stretches, size=rules.min_bytes, choices=choices), f"array<{stretch}>", "text")
+
+
+def _cut_out(spans: DataFrame, rules: RepeatRules) -> DataFrame:
+    """The piece that holds each span's windows. It is a document itself, whose id is a second hash of its text."""
+    piece = f"substr(text, start + 1, end - start + {rules.min_bytes - 1}) AS text"
+    cut = spans.selectExpr("row_key AS owner", "start AS offset", "shard", "copies", "is_periodic", piece)
+    return cut.selectExpr("*", "xxhash64(1, text) AS doc_id").selectExpr("*", ROW_KEY)
+
+
+def _pieces(texts: DataFrame, rules: RepeatRules, choices: int, keep: Pin) -> DataFrame:
+    """The parts of each text that go to a `shard`. A window lies in one of them at most."""
+    cut_up = _stretches_of_text(rules, choices)
     with temporary_pins(texts.sparkSession) as hold:
         stretches = hold(texts.select(F.expr(ROW_KEY), cut_up.alias("all"))).selectExpr("row_key", "inline(all)")
         seeds = summarise(
@@ -134,10 +152,9 @@ def _pieces(texts: DataFrame, rules: RepeatRules, choices: int, keep: Pin) -> Da
         listed = summarise(sent, ["row_key"], spans="sort_array(collect_set(struct(start, end, shard)))")
         spans = _merged(F.col("spans"), lambda a, b: (a.end == b.start) & (a.shard == b.shard) & (a.shard % 2 == 0))
         wanted = annotate(texts, hold(listed.withColumn("spans", spans))).where("spans IS NOT NULL")
-        piece = f"substr(doc.text, start + 1, end - start + {rules.min_bytes - 1})"
-        cut = wanted.selectExpr("row_key AS owner", "doc", "inline(spans)")
-        named = cut.selectExpr("owner", "start", "shard", f"{piece} AS text", "xxhash64(1, text) AS doc_id")
-        return keep(named.selectExpr("*", ROW_KEY).toDF("row_key", "start", "shard", "text", "doc_id", "piece"))
+        # Merged stretches may repeat each other, so any piece may be periodic.
+        merged = wanted.selectExpr("row_key", "doc.text", "inline(spans)", "1 AS copies", "true AS is_periodic")
+        return keep(_cut_out(merged, rules))
 
 
 def _blend(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -203,8 +220,9 @@ def _sorted_out(distinct: DataFrame, rules: RepeatRules) -> DataFrame:
             yield from _spans(sorter, suffixes, keys)
 
     # Pieces are few bytes but much work, so the number of tasks must not follow their size.
-    dealt = distinct.repartition(shuffle_partitions(distinct), "shard").sortWithinPartitions("shard")
-    keyed = dealt.selectExpr("*", "xxhash64(text) AS version")
+    dealt = distinct.repartition(shuffle_partitions(distinct), "shard")
+    counted = dealt.selectExpr("*", "xxhash64(text) AS version", "sum(copies) OVER (PARTITION BY shard) AS uses")
+    keyed = counted.where("uses > 1 OR is_periodic").sortWithinPartitions("shard")
     found = keyed.mapInArrow(search, "doc_id bigint, version bigint, start int, end int")
     return found.selectExpr("struct(doc_id, version) AS row_key", "start", "end")
 

@@ -122,7 +122,7 @@ def test_a_line_in_every_document_and_a_large_family_do_not_gather_in_one_shard(
     monkeypatch.setattr(suffix_dedup, "_sorted_out", watched)
     texts = [f"{prose(70, n)} {prose(50, 1000)} {prose(70, 2000 + n)} {prose(80, 3000)} {n}" for n in range(300)]
     assert_equals_plain(spark, [*texts, *[prose(200, 4000)] * 300], RepeatRules(most_pieces=60))
-    assert len(largest) > 1 and max(largest) <= 60
+    assert largest and max(largest) <= 60
 
 
 def test_repeated_rows_remove_each_other_and_null_ids_get_their_row(spark):
@@ -130,6 +130,10 @@ def test_repeated_rows_remove_each_other_and_null_ids_get_their_row(spark):
     assert_equals_plain(spark, texts, RepeatRules(), ids=[1, 1, 1, None, None, None])
 
 
+def test_texts_too_short_for_a_window_stay_whole(spark):
+    assert_equals_plain(spark, [None, "", "one", "one"], RepeatRules())
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
