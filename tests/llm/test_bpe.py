@@ -87,6 +87,10 @@ def test_documents_round_trip_and_reuse_every_shared_chunk(spark, vocabulary, to
     assert reused[3] > 0.9 * len(passage) and reused[8] == 0
 
 
+def test_a_table_of_only_null_and_empty_texts_gets_its_rows(spark, vocabulary):
+    assert bag(bpe.encode_documents(documents(spark, [None, ""]), vocabulary)) == bag([(0, b"", 0), (1, b"", 0)])
+
+
 def test_an_empty_table_has_no_ids(spark, vocabulary):
     assert bpe.encode_documents(documents(spark, []), vocabulary).collect() == []
 

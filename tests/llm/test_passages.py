@@ -222,5 +222,6 @@ def test_only_the_first_occurrence_stays(spark):
     assert bag(cleaned.select("doc_id", "text")) == bag([(2, " so\nthere"), *rows[1:]])
 
 
-def test_an_empty_table_has_no_passages(spark):
-    assert repeated_passages(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("texts", [[], [None, "", "one"]])
+def test_a_table_without_seeds_has_no_passages(spark, texts):
+    assert repeated_passages(documents(spark, texts)).collect() == []
