@@ -1,7 +1,9 @@
 import pytest
 
 from fedstar import cli
+from fedstar.plans.facts import FACTS
 from fedstar.plans.reports.catalogue import ATTRIBUTES
+from fedstar.plans.reports.metrics import attributes_of
 from fedstar.plans.reports.requests import ANALYST_NAMES, answer_requests
 from fedstar.queries.federation import ad_hoc_metrics
 from fedstar.queries.loads import first_load
@@ -74,7 +76,7 @@ def test_no_requests_get_no_answers(spark, small_load):
 
 
 def test_every_name_of_the_analysts_is_in_the_catalogue():
-    assert set(ANALYST_NAMES.values()) <= {"calendar_year"}.union(*ATTRIBUTES.values())
+    assert set(ANALYST_NAMES.values()) <= set().union(*map(attributes_of, FACTS))
 
 
 @pytest.fixture(scope="module")
