@@ -97,7 +97,8 @@ def score_toxicity(
     with temporary_pins(docs.sparkSession) as hold:
         known = hold(known_labels(labels, "toxic"))
         dictionaries = _train(_sample(docs, known, sample_rows), dictionary_bytes, hold)
-        sections = per_text(dictionaries.section_savings, "array<array<struct<saved: bigint, windows: bigint>>>", "text")
+        tally = "array<struct<saved: bigint, windows: bigint>>"
+        sections = per_text(dictionaries.section_savings, f"array<{tally}>", "text")
         measured = pin(docs.select("doc_id", sections.alias("sections")))
         labelled = hold(balanced_join(measured, known, ["doc_id"], "inner"))
         evidence = _evidence(labelled)
