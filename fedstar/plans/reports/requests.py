@@ -13,7 +13,7 @@ from fedstar.operators.grouping import union_all
 from fedstar.plans.reports.catalogue import ROLLUP_SEPARATORS, Total
 from fedstar.plans.reports.metrics import YEAR, BadRequest, attributes_of, fact_of, measure, named
 from fedstar.plans.star import Star
-from fedstar.sources.scratch import no_rows, pin
+from fedstar.sources.scratch import Pin, no_rows, pin, temporary_pins
 
 _AS_IN_CATALOGUE = """
     full_date ma_uin ma_acronym org_type has_business_plan home_country_name home_region_code home_region_name
@@ -40,7 +40,7 @@ _ANSWERS = (
     "request_id bigint, group_by array<string>, group_values array<string>,"
     " metric_name string, metric_value double, refusal string"
 )
-_REQUESTS_PER_JOB = 32
+_REQUESTS_AT_ONCE = 32
 
 
 class _AnyText(frozenset):
@@ -55,17 +55,20 @@ def answer_requests(star: Star, requests: DataFrame) -> DataFrame:
 
     A request has a `request_id`, and the `metrics`, `group_by`, `filters` and `role_name` that `answer` takes.
 
-    Each request becomes a plan of its own, so that its filters reach the scan. They are run a few dozen at a time.
+    Each request becomes a plan of its own, so that its filters reach the scan. A few dozen run side by side, as
+    separate jobs: in a single one, Spark would plan all of them again whenever a stage of any of them ends.
     """
     answers = [no_rows(star.spark, _ANSWERS)]
-    for some in batched(requests.toLocalIterator(), _REQUESTS_PER_JOB):
-        answers.append(pin(union_all(together(star.spark, *(partial(_answer, star, request) for request in some)))))
+    for some in batched(requests.toLocalIterator(), _REQUESTS_AT_ONCE):
+        with temporary_pins(star.spark) as hold:
+            held = together(star.spark, *(partial(_answer, star, request, hold) for request in some))
+            answers.append(pin(union_all(held)))
     return union_all(answers)
 
 
-def _answer(star: Star, request: Row) -> DataFrame:
+def _answer(star: Star, request: Row, hold: Pin) -> DataFrame:
     try:
-        rows = answer(star, request.metrics, request.group_by, request.filters, request.role_name)
+        rows = hold(answer(star, request.metrics, request.group_by, request.filters, request.role_name))
     except BadRequest as reason:
         rows = literal_rows(star.spark, [(str(reason),)], refusal="STRING")
     return rows.selectExpr(f"bigint({literal(request.request_id)}) AS request_id", "*")

@@ -1,6 +1,6 @@
 import pytest
 
-from fedstar import cli
+from fedstar import Warehouse, cli, measure
 from fedstar.plans.facts import FACTS
 from fedstar.plans.reports.catalogue import ATTRIBUTES
 from fedstar.plans.reports.metrics import attributes_of
@@ -8,7 +8,8 @@ from fedstar.plans.reports.requests import ANALYST_NAMES, answer_requests
 from fedstar.queries.federation import ad_hoc_metrics
 from fedstar.queries.loads import first_load
 from fedstar.queries.sql import statement
-from tests.support import bag, run_sql
+from fedstar.sources import scratch
+from tests.support import bag, plan_of, run_sql
 
 REQUEST = (
     "request_id bigint, metrics array<string>, group_by array<string>,"
@@ -99,3 +100,26 @@ def test_the_generated_requests_add_up_to_the_scorecard(spark, tables, generated
     _, scorecard = run_sql(f"SELECT metric, sum(value) FROM ({statement('federation_scorecard')}) GROUP BY 1", folder)
     for name in ("total_income", SERVICES, "total_clients_reached", "people_targeted"):
         assert totals[name] == pytest.approx(dict(scorecard)[name])
+
+
+@pytest.fixture
+def pinned_plans(monkeypatch) -> list[str]:
+    """The plan of everything with a `metric_value` that is pinned during the test."""
+    plans = []
+
+    def write_parquet(rows, *where, write=scratch.write_parquet):
+        plans.extend([plan_of(rows)] if "metric_value" in rows.columns else [])
+        write(rows, *where)
+
+    monkeypatch.setattr(scratch, "write_parquet", write_parquet)
+    return plans
+
+
+def test_each_request_sums_its_fact_once_and_in_a_job_of_its_own(spark, small_dir, configured, pinned_plans):
+    tables = ("fact_budget_focus_area", "dim_organisation", "dim_project", "dim_focus_area")
+    warehouse, by = Warehouse(first_load(spark, small_dir).save(*tables)), ["ma_uin", "project_name", "focus_area_name"]
+    expected = [([*row[:3]], float(row[3])) for row in measure(warehouse, [BUDGET], by).collect()]
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    answered = answer_requests(warehouse, spark.createDataFrame([(n, [BUDGET], by, [], None) for n in (1, 2)], REQUEST))
+    assert bag(answered.select("group_values", "metric_value")) == bag(expected * 2)
+    assert sorted(plan.count("partial_sum(coalesce(") for plan in pinned_plans) == [0, 1, 1]
