@@ -42,5 +42,5 @@ def ad_hoc_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each of the folder's `metric_requests`, or why it has none. Facts are loaded once for all."""
-    warehouse = Warehouse(first_load(spark, data_dir).save(*FACTS, *ATTRIBUTES, "role_grants"))
+    warehouse = Warehouse(first_load(spark, data_dir).save(*FACTS, *ATTRIBUTES, "role_grants", "frequent_members"))
     return answer_requests(warehouse, spark.read.parquet(f"{data_dir}/metric_requests.parquet"))

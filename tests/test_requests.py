@@ -5,11 +5,12 @@ from fedstar.plans.facts import FACTS
 from fedstar.plans.reports.catalogue import ATTRIBUTES
 from fedstar.plans.reports.metrics import attributes_of
 from fedstar.plans.reports.requests import ANALYST_NAMES, answer_requests
-from fedstar.queries.federation import ad_hoc_metrics
+from fedstar.queries.federation import ad_hoc_metrics, saved_metric_requests
 from fedstar.queries.loads import first_load
 from fedstar.queries.sql import statement
 from fedstar.sources import scratch
-from tests.support import bag, plan_of, run_sql
+from tests.small_federation import TABLES
+from tests.support import bag, plan_of, run_sql, write_inputs
 
 REQUEST = (
     "request_id bigint, metrics array<string>, group_by array<string>,"
@@ -123,3 +124,11 @@ def test_each_request_sums_its_fact_once_and_in_a_job_of_its_own(spark, small_di
     answered = answer_requests(warehouse, spark.createDataFrame([(n, [BUDGET], by, [], None) for n in (1, 2)], REQUEST))
     assert bag(answered.select("group_values", "metric_value")) == bag(expected * 2)
     assert sorted(plan.count("partial_sum(coalesce(") for plan in pinned_plans) == [0, 1, 1]
+
+
+def test_saved_requests_count_no_keys_even_without_broadcasts(spark, tmp_path, configured, pinned_plans):
+    folder, request = write_inputs(tmp_path, **TABLES), (1, [BUDGET], [], [], "North desk")
+    spark.createDataFrame([request], REQUEST).write.parquet(f"{folder}/metric_requests.parquet")
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert [row.metric_value for row in saved_metric_requests(spark, folder).collect()] == [122]
+    assert "SortMergeJoin" in pinned_plans[0] and "Subquery" not in "".join(pinned_plans)
