@@ -140,3 +140,18 @@ def test_a_plain_file_stays_in_use_until_a_delivery_replaces_some_of_its_rows(sp
     assert_holds({"mixed 1+"}, a="1", b="0", c="0", d="0", e="0")
     deliver(str(folder), TABLE, spark.createDataFrame(lines()))
     assert_holds({"mixed 1+", "landed"}, a="1", b="0", c="0", d="0", e="0")
+
+
+def test_many_small_source_files_share_partitions_and_are_still_replaced_one_by_one(spark, tmp_path):
+    folder, years = str(tmp_path), {f"report {n}.xlsx": "0" for n in range(400)}
+    deliver(folder, TABLE, spark.createDataFrame(lines(**years)))
+    before = set(RawTable(spark, folder, TABLE).rows().inputFiles())
+    assert len(before) <= 64
+
+    deliver(folder, TABLE, spark.createDataFrame(lines(**{"report 7.xlsx": "1"})))
+    table = RawTable(spark, folder, TABLE)
+    expected = dict.fromkeys(years, ("0", 1)) | {"report 7.xlsx": ("1", 2)}
+    assert by_key(table.rows(), "source_file", "year", "delivery") == expected and table.count() == 400
+    assert len(before - set(table.rows().inputFiles())) == 1 and "Join" not in plan_of(table.rows())
+    one = table.rows(table.register().where("source_file = 'report 8.xlsx'").select("source_file"))
+    assert by_key(one, "source_file", "year") == {"report 8.xlsx": "0"}
