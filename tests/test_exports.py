@@ -155,3 +155,18 @@ def test_many_small_source_files_share_partitions_and_are_still_replaced_one_by_
     assert len(before - set(table.rows().inputFiles())) == 1 and "Join" not in plan_of(table.rows())
     one = table.rows(table.register().where("source_file = 'report 8.xlsx'").select("source_file"))
     assert by_key(one, "source_file", "year") == {"report 8.xlsx": "0"}
+
+
+def test_a_scan_opens_only_the_files_of_its_layout(spark, tmp_path):
+    export(tmp_path / "a" / "wanted.csv", HEADER, ["1", "", "", ""])
+    export(tmp_path / "b" / "other.csv", HEADER[::-1], ["", "", "", "2"])
+    files = inspect_files(spark, str(tmp_path), TABLE).where("source_file = 'a'")
+    assert [Path(uri).stem for uri in read_records(files, str(tmp_path), TABLE).inputFiles()] == ["wanted"]
+
+
+def test_names_that_look_like_patterns_are_taken_literally(tmp_path, ingest):
+    root, names = tmp_path / "exports", ["plan [ab]", "plan a", "plan *", "plan ?", "{x,y}", "back\\slash", "at 9:30"]
+    for name in names:
+        export(root / name / "SRH.csv", HEADER, [name, "", "", ""])
+    export(root / "[at 9:30]" / "SRH.csv", HEADER[::-1], ["", "", "", "[at 9:30]"])
+    assert by_key(ingest(root)[1], "source_file", "year") == {name: name for name in [*names, "[at 9:30]"]}

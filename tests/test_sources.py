@@ -223,3 +223,21 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_many_small_files_are_listed_and_read_in_few_tasks(spark, tmp_path):
+    table, context = "raw_budget_expense", spark.sparkContext
+    count = 300 + 20 * context.defaultParallelism
+    for n in range(count):
+        (folder := tmp_path / "files" / str(n)).mkdir(parents=True)
+        write_csv(folder / "lines.csv", table, expense_lines("plan", f"project {n}"))
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        ingest_csv(spark, str(tmp_path / "input"), {table: str(tmp_path / "files")}, "a run")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup("small files") for stage in status.getJobInfo(job).stageIds}
+    assert 0 < sum(stage.numCompletedTasks for stage in filter(None, map(status.getStageInfo, stages))) < count
+    assert Extracts(spark, str(tmp_path / "input")).read(table).count() == count
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
