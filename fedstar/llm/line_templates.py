@@ -7,9 +7,11 @@ token is a variable field if it is far rarer at its position than the line's oth
 the paper's one-by-one merging, so the result does not depend on the order of the lines.
 
 Counting every token of a corpus would be its largest shuffle. But lines that differ in at most f fields agree in
-one of f + 1 slices, so only lines with a slice that is frequent in their leaf need to be looked at.
+one of f + 1 slices, so only lines with a slice that is frequent in their leaf need to be looked at. A leaf with too
+few lines has no such slice, and its lines are not even cut into tokens.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,9 @@ from fedstar.sources.scratch import Pin, pin, temporary_pins
 
 FIELD = "<*>"
 
+# Spelt out, because Java matches a class of single characters much faster than one with a range.
+_VARIABLE_MARKS = "0123456789@/"
+
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -64,21 +69,14 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
     return with_text(annotate(docs, dropped), F.when(F.col("dropped").isNull(), F.col("doc.text")).otherwise(remaining))
 
 
-def _tokens(line: Column) -> Column:
-    """A line's words with obvious variables masked, unless they are most of it, as in a row of a table."""
-
-    def masked(words: Column) -> Column:
-        def is_variable(word: Column) -> Column:
-            return word.rlike("[0-9@/]")
-
-        is_data = 2 * F.size(F.filter(words, is_variable)) > F.size(words)
-        with_fields = F.transform(words, lambda word: F.when(is_variable(word), FIELD).otherwise(word))
-        return F.when(is_data, words).otherwise(with_fields)
-
-    # Most lines have no variable and no white space but blanks, and splitting at one character is far quicker.
-    is_plain = ~line.rlike(r"[/-9@\t-\r]")
-    words = F.regexp_extract_all(line, F.lit(r"\S+"), 0)
-    return F.when(is_plain, F.array_remove(F.split(line, " "), "")).otherwise(let(words, masked))
+def _masked(line: Column) -> Column:
+    """A line's words, one blank apart, with obvious variables masked unless they are most of it, as in a table row."""
+    spaced = F.regexp_replace(F.concat(F.lit(" "), line), r"\s+", " ")
+    is_data = 2 * F.regexp_count(line, F.lit(rf"[{_VARIABLE_MARKS}]\S*")) > F.regexp_count(line, F.lit(r"\S+"))
+    with_fields = F.regexp_replace(spaced, f" [^ {_VARIABLE_MARKS}]*+[^ ]+", f" {FIELD}")
+    # Most lines have no variable and no white space but single blanks, and need not be rewritten.
+    is_plain = line.rlike(rf"\A[^{_VARIABLE_MARKS}\t\x0B\f\r]*+\z") & ~line.contains("  ")
+    return F.trim(F.when(is_plain, line).when(is_data, spaced).otherwise(with_fields))
 
 
 def _recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -93,27 +91,33 @@ def _recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
 def _suspects(docs: DataFrame, rules: TemplateRules, hold: Pin) -> DataFrame:
     """`row_key`, `line` and `shape` (a hash of its tokens) for every line that can belong to a recurring template."""
     split = docs.selectExpr(ROW_KEY, "text").selectExpr("row_key", r"posexplode(split(text, '\n')) AS (line, content)")
-    tokenized = split.where(F.col("content").rlike(r"\S")).withColumn("tokens", _tokens(F.col("content")))
-    measured = tokenized.selectExpr(
-        "*",
-        f"xxhash64(size(tokens), slice(tokens, 1, {rules.depth})) AS leaf",
-        f"bigint(greatest(size(tokens) - {rules.depth}, 0)) AS rest",
-        f"{rules.fields} + 1 AS parts",
-    )
-    # Slices differ by one token at most. At one width the last ones would be empty, and frequent in any large leaf.
-    start, end = "int(n * rest DIV parts)", "int((n + 1) * rest DIV parts)"
-    # Spark's `slice` would copy the whole line for each of them.
-    picked = f"transform(array_repeat({rules.depth} + {start}, {end} - {start}), (at, k) -> tokens[at + k])"
-    slices = f"n -> xxhash64(leaf, n, {picked})"
-    lines = measured.selectExpr(
-        "row_key", "line", "xxhash64(tokens) AS shape", f"transform(sequence(0, parts - 1), {slices}) AS slices"
-    )
-    sliced = hold(lines).selectExpr("row_key", "line", "shape", "explode(slices) AS slice")
+    masked = split.where(F.col("content").rlike(r"\S")).withColumn("content", _masked(F.col("content")))
+    blanks = "octet_length(content) - octet_length(replace(content, ' '))"
+    lines = masked.selectExpr("*", f"xxhash64({blanks}, substring_index(content, ' ', {rules.depth})) AS leaf")
+    crowded = hold(summarise(lines, ["leaf"], lines="count(*)").where(f"lines >= {rules.min_texts}"))
+    sliced = hold(_slices(may_match(lines, crowded, "leaf"), rules))
     frequent = hold(summarise(sliced, ["slice"], lines="count(*)").where(f"lines >= {rules.min_texts}"))
     matching = balanced_join(hold(may_match(sliced, frequent, "slice")), frequent, ["slice"], "left_semi")
     return matching.drop("slice").distinct()
 
 
+def _slices(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """`row_key`, `line` and `shape` beside the hash of each `slice` of a masked line."""
+    shaped = lines.selectExpr("row_key", "line", "leaf", "xxhash64(content) AS shape", "split(content, ' ') AS tokens")
+    if not rules.field_percent:
+        return shaped.selectExpr("row_key", "line", "shape", "shape AS slice")
+    rest = f"bigint(greatest(size(tokens) - {rules.depth}, 0))"
+    numbered = shaped.selectExpr("*", f"{rest} AS rest", f"{rules.fields} + 1 AS parts").selectExpr(
+        "*", "explode(sequence(0, parts - 1)) AS n"
+    )
+    # Slices differ by one token at most. At one width the last ones would be empty, and frequent in any large leaf.
+    start, end = (f"{rules.depth} + int({n} * rest DIV parts)" for n in ("n", "(n + 1)"))
+    bounded = numbered.selectExpr("*", f"{start} AS start", f"{end} AS end")
+    # A slice's few tokens are named one by one, which Spark compiles; it would interpret a lambda over them.
+    picked = (f"IF(start + {k} < end, tokens[start + {k}], NULL)" for k in range(math.ceil(100 / rules.field_percent)))
+    return bounded.selectExpr("row_key", "line", "shape", f"xxhash64(leaf, n, {', '.join(picked)}) AS slice")
+
+
 def _templates(docs: DataFrame, suspects: DataFrame, rules: TemplateRules, hold: Pin) -> DataFrame:
     """The `template` of each `shape`, read from one line that has it."""
     shapes = summarise(suspects, ["shape"], texts="count(DISTINCT row_key.version)", at="min(struct(row_key, line))")
@@ -121,7 +125,7 @@ def _templates(docs: DataFrame, suspects: DataFrame, rules: TemplateRules, hold:
     fetched = texts_of(docs, wanted).join(wanted, "row_key").selectExpr("examples", r"split(text, '\n') AS lines")
     example = "one -> struct(one.shape, one.texts, lines[one.line] AS content)"
     examples = fetched.selectExpr(f"inline(transform(examples, {example}))")
-    leaves = examples.withColumn("tokens", _tokens(F.col("content"))).selectExpr(
+    leaves = examples.withColumn("tokens", F.split(_masked(F.col("content")), " ")).selectExpr(
         "shape", "texts", "tokens", f"xxhash64(size(tokens), slice(tokens, 1, {rules.depth})) AS leaf"
     )
     leaves = hold(leaves)

@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 from fedstar.llm.line_templates import TemplateRules, drop_recurring_lines, recurring_lines
+from fedstar.sources import scratch
 from tests.llm.support import ODD_TEXTS, documents, prose, runs_python
 from tests.support import bag, by_key
 
@@ -106,3 +107,23 @@ def test_the_first_document_may_keep_its_lines(spark):
 
 def test_an_empty_table_has_no_templates(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
+
+
+def test_only_the_lines_of_crowded_leaves_are_sliced(spark, monkeypatch):
+    stored_lines = set()
+
+    def write_parquet(rows, *where, write=scratch.write_parquet):
+        if "line" in rows.columns:
+            stored_lines.update(row.line for row in rows.select("line").collect())
+        write(rows, *where)
+
+    monkeypatch.setattr(scratch, "write_parquet", write_parquet)
+    texts = [f"{prose(20 + n, n)}\nAll rights are reserved" for n in range(6)]
+    assert bag(recurring_lines(documents(spark, texts))) == bag((n, 1, "All rights are reserved", 6) for n in range(6))
+    assert stored_lines == {1}
+
+
+def test_without_fields_lines_recur_whatever_their_white_space(spark):
+    texts = ["1st of all", " 2/3  of all ", "\ta@b\vof\fall\r", "<*> of all", " <*> of   all", "one of all"]
+    found = recurring_lines(documents(spark, texts), TemplateRules(field_percent=0))
+    assert bag(found) == bag((n, 0, "<*> of all", 5) for n in range(5))
