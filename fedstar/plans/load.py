@@ -349,11 +349,11 @@ def frequent_members(facts: Mapping[str, DataFrame]) -> DataFrame:
     """Per `fact`, date key and `dimension`, the `frequent_values` of its key, by which reports spread their joins."""
 
     def members(name: str) -> DataFrame:
-        keys = [f"{literal(link.table)}, {dimensions.dimension_of(link.table).key}" for link in FACTS[name].all_links]
-        stacked = f"stack({len(keys)}, {', '.join(keys)}) AS (dimension, member)"
-        return facts[name].selectExpr(f"{literal(name)} AS fact", "date_key", stacked)
+        keys = {link.table: dimensions.dimension_of(link.table).key for link in FACTS[name].all_links}
+        frequent = frequent_values(facts[name], ["date_key"], "dimension", keys)
+        return frequent.selectExpr(f"{literal(name)} AS fact", "*")
 
-    return frequent_values(union_all(map(members, facts)), ["fact", "date_key", "dimension"], "member")
+    return union_all(map(members, facts))
 
 
 # The responses are shared as screened ones instead, and nothing is loaded from the membership records.

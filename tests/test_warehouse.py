@@ -320,3 +320,11 @@ def test_the_command_line_measures_and_reports(spark, built_at_once, tmp_path, c
     args = cli.parse(["report", "reconcile_summary", *warehouse])
     args.action(spark, args)
     assert "EXPLAINED: G1 aggregation" in capsys.readouterr().out
+
+
+def test_hot_members_are_counted_without_a_row_per_dimension(spark):
+    keys = "7L AS ma_key", "id AS project_key", "id % 2 AS expense_category_key"
+    hot = frequent_members({"fact_budget_expense": spark.range(600).selectExpr("20241231L AS date_key", *keys)})
+    found = [("dim_organisation", 7, 600), ("dim_expense_category", 0, 300), ("dim_expense_category", 1, 300)]
+    assert "Generate" not in plan_of(hot).partition("partial_approx_top_k")[2]
+    assert bag(hot) == bag(("fact_budget_expense", 20241231, *member, 600) for member in found)
