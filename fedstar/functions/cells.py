@@ -29,6 +29,12 @@ def _decimal(cell: str, precision: int, scale: int) -> str:
     )
 
 
+def _whole(cell: str, digits: int, sql_type: str) -> str:
+    """Most cells are bare digits, which need neither the full screening nor a decimal to be rounded."""
+    rounded = f"CAST({_decimal(cell, digits, 0)} AS {sql_type})"
+    return rf"IF({cell} RLIKE r'\A[0-9]{{1,{digits}}}+\z', try_cast({cell} AS {sql_type}), {rounded})"
+
+
 def to_amount(cell: str) -> str:
     """A decimal(18,2), halves going away from zero."""
     return _decimal(cell, 18, 2)
@@ -36,12 +42,12 @@ def to_amount(cell: str) -> str:
 
 def to_count(cell: str) -> str:
     """A whole number of at most 18 digits, so '12.5' is 13."""
-    return f"CAST({_decimal(cell, 18, 0)} AS BIGINT)"
+    return _whole(cell, 18, "BIGINT")
 
 
 def to_year(cell: str) -> str:
     """A whole number of at most 4 digits, so '2024.0' is 2024 and '20245' is null."""
-    return f"CAST({_decimal(cell, 4, 0)} AS INT)"
+    return _whole(cell, 4, "INT")
 
 
 def to_date(cell: str) -> str:

@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame
 
 from fedstar.concurrency import together
 from fedstar.config import Settings
+from fedstar.functions.cells import match_key
 from fedstar.functions.literals import first_that_holds, literal
 from fedstar.operators.joins import balanced_join, fan_outs
 from fedstar.plans.identity.resolution import Identities
 
 RESPONSE_SUBJECT = "'response_key=' || response_key"
 
+_IDENTITY_COLUMNS = (
+    "resolved_ma_key",
+    "is_rejected",
+    "iso_alpha3",
+    "country_name_display",
+    "canonical_region_code",
+    "observed_region_code",
+)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -94,28 +104,38 @@ def classify_responses(staged: DataFrame, identities: Identities) -> DataFrame:
 
     A region conflict rejects only the row that names the wrong region, not the country's other responses.
     """
-    blocking = _rules_of(identities.settings.blocking_rules)
+    return with_verdicts(with_identities(staged, identities), identities.settings)
+
+
+def with_identities(responses: DataFrame, identities: Identities) -> DataFrame:
+    """Raw or staged responses with their organisation, their country and the region that they name."""
     organisations, places = together(identities.spark, identities.acronym_organisations, identities.spelling_places)
     keys = {
-        "field_acronym": "upper(member_association)",
-        "normalized_key": "upper(country)",
-        "region_as_typed": "upper(region)",
-        "region_stripped": f"trim(TRAILING {literal(identities.settings.region_suffix)} FROM upper(region))",
+        "field_acronym": match_key("member_association"),
+        "normalized_key": match_key("country"),
+        "region_as_typed": match_key("region"),
+        "region_stripped": f"trim(TRAILING {literal(identities.settings.region_suffix)} FROM {match_key('region')})",
     }
     regions = identities.listed_regions()
     tables = organisations, places, regions.toDF("region_as_typed", "exact"), regions.toDF("region_stripped", "near")
-    rows = staged.selectExpr(
-        f"{response_key(identities.settings)} AS response_key",
-        "*",
+    rows = responses.selectExpr("*", *(f"{sql} AS {key}" for key, sql in keys.items()))
+    for key, table, fan_out in zip(keys, tables, fan_outs(rows, ([key] for key in keys)), strict=True):
+        rows = balanced_join(rows, table, [key], fan_out=fan_out)
+    return rows.selectExpr("*", "coalesce(exact, near) AS observed_region_code").drop(*keys, "exact", "near")
+
+
+def with_verdicts(identified: DataFrame, settings: Settings) -> DataFrame:
+    """Staged responses that have their identities, with their key and the first blocking rule that each breaks."""
+    blocking = _rules_of(settings.blocking_rules)
+    keyed = identified.selectExpr(
+        f"{response_key(settings)} AS response_key",
+        f"* EXCEPT ({', '.join(_IDENTITY_COLUMNS)})",
         "sub_category AS disaster_sub_category",
         "disasters_category AS disaster_category",
         "funding AS funding_name",
-        *(f"{sql} AS {key}" for key, sql in keys.items()),
+        *_IDENTITY_COLUMNS,
     )
-    for key, table, fan_out in zip(keys, tables, fan_outs(rows, ([key] for key in keys)), strict=True):
-        rows = balanced_join(rows, table, [key], fan_out=fan_out)
-    placed = rows.selectExpr("*", "coalesce(exact, near) AS observed_region_code").drop(*keys, "exact", "near")
-    return placed.selectExpr(
+    return keyed.selectExpr(
         "*",
         f"{first_that_holds({rule.broken: literal(rule.code) for rule in blocking})} AS reject_rule",
         f"{first_that_holds({rule.broken: literal(rule.note) for rule in blocking})} AS review_note",

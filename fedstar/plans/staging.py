@@ -29,11 +29,10 @@ def _compiled_apart(sql: str) -> str:
     return f"greatest({sql}, {sql})"
 
 
-def stage(table: str, raw: DataFrame, *columns: str, keep_raw_as: str | None = None) -> DataFrame:
+def stage(table: str, raw: DataFrame, *columns: str) -> DataFrame:
     """Clean and type rows of a raw table, batch or streaming. No row is lost and lineage is unchanged.
 
     An entity code is also split into acronym and number. If `columns` are named only they are returned.
-    `keep_raw_as` names an extra struct column that holds the row as it was delivered.
     """
     staged = {name: name for name in raw.columns if name not in schemas.RAW_CELLS[table]}
     is_wide = len(schemas.RAW_CELLS[table]) > _CELLS_PER_METHOD
@@ -42,8 +41,6 @@ def stage(table: str, raw: DataFrame, *columns: str, keep_raw_as: str | None = N
         staged[_STAGED_NAMES.get(cell, cell)] = _compiled_apart(typed) if is_wide and kind != schemas.TEXT else typed
         if cell == "entity_code":
             staged |= {"ma_acronym": cells.entity_acronym(cell), "entity_code_num": cells.entity_number(cell)}
-    if keep_raw_as:
-        staged[keep_raw_as] = "struct(*)"
     return raw.selectExpr(*(f"{staged[name]} AS {name}" for name in columns or staged))
 
 

@@ -14,7 +14,7 @@ from fedstar.plans import staging
 from fedstar.plans.exceptions import FINDING_COLUMNS
 from fedstar.plans.identity.decisions import COUNTRY_DECISION, HOME_DECISION
 from fedstar.plans.identity.resolution import Identities
-from fedstar.plans.responses import classify_responses, response_key
+from fedstar.plans.responses import response_key, with_identities, with_verdicts
 from fedstar.sources.schemas import SCHEMAS
 
 # The decision that settles each kind of finding; other findings are fixed in the source.
@@ -48,8 +48,12 @@ def history_updates(found: DataFrame, history: DataFrame | None, run: Run) -> Da
 
 
 def screen_responses(raw: DataFrame, identities: Identities) -> DataFrame:
-    """Classified responses. The rejected ones still carry the row as it was delivered, in the struct `delivered`."""
-    classified = classify_responses(staging.stage("raw_humanitarian_er", raw, keep_raw_as="delivered"), identities)
+    """Classified responses. The rejected ones still carry the row as it was delivered, in the struct `delivered`.
+
+    Cells are typed only after the joins, so that these move one copy of each row instead of a raw and a typed one.
+    """
+    identified = with_identities(raw, identities).selectExpr("*", f"struct({', '.join(raw.columns)}) AS delivered")
+    classified = with_verdicts(staging.stage(staging.RESPONSES.table, identified), identities.settings)
     return classified.withColumn("delivered", F.expr("IF(reject_rule IS NULL, NULL, delivered)"))
 
 

@@ -9,7 +9,7 @@ from fedstar.config import DEFAULT_SETTINGS
 from fedstar.functions import cells, dates
 from fedstar.functions.literals import literal, literal_rows
 from fedstar.plans import staging
-from tests.support import by_key, frame, longest_generated_method
+from tests.support import by_key, frame, longest_generated_method, plan_of
 
 # The corrupted cells below are made up for the test.
 CASES = {
@@ -81,3 +81,12 @@ def test_elapsed_time_counts_boundaries_whatever_the_time_zone(spark, configured
 def test_any_text_survives_as_a_literal(spark):
     texts = ["it's", "back\\slash\\", "${system:user.name}", "100%_\\%", 'line\nbreak "é𝄞"', "\\u0041", "", None]
     assert [row.text for row in literal_rows(spark, [[text] for text in texts], text="STRING").collect()] == texts
+
+
+@pytest.mark.parametrize(("function", "digits"), [(cells.to_count, 18), (cells.to_year, 4)])
+def test_bare_digits_are_read_without_a_decimal_and_as_if_they_had_one(spark, function, digits):
+    expected = {"0": 0, "007": 7, "9" * digits: 10**digits - 1, "9" * (digits + 1): None, "0" * digits + "5": 5}
+    expected |= {f"{cell}.0": value for cell, value in expected.items()} | dict.fromkeys(["", "5\n", "\t5", "５", None])
+    assert by_key(frame(spark, cell=list(expected)), "cell", function("cell")) == expected
+    plan = plan_of(spark.range(1).selectExpr("string(rand()) AS cell").selectExpr(function("cell")))
+    assert re.search(r"try_cast\(cell#\d+ as (big)?int\)", plan)
