@@ -21,6 +21,7 @@ from fedstar.plans.identity.locations import match_locations
 from fedstar.plans.identity.organisations import source_keys
 from fedstar.plans.identity.resolution import Identities
 from fedstar.plans.star import Attributes, Totals
+from fedstar.session import COMPILED_METHODS, defaults
 from fedstar.sources.csv_files import INGESTION_STEPS
 from fedstar.sources.schemas import RAW_CELLS
 from fedstar.sources.scratch import pin
@@ -75,13 +76,16 @@ class Load:
 
     def attempt(self, names: Sequence[str]) -> list[Step]:
         """Try to write this run's changes to the named tables, side by side. Nothing is committed yet."""
-        self._being_written.update(names)
-        return together(self.spark, *(partial(self._step, name) for name in names))
+        return self._side_by_side(self._step, names)
 
     def save(self, *names: str) -> TableStore:
         """Write and commit the named tables."""
+        return self.store.commit(*self._side_by_side(self._write, names))
+
+    def _side_by_side(self, write: Callable[[str], object], names: Sequence[str]) -> list:
         self._being_written.update(names)
-        return self.store.commit(*together(self.spark, *(partial(self._write, name) for name in names)))
+        with defaults(self.spark, COMPILED_METHODS):
+            return together(self.spark, *(partial(write, name) for name in names))
 
     def _step(self, name: str) -> Step:
         started = utc_now()
