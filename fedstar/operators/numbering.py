@@ -28,12 +28,15 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, after
     return ranged.selectExpr(f"{start} + _position AS {name}", *rows.columns)
 
 
-def summarise_with_greatest(rows: DataFrame, keys: Sequence[str], text: str, /, **aggregates: str) -> DataFrame:
+def summarise_with_greatest(
+    rows: DataFrame, keys: Sequence[str], text: str, texts_of: DataFrame | None = None, /, **aggregates: str
+) -> DataFrame:
     """Like `summarise`, with also the greatest value of a `text` column that has far fewer values than rows.
 
     For the maximum of a string Spark would sort all rows. So the distinct texts are numbered in order, and the maximum
-    of those numbers is taken in a hash aggregate.
+    of those numbers is taken in a hash aggregate. Give `texts_of` to find the texts in fewer rows that hold them all.
     """
-    codes = number_rows(rows.select(text).dropna().distinct(), [text], "_code")
+    texts = (rows if texts_of is None else texts_of).select(text).dropna().distinct()
+    codes = number_rows(texts, [text], "_code")
     summed = summarise(balanced_join(rows, codes, [text]), keys, **aggregates, _code="max(_code)")
     return balanced_join(summed, codes, ["_code"]).drop("_code")

@@ -26,7 +26,7 @@ from fedstar.plans.star import Attributes, Totals
 from fedstar.session import COMPILED_METHODS, defaults
 from fedstar.sources.csv_files import INGESTION_STEPS
 from fedstar.sources.schemas import RAW_CELLS
-from fedstar.sources.scratch import pin
+from fedstar.sources.scratch import pin, pin_apart
 from fedstar.sources.store import Drafts, StoredTable, TableStore
 
 
@@ -168,16 +168,36 @@ class Load:
     def _lines(self, table: str) -> DataFrame:
         """A staged raw table. A whole build reads and types it once, for its facts, dimensions, rules and profile."""
         lines = staging.stage(table, self._raw(table))
-        return pin(lines) if "extract_profile" in self._being_written and table in _STAGED_ONCE else lines
+        if not (self._is_whole_build() and table in _STAGED_ONCE):
+            return lines
+        sheets = [sheet.source_sheet for sheet in staging.SHEETS if sheet.table == table and sheet.source_sheet]
+        return pin_apart(lines, "source_sheet", sheets) if sheets else pin(lines)
+
+    @once
+    def tallied(self, sheet: staging.Sheet) -> DataFrame:
+        """Rows that name each source file of an extract and, for a budget sheet, each value that it is split by.
+
+        A whole build counts a budget sheet's lines by those in one pass. Otherwise these are the staged rows.
+        """
+        if not (self._is_whole_build() and sheet in _TALLIED_BY):
+            return self.staged(sheet)
+        return pin(staging.extract_profile({sheet.table: self._lines(sheet.table)}, *_TALLIED_BY[sheet]))
+
+    def _is_whole_build(self) -> bool:
+        return "extract_profile" in self._being_written
 
     def _raw(self, table: str) -> DataFrame:
         return self.extracts.arrived(table)
 
     def _profile(self) -> DataFrame:
-        readers = {table: partial(self._lines, table) for table in RAW_CELLS}
+        tallied = {sheet.table: sheet for sheet in _TALLIED_BY} if self._is_whole_build() else {}
+        readers = {table: partial(self._lines, table) for table in RAW_CELLS if table not in tallied}
         if self._shares_responses():
             readers[staging.RESPONSES.table] = self.screened_responses
-        return staging.extract_profile(dict(zip(readers, together(self.spark, *readers.values()), strict=True)))
+        profile = staging.extract_profile(dict(zip(readers, together(self.spark, *readers.values()), strict=True)))
+        if not tallied:
+            return profile
+        return profile.unionByName(staging.merged_profile(union_all(map(self.tallied, tallied.values()))))
 
     @once
     def stored(self, name: str) -> DataFrame | None:
@@ -203,7 +223,9 @@ class Load:
     def fact_rows(self, name: str, attributes: Attributes | None = None) -> DataFrame:
         """See `Star.fact_rows`. Only the dimensions that `attributes` names are built."""
         fact, attributes = FACTS[name], attributes or {}
-        grains = self._beside_dimensions(lambda: fact.collapse(self._conformed(fact.rows)), fact, attributes)
+        grains = self._beside_dimensions(
+            lambda: fact.collapse(self._conformed(fact.rows), self.tallied(fact.sheet)), fact, attributes
+        )
         rows = self._attach(grains, fact.links, attributes, self._conformed(fact.rows))
         return self._stamped(self._attach(self._split(fact, rows), fact.split_links, attributes))
 
@@ -397,6 +419,12 @@ _RULES = {
 # The responses are shared as screened ones instead, and nothing is loaded from the membership records.
 _STAGED_ONCE = set(RAW_CELLS) - {staging.RESPONSES.table, staging.MEMBERSHIP.table}
 
+# The cells from which the small dimension of each budget sheet is made.
+_TALLIED_BY = {
+    staging.BUDGET_FOCUS_AREA: ("focus_area", "strategic_priority"),
+    staging.BUDGET_EXPENSE: ("expense_category",),
+}
+
 # Rows that facts and stewards refer to; once stored they never change.
 _INSERT_ONLY = {
     "dim_country": _new_countries,
@@ -415,8 +443,8 @@ _MODEL_RECIPES = _INSERT_ONLY | {
     "dim_training_topic": lambda load: dimensions.dim_training_topic(load.extracts),
     "dim_gender": lambda load: dimensions.dim_gender(load.spark),
     "dim_service_mode": lambda load: dimensions.dim_service_mode(load.spark),
-    "dim_focus_area": lambda load: dimensions.dim_focus_area(load.staged),
-    "dim_expense_category": lambda load: dimensions.dim_expense_category(load.staged),
+    "dim_focus_area": lambda load: dimensions.dim_focus_area(load.tallied),
+    "dim_expense_category": lambda load: dimensions.dim_expense_category(load.tallied),
     "dim_disaster": lambda load: dimensions.dim_disaster(load.staged),
     "dim_funding": lambda load: dimensions.dim_funding(load.staged),
     "dim_project": lambda load: dimensions.dim_project(load.staged),

@@ -95,12 +95,15 @@ SHEETS = (
     TRAINING,
 )
 
+_PROFILE_GRAIN = ("source_table", "model_name", "source_file", "delivery", "reporting_year")
 
-def extract_profile(staged: Mapping[str, DataFrame]) -> DataFrame:
+
+def extract_profile(staged: Mapping[str, DataFrame], *by: str) -> DataFrame:
     """Per extract, source file and year: its rows, its latest load time, and the nulls in each required column.
 
     `staged` holds the staged rows of some raw tables, with their `delivery`. Rows of an unknown sheet count under a
     null `model_name`. The profile feeds the checks and the freshness report, and tells a correction what it replaces.
+    Its rows are split further `by` any staged columns that are named.
     """
     checked = sorted({column for sheet in SHEETS for column in sheet.required})
 
@@ -114,14 +117,22 @@ def extract_profile(staged: Mapping[str, DataFrame]) -> DataFrame:
             "delivery",
             "reporting_year",
             "load_ts",
+            *by,
             *(f"{column} IS NULL AS lacks_{column}" for column in required),
+            *(f"false AS lacks_{column}" for column in checked if column not in required),
         )
 
-    keys = ["source_table", "model_name", "source_file", "delivery", "reporting_year"]
+    keys = [*_PROFILE_GRAIN, *by]
     nulls = {f"null_{column}": f"count_if(lacks_{column})" for column in checked}
     return summarise(union_all(map(flagged, staged)), keys, row_count="count(*)", load_ts="max(load_ts)", **nulls)
 
 
+def merged_profile(split: DataFrame) -> DataFrame:
+    """An `extract_profile` that was split by further columns, as it would be without them."""
+    nulls = {name: f"sum({name})" for name in split.columns if name.startswith("null_")}
+    return summarise(split, _PROFILE_GRAIN, row_count="sum(row_count)", load_ts="max(load_ts)", **nulls)
+
+
 def not_null_report(profile: DataFrame) -> DataFrame:
     """One row per required column of each extract, even an empty one, with the number of violations."""
     checks = [(sheet.model_name, column) for sheet in SHEETS for column in sheet.required]
