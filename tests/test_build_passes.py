@@ -4,10 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from fedstar import Extracts, Identities, Load, TableStore
-from fedstar.plans import staging
+from fedstar import Extracts, Identities, Load, TableStore, Warehouse
+from fedstar.operators.joins import stored_fan_out
+from fedstar.plans import dimensions, staging
 from fedstar.plans.warehouse import build_from
 from fedstar.queries.loads import LATEST_RUN
+from fedstar.session import FOOTER_COUNTS, defaults
 from fedstar.sources import scratch, store
 from tests import small_federation
 from tests.support import LATE, bag, plan_of, write_inputs
@@ -72,3 +74,49 @@ def test_rows_pinned_apart_are_all_kept(spark, names):
     rows = spark.createDataFrame(list(enumerate(names)), "id INT, name STRING")
     expected = [(n, name if name in ("a", "b") else None) for n, name in enumerate(names)]
     assert bag(scratch.pin_apart(rows, "name", ["a", "b"])) == bag(expected)
+
+
+def test_views_share_one_read_of_the_hot_members(built, configured, monkeypatch):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse, collected = Warehouse(built.warehouse.store), []
+    frequent = warehouse.table("frequent_members")
+    collect = type(frequent).collect
+    monkeypatch.setattr(type(frequent), "collect", lambda rows: collected.append(rows) or collect(rows))
+    for name in ("budget_variance", "service_delivery"):
+        warehouse.view(name)
+    assert passes_over(frequent, collected) == 1
+
+
+def test_each_stored_key_keeps_its_own_hot_values(spark):
+    counts = [("a", 1, 300, 1000), ("a", 1, 500, 1000), ("b", 2, 200, 1000), ("b", None, 400, 1000)]
+    frequent = spark.createDataFrame(counts, "name STRING, value BIGINT, value_rows BIGINT, group_rows BIGINT")
+    fan_out, keys = stored_fan_out(frequent, ["name"]), spark.createDataFrame([(1,), (2,), (None,)], "key BIGINT")
+    ways = keys.select("key", fan_out("a")(["key"]), fan_out("b")(["key"]))
+    assert bag(ways) == bag([(1, 5, 1), (2, 1, 2), (None, 1, 4)]) and fan_out("c")(["key"]) is None
+
+
+@pytest.mark.parametrize("name", ["organisation_lookup", "dim_organisation"])
+def test_a_build_reads_back_what_it_has_written(built, name):
+    assert set(built.load.table(name).inputFiles()) == set(built.warehouse.table(name).inputFiles())
+
+
+def test_facts_share_the_lookup_table_of_a_link(built, monkeypatch):
+    load, tables = Load(built.load.identities, LATEST_RUN), []
+    monkeypatch.setattr(dimensions, "sized", lambda table: tables.append(table) or table)
+    for name in ("fact_budget_focus_area", "fact_budget_expense"):
+        load.fact_rows(name, {"dim_project": {"project_key": "project_key"}})
+    assert len(tables) == 1
+
+
+def test_facts_are_counted_from_footers_even_if_empty_repeated_or_split(spark, tmp_path, configured, monkeypatch):
+    rows, plans = spark.range(0, 9000, 1, 1).selectExpr("id DIV 2 AS n", "nullif(id DIV 3000, 0) AS date_key"), []
+    empty, collect = TableStore(spark, str(tmp_path)), type(rows).collect
+    with defaults(spark, {"parquet.block.size": "2048"}):
+        full = empty.replace("fact_income", rows, "date_key")
+    stored = empty.commit(full, empty.replace("fact_cyp", rows.limit(0), "date_key"), empty.replace("dim_date", rows))
+    configured({"spark.sql.files.maxPartitionBytes": "4096"})
+    monkeypatch.setattr(type(rows), "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    counts = Warehouse(stored).row_counts(list(stored.tables))
+    assert "PushedAggregation: [COUNT(*)]" in "".join(plans)
+    assert bag(counts) == bag([("fact_income", 9000), ("fact_cyp", 0), ("dim_date", 9000)])
+    assert all(spark.conf.get(name, None) is None for name in FOOTER_COUNTS)
