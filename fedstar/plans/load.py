restart_failed_build: do not prepare the skipped facts twice

Symptom: A failed attempt prepared the joins of facts that it then skipped, and the restart read and typed both budget extracts again.
Evidence: the profiler's counters on the large input (one cold run each, driver memory raised so that it finishes) show 70,120,543 rows read in 402 stages, before this and the two preceding commits.
Fix: A fact is prepared only once its dimensions are written. A restart of the same work reuses the staged lines and tallies if all their files are still in scratch space, and stages them again otherwise.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3034 -> 2573 s, shuffle 6.39 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 3.30 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 508 -> 508 MB; at 6 GB of input CPU 13306 -> 10407 s, shuffle 50.64 -> 50.03 GB, spill 9.77 -> 5.95 GB, read 27.03 -> 20.88 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 818 -> 936 MB; with hot keys, at 1 GB of input CPU 3507 -> 2811 s, shuffle 6.18 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.40 GB, longest task 52 -> 45 s, peak JVM execution memory of a task 508 -> 508 MB.

@@ -26,7 +26,7 @@ from fedstar.plans.star import Attributes, Totals
 from fedstar.session import COMPILED_METHODS, defaults
 from fedstar.sources.csv_files import INGESTION_STEPS
 from fedstar.sources.schemas import RAW_CELLS
-from fedstar.sources.scratch import pin, pin_apart
+from fedstar.sources.scratch import describe_pin, pin, pin_apart, reopen_pin
 from fedstar.sources.store import Drafts, StoredTable, TableStore
 
 
@@ -77,12 +77,14 @@ class Load:
         self._being_written: set[str] = set()
         self._work: str | None = None
         self._kept: dict[str, StoredTable] = {}
+        self._pins: dict[str, dict] = {}
 
     def resume(self) -> None:
         """Keep what the last attempt wrote whole, if that was this very run, over the same inputs and settings."""
         self._work = sha256(repr((self.run, self.settings, self.extracts.edition())).encode()).hexdigest()
         if self.store.drafts and self.store.drafts.work == self._work:
             self._kept = {table.name: table for table in self.store.drafts.tables}
+            self._pins = dict(self.store.drafts.pins)
 
     def drafts(self, steps: Sequence[Step]) -> Drafts | None:
         """What a restart can keep of a failed attempt. The history is merged anew, as it may bring other rules."""
@@ -97,7 +99,7 @@ class Load:
             return None
         written = [step.table for step in steps if step.name != "load_exceptions"]
         found = together(self.spark, *(partial(findings, name) for name in _RULES))
-        return Drafts(self._work, [table for table in written + found if table])
+        return Drafts(self._work, [table for table in written + found if table], self._pins)
 
     def attempt(self, names: Sequence[str]) -> list[Step]:
         """Try to write this run's changes to the named tables, side by side. Nothing is committed yet."""
@@ -142,8 +144,9 @@ class Load:
                 return self.store.replace(name, self.changes(name))
 
     def _write_fact(self, name: str) -> StoredTable:
-        _, rows = together(self.spark, partial(self._await_dimensions, name), partial(self.changes, name))
-        return self.store.replace(name, rows, "date_key")
+        # Preparing a fact's joins already reads its lines, which would be in vain if it is skipped.
+        self._await_dimensions(name)
+        return self.store.replace(name, self.changes(name), "date_key")
 
     def _mode(self, name: str) -> LoadMode:
         return load_mode(name)
@@ -171,7 +174,7 @@ class Load:
         if not (self._is_whole_build() and table in _STAGED_ONCE):
             return lines
         sheets = [sheet.source_sheet for sheet in staging.SHEETS if sheet.table == table and sheet.source_sheet]
-        return pin_apart(lines, "source_sheet", sheets) if sheets else pin(lines)
+        return pin_apart(lines, "source_sheet", sheets) if sheets else self._pin_for_restart(table, lines)
 
     @once
     def tallied(self, sheet: staging.Sheet) -> DataFrame:
@@ -181,7 +184,16 @@ class Load:
         """
         if not (self._is_whole_build() and sheet in _TALLIED_BY):
             return self.staged(sheet)
-        return pin(staging.extract_profile({sheet.table: self._lines(sheet.table)}, *_TALLIED_BY[sheet]))
+        tally = staging.extract_profile({sheet.table: self._lines(sheet.table)}, *_TALLIED_BY[sheet])
+        return self._pin_for_restart(f"{sheet.table}_tally", tally)
+
+    def _pin_for_restart(self, name: str, rows: DataFrame) -> DataFrame:
+        """Pin the rows, unless a failed attempt at the same work has done so and all its files are still there."""
+        pinned = reopen_pin(self.spark, self._pins[name]) if name in self._pins else None
+        if pinned is None:
+            pinned = pin(rows)
+            self._pins[name] = describe_pin(pinned)
+        return pinned
 
     def _is_whole_build(self) -> bool:
         return "extract_profile" in self._being_written

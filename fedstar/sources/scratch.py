@@ -4,7 +4,9 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,6 +51,19 @@ def pin_apart(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
         return _pin_at(new_folder(rows.sparkSession), labelled, column)
 
 
+def describe_pin(pinned: DataFrame) -> dict:
+    """The schema and the files of what `pin` returned, as JSON values from which `reopen_pin` finds it again."""
+    return {"schema": pinned.schema.jsonValue(), "files": [unquote(uri) for uri in pinned.inputFiles()]}
+
+
+def reopen_pin(spark: SparkSession, described: dict) -> DataFrame | None:
+    """The rows of an earlier `pin`, or None if any of its files is gone."""
+    try:
+        return spark.read.schema(StructType.fromJson(described["schema"])).parquet(*described["files"])
+    except AnalysisException:
+        return None
+
+
 @contextmanager
 def temporary_pins(spark: SparkSession) -> Iterator[Pin]:
     """A `pin` for rows that are needed only inside the block. It makes a folder of its own and removes it after."""

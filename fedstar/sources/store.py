@@ -37,10 +37,14 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Drafts:
-    """Whole tables that a failed job wrote but could not publish, and a digest of the `work` that they are part of."""
+    """Whole tables that a failed job wrote but could not publish, and a digest of the `work` that they are part of.
+
+    `pins` describes, by name, intermediate results that the job left in scratch space. They may be gone by now.
+    """
 
     work: str
     tables: list[StoredTable]
+    pins: dict[str, dict] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -73,7 +77,7 @@ class TableStore:
             stream.close()
         tables = {table["name"]: StoredTable(**table) for table in commit["tables"]}
         if drafts := commit.get("drafts"):
-            drafts = Drafts(drafts["work"], [StoredTable(**table) for table in drafts["tables"]])
+            drafts = Drafts(**drafts | {"tables": [StoredTable(**table) for table in drafts["tables"]]})
         return cls(spark, root, commit["version"], commit["batch_id"], tables, drafts)
 
     def read(self, name: str) -> DataFrame:

@@ -7,10 +7,12 @@ import pytest
 
 from fedstar import Extracts, Identities, Load, Settings, TableStore, build
 from fedstar.concurrency import together
+from fedstar.plans import staging
 from fedstar.plans.load import MODEL_TABLES
 from fedstar.plans.warehouse import build_from
 from fedstar.queries.loads import LATEST_RUN
 from fedstar.sources.arrivals import deliver
+from fedstar.sources.scratch import describe_pin, hadoop_path
 from tests.support import LATE, arrow_table, bag, write_inputs
 
 
@@ -59,3 +61,36 @@ def test_finished_tables_are_kept_only_if_nothing_has_changed(spark, tmp_path, c
         others = {"run": replace(LATEST_RUN, at=LATE), "last_year": 2031, "before": LATE}
         second = attempt(**{name: value for name, value in others.items() if name == change})
     assert (second == first) == (change == "nothing")
+
+
+def test_a_skipped_fact_is_not_prepared(spark, small_load, tmp_path, monkeypatch):
+    load, prepared = Load(small_load.identities, LATEST_RUN, FullStore(spark, str(tmp_path))), []
+    monkeypatch.setattr(load, "fact_rows", lambda name, _: prepared.append(name))
+    assert [step.status for step in load.attempt(["dim_project", "fact_budget_expense"])] == ["error", "skipped"]
+    assert not prepared
+
+
+@pytest.mark.parametrize("change", ["nothing", "input", "scratch"])
+def test_staged_lines_are_reused_only_if_whole_and_current(spark, tmp_path, monkeypatch, change):
+    # Made up for the test: a line that comes twice, and one without any cell.
+    lines = [{"source_row_number": 1, "year": "2024", "expense_category": "Travel"}] * 2 + [{}]
+    inputs, folder = write_inputs(tmp_path / "in", raw_budget_expense=lines), str(tmp_path / "out")
+    monkeypatch.setattr("fedstar.plans.load._RULES", {})
+    monkeypatch.setattr("fedstar.sources.scratch.shared_folder", lambda _: str(tmp_path / "shared 100%"))
+    monkeypatch.setattr(Load, "_is_whole_build", lambda _: True)
+
+    def attempt():
+        load = Load(Identities(Extracts(spark, inputs)), LATEST_RUN, TableStore.open(spark, folder))
+        load.resume()
+        staged, tallied = load.staged(staging.BUDGET_EXPENSE), load.tallied(staging.BUDGET_EXPENSE)
+        load.store.commit(drafts=load.drafts([]))
+        assert bag(staged.drop("delivery")) == bag(staging.BUDGET_EXPENSE.staged(load.extracts))
+        return describe_pin(staged)["files"] + describe_pin(tallied)["files"]
+
+    first = attempt()
+    if change == "input":
+        write_inputs(Path(inputs), raw_budget_expense=lines[1:])
+    if change == "scratch":
+        files, lost = hadoop_path(spark, first[0])
+        files.delete(lost, False)
+    assert (attempt() == first) == (change == "nothing")
