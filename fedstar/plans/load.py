@@ -206,10 +206,8 @@ class Load:
         readers = {table: partial(self._lines, table) for table in RAW_CELLS if table not in tallied}
         if self._shares_responses():
             readers[staging.RESPONSES.table] = self.screened_responses
-        profile = staging.extract_profile(dict(zip(readers, together(self.spark, *readers.values()), strict=True)))
-        if not tallied:
-            return profile
-        return profile.unionByName(staging.merged_profile(union_all(map(self.tallied, tallied.values()))))
+        lines = dict(zip(readers, together(self.spark, *readers.values()), strict=True))
+        return staging.extract_profile(lines, tallies=map(self.tallied, tallied.values()))
 
     @once
     def stored(self, name: str) -> DataFrame | None:

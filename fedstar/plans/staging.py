@@ -1,6 +1,6 @@
 """Staging: every raw row with its cells cleaned and typed, and the checks on required values."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -95,15 +95,14 @@ SHEETS = (
     TRAINING,
 )
 
-_PROFILE_GRAIN = ("source_table", "model_name", "source_file", "delivery", "reporting_year")
 
-
-def extract_profile(staged: Mapping[str, DataFrame], *by: str) -> DataFrame:
+def extract_profile(staged: Mapping[str, DataFrame], *by: str, tallies: Iterable[DataFrame] = ()) -> DataFrame:
     """Per extract, source file and year: its rows, its latest load time, and the nulls in each required column.
 
     `staged` holds the staged rows of some raw tables, with their `delivery`. Rows of an unknown sheet count under a
     null `model_name`. The profile feeds the checks and the freshness report, and tells a correction what it replaces.
-    Its rows are split further `by` any staged columns that are named.
+    Its rows are split further `by` any staged columns that are named. `tallies` are such split profiles of other
+    tables, which are added up with the rest in place of their lines.
     """
     checked = sorted({column for sheet in SHEETS for column in sheet.required})
 
@@ -118,19 +117,15 @@ def extract_profile(staged: Mapping[str, DataFrame], *by: str) -> DataFrame:
             "reporting_year",
             "load_ts",
             *by,
-            *(f"{column} IS NULL AS lacks_{column}" for column in required),
-            *(f"false AS lacks_{column}" for column in checked if column not in required),
+            "1L AS row_count",
+            *(f"IF({column} IS NULL, 1L, 0L) AS null_{column}" for column in required),
+            *(f"0L AS null_{column}" for column in checked if column not in required),
         )
 
-    keys = [*_PROFILE_GRAIN, *by]
-    nulls = {f"null_{column}": f"count_if(lacks_{column})" for column in checked}
-    return summarise(union_all(map(flagged, staged)), keys, row_count="count(*)", load_ts="max(load_ts)", **nulls)
-
-
-def merged_profile(split: DataFrame) -> DataFrame:
-    """An `extract_profile` that was split by further columns, as it would be without them."""
-    nulls = {name: f"sum({name})" for name in split.columns if name.startswith("null_")}
-    return summarise(split, _PROFILE_GRAIN, row_count="sum(row_count)", load_ts="max(load_ts)", **nulls)
+    keys = ["source_table", "model_name", "source_file", "delivery", "reporting_year", *by]
+    nulls = {f"null_{column}": f"sum(null_{column})" for column in checked}
+    rows = union_all([*map(flagged, staged), *tallies])
+    return summarise(rows, keys, row_count="sum(row_count)", load_ts="max(load_ts)", **nulls)
 
 
 def not_null_report(profile: DataFrame) -> DataFrame:

@@ -63,6 +63,10 @@ def test_shared_passes_give_the_same_table_despite_nulls_blanks_and_repeats(buil
     assert stored.dtypes == expected.dtypes and bag(stored) == bag(expected)
 
 
+def test_lines_and_tallies_are_profiled_in_one_grouping(built):
+    assert plan_of(built.load.changes("extract_profile")).count("Exchange hashpartitioning") == 1
+
+
 def test_each_health_sheet_is_read_without_the_others(built, configured):
     configured({"spark.sql.maxMetadataStringLength": "2000"})
     pruning = plan_of(built.load.staged(staging.CYP)).split("PartitionFilters")[1].split("PushedFilters")[0]
